@@ -61,7 +61,7 @@ def compare_experiments(store: RunStore, run_ids: Sequence[str]) -> DataFrame:
         setup = store.load_setup(run_id)
         chunks = VectorIndex(store.spark, setup["index"]).passages().select("chunk_no")
         labels = {name: F.lit(setup["settings"][name]) for name in shown}
-        rows = _stack([store.evaluation(run_id).read(), chunks])
+        rows = with_blank_row(_stack([store.evaluation(run_id).read(), chunks]))
         return rows.withColumns(labels | {"run_id": F.lit(run_id)})
 
     return (
