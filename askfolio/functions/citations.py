@@ -17,6 +17,11 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def top_folder(path: Column) -> Column:
+    """What precedes the first slash of a relative path; empty if it has none."""
+    return F.regexp_extract(path, "^([^/]*)/", 1)
+
+
 def display_title(title: Column, path: Column) -> Column:
     """The title, else the file name, else ``unknown``."""
     return F.coalesce(F.when(title != "", title), file_name(path), F.lit("unknown"))

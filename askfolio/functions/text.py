@@ -30,6 +30,11 @@ def normalized(text: Column) -> Column:
     return F.array_join(tokens(text), " ")
 
 
+def token_pairs(text: Column) -> Column:
+    """Each token joined with the one after it."""
+    return F.regexp_extract_all(normalized(text), F.lit(r"\G(?=([^ ]++ [^ ]++))[^ ]++ "), 1)
+
+
 def is_blank(text: Column) -> Column:
     """Whether a text holds nothing but Unicode white space."""
     return ~text.rlike(r"\P{IsWhite_Space}")

@@ -20,9 +20,12 @@ PREFIX = "spark.askfolio."
 DRY_RUN = "dry-run"
 
 
+def has_endpoint(spark: SparkSession) -> bool:
+    return _setting(spark, "endpoint.url") is not None
+
+
 def configured_endpoint(spark: SparkSession) -> Endpoint:
-    url = _setting(spark, "endpoint.url")
-    if url is None:
+    if not has_endpoint(spark):
         log.warning("%sendpoint.url is not set: offline models stand in for the service", PREFIX)
         return Endpoint(
             DRY_RUN,
@@ -32,7 +35,7 @@ def configured_endpoint(spark: SparkSession) -> Endpoint:
             transport=answer_offline,
         )
     return Endpoint(
-        url,
+        _setting(spark, "endpoint.url"),
         key_variable=_setting(spark, "endpoint.keyVariable"),
         key_header=_setting(spark, "endpoint.keyHeader") or Endpoint.key_header,
         query_string=_setting(spark, "endpoint.queryString") or "",
@@ -86,7 +89,7 @@ def _setting(spark: SparkSession, name: str) -> str | None:
 
 
 def _required(spark: SparkSession, name: str, in_dry_run: str) -> str:
-    if _setting(spark, "endpoint.url") is None:
+    if not has_endpoint(spark):
         return in_dry_run
     value = _setting(spark, name)
     if value is None:

@@ -108,10 +108,11 @@ class Endpoint:
     def _headers(self) -> dict[str, str]:
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
-            key = os.environ.get(self.key_variable)
+            key = os.environ.get(self.key_variable, "").strip()
             if not key:
                 raise ModelSetupError(f"{self.key_variable} is not set on the executors")
-            headers[self.key_header] = f"Bearer {key}" if self.key_header == "Authorization" else key
+            scheme = "Bearer " if self.key_header == "Authorization" else ""
+            headers[self.key_header] = scheme + key
         return headers
 
 

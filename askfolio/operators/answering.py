@@ -44,9 +44,9 @@ def embed_questions(
         questions.where(F.isnotnull(question))
         .groupBy(*within, question)
         .agg(F.count("*").alias("times_asked"))
-        .withColumn(QUESTION_KEY, question_key(question, within))
     )
-    return materialize(embed_text(distinct, question, embedder), "questions")
+    keyed = distinct.withColumn(QUESTION_KEY, question_key(question, within))
+    return materialize(embed_text(keyed, question, embedder), "questions")
 
 
 def retrieve_chunks(

@@ -14,8 +14,9 @@ from askfolio.functions.text import admits_ignorance, covered_share, token_count
 from askfolio.models.base import ChatModel
 from askfolio.operators.inference import generate_text
 from askfolio.operators.judging import parse_replies
-from askfolio.operators.rows import drop_repeats, spread
+from askfolio.operators.rows import drop_repeats
 from askfolio.operators.scoring import Evaluator, estimate_quantiles, exact_match
+from askfolio.partitioning import spread
 from askfolio.settings import DEFAULT_MAX_OUTPUT_TOKENS, DEFAULT_TEMPERATURE
 
 MAX_ANSWER_SENTENCES = 3
@@ -135,23 +136,24 @@ def to_traces(calls: DataFrame) -> DataFrame:
     )
 
 
-def call_outcomes(calls: DataFrame) -> DataFrame:
-    """One narrow row per call, with the ``score`` of its logged judge reply if that is usable."""
-    return (
-        parse_replies(spread(calls, "call_id"), "judge_reply")
-        .select(
-            "call_id",
-            "run_id",
-            "called_at",
-            "inputs",
-            "score",
-            F.isnull("answer").alias("failed"),
-            exact_match(F.col("answer"), F.col("ground_truth")).alias("matched"),
-        )
-        .dropDuplicates(["call_id"])
+def outcome_rows(calls: DataFrame) -> DataFrame:
+    """Narrow each log row to its outcome, with the ``score`` of a usable judge reply."""
+    return parse_replies(calls, "judge_reply").select(
+        "call_id",
+        "run_id",
+        "called_at",
+        "inputs",
+        "score",
+        F.isnull("answer").alias("failed"),
+        exact_match(F.col("answer"), F.col("ground_truth")).alias("matched"),
     )
 
 
+def call_outcomes(calls: DataFrame) -> DataFrame:
+    """The :func:`outcome_rows` of each call, once."""
+    return outcome_rows(spread(calls, "call_id")).dropDuplicates(["call_id"])
+
+
 def quantiles_by_chat_model(
     calls: DataFrame, runs: DataFrame, evaluator: Evaluator = Evaluator()
 ) -> DataFrame:

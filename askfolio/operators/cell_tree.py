@@ -1,11 +1,16 @@
 """Approximate vector search over a saved tree of k-means cells.
 
-Cells are split level by level until they hold a few hundred passages. A question descends the
-tree along its nearest cells and is compared only with the passages of the leaves it reaches, so
-its cost grows with the depth of the tree and not with the size of the index.
+Cells are split level by level until they hold at most a few thousand passages. A question
+descends the tree along its nearest cells and is compared only with the passages of the leaves it
+reaches, so its cost grows with the depth of the tree and not with the size of the index.
+
+How many leaves must be probed depends on the vectors. So the tree is measured when it is built,
+by looking up the true neighbours of a sample of its own passages.
 """
 
+import logging
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,17 +21,29 @@ from pyspark.sql import functions as F
 
 from askfolio.operators.distances import VECTOR, Match, fit_centres, vector_array, vector_matrix
 from askfolio.operators.rows import hash_fraction, top_rows
-from askfolio.operators.search import match_few_passages, match_in_blocks, nearest
+from askfolio.operators.search import (
+    match_few_passages,
+    match_few_questions,
+    match_in_blocks,
+    nearest,
+    ranked,
+)
+from askfolio.partitioning import lookup_side
 from askfolio.session import ship_package
 from askfolio.sources.tables import Table
 from askfolio.workspace import materialize
 
-DEFAULT_CELL_SIZE = 256
-DEFAULT_PROBES = 8
+log = logging.getLogger(__name__)
+
+DEFAULT_RECALL = 0.98
 
 # A cell's number is its parent's followed by this many bits, which bounds its children.
-_CHILD_BITS = 9
+_CHILD_BITS = 10
 _SAMPLE_PER_CHILD = 32
+_CELL_SIZES = (128, 4096)
+_MEASURED_PASSAGES = 256
+_MEASURED_NEIGHBOURS = 5
+_MEASURED_PROBES = 512
 
 
 class CellTree:
@@ -44,76 +61,82 @@ class CellTree:
         folder: str,
         *,
         different: str | None = None,
-        cell_size: int = DEFAULT_CELL_SIZE,
-        fanout: int = 256,
+        cell_size: float | None = None,
+        fanout: int = 1 << _CHILD_BITS,
     ) -> "CellTree":
         """Arrange passages with usable vectors in cells and save them to a new folder.
 
         Args:
             different: A column in which a question must differ from the passages it gets.
-            cell_size: The intended number of passages per leaf.
+            cell_size: The intended number of passages per leaf. By default it grows with the
+                index until comparing a question with a leaf costs as much as sending it there.
             fanout: The greatest intended number of children per cell.
         """
         tree = cls(passages.sparkSession, folder)
         if tree.centres.exists():
             raise FileExistsError(f"{folder} holds a search structure already")
         ship_package(passages.sparkSession)
-        columns = list(dict.fromkeys([*keys, *filter(None, [different]), VECTOR]))
         total = passages.count()
-        leaves = max(1.0, total / cell_size)
+        leaves = max(1.0, total / (cell_size or float(np.clip(4 * total**0.5, *_CELL_SIZES))))
         depth = max(1, math.ceil(math.log(leaves, fanout)))
 
+        columns = _search_columns(keys, different)
         points = passages.select(*columns, F.lit(0).cast("long").alias("cell"))
         sized, levels = points.withColumn("count", F.lit(total)), []
         for level in range(1, depth + 1):
-            child_size = cell_size * leaves ** (1 - level / depth)
+            child_size = max(1.0, total / leaves ** (level / depth))
             levels.append(materialize(_split_cells(sized, keys, level, child_size), "centres"))
             points = _descend(points, levels[-1], level, Match(columns, ["cell"], k=1))
             if level < depth:
                 points = materialize(points, "points")
-                sized = points.join(materialize(points.groupBy("cell").count(), "sizes"), "cell")
-
+                sized = points.join(lookup_side(points.groupBy("cell").count()), "cell")
         tree.points.overwrite(points.drop("distance").hint("rebalance", "cell"))
-        occupied = _occupied_cells(tree.points.read(), depth, different)
-        tree.centres.overwrite(
-            reduce(DataFrame.unionByName, levels).join(occupied, ["level", "cell"]),
-            {"keys": list(keys), "different": different, "depth": depth},
-        )
+
+        points = tree.points.read()
+        occupied = _occupied_cells(points, depth, different)
+        centres = reduce(DataFrame.unionByName, levels).join(occupied, ["level", "cell"])
+        recall = _measure_recall(points, total, centres.where(f"level = {depth}"), keys, different)
+        saved = {"keys": list(keys), "different": different, "depth": depth, "recall": recall}
+        tree.centres.overwrite(centres, saved)
         return tree
 
+    def probes_for(self, recall: float) -> int:
+        """The fewest probes that found this share of true neighbours when the tree was built."""
+        measured = self.centres.properties()["recall"]
+        if measured[-1] < recall:
+            log.warning("%d probes reach a recall of only %.2f", len(measured), measured[-1])
+        return min(bisect_left(measured, recall) + 1, len(measured))
+
     def search(
-        self, questions: DataFrame, keys: Sequence[str], k: int, probes: int = DEFAULT_PROBES
+        self, questions: DataFrame, keys: Sequence[str], k: int, probes: int | None = None
     ) -> DataFrame:
         """Up to ``k`` near passages per question, with their true ``distance`` and ``rank``.
 
-        More ``probes`` visit more cells and miss fewer of the nearest passages. At least ``k``
-        cells are visited and each offers a passage, so a question gets fewer than ``k`` only if
-        the index has no more for it.
+        More ``probes`` visit more cells and miss fewer of the nearest passages; see
+        :meth:`probes_for`. At least ``k`` cells are visited and each offers a passage, so a
+        question gets fewer than ``k`` only if the index has no more for it.
         """
         saved = self.centres.properties()
-        different, width = saved["different"], max(probes, k)
-        columns = list(dict.fromkeys([*keys, *filter(None, [different]), VECTOR]))
-        step = Match(columns, ["cell"], k=width, different=different)
-        visits = questions.select(*columns)
+        different, width = saved["different"], max(k, probes or self.probes_for(DEFAULT_RECALL))
+        columns = _search_columns(keys, different)
+        visits = questions = questions.select(*columns)
         for level in range(1, saved["depth"] + 1):
+            # Below the root each visited cell offers children, so vectors join only the chosen.
+            step = Match(columns if level == 1 else keys, ["cell"], k=width, different=different)
             visits = _descend(visits, self.centres.read().where(f"level = {level}"), level, step)
             if level > 1:
-                visits = top_rows(visits, keys, ["distance", "cell"], width)
+                visits = ranked(visits, step).join(questions, list(keys))
             visits = materialize(visits.select(*columns, "cell"), "visits")
         return nearest(
             visits,
-            self.points.read_around(visits.select("cell").distinct()),
+            self.points.read_around(visits.select("cell")),
             Match(keys, saved["keys"], k=k, different=different),
             within=["cell"],
         )
 
 
 def related_passages(
-    passages: DataFrame,
-    folder: str,
-    k: int = 4,
-    probes: int = DEFAULT_PROBES,
-    cell_size: int = DEFAULT_CELL_SIZE,
+    passages: DataFrame, folder: str, k: int = 4, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Link each ``passage_id`` to ``k`` near passages (``related_id``) with another ``path``."""
     # Of equal vectors only the first k outside any one document can ever be chosen. Keeping k per
@@ -122,14 +145,13 @@ def related_passages(
     candidates = passages.select(F.col("passage_id").alias("related_id"), "path", VECTOR)
     candidates = top_rows(candidates, [VECTOR, "path"], ["related_id"], k)
     candidates = top_rows(candidates, [VECTOR], ["related_id"], 2 * k).drop("rank")
-    tree = CellTree.build(
-        materialize(candidates, "candidates"),
-        ["related_id"],
-        folder,
-        different="path",
-        cell_size=cell_size,
-    )
-    return tree.search(passages, ["passage_id"], k, probes)
+    stored = materialize(candidates, "candidates")
+    tree = CellTree.build(stored, ["related_id"], folder, different="path")
+    return tree.search(passages, ["passage_id"], k, tree.probes_for(recall))
+
+
+def _search_columns(keys: Sequence[str], different: str | None) -> list[str]:
+    return list(dict.fromkeys([*keys, *filter(None, [different]), VECTOR]))
 
 
 def _split_cells(sized: DataFrame, keys: Sequence[str], level: int, child_size: float) -> DataFrame:
@@ -160,7 +182,7 @@ def _split_cells(sized: DataFrame, keys: Sequence[str], level: int, child_size:
 def _descend(points: DataFrame, centres: DataFrame, level: int, match: Match) -> DataFrame:
     """Replace each row's ``cell`` by its nearest children."""
     if level == 1:
-        return match_few_passages(points, centres, match)
+        return match_few_passages(points, centres.toArrow(), match)
     return match_in_blocks(points.withColumnRenamed("cell", "parent"), centres, match, ["parent"])
 
 
@@ -178,3 +200,27 @@ def _occupied_cells(points: DataFrame, depth: int, different: str | None) -> Dat
         return cells.distinct()
     shared = (F.min(different) == F.max(different)) & (F.count(different) == F.count("*"))
     return cells.groupBy("level", "cell").agg(F.when(shared, F.min(different)).alias(different))
+
+
+def _measure_recall(
+    points: DataFrame, total: int, leaves: DataFrame, keys: Sequence[str], different: str | None
+) -> list[float]:
+    """The share of sampled passages' true neighbours that lie in their nearest 1, 2, ... leaves."""
+    sample = (
+        points.where(hash_fraction(*keys) * total < _MEASURED_PASSAGES)
+        .select(F.xxhash64(*keys).alias("_sampled"), *_search_columns([], different))
+        .toArrow()
+    )
+
+    def nearest_among(rows: DataFrame, names: Sequence[str], k: int) -> DataFrame:
+        match = Match(["_sampled"], names, k=k, different=different)
+        return ranked(match_few_questions(sample, rows, match), match)
+
+    # A passage itself and its copies are always found, and would flatter the tree.
+    neighbours = nearest_among(points, [*keys, "cell"], _MEASURED_NEIGHBOURS).where("distance > 0")
+    routes = nearest_among(leaves, ["cell"], _MEASURED_PROBES)
+    reached = neighbours.select("_sampled", "cell").join(routes, ["_sampled", "cell"], "left")
+    ranks = reached.select("rank").toArrow()["rank"]
+    if not len(ranks):
+        return [1.0]
+    return (np.bincount(ranks.drop_null(), minlength=2)[1:].cumsum() / len(ranks)).tolist()

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from askfolio.functions.citations import display_title
+from askfolio.functions.citations import display_title, top_folder
 from askfolio.functions.text import token_count
-from askfolio.operators.rows import spread
+from askfolio.partitioning import spread
 from askfolio.session import ship_package
 from askfolio.settings import Chunking
 
@@ -69,10 +69,18 @@ def _chunks(text_column: str, chunking: Chunking) -> Column:
 
 
 def to_documents(rows: DataFrame) -> DataFrame:
-    """Keep what a chunk may carry as metadata: everything but file bytes, and always a title."""
-    title = F.col("title") if "title" in rows.columns else F.lit(None).cast("string")
+    """Keep what a chunk may carry as metadata: everything but file bytes.
+
+    The ``title`` defaults to the file name, and the ``collection`` to the top folder of the path.
+    """
+    path = F.col("path")
+    defaults = {"title": F.lit(None).cast("string"), "collection": top_folder(path)}
     binary = [column.name for column in rows.schema if column.dataType == BinaryType()]
-    return rows.drop(*binary).withColumn("title", display_title(title, F.col("path")))
+    return (
+        rows.drop(*binary)
+        .withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+        .withColumn("title", display_title(F.col("title"), path))
+    )
 
 
 def chunk_documents(

@@ -15,13 +15,14 @@ from askfolio.operators.running import time_slice, with_preceding
 IS_TURN = "(kind = 'message' AND user_message IS NOT NULL)"
 IS_CLEAR = "(kind = 'clear')"
 IS_VOTE = "(kind = 'vote')"
+IS_TURN_OR_CLEAR = f"({IS_TURN} OR {IS_CLEAR})"
 EVENT_ORDER = ("event_time", "event_id")
 SLICE_MINUTES = 10
 
 
-def distinct_events(events: DataFrame, *conditions: str) -> DataFrame:
-    """The events that meet any of the conditions, each once."""
-    return events.where(" OR ".join(conditions)).dropDuplicates(["event_id"])
+def distinct_events(events: DataFrame, condition: str, *columns: str) -> DataFrame:
+    """The events that meet a condition, each once, with their place, kind and given columns."""
+    return events.where(condition).select("session_id", *EVENT_ORDER, "kind", *columns).distinct()
 
 
 def _with_earlier(events: DataFrame, **measures: Mapping[str, Column]) -> DataFrame:
@@ -35,7 +36,8 @@ def _with_conversation_no(events: DataFrame) -> DataFrame:
 
 def chat_history(events: DataFrame) -> DataFrame:
     """Each turn with its ``turn_no`` and the ``history`` that the chat showed after it."""
-    turns = _with_conversation_no(distinct_events(events, IS_TURN, IS_CLEAR)).where(IS_TURN)
+    relevant = distinct_events(events, IS_TURN_OR_CLEAR, "user_message", "bot_message")
+    turns = _with_conversation_no(relevant).where(IS_TURN)
     # A conversation's last row holds all of it, so this window is no larger than one result row.
     so_far = (
         Window.partitionBy("session_id", "conversation_no")
@@ -48,24 +50,21 @@ def chat_history(events: DataFrame) -> DataFrame:
     )
 
 
-def number_turns(events: DataFrame) -> DataFrame:
-    """Each turn with ``history_length``, its number within its conversation."""
-    counted = _with_earlier(
-        distinct_events(events, IS_TURN, IS_CLEAR), sums={"_turns": F.expr(f"bigint({IS_TURN})")}
-    )
-    cleared = _with_earlier(counted, maxima={"_cleared": F.expr(f"IF({IS_CLEAR}, _turns, 0)")})
-    return (
-        cleared.where(IS_TURN)
-        .withColumn("history_length", F.expr("_turns - coalesce(_cleared, 0) + 1"))
-        .drop("_turns", "_cleared")
-    )
+def history_lengths(events: DataFrame) -> DataFrame:
+    """Each turn's ``event_id`` and ``history_length``, its number within its conversation."""
+    marks = distinct_events(events, IS_TURN_OR_CLEAR)
+    counted = _with_earlier(marks, sums={"turns": F.expr(f"bigint(NOT {IS_CLEAR})")})
+    cleared = _with_earlier(counted, maxima={"cleared": F.expr(f"IF({IS_CLEAR}, turns, 0)")})
+    length = "turns - coalesce(cleared, 0) + 1 AS history_length"
+    return cleared.where(f"NOT {IS_CLEAR}").selectExpr("event_id", length)
 
 
 def describe_conversations(events: DataFrame) -> DataFrame:
     """One row per conversation that has a turn: its size, its span and its first question."""
     among_turns = f"FILTER (WHERE {IS_TURN})"
+    relevant = distinct_events(events, f"{IS_TURN_OR_CLEAR} OR {IS_VOTE}", "user_message")
     return (
-        _with_conversation_no(distinct_events(events, IS_TURN, IS_CLEAR, IS_VOTE))
+        _with_conversation_no(relevant)
         .groupBy("session_id", "conversation_no")
         .agg(
             F.expr(f"count_if({IS_TURN}) AS turns"),
@@ -86,13 +85,15 @@ def describe_conversations(events: DataFrame) -> DataFrame:
     )
 
 
-def votes_with_latest_turn(events: DataFrame) -> DataFrame:
-    """Each vote with the ``latest_event_id`` and ``latest_question`` of its conversation so far."""
+def votes_with_latest_turn(events: DataFrame, *columns: str) -> DataFrame:
+    """Each vote's ``columns``, with the ``latest_event_id`` and ``latest_question`` before it."""
     # A clear is a marker without a turn, so it hides the turns before it.
     marker = f"""IF({IS_VOTE}, NULL, struct(
         event_time, event_id, IF({IS_TURN}, struct(event_id, user_message), NULL) AS turn
     ))"""
-    relevant = distinct_events(events, IS_TURN, IS_CLEAR, IS_VOTE)
+    # Only a vote's copy of the answer is needed, so the others stay out of the shuffles.
+    lean = events.withColumn("bot_message", F.expr(f"IF({IS_VOTE}, bot_message, NULL)"))
+    relevant = distinct_events(lean, f"{IS_TURN_OR_CLEAR} OR {IS_VOTE}", "user_message", *columns)
     return (
         _with_earlier(relevant, maxima={"_marker": F.expr(marker)})
         .where(IS_VOTE)
@@ -108,11 +109,11 @@ def votes_with_latest_turn(events: DataFrame) -> DataFrame:
 
 def voted_questions(events: DataFrame) -> DataFrame:
     """Each vote with the newest question and the ``question`` really voted on, if it names one."""
-    turns = distinct_events(events, IS_TURN).selectExpr(
+    turns = distinct_events(events, IS_TURN, "user_message").selectExpr(
         "session_id", "event_id AS target", "user_message AS named_question"
     )
     return (
-        votes_with_latest_turn(events)
+        votes_with_latest_turn(events, "voted_event_id")
         # A vote's own id matches no turn and, unlike null, does not pile up in one task.
         .withColumn("target", F.coalesce("voted_event_id", "event_id"))
         .join(turns, ["session_id", "target"], "left")

@@ -138,15 +138,17 @@ def fit_centres(sample: np.ndarray, count: int, max_steps: int = 30) -> np.ndarr
     if len(points) <= count:
         return points
     random = np.random.default_rng(0)
+    norms = np.einsum("ij,ij->i", points, points)
     seeds, gaps, odds = [], np.inf, weights
     for _ in range(count):
-        seeds.append(points[random.choice(len(points), p=odds / odds.sum())])
-        offsets = points - seeds[-1]
-        gaps = np.minimum(gaps, np.einsum("ij,ij->i", offsets, offsets))
-        odds = weights * gaps
-    centres, previous = np.array(seeds), None
+        seed = random.choice(len(points), p=odds / odds.sum())
+        distances = norms - 2 * (points @ points[seed]) + norms[seed]
+        gaps = np.minimum(gaps, np.maximum(distances, np.finfo(float).tiny))
+        gaps[seed] = 0
+        seeds, odds = [*seeds, seed], weights * gaps
+    centres, previous = points[seeds], None
     for _ in range(max_steps):
-        cells = ((centres * centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        cells, _ = nearest_centres(points, centres)
         if np.array_equal(cells, previous):
             break
         sizes = np.bincount(cells, weights, count)

@@ -4,8 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askfolio.functions.citations import top_folder
 from askfolio.functions.text import is_blank
-from askfolio.operators.rows import spread
+from askfolio.partitioning import spread
 from askfolio.session import ship_package
 from askfolio.sources.folders import is_ingestible
 from askfolio.sources.pdf import PdfParser, UnreadablePdf, parse_text_export
@@ -65,7 +66,7 @@ def audit_files(files: DataFrame, parser: PdfParser = parse_text_export) -> Data
     """Count per top folder the files that are skipped, unreadable, textless and usable."""
     counted = is_ingestible(F.col("path"), F.col("content"))
     candidates = files.select(
-        F.regexp_extract("path", "^([^/]*)/", 1).alias("folder"),
+        top_folder(F.col("path")).alias("folder"),
         "length",
         counted.alias("counted"),
         F.when(counted, F.col("content")).alias("content"),

@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.functions.readability import sentence_count
-from askfolio.functions.text import admits_ignorance, offensive_share, shared_count, tokens
+from askfolio.functions.text import (
+    admits_ignorance,
+    offensive_share,
+    shared_count,
+    token_pairs,
+    tokens,
+)
 from askfolio.operators.call_log import MAX_ANSWER_SENTENCES
-from askfolio.operators.feedback import IS_MESSAGE, tally_votes
+from askfolio.operators.conversations import IS_TURN
+from askfolio.operators.feedback import tally_votes
 from askfolio.operators.judging import parse_replies
-from askfolio.operators.rows import spread
+from askfolio.partitioning import spread
 
 HELD_OUT_EVERY = 5
 
@@ -30,27 +37,21 @@ FEATURES = {
 
 def with_features(rows: DataFrame, answer: str, compared: str, keep: list[str]) -> DataFrame:
     """The ``keep`` columns and an array of :data:`FEATURES` of an answer against another text."""
-
-    def neighbours(words: Column) -> Column:
-        return F.zip_with(words, F.slice(words, 2, F.array_size(words)), _pair_hash)
-
-    text, given, wanted = F.col(answer), F.col("_given"), F.col("_wanted")
+    text, other = F.col(answer), F.col(compared)
+    given, wanted = tokens(text), tokens(other)
     counts = {
         "given_length": F.array_size(given),
         "wanted_length": F.array_size(wanted),
         "given_words": F.array_size(F.array_distinct(given)),
         "wanted_words": F.array_size(F.array_distinct(wanted)),
         "shared": shared_count(given, wanted),
-        "shared_pairs": shared_count(neighbours(given), F.array_compact(neighbours(wanted))),
+        "shared_pairs": shared_count(token_pairs(text), token_pairs(other)),
         "sentences": sentence_count(text),
         "unsure": admits_ignorance(text),
         "toxicity": offensive_share(text),
     }
-    return (
-        rows.withColumns({"_given": tokens(text), "_wanted": tokens(F.col(compared))})
-        .withColumns(counts)
-        .selectExpr(*keep, f"array({', '.join(FEATURES.values())}) AS features")
-    )
+    features = f"array({', '.join(FEATURES.values())}) AS features"
+    return rows.withColumns(counts).selectExpr(*keep, features)
 
 
 def judge_examples(calls: DataFrame) -> DataFrame:
@@ -63,9 +64,9 @@ def judge_examples(calls: DataFrame) -> DataFrame:
 
 def vote_examples(events: DataFrame) -> DataFrame:
     """One example per answered message. Its ``label`` is the latest vote on it, if any."""
-    answered = events.where(f"{IS_MESSAGE} AND user_message IS NOT NULL AND bot_message IS NOT NULL")
+    answered = events.where(f"{IS_TURN} AND bot_message IS NOT NULL")
     keys = ["session_id", "event_id"]
-    labels = tally_votes(events).selectExpr("session_id", "message_id AS event_id", "liked AS label")
+    labels = tally_votes(events).select("session_id", "message_id", "liked").toDF(*keys, "label")
     return (
         with_features(spread(answered, "event_id"), "bot_message", "user_message", keys)
         .dropDuplicates(["event_id"])
@@ -76,7 +77,3 @@ def vote_examples(events: DataFrame) -> DataFrame:
 
 def _held_out(key: str) -> Column:
     return F.col(key) % HELD_OUT_EVERY == 0
-
-
-def _pair_hash(word: Column, following: Column) -> Column:
-    return F.when(following.isNotNull(), F.xxhash64(word, following))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from askfolio.functions.text import normalize_quotes, normalized
 from askfolio.operators.conversations import IS_VOTE, distinct_events, votes_with_latest_turn
-from askfolio.operators.rows import spread, top_rows
+from askfolio.operators.rows import top_rows
+from askfolio.partitioning import spread
 
-VERDICT = "CASE WHEN liked RLIKE r'(?i)^true\\z' THEN true WHEN liked RLIKE r'(?i)^false\\z' THEN false END"
+VERDICT = r"IF(liked RLIKE r'(?i)\A(true|false)\z', try_cast(liked AS boolean), NULL)"
 IS_USABLE_VOTE = f"({IS_VOTE} AND ({VERDICT}) IS NOT NULL)"
 IS_AIMED_VOTE = f"({IS_USABLE_VOTE} AND voted_event_id IS NOT NULL)"
 IS_MESSAGE = "(kind = 'message')"
@@ -37,7 +38,7 @@ def vote_stamps() -> dict[str, Column]:
 def feedback_rows(events: DataFrame) -> DataFrame:
     """A row of the feedback table for each usable vote on an answer to a question."""
     return (
-        votes_with_latest_turn(events)
+        votes_with_latest_turn(events, "user_name", "bot_message", "liked")
         .where(f"{IS_USABLE_VOTE} AND bot_message IS NOT NULL AND latest_question IS NOT NULL")
         .select(
             *(stamp.alias(name) for name, stamp in vote_stamps().items()),
@@ -52,7 +53,7 @@ def tally_votes(events: DataFrame, *by: str) -> DataFrame:
     """Per named message and ``by``: the number of usable votes, and the latest with its time."""
     keys = ["session_id", "message_id", *by]
     return (
-        distinct_events(events, IS_AIMED_VOTE)
+        distinct_events(events, IS_AIMED_VOTE, "voted_event_id", "liked", *by)
         .withColumn("message_id", F.col("voted_event_id"))
         .groupBy(*keys)
         .agg(
@@ -65,8 +66,9 @@ def tally_votes(events: DataFrame, *by: str) -> DataFrame:
 
 def current_verdicts(events: DataFrame) -> DataFrame:
     """Each voter's latest verdict on each message of the same session, with that message."""
-    messages = distinct_events(events, IS_MESSAGE).selectExpr(
-        "session_id", "event_id AS message_id", "collection", "user_message", "bot_message"
+    shown = ["collection", "user_message", "bot_message"]
+    messages = distinct_events(events, IS_MESSAGE, *shown).selectExpr(
+        "session_id", "event_id AS message_id", *shown
     )
     return tally_votes(events, "user_name").join(messages, ["session_id", "message_id"])
 
@@ -89,7 +91,7 @@ def daily_feedback(events: DataFrame) -> DataFrame:
     """Votes, likes and voters per chat app and day, with the like rate of the last seven days."""
     week = Window.partitionBy("collection").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return (
-        distinct_events(events, IS_USABLE_VOTE)
+        distinct_events(events, IS_USABLE_VOTE, "collection", "user_name", "liked")
         .groupBy("collection", F.col("event_time").cast("date").alias("day"))
         .agg(
             F.expr("count(*) AS votes"),
@@ -105,11 +107,17 @@ def daily_feedback(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_activity(events: DataFrame) -> DataFrame:
-    """Messages, failures, votes and late arrivals per chat app and hour, from distinct events."""
+def activity_flags(events: DataFrame) -> DataFrame:
+    """Narrow each event to which of the hourly counts it adds to."""
+    flags = [F.expr(test).alias(name) for name, test in HOURLY_COUNTS.items()]
+    return events.select("event_id", "event_time", "collection", *flags)
+
+
+def hourly_activity(flags: DataFrame) -> DataFrame:
+    """Add up the :func:`activity_flags` of distinct events per chat app and hour."""
     hour_start = "timestampadd(HOUR, hour(event_time), CAST(date(event_time) AS timestamp_ntz))"
-    counts = [F.count_if(F.expr(test)).alias(name) for name, test in HOURLY_COUNTS.items()]
-    return events.groupBy("collection", F.expr(hour_start).alias("hour_start")).agg(*counts)
+    counts = [F.count_if(name).alias(name) for name in HOURLY_COUNTS]
+    return flags.groupBy("collection", F.expr(hour_start).alias("hour_start")).agg(*counts)
 
 
 def frequent_questions(events: DataFrame, min_share: float = 0.002) -> DataFrame:

@@ -1,6 +1,6 @@
 """Rating how close an answer is to the expected one, from 1 to 5."""
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from askfolio.functions.judge_replies import parse_sealed, verdict_fields
 from askfolio.functions.text import shared_count, tokens
-from askfolio.models.base import ChatModel
+from askfolio.models.base import ChatModel, Model
 from askfolio.operators.inference import generate_text
 
 JUDGE_INSTRUCTION = (
@@ -29,9 +29,7 @@ def parse_replies(rows: DataFrame, reply: str, prefix: str = "") -> DataFrame:
     )
 
 
-class Judge(ABC):
-    name: str
-
+class Judge(Model):
     @abstractmethod
     def rate(self, rows: DataFrame, answer: Column, expected: Column) -> DataFrame:
         """Add ``judge_score`` and ``judge_justification``, null where either text is null."""
@@ -71,6 +69,10 @@ class ChatJudge(Judge):
     def name(self) -> str:
         return self.chat.name
 
+    @property
+    def max_tasks(self) -> int | None:
+        return self.chat.max_tasks
+
     def rate(self, rows: DataFrame, answer: Column, expected: Column) -> DataFrame:
         pair = F.to_json(F.struct(answer.alias("answer"), expected.alias("expected")))
         replies = generate_text(

@@ -1,33 +1,11 @@
-"""Row-level building blocks: spreading work, dropping repeats, ranking and sampling."""
+"""Row-level building blocks: dropping repeats, ranking and sampling."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_GROUP_BYTES = 128 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among all cores before costly work on each row.
-
-    A scan of a few files or row groups leaves most cores idle. A large input has tasks enough and
-    is returned as it is, without a shuffle.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate > max(_ROW_GROUP_BYTES, cores * _SMALLEST_SPLIT_BYTES):
-        return rows
-    return rows.repartition(cores, *keys)
-
-
-def rebalance(rows: DataFrame) -> DataFrame:
-    """Shuffle rows of any number into even partitions, after a step that may leave them uneven."""
-    shared = spread(rows)
-    return rows.hint("rebalance") if shared is rows else shared
+from askfolio.partitioning import spread
 
 
 def drop_repeats(rows: DataFrame, key: str) -> DataFrame:

@@ -47,11 +47,11 @@ def run_params(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", entries).where("value IS NOT NULL")
 
 
-def run_totals(calls: DataFrame) -> DataFrame:
-    """Each run's counts and sums, from which its rates follow."""
+def run_totals(outcomes: DataFrame) -> DataFrame:
+    """Each run's counts and sums over the outcomes of distinct calls."""
     counts = [F.expr(count).alias(name) for name, count in _RUN_COUNTS.items()]
     latest = F.max("called_at").alias("last_called_at")
-    return call_outcomes(calls).groupBy("run_id").agg(*counts, latest)
+    return outcomes.groupBy("run_id").agg(*counts, latest)
 
 
 def add_run_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,7 +71,7 @@ def with_run_rates(totals: DataFrame) -> DataFrame:
 
 
 def run_scores(calls: DataFrame) -> DataFrame:
-    return with_run_rates(run_totals(calls))
+    return with_run_rates(run_totals(call_outcomes(calls)))
 
 
 def compare_runs(runs: DataFrame, calls: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def setting_effects(runs: DataFrame, calls: DataFrame) -> DataFrame:
     """Mean and variance of the scores of all finished runs, per setting and value."""
     return (
         runs.where(IS_FINISHED_QA)
-        .join(run_totals(calls), "run_id", "left")
+        .join(run_scores(calls), "run_id", "left")
         .select("*", F.explode(_settings_as_text(COMPARED_SETTINGS)).alias("setting", "value"))
         .where("value IS NOT NULL")
         .groupBy("setting", "value")
@@ -160,9 +160,11 @@ def run_regressions(runs: DataFrame, calls: DataFrame) -> DataFrame:
         .selectExpr("run_id", "previous.run_id AS previous_run_id")
     )
     means = _question_scores(calls).selectExpr("run_id", "inputs", "score_sum / scored")
+    later = means.toDF("run_id", "inputs", "after")
+    earlier = means.toDF("previous_run_id", "inputs", "before")
     return (
-        successions.join(means.toDF("run_id", "inputs", "after"), "run_id", "left")
-        .join(means.toDF("previous_run_id", "inputs", "before"), ["previous_run_id", "inputs"], "left")
+        successions.join(later, "run_id", "left")
+        .join(earlier, ["previous_run_id", "inputs"], "left")
         .groupBy("run_id", "previous_run_id")
         .agg(
             F.expr("count(before) AS paired"),

@@ -15,12 +15,14 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from askfolio.operators.distances import VECTOR, Match, keep_nearest, match_block, name_questions
 from askfolio.operators.rows import top_rows
+from askfolio.partitioning import measured_bytes
 from askfolio.session import ship_package
 from askfolio.workspace import materialize
 
@@ -52,13 +54,14 @@ def nearest(
     compared = [*within, *filter(None, [match.different]), VECTOR]
     asked = questions.select(*dict.fromkeys([*match.question_columns, *compared]))
     offered = passages.select(*dict.fromkeys([*match.passage_keys, *compared]))
-    few = None if within else _collect_if_small(asked, limits.broadcast_bytes)
-    if few is None:
-        hits = match_in_blocks(asked, offered, match, within, limits.block_rows)
+    few = None
+    if not within and measured_bytes(asked) <= limits.broadcast_bytes:
+        few = asked.toArrow()
+        hits = match_few_questions(few, offered, match)
     else:
-        hits = _match_few_questions(few, offered, match, _hit_schema(asked, offered, match))
+        hits = match_in_blocks(asked, offered, match, within, limits.block_rows)
     if match.k:
-        hits = top_rows(hits, match.question_columns, ["distance", *match.passage_keys], match.k)
+        hits = ranked(hits, match)
     if not carry:
         return hits
     if few is not None and match.k and len(few) * match.k <= limits.broadcast_hits:
@@ -66,12 +69,17 @@ def nearest(
     return passages.select(*match.passage_keys, *carry).join(hits, list(match.passage_keys))
 
 
+def ranked(hits: DataFrame, match: Match) -> DataFrame:
+    """The best ``k`` of each question's hits, wherever they were found, with their ``rank``."""
+    return top_rows(hits, match.question_columns, ["distance", *match.passage_keys], match.k)
+
+
 def attach_context(
     questions: DataFrame, hits: DataFrame, keys: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
     """Add ``context``: the ``fields`` of each question's hits in rank order, empty if none."""
-    ranked = F.sort_array(F.collect_list(F.struct("rank", *fields)))
-    contexts = hits.groupBy(*keys).agg(ranked.alias("context"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", *fields)))
+    contexts = hits.groupBy(*keys).agg(in_order.alias("context"))
     attached = questions.join(contexts, list(keys), "left")
     return attached.withColumn("context", F.coalesce("context", F.array()))
 
@@ -97,7 +105,8 @@ def match_in_blocks(
         layout = materialize(layout.where("_question_blocks * _passage_blocks > 0"), "layout")
         left, right = (side.join(layout, list(within)) for side in (questions, passages))
     else:
-        counts = {name: F.lit(max(1, n)).cast("long") for name, n in layout.first().asDict().items()}
+        blocks = layout.first().asDict()
+        counts = {name: F.lit(max(1, count)).cast("long") for name, count in blocks.items()}
         left, right = (side.withColumns(counts) for side in (questions, passages))
 
     def tiles(side: DataFrame, keys: Sequence[str], own: str, other: str):
@@ -115,14 +124,14 @@ def match_in_blocks(
     return (
         tiles(left, match.question_columns, "_question_block", "_passage_block")
         .cogroup(tiles(right, match.passage_keys, "_passage_block", "_question_block"))
-        .applyInArrow(match_tile, _hit_schema(questions, passages, match))
+        .applyInArrow(match_tile, _hit_schema(questions.schema, passages.schema, match))
     )
 
 
-def match_few_passages(questions: DataFrame, passages: DataFrame, match: Match) -> DataFrame:
-    """Match without a shuffle against passages whose number the caller has bounded."""
+def match_few_passages(questions: DataFrame, passages: pa.Table, match: Match) -> DataFrame:
+    """The matches among passages of bounded size, which are broadcast. Nothing is shuffled."""
     ship_package(questions.sparkSession)
-    shared = questions.sparkSession.sparkContext.broadcast(passages.toArrow())
+    shared = questions.sparkSession.sparkContext.broadcast(passages.combine_chunks())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,12 +140,12 @@ def match_few_passages(questions: DataFrame, passages: DataFrame, match: Match)
                 hits = match_block(asked, shared.value, match)
                 yield from name_questions(hits, asked, match).to_batches()
 
-    return questions.mapInArrow(search, _hit_schema(questions, passages, match))
+    schema = _hit_schema(questions.schema, from_arrow_schema(passages.schema), match)
+    return questions.mapInArrow(search, schema)
 
 
-def _match_few_questions(
-    questions: pa.Table, passages: DataFrame, match: Match, schema: StructType
-) -> DataFrame:
+def match_few_questions(questions: pa.Table, passages: DataFrame, match: Match) -> DataFrame:
+    """The matches of questions of bounded size in each partition of passages, not yet ranked."""
     ship_package(passages.sparkSession)
     shared = passages.sparkSession.sparkContext.broadcast(questions.combine_chunks())
 
@@ -153,21 +162,12 @@ def _match_few_questions(
         if best is not None:
             yield from name_questions(best, asked, match).to_batches()
 
+    schema = _hit_schema(from_arrow_schema(questions.schema), passages.schema, match)
     return passages.mapInArrow(search, schema)
 
 
-def _collect_if_small(rows: DataFrame, max_bytes: int) -> pa.Table | None:
-    def width(name: str) -> Column:
-        if name == VECTOR:
-            return 4 * F.array_size(name)
-        return 8 + F.zeroifnull(F.octet_length(F.col(name).cast("string")))
-
-    size = rows.agg(F.sum(sum(map(width, rows.columns)))).first()[0]
-    return rows.toArrow() if (size or 0) <= max_bytes else None
-
-
-def _hit_schema(questions: DataFrame, passages: DataFrame, match: Match) -> StructType:
-    columns = [questions.schema[name] for name in match.question_columns]
-    columns += [passages.schema[name] for name in match.passage_keys]
+def _hit_schema(questions: StructType, passages: StructType, match: Match) -> StructType:
+    columns = [questions[name] for name in match.question_columns]
+    columns += [passages[name] for name in match.passage_keys]
     fields = [StructField(column.name, column.dataType) for column in columns]
     return StructType([*fields, StructField("distance", DoubleType())])

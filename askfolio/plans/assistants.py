@@ -15,7 +15,7 @@ from askfolio.settings import QaSettings
 from askfolio.sources.run_store import RunStore, new_run_id
 from askfolio.sources.vector_index import VectorIndex
 
-HAS_USABLE_SETTINGS = "chunk_size > 1 AND chunk_overlap BETWEEN 0 AND chunk_size AND num_chunks >= 1"
+HAS_USABLE_SETTINGS = "chunk_size > 1 AND chunk_overlap BETWEEN 0 AND chunk_size AND num_chunks > 0"
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,10 @@ class Models:
     chat: ChatModel = ExcerptChat()
     evaluator: Evaluator = field(default_factory=Evaluator)
 
+    @property
+    def have_quota(self) -> bool:
+        return any(model.max_tasks for model in (self.embedder, self.chat, self.evaluator.judge))
+
 
 @dataclass(frozen=True)
 class Assistant:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from askfolio.functions.citations import format_sources
-from askfolio.operators.conversations import number_turns
+from askfolio.operators.conversations import IS_TURN, distinct_events, history_lengths
 from askfolio.operators.feedback import feedback_rows
 from askfolio.plans.assistants import Assistant
 from askfolio.sources.tables import Table
+from askfolio.workspace import materialize
 
 # The columns of the feedback table.
 FEEDBACK_SCHEMA = (
@@ -23,9 +24,8 @@ def answer_chat_messages(events: DataFrame, assistant: Assistant, answers: Table
 
     History is never sent to the model, so all turns are answered at once.
     """
-    turns = number_turns(events).select(
-        "event_id", "session_id", "collection", "history_length", "user_message"
-    )
+    texts = distinct_events(events, IS_TURN, "collection", "user_message").drop("kind")
+    turns = materialize(texts.join(history_lengths(events), "event_id"), "turns")
     answers.overwrite(
         assistant.answer(turns, question="user_message", within=["collection"], cite=quoted_sources)
     )

@@ -24,6 +24,7 @@ from askfolio.sources.tables import Table
 from askfolio.sources.vector_index import VectorIndex
 
 CHUNK_SIZE_LADDER = (300, 600, 900, 1200, 1500, 1800)
+MAX_CONCURRENT_RUNS = 4
 
 _stack = partial(reduce, lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True))
 
@@ -172,12 +173,14 @@ def _run_experiments(
     """Run experiments side by side. Their metrics are logged last and mark them as finished."""
     if not runs:
         return
+    # A quota is shared out within one job, so jobs that draw on one must take turns.
+    at_once = 1 if models.have_quota else MAX_CONCURRENT_RUNS
     folders = {settings.chunking: store.path(run_id, "index") for run_id, settings in runs.items()}
 
     def build(chunking: Chunking) -> VectorIndex:
         return build_index(documents, folders[chunking], models.embedder, chunking)
 
-    indexes = dict(zip(folders, map_concurrently(store.spark, build, folders)))
+    indexes = dict(zip(folders, map_concurrently(store.spark, build, folders, at_once)))
     assistants = {run: Assistant(indexes[s.chunking], s, models) for run, s in runs.items()}
 
     def evaluate(run_id: str) -> DataFrame:
@@ -188,7 +191,7 @@ def _run_experiments(
         store.traces(run_id).overwrite(_traces(evaluation.read(), assistant.settings))
         return with_blank_row(evaluation.read()).withColumn("run_id", F.lit(run_id))
 
-    scored = _stack(map_concurrently(store.spark, evaluate, runs))
+    scored = _stack(map_concurrently(store.spark, evaluate, runs, at_once))
     store.log_settings({run: _logged_settings(assistant) for run, assistant in assistants.items()})
     store.log_metrics(summarize_scores(scored, ["run_id"], models.evaluator.answer_scores))
 

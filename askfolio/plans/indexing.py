@@ -48,7 +48,7 @@ def refresh_index(
     if index.chunking is None or "change_id" not in index.passages().columns:
         raise IndexMismatch(f"{index.folder} was not built from a document store")
     store.merge(changes)
-    paths = changes.where(IS_CHANGE).select("path").distinct()
+    paths = changes.where(IS_CHANGE).select("path")
     version = ["path", "change_id"]
     indexed = index.table.lookup(paths).select(*version)
     winners = store.table.lookup(paths).where("change_id IS NOT NULL")

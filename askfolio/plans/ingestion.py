@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.operators.extraction import extract_text
-from askfolio.session import default_setting
+from askfolio.session import default_settings
 from askfolio.sources.files import make_folder
 from askfolio.sources.folders import PDF_GLOB, stream_folder
 from askfolio.sources.pdf import PdfParser, parse_text_export
+from askfolio.streaming.batches import Schedule
 
 log = logging.getLogger(__name__)
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class Triage(NamedTuple):
     accepted: DataFrame
@@ -37,12 +36,17 @@ def ingest_files(
     A file is loaded once under its path; later edits in place are not noticed. If ``run_no`` is
     given, it is stored with the new rows as ``ingest_run``.
     """
-    arrivals = stream_folder(spark, folder, glob)
-    if run_no is not None:
-        arrivals = arrivals.withColumn("ingest_run", F.lit(run_no))
-    writer = arrivals.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
-    # Left alone, Spark starts one task per file just to look up its size.
-    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    # Left alone, Spark starts a task to look at each single file and reads 32 files per task.
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    many_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    with default_settings(spark, many_files):
+        arrivals = stream_folder(spark, folder, glob)
+        if run_no is not None:
+            arrivals = arrivals.withColumn("ingest_run", F.lit(run_no))
+        writer = Schedule(checkpoint).writer(arrivals)
         writer.toTable(raw_table, format=table_format).awaitTermination()
     spark.catalog.refreshTable(raw_table)
 

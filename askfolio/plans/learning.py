@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from askfolio.functions.judge_replies import SCORES
 from askfolio.operators.features import FEATURES, judge_examples, vote_examples
+from askfolio.sources.files import write_json
 from askfolio.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -25,7 +26,7 @@ _DECIMALS = 6
 class Learnt(NamedTuple):
     predictions: DataFrame
     held_out: dict[str, float | None]
-    """The quality on the labelled rows that were kept out of training."""
+    """The quality on the labelled rows that were kept out of training. It is saved too."""
 
 
 def learn_similarity_judge(calls: DataFrame, model_folder: str) -> Learnt:
@@ -42,7 +43,7 @@ def learn_similarity_judge(calls: DataFrame, model_folder: str) -> Learnt:
         "sqrt(avg(pow(predicted - label, 2))) AS rmse",
         "stddev_pop(label) AS rmse_of_best_constant",
     )
-    return _reported(predictions, quality.first().asDict())
+    return _reported(predictions, quality.first().asDict(), model_folder)
 
 
 def learn_vote_model(events: DataFrame, model_folder: str) -> Learnt:
@@ -57,7 +58,8 @@ def learn_vote_model(events: DataFrame, model_folder: str) -> Learnt:
     rows, likes = checked.selectExpr("count(*)", "count_if(label)").first()
     area = BinaryClassificationEvaluator(rawPredictionCol="like_probability", labelCol="target")
     quality = {"rows": rows, "roc_area": area.evaluate(checked) if 0 < likes < rows else None}
-    return _reported(scored.select("event_id", "held_out", "label", "like_probability"), quality)
+    predictions = scored.select("event_id", "held_out", "label", "like_probability")
+    return _reported(predictions, quality, model_folder)
 
 
 def _stored(examples: DataFrame) -> DataFrame:
@@ -80,6 +82,7 @@ def _training_rows(examples: DataFrame, low: int, high: int) -> DataFrame:
     return labelled.select("vector", "target", F.lit(1.0).alias("weight")).unionByName(prior)
 
 
-def _reported(predictions: DataFrame, quality: dict[str, float | None]) -> Learnt:
-    log.info("held-out quality: %s", quality)
+def _reported(predictions: DataFrame, quality: dict[str, float | None], folder: str) -> Learnt:
+    log.info("held-out quality of %s: %s", folder, quality)
+    write_json(predictions.sparkSession, f"{folder}/held_out.json", quality)
     return Learnt(predictions, quality)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.operators.feedback import liked_answers
-from askfolio.operators.rows import rebalance
 from askfolio.operators.scoring import Evaluator, summarize_scores
+from askfolio.partitioning import rebalance
 from askfolio.sources import csv_uploads
 from askfolio.sources.tables import Table
 from askfolio.workspace import materialize

@@ -61,7 +61,7 @@ _OFFERED = tokens(joined("[p.page_content FOR p IN context]", " "))
 
 ANSWER_RULE_CHECKS = f"""
 SELECT call_id, sentences > 3 AS too_long,
-    regexp_matches(' ' || {joined(tokens("answer"), " ")} || ' ', ' (don t|do not) know ') AS unsure,
+    regexp_matches({joined(tokens("answer"), " ")}, '(^| )(don t|do not) know( |$)') AS unsure,
     len(list_intersect({tokens("answer")}, {_OFFERED}))
         / nullif(len(list_distinct({tokens("answer")})), 0) AS grounded_share
 FROM {_MEASURED}

@@ -12,7 +12,8 @@ UNPIVOT (value FOR key IN (
     max_output_tokens, system_prompt, prompt_template
 ))
 WHERE task = 'qa' AND key != 'prompt_template'
-    OR task = 'survey' AND key IN ('prompt_template', 'chat_model', 'temperature', 'max_output_tokens')
+    OR task = 'survey'
+        AND key IN ('prompt_template', 'chat_model', 'temperature', 'max_output_tokens')
 """
 
 RUN_COMPARISON = f"""

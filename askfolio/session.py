@@ -27,7 +27,6 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column costs ten JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-MAX_CONCURRENT_JOBS = 4
 
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
@@ -62,22 +61,22 @@ def ship_package(spark: SparkSession) -> None:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a session setting for the length of a block, unless the user has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block, except those that the user has chosen."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:
     """Submit independent Spark jobs together, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

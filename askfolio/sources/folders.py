@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askfolio.functions.citations import file_name
 from askfolio.sources import files
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -46,8 +47,10 @@ def stream_folder(
 def _relative_to(listed: DataFrame, folder: str) -> DataFrame:
     prefix = files.qualified(listed.sparkSession, folder).rstrip("/") + "/"
     utc_time = "timestampadd(SECOND, unix_seconds(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
+    relative = F.substr("path", F.lit(len(prefix) + 1))
     return listed.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
+        # Nothing is left of the path if a single file was given in place of a folder.
+        F.when(relative != "", relative).otherwise(file_name(F.col("path"))).alias("path"),
         F.expr(utc_time).alias("modification_time"),
         "length",
         "content",

@@ -7,14 +7,15 @@ plain text exports; :func:`parse_with_pypdf` covers other makes where ``pypdf``
 import io
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 PdfParser = Callable[[bytes], list[str]]
 
 # The single-character escapes of a PDF literal string. An escaped line break continues the line.
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
-_SHOWN_STRING = re.compile(rb"\(((?:[^\\()]++|\\.|\((?:[^\\()]|\\.)*+\))*+)\)\s*Tj", re.DOTALL)
+_STRING = rb"\(((?:[^\\()]++|\\.|\((?:[^\\()]|\\.)*+\))*+)\)"
+_CONTENT = re.compile(_STRING + rb"(\s*Tj)?|%[^\r\n]*|([()])", re.DOTALL)
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
 _REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj(.*?)(endobj|stream\r?\n)", re.DOTALL)
@@ -43,14 +44,7 @@ def parse_text_export(content: bytes) -> list[str]:
     objects = _Objects(content, _required(rb"(?s)\Axref(.*)", table))
     catalog = objects.dictionary(int(_required(rb"/Root\s+(\d+)", trailer)))
     pages = objects.pages(int(_required(rb"/Pages\s+(\d+)", catalog)), set())
-    return [
-        "\n".join(
-            _ESCAPE.sub(_unescape, shown).decode("cp1252")
-            for number in _references(b"Contents", page)
-            for shown in _SHOWN_STRING.findall(objects.stream(number))
-        )
-        for page in pages
-    ]
+    return [_page_text(map(objects.stream, _references(b"Contents", page))) for page in pages]
 
 
 def parse_with_pypdf(content: bytes) -> list[str]:
@@ -103,6 +97,17 @@ class _Objects:
         return found
 
 
+def _page_text(streams: Iterable[bytes]) -> str:
+    lines = []
+    for found in _CONTENT.finditer(b"\n".join(streams)):
+        string, is_shown, stray_bracket = found.groups()
+        if stray_bracket:
+            raise UnreadablePdf("damaged", "a page holds a broken string")
+        if is_shown:
+            lines.append(_ESCAPE.sub(_unescape, string))
+    return b"\n".join(lines).decode("cp1252")
+
+
 def _required(pattern: bytes, data: bytes) -> bytes:
     found = re.search(pattern, data)
     if not found:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askfolio.partitioning import fits_broadcast, lookup_side
 from askfolio.sources import files
 
 MAX_FOLDERS = 16
@@ -40,6 +41,10 @@ class _Snapshot:
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def is_large(self) -> bool:
+        return sum(self.folder_bytes.values()) > LARGE_TABLE_BYTES
+
 
 class Table:
     """A table in a folder, with atomic appends and overwrites."""
@@ -79,16 +84,16 @@ class Table:
         """
         snapshot = self._existing_snapshot()
         rows = self._scan(snapshot, self._paths(snapshot.folder_bytes))
-        if sum(snapshot.folder_bytes.values()) <= LARGE_TABLE_BYTES:
+        if not snapshot.is_large:
             return rows
         located = rows.select(*wanted.columns, "_metadata.file_name")
-        matches = located.join(wanted, wanted.columns, "left_semi")
+        matches = _matching(located, wanted)
         names = [row.file_name for row in matches.select("file_name").distinct().collect()]
         return rows.where(F.col("_metadata.file_name").isin(names))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Exactly the rows that agree with some row of ``wanted`` in all its columns."""
-        return self.read_around(wanted).join(wanted, wanted.columns, "left_semi")
+        return _matching(self.read_around(wanted), wanted)
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         written = self._write(rows)
@@ -105,7 +110,7 @@ class Table:
         """Add rows. A stream batch that the table holds already is ignored."""
         if self.holds(batch):
             return
-        self._compact()
+        self._compact_recent()
         rows = self._conform(rows)
         written = self._write(rows)
         snapshot = self._snapshot()
@@ -124,6 +129,10 @@ class Table:
             rows = rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
         self.append(rows)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which is the quickest to read."""
+        self._fold_from(self._existing_snapshot(), 0)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         snapshot = self._snapshot()
         if not snapshot.version:
@@ -135,17 +144,21 @@ class Table:
             )
         return rows.select(*stored.names)
 
-    def _compact(self) -> None:
+    def _compact_recent(self) -> None:
         """Fold recent folders into one, leaving alone those that outweigh all later ones."""
         snapshot = self._snapshot()
-        names, sizes = list(snapshot.folder_bytes), list(snapshot.folder_bytes.values())
-        if len(names) < MAX_FOLDERS:
-            return
-        kept = 0
-        while kept < len(names) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        folded = self._write(self._fold(self._scan(snapshot, self._paths(names[kept:]))))
-        self._publish(replace(snapshot, folder_bytes=dict(zip(names[:kept], sizes)) | folded))
+        sizes = list(snapshot.folder_bytes.values())
+        if len(sizes) >= MAX_FOLDERS:
+            first = 0
+            while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+                first += 1
+            self._fold_from(snapshot, first)
+
+    def _fold_from(self, snapshot: _Snapshot, first: int) -> None:
+        folders = list(snapshot.folder_bytes.items())
+        rows = self._scan(snapshot, self._paths(dict(folders[first:])))
+        folded = self._write(self._fold(rows))
+        self._publish(replace(snapshot, folder_bytes=dict(folders[:first]) | folded))
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -189,6 +202,10 @@ class Table:
         return snapshot
 
 
+def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(lookup_side(wanted.distinct()), wanted.columns, "left_semi")
+
+
 def last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The merge rule of a plain upsert: a write replaces all earlier rows of its keys."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(WRITTEN_AT))
@@ -211,23 +228,16 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         snapshot = self._existing_snapshot()
-        first, *later = self._paths(snapshot.folder_bytes)
-        first_bytes, *later_bytes = snapshot.folder_bytes.values()
-        if not later:
-            rows = self._scan(snapshot, [first])
-        elif sum(later_bytes) > first_bytes / 4:
-            rows = self._fold(self._scan(snapshot, [first, *later]))
-        else:
-            # Few rows changed, so keep the untouched bulk out of the rule's shuffle.
-            base, changes = self._scan(snapshot, [first]), self._scan(snapshot, later)
-            touched = changes.select(*self.keys)
-            contested = changes.unionByName(base.join(touched, self.keys, "left_semi"))
-            rows = self._fold(contested).unionByName(base.join(touched, self.keys, "left_anti"))
+        rows = self._scan(snapshot, self._paths(snapshot.folder_bytes))
+        if len(snapshot.folder_bytes) > 1:
+            rows = self._fold_contested(rows) if snapshot.is_large else self._fold(rows)
         return rows.drop(WRITTEN_AT)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for some or all of the key columns."""
-        return self._fold(super().lookup(wanted)).drop(WRITTEN_AT)
+        # A join on only some of the keys may leave very many rows in one partition.
+        found = super().lookup(wanted).repartition(*self.keys)
+        return self._fold(found).drop(WRITTEN_AT)
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         super().overwrite(self._prepare(rows), properties)
@@ -245,3 +255,14 @@ class KeyedTable(Table):
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return self.rule(rows, self.keys)
+
+    def _fold_contested(self, rows: DataFrame) -> DataFrame:
+        """Shuffle only the rows whose key occurs in several files, if those keys are few."""
+        file = F.xxhash64("_metadata.file_name")
+        occurrences = rows.groupBy(*self.keys).agg((F.min(file) != F.max(file)).alias("_several"))
+        contested = occurrences.where("_several").drop("_several")
+        if not fits_broadcast(contested):
+            return self._fold(rows)
+        settled = rows.join(F.broadcast(contested), self.keys, "left_anti")
+        folded = self._fold(rows.join(F.broadcast(contested), self.keys, "left_semi"))
+        return settled.unionByName(folded).select(*rows.columns)

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from askfolio.sources.tables import Batch, KeyedTable, Table
 from askfolio.workspace import materialize
 
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -46,20 +48,23 @@ def for_each_batch(
 
 
 def unseen_rows(rows: DataFrame, seen: Table, key: str, time: str) -> DataFrame:
-    """The distinct rows of a batch whose ``key`` is not in the table ``seen``.
+    """The distinct rows of a batch whose numeric ``key`` is not in the table ``seen``.
 
     Copies of a row have the same ``time``, so only the files that overlap the batch's own span of
     time are read, and only their keys.
     """
-    distinct = rows.dropDuplicates([key])
+    distinct = rows.distinct()
     if not seen.exists():
         return distinct
-    kind = rows.schema[time].dataType
-    span = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-    recent = seen.read().where(F.col(time).between(*(F.lit(end).cast(kind) for end in span)))
-    # Matching the stored keys against the batch first keeps them out of any shuffle.
-    repeated = recent.select(key).join(rows.select(key), key, "left_semi")
-    return distinct.join(repeated, key, "left_anti")
+    # Times travel as text, which keeps Python's own time zone out of them.
+    extent = rows.selectExpr("count(*)", f"string(min({time}))", f"string(max({time}))")
+    count, *span = extent.first()
+    first, last = (F.lit(end).cast(rows.schema[time].dataType) for end in span)
+    recent = seen.read().where(F.col(time).between(first, last)).select(key)
+    if count <= MAX_BROADCAST_KEYS:
+        # The repeats are no more than the batch, so the stored keys need no shuffle.
+        recent = F.broadcast(recent.join(F.broadcast(rows.select(key)), key, "left_semi"))
+    return distinct.join(recent, key, "left_anti")
 
 
 def accumulate(

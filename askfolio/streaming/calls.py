@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from askfolio.operators.call_log import to_traces
+from askfolio.operators.call_log import outcome_rows, to_traces
 from askfolio.operators.run_analysis import add_run_totals, run_totals, with_run_rates
 from askfolio.sources.tables import Batch, KeyedTable, Table
 from askfolio.streaming.batches import Schedule, accumulate, for_each_batch, unseen_rows
@@ -33,8 +33,8 @@ class RunScoreboard:
         self.table = KeyedTable(spark, folder, ["run_id"], add_run_totals)
 
     def follow(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
-        narrow = calls.drop("context")
-        return accumulate(narrow, schedule, self.table, run_totals, "call_id", "called_at")
+        outcomes = outcome_rows(calls).drop("inputs")
+        return accumulate(outcomes, schedule, self.table, run_totals, "call_id", "called_at")
 
     def read(self) -> DataFrame:
         return with_run_rates(self.table.read())

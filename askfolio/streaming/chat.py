@@ -12,6 +12,7 @@ from askfolio.operators.feedback import (
     HOURLY_COUNTS,
     IS_AIMED_VOTE,
     IS_MESSAGE,
+    activity_flags,
     current_verdicts,
     hourly_activity,
 )
@@ -77,7 +78,7 @@ class Verdicts:
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         def handle(rows: DataFrame, batch: Batch) -> None:
             self.filed.append(rows, batch)
-            touched = self.filed.lookup(rows.select("concerns").distinct())
+            touched = self.filed.lookup(rows.select("concerns"))
             self.table.merge(current_verdicts(touched), batch)
 
         relevant = events.where(f"{IS_MESSAGE} OR {IS_AIMED_VOTE}").withColumn(
@@ -96,8 +97,8 @@ class HourlyActivity:
         self.table = KeyedTable(spark, folder, ["collection", "hour_start"], _add_counts)
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        narrow = events.drop("user_message")
-        return accumulate(narrow, schedule, self.table, hourly_activity, "event_id", "event_time")
+        flags = activity_flags(events)
+        return accumulate(flags, schedule, self.table, hourly_activity, "event_id", "event_time")
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -10,8 +10,7 @@ from askfolio.functions.vectors import is_usable
 from askfolio.models.base import Embedder
 from askfolio.operators.distances import VECTOR, Match
 from askfolio.operators.extraction import extract_text
-from askfolio.operators.rows import top_rows
-from askfolio.operators.search import nearest
+from askfolio.operators.search import nearest, ranked
 from askfolio.plans.indexing import embedded_chunks
 from askfolio.settings import Chunking
 from askfolio.sources.documents import DocumentStore
@@ -91,4 +90,4 @@ class StandingSearch:
         return self.table.read()
 
     def _best(self, hits: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return top_rows(hits, keys, ["distance", *self.match.passage_keys], self.match.k)
+        return ranked(hits, self.match)

@@ -29,7 +29,7 @@ class LiveSummaries:
     ) -> StreamingQuery:
         def handle(rows: DataFrame, batch: Batch) -> None:
             self.responses.merge(rows, batch)
-            current = self.responses.lookup(rows.select(*QUESTION_KEYS).distinct())
+            current = self.responses.lookup(rows.select(*QUESTION_KEYS))
             summaries = summarize_prompts(question_prompts(current, max_chars), chat, settings)
             self.table.merge(summaries.drop("prompt", "message"), batch)
 

@@ -1,6 +1,8 @@
 """Comparing results whatever their row order, with a tolerance for floating point."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,17 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def assert_same_frames(actual, expected):
+    assert_same_rows(rows_of(actual.select(*expected.columns)), rows_of(expected))
+
+
+def plan_of(frame):
+    """The physical plan as text. After an action it is the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

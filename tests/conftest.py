@@ -3,10 +3,15 @@
 import os
 
 import pytest
+from pyspark import cloudpickle
 
 from askfolio.session import build_session
+from askfolio.sources.datasets import read_dataset
+from tests import doubles
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
+cloudpickle.register_pickle_by_value(doubles)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -43,3 +48,37 @@ def empty_dir(tmp_path_factory, sample_dir):
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def odd(spark, odd_dir):
+    """Reads one of the odd tables."""
+    return lambda name: read_dataset(spark, odd_dir, name)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def journal(tmp_path):
+    return doubles.Journal(tmp_path / "journal")
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    earlier = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -276,7 +276,8 @@ def answer_chat_messages(data_dir):
             quote = hit["chunk_text"].replace("\n", "\n > ")
             sources += f"\n  ### Source {number}:\n\n  **Document: {hit['title']}**\n\n"
             sources += f"  > ...{quote}...\n\n\n  \n\n  {'=' * 112}\n    "
-        yield event["event_id"], event["session_id"], reply_from(hits), plain.sha256(sources), length
+        digest = plain.sha256(sources)
+        yield event["event_id"], event["session_id"], reply_from(hits), digest, length
 
 
 def summarize_large_survey(data_dir):

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from datetime import datetime, timedelta
 
@@ -72,10 +73,8 @@ def make_pdf(pages, compress=False, trailer=b"", broken_page=None):
 
 
 def _escaped(line):
-    return b"".join(
-        b"\\%c" % code if code in b"()\\" else b"%c" % code if 32 <= code < 127 else b"\\%03o" % code
-        for code in line.encode("cp1252")
-    )
+    quoted = re.sub(rb"([()\\])", rb"\\\1", line.encode("cp1252"))
+    return re.sub(rb"[^ -~]", lambda found: b"\\%03o" % ord(found[0]), quoted)
 
 
 def _prose(dice, words):
@@ -190,7 +189,7 @@ def _eval_questions(dice):
 
 
 def _vectors(dice, count):
-    faults = [None, [], [0.5] * 32, *([fault] + [0.0] * 63 for fault in (None, math.nan, -math.inf))]
+    faults = [None, [], [0.5] * 32, *([x] + [0.0] * 63 for x in (None, math.nan, -math.inf))]
     ties = [[0.0] * 64, [-0.0] * 64, [0.5] + [0.0] * 63, *[[0.0625] * 64] * (count // 2)]
     topics = [random.Random(topic).choices([-0.1, 0.1], k=64) for topic in range(3)]
     near = [[x + dice.gauss(0, 0.04) for x in dice.choice(topics)] for _ in range(count)]
@@ -236,7 +235,7 @@ def _experiment_runs(dice):
 
 def _run_calls(dice):
     def passage():
-        metadata = {"title": dice.choice([None, "", "T"]), "path": dice.choice([None, "", "a/b.pdf"])}
+        metadata = {"title": dice.choice([None, "", "T"]), "path": dice.choice([None, "", "a/b"])}
         filled = {"page_content": _text(dice), "metadata": dice.choice([None, metadata, metadata])}
         return dice.choice([None, filled, filled, filled])
 
@@ -276,7 +275,7 @@ def _chat_events(dice):
                 dice.choice(["message"] * 6 + ["vote"] * 6 + ["clear", "Message"]),
                 dice.choice([_text(dice), _text(dice), "Leave?", "leave"]),
                 _text(dice),
-                dice.choice(["True", "True", "tRUE", "true", "False", None, " true", "true\n", "1"]),
+                dice.choice(["True", "True", "tRUE", "False", None, " true", "true\n", "1"]),
                 dice.choice([None, dice.randint(0, 9), dice.randint(-30, 500)]),
             )
         )
@@ -299,7 +298,8 @@ def _survey_responses(dice):
         response = essay if dice.random() < 0.03 else _text(dice)
         rows.append((response_id, *question, number, response, _time(dice), _time(dice)))
     rows.append((-1, 3, "Withdrawn?", 1, None, START, START))
-    rows += [(-2 - extra, 4 + extra, "Q", 1, "e" * (15_961 + extra), START, START) for extra in (0, 1)]
+    # One prompt of exactly the greatest length, and one that is a character longer.
+    rows += [(-2 - n, 4 + n, "Q", 1, "e" * (15_961 + n), START, START) for n in (0, 1)]
     return _with_repeats(dice, rows)
 
 

@@ -71,7 +71,8 @@ def split(text, size, overlap, separators=("\n\n", "\n", " ", "")):
         if len(piece) >= size:
             emitted.append("".join(window))
             window, length = [], 0
-            emitted += split(piece, size, overlap, separators[place + 1 :]) if separator else [piece]
+            later = separators[place + 1 :]
+            emitted += split(piece, size, overlap, later) if later else [piece]
             continue
         if length + len(piece) > size:
             emitted.append("".join(window))
@@ -143,9 +144,9 @@ def read_pdf(content):
             head, data = body.split(b"stream\n", 1)
             data = data[: int(re.search(rb"/Length (\d+)", head)[1])]
             lines = (zlib.decompress(data) if b"Flate" in head else data).split(b"\n")
-            shown = [codecs.escape_decode(re.sub(rb"\\([()])|(\\.)", rb"\1\2", line[1:-4]))[0]
-                     for line in lines if line.endswith(b") Tj")]
-            pages.append(b"\n".join(shown).decode("cp1252"))
+            shown = b"\n".join(line[1:-4] for line in lines if line.endswith(b") Tj"))
+            unescaped, _ = codecs.escape_decode(re.sub(rb"\\([()])|(\\.)", rb"\1\2", shown))
+            pages.append(unescaped.decode("cp1252"))
         return pages, None
     except (IndexError, zlib.error):
         return None, "damaged"
@@ -245,9 +246,9 @@ def metrics(scored):
 
 def current_responses(data_dir):
     """Each question's non-null current responses, in respondent order."""
-    submissions = table(data_dir, "survey_responses")
+    keys = "survey_id", "question", "respondent_no"
     latest = [
         max(versions, key=lambda row: (row["submitted_at"], row["response_id"]))
-        for _, versions in sorted(grouped(submissions, "survey_id", "question", "respondent_no").items())
+        for _, versions in sorted(grouped(table(data_dir, "survey_responses"), *keys).items())
     ]
     return grouped([row for row in latest if row["response"] is not None], "survey_id", "question")
