@@ -10,7 +10,7 @@ from askfolio.functions.templates import fill_template
 from askfolio.models.base import ChatModel, Embedder
 from askfolio.operators.distances import Match
 from askfolio.operators.inference import embed_text, generate_text
-from askfolio.operators.search import SearchLimits, attach_context, nearest
+from askfolio.operators.search import attach_context, match_in_blocks, nearest, ranked
 from askfolio.settings import QaSettings
 from askfolio.sources.vector_index import VectorIndex
 from askfolio.workspace import materialize
@@ -55,13 +55,15 @@ def retrieve_chunks(
     embedder: Embedder,
     k: int = QaSettings.num_chunks,
     question: str = "inputs",
-    limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """Repeat each question row for its nearest chunks, with ``rank`` and exact ``distance``."""
+    """Repeat each question row for its nearest chunks, with ``rank`` and exact ``distance``.
+
+    This is meant for questions in bulk, so it always searches in blocks.
+    """
     index.require(embedder.name, embedder.dimension)
     match = Match([QUESTION_KEY], CHUNK_KEYS, k=k, decimals=None)
     asked = embed_questions(questions, question, embedder)
-    hits = materialize(nearest(asked, index.searchable(), match, limits=limits), "hits")
+    hits = materialize(ranked(match_in_blocks(asked, index.searchable(), match), match), "hits")
     keyed = questions.withColumn(QUESTION_KEY, question_key(question))
     return keyed.join(hits, QUESTION_KEY).drop(QUESTION_KEY)
 

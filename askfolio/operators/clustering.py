@@ -99,7 +99,8 @@ def cluster_vectors(
         added = found.outliers[: cells - len(found.sizes)]
         settled = len(found.sizes) == len(anchors) and not len(added)
         candidate = Clustering(anchors, found.means, found.sizes) if settled else None
-        anchors = np.concatenate([found.means, added])
+        # In the vectors' own precision, the mean of any number of copies equals each of them.
+        anchors = np.concatenate([found.means, added]).astype(np.float32).astype(np.float64)
     raise RuntimeError(f"the cells did not settle in {max_passes} passes")
 
 

@@ -1,6 +1,6 @@
 """The numeric work that a search or clustering task does on one bounded block of vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 
 VECTOR = "embedding"
 
-_CELLS_PER_PRODUCT = 1 << 21
-_PAIRS_PER_STEP = 1 << 12
+_PASSAGES_PER_PRODUCT = 1 << 12
+_PAIRS_PER_PRODUCT = 1 << 21
+_PAIRS_PER_STEP = 1 << 9
 
 
 @dataclass(frozen=True)
@@ -95,35 +96,25 @@ def close_pairs(
     positions = np.arange(len(passages))
     if match.k:
         positions = _without_surplus_copies(passages, labels[1] if labels else None, match.k)
-    passages = passages[positions]
-    passage_norms = np.einsum("ij,ij->i", passages, passages)
-    question_norms = np.einsum("ij,ij->i", questions, questions)
-    margin = 1e-12 * (question_norms + passage_norms.max())
-    margin += 0 if match.decimals is None else 2 * 10.0**-match.decimals
-    left = np.column_stack([-2 * questions, np.ones(len(questions))])
-    right = np.column_stack([passages, passage_norms]).T
+    offered = passages[positions]
+    offered = np.column_stack([offered, np.einsum("ij,ij->i", offered, offered)])
 
     found = []
-    step = max(1, _CELLS_PER_PRODUCT // len(passages))
-    for start in range(0, len(questions), step):
-        strip = slice(start, start + step)
-        # The distances, less the question's squared norm.
-        scores = left[strip] @ right
-        if labels:
-            scores[labels[0][strip, None] == labels[1][positions]] = np.inf
-        if match.k:
-            bound = _kth_smallest_bound(scores, match.k)
-        else:
-            bound = match.max_distance - question_norms[strip]
-        shortlist = np.flatnonzero(scores <= (bound + margin[strip])[:, None])
-        rows, columns = np.divmod(shortlist + start * len(passages), len(passages))
+    step = _PAIRS_PER_PRODUCT // min(len(offered), _PASSAGES_PER_PRODUCT)
+    for strip in _slices(len(questions), step):
+        shortlists = []
+        for tile in _slices(len(offered), _PASSAGES_PER_PRODUCT):
+            barred = labels[0][strip, None] == labels[1][positions[tile]] if labels else None
+            rows, columns = _shortlist(questions[strip], offered[tile], barred, match)
+            shortlists.append((rows + strip.start, positions[tile][columns]))
+        rows, columns = np.concatenate(shortlists, axis=1)
         distances = _exact_distances(questions, passages, rows, columns, match.decimals)
         if match.k:
             order = np.lexsort((distances, rows))
-            kept = order[_place_in_run(rows) < match.k]
+            kept = order[_place_in_run(rows[order]) < match.k]
         else:
             kept = distances <= match.max_distance
-        found.append((rows[kept], positions[columns[kept]], distances[kept]))
+        found.append((rows[kept], columns[kept], distances[kept]))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -163,6 +154,36 @@ def cell_totals(vectors: np.ndarray, cells: np.ndarray, count: int) -> np.ndarra
     return np.column_stack([np.bincount(cells, values, count) for values in vectors.T])
 
 
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, length, step))
+
+
+def _shortlist(
+    questions: np.ndarray, offered: np.ndarray, barred: np.ndarray | None, match: Match
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all pairs that may match. Each ``offered`` row ends in its squared norm.
+
+    Single precision is twice as fast. Double precision takes over where single would overflow, or
+    where its wider margin lets too many pairs through.
+    """
+    norms = np.einsum("ij,ij->i", questions, questions)
+    scale = norms + offered[:, -1].max()
+    asking = np.column_stack([-2 * questions, np.ones(len(questions))])
+    rounding = 1e-30 if match.decimals is None else 2 * 10.0**-match.decimals
+    for precision in (np.float32, np.float64) if scale.max() < 1e30 else (np.float64,):
+        # The distances, less the question's squared norm.
+        scores = asking.astype(precision) @ offered.astype(precision).T
+        if barred is not None:
+            scores[barred] = np.inf
+        bound = _kth_smallest_bound(scores, match.k) if match.k else match.max_distance - norms
+        margin = 4 * (offered.shape[1] + 2) * np.finfo(precision).eps * scale + rounding
+        limit = np.minimum(bound + margin, np.finfo(precision).max).astype(precision)
+        pairs = np.flatnonzero(scores <= limit[:, None])
+        if len(pairs) <= 2 * (match.k or 0) * len(questions) + scores.size / 100:
+            break
+    return np.divmod(pairs, len(offered))
+
+
 def _exact_distances(
     questions: np.ndarray,
     passages: np.ndarray,
@@ -171,8 +192,7 @@ def _exact_distances(
     decimals: int | None,
 ) -> np.ndarray:
     distances = np.empty(len(rows))
-    for start in range(0, len(rows), _PAIRS_PER_STEP):
-        part = slice(start, start + _PAIRS_PER_STEP)
+    for part in _slices(len(rows), _PAIRS_PER_STEP):
         offsets = questions[rows[part]] - passages[columns[part]]
         distances[part] = (offsets * offsets).sum(axis=1)
     if decimals is None:
@@ -181,7 +201,7 @@ def _exact_distances(
 
 
 def _kth_smallest_bound(scores: np.ndarray, k: int) -> np.ndarray:
-    """A finite value per row that its ``k`` smallest finite scores do not exceed.
+    """A value per row that its ``k`` smallest scores do not exceed.
 
     The k-th smallest of the minima of many lanes is nearly as tight as the k-th smallest score,
     and needs only one pass.
@@ -191,7 +211,7 @@ def _kth_smallest_bound(scores: np.ndarray, k: int) -> np.ndarray:
     if depth > 1:
         scores = scores[:, : depth * lanes].reshape(len(scores), depth, lanes).min(axis=1)
     place = min(k, scores.shape[1]) - 1
-    return np.minimum(np.partition(scores, place, axis=1)[:, place], 1e300)
+    return np.partition(scores, place, axis=1)[:, place]
 
 
 def _without_surplus_copies(vectors: np.ndarray, labels: np.ndarray | None, k: int) -> np.ndarray:

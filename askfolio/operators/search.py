@@ -26,6 +26,9 @@ from askfolio.partitioning import measured_bytes
 from askfolio.session import ship_package
 from askfolio.workspace import materialize
 
+_MIN_BLOCK_ROWS = 2048
+_BLOCK_PAIRS_PER_CORE = 8
+
 
 @dataclass(frozen=True)
 class SearchLimits:
@@ -33,7 +36,7 @@ class SearchLimits:
 
     broadcast_bytes: int = 32 << 20
     broadcast_hits: int = 100_000
-    block_rows: int = 16_384
+    block_bytes: int = 32 << 20
 
 
 def nearest(
@@ -51,15 +54,13 @@ def nearest(
         within: Columns of both sides. A question only meets the passages that agree in them.
         carry: Further passage columns to return. They are fetched for the final hits only.
     """
-    compared = [*within, *filter(None, [match.different]), VECTOR]
-    asked = questions.select(*dict.fromkeys([*match.question_columns, *compared]))
-    offered = passages.select(*dict.fromkeys([*match.passage_keys, *compared]))
+    asked, offered = _needed_columns(questions, passages, match, within)
     few = None
     if not within and measured_bytes(asked) <= limits.broadcast_bytes:
         few = asked.toArrow()
         hits = match_few_questions(few, offered, match)
     else:
-        hits = match_in_blocks(asked, offered, match, within, limits.block_rows)
+        hits = match_in_blocks(asked, offered, match, within, limits.block_bytes)
     if match.k:
         hits = ranked(hits, match)
     if not carry:
@@ -89,17 +90,12 @@ def match_in_blocks(
     passages: DataFrame,
     match: Match,
     within: Sequence[str] = (),
-    block_rows: int = SearchLimits.block_rows,
+    block_bytes: int = SearchLimits.block_bytes,
 ) -> DataFrame:
     """The matches of every question in each block of its group's passages, not yet ranked."""
     ship_package(questions.sparkSession)
-    sides = questions.select(*within, F.lit(True).alias("_asks")).unionByName(
-        passages.select(*within, F.lit(False).alias("_asks"))
-    )
-    layout = sides.groupBy(*within).agg(
-        F.ceil(F.count_if("_asks") / block_rows).alias("_question_blocks"),
-        F.ceil(F.count_if(~F.col("_asks")) / block_rows).alias("_passage_blocks"),
-    )
+    questions, passages = _needed_columns(questions, passages, match, within)
+    layout = _block_layout(questions, passages, within, block_bytes)
     if within:
         # Stored, so that it is broadcast if small and a large group's join is split otherwise.
         layout = materialize(layout.where("_question_blocks * _passage_blocks > 0"), "layout")
@@ -166,6 +162,38 @@ def match_few_questions(questions: pa.Table, passages: DataFrame, match: Match)
     return passages.mapInArrow(search, schema)
 
 
+def _needed_columns(
+    questions: DataFrame, passages: DataFrame, match: Match, within: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Prune both sides by hand, since the planner cannot see into an Arrow function."""
+    compared = [*within, *filter(None, [match.different]), VECTOR]
+    return (
+        questions.select(*dict.fromkeys([*match.question_columns, *compared])),
+        passages.select(*dict.fromkeys([*match.passage_keys, *compared])),
+    )
+
+
+def _block_layout(
+    questions: DataFrame, passages: DataFrame, within: Sequence[str], block_bytes: int
+) -> DataFrame:
+    """How many blocks each side of each group is cut into.
+
+    Larger blocks mean fewer copies in the shuffle. So they are as large as memory allows, as long
+    as the group still has enough pairs of blocks to keep all cores busy.
+    """
+    cores = questions.sparkSession.sparkContext.defaultParallelism
+    sides = questions.select(*within).unionByName(
+        passages.select(*within, F.array_size(VECTOR).alias("_values")), allowMissingColumns=True
+    )
+    asked, offered = F.count_if(F.isnull("_values")), F.count("_values")
+    shared = F.sqrt(asked / (cores * _BLOCK_PAIRS_PER_CORE) * offered)
+    rows = F.least(F.greatest(shared, F.lit(_MIN_BLOCK_ROWS)), block_bytes / (4 * F.max("_values")))
+    return sides.groupBy(*within).agg(
+        F.ceil(asked / rows).alias("_question_blocks"),
+        F.ceil(offered / rows).alias("_passage_blocks"),
+    )
+
+
 def _hit_schema(questions: StructType, passages: StructType, match: Match) -> StructType:
     columns = [questions[name] for name in match.question_columns]
     columns += [passages[name] for name in match.passage_keys]

@@ -20,10 +20,11 @@ Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and sweeps run the same plans over and over, and need not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column costs ten JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

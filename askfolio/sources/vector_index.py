@@ -42,7 +42,10 @@ class VectorIndex:
         dimension: int,
         chunking: Chunking | None = None,
     ) -> "VectorIndex":
-        """Replace the folder's passages and the record of how they were made, in one step."""
+        """Replace the folder's passages and the record of how they were made, in one step.
+
+        Leave ``chunking`` out for passages that were embedded elsewhere.
+        """
         manifest = {
             "model": model,
             "dimension": dimension,
@@ -71,6 +74,9 @@ class VectorIndex:
 
     def searchable(self) -> DataFrame:
         """The passages whose vectors are usable."""
+        if self.chunking:
+            # Made from documents by this library, which checks each vector as it is embedded.
+            return self.passages()
         return self.passages().where(is_usable(F.col("embedding"), self.dimension))
 
     def checked(self) -> DataFrame:

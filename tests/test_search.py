@@ -10,7 +10,7 @@ from askfolio.operators.distances import Match, close_pairs, vector_array
 from askfolio.operators.search import SearchLimits, nearest
 from tests.compare import assert_same_frames, assert_same_rows, plan_of, rows_of
 
-IN_BLOCKS = SearchLimits(broadcast_bytes=-1, block_rows=16)
+IN_BLOCKS = SearchLimits(broadcast_bytes=-1, block_bytes=200)
 FOUR_NEAREST = Match(["qid"], ["passage_id"], k=4)
 
 
@@ -64,6 +64,16 @@ def test_one_block_equals_brute_force_despite_ties(seed, count, k, labels, far_f
     assert list(found) == list(expected)
 
 
+@pytest.mark.parametrize("scale", [1e-25, 1, 1e25])
+def test_shortlisting_in_single_precision_loses_no_near_tie(scale):
+    passages = np.random.default_rng(0).normal(size=(9000, 64))
+    passages[::2] = passages[0] + 1e-7 * passages[::2]
+    passages *= scale / np.linalg.norm(passages, axis=1, keepdims=True)
+    questions, match = np.vstack([passages[:5], np.zeros(64)]), Match((), (), k=4, decimals=None)
+    found = zip(*close_pairs(questions, passages, match))
+    assert list(found) == list(brute_force(questions, passages, match))
+
+
 def test_distances_that_round_alike_tie():
     passages = np.array([[1 + 1e-10], [1.0]])
     assert close_pairs(np.zeros((1, 1)), passages, Match((), (), k=1))[1] == [0]

@@ -69,8 +69,8 @@ def feed_with_crashes(odd, deliver, monkeypatch):
 
 
 def test_files_of_finished_batches_are_not_parsed_again(spark, odd, deliver, folder, journal):
-    files = odd("pdf_files")
-    start = partial(documents.extract_arriving_files, folder=folder, parser=RecordingParser(journal))
+    files, parser = odd("pdf_files"), RecordingParser(journal)
+    start = partial(documents.extract_arriving_files, folder=folder, parser=parser)
     for rows in (files.where("path < 'b'"), files.where("path >= 'b'"), None):
         deliver("pdf_files", rows, start)
     assert len(journal) == files.count()
