@@ -13,7 +13,7 @@ from askfolio.functions.templates import fill_pieces, pieces_are_valid, template
 from askfolio.functions.text import admits_ignorance, covered_share, token_count, tokens
 from askfolio.models.base import ChatModel
 from askfolio.operators.inference import generate_text
-from askfolio.operators.judging import parse_replies
+from askfolio.operators.judging import Judge, parse_replies
 from askfolio.operators.rows import drop_repeats
 from askfolio.operators.scoring import Evaluator, estimate_quantiles, exact_match
 from askfolio.partitioning import spread
@@ -154,6 +154,18 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
     return outcome_rows(spread(calls, "call_id")).dropDuplicates(["call_id"])
 
 
+def judge_agreement(calls: DataFrame, judge: Judge) -> DataFrame:
+    """How often a judge gives each ``new_score`` to the calls with each ``logged_score``."""
+    logged = parse_replies(spread(calls, "call_id"), "judge_reply").dropDuplicates(["call_id"])
+    complete = logged.dropna(subset=["score", "answer", "ground_truth"])
+    return (
+        judge.rate(complete, F.col("answer"), F.col("ground_truth"))
+        .groupBy(F.col("score").alias("logged_score"), F.col("judge_score").alias("new_score"))
+        .agg(F.count("*").alias("calls"))
+        .withColumn("share", F.expr("calls / sum(calls) OVER (PARTITION BY logged_score)"))
+    )
+
+
 def quantiles_by_chat_model(
     calls: DataFrame, runs: DataFrame, evaluator: Evaluator = Evaluator()
 ) -> DataFrame:

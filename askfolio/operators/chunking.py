@@ -95,6 +95,27 @@ def chunk_documents(
     return spread(documents).select("*", chunks).drop(text_column)
 
 
+def distinct_chunks(
+    documents: DataFrame, text_column: str = "pdf_text", chunking: Chunking = Chunking()
+) -> DataFrame:
+    """Each distinct ``chunk_text`` with the number of its ``uses`` and of its ``documents``."""
+    ship_package(documents.sparkSession)
+    # A document lists its distinct chunks and then all of them. Counting the two parts apart
+    # needs one shuffle of the texts, where counting distinct paths would need two.
+    return (
+        spread(documents.select(text_column))
+        .select(_chunks(text_column, chunking).alias("chunks"))
+        .withColumn("different", F.array_distinct("chunks"))
+        .withColumn("listed", F.size("different"))
+        .selectExpr("listed", "posexplode(concat(different, chunks)) AS (place, chunk_text)")
+        .groupBy("chunk_text")
+        .agg(
+            F.expr("count_if(place >= listed) AS uses"),
+            F.expr("count_if(place < listed) AS documents"),
+        )
+    )
+
+
 def profile_chunkings(
     documents: DataFrame,
     chunkings: Sequence[Chunking],

@@ -23,10 +23,12 @@ RESPONSE_COLUMNS = (*RESPONSE_KEYS, "response_id", "response", "submitted_at")
 MAX_PROMPT_CHARS = 16_000
 MAX_BATCH_CHARS = 4_000
 
+_SUBMISSION_ORDER = ("submitted_at", "response_id")
+
 
 def current_responses(submissions: DataFrame, keys: Sequence[str] = RESPONSE_KEYS) -> DataFrame:
     """Each respondent's latest submission to each question. A null response withdraws."""
-    return latest_rows(submissions.select(*RESPONSE_COLUMNS), keys, ["submitted_at", "response_id"])
+    return latest_rows(submissions.select(*RESPONSE_COLUMNS), keys, _SUBMISSION_ORDER)
 
 
 def _in_respondent_order(responses: DataFrame, **measures: Mapping[str, Column]) -> DataFrame:
@@ -36,34 +38,51 @@ def _in_respondent_order(responses: DataFrame, **measures: Mapping[str, Column])
     return with_preceding(responses, QUESTION_KEYS, ["respondent_no"], slices, **measures)
 
 
-def number_responses(current: DataFrame) -> DataFrame:
-    """The non-null responses with their ``position`` from 0 and their question's ``responses``."""
+def number_responses(submissions: DataFrame) -> DataFrame:
+    """The non-null current responses, their ``position`` from 0 and their number, ``responses``."""
     one = F.lit(1).cast("long")
-    given = current.where("response IS NOT NULL")
+    given = current_responses(submissions).where("response IS NOT NULL")
     return _in_respondent_order(given, sums={"position": one}, totals={"responses": one})
 
 
-def question_prompts(current: DataFrame, max_chars: int = MAX_PROMPT_CHARS) -> DataFrame:
-    """One ``prompt`` per question with its size. It is null, never cut short, if ``too_long``."""
+def prompt_chars() -> Column:
+    """The length of the prompt for a ``question`` whose items add up to ``item_chars``."""
+    items = F.greatest(F.col("item_chars") - len(ITEM_SEPARATOR), F.lit(0))
+    return F.length(question_heading(F.col("question"))) + items
+
+
+def _sizes() -> dict[str, Column]:
+    """What one response adds to its question's ``responses`` and ``item_chars``."""
     item = response_item(F.col("respondent_no"), F.col("response"))
-    share = F.pmod(F.xxhash64(F.shiftright("respondent_no", 10)), F.lit(1 << 16))
-    sized = with_preceding(
-        current.select(*RESPONSE_KEYS, "response"),
-        QUESTION_KEYS,
-        order=[],
-        slices=[share],
-        totals={"item_chars": F.length(item).cast("long") + len(ITEM_SEPARATOR)},
-    )
-    heading = F.length(question_heading(F.col("question")))
-    chars = heading + F.zeroifnull(F.col("item_chars") - len(ITEM_SEPARATOR))
-    wanted = F.isnotnull("response") & (chars <= max_chars)
+    return {
+        "responses": F.isnotnull("response").cast("long"),
+        "item_chars": F.zeroifnull(F.length(item).cast("long") + len(ITEM_SEPARATOR)),
+    }
+
+
+def size_changes(replaced: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Rows that add up to the change in each question's size when submissions arrive.
+
+    ``replaced`` holds the current responses, if any, of the respondents in ``arrived``.
+    """
+    before, new = (rows.select(*RESPONSE_COLUMNS) for rows in (replaced, arrived))
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*QUESTION_KEYS, *((sign * s).alias(n) for n, s in _sizes().items()))
+
+    return signed(current_responses(before.union(new)), 1).union(signed(before, -1))
+
+
+def assemble_prompts(parts: DataFrame, max_chars: int) -> DataFrame:
+    """One row per question, from rows with its total size and the responses to show."""
+    shown = F.when(F.isnotnull("response"), F.struct("respondent_no", "response"))
     prompt = survey_prompt(F.col("question"), F.sort_array("items"))
     return (
-        sized.groupBy(*QUESTION_KEYS)
+        parts.groupBy(*QUESTION_KEYS)
         .agg(
-            F.count("response").alias("responses"),
-            F.max(chars).alias("prompt_chars"),
-            F.collect_list(F.when(wanted, F.struct("respondent_no", "response"))).alias("items"),
+            F.max("responses").alias("responses"),
+            F.max(prompt_chars()).alias("prompt_chars"),
+            F.collect_list(shown).alias("items"),
         )
         .withColumn("too_long", F.col("prompt_chars") > max_chars)
         .withColumn("prompt", F.when(~F.col("too_long"), prompt))
@@ -71,8 +90,17 @@ def question_prompts(current: DataFrame, max_chars: int = MAX_PROMPT_CHARS) -> D
     )
 
 
-def pack_batches(current: DataFrame, max_chars: int = MAX_BATCH_CHARS) -> DataFrame:
-    """Give each non-null response a ``batch_no``, counted from 0 in respondent order.
+def question_prompts(submissions: DataFrame, max_chars: int = MAX_PROMPT_CHARS) -> DataFrame:
+    """One ``prompt`` per question with its size. It is null, never cut short, if ``too_long``."""
+    share = F.pmod(F.xxhash64(F.shiftright("respondent_no", 10)), F.lit(1 << 16))
+    current = current_responses(submissions)
+    sized = with_preceding(current, QUESTION_KEYS, order=[], slices=[share], totals=_sizes())
+    fitting = F.when(prompt_chars() <= max_chars, F.col("response"))
+    return assemble_prompts(sized.withColumn("response", fitting), max_chars)
+
+
+def pack_batches(submissions: DataFrame, max_chars: int = MAX_BATCH_CHARS) -> DataFrame:
+    """Give each non-null current response a ``batch_no``, counted from 0 in respondent order.
 
     Filling batches one after another would be sequential. Instead the responses are laid end to
     end and marked off every ``max_chars``: those between two marks form a batch, and one that
@@ -80,11 +108,10 @@ def pack_batches(current: DataFrame, max_chars: int = MAX_BATCH_CHARS) -> DataFr
     """
     if max_chars < 1:
         raise ValueError(f"max_chars must be positive, not {max_chars}")
-    sized = current.where("response IS NOT NULL").select(
-        *RESPONSE_KEYS, F.length("response").cast("long").alias("chars")
-    )
+    # Measured first, so that no text is shuffled.
+    sized = submissions.withColumn("chars", F.length("response").cast("long"))
     laid_out = _in_respondent_order(
-        sized,
+        latest_rows(sized, RESPONSE_KEYS, _SUBMISSION_ORDER).where("chars IS NOT NULL"),
         sums={"start": F.col("chars")},
         maxima={"previous": F.struct("respondent_no", "chars")},
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from askfolio.functions.citations import context_text
+from askfolio.functions.citations import context_text, source_names
 from askfolio.functions.text import covered_share, token_count, tokens
 from askfolio.models.base import Embedder
 from askfolio.operators.answering import (
@@ -13,6 +13,7 @@ from askfolio.operators.answering import (
     retrieve_contexts,
 )
 from askfolio.operators.distances import Match
+from askfolio.operators.rows import top_rows
 from askfolio.operators.search import nearest
 from askfolio.settings import QaSettings
 from askfolio.sources.vector_index import VectorIndex
@@ -84,3 +85,37 @@ def retrieval_counts(
         .agg(F.count("*").alias("chunks"), F.count("used").alias("chunks_used"), *sums)
     )
     return documents.select("path", "collection").join(counts, "path", "left").fillna(0)
+
+
+def content_gaps(
+    messages: DataFrame,
+    index: VectorIndex,
+    embedder: Embedder,
+    max_distance: float = 1.0,
+    count: int = 10,
+) -> DataFrame:
+    """Each chat app's ``count`` most asked questions that have no chunk within ``max_distance``.
+
+    ``distance`` is that of the nearest chunk, and null where the app has no documents at all.
+    """
+    index.require(embedder.name, embedder.dimension)
+    asked = embed_questions(messages, "user_message", embedder, ["collection"])
+    match = Match([QUESTION_KEY], CHUNK_KEYS, k=1, decimals=None)
+    hits = nearest(asked, index.searchable(), match, within=["collection"])
+    gaps = asked.join(hits.select(QUESTION_KEY, "distance"), QUESTION_KEY, "left").where(
+        F.isnull("distance") | (F.col("distance") > max_distance)
+    )
+    most_asked = top_rows(gaps, ["collection"], [F.desc("times_asked"), "user_message"], count)
+    return most_asked.select("collection", "rank", "user_message", "times_asked", "distance")
+
+
+def changed_contexts(test_set: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The test rows whose retrieved texts differ between two results of ``retrieve_contexts``."""
+
+    def side(contexts: DataFrame, when: str) -> DataFrame:
+        sources = source_names(F.col("context.path"), F.col("context.chunk_no"))
+        texts = F.col("context.chunk_text")
+        return contexts.select("inputs", sources.alias(f"sources_{when}"), texts.alias(f"_{when}"))
+
+    both = side(before, "before").join(side(after, "after"), "inputs")
+    return test_set.join(both.where("_before != _after").drop("_before", "_after"), "inputs")

@@ -14,6 +14,7 @@ from askfolio.operators.rows import top_rows
 from askfolio.operators.running import time_slice, with_preceding
 from askfolio.session import ship_package
 from askfolio.settings import LOGGED_SETTINGS
+from askfolio.workspace import materialize
 
 IS_FINISHED_QA = "task = 'qa' AND status = 'FINISHED'"
 COMPARED_SETTINGS = tuple(name for name in LOGGED_SETTINGS["qa"] if name != "system_prompt")
@@ -78,7 +79,8 @@ def compare_runs(runs: DataFrame, calls: DataFrame) -> DataFrame:
     """All question-answering runs with their scores and ``place`` in their experiment."""
     scored = (
         runs.where("task = 'qa'")
-        .join(run_scores(calls), "run_id", "left")
+        # Stored because it is used twice, and would otherwise scan the call log twice.
+        .join(materialize(run_scores(calls), "scores"), "run_id", "left")
         .fillna(0, ["calls", "scored"])
         .withColumn("_deficit", -F.col("mean_answer_similarity"))
     )

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from askfolio.operators.distances import VECTOR, Match, keep_nearest, match_block, name_questions
 from askfolio.operators.rows import top_rows
-from askfolio.partitioning import measured_bytes
+from askfolio.partitioning import is_small, measured_bytes
 from askfolio.session import ship_package
 from askfolio.workspace import materialize
 
@@ -35,7 +35,7 @@ class SearchLimits:
     """Bounds on what one task or one broadcast holds. They never change a result."""
 
     broadcast_bytes: int = 32 << 20
-    broadcast_hits: int = 100_000
+    broadcast_hits: int = 400_000
     block_bytes: int = 32 << 20
 
 
@@ -55,19 +55,19 @@ def nearest(
         carry: Further passage columns to return. They are fetched for the final hits only.
     """
     asked, offered = _needed_columns(questions, passages, match, within)
-    few = None
     if not within and measured_bytes(asked) <= limits.broadcast_bytes:
-        few = asked.toArrow()
-        hits = match_few_questions(few, offered, match)
+        hits = match_few_questions(asked.toArrow(), offered, match)
     else:
         hits = match_in_blocks(asked, offered, match, within, limits.block_bytes)
     if match.k:
         hits = ranked(hits, match)
     if not carry:
         return hits
-    if few is not None and match.k and len(few) * match.k <= limits.broadcast_hits:
+    carried = passages.select(*match.passage_keys, *carry)
+    # Few hits are sent to the passages, so that the texts of a large index are not shuffled.
+    if match.k and not is_small(passages) and asked.count() * match.k <= limits.broadcast_hits:
         hits = F.broadcast(hits)
-    return passages.select(*match.passage_keys, *carry).join(hits, list(match.passage_keys))
+    return carried.join(hits, list(match.passage_keys))
 
 
 def ranked(hits: DataFrame, match: Match) -> DataFrame:

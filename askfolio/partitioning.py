@@ -12,25 +12,27 @@ _ROW_BYTES = 16
 _FIELD_BYTES = 8
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner expects too few bytes for a scan to give every core a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= max(_ROW_GROUP_BYTES, cores * _SMALLEST_SPLIT_BYTES)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small input among all cores before costly work on each row.
 
     A scan of a few files or row groups leaves most cores idle. A large input has tasks enough and
     is returned as it is, without a shuffle.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate > max(_ROW_GROUP_BYTES, cores * _SMALLEST_SPLIT_BYTES):
+    if rows.isStreaming or not is_small(rows):
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def rebalance(rows: DataFrame) -> DataFrame:
     """Shuffle rows of any number into even partitions, after a step that may leave them uneven."""
-    shared = spread(rows)
-    return rows.hint("rebalance") if shared is rows else shared
+    return spread(rows) if is_small(rows) else rows.hint("rebalance")
 
 
 def measured_bytes(rows: DataFrame) -> int:

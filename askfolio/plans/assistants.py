@@ -1,5 +1,6 @@
 """Question-answering setups: saving them under a run id, reloading and deploying them."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from askfolio.models.base import ChatModel, Embedder
 from askfolio.models.offline import ExcerptChat, HashingEmbedder
-from askfolio.operators.answering import answer_questions
+from askfolio.operators.answering import Citation, answer_questions, whole_context
 from askfolio.operators.run_analysis import candidate_runs
 from askfolio.operators.scoring import Evaluator
 from askfolio.plans.indexing import build_index
@@ -66,10 +67,21 @@ class Assistant:
     def model_names(self) -> dict[str, str]:
         return {"embedding_model": self.models.embedder.name, "chat_model": self.models.chat.name}
 
-    def answer(self, questions: DataFrame, **options) -> DataFrame:
-        """See :func:`askfolio.operators.answering.answer_questions` for the options."""
-        embedder, chat = self.models.embedder, self.models.chat
-        return answer_questions(questions, self.index, embedder, chat, self.settings, **options)
+    def answer(
+        self,
+        questions: DataFrame,
+        cite: Citation = whole_context,
+        *,
+        question: str = "inputs",
+        within: Sequence[str] = (),
+    ) -> DataFrame:
+        """Add the columns of :func:`askfolio.operators.answering.answer_questions`."""
+        setup = self.index, self.models.embedder, self.models.chat, self.settings
+        return answer_questions(questions, *setup, question=question, within=within, cite=cite)
+
+    def answer_turns(self, turns: DataFrame, cite: Citation = whole_context) -> DataFrame:
+        """Answer chat messages, each from the documents of its own app's collection."""
+        return self.answer(turns, cite, question="user_message", within=["collection"])
 
 
 def save_run(

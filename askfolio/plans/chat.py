@@ -26,9 +26,7 @@ def answer_chat_messages(events: DataFrame, assistant: Assistant, answers: Table
     """
     texts = distinct_events(events, IS_TURN, "collection", "user_message").drop("kind")
     turns = materialize(texts.join(history_lengths(events), "event_id"), "turns")
-    answers.overwrite(
-        assistant.answer(turns, question="user_message", within=["collection"], cite=quoted_sources)
-    )
+    answers.overwrite(assistant.answer_turns(turns, quoted_sources))
 
 
 def create_feedback_table(spark: SparkSession, table: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.models.base import Embedder
-from askfolio.operators.chunking import chunk_documents, to_documents
+from askfolio.operators.chunking import chunk_documents, distinct_chunks, to_documents
 from askfolio.operators.inference import embed_text
 from askfolio.settings import Chunking
 from askfolio.sources.documents import IS_CHANGE, DocumentStore
@@ -66,15 +66,8 @@ def update_embedding_store(
     counts of 0, in case their text returns.
     """
     model = {"model": embedder.name, "dimension": embedder.dimension}
-    texts = (
-        chunk_documents(documents.select("path", "pdf_text"), chunking=chunking)
-        .groupBy(F.sha2("chunk_text", 256).alias("text_sha256"))
-        .agg(
-            F.first("chunk_text").alias("text"),
-            F.count("*").alias("uses"),
-            F.count_distinct("path").alias("documents"),
-        )
-    )
+    texts = distinct_chunks(documents, chunking=chunking)
+    texts = texts.withColumn("text_sha256", F.sha2("chunk_text", 256))
     if not store.exists():
         texts = texts.withColumn("known", F.lit(None).cast("array<float>"))
     elif store.properties() == model:
@@ -82,6 +75,6 @@ def update_embedding_store(
         texts = texts.join(known, "text_sha256", "full").fillna(0, ["uses", "documents"])
     else:
         raise IndexMismatch(f"{store.path} holds vectors of {store.properties()}, not of {model}")
-    embedded = embed_text(texts, F.expr("IF(known IS NULL, text, NULL)"), embedder, "fresh")
+    embedded = embed_text(texts, F.expr("IF(known IS NULL, chunk_text, NULL)"), embedder, "fresh")
     columns = ["text_sha256", "coalesce(known, fresh) AS embedding", "uses", "documents"]
     store.overwrite(embedded.selectExpr(*columns), model)

@@ -112,7 +112,7 @@ def summarize_large_survey(
     if group_size < 2:
         raise ValueError(f"a group must hold at least two items, not {group_size}")
     made_with = asdict(settings) | {"group_size": group_size, "chat_model": chat.name}
-    items = number_responses(current_responses(submissions)).selectExpr(
+    items = number_responses(submissions).selectExpr(
         *QUESTION_KEYS,
         "responses",
         "position",

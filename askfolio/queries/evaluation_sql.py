@@ -55,6 +55,14 @@ FROM (
 )
 """
 
+JUDGE_AGREEMENT = f"""
+SELECT score AS logged_score, answer_similarity AS new_score, count(*) AS calls,
+    count(*) / sum(count(*)) OVER (PARTITION BY score) AS share
+FROM {JUDGED_CALLS} JOIN ({ANSWER_SCORES}) USING (call_id)
+WHERE score IS NOT NULL AND answer_similarity IS NOT NULL
+GROUP BY score, answer_similarity
+"""
+
 RUN_METRICS = f"SELECT * FROM {named_metrics(f'({ANSWER_SCORES})', _SCORES)}"
 
 _OFFERED = tokens(joined("[p.page_content FOR p IN context]", " "))

@@ -16,10 +16,6 @@ SHORT_TEMPLATE = "Summarise these replies briefly.\n\n{prompt}"
 IN_FIRST_LOAD = "received_at < TIMESTAMP_NTZ '2025-03-17 00:00:00'"
 
 
-def _current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return long_surveys.current_responses(read_dataset(spark, data_dir, "survey_responses"))
-
-
 def unpivot_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide survey sheet as one row per response."""
     responses = surveys.unpivot_responses(read_dataset(spark, data_dir, "survey"))
@@ -82,12 +78,12 @@ def merge_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_prompt_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prompt per question of the long response table, unless it is too large for a call."""
-    return long_surveys.question_prompts(_current_responses(spark, data_dir))
+    return long_surveys.question_prompts(read_dataset(spark, data_dir, "survey_responses"))
 
 
 def pack_survey_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response assigned to a batch of its question that fits the model's input limit."""
-    return long_surveys.pack_batches(_current_responses(spark, data_dir))
+    return long_surveys.pack_batches(read_dataset(spark, data_dir, "survey_responses"))
 
 
 def summarize_large_survey(spark: SparkSession, data_dir: str) -> DataFrame:

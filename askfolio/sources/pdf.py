@@ -17,7 +17,7 @@ _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
 _STRING = rb"\(((?:[^\\()]++|\\.|\((?:[^\\()]|\\.)*+\))*+)\)"
 _CONTENT = re.compile(_STRING + rb"(\s*Tj)?|%[^\r\n]*|([()])", re.DOTALL)
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
-_REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
+_LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj(.*?)(endobj|stream\r?\n)", re.DOTALL)
 
 
@@ -44,7 +44,7 @@ def parse_text_export(content: bytes) -> list[str]:
     objects = _Objects(content, _required(rb"(?s)\Axref(.*)", table))
     catalog = objects.dictionary(int(_required(rb"/Root\s+(\d+)", trailer)))
     pages = objects.pages(int(_required(rb"/Pages\s+(\d+)", catalog)), set())
-    return [_page_text(map(objects.stream, _references(b"Contents", page))) for page in pages]
+    return [_page_text(map(objects.stream, _linked_objects(b"Contents", page))) for page in pages]
 
 
 def parse_with_pypdf(content: bytes) -> list[str]:
@@ -87,7 +87,7 @@ class _Objects:
         if number in branches or b"/Kids" not in node:
             raise UnreadablePdf("damaged", "the page tree is broken")
         branches.add(number)
-        for kid in _references(b"Kids", node):
+        for kid in _linked_objects(b"Kids", node):
             yield from self.pages(kid, branches)
 
     def _find(self, number: int) -> re.Match:
@@ -115,9 +115,9 @@ def _required(pattern: bytes, data: bytes) -> bytes:
     return found[1]
 
 
-def _references(key: bytes, dictionary: bytes) -> list[int]:
+def _linked_objects(key: bytes, dictionary: bytes) -> list[int]:
     value = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", dictionary)
-    return [int(number) for number in _REFERENCE.findall(value[1])] if value else []
+    return [int(number) for number in _LINK.findall(value[1])] if value else []
 
 
 def _unescape(escape: re.Match) -> bytes:

@@ -212,6 +212,12 @@ def last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merge rule of running totals: all other columns are summed."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
 class KeyedTable(Table):
     """A table whose rows are merged by key.
 

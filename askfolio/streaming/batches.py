@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from askfolio.sources.tables import Batch, KeyedTable, Table
-from askfolio.workspace import materialize
+from askfolio.sources.tables import Batch, Table
 
 MAX_BROADCAST_KEYS = 4_000_000
 
+Handler = Callable[[DataFrame, Batch], None]
+"""Stores the result of a batch. It must change nothing for a batch that it has stored before."""
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -33,9 +35,7 @@ class Schedule:
         return stream.writeStream.trigger(**trigger).option("checkpointLocation", self.checkpoint)
 
 
-def for_each_batch(
-    stream: DataFrame, schedule: Schedule, handle: Callable[[DataFrame, Batch], None]
-) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, schedule: Schedule, handle: Handler) -> StreamingQuery:
     """Start a stream that calls ``handle`` with each batch and its name."""
     stream_id: Future[str] = Future()
 
@@ -47,42 +47,38 @@ def for_each_batch(
     return query
 
 
-def unseen_rows(rows: DataFrame, seen: Table, key: str, time: str) -> DataFrame:
-    """The distinct rows of a batch whose numeric ``key`` is not in the table ``seen``.
+class Ledger:
+    """The numeric keys of the rows that have reached a table, kept beside it by day.
 
-    Copies of a row have the same ``time``, so only the files that overlap the batch's own span of
-    time are read, and only their keys.
+    Copies of a row have the same ``time``, so a batch is checked only against the days that it has
+    rows from, however long the stream has been running.
     """
-    distinct = rows.distinct()
-    if not seen.exists():
-        return distinct
-    # Times travel as text, which keeps Python's own time zone out of them.
-    extent = rows.selectExpr("count(*)", f"string(min({time}))", f"string(max({time}))")
-    count, *span = extent.first()
-    first, last = (F.lit(end).cast(rows.schema[time].dataType) for end in span)
-    recent = seen.read().where(F.col(time).between(first, last)).select(key)
-    if count <= MAX_BROADCAST_KEYS:
-        # The repeats are no more than the batch, so the stored keys need no shuffle.
-        recent = F.broadcast(recent.join(F.broadcast(rows.select(key)), key, "left_semi"))
-    return distinct.join(recent, key, "left_anti")
-
-
-def accumulate(
-    stream: DataFrame,
-    schedule: Schedule,
-    totals: KeyedTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    key: str,
-    time: str,
-) -> StreamingQuery:
-    """Merge the summary of each batch into ``totals``, counting each ``key`` once overall."""
-    counted = Table(totals.spark, f"{totals.path}/counted", sort_by=[time])
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        # Keys are recorded last, so a batch that failed in between finds the same rows unseen.
-        if not counted.holds(batch):
-            fresh = materialize(unseen_rows(rows, counted, key, time), "fresh")
-            totals.merge(summarize(fresh), batch)
-            counted.append(fresh.select(key, time), batch)
-
-    return for_each_batch(stream, schedule, handle)
+
+    def __init__(self, beside: Table, key: str, time: str):
+        self.entries = Table(beside.spark, f"{beside.path}/ledger", sort_by=["day"])
+        self.key = key
+        self.time = time
+
+    def once(self, handle: Handler) -> Handler:
+        """Wrap a handler so that it gets each row only when it first arrives."""
+
+        def handle_first_arrivals(rows: DataFrame, batch: Batch) -> None:
+            # Keys are entered last, so a batch that failed before that finds the same rows new.
+            if self.entries.holds(batch):
+                return
+            arrived = rows.select(self.key, F.col(self.time).cast("date").alias("day"))
+            fresh = rows.distinct()
+            if self.entries.exists():
+                fresh = fresh.join(self._entered_before(arrived), self.key, "left_anti")
+            handle(fresh, batch)
+            self.entries.append(arrived, batch)
+
+        return handle_first_arrivals
+
+    def _entered_before(self, arrived: DataFrame) -> DataFrame:
+        count, days = arrived.agg(F.count("*"), F.collect_set("day")).first()
+        entered = self.entries.read().where(F.col("day").isin(days)).select(self.key)
+        if count > MAX_BROADCAST_KEYS:
+            return entered.distinct()
+        # The repeats are no more than the batch, so the ledger needs no shuffle.
+        return F.broadcast(entered.join(F.broadcast(arrived), self.key, "left_semi").distinct())

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from askfolio.operators.call_log import outcome_rows, to_traces
 from askfolio.operators.run_analysis import add_run_totals, run_totals, with_run_rates
 from askfolio.sources.tables import Batch, KeyedTable, Table
-from askfolio.streaming.batches import Schedule, accumulate, for_each_batch, unseen_rows
+from askfolio.streaming.batches import Ledger, Schedule, for_each_batch
 
 
 class TraceLog:
@@ -14,13 +14,10 @@ class TraceLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, folder, sort_by=["run_id"])
+        self.ledger = Ledger(self.table, "call_id", "called_at")
 
     def follow(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            fresh = unseen_rows(rows, self.table, "call_id", "called_at")
-            self.table.append(to_traces(fresh), batch)
-
-        return for_each_batch(calls, schedule, handle)
+        return for_each_batch(to_traces(calls), schedule, self.ledger.once(self.table.append))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -31,10 +28,14 @@ class RunScoreboard:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, ["run_id"], add_run_totals)
+        self.ledger = Ledger(self.table, "call_id", "called_at")
 
     def follow(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
-        outcomes = outcome_rows(calls).drop("inputs")
-        return accumulate(outcomes, schedule, self.table, run_totals, "call_id", "called_at")
+        @self.ledger.once
+        def handle(outcomes: DataFrame, batch: Batch) -> None:
+            self.table.merge(run_totals(outcomes), batch)
+
+        return for_each_batch(outcome_rows(calls).drop("inputs"), schedule, handle)
 
     def read(self) -> DataFrame:
         return with_run_rates(self.table.read())

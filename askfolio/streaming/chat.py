@@ -1,15 +1,12 @@
 """Following the raw log of the chat apps, whose events arrive late, repeated and out of order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askfolio.operators.answering import named_sources
+from askfolio.operators.answering import Citation, named_sources
 from askfolio.operators.conversations import IS_TURN, merge_session_states, session_states
 from askfolio.operators.feedback import (
-    HOURLY_COUNTS,
     IS_AIMED_VOTE,
     IS_MESSAGE,
     activity_flags,
@@ -17,8 +14,8 @@ from askfolio.operators.feedback import (
     hourly_activity,
 )
 from askfolio.plans.assistants import Assistant
-from askfolio.sources.tables import Batch, KeyedTable, Table
-from askfolio.streaming.batches import Schedule, accumulate, for_each_batch, unseen_rows
+from askfolio.sources.tables import Batch, KeyedTable, Table, added_up
+from askfolio.streaming.batches import Ledger, Schedule, for_each_batch
 from askfolio.workspace import materialize
 
 
@@ -43,17 +40,20 @@ class ChatAnswers:
     """One stored answer per turn, drawn from the documents of the turn's app."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, sort_by=["event_time"])
-
-    def follow(self, events: DataFrame, schedule: Schedule, assistant: Assistant) -> StreamingQuery:
+        self.table = Table(spark, folder)
+        self.ledger = Ledger(self.table, "event_id", "event_time")
+
+    def follow(
+        self,
+        events: DataFrame,
+        schedule: Schedule,
+        assistant: Assistant,
+        cite: Citation = named_sources,
+    ) -> StreamingQuery:
+        @self.ledger.once
         def handle(rows: DataFrame, batch: Batch) -> None:
-            if self.table.holds(batch):
-                return
-            fresh = materialize(unseen_rows(rows, self.table, "event_id", "event_time"), "turns")
-            answers = assistant.answer(
-                fresh, question="user_message", within=["collection"], cite=named_sources
-            )
-            self.table.append(answers, batch)
+            if not self.table.holds(batch):
+                self.table.append(assistant.answer_turns(materialize(rows, "turns"), cite), batch)
 
         turns = events.where(IS_TURN).select(
             "event_id", "session_id", "collection", "event_time", "user_message"
@@ -94,15 +94,15 @@ class HourlyActivity:
     """Messages, failures and votes per chat app and hour. Late events correct their own hour."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, ["collection", "hour_start"], _add_counts)
+        self.table = KeyedTable(spark, folder, ["collection", "hour_start"], added_up)
+        self.ledger = Ledger(self.table, "event_id", "event_time")
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        flags = activity_flags(events)
-        return accumulate(flags, schedule, self.table, hourly_activity, "event_id", "event_time")
+        @self.ledger.once
+        def handle(flags: DataFrame, batch: Batch) -> None:
+            self.table.merge(hourly_activity(flags), batch)
+
+        return for_each_batch(activity_flags(events), schedule, handle)
 
     def read(self) -> DataFrame:
         return self.table.read()
-
-
-def _add_counts(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return hours.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))

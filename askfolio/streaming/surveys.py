@@ -4,19 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from askfolio.models.base import ChatModel
-from askfolio.operators.long_surveys import MAX_PROMPT_CHARS, QUESTION_KEYS, question_prompts
+from askfolio.operators.long_surveys import (
+    MAX_PROMPT_CHARS,
+    QUESTION_KEYS,
+    RESPONSE_KEYS,
+    assemble_prompts,
+    prompt_chars,
+    size_changes,
+)
 from askfolio.operators.surveys import summarize_prompts
 from askfolio.plans.summaries import response_table
 from askfolio.settings import SummarySettings
-from askfolio.sources.tables import Batch, KeyedTable
+from askfolio.sources.tables import Batch, KeyedTable, added_up
 from askfolio.streaming.batches import Schedule, for_each_batch
+from askfolio.workspace import materialize
 
 
 class LiveSummaries:
-    """One summary per question. A batch summarises again only the questions that it touches."""
+    """One summary per question. A batch summarises again only the questions that it touches.
+
+    Each question's size is kept as a running total, so the responses to a question that is too
+    long for a prompt are never gathered, however often it is touched.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.responses = response_table(spark, f"{folder}/responses")
+        self.sizes = KeyedTable(spark, f"{folder}/sizes", QUESTION_KEYS, added_up)
         self.table = KeyedTable(spark, f"{folder}/summaries", QUESTION_KEYS)
 
     def follow(
@@ -28,12 +41,25 @@ class LiveSummaries:
         max_chars: int = MAX_PROMPT_CHARS,
     ) -> StreamingQuery:
         def handle(rows: DataFrame, batch: Batch) -> None:
-            self.responses.merge(rows, batch)
-            current = self.responses.lookup(rows.select(*QUESTION_KEYS))
-            summaries = summarize_prompts(question_prompts(current, max_chars), chat, settings)
+            self._record(rows, batch)
+            summaries = summarize_prompts(self._touched_prompts(rows, max_chars), chat, settings)
             self.table.merge(summaries.drop("prompt", "message"), batch)
 
         return for_each_batch(submissions, schedule, handle)
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _record(self, rows: DataFrame, batch: Batch) -> None:
+        # Sizes go first: they are worked out from the responses as they were before the batch.
+        replaced = rows.limit(0)
+        if self.responses.exists():
+            replaced = self.responses.lookup(rows.select(*RESPONSE_KEYS))
+        self.sizes.merge(size_changes(replaced, rows), batch)
+        self.responses.merge(rows, batch)
+
+    def _touched_prompts(self, rows: DataFrame, max_chars: int) -> DataFrame:
+        sizes = materialize(self.sizes.lookup(rows.select(*QUESTION_KEYS)), "sizes")
+        fitting = sizes.where(prompt_chars() <= max_chars).select(*QUESTION_KEYS)
+        parts = sizes.unionByName(self.responses.lookup(fitting), allowMissingColumns=True)
+        return assemble_prompts(parts, max_chars)

@@ -167,13 +167,17 @@ def load_vector_index(data_dir):
             yield *names, "not_finite" if len(vector) == 64 else "wrong_dimension", None
 
 
-def refresh_vector_index(data_dir):
+def _chunks_after_changes(data_dir):
     winners = {row["path"]: row for row in table(data_dir, "policy_documents")}
     for change in sorted(table(data_dir, "policy_changes"), key=itemgetter("change_id")):
         stored_at = winners.get(change["path"], change)["modification_time"]
         if change["kind"] in ("put", "delete") and change["modification_time"] >= stored_at:
             winners[change["path"]] = change
-    for chunk in plain.chunks(row for row in winners.values() if row.get("kind") != "delete"):
+    return plain.chunks(row for row in winners.values() if row.get("kind") != "delete")
+
+
+def refresh_vector_index(data_dir):
+    for chunk in _chunks_after_changes(data_dir):
         yield *itemgetter("path", "chunk_no", "chunk_text", "embedding")(chunk), "kind" in chunk
 
 
@@ -210,6 +214,26 @@ def document_retrieval_counts(data_dir):
         yield path, document["collection"], *counts
 
 
+def content_gaps(data_dir):
+    gaps = defaultdict(Counter)
+    for event, _, hits in turns_with_hits(data_dir):
+        distance = hits[0]["distance"] if hits else None
+        if distance is None or distance > 1:
+            gaps[event["collection"]][event["user_message"], distance] += 1
+    for collection, counts in gaps.items():
+        most_asked = sorted(counts, key=lambda gap: (-counts[gap], gap[0]))[:10]
+        for rank, (question, distance) in enumerate(most_asked, start=1):
+            yield collection, rank, question, counts[question, distance], distance
+
+
+def questions_affected_by_changes(data_dir):
+    searcher = Searcher(_chunks_after_changes(data_dir))
+    for item, sources, context, _ in _answers(data_dir):
+        new_sources, new_context, _ = searcher.answer(item["inputs"])
+        if context != new_context:
+            yield item["question_id"], item["inputs"], sources, new_sources
+
+
 def answer_questions(data_dir):
     return [(item["question_id"], item["inputs"], *rest) for item, *rest in _answers(data_dir)]
 

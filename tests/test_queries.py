@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     evaluation.mean_answer_similarity: evaluation_sql.MEAN_JUDGE_SCORES,
     evaluation.readability_grades: evaluation_sql.READING_GRADES,
     evaluation.toxicity: evaluation_sql.TOXICITY_FLAGS,
+    evaluation.judge_agreement: evaluation_sql.JUDGE_AGREEMENT,
     evaluation.parse_judge_replies: evaluation_sql.JUDGE_VERDICTS,
     evaluation.evaluate_answers: evaluation_sql.ANSWER_SCORES,
     evaluation.aggregate_metrics: evaluation_sql.RUN_METRICS,
@@ -82,6 +83,8 @@ STATED_BY_BRUTE_FORCE = [
     retrieval.retrieve_top_k_bulk,
     retrieval.retrieval_depth_sweep,
     retrieval.document_retrieval_counts,
+    retrieval.content_gaps,
+    retrieval.questions_affected_by_changes,
     answers.answer_questions,
     answers.answer_with_hosted_models,
     answers.answer_from_run,

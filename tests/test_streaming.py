@@ -122,8 +122,7 @@ def test_chat_answers(spark, odd, folder, feed_with_crashes):
     answers = chat.ChatAnswers(spark, folder)
     feed_with_crashes("chat_events", partial(answers.follow, assistant=assistant))
     turns = odd("chat_events").where(conversations.IS_TURN).distinct()
-    options = {"question": "user_message", "within": ["collection"], "cite": named_sources}
-    expected = assistant.answer(turns, **options).select("event_id", "sources", "answer")
+    expected = assistant.answer_turns(turns, named_sources).select("event_id", "sources", "answer")
     assert_same_frames(answers.read(), expected)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from askfolio import partitioning
 from askfolio.sources import tables
-from askfolio.sources.tables import Batch, KeyedTable, Table
+from askfolio.sources.tables import Batch, KeyedTable, Table, added_up
 from tests.compare import plan_of
 
 
@@ -16,10 +16,6 @@ def content(rows):
     return sorted(map(tuple, rows.select("key", "value").collect()))
 
 
-def add_values(rows, keys):
-    return rows.groupBy(*keys).agg(F.sum("value").alias("value"))
-
-
 @pytest.fixture(params=["small", "large", "large without broadcasts"])
 def any_size(request, monkeypatch):
     if request.param != "small":
@@ -90,7 +86,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder, any_size):
 
 def test_compaction_bounds_the_folders_and_spares_the_bulk(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
-    table = KeyedTable(spark, folder, ["key"], add_values)
+    table = KeyedTable(spark, folder, ["key"], added_up)
     table.overwrite(spark.range(5000).selectExpr("int(id) AS key", "id AS value"))
     bulk = table.folders()[0]
     for number in range(9):
