@@ -19,16 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askfolio.operators.distances import VECTOR, Match, fit_centres, vector_array, vector_matrix
-from askfolio.operators.rows import hash_fraction, top_rows
-from askfolio.operators.search import (
-    match_few_passages,
-    match_few_questions,
-    match_in_blocks,
-    nearest,
-    ranked,
+from askfolio.operators.distances import (
+    VECTOR,
+    Match,
+    fit_centres,
+    match_block,
+    vector_array,
+    vector_matrix,
 )
-from askfolio.partitioning import lookup_side
+from askfolio.operators.rows import hash_fraction, top_rows
+from askfolio.operators.search import match_few_questions, match_in_blocks, nearest, ranked
+from askfolio.partitioning import fits_broadcast, is_small
 from askfolio.session import ship_package
 from askfolio.sources.tables import Table
 from askfolio.workspace import materialize
@@ -80,17 +81,17 @@ class CellTree:
         leaves = max(1.0, total / (cell_size or float(np.clip(4 * total**0.5, *_CELL_SIZES))))
         depth = max(1, math.ceil(math.log(leaves, fanout)))
 
-        columns = _search_columns(keys, different)
-        points = passages.select(*columns, F.lit(0).cast("long").alias("cell"))
-        sized, levels = points.withColumn("count", F.lit(total)), []
+        points = passages.select(*_search_columns(keys, different))
+        sized = points.withColumns({"cell": F.lit(0).cast("long"), "count": F.lit(total)})
+        levels = []
         for level in range(1, depth + 1):
             child_size = max(1.0, total / leaves ** (level / depth))
             levels.append(materialize(_split_cells(sized, keys, level, child_size), "centres"))
-            points = _descend(points, levels[-1], level, Match(columns, ["cell"], k=1))
+            points = _per_cell(_descend(points, levels[-1], Match(keys, ["cell"], k=1)))
             if level < depth:
                 points = materialize(points, "points")
-                sized = points.join(lookup_side(points.groupBy("cell").count()), "cell")
-        tree.points.overwrite(points.drop("distance").hint("rebalance", "cell"))
+                sized = _with_cell_sizes(points)
+        tree.points.overwrite(points.drop("visit").hint("rebalance", "cell"))
 
         points = tree.points.read()
         occupied = _occupied_cells(points, depth, different)
@@ -118,21 +119,16 @@ class CellTree:
         """
         saved = self.centres.properties()
         different, width = saved["different"], max(k, probes or self.probes_for(DEFAULT_RECALL))
-        columns = _search_columns(keys, different)
-        visits = questions = questions.select(*columns)
+        step = Match(keys, ["cell"], k=width, different=different)
+        visits = questions.select(*_search_columns(keys, different))
         for level in range(1, saved["depth"] + 1):
-            # Below the root each visited cell offers children, so vectors join only the chosen.
-            step = Match(columns if level == 1 else keys, ["cell"], k=width, different=different)
-            visits = _descend(visits, self.centres.read().where(f"level = {level}"), level, step)
-            if level > 1:
-                visits = ranked(visits, step).join(questions, list(keys))
-            visits = materialize(visits.select(*columns, "cell"), "visits")
-        return nearest(
-            visits,
-            self.points.read_around(visits.select("cell")),
-            Match(keys, saved["keys"], k=k, different=different),
-            within=["cell"],
-        )
+            centres = self.centres.read().where(f"level = {level}")
+            visits = _per_cell(materialize(_descend(visits, centres, step), "visits"))
+        points = self.points.read()
+        if not is_small(points):
+            points = self.points.lookup(visits.select("cell"))
+        match = Match(keys, saved["keys"], k=k, different=different)
+        return nearest(visits, points, match, within=["cell"])
 
 
 def related_passages(
@@ -143,8 +139,9 @@ def related_passages(
     # document and 2k in all covers those, and stops a shared clause from being compared with
     # every copy of itself.
     candidates = passages.select(F.col("passage_id").alias("related_id"), "path", VECTOR)
-    candidates = top_rows(candidates, [VECTOR, "path"], ["related_id"], k)
-    candidates = top_rows(candidates, [VECTOR], ["related_id"], 2 * k).drop("rank")
+    candidates = candidates.withColumn("digest", F.xxhash64(VECTOR))
+    candidates = top_rows(candidates, ["digest", "path"], ["related_id"], k)
+    candidates = top_rows(candidates, ["digest"], ["related_id"], 2 * k).drop("digest", "rank")
     stored = materialize(candidates, "candidates")
     tree = CellTree.build(stored, ["related_id"], folder, different="path")
     return tree.search(passages, ["passage_id"], k, tree.probes_for(recall))
@@ -154,6 +151,11 @@ def _search_columns(keys: Sequence[str], different: str | None) -> list[str]:
     return list(dict.fromkeys([*keys, *filter(None, [different]), VECTOR]))
 
 
+def _with_cell_sizes(points: DataFrame) -> DataFrame:
+    sizes = materialize(points.groupBy("cell").count(), "sizes")
+    return points.join(F.broadcast(sizes) if fits_broadcast(sizes) else sizes, "cell")
+
+
 def _split_cells(sized: DataFrame, keys: Sequence[str], level: int, child_size: float) -> DataFrame:
     """The centres of each cell's children, fitted in one task per cell on a bounded sample."""
 
@@ -179,11 +181,36 @@ def _split_cells(sized: DataFrame, keys: Sequence[str], level: int, child_size:
     )
 
 
-def _descend(points: DataFrame, centres: DataFrame, level: int, match: Match) -> DataFrame:
-    """Replace each row's ``cell`` by its nearest children."""
-    if level == 1:
-        return match_few_passages(points, centres.toArrow(), match)
-    return match_in_blocks(points.withColumnRenamed("cell", "parent"), centres, match, ["parent"])
+def _descend(points: DataFrame, centres: DataFrame, match: Match) -> DataFrame:
+    """One row per point, with the ``cells`` nearest to it among the children of its own."""
+    if "cell" not in points.columns:
+        return _descend_from_root(points, centres, match)
+    keys = list(match.question_columns)
+    hits = match_in_blocks(points.withColumnRenamed("cell", "parent"), centres, match, ["parent"])
+    chosen = ranked(hits, match).groupBy(*keys).agg(F.collect_list("cell").alias("cells"))
+    return points.where("visit = 0").drop("visit", "cell").join(chosen, keys)
+
+
+def _descend_from_root(points: DataFrame, centres: DataFrame, match: Match) -> DataFrame:
+    ship_package(points.sparkSession)
+    shared = points.sparkSession.sparkContext.broadcast(centres.toArrow().combine_chunks())
+    compared = _search_columns([], match.different)
+
+    @F.arrow_udf("array<long>")
+    def nearest_cells(*columns: pa.Array) -> pa.Array:
+        asked = pa.table(list(columns), compared)
+        if not len(shared.value):
+            return pa.nulls(len(asked), pa.list_(pa.int64()))
+        hits = match_block(asked, shared.value, match)
+        offsets = np.searchsorted(hits["_row"], np.arange(len(asked) + 1))
+        return pa.ListArray.from_arrays(offsets, hits["cell"].combine_chunks())
+
+    # Marked so that the planner does not copy the call into a filter for empty lists.
+    return points.withColumn("cells", nearest_cells.asNondeterministic()(*compared))
+
+
+def _per_cell(points: DataFrame) -> DataFrame:
+    return points.selectExpr("*", "posexplode(cells) AS (visit, cell)").drop("cells")
 
 
 def _occupied_cells(points: DataFrame, depth: int, different: str | None) -> DataFrame:

@@ -26,7 +26,7 @@ from askfolio.partitioning import is_small, measured_bytes
 from askfolio.session import ship_package
 from askfolio.workspace import materialize
 
-_MIN_BLOCK_ROWS = 2048
+_MIN_BLOCK_ROWS = 8192
 _BLOCK_PAIRS_PER_CORE = 8
 
 
@@ -124,22 +124,6 @@ def match_in_blocks(
     )
 
 
-def match_few_passages(questions: DataFrame, passages: pa.Table, match: Match) -> DataFrame:
-    """The matches among passages of bounded size, which are broadcast. Nothing is shuffled."""
-    ship_package(questions.sparkSession)
-    shared = questions.sparkSession.sparkContext.broadcast(passages.combine_chunks())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch) and len(shared.value):
-                asked = pa.table(batch)
-                hits = match_block(asked, shared.value, match)
-                yield from name_questions(hits, asked, match).to_batches()
-
-    schema = _hit_schema(questions.schema, from_arrow_schema(passages.schema), match)
-    return questions.mapInArrow(search, schema)
-
-
 def match_few_questions(questions: pa.Table, passages: DataFrame, match: Match) -> DataFrame:
     """The matches of questions of bounded size in each partition of passages, not yet ranked."""
     ship_package(passages.sparkSession)

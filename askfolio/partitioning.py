@@ -46,15 +46,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
-def lookup_side(keys: DataFrame) -> DataFrame:
-    """Prepare distinct keys for a join with a large table in which one key may be very common.
-
-    They are broadcast if they fit, and the table is then not shuffled. Otherwise they lose their
-    partitioning, because adaptive execution splits a hot key only if both sides are shuffled anew.
-    """
-    return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("rebalance")
-
-
 def _variable_bytes(column: StructField) -> Column:
     match column.dataType:
         case NumericType():

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askfolio.partitioning import fits_broadcast, lookup_side
+from askfolio.partitioning import fits_broadcast
 from askfolio.sources import files
 
 MAX_FOLDERS = 16
@@ -74,26 +74,25 @@ class Table:
 
     def read(self) -> DataFrame:
         snapshot = self._existing_snapshot()
-        return self._scan(snapshot, self._paths(snapshot.folder_bytes))
+        return self._scan(snapshot, snapshot.folder_bytes)
 
-    def read_around(self, wanted: DataFrame) -> DataFrame:
-        """At least the stored rows that agree with some row of ``wanted`` in all its columns.
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in all of its columns.
 
-        A large table is searched by those columns first, and only the files with a match are
-        read in full.
+        If few are wanted, the table is not shuffled. A large one is then searched by those columns
+        first, and only the files with a match are read in full.
         """
-        snapshot = self._existing_snapshot()
-        rows = self._scan(snapshot, self._paths(snapshot.folder_bytes))
-        if not snapshot.is_large:
-            return rows
-        located = rows.select(*wanted.columns, "_metadata.file_name")
-        matches = _matching(located, wanted)
-        names = [row.file_name for row in matches.select("file_name").distinct().collect()]
-        return rows.where(F.col("_metadata.file_name").isin(names))
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """Exactly the rows that agree with some row of ``wanted`` in all its columns."""
-        return _matching(self.read_around(wanted), wanted)
+        snapshot, on = self._existing_snapshot(), wanted.columns
+        rows, wanted = self._scan(snapshot, snapshot.folder_bytes), wanted.distinct()
+        if not fits_broadcast(wanted):
+            # Adaptive execution splits a very common key only if both sides are shuffled anew.
+            return rows.join(wanted.hint("rebalance"), on, "left_semi")
+        wanted = F.broadcast(wanted)
+        if snapshot.is_large:
+            matches = rows.select(*on, "_metadata.file_name").join(wanted, on, "left_semi")
+            names = [row.file_name for row in matches.select("file_name").distinct().collect()]
+            rows = rows.where(F.col("_metadata.file_name").isin(names))
+        return rows.join(wanted, on, "left_semi")
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         written = self._write(rows)
@@ -156,7 +155,7 @@ class Table:
 
     def _fold_from(self, snapshot: _Snapshot, first: int) -> None:
         folders = list(snapshot.folder_bytes.items())
-        rows = self._scan(snapshot, self._paths(dict(folders[first:])))
+        rows = self._scan(snapshot, dict(folders[first:]))
         folded = self._write(self._fold(rows))
         self._publish(replace(snapshot, folder_bytes=dict(folders[:first]) | folded))
 
@@ -170,8 +169,9 @@ class Table:
         rows.write.parquet(f"{self.path}/{name}")
         return {name: files.total_bytes(self.spark, f"{self.path}/{name}")}
 
-    def _scan(self, snapshot: _Snapshot, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
+    def _scan(self, snapshot: _Snapshot, names: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
+        return reader.parquet(*self._paths(names))
 
     def _paths(self, names: Iterable[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in names]
@@ -202,10 +202,6 @@ class Table:
         return snapshot
 
 
-def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return rows.join(lookup_side(wanted.distinct()), wanted.columns, "left_semi")
-
-
 def last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The merge rule of a plain upsert: a write replaces all earlier rows of its keys."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(WRITTEN_AT))
@@ -234,7 +230,7 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         snapshot = self._existing_snapshot()
-        rows = self._scan(snapshot, self._paths(snapshot.folder_bytes))
+        rows = self._scan(snapshot, snapshot.folder_bytes)
         if len(snapshot.folder_bytes) > 1:
             rows = self._fold_contested(rows) if snapshot.is_large else self._fold(rows)
         return rows.drop(WRITTEN_AT)

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from askfolio.operators import cell_tree
 from askfolio.operators.cell_tree import CellTree, related_passages
 from askfolio.operators.clustering import cluster_vectors
 from askfolio.operators.distances import Match, close_pairs, vector_array
@@ -109,7 +110,8 @@ def test_a_large_group_is_searched_in_many_blocks(spark):
     assert_same_rows(found, [(*hit, str(hit[1])) for hit in expected])
 
 
-def test_a_deep_tree_trades_recall_for_work(spark, folder):
+def test_a_deep_tree_trades_recall_for_work(spark, folder, monkeypatch):
+    monkeypatch.setattr(cell_tree, "is_small", lambda rows: False)
     questions = frame(spark, "qid", topics(1, 100))
     passages = frame(spark, "passage_id", topics(2, 4000))
     CellTree.build(passages, ["passage_id"], folder, cell_size=40, fanout=6)
