@@ -11,6 +11,7 @@ from askfolio.models.base import ChatModel, Embedder
 from askfolio.operators.distances import Match
 from askfolio.operators.inference import embed_text, generate_text
 from askfolio.operators.search import attach_context, match_in_blocks, nearest, ranked
+from askfolio.partitioning import salted_join
 from askfolio.settings import QaSettings
 from askfolio.sources.vector_index import VectorIndex
 from askfolio.workspace import materialize
@@ -61,11 +62,11 @@ def retrieve_chunks(
     This is meant for questions in bulk, so it always searches in blocks.
     """
     index.require(embedder.name, embedder.dimension)
-    match = Match([QUESTION_KEY], CHUNK_KEYS, k=k, decimals=None)
+    match = Match([QUESTION_KEY, "times_asked"], CHUNK_KEYS, k=k, decimals=None)
     asked = embed_questions(questions, question, embedder)
     hits = materialize(ranked(match_in_blocks(asked, index.searchable(), match), match), "hits")
     keyed = questions.withColumn(QUESTION_KEY, question_key(question))
-    return keyed.join(hits, QUESTION_KEY).drop(QUESTION_KEY)
+    return salted_join(keyed, hits, QUESTION_KEY, "times_asked", "inner").drop(QUESTION_KEY)
 
 
 def retrieve_contexts(
@@ -83,7 +84,7 @@ def retrieve_contexts(
     shown = ["title", "chunk_text"]
     hits = nearest(asked, index.searchable(), match, within=within, carry=shown)
     fields = [*CHUNK_KEYS, *shown, "distance"]
-    return attach_context(asked.select(QUESTION_KEY, question), hits, [QUESTION_KEY], fields)
+    return attach_context(asked.drop("embedding"), hits, [QUESTION_KEY], fields)
 
 
 def system_message(template: str, context: Column, question: Column) -> Column:
@@ -121,11 +122,11 @@ def answer_questions(
         output="answer",
     )
     cited = cite(F.col("context"))
-    answers = replies.withColumns(dict(cited)).select(QUESTION_KEY, *cited, "answer", "error")
-    # Joining a stored table lets adaptive execution split the rows of a very common question.
-    answered = questions.withColumn(QUESTION_KEY, question_key(question, within)).join(
-        materialize(answers, "answers"), QUESTION_KEY, "left"
-    )
+    kept = [QUESTION_KEY, "times_asked", *cited, "answer", "error"]
+    answers = materialize(replies.withColumns(dict(cited)).select(*kept), "answers")
+    rows = questions.drop(*cited, "answer", "error")
+    keyed = rows.withColumn(QUESTION_KEY, question_key(question, within))
+    answered = salted_join(keyed, answers, QUESTION_KEY, "times_asked", "left")
     uncited = cite(F.array().cast(contexts.schema["context"].dataType))
     filled = {name: F.coalesce(name, empty) for name, empty in uncited.items()}
     return answered.withColumns(filled).drop(QUESTION_KEY)

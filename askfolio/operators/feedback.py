@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askfolio.functions.text import normalize_quotes, normalized
+from askfolio.functions.text import WORD, normalize_quotes, normalized
 from askfolio.operators.conversations import IS_VOTE, distinct_events, votes_with_latest_turn
 from askfolio.operators.rows import top_rows
 from askfolio.partitioning import spread
@@ -125,11 +125,11 @@ def frequent_questions(events: DataFrame, min_share: float = 0.002) -> DataFrame
 
     Counts are exact. Each task adds up its own share of a common question before the shuffle.
     """
+    text = F.col("user_message")
     counts = (
-        spread(events.where(IS_MESSAGE), "event_id")
-        .select("event_id", normalized(F.col("user_message")).alias("question"))
-        .dropDuplicates(["event_id"])
-        .where("question != ''")
+        spread(events.where(IS_MESSAGE).where(text.rlike(WORD)), "event_id")
+        .select("event_id", normalized(text).alias("question"))
+        .distinct()
         .groupBy("question")
         .agg(F.count("*").alias("asked"))
     )

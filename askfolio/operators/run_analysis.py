@@ -161,9 +161,9 @@ def run_regressions(runs: DataFrame, calls: DataFrame) -> DataFrame:
         .where("previous IS NOT NULL")
         .selectExpr("run_id", "previous.run_id AS previous_run_id")
     )
-    means = _question_scores(calls).selectExpr("run_id", "inputs", "score_sum / scored")
-    later = means.toDF("run_id", "inputs", "after")
-    earlier = means.toDF("previous_run_id", "inputs", "before")
+    means = _question_scores(calls).selectExpr("run_id", "inputs", "score_sum / scored AS after")
+    later = materialize(means, "means")
+    earlier = later.toDF("previous_run_id", "inputs", "before")
     return (
         successions.join(later, "run_id", "left")
         .join(earlier, ["previous_run_id", "inputs"], "left")

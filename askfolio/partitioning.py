@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, FloatType, NumericType, StringType, StructField
+from pyspark.sql import types as T
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -10,6 +10,8 @@ _ROW_GROUP_BYTES = 128 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _ROW_BYTES = 16
 _FIELD_BYTES = 8
+_ROWS_PER_SALT = 1000
+_MAX_SALTS = 16_384
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -46,13 +48,36 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
-def _variable_bytes(column: StructField) -> Column:
+def salted_join(rows: DataFrame, results: DataFrame, key: str, uses: str, how: str) -> DataFrame:
+    """Join rows to stored results, whose column ``uses`` says how many rows have each key.
+
+    The result of a common key is copied, and its rows are dealt out among the copies. Adaptive
+    execution would miss this skew, since it weighs rows before the join has made them wide.
+    """
+    rows_per_salt = _ROWS_PER_SALT
+    while True:
+        salts = F.least(F.ceil(F.col(uses) / rows_per_salt), F.lit(_MAX_SALTS))
+        common = results.where(F.col(uses) > rows_per_salt).select(key, salts.alias("_salts"))
+        size = measured_bytes(common)
+        if size <= MAX_BROADCAST_BYTES:
+            break
+        rows_per_salt *= 100
+    if not size:
+        return rows.join(results.drop(uses), key, how)
+    identity = [column.name for column in rows.schema if isinstance(column.dataType, T.AtomicType)]
+    salt = F.pmod(F.xxhash64(*identity), F.coalesce("_salts", F.lit(1)))
+    dealt = rows.join(F.broadcast(common.distinct()), key, "left").withColumn("_salt", salt)
+    copies = results.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(uses)
+    return dealt.join(copies, [key, "_salt"], how).drop("_salts", "_salt")
+
+
+def _variable_bytes(column: T.StructField) -> Column:
     match column.dataType:
-        case NumericType():
+        case T.NumericType():
             return F.lit(0)
-        case ArrayType(elementType=FloatType()):
+        case T.ArrayType(elementType=T.FloatType()):
             size = 4 * F.array_size(column.name)
-        case StringType() | BinaryType():
+        case T.StringType() | T.BinaryType():
             size = F.octet_length(column.name)
         case _:
             size = F.octet_length(F.col(column.name).cast("string"))

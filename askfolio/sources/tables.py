@@ -215,7 +215,7 @@ def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class KeyedTable(Table):
-    """A table whose rows are merged by key.
+    """A table whose rows are merged by keys that are never null.
 
     A merge writes only the changed rows. ``rule`` settles them against the stored ones when the
     table is read or compacted, so the cost of a merge does not grow with the table.

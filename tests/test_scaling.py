@@ -55,11 +55,23 @@ def test_running_aggregates_equal_a_window_but_split_the_hot_group(spark, widths
     assert largest_share(found) < 0.3
 
 
-def test_the_rows_of_a_very_common_question_are_split(spark, odd, folder):
+@pytest.fixture
+def answer_one_question_many_times(spark, odd, folder):
     asked = spark.range(0, 40_000, 1, 8).selectExpr("id", "'leave' AS inputs")
-    questions = materialize(asked, "questions")
     assistant = Assistant.build(odd("policy_documents"), folder)
-    answers = assistant.answer(questions).select("id", "answer")
+    return lambda: assistant.answer(materialize(asked, "questions")).select("id", "answer")
+
+
+def test_a_very_common_question_is_salted(answer_one_question_many_times, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 1000)
+    answers = answer_one_question_many_times()
+    assert largest_share(answers) < 0.3
+    assert answers.count() == answers.dropna().distinct().count() == 40_000
+
+
+def test_without_room_for_salts_it_is_split_adaptively(answer_one_question_many_times):
+    answers = answer_one_question_many_times()
     answers.toArrow()
     assert "skew=true" in plan_of(answers)
 
