@@ -121,7 +121,7 @@ def available_queries() -> dict[str, Query]:
 def build_parser() -> argparse.ArgumentParser:
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser(prog="askfolio", description=__doc__, **layout)
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(job: Callable, **required: str) -> argparse.ArgumentParser:

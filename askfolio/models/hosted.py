@@ -20,6 +20,7 @@ from askfolio.models.base import ChatModel, Embedder, Message, ModelSetupError
 # HTTP statuses that mean a wrong address or key, and those that are worth another attempt.
 SETUP_STATUSES = (401, 403, 404)
 RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
+UNREACHABLE = 0
 MAX_BACKOFF_SECONDS = 60.0
 
 _next_request_at: dict[str, float] = {}
@@ -87,11 +88,14 @@ class Endpoint:
                 return json.loads(response.body)
             if response.status in SETUP_STATUSES:
                 raise ModelSetupError(f"{self.url} answered with status {response.status}")
-            if response.status not in RETRY_STATUSES or attempt == self.attempts:
+            if response.status not in (*RETRY_STATUSES, UNREACHABLE) or attempt == self.attempts:
                 break
             backoff = min(self.backoff_seconds * 2 ** (attempt - 1), MAX_BACKOFF_SECONDS)
             time.sleep(max(response.retry_after, random.uniform(backoff / 2, backoff)))
-        raise RequestFailed(f"status {response.status}: {response.body.decode(errors='replace')}")
+        detail = response.body.decode(errors="replace")
+        if response.status == UNREACHABLE:
+            raise ModelSetupError(f"{self.url} cannot be reached: {detail}")
+        raise RequestFailed(f"status {response.status}: {detail}")
 
     def _send(self, url: str, headers: Mapping[str, str], body: bytes) -> Response:
         with _pacing_lock:
@@ -102,6 +106,8 @@ class Endpoint:
             time.sleep(turn - now)
         try:
             return self.transport(url, headers, body, self.timeout_seconds)
+        except urllib.error.URLError as error:
+            return Response(UNREACHABLE, repr(error.reason).encode())
         except (OSError, http.client.HTTPException) as error:
             return Response(503, repr(error).encode())
 

@@ -13,6 +13,7 @@ from askfolio.operators.run_analysis import candidate_runs
 from askfolio.operators.scoring import Evaluator
 from askfolio.plans.indexing import build_index
 from askfolio.settings import QaSettings
+from askfolio.sources.files import qualified
 from askfolio.sources.run_store import RunStore, new_run_id
 from askfolio.sources.vector_index import VectorIndex
 
@@ -61,7 +62,8 @@ class Assistant:
 
     def save(self, store: RunStore, run_id: str) -> None:
         """Record the settings, the template and the index. Models are recorded by name only."""
-        setup = {"index": self.index.folder, "settings": asdict(self.settings)}
+        index_folder = qualified(store.spark, self.index.folder)
+        setup = {"index": index_folder, "settings": asdict(self.settings)}
         store.save_setup(run_id, setup | self.model_names())
 
     def model_names(self) -> dict[str, str]:

@@ -55,9 +55,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = files.qualified(spark, scratch_folder(spark, "package") + ".zip")
+        path = scratch_folder(spark, "package") + ".zip"
         files.write_new(spark, path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(files.as_uri(spark, path))
         _shipped_to.add(context.applicationId)
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from askfolio.sources.folders import ANY_FILE_AGE
+
 CONTEXT_TYPE = "array<struct<page_content: string, metadata: struct<title: string, path: string>>>"
 
 # The wide ``survey`` sheet is not listed: its respondent columns are taken from its files.
@@ -51,6 +53,7 @@ def stream_dataset(
     """A stream of the Parquet files of one standard table as they arrive under ``inbox``."""
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .option("maxFileAge", ANY_FILE_AGE)
         .parquet(inbox)
     )

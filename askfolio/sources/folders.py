@@ -8,6 +8,8 @@ from askfolio.sources import files
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 PDF_GLOB = "*.pdf"
+# By default a stream skips files that are dated a week before the newest one it has seen.
+ANY_FILE_AGE = "365000d"
 
 
 def is_hidden(path: Column) -> Column:
@@ -38,8 +40,7 @@ def stream_folder(
         recursiveFileLookup=True,
         pathGlobFilter=glob,
         maxFilesPerTrigger=files_per_batch,
-        # By default Spark skips files dated a week before the newest one it has seen.
-        maxFileAge="365000d",
+        maxFileAge=ANY_FILE_AGE,
     )
     return _relative_to(reader.load(folder), folder)
 

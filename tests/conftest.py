@@ -17,10 +17,12 @@ cloudpickle.register_pickle_by_value(doubles)
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.checkpoint.dir": str(folder / "shared folder"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time and a half-hour offset, since no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,8 +1,10 @@
 """Model calls. The service here is a made-up function, and so are its address and key."""
 
+import io
 import json
 import math
 import pickle
+from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark.errors import PythonException
@@ -87,6 +89,22 @@ def test_lasting_faults_are_raised(service, status, fault, attempts):
     assert len(service.requests) == attempts
 
 
+def test_a_service_that_stays_unreachable_is_a_setup_fault(service):
+    with pytest.raises(ModelSetupError, match="unknown host"):
+        service.endpoint(*[URLError("unknown host")] * 2, attempts=2).post("embeddings", {})
+    assert len(service.requests) == 2
+
+
+def test_an_http_refusal_keeps_its_status_body_and_wait(monkeypatch):
+    def refuse(request, timeout):
+        assert (request.method, request.data, request.get_header("Key")) == ("POST", b"{}", "k")
+        raise HTTPError(request.full_url, 429, "", {"Retry-After": "7"}, io.BytesIO(b"busy"))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    response = hosted.post_over_http("https://models.invalid", {"Key": "k"}, b"{}", 1)
+    assert response == Response(429, b"busy", 7)
+
+
 def test_a_missing_key_is_noticed_before_any_request(service):
     with pytest.raises(ModelSetupError, match="UNSET_MADE_UP_KEY"):
         service.endpoint(key_variable="UNSET_MADE_UP_KEY").post("embeddings", {})

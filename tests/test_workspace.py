@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
@@ -15,7 +16,8 @@ def session_on(master):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(shared in unquote(path) for path in stored.inputFiles())
     assert stored.count() == 3
 
 
