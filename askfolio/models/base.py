@@ -19,6 +19,8 @@ class ModelSetupError(RuntimeError):
 
 class Model(ABC):
     name: str
+    is_cheap = False
+    """Whether a call costs less than shuffling its row. If not, rows are shared out first."""
 
     @property
     def max_tasks(self) -> int | None:

@@ -30,6 +30,7 @@ class HashingEmbedder(Embedder):
 
     dimension: int = 64
     name: str = "offline-hashing"
+    is_cheap = True
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
         # Words repeat, so only the distinct ones are tokenized and hashed in Python.
@@ -55,6 +56,7 @@ class ExcerptChat(ChatModel):
 
     reply_tokens: int = 30
     name: str = "offline-excerpt"
+    is_cheap = True
 
     def reply(self, messages: Sequence[Message], temperature: float, max_tokens: int) -> str:
         material = messages[0]["content"].split("\n\n", 1)[-1]

@@ -118,8 +118,10 @@ class CellTree:
         question gets fewer than ``k`` only if the index has no more for it.
         """
         saved = self.centres.properties()
-        different, width = saved["different"], max(k, probes or self.probes_for(DEFAULT_RECALL))
-        step = Match(keys, ["cell"], k=width, different=different)
+        different = saved["different"]
+        # Questions lie farther from the passages than the measured passages do, so they get more.
+        probes = probes or 2 * max(k, self.probes_for(DEFAULT_RECALL))
+        step = Match(keys, ["cell"], k=max(k, probes), different=different)
         visits = questions.select(*_search_columns(keys, different))
         for level in range(1, saved["depth"] + 1):
             centres = self.centres.read().where(f"level = {level}")

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from askfolio.models.base import ChatModel, Embedder, Model, ModelSetupError
 from askfolio.operators.distances import vector_array
+from askfolio.partitioning import share_out
 from askfolio.session import ship_package
 from askfolio.settings import DEFAULT_MAX_OUTPUT_TOKENS, DEFAULT_TEMPERATURE
 
 
 def _ready_for(rows: DataFrame, model: Model) -> DataFrame:
     ship_package(rows.sparkSession)
-    return rows.repartition(model.max_tasks) if model.max_tasks else rows
+    if model.max_tasks:
+        return rows.repartition(model.max_tasks)
+    return rows if model.is_cheap else share_out(rows)
 
 
 def embed_text(

@@ -59,6 +59,10 @@ def nearest(
         hits = match_few_questions(asked.toArrow(), offered, match)
     else:
         hits = match_in_blocks(asked, offered, match, within, limits.block_bytes)
+        if carry and is_small(asked) and is_small(passages):
+            # Hits are tiny until their texts join them, and would be merged into too few tasks.
+            cores = hits.sparkSession.sparkContext.defaultParallelism
+            hits = hits.repartition(cores, *match.question_columns)
     if match.k:
         hits = ranked(hits, match)
     if not carry:

@@ -16,6 +16,8 @@ _MAX_SALTS = 16_384
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner expects too few bytes for a scan to give every core a task."""
+    if rows.isStreaming:
+        return False
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= max(_ROW_GROUP_BYTES, cores * _SMALLEST_SPLIT_BYTES)
@@ -27,14 +29,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     A scan of a few files or row groups leaves most cores idle. A large input has tasks enough and
     is returned as it is, without a shuffle.
     """
-    if rows.isStreaming or not is_small(rows):
+    if not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def rebalance(rows: DataFrame) -> DataFrame:
-    """Shuffle rows of any number into even partitions, after a step that may leave them uneven."""
-    return spread(rows) if is_small(rows) else rows.hint("rebalance")
+def share_out(rows: DataFrame) -> DataFrame:
+    """Shuffle rows of any number evenly over all cores, for work that costs far more than that."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism))
 
 
 def measured_bytes(rows: DataFrame) -> int:

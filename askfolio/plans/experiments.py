@@ -1,9 +1,9 @@
 """Tracked question-answering experiments: single runs, sweeps and a search for the chunk size."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,8 +26,6 @@ from askfolio.sources.vector_index import VectorIndex
 CHUNK_SIZE_LADDER = (300, 600, 900, 1200, 1500, 1800)
 MAX_CONCURRENT_RUNS = 4
 
-_stack = partial(reduce, lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True))
-
 
 def run_qa_experiment(
     documents: DataFrame,
@@ -110,7 +108,7 @@ def tune_chunk_size(
     current = start.chunk_size
     steps = [evaluate([current])]
     while True:
-        means = reduce(dict.__or__, steps)
+        means = {size: mean for step in steps for size, mean in step.items()}
         place = ladder.index(current)
         steps.append(evaluate([s for s in ladder[max(0, place - 1) : place + 2] if s not in means]))
         better = [
@@ -193,7 +191,11 @@ def _run_experiments(
 
     scored = _stack(map_concurrently(store.spark, evaluate, runs, at_once))
     store.log_settings({run: _logged_settings(assistant) for run, assistant in assistants.items()})
-    store.log_metrics(summarize_scores(scored, ["run_id"], models.evaluator.answer_scores))
+    store.log_metrics(summarize_scores(scored, ["run_id"], models.evaluator.answer_scores), runs)
+
+
+def _stack(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
 def _logged_settings(assistant: Assistant) -> dict:

@@ -45,7 +45,7 @@ def refresh_index(
     refresh embeds nothing, and one that failed half way is completed by running it again.
     """
     index.require(embedder.name, embedder.dimension)
-    if index.chunking is None or "change_id" not in index.passages().columns:
+    if index.chunking is None or "change_id" not in index.table.no_rows().columns:
         raise IndexMismatch(f"{index.folder} was not built from a document store")
     store.merge(changes)
     paths = changes.where(IS_CHANGE).select("path")

@@ -65,7 +65,7 @@ def run_survey_experiment(
     evaluation.overwrite(evaluator.score_texts(summaries, "summary"))
     store.log_settings({run_id: asdict(settings) | {"chat_model": chat.name}})
     metrics = summarize_scores(evaluation.read(), [], TEXT_SCORES)
-    store.log_metrics(metrics.withColumn("run_id", F.lit(run_id)))
+    store.log_metrics(metrics.withColumn("run_id", F.lit(run_id)), [run_id])
     return run_id
 
 

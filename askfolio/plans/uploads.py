@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askfolio.operators.feedback import liked_answers
 from askfolio.operators.scoring import Evaluator, summarize_scores
-from askfolio.partitioning import rebalance
+from askfolio.partitioning import is_small, share_out, spread
 from askfolio.sources import csv_uploads
 from askfolio.sources.tables import Table
 from askfolio.workspace import materialize
@@ -39,8 +39,9 @@ def calibrate_judge(uploads: DataFrame, evaluator: Evaluator = Evaluator()) -> D
     No model can do better, so these values show the ceiling of the judge and the other metrics.
     """
     parsed = csv_uploads.parse_uploads(uploads.where("kind = 'eval'"))
+    records = csv_uploads.eval_records(parsed, ["ground_truth"])
     # Scoring costs far more than parsing, so the records of a large file are shared out first.
-    records = rebalance(csv_uploads.eval_records(parsed, ["ground_truth"]))
+    records = spread(records) if is_small(records) else share_out(records)
     scored = evaluator.score_answers(records, prediction="ground_truth")
     scores = materialize(scored.select("path", *evaluator.answer_scores), "scores")
     return summarize_scores(scores, ["path"], evaluator.answer_scores)

@@ -2,11 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.sources import files
@@ -44,9 +44,13 @@ class RunStore:
         """The inputs and outputs of a run's chat calls."""
         return Table(self.spark, self.path(run_id, "traces"))
 
-    def log_params(self, params: DataFrame) -> None:
-        """Append the rows of ``run_id``, ``key`` and ``value`` that are not logged yet."""
-        self.params.append_missing(params.select("run_id", "key", "value"), ["run_id", "key"])
+    def log_params(self, params: DataFrame, run_ids: Collection[str] | None = None) -> None:
+        """Append the rows of ``run_id``, ``key`` and ``value`` that are not logged yet.
+
+        Naming the ``run_ids`` that the rows belong to saves reading all other runs.
+        """
+        keys = ["run_id", "key"]
+        self.params.append_missing(params.select(*keys, "value"), keys, _is_one_of(run_ids))
 
     def log_settings(self, settings_by_run: Mapping[str, Mapping[str, Any]]) -> None:
         rows = [
@@ -54,15 +58,15 @@ class RunStore:
             for run_id, settings in settings_by_run.items()
             for key, value in settings.items()
         ]
-        self.log_params(self.spark.createDataFrame(pa.Table.from_pylist(rows)))
+        self.log_params(self.spark.createDataFrame(pa.Table.from_pylist(rows)), settings_by_run)
 
-    def log_metrics(self, metrics: DataFrame) -> None:
-        """Append the rows of ``run_id``, ``metric`` and ``value`` that are not logged yet."""
+    def log_metrics(self, metrics: DataFrame, run_ids: Collection[str] | None = None) -> None:
+        """Like :meth:`log_params`, for rows of ``run_id``, ``metric`` and ``value``."""
         keys = ["run_id", "metric"]
-        self.metrics.append_missing(metrics.select(*keys, "value"), keys)
+        self.metrics.append_missing(metrics.select(*keys, "value"), keys, _is_one_of(run_ids))
 
-    def metrics_of(self, run_ids: Sequence[str]) -> DataFrame:
-        return self.metrics.read().where(F.col("run_id").isin(list(run_ids)))
+    def metrics_of(self, run_ids: Collection[str]) -> DataFrame:
+        return self.metrics.read().where(_is_one_of(run_ids))
 
     def save_setup(self, run_id: str, setup: dict[str, Any]) -> None:
         """Record what a run is made of. A run's setup never changes once it is saved."""
@@ -77,3 +81,7 @@ class RunStore:
         if not files.exists(self.spark, path):
             raise UnknownRun(f"no run {run_id} is saved in {self.root}")
         return files.read_json(self.spark, path)
+
+
+def _is_one_of(run_ids: Collection[str] | None) -> Column:
+    return F.lit(True) if run_ids is None else F.col("run_id").isin(list(run_ids))

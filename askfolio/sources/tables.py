@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,7 +63,7 @@ class Table:
         return self._existing_snapshot().properties
 
     def folders(self) -> list[str]:
-        """The data folders in use. Others under the table's path hold only earlier versions."""
+        """The ``data-*`` folders in use. The table's other ones hold only earlier versions."""
         return self._paths(self._snapshot().folder_bytes)
 
     def holds(self, batch: Batch | None) -> bool:
@@ -76,6 +76,11 @@ class Table:
         snapshot = self._existing_snapshot()
         return self._scan(snapshot, snapshot.folder_bytes)
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the stored columns."""
+        schema = StructType.fromJson(self._existing_snapshot().schema)
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``wanted`` in all of its columns.
 
@@ -122,10 +127,16 @@ class Table:
             )
         )
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add only the rows whose keys the table lacks, so that a repeated load adds nothing."""
+    def append_missing(
+        self, rows: DataFrame, keys: Sequence[str], among: Column | str = "true"
+    ) -> None:
+        """Add only the rows whose keys the table lacks, so that a repeated load adds nothing.
+
+        ``among`` narrows the stored rows to check, where the caller knows which can clash.
+        """
         if self.exists():
-            rows = rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
+            stored = self.read().where(among).select(*keys)
+            rows = rows.join(stored, list(keys), "left_anti")
         self.append(rows)
 
     def compact(self) -> None:

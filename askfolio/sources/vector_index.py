@@ -91,5 +91,11 @@ class VectorIndex:
     def replace_documents(
         self, documents: DataFrame, passages: DataFrame, batch: Batch | None = None
     ) -> None:
-        """Make ``passages`` the only passages of the paths in ``documents``, in one step."""
-        self.table.merge(passages.unionByName(documents, allowMissingColumns=True), batch)
+        """Make ``passages`` the only passages of the paths in ``documents``, in one step.
+
+        The index keeps its columns: metadata that the passages lack is null.
+        """
+        rows = stored = self.table.no_rows()
+        for part in (passages, documents):
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        self.table.merge(rows.select(*stored.columns), batch)

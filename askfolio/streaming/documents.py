@@ -11,7 +11,7 @@ from askfolio.models.base import Embedder
 from askfolio.operators.distances import VECTOR, Match
 from askfolio.operators.extraction import extract_text
 from askfolio.operators.search import nearest, ranked
-from askfolio.plans.indexing import embedded_chunks
+from askfolio.plans.indexing import build_index, embedded_chunks
 from askfolio.settings import Chunking
 from askfolio.sources.documents import DocumentStore
 from askfolio.sources.folders import is_hidden
@@ -46,7 +46,10 @@ def index_arriving_files(
     chunking: Chunking = Chunking(),
     parser: PdfParser = parse_text_export,
 ) -> StreamingQuery:
-    """Add arriving PDFs to the index in ``folder`` and list those that cannot be read."""
+    """Add arriving PDFs to the index in ``folder`` and list those that cannot be read.
+
+    If there is no index yet, one is begun with ``chunking``. An existing one keeps its own.
+    """
     spark = files.sparkSession
 
     def handle(rows: DataFrame, batch: Batch) -> None:
@@ -54,10 +57,10 @@ def index_arriving_files(
             return
         parsed = materialize(extract_text(rows, parser).drop("content"), "parsed")
         documents = parsed.drop("reason", "parse_error")
-        chunks = embedded_chunks(documents, embedder, chunking)
         if not VectorIndex.exists(spark, folder):
-            VectorIndex.save(chunks.limit(0), folder, embedder.name, embedder.dimension, chunking)
+            build_index(documents.limit(0), folder, embedder, chunking)
         index = VectorIndex.open(spark, folder, embedder.name, embedder.dimension)
+        chunks = embedded_chunks(documents, embedder, index.chunking or chunking)
         index.replace_documents(documents.select("path"), chunks, batch)
         unreadable.append(parsed.select("path", "reason", "parse_error").dropna(), batch)
 

@@ -32,6 +32,7 @@ class RecordingEmbedder(Embedder):
     journal: Journal
     name: str = HashingEmbedder.name
     dimension: int = HashingEmbedder.dimension
+    is_cheap = HashingEmbedder.is_cheap
 
     def embed(self, texts):
         self.journal.add(*texts)
@@ -46,6 +47,7 @@ class RecordingChat(ChatModel):
     fails_on: str | None = None
     fault: type[Exception] = TimeoutError
     name: str = ExcerptChat.name
+    is_cheap = ExcerptChat.is_cheap
 
     def reply(self, messages, temperature, max_tokens):
         self.journal.add({"messages": messages, "settings": [temperature, max_tokens]})

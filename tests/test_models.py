@@ -15,7 +15,7 @@ from askfolio.models.base import ModelSetupError
 from askfolio.models.hosted import Endpoint, HostedChat, HostedEmbedder, RequestFailed, Response
 from askfolio.operators.inference import embed_text, generate_text
 from askfolio.operators.judging import ChatJudge
-from tests.doubles import RecordingChat, RecordingEmbedder
+from tests.doubles import RandomChat, RecordingChat, RecordingEmbedder
 
 GREETING = [{"role": "user", "content": "Hello"}]
 REPLY = Response(200, b'{"choices": [{"message": {"content": "Hi"}}]}')
@@ -148,6 +148,12 @@ def test_no_more_tasks_than_allowed_call_a_hosted_model(spark):
     assert all(row.reply == str(row.id) for row in rows)
 
 
+def test_the_calls_to_a_costly_model_are_shared_among_tasks(spark):
+    replies = generate_text(spark.range(0, 80, 1, 1), RandomChat(), human=F.lit("Hello"))
+    rows = replies.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) == 8
+
+
 def test_null_and_repeated_texts_are_not_sent_to_the_embedder(texts, journal):
     embedded = embed_text(texts, "text", RecordingEmbedder(journal))
     assert embedded.where("embedding IS NOT NULL").toArrow().num_rows == 3

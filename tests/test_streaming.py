@@ -12,8 +12,9 @@ from askfolio.operators.answering import named_sources
 from askfolio.operators.extraction import extract_text
 from askfolio.plans.assistants import Assistant
 from askfolio.plans.chat import append_feedback
-from askfolio.plans.indexing import embedded_chunks
+from askfolio.plans.indexing import build_index, embedded_chunks
 from askfolio.queries import indexing, retrieval, surveys
+from askfolio.settings import Chunking
 from askfolio.sources.datasets import stream_dataset
 from askfolio.sources.folders import is_ingestible
 from askfolio.sources.tables import Table
@@ -93,6 +94,17 @@ def test_index_of_arriving_files(spark, odd, folder, feed_with_crashes):
     assert_same_frames(unreadable.read(), odd("pdf_files").select("path").where("path LIKE 'b/%'"))
 
 
+def test_arriving_files_join_an_existing_index_on_its_terms(spark, odd, folder, deliver):
+    embedder, unreadable = HashingEmbedder(), Table(spark, f"{folder}-unreadable")
+    index = build_index(odd("policy_documents"), folder, embedder, Chunking(100, 0))
+    earlier = index.passages()
+    targets = {"folder": folder, "unreadable": unreadable, "embedder": embedder}
+    deliver("pdf_files", odd("pdf_files"), partial(documents.index_arriving_files, **targets))
+    assert earlier.exceptAll(index.passages()).isEmpty()
+    added = index.passages().exceptAll(earlier).collect()
+    assert 0 < max(len(row.chunk_text) for row in added) <= 100
+
+
 def test_standing_search(spark, odd, odd_dir, folder, feed_with_crashes):
     search = documents.StandingSearch(spark, folder, retrieval.FOUR_NEAREST, 64)
     feed_with_crashes("index_passages", partial(search.follow, questions=odd("question_vectors")))
