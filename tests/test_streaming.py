@@ -17,13 +17,13 @@ from askfolio.queries import indexing, retrieval, surveys
 from askfolio.settings import Chunking
 from askfolio.sources.datasets import stream_dataset
 from askfolio.sources.folders import is_ingestible
-from askfolio.sources.tables import Table
+from askfolio.sources.tables import Batch, Table
 from askfolio.sources.vector_index import VectorIndex
-from askfolio.streaming import calls, chat, documents
-from askfolio.streaming.batches import Schedule
+from askfolio.streaming import batches, calls, chat, documents
+from askfolio.streaming.batches import Ledger, Schedule
 from askfolio.streaming.surveys import LiveSummaries
 from askfolio.workspace import scratch_table_name
-from tests.compare import assert_same_frames
+from tests.compare import assert_same_frames, plan_of
 from tests.doubles import RecordingChat, RecordingParser
 
 
@@ -69,6 +69,21 @@ def feed_with_crashes(odd, deliver, monkeypatch):
     return feed
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_a_ledger_finds_repeats_by_reading_only_their_days(
+    spark, folder, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", broadcast_keys)
+    handed = []
+    handle = Ledger(Table(spark, folder), "id", "at").once(lambda rows, batch: handed.append(rows))
+    for number, ids in enumerate([[1, 1, 2, 9], [2, 3, 3], [1, 3]]):
+        rows = spark.createDataFrame([(key,) for key in ids], "id int")
+        timed = rows.withColumn("at", F.expr("make_timestamp_ntz(2025, 3, id, 23, 59, 0)"))
+        handle(timed, Batch("stream", number))
+    assert [sorted(row.id for row in rows.collect()) for rows in handed] == [[1, 2, 9], [3], []]
+    assert "PushedFilters: [In(day" in plan_of(handed[1])
+
+
 def test_files_of_finished_batches_are_not_parsed_again(spark, odd, deliver, folder, journal):
     files, parser = odd("pdf_files"), RecordingParser(journal)
     start = partial(documents.extract_arriving_files, folder=folder, parser=parser)
