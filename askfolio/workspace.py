@@ -58,7 +58,7 @@ def scratch_table_name(spark: SparkSession, purpose: str) -> str:
     return f"{database}.{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute rows once and read them back from scratch space.
 
     This keeps later actions from repeating model calls. It also gives the planner the true size
@@ -66,5 +66,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
