@@ -1,11 +1,12 @@
 """A toxicity classifier that sees through disguised spelling.
 
 Texts are first restored by :mod:`askfolio.llm.deobfuscation`, under a character model of the whole
-corpus. Each character n-gram of the restored text is then a *cue*, whose strength is how surely
-the labelled examples tie it to toxic documents. A logistic regression combines a text's strongest
-cues, so one insult counts in a long text, and a long clean text does not add up to one.
+corpus. A restored word is as strong as the labelled examples surely tie one of its cues (see
+:mod:`askfolio.llm.cues`) to toxic documents. A logistic regression combines a text's strongest
+words, so one insult counts in a long text, and a long clean text does not add up to one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,32 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.llm import deobfuscation
-from askfolio.llm.batches import count_items, portions, sorted_distinct
+from askfolio.llm.batches import batch_portions, count_items, portions
 from askfolio.llm.corpus import spread_files
-from askfolio.llm.deobfuscation import CharacterModel, from_line, text_starts, to_line
+from askfolio.llm.cues import N_FEATURES, CueTable, Words
+from askfolio.llm.deobfuscation import CharacterModel, from_line, to_line
 from askfolio.llm.examples import labelled_sample, sigmoid
 from askfolio.workspace import materialize
 
 DEFAULT_MAX_EXAMPLES = 20_000
 DEFAULT_THRESHOLD = 0.5
 
-_CUE_LENGTHS = (4, deobfuscation.GAP)
-_CUE_BITS = 21
-_N_CUES = 1 << _CUE_BITS
-# Strengths are averaged over this many neighbouring cues, about a short word.
-_POOLED_CUES = 4
-_CONFIDENCE = 2.0
-_N_FEATURES = 3
 _RIDGE = 0.1
 _NEWTON_STEPS = 40
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Broadcasts of the character model (2 MB) and cue strengths (8 MB), and the regression."""
+    """Broadcasts of the character model (2 MB) and the cue table (8 MB), and the regression."""
 
     characters: Broadcast
-    strengths: Broadcast
+    cues: Broadcast
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
@@ -48,10 +43,10 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            features = [np.zeros((0, _N_FEATURES))]
+            features = [np.zeros((0, N_FEATURES))]
             for part in portions(texts):
                 line = self.characters.value.restore(to_line(part.to_pylist()))
-                features.append(_features(line, self.strengths.value))
+                features.append(self.cues.value.features(line))
             return pa.array(sigmoid((np.concatenate(features) * self.weights).sum(axis=1)))
 
         # Marked so that the planner never copies the call into a filter.
@@ -74,29 +69,26 @@ def train_toxicity_model(
     sample = labelled_sample(docs, labels, "toxic", max_examples)
     sample = sample.select(restored_text("text", characters).alias("text"), "label")
     sample = materialize(sample, "toxicity-examples")
-
-    counts = count_items(sample, "text", _labelled_cues, 2 * _N_CUES).astype(np.float32)
-    clean, toxic = counts.reshape(2, _N_CUES)
     prior = sample.agg((F.zeroifnull(F.sum("label")) + 1) / (F.count("*") + 2)).first()[0]
+    cues, toxic, clean = _cue_counts(sample, prior)
 
-    # An example's own count is taken out of its cues, so that it looks like an unseen text.
+    # An example's own use is taken out of its cues' counts, so that it looks like an unseen text.
     without_own = context.broadcast(
-        [_strengths(clean - 1, toxic, prior), _strengths(clean, toxic - 1, prior)]
+        [CueTable(cues, toxic, clean - 1, prior), CueTable(cues, toxic - 1, clean, prior)]
     )
 
-    @F.arrow_udf("array<double>")
-    def unseen_features(texts: pa.Array, kinds: pa.Array) -> pa.Array:
-        rows = [
-            _features(to_line([text.as_py()]), without_own.value[kind.as_py()])[0]
-            for text, kind in zip(texts, kinds)
-        ]
-        return pa.array(rows, pa.list_(pa.float64()))
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in batch_portions(batches, "text"):
+            for label, table in enumerate(without_own.value):
+                texts = portion["text"].filter(portion["label"].to_numpy() == label)
+                rows = [[*row, label] for row in table.features(to_line(texts.to_pylist()))]
+                yield pa.record_batch({"example": pa.array(rows, pa.list_(pa.float64()))})
 
-    examples = sample.select(unseen_features("text", "label"), "label").collect()
+    examples = sample.mapInArrow(describe, "example array<double>").collect()
     without_own.unpersist()
-    rows = np.reshape(sorted((*row, label) for row, label in examples), (-1, _N_FEATURES + 1))
-    weights = _fit_regression(rows[:, :-1], rows[:, -1])
-    return ToxicityModel(characters, context.broadcast(_strengths(clean, toxic, prior)), weights)
+    rows = np.reshape(sorted(row.example for row in examples), (-1, N_FEATURES + 1))
+    table = context.broadcast(CueTable(cues, toxic, clean, prior))
+    return ToxicityModel(characters, table, _fit_regression(rows[:, :-1], rows[:, -1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -137,59 +129,41 @@ def restored_text(text: Column | str, characters: Broadcast) -> Column:
     return restore(text)
 
 
-def _cues(line: np.ndarray) -> list[np.ndarray]:
-    """For each cue length, the hash of the n-gram at each place. All marks count as blanks."""
-    codes = line * deobfuscation.is_alphanumeric(line)
-    n_places = len(codes) - max(_CUE_LENGTHS)
-    hashes, cues = np.ones(n_places, np.uint32), []
-    for place in range(max(_CUE_LENGTHS)):
-        hashes ^= hashes >> np.uint32(15)
-        hashes += codes[place : place + n_places]
-        hashes *= np.uint32(0x9E3779B1)
-        if place + 1 in _CUE_LENGTHS:
-            cues.append(hashes >> np.uint32(32 - _CUE_BITS))
-    return cues
-
-
-def _labelled_cues(examples: pa.RecordBatch) -> np.ndarray:
-    """Each example's distinct cues; those of toxic examples are numbered after all others."""
-    line = to_line(examples["text"].to_pylist())
-    by_text = np.split(np.stack(_cues(line), axis=1), text_starts(line)[1:])
-    offsets = examples["label"].to_numpy().astype(np.uint32) * _N_CUES
-    return np.concatenate([sorted_distinct(own.ravel()) + at for own, at in zip(by_text, offsets)])
-
-
-def _strengths(clean: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """By how much the Wilson lower bound of a cue's toxic share beats the prior, in log-odds."""
-    strengths = np.zeros(_N_CUES, np.float32)
-    seen = np.flatnonzero(toxic > 0)
-    hits, misses = toxic[seen].astype(np.float64), np.maximum(clean[seen], 0)
-    spread = _CONFIDENCE * np.sqrt(hits * misses / (hits + misses) + _CONFIDENCE**2 / 4)
-    share = (hits + _CONFIDENCE**2 / 2 - spread) / (hits + misses + _CONFIDENCE**2)
-    strengths[seen] = np.maximum(np.log(share / (1 - share)) - np.log(prior / (1 - prior)), 0)
-    return strengths
-
-
-def _features(line: np.ndarray, strengths: np.ndarray) -> np.ndarray:
-    """For each text of a line: 1, its strongest place, and its strongest run of places."""
-    places = sum(strengths.take(cues) for cues in _cues(line)) / len(_CUE_LENGTHS)
-    runs = places.copy()
-    for shift in range(1, _POOLED_CUES):
-        runs[:-shift] += places[shift:]
-    # A run that starts in the last places of one text would reach into the next.
-    starts = text_starts(line)
-    runs[np.append(starts[1:], len(runs))[:, None] - np.arange(1, _POOLED_CUES)] = 0
-    peaks = [np.maximum.reduceat(values, starts) for values in (places, runs / _POOLED_CUES)]
-    return np.stack([np.ones(len(starts)), *peaks], axis=1)
+def _cue_counts(sample: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cues that lean toxic, with their toxic and their clean uses in the sample.
+
+    Toxic uses between the same two words count once, so that the copies of one toxic document do
+    not make all its rare words look toxic.
+    """
+
+    def list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in batch_portions(batches, "text"):
+            owners, cues, contexts = Words(to_line(portion["text"].to_pylist())).first_uses()
+            is_clean = portion["label"].to_numpy()[owners] == 0
+            contexts = pa.array(contexts.view(np.int64), mask=is_clean)
+            yield pa.record_batch({"cue": cues.view(np.int64), "toxic_context": contexts})
+
+    counts = (
+        sample.mapInArrow(list_uses, "cue long, toxic_context long")
+        .groupBy("cue")
+        .agg(
+            F.count_distinct("toxic_context").alias("toxic"),
+            F.count_if(F.isnull("toxic_context")).alias("clean"),
+        )
+        .where((F.col("toxic") > 1) & (F.col("toxic") * (1 - prior) > F.col("clean") * prior))
+        .toArrow()
+    )
+    cues, toxic, clean = (column.to_numpy() for column in counts.columns)
+    return cues.view(np.uint64), toxic, clean
 
 
 def _fit_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton's method. All weights but the intercept are penalised."""
-    weights = np.zeros(_N_FEATURES)
+    weights = np.zeros(N_FEATURES)
     if labels.all() or not labels.any():
         weights[0] = np.inf if labels.any() else -np.inf
         return weights
-    penalty = np.diag([1e-6] + [_RIDGE] * (_N_FEATURES - 1))
+    penalty = np.diag([1e-6] + [_RIDGE] * (N_FEATURES - 1))
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(features @ weights)
         gradient = features.T @ (predicted - labels) + penalty @ weights
