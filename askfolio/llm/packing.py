@@ -17,7 +17,7 @@ from askfolio.llm.batches import batch_portions, utf8_values
 from askfolio.llm.corpus import spread_files
 from askfolio.llm.cutting_stock import CuttingPlan, plan_bins
 from askfolio.llm.skew import shuffle_partitions
-from askfolio.llm.tokenizing import TOKEN, Vocabulary, id_bytes
+from askfolio.llm.tokenizing import ENCODING_PORTION_BYTES, TOKEN, Vocabulary, id_bytes
 from askfolio.operators.rows import hash_fraction
 from askfolio.operators.running import with_preceding
 from askfolio.workspace import materialize
@@ -113,7 +113,7 @@ def _spans(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int)
     end, size = id_bytes(end_id), TOKEN.itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in batch_portions(batches, "text"):
+        for portion in batch_portions(batches, "text", ENCODING_PORTION_BYTES):
             encoded = [ids + end for ids in vocabulary.codec().encode(utf8_values(portion["text"]))]
             spans = [
                 (row, len(ids) // size, at // size, ids[at : at + capacity * size])

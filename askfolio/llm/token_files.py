@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from askfolio.llm import varbyte
 from askfolio.llm.batches import batch_portions, byte_lengths, count_items, utf8_values
-from askfolio.llm.tokenizing import TOKEN, Vocabulary, id_bytes
+from askfolio.llm.tokenizing import ENCODING_PORTION_BYTES, TOKEN, Vocabulary, id_bytes
 from askfolio.operators.running import with_preceding
 from askfolio.partitioning import share_out
 from askfolio.session import default_settings, ship_package
@@ -150,7 +150,7 @@ def _sorted_tokens(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> Data
     end = id_bytes(end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in batch_portions(batches, "text"):
+        for portion in batch_portions(batches, "text", ENCODING_PORTION_BYTES):
             ids = [ids + end for ids in vocabulary.codec().encode(utf8_values(portion["text"]))]
             yield pa.record_batch({"doc_id": portion["doc_id"], "ids": pa.array(ids, pa.binary())})
 

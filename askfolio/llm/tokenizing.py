@@ -4,10 +4,8 @@ Token ids travel as binary columns of little-endian unsigned 32-bit integers. Un
 column, such a value costs the JVM nothing per token, and a loader can map it without parsing.
 """
 
-import itertools
 import json
 import os
-import string
 from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -16,28 +14,14 @@ import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from askfolio.llm.word_encoder import TOKEN, WordEncoder, encode_whole, is_wordwise
 from askfolio.session import ship_package
 
-TOKEN = np.dtype("<u4")
-
-# The pre-tokenizer pattern of vocabularies with word ends. It drops white space and always cuts
-# between a letter and a punctuation mark.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": _WORD_PATTERN},
-    "behavior": "Removed",
-    "invert": True,
-}
-# Normalizers that look no further than a word.
-_WORDWISE_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_MAX_KNOWN_WORDS = 600_000
-_MAX_KNOWN_WORD_BYTES = 48
-_WORDS_PER_CALL = 4096
+# Each call passes over all known words once, so texts are best encoded in portions of this size.
+ENCODING_PORTION_BYTES = 4 << 20
+
+# The library takes about as long for one byte as that pass does for this many words.
+_KNOWN_WORDS_PER_BYTE = 16
 
 
 class Vocabulary:
@@ -53,11 +37,7 @@ class Vocabulary:
 
 
 class Codec:
-    """Encodes and decodes as the library does, with no special tokens added, cut or padding.
-
-    Where the tokenizer's own settings prove that words do not affect each other, the ids of common
-    words are remembered, which makes encoding several times faster.
-    """
+    """Encodes and decodes as the library does, with no special tokens added, cut or padding."""
 
     def __init__(self, definition: str):
         # Spark already runs one task on each core.
@@ -65,13 +45,7 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-        settings = json.loads(definition)
-        added = "".join(token["content"] for token in settings["added_tokens"])
-        self._is_wordwise = _is_wordwise(settings)
-        self._is_letter = _byte_set(set(string.ascii_letters))
-        self._is_mark = _byte_set(set(string.punctuation) - set(added))
-        self._known: dict[bytes, bytes] = {}
+        self._words = WordEncoder(self._tokenizer) if is_wordwise(json.loads(definition)) else None
 
     @property
     def n_ids(self) -> int:
@@ -79,43 +53,14 @@ class Codec:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        if not self._is_wordwise:
-            return self._encode_whole(texts)
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            # The words that were met first are, by and large, the most common ones.
-            self._known = dict(itertools.islice(self._known.items(), _MAX_KNOWN_WORDS * 3 // 4))
-        known = self._known
-
-        split = self._words(texts)
-        new = list(set(itertools.chain.from_iterable(split)).difference(known))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            words = new[first : first + _WORDS_PER_CALL]
-            known.update(zip(words, self._encode_whole(words)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > _MAX_KNOWN_WORD_BYTES:
-                del known[word]
-        return encoded
+        if self._words is None or sum(map(len, texts)) * _KNOWN_WORDS_PER_BYTE < len(self._words):
+            return encode_whole(self._tokenizer, texts)
+        return self._words.encode(texts)
 
     def decode(self, encoded: Sequence[bytes]) -> list[str]:
         ids = [np.frombuffer(value, TOKEN).tolist() for value in encoded]
         return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
 
-    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
-
-    def _words(self, texts: Sequence[bytes]) -> list[list[bytes]]:
-        """Cut at white space, and before a mark after a letter so that ``a,`` is no new word."""
-        line = np.frombuffer(b"".join(texts), np.uint8)
-        marks = np.flatnonzero(self._is_mark.take(line))
-        cuts = marks[self._is_letter[line[marks - 1]]]
-        spaced = np.insert(line, cuts, ord(" ")).tobytes()
-        bounds = np.cumsum([0, *map(len, texts)])
-        bounds += np.searchsorted(cuts, bounds)
-        return [spaced[start:end].split() for start, end in itertools.pairwise(bounds.tolist())]
-
 
 def id_bytes(token_id: int) -> bytes:
     return np.array(token_id, TOKEN).tobytes()
@@ -124,25 +69,3 @@ def id_bytes(token_id: int) -> bytes:
 @lru_cache(maxsize=1)
 def _load_codec(definition: str) -> Codec:
     return Codec(definition)
-
-
-def _byte_set(characters: set[str]) -> np.ndarray:
-    return np.array([chr(byte) in characters for byte in range(256)])
-
-
-def _is_wordwise(settings: dict) -> bool:
-    def steps(part: dict | None, plural: str) -> list[dict]:
-        return part.get(plural, [part]) if part else []
-
-    normalizers = steps(settings["normalizer"], "normalizers")
-    pre_tokenizers = steps(settings["pre_tokenizer"], "pretokenizers")
-    return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and pre_tokenizers[:1] == [_WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in pre_tokenizers[1:])
-        and not settings["model"].get("dropout")
-        and not any(
-            token["normalized"] or token["single_word"] or any(map(str.isspace, token["content"]))
-            for token in settings["added_tokens"]
-        )
-    )
