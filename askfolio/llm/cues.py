@@ -7,7 +7,7 @@ import numpy as np
 from askfolio.llm.deobfuscation import is_alphanumeric, text_starts
 from askfolio.llm.shingles import scramble
 
-N_FEATURES = 4
+N_FEATURES = 5
 
 _PREFIX_LENGTHS = (5, 7)
 _SUFFIX_LENGTH = 5
@@ -61,7 +61,10 @@ class CueTable:
         self._strengths[_slots(cues[order])] = strengths[order]
 
     def features(self, line: np.ndarray) -> np.ndarray:
-        """For each text: 1, its two greatest different word strengths, and its log length."""
+        """For each text: 1, its two greatest different word strengths, and its log length.
+
+        The greatest strength also comes squared, so that one sure word can outweigh all the rest.
+        """
         words = Words(line)
         slots = _slots(words.cues)
         is_known = self._cues.take(slots) == words.cues.astype(np.uint32)
@@ -70,7 +73,8 @@ class CueTable:
         first, second = np.zeros((2, len(words.counts)), np.float32)
         np.maximum.at(first, owners, strengths)
         np.maximum.at(second, owners, strengths * (strengths < first[owners]))
-        return np.stack([np.ones(len(first)), first, second, np.log1p(words.counts)], axis=1)
+        columns = [np.ones(len(first)), first, first**2, second, np.log1p(words.counts)]
+        return np.stack(columns, axis=1)
 
 
 def cue_strengths(hits: np.ndarray, misses: np.ndarray, prior: float) -> np.ndarray:

@@ -54,7 +54,8 @@ _COST_BITS = 24
 _LOOKALIKE_COST = 150
 _DOUBLED_COST = 500
 _STRETCHED_COST = 100
-_SPACED_COST = 50
+_SPACED_COST = 0
+_SPACED_BREAK_COST = 300
 _SPLIT_COST = 300
 NO_ARC = -1
 KEEP, DROP = 0, 3
@@ -128,7 +129,8 @@ class CharacterModel:
         readings[:, KEEP] = line[places]
         readings[:, 1:DROP] = _lookalike_table().take(line[places], axis=0, mode="clip")
         edit_costs = np.where(readings > 0, np.int16(_LOOKALIKE_COST), np.int16(NO_ARC))
-        edit_costs[:, KEEP], edit_costs[:, DROP] = 0, drop_costs[places]
+        edit_costs[:, DROP] = drop_costs[places]
+        edit_costs[:, KEEP] = _SPACED_BREAK_COST * (drop_costs[places] == _SPACED_COST)
 
         contexts = np.zeros(len(starts), np.int64)
         for back in range(ORDER - 1, 0, -1):
@@ -187,6 +189,9 @@ def _drop_costs(line: np.ndarray, symbols: np.ndarray, is_lookalike: np.ndarray)
     is_split = (widths == 1) & (symbols[before + 1] == _MARK)
     costs[before[is_split] + 1] = _SPLIT_COST
     is_spaced = is_single[:-1] & is_single[1:] & (widths <= _LONGEST_SPACING)
+    # Two single letters in a row are common in plain text; three or more are not.
+    neighbours = np.pad(is_spaced, 1)
+    is_spaced &= neighbours[:-2] | neighbours[2:]
     costs[ragged_range(before[is_spaced] + 1, widths[is_spaced])] = _SPACED_COST
 
     repeats = np.flatnonzero((line[1:] == line[:-1]) & in_word[1:]) + 1
