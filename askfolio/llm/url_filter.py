@@ -70,8 +70,11 @@ def filter_urls(
         let(urls.conventional_target(F.col("url")), urls.address).alias("usual"),
         F.monotonically_increasing_id().alias("row_no"),
     )
-    judged = located.withColumn("fit", best_rule(F.col("host"), F.col("path"), rules))
-    judged = materialize(judged, "urls")
+    # No rule fits a URL without a path, but it stands for its site's root, which one may fit.
+    host, path = F.col("host"), F.col("path")
+    paths = {"fit": path, "served": F.when(path == "", "/").otherwise(path)}
+    fits = {name: best_rule(host, own_path, rules) for name, own_path in paths.items()}
+    judged = materialize(located.withColumns(fits), "urls")
 
     edges = judged.select("node", F.explode(F.array("source", "usual")).alias("neighbour"))
     grouped = with_component(judged, connected_components(edges), "row_no")
@@ -81,8 +84,8 @@ def filter_urls(
         "component",
         "row_no",
         alias_group=(F.min, "node"),
-        blocked_by=(F.min, F.when(own_verdict == BLOCK, F.col("fit.name"))),
-        has_allow=(F.max, own_verdict.eqNullSafe(ALLOW)),
+        blocked_by=(F.min, F.when(F.col("served.verdict") == BLOCK, F.col("served.name"))),
+        has_allow=(F.max, F.col("served.verdict").eqNullSafe(ALLOW)),
     )
 
     shielded = F.col("has_allow") & F.lit(allow_shields_aliases)
