@@ -7,7 +7,8 @@ from askfolio.operators import call_log
 from askfolio.operators.rows import drop_repeats
 from askfolio.plans import calls as jobs
 from askfolio.sources.datasets import read_dataset
-from askfolio.workspace import scratch_folder, scratch_table
+from askfolio.sources.tables import scratch_table
+from askfolio.workspace import scratch_folder
 
 
 def project_answer(spark: SparkSession, data_dir: str) -> DataFrame:

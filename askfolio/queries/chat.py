@@ -7,7 +7,8 @@ from askfolio.plans import chat, learning, uploads
 from askfolio.plans.assistants import Assistant, save_run
 from askfolio.sources.datasets import read_dataset
 from askfolio.sources.run_store import RunStore
-from askfolio.workspace import scratch_folder, scratch_table, scratch_table_name
+from askfolio.sources.tables import scratch_table
+from askfolio.workspace import scratch_folder, scratch_table_name
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

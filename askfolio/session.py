@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from askfolio.sources import files
-from askfolio.workspace import scratch_folder
+from askfolio.workspace import application_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -55,7 +56,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = scratch_folder(spark, "package") + ".zip"
+        path = f"{application_folder(spark)}/package-{uuid.uuid4().hex[:12]}.zip"
         files.write_new(spark, path, content.getvalue())
         context.addPyFile(files.as_uri(spark, path))
         _shipped_to.add(context.applicationId)

@@ -26,7 +26,7 @@ class DocumentStore:
         self.table = KeyedTable(spark, folder, ["path"], _winning_versions)
 
     def load(self, documents: DataFrame) -> None:
-        """Replace the store's content."""
+        """Replace the store's content by documents with a unique ``path``."""
         self.table.overwrite(
             documents.selectExpr(*DOCUMENT_COLUMNS, "bigint(NULL) AS change_id", "false AS deleted")
         )

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,9 +31,15 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in a folder."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return [item.getPath().getName() for item in system.listStatus(location) if item.isDirectory()]
+
+
+def set_modification_time(spark: SparkSession, path: str, milliseconds: int) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, milliseconds, -1)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -49,6 +57,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder. That folder alone is removed when the block ends."""
+    path = f"{parent.rstrip('/')}/askfolio-{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, old = _locate(spark, source)

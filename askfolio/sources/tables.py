@@ -1,29 +1,30 @@
-"""Parquet tables that jobs update in place, safely and without rewriting them.
+"""Parquet tables that jobs replace, merge into or append to.
 
-Every write goes to a new folder and then publishes a small numbered file that lists the table's
-current folders. So a failed write leaves the earlier table readable, a job may read the table it
-is writing, and a replayed stream batch is recognised. Nothing is ever deleted. A table takes one
-writer at a time.
+Every write goes to a new folder, which counts only once a small marker or its final name says so.
+A failed write therefore leaves the earlier table readable, a job may read the table that it is
+writing, and a replayed stream batch is recognised. Reading is always a plain Parquet scan, and
+nothing is ever deleted.
 """
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askfolio.partitioning import fits_broadcast
 from askfolio.sources import files
+from askfolio.workspace import materialize, scratch_folder
 
-MAX_FOLDERS = 16
-LARGE_TABLE_BYTES = 256 << 20
-WRITTEN_AT = "_written_at"
+BUCKETS_SETTING = "spark.askfolio.table.buckets"
+
+_BUCKET = "key_bucket"
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
-"""Reduces the rows that share the given keys. It must be associative and keep the columns."""
+"""Reduces the rows that share the given keys. It must accept its own results as input."""
 
 
 class Batch(NamedTuple):
@@ -32,250 +33,230 @@ class Batch(NamedTuple):
     stream_id: str
     number: int
 
+    @property
+    def name(self) -> str:
+        return f"{self.stream_id}-{self.number}"
+
 
 @dataclass(frozen=True)
-class _Snapshot:
+class _Marker:
     version: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    folder_bytes: dict[str, int] = field(default_factory=dict)
+    buckets: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def is_large(self) -> bool:
-        return sum(self.folder_bytes.values()) > LARGE_TABLE_BYTES
-
 
 class Table:
-    """A table in a folder, with atomic appends and overwrites."""
+    """A table that is replaced as a whole, by one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = ()):
-        """``sort_by`` orders each file, so that filters on those columns skip most of it."""
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.sort_by = list(sort_by)
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._version_file(1))
+        return files.exists(self.spark, self._marker_file(1))
 
     def properties(self) -> dict[str, Any]:
         """The settings that were stored with the last overwrite."""
-        return self._existing_snapshot().properties
-
-    def folders(self) -> list[str]:
-        """The ``data-*`` folders in use. The table's other ones hold only earlier versions."""
-        return self._paths(self._snapshot().folder_bytes)
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether a stream batch has been written already."""
-        if batch is None:
-            return False
-        return batch.number <= self._snapshot().last_batches.get(batch.stream_id, -1)
+        return self._existing_marker().properties
 
     def read(self) -> DataFrame:
-        snapshot = self._existing_snapshot()
-        return self._scan(snapshot, snapshot.folder_bytes)
+        marker = self._existing_marker()
+        return self._scan(marker, marker.folders)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the stored columns."""
-        schema = StructType.fromJson(self._existing_snapshot().schema)
-        return self.spark.createDataFrame([], schema).limit(0)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in all of its columns.
-
-        If few are wanted, the table is not shuffled. A large one is then searched by those columns
-        first, and only the files with a match are read in full.
-        """
-        snapshot, on = self._existing_snapshot(), wanted.columns
-        rows, wanted = self._scan(snapshot, snapshot.folder_bytes), wanted.distinct()
-        if not fits_broadcast(wanted):
-            # Adaptive execution splits a very common key only if both sides are shuffled anew.
-            return rows.join(wanted.hint("rebalance"), on, "left_semi")
-        wanted = F.broadcast(wanted)
-        if snapshot.is_large:
-            matches = rows.select(*on, "_metadata.file_name").join(wanted, on, "left_semi")
-            names = [row.file_name for row in matches.select("file_name").distinct().collect()]
-            rows = rows.where(F.col("_metadata.file_name").isin(names))
-        return rows.join(wanted, on, "left_semi")
+        return self._scan(self._existing_marker(), [])
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
-        written = self._write(rows)
-        self._publish(
-            replace(
-                self._snapshot(),
-                schema=rows.schema.jsonValue(),
-                folder_bytes=written,
-                properties=dict(properties or {}),
-            )
-        )
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. A stream batch that the table holds already is ignored."""
-        if self.holds(batch):
-            return
-        self._compact_recent()
-        rows = self._conform(rows)
-        written = self._write(rows)
-        snapshot = self._snapshot()
-        self._publish(
-            replace(
-                snapshot,
-                schema=rows.schema.jsonValue(),
-                folder_bytes=snapshot.folder_bytes | written,
-                last_batches=snapshot.last_batches | dict([batch] if batch else []),
-            )
-        )
-
-    def append_missing(
-        self, rows: DataFrame, keys: Sequence[str], among: Column | str = "true"
-    ) -> None:
-        """Add only the rows whose keys the table lacks, so that a repeated load adds nothing.
+        self._commit(rows, replace(self._marker(), folders={}, properties=dict(properties or {})))
 
-        ``among`` narrows the stored rows to check, where the caller knows which can clash.
-        """
-        if self.exists():
-            stored = self.read().where(among).select(*keys)
-            rows = rows.join(stored, list(keys), "left_anti")
-        self.append(rows)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which is the quickest to read."""
-        self._fold_from(self._existing_snapshot(), 0)
+    def _commit(self, rows: DataFrame, marker: _Marker) -> None:
+        """Write rows, and then a marker that adds their folders to those of the given one."""
+        written = self._write(rows, f"data-{uuid.uuid4().hex}", marker)
+        following = replace(written, version=marker.version + 1, schema=rows.schema.jsonValue())
+        files.write_json(self.spark, self._marker_file(following.version), asdict(following))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        snapshot = self._snapshot()
-        if not snapshot.version:
-            return rows
-        stored = StructType.fromJson(snapshot.schema)
-        if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
-            raise ValueError(
-                f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}"
-            )
-        return rows.select(*stored.names)
-
-    def _compact_recent(self) -> None:
-        """Fold recent folders into one, leaving alone those that outweigh all later ones."""
-        snapshot = self._snapshot()
-        sizes = list(snapshot.folder_bytes.values())
-        if len(sizes) >= MAX_FOLDERS:
-            first = 0
-            while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
-                first += 1
-            self._fold_from(snapshot, first)
-
-    def _fold_from(self, snapshot: _Snapshot, first: int) -> None:
-        folders = list(snapshot.folder_bytes.items())
-        rows = self._scan(snapshot, dict(folders[first:]))
-        folded = self._write(self._fold(rows))
-        self._publish(replace(snapshot, folder_bytes=dict(folders[:first]) | folded))
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        name = f"data-{uuid.uuid4().hex}"
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
-        rows.write.parquet(f"{self.path}/{name}")
-        return {name: files.total_bytes(self.spark, f"{self.path}/{name}")}
+    def _write(self, rows: DataFrame, folder: str, marker: _Marker) -> _Marker:
+        rows.write.parquet(f"{self.path}/{folder}")
+        return replace(marker, folders={"": folder})
 
-    def _scan(self, snapshot: _Snapshot, names: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
-        return reader.parquet(*self._paths(names))
+    def _scan(self, marker: _Marker, partitions: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(marker.schema)
+        paths = [f"{self.path}/{marker.folders[name]}/{name}" for name in partitions]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _paths(self, names: Iterable[str]) -> list[str]:
-        return [f"{self.path}/{name}" for name in names]
+    def _marker_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
 
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:010d}.json"
-
-    def _publish(self, changed: _Snapshot) -> None:
-        following = replace(changed, version=changed.version + 1)
-        files.write_json(self.spark, self._version_file(following.version), asdict(following))
-
-    def _snapshot(self) -> _Snapshot:
+    def _marker(self) -> _Marker:
         # Versions are consecutive, so the last one is found without listing them all.
         version, step = 0, 1
         while step:
-            if files.exists(self.spark, self._version_file(version + step)):
+            if files.exists(self.spark, self._marker_file(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
         if not version:
-            return _Snapshot()
-        return _Snapshot(**files.read_json(self.spark, self._version_file(version)))
+            return _Marker()
+        return _Marker(**files.read_json(self.spark, self._marker_file(version)))
 
-    def _existing_snapshot(self) -> _Snapshot:
-        snapshot = self._snapshot()
-        if not snapshot.version:
+    def _existing_marker(self) -> _Marker:
+        marker = self._marker()
+        if not marker.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return snapshot
-
-
-def last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The merge rule of a plain upsert: a write replaces all earlier rows of its keys."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(WRITTEN_AT))
-    return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
-
-
-def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The merge rule of running totals: all other columns are summed."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*sums)
+        return marker
 
 
 class KeyedTable(Table):
-    """A table whose rows are merged by keys that are never null.
+    """A table partitioned by a hash of its keys. A merge rewrites only the buckets it touches.
 
-    A merge writes only the changed rows. ``rule`` settles them against the stored ones when the
-    table is read or compacted, so the cost of a merge does not grow with the table.
+    It has as many buckets as ``spark.askfolio.table.buckets`` says when it is first filled or is
+    overwritten, by default one for each core of the cluster.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], rule: MergeRule = last_written
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        rule: MergeRule | None = None,
+        bucket_by: Sequence[str] | None = None,
     ):
+        """Without a ``rule``, merged rows replace all stored rows with their keys.
+
+        ``bucket_by`` names those of the keys by which rows are looked up, if not all.
+        """
         super().__init__(spark, path)
         self.keys = list(keys)
         self.rule = rule
+        self.bucket_by = list(bucket_by or keys)
 
-    def read(self) -> DataFrame:
-        snapshot = self._existing_snapshot()
-        rows = self._scan(snapshot, snapshot.folder_bytes)
-        if len(snapshot.folder_bytes) > 1:
-            rows = self._fold_contested(rows) if snapshot.is_large else self._fold(rows)
-        return rows.drop(WRITTEN_AT)
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether a stream batch has been merged already."""
+        return bool(batch) and batch.number <= self._marker().last_batches.get(batch.stream_id, -1)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for some or all of the key columns."""
-        # A join on only some of the keys may leave very many rows in one partition.
-        found = super().lookup(wanted).repartition(*self.keys)
-        return self._fold(found).drop(WRITTEN_AT)
+    def buckets_of(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the buckets that the ``bucket_by`` columns of ``wanted`` fall into."""
+        marker = self._existing_marker()
+        return self._scan(marker, self._touched(wanted, marker))
 
-    def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
-        super().overwrite(self._prepare(rows), properties)
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in all of its columns."""
+        return self.buckets_of(wanted).join(_distinct(wanted), wanted.columns, "left_semi")
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or update rows. A stream batch that the table holds already is ignored."""
-        super().append(self._prepare(rows), batch)
-
-    append = merge
-
-    def _prepare(self, rows: DataFrame) -> DataFrame:
-        if self.rule is last_written:
-            return rows.withColumn(WRITTEN_AT, F.lit(self._snapshot().version).cast("long"))
-        return self._fold(rows)
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return self.rule(rows, self.keys)
-
-    def _fold_contested(self, rows: DataFrame) -> DataFrame:
-        """Shuffle only the rows whose key occurs in several files, if those keys are few."""
-        file = F.xxhash64("_metadata.file_name")
-        occurrences = rows.groupBy(*self.keys).agg((F.min(file) != F.max(file)).alias("_several"))
-        contested = occurrences.where("_several").drop("_several")
-        if not fits_broadcast(contested):
-            return self._fold(rows)
-        settled = rows.join(F.broadcast(contested), self.keys, "left_anti")
-        folded = self._fold(rows.join(F.broadcast(contested), self.keys, "left_semi"))
-        return settled.unionByName(folded).select(*rows.columns)
+        if self.holds(batch):
+            return
+        marker, touched = self._marker(), []
+        if self.rule:
+            rows = self.rule(rows, self.keys)
+        if marker.version:
+            rows = materialize(_conformed(rows, marker.schema, self.path), "changes")
+            touched = self._touched(rows, marker)
+            rows = self._merged(self._scan(marker, touched), rows).select(*rows.columns)
+        untouched = {name: marker.folders[name] for name in marker.folders.keys() - set(touched)}
+        last_batches = marker.last_batches | dict([batch] if batch else [])
+        self._commit(rows, replace(marker, folders=untouched, last_batches=last_batches))
+
+    def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
+        """Replace the content by rows as they are, without applying the rule to them."""
+        emptied = replace(self._marker(), buckets=0, folders={}, properties=dict(properties or {}))
+        self._commit(rows, emptied)
+
+    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        if self.rule:
+            return self.rule(stored.unionByName(rows), self.keys)
+        replaced = _distinct(rows.select(F.struct(*self.keys).alias("_key")))
+        kept = stored.join(replaced, F.struct(*self.keys) == F.col("_key"), "left_anti")
+        return kept.unionByName(rows)
+
+    def _write(self, rows: DataFrame, folder: str, marker: _Marker) -> _Marker:
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = marker.buckets or int(self.spark.conf.get(BUCKETS_SETTING, None) or cores)
+        placed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)))
+        placed.hint("rebalance", _BUCKET).write.parquet(f"{self.path}/{folder}", None, _BUCKET)
+        written = dict.fromkeys(files.subfolders(self.spark, f"{self.path}/{folder}"), folder)
+        return replace(marker, buckets=buckets, folders=marker.folders | written)
+
+    def _touched(self, rows: DataFrame, marker: _Marker) -> list[str]:
+        schema = StructType.fromJson(marker.schema)
+        key = F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in self.bucket_by))
+        numbers = rows.agg(F.collect_set(F.pmod(key, F.lit(marker.buckets)))).first()[0]
+        return sorted(marker.folders.keys() & {f"{_BUCKET}={number}" for number in numbers})
+
+
+class Log:
+    """An append-only table. Each append is a folder of its own, so writers need not take turns."""
+
+    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = ()):
+        """``sort_by`` orders each file, so that filters on those columns skip most of it."""
+        self.spark = spark
+        self.path = path
+        self.sort_by = list(sort_by)
+        self._schema_file = f"{path}/schema.json"
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self._schema_file)
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether a stream batch has been appended already."""
+        return bool(batch) and files.exists(self.spark, f"{self.path}/rows/{batch.name}")
+
+    def read(self) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        schema = StructType.fromJson(files.read_json(self.spark, self._schema_file))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/rows", recursiveFileLookup=True)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows. A stream batch that the table holds already is ignored."""
+        if self.holds(batch):
+            return
+        if self.exists():
+            rows = _conformed(rows, files.read_json(self.spark, self._schema_file), self.path)
+        else:
+            files.make_folder(self.spark, f"{self.path}/rows")
+            with suppress(FileExistsError):
+                files.write_json(self.spark, self._schema_file, rows.schema.jsonValue())
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        name = uuid.uuid4().hex
+        draft = f"{self.path}/drafts/{name}"
+        rows.write.parquet(draft)
+        files.rename(self.spark, draft, f"{self.path}/rows/{batch.name if batch else name}")
+
+    def missing(
+        self, rows: DataFrame, keys: Sequence[str], among: Column | str = "true"
+    ) -> DataFrame:
+        """The rows whose keys are not yet those of a stored row that meets ``among``."""
+        if not self.exists():
+            return rows
+        return rows.join(self.read().where(among).select(*keys), list(keys), "left_anti")
+
+
+def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merge rule of running totals: all other columns are summed."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def scratch_table(spark: SparkSession, purpose: str) -> Table:
+    return Table(spark, scratch_folder(spark, purpose))
+
+
+def _distinct(keys: DataFrame) -> DataFrame:
+    """Adaptive execution splits a very common key only if both sides are shuffled anew."""
+    return keys.distinct().hint("rebalance")
+
+
+def _conformed(rows: DataFrame, schema: dict[str, Any], path: str) -> DataFrame:
+    stored = StructType.fromJson(schema)
+    if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
+        raise ValueError(f"{path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+    return rows.select(*stored.names)

@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askfolio.functions.citations import top_folder
 from askfolio.functions.vectors import is_usable, squared_norm, vector_status
 from askfolio.settings import Chunking
 from askfolio.sources.tables import Batch, KeyedTable
@@ -15,7 +16,7 @@ class IndexMismatch(ValueError):
 
 
 class VectorIndex:
-    """Passages with ``path``, ``chunk_no``, ``embedding`` and any metadata, kept by document."""
+    """Passages with ``path``, ``chunk_no``, ``embedding`` and any metadata, kept by collection."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -27,7 +28,7 @@ class VectorIndex:
 
     @staticmethod
     def _table(spark: SparkSession, folder: str) -> KeyedTable:
-        return KeyedTable(spark, folder, ["path"])
+        return KeyedTable(spark, folder, ["collection", "path"], bucket_by=["collection"])
 
     @classmethod
     def exists(cls, spark: SparkSession, folder: str) -> bool:
@@ -44,14 +45,17 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Replace the folder's passages and the record of how they were made, in one step.
 
-        Leave ``chunking`` out for passages that were embedded elsewhere.
+        Leave ``chunking`` out for passages that were embedded elsewhere. The ``collection``
+        defaults to the top folder of the path, and ``change_id``, which a refresh sets, to null.
         """
         manifest = {
             "model": model,
             "dimension": dimension,
             "chunking": asdict(chunking) if chunking else None,
         }
-        cls._table(passages.sparkSession, folder).overwrite(passages, manifest)
+        defaults = {"collection": top_folder(F.col("path")), "change_id": F.lit(None).cast("long")}
+        lacking = {name: value for name, value in defaults.items() if name not in passages.columns}
+        cls._table(passages.sparkSession, folder).overwrite(passages.withColumns(lacking), manifest)
         return cls(passages.sparkSession, folder)
 
     @classmethod
@@ -68,16 +72,18 @@ class VectorIndex:
                 f"not by {model} in {dimension}"
             )
 
-    def passages(self) -> DataFrame:
-        # A row without a chunk number only records that its document has no chunks any more.
-        return self.table.read().where("chunk_no IS NOT NULL")
+    def passages(self, collections: DataFrame | None = None) -> DataFrame:
+        """All passages, or those stored with the values of a ``collection`` column."""
+        rows = self.table.read() if collections is None else self.table.buckets_of(collections)
+        # A row without a chunk number only records which version its document has.
+        return rows.where("chunk_no IS NOT NULL")
 
-    def searchable(self) -> DataFrame:
-        """The passages whose vectors are usable."""
+    def searchable(self, collections: DataFrame | None = None) -> DataFrame:
+        """Those of the :meth:`passages` whose vectors are usable."""
         if self.chunking:
             # Made from documents by this library, which checks each vector as it is embedded.
-            return self.passages()
-        return self.passages().where(is_usable(F.col("embedding"), self.dimension))
+            return self.passages(collections)
+        return self.passages(collections).where(is_usable(F.col("embedding"), self.dimension))
 
     def checked(self) -> DataFrame:
         """All passages with the ``status`` and, if that is ``ok``, the ``squared_norm``."""
@@ -96,6 +102,9 @@ class VectorIndex:
         The index keeps its columns: metadata that the passages lack is null.
         """
         rows = stored = self.table.no_rows()
-        for part in (passages, documents):
+        # A document may have changed its collection, so its earlier place is replaced as well.
+        places = self.table.read().select("collection", "path")
+        earlier = places.join(documents.select("path"), "path", "left_semi").distinct()
+        for part in (passages, documents, earlier):
             rows = rows.unionByName(part, allowMissingColumns=True)
         self.table.merge(rows.select(*stored.columns), batch)

@@ -8,11 +8,13 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from askfolio.sources.tables import Batch, Table
+from askfolio.sources import files
+from askfolio.sources.tables import Batch
+from askfolio.workspace import materialize, scratch_scope
 
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -36,11 +38,15 @@ class Schedule:
 
 
 def for_each_batch(stream: DataFrame, schedule: Schedule, handle: Handler) -> StreamingQuery:
-    """Start a stream that calls ``handle`` with each batch and its name."""
+    """Start a stream that calls ``handle`` with each batch and its name.
+
+    Scratch data that the handler makes is removed after each batch.
+    """
     stream_id: Future[str] = Future()
 
     def named(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(stream_id.result(), number))
+        with scratch_scope(stream.sparkSession):
+            handle(rows, Batch(stream_id.result(), number))
 
     query = schedule.writer(stream).foreachBatch(named).start()
     stream_id.set_result(str(query.id))
@@ -48,37 +54,44 @@ def for_each_batch(stream: DataFrame, schedule: Schedule, handle: Handler) -> St
 
 
 class Ledger:
-    """The numeric keys of the rows that have reached a table, kept beside it by day.
+    """The numeric keys of the rows that have reached a table, as Parquet partitioned by day.
 
     Copies of a row have the same ``time``, so a batch is checked only against the days that it has
     rows from, however long the stream has been running.
     """
 
-    def __init__(self, beside: Table, key: str, time: str):
-        self.entries = Table(beside.spark, f"{beside.path}/ledger", sort_by=["day"])
+    def __init__(self, spark: SparkSession, folder: str, key: str, time: str):
+        self.spark = spark
+        self.folder = folder
         self.key = key
-        self.time = time
+        self.day = F.col(time).cast("date")
 
     def once(self, handle: Handler) -> Handler:
-        """Wrap a handler so that it gets each row only when it first arrives."""
+        """Wrap a handler so that it gets each row only when it first arrives, already stored."""
 
         def handle_first_arrivals(rows: DataFrame, batch: Batch) -> None:
-            # Keys are entered last, so a batch that failed before that finds the same rows new.
-            if self.entries.holds(batch):
-                return
-            arrived = rows.select(self.key, F.col(self.time).cast("date").alias("day"))
-            fresh = rows.distinct()
-            if self.entries.exists():
-                fresh = fresh.join(self._entered_before(arrived), self.key, "left_anti")
+            fresh = self._first_arrivals(rows, batch)
             handle(fresh, batch)
-            self.entries.append(arrived, batch)
+            entries = fresh.select(
+                F.col(self.key).cast("long"), self.day.alias("day"), F.lit(batch.name).alias("batch")
+            )
+            entries.hint("rebalance", "day").write.parquet(self.folder, "append", "day")
 
         return handle_first_arrivals
 
-    def _entered_before(self, arrived: DataFrame) -> DataFrame:
-        count, days = arrived.agg(F.count("*"), F.collect_set("day")).first()
-        entered = self.entries.read().where(F.col("day").isin(days)).select(self.key)
-        if count > MAX_BROADCAST_KEYS:
-            return entered.distinct()
-        # The repeats are no more than the batch, so the ledger needs no shuffle.
-        return F.broadcast(entered.join(F.broadcast(arrived), self.key, "left_semi").distinct())
+    def _first_arrivals(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        rows = materialize(rows.distinct(), "arrivals")
+        if not files.exists(self.spark, self.folder):
+            return rows
+        count, days = rows.agg(F.count("*"), F.collect_set(self.day.cast("string"))).first()
+        folders = [f"{self.folder}/day={day}" for day in days]
+        if not (folders := [folder for folder in folders if files.exists(self.spark, folder)]):
+            return rows
+        # A batch that is replayed may have entered its own keys already.
+        entered = self.spark.read.schema(f"{self.key} long, batch string").parquet(*folders)
+        repeats = entered.where(F.col("batch") != batch.name).select(self.key)
+        if count <= MAX_BROADCAST_KEYS:
+            # The repeats are no more than the batch, so the ledger needs no shuffle.
+            arrived = F.broadcast(rows.select(self.key))
+            repeats = F.broadcast(repeats.join(arrived, self.key, "left_semi"))
+        return materialize(rows.join(repeats, self.key, "left_anti"), "first-arrivals")

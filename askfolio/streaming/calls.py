@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askfolio.operators.call_log import outcome_rows, to_traces
 from askfolio.operators.run_analysis import add_run_totals, run_totals, with_run_rates
-from askfolio.sources.tables import Batch, KeyedTable, Table
+from askfolio.sources.tables import Batch, KeyedTable, Log
 from askfolio.streaming.batches import Ledger, Schedule, for_each_batch
 
 
@@ -13,8 +13,8 @@ class TraceLog:
     """Every call once, with its full context. Files are sorted so that one run reads quickly."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, sort_by=["run_id"])
-        self.ledger = Ledger(self.table, "call_id", "called_at")
+        self.table = Log(spark, folder, sort_by=["run_id"])
+        self.ledger = Ledger(spark, f"{folder}/ledger", "call_id", "called_at")
 
     def follow(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
         return for_each_batch(to_traces(calls), schedule, self.ledger.once(self.table.append))
@@ -28,7 +28,7 @@ class RunScoreboard:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, ["run_id"], add_run_totals)
-        self.ledger = Ledger(self.table, "call_id", "called_at")
+        self.ledger = Ledger(spark, f"{folder}/ledger", "call_id", "called_at")
 
     def follow(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
         @self.ledger.once

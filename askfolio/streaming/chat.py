@@ -14,10 +14,12 @@ from askfolio.operators.feedback import (
     hourly_activity,
 )
 from askfolio.plans.assistants import Assistant
-from askfolio.sources.tables import Batch, KeyedTable, Table, added_up
+from askfolio.sources.tables import Batch, KeyedTable, Log, added_up
 from askfolio.streaming.batches import Ledger, Schedule, for_each_batch
 from askfolio.workspace import materialize
 
+_TURN_COLUMNS = ("event_id", "session_id", "collection", "event_time", "user_message")
+
 
 class SessionHistories:
     """The ``history`` that each chat session shows now, and its ``last_event_time``."""
@@ -37,11 +39,15 @@ class SessionHistories:
 
 
 class ChatAnswers:
-    """One stored answer per turn, drawn from the documents of the turn's app."""
+    """One stored answer per turn, drawn from the documents of the turn's app.
+
+    A batch reads only the part of the index that holds the collections of its turns.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder)
-        self.ledger = Ledger(self.table, "event_id", "event_time")
+        self.table = Log(spark, folder)
+        self.resent = Log(spark, f"{folder}/resent")
+        self.ledger = Ledger(spark, f"{folder}/ledger", "event_id", "event_time")
 
     def follow(
         self,
@@ -51,33 +57,43 @@ class ChatAnswers:
         cite: Citation = named_sources,
     ) -> StreamingQuery:
         @self.ledger.once
-        def handle(rows: DataFrame, batch: Batch) -> None:
+        def handle(turns: DataFrame, batch: Batch) -> None:
             if not self.table.holds(batch):
-                self.table.append(assistant.answer_turns(materialize(rows, "turns"), cite), batch)
+                self.table.append(assistant.answer_turns(turns, cite), batch)
 
-        turns = events.where(IS_TURN).select(
-            "event_id", "session_id", "collection", "event_time", "user_message"
-        )
-        return for_each_batch(turns, schedule, handle)
+        return for_each_batch(events.where(IS_TURN).select(*_TURN_COLUMNS), schedule, handle)
+
+    def resend_failed(self, assistant: Assistant, cite: Citation = named_sources) -> None:
+        """Put the turns whose model calls have failed so far to the model again."""
+        if self.table.exists() and not self._failed().isEmpty():
+            turns = materialize(self._failed().select(*_TURN_COLUMNS), "turns")
+            self.resent.append(assistant.answer_turns(turns, cite).where("error IS NULL"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        if not self.resent.exists():
+            return self.table.read()
+        answered = self.table.read().where("error IS NULL").unionByName(self.resent.read())
+        return answered.unionByName(self._failed())
+
+    def _failed(self) -> DataFrame:
+        return self.resent.missing(self.table.read().where("error IS NOT NULL"), ["event_id"])
 
 
 class Verdicts:
     """Each voter's current verdict on each answer, whether the vote or the message comes first.
 
-    Messages and votes are filed under the message they concern. A batch recounts only the
-    messages that it touches.
+    Messages and votes are filed under the message they concern. A batch reads and recounts only
+    the buckets and messages that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.filed = Table(spark, f"{folder}/events")
+        filed_by = ["concerns", "event_id"]
+        self.filed = KeyedTable(spark, f"{folder}/events", filed_by, bucket_by=["concerns"])
         self.table = KeyedTable(spark, f"{folder}/verdicts", ["message_id", "user_name"])
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         def handle(rows: DataFrame, batch: Batch) -> None:
-            self.filed.append(rows, batch)
+            self.filed.merge(rows.distinct(), batch)
             touched = self.filed.lookup(rows.select("concerns"))
             self.table.merge(current_verdicts(touched), batch)
 
@@ -95,7 +111,7 @@ class HourlyActivity:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, folder, ["collection", "hour_start"], added_up)
-        self.ledger = Ledger(self.table, "event_id", "event_time")
+        self.ledger = Ledger(spark, f"{folder}/ledger", "event_id", "event_time")
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         @self.ledger.once

@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from askfolio.functions.vectors import is_usable
 from askfolio.models.base import Embedder
+from askfolio.operators.blocks import ranked
+from askfolio.operators.chunking import to_documents
 from askfolio.operators.distances import VECTOR, Match
 from askfolio.operators.extraction import extract_text
-from askfolio.operators.search import nearest, ranked
+from askfolio.operators.search import nearest
 from askfolio.plans.indexing import build_index, embedded_chunks
 from askfolio.settings import Chunking
 from askfolio.sources.documents import DocumentStore
 from askfolio.sources.folders import is_hidden
 from askfolio.sources.pdf import PdfParser, parse_text_export
-from askfolio.sources.tables import Batch, KeyedTable, Table
+from askfolio.sources.tables import Batch, KeyedTable, Log
 from askfolio.sources.vector_index import VectorIndex
 from askfolio.streaming.batches import Schedule, for_each_batch
 from askfolio.workspace import materialize
@@ -41,7 +43,7 @@ def index_arriving_files(
     files: DataFrame,
     schedule: Schedule,
     folder: str,
-    unreadable: Table,
+    unreadable: Log,
     embedder: Embedder,
     chunking: Chunking = Chunking(),
     parser: PdfParser = parse_text_export,
@@ -61,7 +63,7 @@ def index_arriving_files(
             build_index(documents.limit(0), folder, embedder, chunking)
         index = VectorIndex.open(spark, folder, embedder.name, embedder.dimension)
         chunks = embedded_chunks(documents, embedder, index.chunking or chunking)
-        index.replace_documents(documents.select("path"), chunks, batch)
+        index.replace_documents(to_documents(documents).select("collection", "path"), chunks, batch)
         unreadable.append(parsed.select("path", "reason", "parse_error").dropna(), batch)
 
     path = F.col("path")

@@ -41,6 +41,8 @@ class LiveSummaries:
         max_chars: int = MAX_PROMPT_CHARS,
     ) -> StreamingQuery:
         def handle(rows: DataFrame, batch: Batch) -> None:
+            if self.table.holds(batch):
+                return
             self._record(rows, batch)
             summaries = summarize_prompts(self._touched_prompts(rows, max_chars), chat, settings)
             self.table.merge(summaries.drop("prompt", "message"), batch)

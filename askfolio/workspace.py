@@ -8,16 +8,19 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from askfolio.sources import files
-from askfolio.sources.tables import Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-def _application_root(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     with _roots_lock:
@@ -41,17 +45,24 @@ def _application_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_application_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path that lasts as long as the :func:`scratch_scope`, or else the application."""
+    return f"{_scope.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_table(spark: SparkSession, purpose: str) -> Table:
-    return Table(spark, scratch_folder(spark, purpose))
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data that this thread makes within a block when the block ends."""
+    with files.temporary_folder(spark, application_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def scratch_table_name(spark: SparkSession, purpose: str) -> str:
     """An unused catalog table name whose files go to the application's scratch space."""
-    root = _application_root(spark)
+    root = application_folder(spark)
     database = root.rpartition("/")[2].replace("-", "_")
     location = f"{root}/tables".replace("'", r"\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")

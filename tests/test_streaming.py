@@ -1,6 +1,8 @@
 """Streams must end where the batch jobs do, through restarts, replays and half-done batches."""
 
+from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,14 +17,15 @@ from askfolio.plans.chat import append_feedback
 from askfolio.plans.indexing import build_index, embedded_chunks
 from askfolio.queries import indexing, retrieval, surveys
 from askfolio.settings import Chunking
+from askfolio.sources import files
 from askfolio.sources.datasets import stream_dataset
 from askfolio.sources.folders import is_ingestible
-from askfolio.sources.tables import Batch, Table
+from askfolio.sources.tables import Batch, Log
 from askfolio.sources.vector_index import VectorIndex
 from askfolio.streaming import batches, calls, chat, documents
 from askfolio.streaming.batches import Ledger, Schedule
 from askfolio.streaming.surveys import LiveSummaries
-from askfolio.workspace import scratch_table_name
+from askfolio.workspace import application_folder, scratch_table_name
 from tests.compare import assert_same_frames, plan_of
 from tests.doubles import RecordingChat, RecordingParser
 
@@ -43,15 +46,16 @@ def deliver(spark, tmp_path):
 @pytest.fixture
 def feed_with_crashes(odd, deliver, monkeypatch):
     """Feeds a table in two parts, and kills and restarts the job after each write to a table."""
-    publish = Table._publish
+    rename = files.rename
 
-    def publish_and_crash(table, snapshot):
-        publish(table, snapshot)
-        raise OSError("made-up crash")
+    def commit_and_crash(spark, source, target):
+        rename(spark, source, target)
+        if "/_commits/" in target or "/rows/" in target:
+            raise OSError("made-up crash")
 
     def feed(name, start):
         with monkeypatch.context() as patch:
-            patch.setattr(Table, "_publish", publish_and_crash)
+            patch.setattr(files, "rename", commit_and_crash)
             for part in range(2):
                 rows = odd(name).where(F.col("_metadata.row_index") % 2 == part)
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -75,22 +79,29 @@ def test_a_ledger_finds_repeats_by_reading_only_their_days(
 ):
     monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", broadcast_keys)
     handed = []
-    handle = Ledger(Table(spark, folder), "id", "at").once(lambda rows, batch: handed.append(rows))
-    for number, ids in enumerate([[1, 1, 2, 9], [2, 3, 3], [1, 3]]):
+    handle = Ledger(spark, folder, "id", "at").once(lambda rows, batch: handed.append(rows))
+
+    def arrive(number, *ids):
         rows = spark.createDataFrame([(key,) for key in ids], "id int")
         timed = rows.withColumn("at", F.expr("make_timestamp_ntz(2025, 3, id, 23, 59, 0)"))
         handle(timed, Batch("stream", number))
-    assert [sorted(row.id for row in rows.collect()) for rows in handed] == [[1, 2, 9], [3], []]
-    assert "PushedFilters: [In(day" in plan_of(handed[1])
+        return sorted(row.id for row in handed[-1].collect())
+
+    assert arrive(0, 1, 1, 2, 9) == [1, 2, 9]
+    # Reading the day that no later batch has would fail.
+    Path(folder, "day=2025-03-09", "broken.parquet").write_text("not Parquet")
+    assert arrive(1, 2, 3, 3) == arrive(1, 2, 3, 3) == [3]
+    assert arrive(2, 1, 3) == []
+    assert spark.read.parquet(f"{folder}/day=2025-03-02").count() == 1
 
 
 def test_files_of_finished_batches_are_not_parsed_again(spark, odd, deliver, folder, journal):
-    files, parser = odd("pdf_files"), RecordingParser(journal)
+    raw, parser = odd("pdf_files"), RecordingParser(journal)
     start = partial(documents.extract_arriving_files, folder=folder, parser=parser)
-    for rows in (files.where("path < 'b'"), files.where("path >= 'b'"), None):
+    for rows in (raw.where("path < 'b'"), raw.where("path >= 'b'"), None):
         deliver("pdf_files", rows, start)
-    assert len(journal) == files.count()
-    assert_same_frames(spark.read.parquet(folder), extract_text(files).drop("content"))
+    assert len(journal) == raw.count()
+    assert_same_frames(spark.read.parquet(folder), extract_text(raw).drop("content"))
 
 
 def test_document_changes(spark, odd_dir, feed_with_crashes):
@@ -100,7 +111,7 @@ def test_document_changes(spark, odd_dir, feed_with_crashes):
 
 
 def test_index_of_arriving_files(spark, odd, folder, feed_with_crashes):
-    unreadable, embedder = Table(spark, f"{folder}-unreadable"), HashingEmbedder()
+    unreadable, embedder = Log(spark, f"{folder}-unreadable"), HashingEmbedder()
     targets = {"folder": folder, "unreadable": unreadable, "embedder": embedder}
     feed_with_crashes("pdf_files", partial(documents.index_arriving_files, **targets))
     counted = odd("pdf_files").where(is_ingestible(F.col("path"), F.col("content")))
@@ -110,7 +121,7 @@ def test_index_of_arriving_files(spark, odd, folder, feed_with_crashes):
 
 
 def test_arriving_files_join_an_existing_index_on_its_terms(spark, odd, folder, deliver):
-    embedder, unreadable = HashingEmbedder(), Table(spark, f"{folder}-unreadable")
+    embedder, unreadable = HashingEmbedder(), Log(spark, f"{folder}-unreadable")
     index = build_index(odd("policy_documents"), folder, embedder, Chunking(100, 0))
     earlier = index.passages()
     targets = {"folder": folder, "unreadable": unreadable, "embedder": embedder}
@@ -153,6 +164,25 @@ def test_chat_answers(spark, odd, folder, feed_with_crashes):
     assert_same_frames(answers.read(), expected)
 
 
+def test_failed_answers_are_resent_and_scratch_is_cleared(spark, odd, folder, deliver, journal):
+    assistant = Assistant.build(odd("policy_documents"), f"{folder}-index")
+    failing = replace(assistant, chat=RecordingChat(journal, fails_on="Leave?"))
+    answers = chat.ChatAnswers(spark, folder)
+    before = files.subfolders(spark, application_folder(spark))
+    deliver("chat_events", odd("chat_events"), partial(answers.follow, assistant=failing))
+    assert sorted(files.subfolders(spark, application_folder(spark))) == sorted(before)
+    assert not answers.read().where("error IS NOT NULL").isEmpty()
+
+    for model in (failing, assistant):
+        answers.resend_failed(model)
+    sent = len(journal)
+    answers.resend_failed(failing)
+    assert len(journal) == sent
+    turns = odd("chat_events").where(conversations.IS_TURN).distinct()
+    expected = assistant.answer_turns(turns, named_sources).select("event_id", "answer", "error")
+    assert_same_frames(answers.read(), expected)
+
+
 def test_verdicts(spark, odd, folder, feed_with_crashes):
     verdicts = chat.Verdicts(spark, folder)
     feed_with_crashes("chat_events", verdicts.follow)
@@ -182,4 +212,4 @@ def test_feedback_of_later_sessions_is_added_to_the_earlier_rows(spark, odd):
     table, events = scratch_table_name(spark, "feedback"), odd("chat_events")
     append_feedback(events.where("session_id = 0"), table)
     append_feedback(events.where("session_id != 0"), table)
-    assert_same_frames(spark.table(table), feedback.feedback_rows(events))
+    assert_same_frames(spark.table(table), feedback.vote_rows(feedback.logged_votes(events)))

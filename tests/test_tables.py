@@ -1,10 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from askfolio import partitioning
-from askfolio.sources import tables
-from askfolio.sources.tables import Batch, KeyedTable, Table, added_up
+from askfolio.sources.tables import BUCKETS_SETTING, Batch, KeyedTable, Log, Table, added_up
 from tests.compare import plan_of
 
 
@@ -16,18 +16,15 @@ def content(rows):
     return sorted(map(tuple, rows.select("key", "value").collect()))
 
 
-@pytest.fixture(params=["small", "large", "large without broadcasts"])
-def any_size(request, monkeypatch):
-    if request.param != "small":
-        monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
-    if request.param == "large without broadcasts":
-        monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)
+def failing_rows(spark):
+    return spark.range(4).selectExpr("int(id) key", "IF(id < 3, id, raise_error('stop')) value")
 
 
-def test_reading_a_missing_table_fails_clearly(spark, folder):
-    assert not Table(spark, folder).exists()
+@pytest.mark.parametrize("kind", [Table, Log])
+def test_reading_a_missing_table_fails_clearly(spark, folder, kind):
+    assert not kind(spark, folder).exists()
     with pytest.raises(FileNotFoundError, match="no table"):
-        Table(spark, folder).read()
+        kind(spark, folder).read()
 
 
 def test_a_table_can_be_overwritten_from_itself(spark, folder):
@@ -44,21 +41,36 @@ def test_a_table_can_be_overwritten_from_itself(spark, folder):
 def test_a_failed_write_leaves_the_earlier_table(spark, folder, write):
     table = KeyedTable(spark, folder, ["key"])
     table.merge(pairs(spark, (1, 1)))
-    failing = spark.range(4).selectExpr("int(id) key", "IF(id < 3, id, raise_error('stop')) value")
     with pytest.raises(SparkRuntimeException, match="stop"):
-        getattr(table, write)(failing)
+        getattr(table, write)(failing_rows(spark))
     table.merge(pairs(spark, (7, 7)))
     assert content(table.read()) == [(1, 1), (7, 7)]
 
 
+def test_a_failed_append_adds_nothing(spark, folder):
+    with pytest.raises(SparkRuntimeException, match="stop"):
+        Log(spark, folder).append(failing_rows(spark), Batch("a", 0))
+    Log(spark, folder).append(pairs(spark, (7, 7)), Batch("a", 0))
+    assert content(Log(spark, folder).read()) == [(7, 7)]
+
+
 def test_a_batch_is_written_once_per_stream(spark, folder):
+    log, totals = Log(spark, folder), KeyedTable(spark, f"{folder}-totals", ["key"], added_up)
     for batch in [Batch("a", 0), Batch("b", 0), Batch("a", 0), Batch("a", 1), Batch("a", 1)]:
-        Table(spark, folder).append(pairs(spark, (batch.number, ord(batch.stream_id))), batch)
-    assert content(Table(spark, folder).read()) == [(0, 97), (0, 98), (1, 97)]
+        for write in (log.append, totals.merge):
+            write(pairs(spark, (batch.number, ord(batch.stream_id))), batch)
+    assert content(log.read()) == [(0, 97), (0, 98), (1, 97)]
+    assert content(totals.read()) == [(0, 97 + 98), (1, 97)]
+
+
+def test_writers_append_side_by_side(spark, folder):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: Log(spark, folder).append(pairs(spark, (n, n))), range(12)))
+    assert content(Log(spark, folder).read()) == [(n, n) for n in range(12)]
 
 
 def test_appended_columns_are_matched_by_name_and_type(spark, folder):
-    table = Table(spark, folder)
+    table = Log(spark, folder)
     table.append(pairs(spark, (1, 10)))
     table.append(pairs(spark, (2, 20)).select("value", "key"))
     assert content(table.read()) == [(1, 10), (2, 20)]
@@ -67,33 +79,34 @@ def test_appended_columns_are_matched_by_name_and_type(spark, folder):
 
 
 def test_only_missing_keys_are_appended(spark, folder):
-    table = Table(spark, folder)
-    table.append_missing(pairs(spark, (1, 10)), ["key"])
-    table.append_missing(pairs(spark, (1, 11), (2, 20)), ["key"])
+    table = Log(spark, folder)
+    for rows in (pairs(spark, (1, 10)), pairs(spark, (1, 11), (2, 20))):
+        table.append(table.missing(rows, ["key"]))
     assert content(table.read()) == [(1, 10), (2, 20)]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder, any_size):
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder):
     table = KeyedTable(spark, folder, ["key"])
-    table.overwrite(pairs(spark, (1, 1), (1, 2), (2, 3), (2, 4)).repartition(4))
+    table.overwrite(pairs(spark, (1, 1), (1, 2), (2, 3), (2, 4), (None, 8)).repartition(4))
     table.merge(pairs(spark, (1, 5), (3, 6)))
-    table.merge(pairs(spark, (3, 7)))
-    assert content(table.read()) == [(1, 5), (2, 3), (2, 4), (3, 7)]
+    table.merge(pairs(spark, (3, 7), (None, 9)))
+    assert content(table.read().fillna(0)) == [(0, 9), (1, 5), (2, 3), (2, 4), (3, 7)]
     wanted = pairs(spark, (1, 0), (1, 0), (9, 0)).select("key")
     assert content(table.lookup(wanted)) == [(1, 5)]
+    assert content(table.lookup(wanted.selectExpr("bigint(key) AS key"))) == [(1, 5)]
     assert content(table.lookup(wanted.limit(0))) == []
 
 
-def test_compaction_bounds_the_folders_and_spares_the_bulk(spark, folder, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+def test_merges_and_lookups_touch_only_their_buckets(spark, folder, configure):
+    configure({BUCKETS_SETTING: "16"})
     table = KeyedTable(spark, folder, ["key"], added_up)
     table.overwrite(spark.range(5000).selectExpr("int(id) AS key", "id AS value"))
-    bulk = table.folders()[0]
-    for number in range(9):
+    before = set(table.read().inputFiles())
+    configure({BUCKETS_SETTING: "3"})
+    for number in range(3):
         table.merge(pairs(spark, (0, 1), (0, 1)), Batch("stream", number))
-        assert len(table.folders()) <= 4
-    assert table.folders()[0] == bulk
-    table.compact()
-    table.merge(pairs(spark, (0, 1)), Batch("stream", 8))
-    assert content(table.read().where("key < 2")) == [(0, 18), (1, 1)]
+    after = set(table.read().inputFiles())
+    assert (len(after), len(after - before)) == (16, 1)
+    assert set(table.lookup(pairs(spark, (0, 0)).select("key")).inputFiles()) == after - before
+    assert content(table.read().where("key < 2")) == [(0, 6), (1, 1)]
     assert "Exchange" not in plan_of(table.read())
