@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from askfolio.functions.citations import context_text, source_names
 from askfolio.functions.templates import fill_template
 from askfolio.models.base import ChatModel, Embedder
+from askfolio.operators.blocks import ranked
 from askfolio.operators.distances import Match
 from askfolio.operators.inference import embed_text, generate_text
-from askfolio.operators.search import attach_context, match_in_blocks, nearest, ranked
+from askfolio.operators.search import attach_context, match_in_bulk, nearest
 from askfolio.partitioning import salted_join
 from askfolio.settings import QaSettings
 from askfolio.sources.vector_index import VectorIndex
@@ -59,12 +60,12 @@ def retrieve_chunks(
 ) -> DataFrame:
     """Repeat each question row for its nearest chunks, with ``rank`` and exact ``distance``.
 
-    This is meant for questions in bulk, so it always searches in blocks.
+    This is meant for questions in bulk, so they are never broadcast.
     """
     index.require(embedder.name, embedder.dimension)
     match = Match([QUESTION_KEY, "times_asked"], CHUNK_KEYS, k=k, decimals=None)
     asked = embed_questions(questions, question, embedder)
-    hits = materialize(ranked(match_in_blocks(asked, index.searchable(), match), match), "hits")
+    hits = materialize(ranked(match_in_bulk(asked, index.searchable(), match), match), "hits")
     keyed = questions.withColumn(QUESTION_KEY, question_key(question))
     return salted_join(keyed, hits, QUESTION_KEY, "times_asked", "inner").drop(QUESTION_KEY)
 
@@ -82,11 +83,27 @@ def retrieve_contexts(
     asked = embed_questions(questions, question, embedder, within)
     match = Match([QUESTION_KEY], CHUNK_KEYS, k=k, decimals=None)
     shown = ["title", "chunk_text"]
-    hits = nearest(asked, index.searchable(), match, within=within, carry=shown)
+    passages = index.searchable(asked if "collection" in within else None)
+    hits = nearest(asked, passages, match, within=within, carry=shown)
     fields = [*CHUNK_KEYS, *shown, "distance"]
     return attach_context(asked.drop("embedding"), hits, [QUESTION_KEY], fields)
 
 
+def with_contexts(
+    questions: DataFrame, index: VectorIndex, embedder: Embedder, k: int = QaSettings.num_chunks
+) -> DataFrame:
+    """The rows with non-null ``inputs``, each with the ``context`` of its nearest chunks."""
+    contexts = retrieve_contexts(questions, index, embedder, k)
+    return join_by_question(questions.drop("context"), contexts.drop("inputs"))
+
+
+def join_by_question(questions: DataFrame, results: DataFrame) -> DataFrame:
+    """Give rows the result, with its key and ``times_asked``, of their ``inputs``, if it has one."""
+    keyed = questions.withColumn(QUESTION_KEY, question_key("inputs"))
+    stored = materialize(results, "results")
+    return salted_join(keyed, stored, QUESTION_KEY, "times_asked", "inner").drop(QUESTION_KEY)
+
+
 def system_message(template: str, context: Column, question: Column) -> Column:
     values = {"context": context_text(context["chunk_text"]), "question": question}
     return fill_template(template, values)

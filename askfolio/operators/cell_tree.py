@@ -2,56 +2,50 @@
 
 Cells are split level by level until they hold at most a few thousand passages. A question
 descends the tree along its nearest cells and is compared only with the passages of the leaves it
-reaches, so its cost grows with the depth of the tree and not with the size of the index.
+reaches.
 
-How many leaves must be probed depends on the vectors. So the tree is measured when it is built,
-by looking up the true neighbours of a sample of its own passages.
+How many cells must be probed depends on the vectors. So some distinct vectors are held out of the
+fitting and saved with their true neighbours. They descend the tree just as questions do, with ever
+more probes, until they reach the wanted share of those neighbours.
 """
 
-import logging
 import math
-from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askfolio.operators.distances import (
-    VECTOR,
-    Match,
-    fit_centres,
-    match_block,
-    vector_array,
-    vector_matrix,
+from askfolio.operators.blocks import match_few_questions, match_in_blocks, ranked
+from askfolio.operators.cells import (
+    CHILD_BITS,
+    DEFAULT_SEEDS_PER_CELL,
+    MAX_CHILDREN,
+    seed_centres,
+    with_group_sizes,
+    without_surplus_copies,
 )
-from askfolio.operators.rows import hash_fraction, top_rows
-from askfolio.operators.search import match_few_questions, match_in_blocks, nearest, ranked
-from askfolio.partitioning import fits_broadcast, is_small
+from askfolio.operators.distances import VECTOR, Match, match_block
+from askfolio.operators.rows import hash_fraction
+from askfolio.partitioning import is_small
 from askfolio.session import ship_package
-from askfolio.sources.tables import Table
+from askfolio.sources.tables import KeyedTable, Table
 from askfolio.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 DEFAULT_RECALL = 0.98
+DEFAULT_HELD_OUT = 512
 
-# A cell's number is its parent's followed by this many bits, which bounds its children.
-_CHILD_BITS = 10
-_SAMPLE_PER_CHILD = 32
-_CELL_SIZES = (128, 4096)
-_MEASURED_PASSAGES = 256
-_MEASURED_NEIGHBOURS = 5
-_MEASURED_PROBES = 512
+_MEASURED_NEIGHBOURS = 4
 
 
 class CellTree:
     """A saved search structure: the passages by leaf cell, and the centres of all cells."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.points = Table(spark, f"{folder}/points", sort_by=["cell"])
+        self.points = KeyedTable(spark, f"{folder}/points", ["cell"])
+        self.held_out = Table(spark, f"{folder}/held-out")
         self.centres = Table(spark, f"{folder}/centres")
 
     @classmethod
@@ -63,50 +57,72 @@ class CellTree:
         *,
         different: str | None = None,
         cell_size: float | None = None,
-        fanout: int = 1 << _CHILD_BITS,
+        fanout: int = MAX_CHILDREN,
+        seeds_per_cell: int = DEFAULT_SEEDS_PER_CELL,
+        held_out: int = DEFAULT_HELD_OUT,
     ) -> "CellTree":
-        """Arrange passages with usable vectors in cells and save them to a new folder.
+        """Arrange all passages, whose vectors must be usable, in cells in a new folder.
 
         Args:
             different: A column in which a question must differ from the passages it gets.
-            cell_size: The intended number of passages per leaf. By default it grows with the
-                index until comparing a question with a leaf costs as much as sending it there.
+            cell_size: The intended number of distinct vectors per leaf. By default it grows with
+                the index until comparing a question with a leaf costs as much as sending it there.
             fanout: The greatest intended number of children per cell.
+            seeds_per_cell: The sampled passages per centre that place it at first. Each centre
+                then moves to the mean of all passages in its cell.
+            held_out: About how many distinct vectors measure the recall; a tenth at most.
         """
         tree = cls(passages.sparkSession, folder)
         if tree.centres.exists():
             raise FileExistsError(f"{folder} holds a search structure already")
-        ship_package(passages.sparkSession)
-        total = passages.count()
-        leaves = max(1.0, total / (cell_size or float(np.clip(4 * total**0.5, *_CELL_SIZES))))
+        total, distinct = passages.agg(F.count("*"), F.approx_count_distinct(_digest())).first()
+        leaves = max(1.0, distinct / (cell_size or float(np.clip(4 * distinct**0.5, 128, 4096))))
         depth = max(1, math.ceil(math.log(leaves, fanout)))
+        is_held_out = hash_fraction(VECTOR) * distinct < min(held_out, distinct / 10)
 
         points = passages.select(*_search_columns(keys, different))
         sized = points.withColumns({"cell": F.lit(0).cast("long"), "count": F.lit(total)})
-        levels = []
+        levels, step = [], Match(keys, ["cell"], k=1)
         for level in range(1, depth + 1):
-            child_size = max(1.0, total / leaves ** (level / depth))
-            levels.append(materialize(_split_cells(sized, keys, level, child_size), "centres"))
-            points = _per_cell(_descend(points, levels[-1], Match(keys, ["cell"], k=1)))
+            children = F.ceil(F.col("count") / max(1.0, total / leaves ** (level / depth)))
+            seeds = seed_centres(sized, keys, ["cell"], children, seeds_per_cell, is_held_out)
+            numbered = f"shiftleft(cell, {CHILD_BITS}) + child AS cell"
+            seeds = seeds.selectExpr("cell AS parent", numbered, VECTOR)
+            means = _cell_means(_per_cell(_descend(points, seeds, step)), is_held_out)
+            levels.append(materialize(means.withColumn("level", F.lit(level)), "centres"))
+            points = _per_cell(_descend(points, levels[-1], step))
             if level < depth:
                 points = materialize(points, "points")
-                sized = _with_cell_sizes(points)
-        tree.points.overwrite(points.drop("visit").hint("rebalance", "cell"))
+                sized = with_group_sizes(points, ["cell"])
+        tree.points.overwrite(points.drop("visit"))
 
         points = tree.points.read()
+        tree.held_out.overwrite(_with_true_cells(points, is_held_out, different))
         occupied = _occupied_cells(points, depth, different)
         centres = reduce(DataFrame.unionByName, levels).join(occupied, ["level", "cell"])
-        recall = _measure_recall(points, total, centres.where(f"level = {depth}"), keys, different)
-        saved = {"keys": list(keys), "different": different, "depth": depth, "recall": recall}
+        saved = {"keys": list(keys), "different": different, "depth": depth}
         tree.centres.overwrite(centres, saved)
         return tree
 
-    def probes_for(self, recall: float) -> int:
-        """The fewest probes that found this share of true neighbours when the tree was built."""
-        measured = self.centres.properties()["recall"]
-        if measured[-1] < recall:
-            log.warning("%d probes reach a recall of only %.2f", len(measured), measured[-1])
-        return min(bisect_left(measured, recall) + 1, len(measured))
+    def probes_for(self, recall: float, at_least: int = 1) -> int:
+        """Enough probes for the held-out vectors to reach this share of their true neighbours.
+
+        The probes are doubled, without any limit, until the share is met by two standard errors.
+        If there is nothing to measure with, the result is enough to visit every cell.
+        """
+        if not 0 <= recall <= 1:
+            raise ValueError(f"recall must be from 0 to 1, not {recall}")
+        vectors, probes = self.held_out.read(), at_least
+        reached = F.filter("true_cells", lambda cell: F.array_contains("cells", cell))
+        share = F.size(reached) / F.size("true_cells")
+        while True:
+            routed = self._route(vectors, ["digest"], probes)
+            shares = routed.select(share).toArrow().column(0).to_numpy()
+            if not len(shares):
+                return max(probes, self.centres.read().count())
+            if shares.mean() - 2 * shares.std() / len(shares) ** 0.5 >= recall:
+                return probes
+            probes *= 2
 
     def search(
         self, questions: DataFrame, keys: Sequence[str], k: int, probes: int | None = None
@@ -118,68 +134,57 @@ class CellTree:
         question gets fewer than ``k`` only if the index has no more for it.
         """
         saved = self.centres.properties()
-        different = saved["different"]
-        # Questions lie farther from the passages than the measured passages do, so they get more.
-        probes = probes or 2 * max(k, self.probes_for(DEFAULT_RECALL))
-        step = Match(keys, ["cell"], k=max(k, probes), different=different)
-        visits = questions.select(*_search_columns(keys, different))
-        for level in range(1, saved["depth"] + 1):
-            centres = self.centres.read().where(f"level = {level}")
-            visits = _per_cell(materialize(_descend(visits, centres, step), "visits"))
+        match = Match(keys, saved["keys"], k=k, different=saved["different"])
+        # Questions lie farther from the passages than held-out passages do, so they get more.
+        probes = max(k, probes or 2 * self.probes_for(DEFAULT_RECALL, at_least=k))
+        asked = questions.select(*_search_columns(keys, match.different))
+        visits = _per_cell(materialize(self._route(asked, keys, probes), "visits"))
         points = self.points.read()
         if not is_small(points):
-            points = self.points.lookup(visits.select("cell"))
-        match = Match(keys, saved["keys"], k=k, different=different)
-        return nearest(visits, points, match, within=["cell"])
+            points = without_surplus_copies(self.points.lookup(visits.select("cell")), match)
+        return ranked(match_in_blocks(visits, points, match, ["cell"]), match)
+
+    def _route(self, questions: DataFrame, keys: Sequence[str], probes: int) -> DataFrame:
+        """Add the leaf ``cells`` that each question reaches by keeping ``probes`` per level."""
+        saved, centres = self.centres.properties(), self.centres.read()
+        step = Match(keys, ["cell"], k=probes, different=saved["different"])
+        for level in range(1, saved["depth"] + 1):
+            if level > 1:
+                questions = _per_cell(materialize(questions, "visits"))
+            questions = _descend(questions, centres.where(f"level = {level}"), step)
+        return questions
 
 
 def related_passages(
     passages: DataFrame, folder: str, k: int = 4, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Link each ``passage_id`` to ``k`` near passages (``related_id``) with another ``path``."""
-    # Of equal vectors only the first k outside any one document can ever be chosen. Keeping k per
-    # document and 2k in all covers those, and stops a shared clause from being compared with
-    # every copy of itself.
     candidates = passages.select(F.col("passage_id").alias("related_id"), "path", VECTOR)
-    candidates = candidates.withColumn("digest", F.xxhash64(VECTOR))
-    candidates = top_rows(candidates, ["digest", "path"], ["related_id"], k)
-    candidates = top_rows(candidates, ["digest"], ["related_id"], 2 * k).drop("digest", "rank")
-    stored = materialize(candidates, "candidates")
+    others = Match(["passage_id"], ["related_id"], k=k, different="path")
+    stored = materialize(without_surplus_copies(candidates, others), "candidates")
     tree = CellTree.build(stored, ["related_id"], folder, different="path")
-    return tree.search(passages, ["passage_id"], k, tree.probes_for(recall))
-
-
-def _search_columns(keys: Sequence[str], different: str | None) -> list[str]:
-    return list(dict.fromkeys([*keys, *filter(None, [different]), VECTOR]))
+    return tree.search(passages, ["passage_id"], k, tree.probes_for(recall, at_least=k))
 
 
-def _with_cell_sizes(points: DataFrame) -> DataFrame:
-    sizes = materialize(points.groupBy("cell").count(), "sizes")
-    return points.join(F.broadcast(sizes) if fits_broadcast(sizes) else sizes, "cell")
+def _digest() -> Column:
+    return F.xxhash64(VECTOR)
 
 
-def _split_cells(sized: DataFrame, keys: Sequence[str], level: int, child_size: float) -> DataFrame:
-    """The centres of each cell's children, fitted in one task per cell on a bounded sample."""
+def _search_columns(keys: Sequence[str], different: str | None) -> list[str]:
+    return list(dict.fromkeys([*keys, *filter(None, [different]), VECTOR]))
 
-    def split(sample: pa.Table) -> pa.Table:
-        parent = sample["cell"][0].as_py()
-        centres = fit_centres(vector_matrix(sample[VECTOR]), sample["children"][0].as_py(), 10)
-        return pa.table(
-            {
-                "parent": np.full(len(centres), parent),
-                "cell": (parent << _CHILD_BITS) + np.arange(len(centres)),
-                VECTOR: vector_array(centres.astype(np.float32)),
-            }
-        )
 
-    children = F.least(F.ceil(F.col("count") / child_size), F.lit(1 << _CHILD_BITS))
-    sampled = hash_fraction(*keys, F.lit(level)) * F.col("count") < children * _SAMPLE_PER_CHILD
+def _cell_means(points: DataFrame, is_held_out: Column) -> DataFrame:
+    """The mean vector of each cell. Held-out points count only where a cell has no others."""
+    mean = F.coalesce(F.avg(F.when(~F.col("held_out"), F.col("col"))), F.avg("col"))
     return (
-        sized.where(sampled)
-        .select("cell", children.alias("children"), VECTOR)
+        points.withColumn("held_out", is_held_out)
+        .select("cell", "held_out", F.posexplode(VECTOR))
+        .groupBy("cell", "pos")
+        .agg(mean.cast("float").alias("value"))
         .groupBy("cell")
-        .applyInArrow(split, f"parent long, cell long, {VECTOR} array<float>")
-        .withColumn("level", F.lit(level))
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "value")))["value"].alias(VECTOR))
+        .withColumn("parent", F.shiftright("cell", CHILD_BITS))
     )
 
 
@@ -220,7 +225,7 @@ def _occupied_cells(points: DataFrame, depth: int, different: str | None) -> Dat
     ancestors = [
         F.struct(
             F.lit(level).alias("level"),
-            F.shiftright("cell", _CHILD_BITS * (depth - level)).alias("cell"),
+            F.shiftright("cell", CHILD_BITS * (depth - level)).alias("cell"),
         )
         for level in range(1, depth + 1)
     ]
@@ -231,25 +236,20 @@ def _occupied_cells(points: DataFrame, depth: int, different: str | None) -> Dat
     return cells.groupBy("level", "cell").agg(F.when(shared, F.min(different)).alias(different))
 
 
-def _measure_recall(
-    points: DataFrame, total: int, leaves: DataFrame, keys: Sequence[str], different: str | None
-) -> list[float]:
-    """The share of sampled passages' true neighbours that lie in their nearest 1, 2, ... leaves."""
-    sample = (
-        points.where(hash_fraction(*keys) * total < _MEASURED_PASSAGES)
-        .select(F.xxhash64(*keys).alias("_sampled"), *_search_columns([], different))
-        .toArrow()
-    )
+def _with_true_cells(points: DataFrame, is_held_out: Column, different: str | None) -> DataFrame:
+    """The held-out vectors, with the ``true_cells`` of the distinct vectors nearest to each.
 
-    def nearest_among(rows: DataFrame, names: Sequence[str], k: int) -> DataFrame:
-        match = Match(["_sampled"], names, k=k, different=different)
-        return ranked(match_few_questions(sample, rows, match), match)
-
-    # A passage itself and its copies are always found, and would flatter the tree.
-    neighbours = nearest_among(points, [*keys, "cell"], _MEASURED_NEIGHBOURS).where("distance > 0")
-    routes = nearest_among(leaves, ["cell"], _MEASURED_PROBES)
-    reached = neighbours.select("_sampled", "cell").join(routes, ["_sampled", "cell"], "left")
-    ranks = reached.select("rank").toArrow()["rank"]
-    if not len(ranks):
-        return [1.0]
-    return (np.bincount(ranks.drop_null(), minlength=2)[1:].cumsum() / len(ranks)).tolist()
+    A vector's own copies are always found and would flatter the tree, so they do not count.
+    """
+    labels = [F.min(different).alias(different)] if different else []
+    distinct = points.groupBy(VECTOR).agg(F.min("cell").alias("cell"), *labels)
+    vectors = distinct.where(is_held_out).withColumn("digest", _digest()).drop("cell").toArrow()
+    match = Match(["digest"], ["other", "cell"], k=_MEASURED_NEIGHBOURS + 1, different=different)
+    hits = match_few_questions(vectors, distinct.withColumn("other", _digest()), match)
+    return (
+        ranked(hits, match)
+        .where("other != digest")
+        .groupBy("digest")
+        .agg(F.collect_list("cell").alias("true_cells"))
+        .join(points.sparkSession.createDataFrame(vectors), "digest")
+    )

@@ -26,8 +26,7 @@ from askfolio.operators.rows import hash_fraction
 from askfolio.session import ship_package
 
 MAX_CELLS = 1024
-_SAMPLE_PER_CELL = 256
-_MAX_SAMPLE = 32_768
+DEFAULT_SEED_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -75,11 +74,17 @@ class _Pass(NamedTuple):
 
 
 def cluster_vectors(
-    passages: DataFrame, key: str, cells: int = 32, tolerance: float = 0.015, max_passes: int = 200
+    passages: DataFrame,
+    key: str,
+    cells: int = 32,
+    tolerance: float = 0.015,
+    max_passes: int = 200,
+    seed_rows: int = DEFAULT_SEED_ROWS,
 ) -> Clustering:
     """Refine cells until at most the share ``tolerance`` of passages has a nearer centre.
 
-    There are ``cells`` cells, or one per distinct vector if those are fewer.
+    There are ``cells`` cells, or one per distinct vector if those are fewer. About ``seed_rows``
+    vectors are fetched to place the first centres; every pass after that covers all passages.
     """
     if not 1 <= cells <= MAX_CELLS:
         raise ValueError(f"cells must be from 1 to {MAX_CELLS}; use a cell tree for more")
@@ -87,8 +92,7 @@ def cluster_vectors(
     total = passages.count()
     if not total:
         return Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, dtype=np.int64))
-    share = min(cells * _SAMPLE_PER_CELL, _MAX_SAMPLE) / total
-    sample = passages.where(hash_fraction(key) < share).select(VECTOR).toArrow()
+    sample = passages.where(hash_fraction(key) < seed_rows / total).select(VECTOR).toArrow()
     anchors, candidate = fit_centres(vector_matrix(sample[VECTOR]), cells), None
 
     for _ in range(max_passes):

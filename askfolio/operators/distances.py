@@ -22,7 +22,8 @@ class Match:
         question_columns: The columns of a question to return.
         passage_keys: The columns that name a passage. They also break ties.
         k: Keep each question's nearest ``k`` passages, or else
-        max_distance: keep all passages within this squared Euclidean distance.
+        max_distance: keep all passages within this squared Euclidean distance, or else
+        radius: keep the pairs whose balls touch; this column of both sides has their radii.
         different: A column of both sides. Pairs with equal non-null values are left out.
         decimals: Distances are rounded to this many places before they are compared.
     """
@@ -33,10 +34,11 @@ class Match:
     max_distance: float | None = None
     different: str | None = None
     decimals: int | None = 9
+    radius: str | None = None
 
     def __post_init__(self):
-        if (self.k is None) == (self.max_distance is None):
-            raise ValueError("give either k or max_distance")
+        if [self.k, self.max_distance, self.radius].count(None) != 2:
+            raise ValueError("give one of k, max_distance and radius")
         if self.k is not None and self.k < 1:
             raise ValueError(f"k must be positive, not {self.k}")
 
@@ -63,9 +65,12 @@ def match_block(questions: pa.Table, passages: pa.Table, match: Match) -> pa.Tab
             codes[: len(questions)].fill_null(-1).to_numpy(),
             codes[len(questions) :].fill_null(-2).to_numpy(),
         )
-    rows, columns, distances = close_pairs(
-        vector_matrix(questions[VECTOR]), vector_matrix(passages[VECTOR]), match, labels
-    )
+    vectors = [vector_matrix(side[VECTOR]) for side in (questions, passages)]
+    if match.radius:
+        radii = [side[match.radius].to_numpy() for side in (questions, passages)]
+        rows, columns, distances = _touching_pairs(*vectors, *radii)
+    else:
+        rows, columns, distances = close_pairs(*vectors, match, labels)
     found = passages.select(match.passage_keys).take(columns)
     return found.append_column("distance", [distances]).append_column("_row", [rows])
 
@@ -158,6 +163,20 @@ def _slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, length, step))
 
 
+def _touching_pairs(
+    questions: np.ndarray, centres: np.ndarray, reaches: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`close_pairs`, for balls that touch. Rounding errors only ever add pairs."""
+    norms, found = np.einsum("ij,ij->i", centres, centres), []
+    for strip in _slices(len(questions), max(1, _PAIRS_PER_PRODUCT // len(centres))):
+        scale = np.einsum("ij,ij->i", questions[strip], questions[strip])[:, None] + norms
+        distances = scale - 2 * questions[strip] @ centres.T
+        limits = (reaches[strip, None] + radii) ** 2
+        rows, columns = np.nonzero(distances <= limits + 1e-10 * (limits + scale))
+        found.append((rows + strip.start, columns, distances[rows, columns]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def _shortlist(
     questions: np.ndarray, offered: np.ndarray, barred: np.ndarray | None, match: Match
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,34 +1,36 @@
 """Exact vector search between a table of questions and a table of passages.
 
 Both need an ``embedding`` column of usable vectors of one dimension, and keys that are unique.
-Distances are squared Euclidean. There are two plans:
+Distances are squared Euclidean. Three plans give the same result:
 
 * If the questions are measured to be small, they are broadcast and the passages are scanned where
   they lie.
-* Otherwise both sides are hashed into blocks of bounded size and each pair of blocks is one matrix
-  product in some task. A large group simply has more blocks.
-
-Either way only the matches leave a task, never the pairs that were compared.
+* If every group's passages fill only a few blocks, each block of questions meets all of them.
+* Otherwise the passages are grouped into cells of similar vectors, each with a centre and a radius.
+  A question searches its nearest cell first, and then only the cells that reach as close to it as
+  the matches found there.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from askfolio.operators.distances import VECTOR, Match, keep_nearest, match_block, name_questions
-from askfolio.operators.rows import top_rows
+from askfolio.operators.blocks import (
+    DEFAULT_BLOCK_BYTES,
+    BlockLayout,
+    match_few_questions,
+    match_in_blocks,
+    needed_columns,
+    ranked,
+)
+from askfolio.operators.cells import seed_centres, with_group_sizes, without_surplus_copies
+from askfolio.operators.distances import Match
 from askfolio.partitioning import is_small, measured_bytes
-from askfolio.session import ship_package
 from askfolio.workspace import materialize
 
-_MIN_BLOCK_ROWS = 8192
-_BLOCK_PAIRS_PER_CORE = 8
-
 
 @dataclass(frozen=True)
 class SearchLimits:
@@ -36,7 +38,8 @@ class SearchLimits:
 
     broadcast_bytes: int = 32 << 20
     broadcast_hits: int = 400_000
-    block_bytes: int = 32 << 20
+    block_bytes: int = DEFAULT_BLOCK_BYTES
+    unpruned_blocks: int = 4
 
 
 def nearest(
@@ -54,11 +57,11 @@ def nearest(
         within: Columns of both sides. A question only meets the passages that agree in them.
         carry: Further passage columns to return. They are fetched for the final hits only.
     """
-    asked, offered = _needed_columns(questions, passages, match, within)
+    asked, offered = needed_columns(questions, passages, match, within)
     if not within and measured_bytes(asked) <= limits.broadcast_bytes:
         hits = match_few_questions(asked.toArrow(), offered, match)
     else:
-        hits = match_in_blocks(asked, offered, match, within, limits.block_bytes)
+        hits = match_in_bulk(asked, offered, match, within, limits)
         if carry and is_small(asked) and is_small(passages):
             # Hits are tiny until their texts join them, and would be merged into too few tasks.
             cores = hits.sparkSession.sparkContext.defaultParallelism
@@ -74,11 +77,6 @@ def nearest(
     return carried.join(hits, list(match.passage_keys))
 
 
-def ranked(hits: DataFrame, match: Match) -> DataFrame:
-    """The best ``k`` of each question's hits, wherever they were found, with their ``rank``."""
-    return top_rows(hits, match.question_columns, ["distance", *match.passage_keys], match.k)
-
-
 def attach_context(
     questions: DataFrame, hits: DataFrame, keys: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
@@ -89,101 +87,53 @@ def attach_context(
     return attached.withColumn("context", F.coalesce("context", F.array()))
 
 
-def match_in_blocks(
+def match_in_bulk(
     questions: DataFrame,
     passages: DataFrame,
     match: Match,
     within: Sequence[str] = (),
-    block_bytes: int = SearchLimits.block_bytes,
+    limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """The matches of every question in each block of its group's passages, not yet ranked."""
-    ship_package(questions.sparkSession)
-    questions, passages = _needed_columns(questions, passages, match, within)
-    layout = _block_layout(questions, passages, within, block_bytes)
-    if within:
-        # Stored, so that it is broadcast if small and a large group's join is split otherwise.
-        layout = materialize(layout.where("_question_blocks * _passage_blocks > 0"), "layout")
-        left, right = (side.join(layout, list(within)) for side in (questions, passages))
+    """Matches that include each question's best ones, not yet ranked, for sides of any size."""
+    questions, passages = needed_columns(questions, passages, match, within)
+    layout = BlockLayout(questions, passages, within, limits.block_bytes)
+    if not layout.has_more_passage_blocks_than(limits.unpruned_blocks):
+        return layout.match(questions, passages, match)
+    members, balls = _cells(passages, match, layout)
+
+    def search(visits: DataFrame) -> DataFrame:
+        return match_in_blocks(visits, members, match, [*within, "_cell"], limits.block_bytes)
+
+    homed = materialize(_with_nearest_cell(questions, balls, within).drop("distance"), "homed")
+    at_home, keys = search(homed), list(match.question_columns)
+    if match.k:
+        at_home = materialize(ranked(at_home, match), "hits")
+        worst = at_home.where(F.col("rank") == match.k).select(*keys, "distance")
+        homed = homed.join(worst, keys, "left").fillna({"distance": math.inf})
     else:
-        blocks = layout.first().asDict()
-        counts = {name: F.lit(max(1, count)).cast("long") for name, count in blocks.items()}
-        left, right = (side.withColumns(counts) for side in (questions, passages))
-
-    def tiles(side: DataFrame, keys: Sequence[str], own: str, other: str):
-        placed = side.withColumn(own, F.pmod(F.xxhash64(*keys), F.col(f"{own}s")))
-        copied = placed.withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
-        tiled = copied.drop(f"{own}s", f"{other}s")
-        # Fresh column identities, since both sides descend from the layout.
-        return tiled.toDF(*tiled.columns).groupBy(*within, "_question_block", "_passage_block")
-
-    def match_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(asked) or not len(offered):
-            return pa.table({})
-        return name_questions(match_block(asked, offered, match), asked, match)
-
-    return (
-        tiles(left, match.question_columns, "_question_block", "_passage_block")
-        .cogroup(tiles(right, match.passage_keys, "_passage_block", "_question_block"))
-        .applyInArrow(match_tile, _hit_schema(questions.schema, passages.schema, match))
-    )
-
-
-def match_few_questions(questions: pa.Table, passages: DataFrame, match: Match) -> DataFrame:
-    """The matches of questions of bounded size in each partition of passages, not yet ranked."""
-    ship_package(passages.sparkSession)
-    shared = passages.sparkSession.sparkContext.broadcast(questions.combine_chunks())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, best = shared.value, None
-        for batch in batches:
-            if not len(batch) or not len(asked):
-                continue
-            hits = match_block(asked, pa.table(batch), match)
-            if match.k is None:
-                yield from name_questions(hits, asked, match).to_batches()
-            else:
-                best = hits if best is None else keep_nearest(pa.concat_tables([best, hits]), match)
-        if best is not None:
-            yield from name_questions(best, asked, match).to_batches()
-
-    schema = _hit_schema(from_arrow_schema(questions.schema), passages.schema, match)
-    return passages.mapInArrow(search, schema)
-
-
-def _needed_columns(
-    questions: DataFrame, passages: DataFrame, match: Match, within: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Prune both sides by hand, since the planner cannot see into an Arrow function."""
-    compared = [*within, *filter(None, [match.different]), VECTOR]
-    return (
-        questions.select(*dict.fromkeys([*match.question_columns, *compared])),
-        passages.select(*dict.fromkeys([*match.passage_keys, *compared])),
-    )
-
-
-def _block_layout(
-    questions: DataFrame, passages: DataFrame, within: Sequence[str], block_bytes: int
-) -> DataFrame:
-    """How many blocks each side of each group is cut into.
-
-    Larger blocks mean fewer copies in the shuffle. So they are as large as memory allows, as long
-    as the group still has enough pairs of blocks to keep all cores busy.
-    """
-    cores = questions.sparkSession.sparkContext.defaultParallelism
-    sides = questions.select(*within).unionByName(
-        passages.select(*within, F.array_size(VECTOR).alias("_values")), allowMissingColumns=True
-    )
-    asked, offered = F.count_if(F.isnull("_values")), F.count("_values")
-    shared = F.sqrt(asked / (cores * _BLOCK_PAIRS_PER_CORE) * offered)
-    rows = F.least(F.greatest(shared, F.lit(_MIN_BLOCK_ROWS)), block_bytes / (4 * F.max("_values")))
-    return sides.groupBy(*within).agg(
-        F.ceil(asked / rows).alias("_question_blocks"),
-        F.ceil(offered / rows).alias("_passage_blocks"),
-    )
-
-
-def _hit_schema(questions: StructType, passages: StructType, match: Match) -> StructType:
-    columns = [questions[name] for name in match.question_columns]
-    columns += [passages[name] for name in match.passage_keys]
-    fields = [StructField(column.name, column.dataType) for column in columns]
-    return StructType([*fields, StructField("distance", DoubleType())])
+        homed = homed.withColumn("distance", F.lit(match.max_distance))
+
+    # Pairs that only tie once their distances are rounded must be found too.
+    rounding = 0 if match.decimals is None else 10.0**-match.decimals
+    reach = {"_home": F.col("_cell"), "_radius": F.sqrt(F.col("distance") + rounding)}
+    touching = Match([*questions.columns, "_home"], ["_cell"], radius="_radius")
+    visits = match_in_blocks(homed.withColumns(reach), balls, touching, within)
+    return at_home.drop("rank").unionByName(search(visits.where("_cell != _home")))
+
+
+def _cells(passages: DataFrame, match: Match, layout: BlockLayout) -> tuple[DataFrame, DataFrame]:
+    """The passages with their ``_cell``, and the cells' centres with a ``_radius`` around all."""
+    within = layout.within
+    passages = materialize(without_surplus_copies(passages, match, within), "passages")
+    sized = layout.attach(with_group_sizes(passages, within))
+    centres = seed_centres(sized, match.passage_keys, within, F.col("_passage_blocks"))
+    centres = materialize(centres.withColumnRenamed("child", "_cell"), "centres")
+    members = materialize(_with_nearest_cell(passages, centres, within), "members")
+    radii = members.groupBy(*within, "_cell").agg(F.sqrt(F.max("distance")).alias("_radius"))
+    return members, materialize(centres.join(radii, [*within, "_cell"]), "balls")
+
+
+def _with_nearest_cell(rows: DataFrame, centres: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A group's centres are so few that they share a block, which gives each row one match."""
+    whole_rows = Match(rows.columns, ["_cell"], k=1, decimals=None)
+    return match_in_blocks(rows, centres, whole_rows, within, 2 * DEFAULT_BLOCK_BYTES)

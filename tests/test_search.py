@@ -1,17 +1,21 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from askfolio.operators import cell_tree
+from askfolio.operators import cell_tree, search
 from askfolio.operators.cell_tree import CellTree, related_passages
 from askfolio.operators.clustering import cluster_vectors
 from askfolio.operators.distances import Match, close_pairs, vector_array
 from askfolio.operators.search import SearchLimits, nearest
 from tests.compare import assert_same_frames, assert_same_rows, plan_of, rows_of
 
-IN_BLOCKS = SearchLimits(broadcast_bytes=-1, block_bytes=200)
+IN_BLOCKS = SearchLimits(broadcast_bytes=-1, block_bytes=200, unpruned_blocks=1000)
+IN_CELLS = SearchLimits(broadcast_bytes=-1, block_bytes=200)
+PLANS = {"broadcast": SearchLimits(), "blocks": IN_BLOCKS, "cells": IN_CELLS}
 FOUR_NEAREST = Match(["qid"], ["passage_id"], k=4)
 
 
@@ -81,19 +85,20 @@ def test_distances_that_round_alike_tie():
     assert close_pairs(np.zeros((1, 1)), passages, Match((), (), k=1, decimals=None))[1] == [1]
 
 
-@pytest.mark.parametrize("limits", [SearchLimits(), IN_BLOCKS], ids=["broadcast", "blocks"])
+@pytest.mark.parametrize("limits", PLANS.values(), ids=PLANS)
 @pytest.mark.parametrize("wanted", [{"k": 1}, {"k": 7}, {"k": 500}, {"max_distance": 0.25}])
-def test_both_plans_equal_brute_force(spark, configure, limits, wanted):
+def test_all_plans_equal_brute_force(spark, configure, limits, wanted):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "11"})
     questions, passages = lattice(1, 40), lattice(2, 120)
     match = Match(["qid"], ["passage_id"], **wanted)
     offered = frame(spark, "passage_id", passages).repartition(3)
     hits = nearest(frame(spark, "qid", questions), offered, match, limits=limits)
-    assert ("CoGroup" in plan_of(hits)) == (limits is IN_BLOCKS)
+    assert ("CoGroup" in plan_of(hits)) == (limits != SearchLimits())
     assert_same_rows(rows_of(hits.drop("rank")), brute_force(questions, passages, match))
 
 
-def test_a_large_group_is_searched_in_many_blocks(spark):
+@pytest.mark.parametrize("limits", [IN_BLOCKS, IN_CELLS], ids=["blocks", "cells"])
+def test_a_large_group_is_searched_in_many_blocks(spark, limits):
     questions, passages = lattice(1, 60), lattice(2, 90)
     asking = ["hot"] * 50 + ["cold"] * 9 + ["bare"]
     offering = ["hot"] * 87 + ["cold", "cold", "idle"]
@@ -103,13 +108,65 @@ def test_a_large_group_is_searched_in_many_blocks(spark):
         FOUR_NEAREST,
         within=["app"],
         carry=["text"],
-        limits=IN_BLOCKS,
+        limits=limits,
     )
     expected = brute_force(questions, passages, FOUR_NEAREST, lambda q, p: asking[q] == offering[p])
     found = rows_of(hits.select("qid", "passage_id", "distance", "text"))
     assert_same_rows(found, [(*hit, str(hit[1])) for hit in expected])
 
 
+def test_most_pairs_of_clustered_vectors_are_never_compared(spark, monkeypatch):
+    match_in_blocks, compared = search.match_in_blocks, []
+
+    def count_pairs(asked, offered, match, within, *limits):
+        if "_cell" in within:
+            sizes = Counter(row[0] for row in offered.select("_cell").collect())
+            compared.extend(sizes[row[0]] for row in asked.select("_cell").collect())
+        return match_in_blocks(asked, offered, match, within, *limits)
+
+    monkeypatch.setattr(search, "match_in_blocks", count_pairs)
+    questions = frame(spark, "qid", topics(1, 500))
+    passages = frame(spark, "passage_id", topics(2, 6000))
+    limits = SearchLimits(broadcast_bytes=-1, block_bytes=200 * 16 * 4)
+    pruned = nearest(questions, passages, FOUR_NEAREST, limits=limits)
+    assert_same_frames(pruned, nearest(questions, passages, FOUR_NEAREST))
+    assert 0 < sum(compared) < 0.2 * 500 * 6000
+
+
+def test_pruned_search_reaches_past_the_document_of_a_question(spark):
+    vectors, paths = lattice(2, 150), np.repeat(["huge", "other", "third"], [140, 5, 5])
+    questions, passages = (frame(spark, key, vectors, path=paths) for key in ("qid", "passage_id"))
+    match = Match(["qid"], ["passage_id"], k=4, different="path")
+    hits = nearest(questions, passages, match, limits=IN_CELLS).drop("rank")
+    expected = brute_force(vectors, vectors, match, lambda q, p: paths[q] != paths[p])
+    assert_same_rows(rows_of(hits), expected)
+
+
+def test_a_two_level_tree_with_thousands_of_leaves_meets_the_recall(spark, folder):
+    noise = np.random.default_rng(0).normal(size=(20_500, 64))
+    questions, passages = frame(spark, "qid", noise[:500]), frame(spark, "passage_id", noise[500:])
+    tree = CellTree.build(passages, ["passage_id"], folder, cell_size=5)
+    assert tree.centres.read().where("level = 2").count() > 3000
+    probes = tree.probes_for(0.98)
+    found = tree.search(questions, ["qid"], k=4, probes=probes)
+    assert probes > 512 and recall(found, nearest(questions, passages, FOUR_NEAREST)) >= 0.98
+
+
+def test_copies_of_every_vector_do_not_flatter_the_recall(spark, folder):
+    noise = np.random.default_rng(0).normal(size=(3300, 32))
+    questions = frame(spark, "qid", noise[:300])
+    passages = frame(spark, "passage_id", np.repeat(noise[300:], 5, axis=0))
+    tree = CellTree.build(passages, ["passage_id"], folder, cell_size=20)
+    found = tree.search(questions, ["qid"], k=4, probes=tree.probes_for(0.95))
+    assert recall(found, nearest(questions, passages, FOUR_NEAREST)) >= 0.95
+
+
+def test_a_tree_that_could_not_be_measured_is_searched_whole(spark, folder):
+    passages = frame(spark, "passage_id", topics(1, 300))
+    tree = CellTree.build(passages, ["passage_id"], folder, cell_size=10, held_out=0)
+    assert tree.probes_for(0.5) == tree.centres.read().count() > 20
+
+
 def test_a_deep_tree_trades_recall_for_work(spark, folder, monkeypatch):
     monkeypatch.setattr(cell_tree, "is_small", lambda rows: False)
     questions = frame(spark, "qid", topics(1, 100))
