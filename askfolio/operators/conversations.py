@@ -10,14 +10,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askfolio.operators.running import time_slice, with_preceding
+from askfolio.operators.running import time_slices, with_preceding
 
 IS_TURN = "(kind = 'message' AND user_message IS NOT NULL)"
 IS_CLEAR = "(kind = 'clear')"
 IS_VOTE = "(kind = 'vote')"
 IS_TURN_OR_CLEAR = f"({IS_TURN} OR {IS_CLEAR})"
 EVENT_ORDER = ("event_time", "event_id")
-SLICE_MINUTES = 10
+
+_SESSION_PARTS = 4096
 
 
 def distinct_events(events: DataFrame, condition: str, *columns: str) -> DataFrame:
@@ -26,7 +27,7 @@ def distinct_events(events: DataFrame, condition: str, *columns: str) -> DataFra
 
 
 def _with_earlier(events: DataFrame, **measures: Mapping[str, Column]) -> DataFrame:
-    slices = [time_slice("event_time", SLICE_MINUTES)]
+    slices = time_slices("event_time")
     return with_preceding(events, ["session_id"], EVENT_ORDER, slices, **measures)
 
 
@@ -136,7 +137,7 @@ def session_states(events: DataFrame) -> DataFrame:
         events,
         ["session_id"],
         order=[],
-        slices=[time_slice("event_time", SLICE_MINUTES)],
+        slices=[F.pmod(F.xxhash64("event_id"), F.lit(_SESSION_PARTS))],
         peaks={"cleared": F.expr(f"IF({IS_CLEAR}, {place}, NULL)")},
     )
     turn = F.expr(f"IF({is_shown}, struct({place} AS place, {entry} AS entry), NULL)")
@@ -149,15 +150,15 @@ def session_states(events: DataFrame) -> DataFrame:
 
 def merge_session_states(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine the :func:`session_states` of any parts of the log, which may overlap."""
-    still_shown = """filter(turns, (turn, i) ->
-        (cleared IS NULL OR turn.place > cleared) AND NOT turn.place <=> get(turns, i - 1).place
-    )"""
+    still_shown = "filter(turns, turn -> cleared IS NULL OR turn.place > cleared)"
+    each_once = "filter(turns, (turn, i) -> NOT turn.place <=> get(turns, i - 1).place)"
     return (
-        states.groupBy(*keys)
+        states.withColumn("cleared", F.max("cleared").over(Window.partitionBy(*keys)))
+        .groupBy(*keys)
         .agg(
             F.max("last_event_time").alias("last_event_time"),
             F.max("cleared").alias("cleared"),
-            F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"),
+            F.sort_array(F.flatten(F.collect_list(F.expr(still_shown)))).alias("turns"),
         )
-        .withColumn("turns", F.expr(still_shown))
+        .withColumn("turns", F.expr(each_once))
     )

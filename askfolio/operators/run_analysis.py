@@ -11,7 +11,8 @@ from askfolio.functions.judge_replies import SCORES
 from askfolio.functions.numbers import magnitude_band, plain_decimal
 from askfolio.operators.call_log import call_outcomes
 from askfolio.operators.rows import top_rows
-from askfolio.operators.running import time_slice, with_preceding
+from askfolio.operators.running import time_slices, with_preceding
+from askfolio.partitioning import salted_join
 from askfolio.session import ship_package
 from askfolio.settings import LOGGED_SETTINGS
 from askfolio.workspace import materialize
@@ -155,27 +156,37 @@ def run_regressions(runs: DataFrame, calls: DataFrame) -> DataFrame:
             runs.where(IS_FINISHED_QA),
             ["experiment_id"],
             ["started_at", "run_id"],
-            [time_slice("started_at", minutes=60)],
+            time_slices("started_at"),
             maxima={"previous": F.struct("started_at", "run_id")},
         )
         .where("previous IS NOT NULL")
         .selectExpr("run_id", "previous.run_id AS previous_run_id")
     )
+    successions, pair = materialize(successions, "successions"), ["run_id", "previous_run_id"]
     means = _question_scores(calls).selectExpr("run_id", "inputs", "score_sum / scored AS after")
-    later = materialize(means, "means")
-    earlier = later.toDF("previous_run_id", "inputs", "before")
-    return (
-        successions.join(later, "run_id", "left")
-        .join(earlier, ["previous_run_id", "inputs"], "left")
-        .groupBy("run_id", "previous_run_id")
+    totals = (
+        paired_questions(successions, materialize(means, "means"))
+        .groupBy(*pair)
         .agg(
-            F.expr("count(before) AS paired"),
+            F.expr("count(*) AS paired"),
             F.expr("count_if(after > before) AS better"),
             F.expr("count_if(after < before) AS worse"),
             F.expr("avg(before) AS mean_before"),
-            F.expr("avg(after) FILTER (WHERE before IS NOT NULL) AS mean_after"),
+            F.expr("avg(after) AS mean_after"),
         )
     )
+    return successions.join(totals, pair, "left").fillna(0, ["paired", "better", "worse"])
+
+
+def paired_questions(successions: DataFrame, means: DataFrame) -> DataFrame:
+    """The questions that a run shares with the previous one, scored ``before`` and ``after``.
+
+    The questions of a large run are salted to meet its one row of ``successions``.
+    """
+    sized = successions.join(means.groupBy("run_id").count(), "run_id")
+    later = salted_join(means, materialize(sized, "sized"), "run_id", "count", "inner")
+    earlier = means.selectExpr("run_id AS previous_run_id", "inputs", "after AS before")
+    return later.join(earlier, ["previous_run_id", "inputs"])
 
 
 def hardest_questions(runs: DataFrame, calls: DataFrame, count: int = 5) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def time_slice(column: str, minutes: int) -> Column:
-    """The number of the stretch of ``minutes`` that a timestamp column falls into."""
-    return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '{minutes}' MINUTE")
+def time_slices(column: str) -> list[Column]:
+    """The hour and the tenth of a second that a timestamp column falls into, as slices."""
+    since_epoch = f"({column} - TIMESTAMP_NTZ '1970-01-01')"
+    return [F.expr(f"{since_epoch} div INTERVAL {step}") for step in ("'1' HOUR", "'0.1' SECOND")]
 
 
 def with_preceding(

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from askfolio import partitioning
+from askfolio.operators import conversations, run_analysis
 from askfolio.operators.running import with_preceding
 from askfolio.plans.assistants import Assistant
 from askfolio.queries import calls, chat, evaluation, retrieval, runs, surveys
@@ -76,10 +77,42 @@ def test_without_room_for_salts_it_is_split_adaptively(answer_one_question_many_
     assert "skew=true" in plan_of(answers)
 
 
-def test_looking_up_one_huge_group_spreads_its_rows(spark, folder):
-    table = KeyedTable(spark, folder, ["question", "id"])
-    table.overwrite(spark.range(5000).withColumn("question", F.lit("Why?")))
-    assert largest_share(table.lookup(table.read().select("question"))) < 0.3
+def test_a_bucket_with_one_huge_group_is_written_by_many_tasks(spark, folder):
+    table = KeyedTable(spark, folder, ["question", "id"], bucket_by=["question"])
+    table.overwrite(spark.range(0, 5000, 1, 8).withColumn("question", F.lit("Why?")))
+    assert len(table.read().inputFiles()) >= 4
+    assert largest_share(table.buckets_of(table.read().select("question"))) < 0.3
+
+
+def test_the_questions_of_a_huge_run_are_paired_in_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 1000)
+    salted_join, steps = run_analysis.salted_join, []
+
+    def keep_step(*arguments):
+        steps.append(salted_join(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(run_analysis, "salted_join", keep_step)
+    means = spark.range(100_000).selectExpr(
+        "IF(id < 90000, 'huge', 'small') AS run_id", "string(id % 90000) AS inputs", "1D AS after"
+    )
+    successions = spark.sql("SELECT 'huge' AS run_id, 'small' AS previous_run_id")
+    pairs = run_analysis.paired_questions(successions, materialize(means, "means"))
+    assert pairs.count() == 10_000
+    assert max(map(largest_share, [*steps, pairs])) < 0.3
+
+
+def test_a_burst_in_one_session_is_scanned_in_many_tasks(spark):
+    events = spark.range(20_000).selectExpr(
+        "id AS event_id",
+        "IF(id % 10 = 0, id, 0) AS session_id",
+        "timestampadd(MILLISECOND, id, TIMESTAMP_NTZ '2025-03-03') AS event_time",
+        "IF(id % 50 = 1, 'clear', 'message') AS kind",
+        "'Why?' AS user_message",
+    )
+    lengths = conversations.history_lengths(events).where("history_length > 0")
+    assert largest_share(lengths) < 0.3
 
 
 @pytest.mark.parametrize(
