@@ -1,22 +1,24 @@
 """Reports on what retrieval finds, for tuning it and for pruning the corpus."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from askfolio.functions.citations import context_text, source_names
-from askfolio.functions.text import covered_share, token_count, tokens
+from askfolio.functions.text import WORD, covered_share, token_count, tokens
 from askfolio.models.base import Embedder
 from askfolio.operators.answering import (
     CHUNK_KEYS,
     QUESTION_KEY,
     embed_questions,
-    retrieve_contexts,
+    join_by_question,
+    with_contexts,
 )
 from askfolio.operators.distances import Match
 from askfolio.operators.rows import top_rows
 from askfolio.operators.search import nearest
 from askfolio.settings import QaSettings
 from askfolio.sources.vector_index import VectorIndex
+from askfolio.workspace import materialize
 
 
 def coverage_by_depth(
@@ -27,12 +29,11 @@ def coverage_by_depth(
     One search at the greatest depth serves all of them.
     """
     items = test_set.where(F.isnotnull("inputs") & (token_count(F.col("ground_truth")) > 0))
-    contexts = retrieve_contexts(items, index, embedder, max_depth)
     expected = F.col("expected")
     first_texts = F.slice("context.chunk_text", 1, F.col("k"))
     depths = (
-        items.select("inputs", F.array_distinct(tokens(F.col("ground_truth"))).alias("expected"))
-        .join(contexts, "inputs")
+        with_contexts(items, index, embedder, max_depth)
+        .select("context", F.array_distinct(tokens(F.col("ground_truth"))).alias("expected"))
         .withColumn(
             "found",
             F.transform("context.chunk_text", lambda t: F.array_intersect(tokens(t), expected)),
@@ -44,16 +45,46 @@ def coverage_by_depth(
             F.length(context_text(first_texts)).alias("chars"),
         )
     )
-    every_depth = test_set.sparkSession.range(1, max_depth + 1, 1, 1).selectExpr("int(id) AS k")
-    return (
-        depths.unionByName(every_depth, allowMissingColumns=True)
-        .groupBy("k")
-        .agg(
-            F.expr("count(coverage) AS questions"),
-            F.expr("count_if(coverage = 1) AS fully_covered"),
-            F.expr("avg(coverage) AS mean_coverage"),
-            F.expr("avg(chars) AS mean_context_chars"),
-        )
+    return _by_depth(depths, max_depth).agg(
+        F.expr("count(coverage) AS questions"),
+        F.expr("count_if(coverage = 1) AS fully_covered"),
+        F.expr("avg(coverage) AS mean_coverage"),
+        F.expr("avg(chars) AS mean_context_chars"),
+    )
+
+
+def hit_rates(
+    test_set: DataFrame,
+    labels: DataFrame,
+    documents: DataFrame,
+    index: VectorIndex,
+    embedder: Embedder,
+    max_depth: int = 8,
+) -> DataFrame:
+    """For each number ``k`` of chunks, how often and how early a known document is retrieved.
+
+    ``labels`` name, by ``question_id`` and ``path``, the documents known to hold each answer.
+    Labels of paths that are no document's are ignored, and so are questions without any other.
+    """
+    known = labels.select("question_id", "path").distinct().join(documents.select("path"), "path")
+    known = materialize(known, "labels")
+    items = test_set.join(known.select("question_id").distinct(), "question_id")
+    retrieved = with_contexts(items, index, embedder, max_depth).select(
+        "question_id", F.inline_outer("context")
+    )
+    depths = (
+        retrieved.join(known.withColumn("is_known", F.lit(True)), ["question_id", "path"], "left")
+        .groupBy("question_id")
+        .agg(F.expr("min(rank) FILTER (WHERE is_known) AS rank"))
+        .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_depth))))
+    )
+    questions, hits = F.count("question_id"), F.count_if(F.expr("rank <= k"))
+    reciprocal_ranks = F.sum(F.expr("IF(rank <= k, 1 / rank, 0)"))
+    return _by_depth(depths, max_depth).agg(
+        questions.alias("questions"),
+        hits.alias("hits"),
+        F.try_divide(hits, questions).alias("hit_rate"),
+        F.try_divide(reciprocal_ranks, questions).alias("mean_reciprocal_rank"),
     )
 
 
@@ -96,12 +127,16 @@ def content_gaps(
 ) -> DataFrame:
     """Each chat app's ``count`` most asked questions that have no chunk within ``max_distance``.
 
-    ``distance`` is that of the nearest chunk, and null where the app has no documents at all.
+    ``distance`` is that of the nearest chunk, and null where the app has no chunks at all.
+    Questions and chunks without a word are left out: they mean nothing, yet their vectors may lie
+    close to everything.
     """
     index.require(embedder.name, embedder.dimension)
-    asked = embed_questions(messages, "user_message", embedder, ["collection"])
+    worded = messages.where(F.col("user_message").rlike(WORD))
+    asked = embed_questions(worded, "user_message", embedder, ["collection"])
+    chunks = index.searchable().where(F.col("chunk_text").rlike(WORD))
     match = Match([QUESTION_KEY], CHUNK_KEYS, k=1, decimals=None)
-    hits = nearest(asked, index.searchable(), match, within=["collection"])
+    hits = nearest(asked, chunks, match, within=["collection"])
     gaps = asked.join(hits.select(QUESTION_KEY, "distance"), QUESTION_KEY, "left").where(
         F.isnull("distance") | (F.col("distance") > max_distance)
     )
@@ -114,8 +149,15 @@ def changed_contexts(test_set: DataFrame, before: DataFrame, after: DataFrame) -
 
     def side(contexts: DataFrame, when: str) -> DataFrame:
         sources = source_names(F.col("context.path"), F.col("context.chunk_no"))
-        texts = F.col("context.chunk_text")
-        return contexts.select("inputs", sources.alias(f"sources_{when}"), texts.alias(f"_{when}"))
+        texts = F.col("context.chunk_text").alias(f"_{when}")
+        return contexts.select(*keys, sources.alias(f"sources_{when}"), texts)
+
+    keys = [QUESTION_KEY, "times_asked"]
+    both = side(before, "before").join(side(after, "after"), keys)
+    return join_by_question(test_set, both.where("_before != _after").drop("_before", "_after"))
+
 
-    both = side(before, "before").join(side(after, "after"), "inputs")
-    return test_set.join(both.where("_before != _after").drop("_before", "_after"), "inputs")
+def _by_depth(rows: DataFrame, max_depth: int) -> GroupedData:
+    """Group rows by ``k``, with a group for every depth even if it has no rows."""
+    every_depth = rows.sparkSession.range(1, max_depth + 1, 1, 1).selectExpr("int(id) AS k")
+    return rows.unionByName(every_depth, allowMissingColumns=True).groupBy("k")

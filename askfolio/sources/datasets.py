@@ -18,6 +18,7 @@ SCHEMAS = {
         pdf_text string""",
     "csv_uploads": "path string, kind string, modification_time timestamp_ntz, content binary",
     "eval_questions": "question_id bigint, inputs string, ground_truth string",
+    "eval_sources": "label_id bigint, question_id bigint, path string",
     "index_passages": """
         passage_id bigint, path string, chunk_no int, title string, page_content string,
         embedding array<float>""",
