@@ -3,10 +3,12 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType
 
 from askfolio.functions.citations import display_title, top_folder
@@ -24,39 +26,76 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_PAGED_CHUNKS = pa.list_(
+    pa.struct(
+        {
+            "chunk_no": pa.int32(),
+            "chunk_text": pa.string(),
+            "start_offset": pa.int64(),
+            "first_page": pa.int32(),
+            "last_page": pa.int32(),
+        }
+    )
+)
+
 
 def split_text(text: str, chunking: Chunking) -> list[str]:
     """The chunks of one text, stripped of outer white space. Overlaps consist of whole pieces."""
-    stripped = (window.strip(WHITE_SPACE) for window in _windows(text, SEPARATORS, chunking))
-    return [chunk for chunk in stripped if chunk]
+    return [chunk for _, chunk in locate_chunks(text, chunking)]
+
+
+def locate_chunks(text: str, chunking: Chunking) -> Iterator[tuple[int, str]]:
+    """The chunks of :func:`split_text`, each after the number of code points before it."""
+    for start, end in _windows(text, 0, len(text), SEPARATORS, chunking):
+        if rest := text[start:end].lstrip(WHITE_SPACE):
+            yield end - len(rest), rest.rstrip(WHITE_SPACE)
 
 
-def _windows(text: str, separators: Sequence[str], chunking: Chunking) -> Iterator[str]:
-    if len(text) <= chunking.size:
-        yield text
+def _windows(
+    text: str, start: int, end: int, separators: Sequence[str], chunking: Chunking
+) -> Iterator[tuple[int, int]]:
+    if end - start <= chunking.size:
+        yield start, end
     elif not separators:
-        yield from _slide(text, range(len(text) + 1), chunking)
+        yield from _slide(range(start, end + 1), chunking)
     else:
-        starts = [found.start() for found in re.finditer(separators[0], text)]
-        cuts = [0]
-        for cut in [*filter(None, starts), len(text)]:
+        found = re.compile(separators[0]).finditer(text, start, end)
+        cuts = [start]
+        for cut in [*(match.start() for match in found if match.start() > start), end]:
             if cut - cuts[-1] >= chunking.size:
-                yield from _slide(text, cuts, chunking)
-                yield from _windows(text[cuts[-1] : cut], separators[1:], chunking)
+                yield from _slide(cuts, chunking)
+                yield from _windows(text, cuts[-1], cut, separators[1:], chunking)
                 cuts = []
             cuts.append(cut)
-        yield from _slide(text, cuts, chunking)
+        yield from _slide(cuts, chunking)
 
 
-def _slide(text: str, cuts: Sequence[int], chunking: Chunking) -> Iterator[str]:
-    """Cover the text from the first cut to the last with the longest windows that fit."""
+def _slide(cuts: Sequence[int], chunking: Chunking) -> Iterator[tuple[int, int]]:
+    """Cover the stretch from the first cut to the last with the longest windows that fit."""
     start = cuts[0]
     while cuts[-1] - start > chunking.size:
         beyond = bisect_right(cuts, start + chunking.size)
         end = cuts[beyond - 1]
-        yield text[start:end]
+        yield start, end
         start = cuts[bisect_left(cuts, max(end - chunking.overlap, cuts[beyond] - chunking.size))]
-    yield text[start : cuts[-1]]
+    yield start, cuts[-1]
+
+
+def paged_chunks(pages: Column | str, chunking: Chunking) -> Column:
+    """The chunks of page texts joined by line feeds, with their offsets and pages from 1."""
+
+    def place(texts: list[str]) -> Iterator[tuple]:
+        starts = list(accumulate((len(text) + 1 for text in texts), initial=0))
+        for number, (offset, chunk) in enumerate(locate_chunks("\n".join(texts), chunking)):
+            ends = (offset, offset + len(chunk) - 1)
+            yield number, chunk, offset, *(bisect_right(starts, end) for end in ends)
+
+    @F.arrow_udf(from_arrow_type(_PAGED_CHUNKS))
+    def split_pages(documents: pa.Array) -> pa.Array:
+        placed = [list(place(texts or [])) for texts in documents.to_pylist()]
+        return pa.array(placed, _PAGED_CHUNKS)
+
+    return split_pages(pages)
 
 
 def _chunks(text_column: str, chunking: Chunking) -> Column:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from askfolio.functions.citations import top_folder
 from askfolio.functions.text import is_blank
+from askfolio.operators.chunking import paged_chunks
 from askfolio.partitioning import spread
 from askfolio.session import ship_package
+from askfolio.settings import Chunking
 from askfolio.sources.folders import is_ingestible
 from askfolio.sources.pdf import PdfParser, UnreadablePdf, parse_text_export
 
@@ -62,6 +64,15 @@ def extract_pages(files: DataFrame, parser: PdfParser = parse_text_export) -> Da
     )
 
 
+def chunk_pages(
+    files: DataFrame, parser: PdfParser = parse_text_export, chunking: Chunking = Chunking()
+) -> DataFrame:
+    """Each chunk of the files that an ingest loads, with its offset and first and last page."""
+    counted = files.where(is_ingestible(F.col("path"), F.col("content")))
+    chunks = F.inline(paged_chunks("_parsed.pages", chunking))
+    return _with_parsed(counted, parser).select("path", chunks)
+
+
 def audit_files(files: DataFrame, parser: PdfParser = parse_text_export) -> DataFrame:
     """Count per top folder the files that are skipped, unreadable, textless and usable."""
     counted = is_ingestible(F.col("path"), F.col("content"))

@@ -6,7 +6,8 @@ from askfolio.operators import extraction
 from askfolio.plans import ingestion, uploads
 from askfolio.sources import csv_uploads
 from askfolio.sources.datasets import read_dataset
-from askfolio.workspace import scratch_folder, scratch_table
+from askfolio.sources.tables import scratch_table
+from askfolio.workspace import scratch_folder
 
 
 def extract_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,11 @@ def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("path", "pages", "pdf_text", "parse_error")
 
 
+def trace_chunks_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chunk of the ingested PDFs with its place and pages, for looking sources up."""
+    return extraction.chunk_pages(read_dataset(spark, data_dir, "pdf_files"))
+
+
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files set aside as unreadable, each with a reason that its owner can act on."""
     files = read_dataset(spark, data_dir, "pdf_files")

@@ -10,6 +10,11 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 PDF_GLOB = "*.pdf"
 # By default a stream skips files that are dated a week before the newest one it has seen.
 ANY_FILE_AGE = "365000d"
+# Hadoop looks for a checksum beside each local file, and fails if the file's name holds a colon.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def is_hidden(path: Column) -> Column:
@@ -28,7 +33,7 @@ def read_folder(spark: SparkSession, folder: str, glob: str = PDF_GLOB) -> DataF
     Paths are relative to the folder and times are UTC, in whole seconds.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    return _relative_to(reader.load(folder), folder)
+    return _relative_to(reader.options(**_WITHOUT_CHECKSUMS).load(folder), folder)
 
 
 def stream_folder(
@@ -42,7 +47,7 @@ def stream_folder(
         maxFilesPerTrigger=files_per_batch,
         maxFileAge=ANY_FILE_AGE,
     )
-    return _relative_to(reader.load(folder), folder)
+    return _relative_to(reader.options(**_WITHOUT_CHECKSUMS).load(folder), folder)
 
 
 def _relative_to(listed: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,9 @@ PdfParser = Callable[[bytes], list[str]]
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
 _STRING = rb"\(((?:[^\\()]++|\\.|\((?:[^\\()]|\\.)*+\))*+)\)"
-_CONTENT = re.compile(_STRING + rb"(\s*Tj)?|%[^\r\n]*|([()])", re.DOTALL)
+# The operators that show text, or a form that may hold some, other than by a literal string and Tj.
+_OTHER_TEXT = rb"""(?<![/\w])(?:T[jJ]|Do)\b|['"]"""
+_CONTENT = re.compile(_STRING + rb"(\s*Tj)?|%[^\r\n]*|([()])|(" + _OTHER_TEXT + b")", re.DOTALL)
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj(.*?)(endobj|stream\r?\n)", re.DOTALL)
@@ -30,7 +32,10 @@ class UnreadablePdf(ValueError):
 
 
 def parse_text_export(content: bytes) -> list[str]:
-    """Read a PDF with one cross-reference table whose pages show WinAnsi lines with ``Tj``."""
+    """Read a PDF with one cross-reference table whose pages show WinAnsi lines with ``Tj``.
+
+    A page that shows text in any other way makes the file unreadable, so none is lost unnoticed.
+    """
     if not content:
         raise UnreadablePdf("empty", "the file has no bytes")
     if not content.startswith(b"%PDF-"):
@@ -100,7 +105,9 @@ class _Objects:
 def _page_text(streams: Iterable[bytes]) -> str:
     lines = []
     for found in _CONTENT.finditer(b"\n".join(streams)):
-        string, is_shown, stray_bracket = found.groups()
+        string, is_shown, stray_bracket, other_text = found.groups()
+        if other_text:
+            raise UnreadablePdf("damaged", f"this parser cannot read the operator {other_text!r}")
         if stray_bracket:
             raise UnreadablePdf("damaged", "a page holds a broken string")
         if is_shown:

@@ -56,6 +56,24 @@ def test_a_broken_structure_is_damage(sound, broken):
     assert caught.value.reason == "damaged"
 
 
+@pytest.mark.parametrize(
+    "shown", [b"[(a) 1] TJ", b"<61626> Tj", b"(alpha)  '", b'1 2 (al) "', b"/Form12 Do"]
+)
+def test_text_that_the_parser_cannot_decode_is_an_error(shown):
+    with pytest.raises(UnreadablePdf, match="cannot read"):
+        parse_text_export(SOUND.replace(b"(alpha) Tj", shown))
+
+
+def test_a_colon_in_a_name_does_not_stop_the_ingest(spark, landing, folder):
+    names = ["a/Policy: leave.pdf", "b: c/plain.pdf"]
+    for name in names:
+        deliver(landing, name)
+    tables = scratch_table_name(spark, "raw"), scratch_table_name(spark, "documents")
+    assert ingest_documents(spark, str(landing), folder, *tables).isEmpty()
+    texts = spark.table(tables[1]).select("path", "pdf_text")
+    assert sorted(texts.collect()) == [(name, "alpha\n\nbeta") for name in names]
+
+
 @pytest.mark.skipif(not importlib.util.find_spec("pypdf"), reason="pypdf is not installed")
 def test_pypdf_reads_the_same_pages():
     assert len(parse_with_pypdf(SOUND)) == 3
