@@ -1,5 +1,7 @@
 """What the votes and messages in the raw chat log say about the chat apps."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,34 +23,54 @@ HOURLY_COUNTS = {
 }
 
 
-def feedback_id(user: Column, moment: Column) -> Column:
-    """The SHA-256 of a voter's name followed by the time of the vote."""
-    return F.sha2(F.concat(user, moment.cast("string")), 256)
+def feedback_id(user: Column, moment: Column, suffix: Column | str = "") -> Column:
+    """The SHA-256 of a voter's name followed by the time of the vote and any suffix."""
+    return F.sha2(F.concat(user, moment.cast("string"), F.lit(suffix)), 256)
+
 
+def vote_rows(votes: DataFrame, user: str | None = None, time: datetime | None = None) -> DataFrame:
+    """A row of the feedback table for each vote with both texts and a usable ``liked``.
 
-def vote_stamps() -> dict[str, Column]:
-    """The id, day and voter under which a vote event is recorded."""
-    return {
-        "id": feedback_id(F.col("user_name"), F.col("event_time")),
-        "date": F.col("event_time").cast("date"),
-        "user": F.col("user_name"),
-    }
+    Votes without a ``user`` or a ``time``, as a value or as a column, get the given ones, and
+    else the session's user and the current UTC time. Many may share such a time, so their ids also
+    cover their ``vote_id``, which is then required.
+    """
 
+    def given(name: str, kind: str) -> Column:
+        return (F.col(name) if name in votes.columns else F.lit(None)).cast(kind)
 
-def feedback_rows(events: DataFrame) -> DataFrame:
-    """A row of the feedback table for each usable vote on an answer to a question."""
+    voter = F.coalesce(given("user", "string"), F.lit(user), F.current_user())
+    default_time = F.lit((time or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")
+    own_time = given("time", "timestamp_ntz")
+    vote_id = F.coalesce(given("vote_id", "string"), F.raise_error("a vote lacks time and vote_id"))
+    suffix = F.when(own_time.isNull(), F.concat(F.lit("#"), vote_id)).otherwise("")
+    moment = F.coalesce(own_time, default_time)
     return (
-        votes_with_latest_turn(events, "user_name", "bot_message", "liked")
-        .where(f"{IS_USABLE_VOTE} AND bot_message IS NOT NULL AND latest_question IS NOT NULL")
+        votes.withColumn("liked", F.col("liked").cast("string"))
+        .withColumn("liked", F.expr(VERDICT))
+        .dropna(subset=["user_message", "bot_message", "liked"])
         .select(
-            *(stamp.alias(name) for name, stamp in vote_stamps().items()),
-            normalize_quotes(F.col("latest_question")).alias("user_message"),
+            feedback_id(voter, moment, suffix).alias("id"),
+            moment.cast("date").alias("date"),
+            voter.alias("user"),
+            normalize_quotes(F.col("user_message")).alias("user_message"),
             normalize_quotes(F.col("bot_message")).alias("bot_message"),
-            F.expr(VERDICT).alias("liked"),
+            "liked",
         )
     )
 
 
+def logged_votes(events: DataFrame) -> DataFrame:
+    """The votes of the chat log as a plain table, each with the newest question at its time."""
+    return votes_with_latest_turn(events, "user_name", "bot_message", "liked").selectExpr(
+        "latest_question AS user_message",
+        "bot_message",
+        "liked",
+        "user_name AS user",
+        "event_time AS time",
+    )
+
+
 def tally_votes(events: DataFrame, *by: str) -> DataFrame:
     """Per named message and ``by``: the number of usable votes, and the latest with its time."""
     keys = ["session_id", "message_id", *by]

@@ -1,10 +1,12 @@
 """Jobs behind the chat apps: answering their messages and recording their votes."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from askfolio.functions.citations import format_sources
 from askfolio.operators.conversations import IS_TURN, distinct_events, history_lengths
-from askfolio.operators.feedback import feedback_rows
+from askfolio.operators.feedback import logged_votes, vote_rows
 from askfolio.plans.assistants import Assistant
 from askfolio.sources.tables import Table
 from askfolio.workspace import materialize
@@ -34,7 +36,14 @@ def create_feedback_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({FEEDBACK_SCHEMA})", {"name": table})
 
 
+def append_votes(
+    votes: DataFrame, table: str, user: str | None = None, time: datetime | None = None
+) -> None:
+    """Append a plain table of votes to a catalog table; see :func:`feedback.vote_rows`."""
+    create_feedback_table(votes.sparkSession, table)
+    vote_rows(votes, user, time).write.insertInto(table)
+
+
 def append_feedback(events: DataFrame, table: str) -> None:
     """Append the usable votes among chat events to a catalog table."""
-    create_feedback_table(events.sparkSession, table)
-    feedback_rows(events).write.insertInto(table)
+    append_votes(logged_votes(events), table)
