@@ -1,7 +1,7 @@
 """Run the document, question-answering and survey jobs from the command line.
 
 A TABLE is a Parquet path if it holds a slash, and a catalog table otherwise. The offline models
-are used unless spark.askfolio.endpoint.url names a service.
+are used unless the spark.askfolio.* settings name a service. A saved run brings its own models.
 """
 
 import argparse
@@ -18,7 +18,7 @@ from askfolio import queries
 from askfolio.models import configured
 from askfolio.operators.judging import ChatJudge
 from askfolio.operators.scoring import Evaluator
-from askfolio.plans.assistants import Assistant, Models
+from askfolio.plans.assistants import Assistant, Models, deploy_best_logged_run, load_deployment
 from askfolio.plans.experiments import run_qa_experiment
 from askfolio.plans.ingestion import ingest_documents
 from askfolio.plans.summaries import run_survey_experiment
@@ -29,9 +29,9 @@ from askfolio.sources.csv_uploads import read_uploads
 from askfolio.sources.datasets import stream_dataset
 from askfolio.sources.pdf import parse_text_export, parse_with_pypdf
 from askfolio.sources.run_store import RunStore
+from askfolio.sources.tables import scratch_table
 from askfolio.streaming.batches import Schedule
 from askfolio.streaming.chat import ChatAnswers, HourlyActivity, SessionHistories, Verdicts
-from askfolio.workspace import scratch_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -58,25 +58,35 @@ def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
         args.max_output_tokens,
         args.template.read_text() if args.template else QaSettings.system_prompt,
     )
-    documents = _read(spark, args.documents)
-    _preview_run(store, run_qa_experiment(documents, test_set, store, settings, _models(spark)))
+    documents, models = _read(spark, args.documents), _models(spark)
+    run_id = run_qa_experiment(documents, test_set, store, settings, models, args.run_id)
+    _preview_run(store, run_id)
+
+
+def deploy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the store's finished run with the highest metric its deployment."""
+    run_id = deploy_best_logged_run(RunStore(spark, args.store), args.metric)
+    if run_id is None:
+        raise SystemExit(f"no finished run in {args.store} has {args.metric}")
+    print(f"Deployed run {run_id}")
 
 
 def answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a table of questions with a saved run, into a new Parquet folder."""
-    assistant = Assistant.load(RunStore(spark, args.store), args.run_id, _models(spark))
+    assistant = _assistant(spark, args)
     assistant.answer(_read(spark, args.questions), question=args.column).write.parquet(args.output)
 
 
 def chat(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow arriving chat events: answer messages, and keep histories, verdicts and activity."""
-    assistant = Assistant.load(RunStore(spark, args.store), args.run_id, _models(spark))
+    assistant = _assistant(spark, args)
     events = stream_dataset(spark, args.inbox, "chat_events")
 
     def start(job: type, name: str, *extra):
         schedule = Schedule(f"{args.output}/checkpoints/{name}", args.every)
         return job(spark, f"{args.output}/{name}").follow(events, schedule, *extra)
 
+    ChatAnswers(spark, f"{args.output}/answers").resend_failed(assistant)
     running = [
         start(ChatAnswers, "answers", assistant),
         start(SessionHistories, "histories"),
@@ -142,9 +152,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--parser", choices=PDF_PARSERS, default="text-export")
     command = add(experiment, documents="TABLE", test_set="PATH", store="PATH")
     add_settings(command, QaSettings, "chunk_size", "chunk_overlap", "num_chunks")
-    command = add(answer, store="PATH", run_id="ID", questions="TABLE", output="PATH")
+    command.add_argument("--run-id", metavar="ID", help="a run to resume")
+    command = add(deploy, store="PATH")
+    command.add_argument("--metric", default="mean_answer_similarity")
+    command = add(answer, store="PATH", questions="TABLE", output="PATH")
+    command.add_argument("--run-id", metavar="ID", help="default: the deployed run")
     command.add_argument("--column", default="inputs", help="the column of questions")
-    command = add(chat, store="PATH", run_id="ID", inbox="PATH", output="PATH")
+    command = add(chat, store="PATH", inbox="PATH", output="PATH")
+    command.add_argument("--run-id", metavar="ID", help="default: the deployed run")
     command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
     command = add(summarize, survey="TABLE", summary_table="NAME", store="PATH")
     add_settings(command, SummarySettings)
@@ -168,12 +183,20 @@ def _read(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table) if "/" in table else spark.table(table)
 
 
+def _assistant(spark: SparkSession, args: argparse.Namespace) -> Assistant:
+    store = RunStore(spark, args.store)
+    return Assistant.load(store, args.run_id) if args.run_id else load_deployment(store)
+
+
 def _models(spark: SparkSession) -> Models:
-    if not configured.has_endpoint(spark):
-        return Models()
-    evaluator = Evaluator(ChatJudge(configured.configured_judge_model(spark)))
-    embedder = configured.configured_embedder(spark)
-    return Models(embedder, configured.configured_chat(spark), evaluator)
+    hosted = {}
+    if configured.has_endpoint(spark, "embedding"):
+        hosted["embedder"] = configured.configured_embedder(spark)
+    if configured.has_endpoint(spark, "chat"):
+        hosted["chat"] = configured.configured_chat(spark)
+    if configured.has_endpoint(spark, "judge"):
+        hosted["evaluator"] = Evaluator(ChatJudge(configured.configured_judge_model(spark)))
+    return Models(**hosted)
 
 
 def _preview(heading: str, rows: DataFrame) -> None:
@@ -182,4 +205,7 @@ def _preview(heading: str, rows: DataFrame) -> None:
 
 
 def _preview_run(store: RunStore, run_id: str) -> None:
-    _preview(f"Run {run_id}", store.metrics_of([run_id]).drop("run_id").orderBy("metric"))
+    attempts = store.attempts.read()
+    _preview(f"Run {run_id}", attempts.where(attempts.run_id == run_id).orderBy("attempt"))
+    if store.metrics.exists():
+        _preview("Metrics", store.metrics_of([run_id]).drop("run_id").orderBy("metric"))

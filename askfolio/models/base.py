@@ -5,7 +5,8 @@ use and not in its constructor.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any, Self
 
 import numpy as np
 
@@ -17,6 +18,14 @@ class ModelSetupError(RuntimeError):
     """A fault that would hit every row, such as a rejected key. It fails the job."""
 
 
+class CallsFailed(RuntimeError):
+    """Some model calls failed. The other replies are stored, and a rerun sends only the rest."""
+
+
+class ModelNotRestorable(LookupError):
+    """A saved model cannot be rebuilt, or the model given in its place is another one."""
+
+
 class Model(ABC):
     name: str
     is_cheap = False
@@ -32,6 +41,17 @@ class Model(ABC):
         """How many calls each task keeps in flight."""
         return 1
 
+    def saved_settings(self) -> dict[str, Any] | None:
+        """JSON values, never secrets, from which :meth:`from_settings` rebuilds this model.
+
+        A model that returns None must be supplied again whenever its run is reloaded.
+        """
+        return None
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Self:
+        return cls(**settings)
+
 
 class Embedder(Model):
     dimension: int
@@ -45,3 +65,30 @@ class ChatModel(Model):
     @abstractmethod
     def reply(self, messages: Sequence[Message], temperature: float, max_tokens: int) -> str:
         """The model's reply. An exception is recorded on the row that caused it."""
+
+
+def describe_model(model: Model) -> dict[str, Any]:
+    """What is saved of a model: its name, its kind and its settings."""
+    return {"name": model.name, "kind": _kind(type(model)), "settings": model.saved_settings()}
+
+
+def restore_model(saved: Mapping[str, Any], supplied: Model | None = None) -> Model:
+    """The model that was saved, or else the supplied one if it has the same name.
+
+    Nothing is imported for this: the model's class must be defined in this process already.
+    """
+    if supplied:
+        if supplied.name != saved["name"]:
+            raise ModelNotRestorable(f"the run used {saved['name']}, not {supplied.name}")
+        return supplied
+    kinds = [Model]
+    while saved["settings"] is not None and kinds:
+        kind = kinds.pop()
+        if _kind(kind) == saved["kind"]:
+            return kind.from_settings(saved["settings"])
+        kinds += kind.__subclasses__()
+    raise ModelNotRestorable(f"{saved['name']} ({saved['kind']}) cannot be rebuilt; supply it")
+
+
+def _kind(model_class: type) -> str:
+    return f"{model_class.__module__}.{model_class.__qualname__}"

@@ -1,97 +1,60 @@
 """The hosted models that a session names in its ``spark.askfolio.*`` settings.
 
-Without ``spark.askfolio.endpoint.url`` the clients make a dry run: requests are built, paced and
-decoded as usual, but the offline models answer them inside the task and nothing is sent.
+The roles are ``chat``, ``judge`` and ``embedding``. Each may have its own address, key and quota,
+as in ``spark.askfolio.judge.url``, and takes what it lacks from ``spark.askfolio.endpoint.*``.
 """
 
-import json
-import logging
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
-from askfolio.models.hosted import Endpoint, HostedChat, HostedEmbedder, Response
-from askfolio.models.offline import ExcerptChat, HashingEmbedder, tokenize
-
-log = logging.getLogger(__name__)
+from askfolio.models.base import ModelSetupError
+from askfolio.models.hosted import Endpoint, HostedChat, HostedEmbedder
 
 PREFIX = "spark.askfolio."
-DRY_RUN = "dry-run"
-
-
-def has_endpoint(spark: SparkSession) -> bool:
-    return _setting(spark, "endpoint.url") is not None
-
-
-def configured_endpoint(spark: SparkSession) -> Endpoint:
-    if not has_endpoint(spark):
-        log.warning("%sendpoint.url is not set: offline models stand in for the service", PREFIX)
-        return Endpoint(
-            DRY_RUN,
-            requests_per_minute=math.inf,
-            tasks=spark.sparkContext.defaultParallelism,
-            threads=1,
-            transport=answer_offline,
-        )
-    return Endpoint(
-        _setting(spark, "endpoint.url"),
-        key_variable=_setting(spark, "endpoint.keyVariable"),
-        key_header=_setting(spark, "endpoint.keyHeader") or Endpoint.key_header,
-        query_string=_setting(spark, "endpoint.queryString") or "",
-        requests_per_minute=float(
-            _setting(spark, "endpoint.requestsPerMinute") or Endpoint.requests_per_minute
-        ),
-        tasks=int(_setting(spark, "endpoint.tasks") or Endpoint.tasks),
-    )
+
+# Each optional setting of an endpoint, with its field and type.
+_OPTIONS = {
+    "keyVariable": ("key_variable", str),
+    "keyHeader": ("key_header", str),
+    "queryString": ("query_string", str),
+    "requestsPerMinute": ("requests_per_minute", float),
+    "tasks": ("tasks", int),
+}
+
+
+def has_endpoint(spark: SparkSession, role: str) -> bool:
+    return _setting(spark, role, "url") is not None
+
+
+def configured_endpoint(spark: SparkSession, role: str) -> Endpoint:
+    options = {
+        field: convert(value)
+        for name, (field, convert) in _OPTIONS.items()
+        if (value := _setting(spark, role, name)) is not None
+    }
+    return Endpoint(_required(spark, role, "url"), **options)
 
 
 def configured_chat(spark: SparkSession) -> HostedChat:
-    return HostedChat(configured_endpoint(spark), _required(spark, "chat.model", DRY_RUN))
+    return HostedChat(configured_endpoint(spark, "chat"), _required(spark, "chat", "model"))
 
 
 def configured_judge_model(spark: SparkSession) -> HostedChat:
-    name = _required(spark, "judge.model", DRY_RUN)
-    return HostedChat(configured_endpoint(spark), name, json_replies=True)
+    endpoint = configured_endpoint(spark, "judge")
+    return HostedChat(endpoint, _required(spark, "judge", "model"), json_replies=True)
 
 
 def configured_embedder(spark: SparkSession) -> HostedEmbedder:
-    name = _required(spark, "embedding.model", DRY_RUN)
-    dimension = int(_required(spark, "embedding.dimension", str(HashingEmbedder.dimension)))
-    return HostedEmbedder(configured_endpoint(spark), name, dimension)
-
-
-def answer_offline(url: str, headers: Mapping[str, str], body: bytes, timeout: float) -> Response:
-    """The transport of a dry run."""
-    request = json.loads(body)
-    if "input" in request:
-        vectors = HashingEmbedder().embed(request["input"]).tolist()
-        reply = {"data": [{"index": i, "embedding": vector} for i, vector in enumerate(vectors)]}
-    else:
-        messages = request["messages"]
-        if "response_format" in request:
-            content = _overlap_verdict(**json.loads(messages[-1]["content"]))
-        else:
-            content = ExcerptChat().reply(messages, request["temperature"], request["max_tokens"])
-        reply = {"choices": [{"message": {"role": "assistant", "content": content}}]}
-    return Response(200, json.dumps(reply).encode())
-
-
-def _overlap_verdict(answer: str, expected: str) -> str:
-    given, wanted = set(tokenize(answer)), set(tokenize(expected))
-    shared, either = len(given & wanted), len(given | wanted)
-    score = 1 + 4 * shared // either if either else 5
-    return json.dumps({"score": score, "justification": f"Dry run: {shared} of {either} tokens."})
-
-
-def _setting(spark: SparkSession, name: str) -> str | None:
-    return spark.conf.get(PREFIX + name, None)
-
-
-def _required(spark: SparkSession, name: str, in_dry_run: str) -> str:
-    if not has_endpoint(spark):
-        return in_dry_run
-    value = _setting(spark, name)
+    endpoint, name = configured_endpoint(spark, "embedding"), _required(spark, "embedding", "model")
+    return HostedEmbedder(endpoint, name, int(_required(spark, "embedding", "dimension")))
+
+
+def _setting(spark: SparkSession, role: str, name: str) -> str | None:
+    shared = spark.conf.get(f"{PREFIX}endpoint.{name}", None)
+    return spark.conf.get(f"{PREFIX}{role}.{name}", shared)
+
+
+def _required(spark: SparkSession, role: str, name: str) -> str:
+    value = _setting(spark, role, name)
     if value is None:
-        raise ValueError(f"{PREFIX}{name} must be set to use the endpoint")
+        raise ModelSetupError(f"{PREFIX}{role}.{name} must be set to use a hosted {role} model")
     return value

@@ -4,6 +4,7 @@ import http.client
 import json
 import os
 import random
+import re
 import threading
 import time
 import urllib.error
@@ -11,7 +12,7 @@ import urllib.request
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 
@@ -23,6 +24,9 @@ RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
 UNREACHABLE = 0
 MAX_BACKOFF_SECONDS = 60.0
 
+# A login before the host, or a query parameter that looks like a key.
+_CREDENTIAL = re.compile(r"://[^/]*@|[?&][^=&]*(?:key|token|secret|sig|code|pass)[^=&]*=", re.I)
+
 _next_request_at: dict[str, float] = {}
 _pacing_lock = threading.Lock()
 
@@ -78,6 +82,13 @@ class Endpoint:
         if min(self.requests_per_minute, self.tasks, self.threads, self.attempts) <= 0:
             raise ValueError("requests_per_minute, tasks, threads and attempts must be positive")
 
+    def saved_settings(self) -> dict[str, Any] | None:
+        """The fields as JSON values; None with a custom transport or credentials in the address."""
+        address = f"{self.url}?{self.query_string}"
+        if self.transport is not post_over_http or _CREDENTIAL.search(address):
+            return None
+        return {name: value for name, value in vars(self).items() if name != "transport"}
+
     def post(self, route: str, payload: Mapping[str, Any]) -> Any:
         """Send a request, waiting longer after each passing fault."""
         url = f"{self.url.rstrip('/')}/{route}?{self.query_string}".rstrip("?")
@@ -135,6 +146,14 @@ class _Hosted:
     def threads(self) -> int:
         return self.endpoint.threads
 
+    def saved_settings(self) -> dict[str, Any] | None:
+        endpoint = self.endpoint.saved_settings()
+        return endpoint and vars(self) | {"endpoint": endpoint}
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Self:
+        return cls(**{**settings, "endpoint": Endpoint(**settings["endpoint"])})
+
 
 @dataclass(frozen=True)
 class HostedChat(_Hosted, ChatModel):

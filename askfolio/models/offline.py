@@ -5,6 +5,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ class HashingEmbedder(Embedder):
     name: str = "offline-hashing"
     is_cheap = True
 
+    def saved_settings(self) -> dict[str, Any]:
+        return {"dimension": self.dimension, "name": self.name}
+
     def embed(self, texts: Sequence[str]) -> np.ndarray:
         # Words repeat, so only the distinct ones are tokenized and hashed in Python.
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
@@ -58,6 +62,9 @@ class ExcerptChat(ChatModel):
     name: str = "offline-excerpt"
     is_cheap = True
 
+    def saved_settings(self) -> dict[str, Any]:
+        return {"reply_tokens": self.reply_tokens, "name": self.name}
+
     def reply(self, messages: Sequence[Message], temperature: float, max_tokens: int) -> str:
         material = messages[0]["content"].split("\n\n", 1)[-1]
         length = max(0, min(self.reply_tokens, max_tokens))

@@ -1,5 +1,8 @@
 """Calling embedding and chat models for whole columns."""
 
+import math
+import secrets
+import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,19 +10,61 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from askfolio.models.base import ChatModel, Embedder, Model, ModelSetupError
+from askfolio.models.base import ChatModel, Embedder, Message, Model, ModelSetupError
 from askfolio.operators.distances import vector_array
 from askfolio.partitioning import share_out
 from askfolio.session import ship_package
 from askfolio.settings import DEFAULT_MAX_OUTPUT_TOKENS, DEFAULT_TEMPERATURE
+from askfolio.sources import files
+from askfolio.sources.tables import Log
+from askfolio.workspace import materialize, scratch_folder
 
+ROWS_PER_TASK = 2000
 
-def _ready_for(rows: DataFrame, model: Model) -> DataFrame:
-    ship_package(rows.sparkSession)
-    if model.max_tasks:
-        return rows.repartition(model.max_tasks)
-    return rows if model.is_cheap else share_out(rows)
+_CALL = pa.struct(
+    {
+        "text": pa.string(),
+        "error": pa.string(),
+        "call_id": pa.int64(),
+        "called_at": pa.timestamp("us"),
+        "latency_ms": pa.int32(),
+    }
+)
+
+
+def in_slices(rows: DataFrame, model: Model) -> Iterator[DataFrame]:
+    """All rows in parts to be sent, and their results stored, one after another.
+
+    A quota allows only a few tasks at once, so the rows for such a model are cut into slices that
+    give each task about ``ROWS_PER_TASK``. For any other model there is just one part.
+    """
+    if not model.max_tasks:
+        yield rows
+        return
+    spark, rows = rows.sparkSession, materialize(rows, "unsent")
+    n_slices = math.ceil(rows.count() / (model.max_tasks * ROWS_PER_TASK))
+    if n_slices <= 1:
+        yield rows
+        return
+    folder, place = scratch_folder(spark, "slices"), ("_metadata.file_name", "_metadata.row_index")
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*place), F.lit(n_slices)))
+    dealt.hint("rebalance", "_slice").write.parquet(folder, partitionBy="_slice")
+    for name in sorted(files.subfolders(spark, folder)):
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
+def _with_calls(rows: DataFrame, model: Model, name: str, calls: Column) -> DataFrame:
+    """Add a column that calls a model. Under a quota it is computed and stored slice by slice."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    if not model.max_tasks:
+        return (rows if model.is_cheap else share_out(rows)).withColumn(name, calls)
+    results = Log(spark, scratch_folder(spark, "replies"))
+    for part in in_slices(rows, model):
+        results.append(part.repartition(model.max_tasks).withColumn(name, calls))
+    return results.read()
 
 
 def embed_text(
@@ -41,7 +86,7 @@ def embed_text(
         return vector_array(vectors).take(encoded.indices)
 
     # Marked so that the planner never copies the call into a filter.
-    return _ready_for(rows, embedder).withColumn(output, embed.asNondeterministic()(text))
+    return _with_calls(rows, embedder, output, embed.asNondeterministic()(text))
 
 
 def generate_text(
@@ -54,20 +99,20 @@ def generate_text(
     max_tokens: Column | int = DEFAULT_MAX_OUTPUT_TOKENS,
     output: str = "reply",
     error: str = "error",
+    traced: bool = False,
 ) -> DataFrame:
     """Add the model's reply to each row's messages, or else the error that the call raised.
 
-    A row with a null message causes no call and gets null in both columns. Every action on the
-    result calls the model again, so store the result before using it twice.
+    A row with a null message causes no call and gets null in both columns. Unless the model has a
+    quota, every action on the result calls it again, so store the result before using it twice.
+
+    Args:
+        traced: Also add each call's random ``call_id``, its UTC time and its ``latency_ms``.
     """
     texts = {"user": human} if system is None else {"system": system, "user": human}
     roles = list(texts)
 
-    def call(request: tuple) -> tuple[str | None, str | None]:
-        warmth, limit, *contents = request
-        if None in contents:
-            return None, None
-        messages = [{"role": role, "content": text} for role, text in zip(roles, contents)]
+    def send(messages: list[Message], warmth: float, limit: int) -> tuple[str | None, str | None]:
         try:
             reply = chat.reply(messages, warmth, limit)
         except (ModelSetupError, ImportError):
@@ -76,21 +121,26 @@ def generate_text(
             return None, f"{type(fault).__name__}: {fault}"
         return (reply, None) if isinstance(reply, str) else (None, "the model returned no text")
 
-    @F.arrow_udf("struct<text: string, error: string>")
+    def call(request: tuple) -> tuple:
+        warmth, limit, *contents = request
+        if None in contents:
+            return (None,) * len(_CALL)
+        messages = [{"role": role, "content": text} for role, text in zip(roles, contents)]
+        called_at, started = time.time_ns() // 1000, time.monotonic()
+        outcome = send(messages, warmth, limit)
+        return *outcome, secrets.randbits(63), called_at, round(1000 * (time.monotonic() - started))
+
+    @F.arrow_udf(from_arrow_type(_CALL, prefer_timestamp_ntz=True))
     def generate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        outcome = pa.struct({"text": pa.string(), "error": pa.string()})
         with ThreadPoolExecutor(chat.threads) as pool:
             each = pool.map if chat.threads > 1 else map
             for columns in batches:
                 requests = zip(*(column.to_pylist() for column in columns))
-                yield pa.array(list(each(call, requests)), outcome)
+                yield pa.array(list(each(call, requests)), _CALL)
 
     generated = generate.asNondeterministic()(
         F.lit(temperature).cast("double"), F.lit(max_tokens), *texts.values()
     )
-    return (
-        _ready_for(rows, chat)
-        .withColumn("_generated", generated)
-        .withColumns({output: F.col("_generated.text"), error: F.col("_generated.error")})
-        .drop("_generated")
-    )
+    names = [output, error, *(_CALL.names[2:] if traced else [])]
+    columns = {name: F.col("_call")[field] for name, field in zip(names, _CALL.names)}
+    return _with_calls(rows, chat, "_call", generated).withColumns(columns).drop("_call")

@@ -1,14 +1,16 @@
 """Rating how close an answer is to the expected one, from 1 to 5."""
 
 from abc import abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.functions.judge_replies import parse_sealed, verdict_fields
 from askfolio.functions.text import shared_count, tokens
-from askfolio.models.base import ChatModel, Model
+from askfolio.models.base import ChatModel, Model, describe_model, restore_model
 from askfolio.operators.inference import generate_text
 
 JUDGE_INSTRUCTION = (
@@ -35,11 +37,15 @@ class Judge(Model):
         """Add ``judge_score`` and ``judge_justification``, null where either text is null."""
 
 
+@dataclass(frozen=True)
 class OverlapJudge(Judge):
     """The offline judge: 1 + floor(4 * J), where J is the Jaccard similarity of the tokens."""
 
     name = "offline-overlap"
 
+    def saved_settings(self) -> dict[str, Any]:
+        return {}
+
     def rate(self, rows: DataFrame, answer: Column, expected: Column) -> DataFrame:
         given, wanted = tokens(answer), tokens(expected)
         counts = {
@@ -73,6 +79,13 @@ class ChatJudge(Judge):
     def max_tasks(self) -> int | None:
         return self.chat.max_tasks
 
+    def saved_settings(self) -> dict[str, Any]:
+        return {"chat": describe_model(self.chat), "instruction": self.instruction}
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Self:
+        return cls(restore_model(settings["chat"]), settings["instruction"])
+
     def rate(self, rows: DataFrame, answer: Column, expected: Column) -> DataFrame:
         pair = F.to_json(F.struct(answer.alias("answer"), expected.alias("expected")))
         replies = generate_text(

@@ -61,7 +61,10 @@ def with_messages(prompts: DataFrame, template: str) -> DataFrame:
 
 
 def summarize_prompts(
-    prompts: DataFrame, chat: ChatModel, settings: SummarySettings = SummarySettings()
+    prompts: DataFrame,
+    chat: ChatModel,
+    settings: SummarySettings = SummarySettings(),
+    traced: bool = False,
 ) -> DataFrame:
     """Add the ``message`` sent for each non-null ``prompt``, and its ``summary`` or ``error``."""
     return generate_text(
@@ -71,4 +74,5 @@ def summarize_prompts(
         temperature=settings.temperature,
         max_tokens=settings.max_output_tokens,
         output="summary",
+        traced=traced,
     )

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askfolio.models.base import ChatModel, Embedder
+from askfolio.models.base import ChatModel, Embedder, Model, describe_model, restore_model
 from askfolio.models.offline import ExcerptChat, HashingEmbedder
 from askfolio.operators.answering import Citation, answer_questions, whole_context
 from askfolio.operators.run_analysis import candidate_runs
@@ -15,6 +16,7 @@ from askfolio.plans.indexing import build_index
 from askfolio.settings import QaSettings
 from askfolio.sources.files import qualified
 from askfolio.sources.run_store import RunStore, new_run_id
+from askfolio.sources.tables import Log
 from askfolio.sources.vector_index import VectorIndex
 
 HAS_USABLE_SETTINGS = "chunk_size > 1 AND chunk_overlap BETWEEN 0 AND chunk_size AND num_chunks > 0"
@@ -39,7 +41,8 @@ class Assistant:
 
     index: VectorIndex
     settings: QaSettings = QaSettings()
-    models: Models = field(default_factory=Models)
+    embedder: Embedder = HashingEmbedder()
+    chat: ChatModel = ExcerptChat()
 
     @classmethod
     def build(
@@ -48,26 +51,42 @@ class Assistant:
         folder: str,
         settings: QaSettings = QaSettings(),
         models: Models = Models(),
+        cache: Log | None = None,
     ) -> "Assistant":
-        """Index documents into a folder."""
-        index = build_index(documents, folder, models.embedder, settings.chunking)
-        return cls(index, settings, models)
+        """Index documents into a folder, reusing the vectors of a cache if one is given."""
+        index = build_index(documents, folder, models.embedder, settings.chunking, cache=cache)
+        return cls(index, settings, models.embedder, models.chat)
 
     @classmethod
-    def load(cls, store: RunStore, run_id: str, models: Models = Models()) -> "Assistant":
-        """Reload a saved run. The embedder must be the one that built its index."""
-        setup, embedder = store.load_setup(run_id), models.embedder
+    def load(
+        cls,
+        store: RunStore,
+        run_id: str,
+        *,
+        embedder: Embedder | None = None,
+        chat: ChatModel | None = None,
+    ) -> "Assistant":
+        """Reload a saved run with its own models. Supply only those that cannot be rebuilt."""
+        setup, saved = store.load_setup(run_id), store.load_setup(run_id, "models")
+        embedder = restore_model(saved["embedder"], embedder)
         index = VectorIndex.open(store.spark, setup["index"], embedder.name, embedder.dimension)
-        return cls(index, QaSettings(**setup["settings"]), models)
+        settings = QaSettings(**setup["settings"])
+        return cls(index, settings, embedder, restore_model(saved["chat"], chat))
 
-    def save(self, store: RunStore, run_id: str) -> None:
-        """Record the settings, the template and the index. Models are recorded by name only."""
-        index_folder = qualified(store.spark, self.index.folder)
-        setup = {"index": index_folder, "settings": asdict(self.settings)}
-        store.save_setup(run_id, setup | self.model_names())
+    def save(self, store: RunStore, run_id: str, **other_models: Model) -> None:
+        """Record the settings, the index, and each model's kind and settings."""
+        models = {"embedder": self.embedder, "chat": self.chat, **other_models}
+        store.save_setup(run_id, self.setup())
+        store.save_setup(run_id, {role: describe_model(m) for role, m in models.items()}, "models")
 
-    def model_names(self) -> dict[str, str]:
-        return {"embedding_model": self.models.embedder.name, "chat_model": self.models.chat.name}
+    def setup(self) -> dict[str, Any]:
+        """The settings, and where the index lies."""
+        folder = qualified(self.index.table.spark, self.index.folder)
+        return {"index": folder, "settings": asdict(self.settings)}
+
+    def logged_settings(self) -> dict[str, Any]:
+        names = {"embedding_model": self.embedder.name, "chat_model": self.chat.name}
+        return asdict(self.settings) | names
 
     def answer(
         self,
@@ -78,7 +97,7 @@ class Assistant:
         within: Sequence[str] = (),
     ) -> DataFrame:
         """Add the columns of :func:`askfolio.operators.answering.answer_questions`."""
-        setup = self.index, self.models.embedder, self.models.chat, self.settings
+        setup = self.index, self.embedder, self.chat, self.settings
         return answer_questions(questions, *setup, question=question, within=within, cite=cite)
 
     def answer_turns(self, turns: DataFrame, cite: Citation = whole_context) -> DataFrame:
@@ -93,8 +112,9 @@ def save_run(
     models: Models = Models(),
 ) -> str:
     """Index documents and save the setup under a new run id, which is returned."""
-    run_id = new_run_id()
-    Assistant.build(documents, store.path(run_id, "index"), settings, models).save(store, run_id)
+    run_id, cache = new_run_id(), store.embeddings(models.embedder.name, models.embedder.dimension)
+    assistant = Assistant.build(documents, store.path(run_id, "index"), settings, models, cache)
+    assistant.save(store, run_id)
     return run_id
 
 
@@ -124,5 +144,30 @@ def deploy_best_run(
     return best["run_id"]
 
 
-def load_deployment(store: RunStore, models: Models = Models()) -> Assistant:
-    return Assistant.load(store, store.deployment.properties()["saved_as"], models)
+def deploy_best_logged_run(
+    store: RunStore, metric: str = "mean_answer_similarity", **supplied: Model
+) -> str | None:
+    """Deploy, with its own index and models, the finished run of a store with the highest metric.
+
+    Ties go to the smaller id, which is returned. The deployment stays as it is if no run has the
+    metric, or if the winner cannot be loaded with the ``supplied`` models.
+    """
+    if not (store.metrics.exists() and store.attempts.exists()):
+        return None
+    ranking = (
+        store.metrics.read()
+        .where((F.col("metric") == metric) & F.isnotnull("value"))
+        .join(store.finished_runs(), "run_id")
+        .orderBy(F.desc("value"), "run_id")
+    )
+    winner = ranking.limit(1).toArrow()
+    if not len(winner):
+        return None
+    run_id = winner["run_id"][0].as_py()
+    Assistant.load(store, run_id, **supplied)
+    store.deployment.overwrite(store.spark.createDataFrame(winner), {"saved_as": run_id})
+    return run_id
+
+
+def load_deployment(store: RunStore, **supplied: Model) -> Assistant:
+    return Assistant.load(store, store.deployment.properties()["saved_as"], **supplied)

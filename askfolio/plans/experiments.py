@@ -1,8 +1,9 @@
 """Tracked question-answering experiments: single runs, sweeps and a search for the chunk size."""
 
 import hashlib
+import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -10,32 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.functions.citations import context_text
-from askfolio.operators.answering import system_message
+from askfolio.models.base import CallsFailed
 from askfolio.operators.extraction import extract_text
 from askfolio.operators.scoring import summarize_scores, with_blank_row
 from askfolio.plans.assistants import Assistant, Models
+from askfolio.plans.attempts import attempt_run
 from askfolio.plans.indexing import build_index
 from askfolio.session import map_concurrently
-from askfolio.settings import Chunking, QaSettings
+from askfolio.settings import QaSettings
 from askfolio.sources.folders import is_ingestible
 from askfolio.sources.pdf import PdfParser, parse_text_export
-from askfolio.sources.run_store import RunStore, new_run_id
+from askfolio.sources.run_store import Attempt, RunStore, new_run_id
 from askfolio.sources.tables import Table
 from askfolio.sources.vector_index import VectorIndex
 
+log = logging.getLogger(__name__)
+
 CHUNK_SIZE_LADDER = (300, 600, 900, 1200, 1500, 1800)
 MAX_CONCURRENT_RUNS = 4
 
 
+@dataclass(frozen=True)
+class Experiment:
+    """The settings and the models of one run."""
+
+    settings: QaSettings = QaSettings()
+    models: Models = field(default_factory=Models)
+
+
 def run_qa_experiment(
     documents: DataFrame,
     test_set: DataFrame,
     store: RunStore,
     settings: QaSettings = QaSettings(),
     models: Models = Models(),
+    run_id: str | None = None,
 ) -> str:
-    """Index the documents, answer and score the test set, and log it all. Returns the run id."""
-    return sweep_settings(documents, test_set, store, [settings], models)[0]
+    """Index the documents, answer and score the test set, and log it all. Returns the run id.
+
+    To resume a run that crashed or had failed calls, give its ``run_id`` and the same settings.
+    """
+    run_id = run_id or new_run_id()
+    run_experiments(documents, test_set, store, {run_id: Experiment(settings, models)})
+    return run_id
 
 
 def sweep_settings(
@@ -45,16 +63,47 @@ def sweep_settings(
     alternatives: Sequence[QaSettings],
     models: Models = Models(),
 ) -> list[str]:
-    """Run one experiment per setting and return their ids. Equal chunkings share an index."""
-    runs = {new_run_id(): settings for settings in alternatives}
-    _run_experiments(documents, test_set, store, runs, models)
+    """Run one experiment per setting, all with the same models, and return their ids."""
+    runs = {new_run_id(): Experiment(settings, models) for settings in alternatives}
+    run_experiments(documents, test_set, store, runs)
     return list(runs)
 
 
+def run_experiments(
+    documents: DataFrame, test_set: DataFrame, store: RunStore, runs: Mapping[str, Experiment]
+) -> list[Attempt]:
+    """Make an attempt at each run, side by side. Equal chunkings and embedders share an index.
+
+    Every attempt is logged with its status. A run's models, settings and metrics are logged once
+    none of its calls is left failed, so an unfinished run is never compared or deployed.
+    """
+    # A quota is shared out within one job, so jobs that draw on one must take turns.
+    at_once = 1 if any(run.models.have_quota for run in runs.values()) else MAX_CONCURRENT_RUNS
+    assistants = _prepare_assistants(documents, store, runs, at_once)
+
+    def attempt(run_id: str) -> Attempt:
+        assistant, evaluator = assistants[run_id], runs[run_id].models.evaluator
+        ended = attempt_run(test_set, store, run_id, assistant, evaluator)
+        if ended.failed_calls:
+            log.warning("%d calls of run %s failed; resume it", ended.failed_calls, run_id)
+            return ended
+        if not store.has_setup(run_id, "models"):
+            assistant.save(store, run_id, judge=evaluator.judge)
+        store.log_settings({run_id: assistant.logged_settings()})
+        metrics = summarize_scores(store.evaluation(run_id).read(), [], evaluator.answer_scores)
+        store.log_metrics(metrics.withColumn("run_id", F.lit(run_id)), [run_id])
+        return ended
+
+    attempts = map_concurrently(store.spark, attempt, runs, at_once)
+    if attempts:
+        store.log_attempts(attempts)
+    return attempts
+
+
 def compare_experiments(store: RunStore, run_ids: Sequence[str]) -> DataFrame:
     """One row per saved run, with its retrieval settings, index size and mean scores."""
     shown = ["chunk_size", "chunk_overlap", "num_chunks"]
-    context_chars = F.length(context_text(F.col("context.chunk_text")))
+    context_chars = F.length(context_text(F.col("context.page_content")))
 
     def rows_of(run_id: str) -> DataFrame:
         setup = store.load_setup(run_id)
@@ -98,10 +147,10 @@ def tune_chunk_size(
     def evaluate(sizes: list[int]) -> dict[int, float | None]:
         alternatives = [replace(start, chunk_size=s, chunk_overlap=s // 3) for s in sizes]
         runs = {hashlib.sha256(repr((names, s)).encode()).hexdigest()[:32]: s for s in alternatives}
-        finished = [run_id for run_id in runs if store.evaluation(run_id).exists()]
-        logged = _mean_similarities(store, finished)
-        pending = {run_id: settings for run_id, settings in runs.items() if run_id not in logged}
-        _run_experiments(documents, test_set, store, pending, models)
+        logged = _mean_similarities(store, [run_id for run_id in runs if store.has_setup(run_id)])
+        pending = {run: Experiment(s, models) for run, s in runs.items() if run not in logged}
+        if any(a.failed_calls for a in run_experiments(documents, test_set, store, pending)):
+            raise CallsFailed(f"some calls failed; start the search {name!r} again to resend them")
         logged |= _mean_similarities(store, list(pending))
         return {settings.chunk_size: logged[run_id] for run_id, settings in runs.items()}
 
@@ -154,69 +203,47 @@ def answer_from_files(
     if index is None or (index.model, index.chunking) != (embedder.name, settings.chunking):
         index = build_index(documents.read(), place, embedder, settings.chunking)
 
-    assistant = Assistant(index, settings, models)
-    made_with = _logged_settings(assistant) | {"judge": models.evaluator.judge.name}
+    assistant = Assistant(index, settings, embedder, models.chat)
+    made_with = assistant.logged_settings() | {"judge": models.evaluator.judge.name}
     if not answers.exists() or answers.properties() != made_with:
         answers.overwrite(models.evaluator.score_answers(assistant.answer(test_set)), made_with)
     return answers.read()
 
 
-def _run_experiments(
-    documents: DataFrame,
-    test_set: DataFrame,
-    store: RunStore,
-    runs: Mapping[str, QaSettings],
-    models: Models,
-) -> None:
-    """Run experiments side by side. Their metrics are logged last and mark them as finished."""
-    if not runs:
-        return
-    # A quota is shared out within one job, so jobs that draw on one must take turns.
-    at_once = 1 if models.have_quota else MAX_CONCURRENT_RUNS
-    folders = {settings.chunking: store.path(run_id, "index") for run_id, settings in runs.items()}
+def _prepare_assistants(
+    documents: DataFrame, store: RunStore, runs: Mapping[str, Experiment], at_once: int
+) -> dict[str, Assistant]:
+    """Build the indexes of the runs that are new, and reopen those of the runs that are resumed."""
 
-    def build(chunking: Chunking) -> VectorIndex:
-        return build_index(documents, folders[chunking], models.embedder, chunking)
+    def index_kind(run_id: str) -> tuple:
+        embedder = runs[run_id].models.embedder
+        return runs[run_id].settings.chunking, embedder.name, embedder.dimension
 
-    indexes = dict(zip(folders, map_concurrently(store.spark, build, folders, at_once)))
-    assistants = {run: Assistant(indexes[s.chunking], s, models) for run, s in runs.items()}
+    def build(run_id: str) -> None:
+        settings, embedder = runs[run_id].settings, runs[run_id].models.embedder
+        folder, cache = store.path(run_id, "index"), store.embeddings(*index_kind(run_id)[1:])
+        build_index(documents, folder, embedder, settings.chunking, cache=cache)
 
-    def evaluate(run_id: str) -> DataFrame:
-        assistant, evaluation = assistants[run_id], store.evaluation(run_id)
-        assistant.save(store, run_id)
-        scored = models.evaluator.score_answers(assistant.answer(test_set))
-        evaluation.overwrite(scored, {"judge": models.evaluator.judge.name})
-        store.traces(run_id).overwrite(_traces(evaluation.read(), assistant.settings))
-        return with_blank_row(evaluation.read()).withColumn("run_id", F.lit(run_id))
+    def prepare(run_id: str) -> Assistant:
+        settings, embedder = runs[run_id].settings, runs[run_id].models.embedder
+        if store.has_setup(run_id):
+            folder = store.load_setup(run_id)["index"]
+        else:
+            folder = store.path(builders[index_kind(run_id)], "index")
+        index = VectorIndex.open(store.spark, folder, embedder.name, embedder.dimension)
+        assistant = Assistant(index, settings, embedder, runs[run_id].models.chat)
+        store.save_setup(run_id, assistant.setup())
+        return assistant
 
-    scored = _stack(map_concurrently(store.spark, evaluate, runs, at_once))
-    store.log_settings({run: _logged_settings(assistant) for run, assistant in assistants.items()})
-    store.log_metrics(summarize_scores(scored, ["run_id"], models.evaluator.answer_scores), runs)
+    builders = {index_kind(run_id): run_id for run_id in runs if not store.has_setup(run_id)}
+    map_concurrently(store.spark, build, builders.values(), at_once)
+    return {run_id: prepare(run_id) for run_id in runs}
 
 
 def _stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def _logged_settings(assistant: Assistant) -> dict:
-    return asdict(assistant.settings) | assistant.model_names()
-
-
-def _traces(evaluation: DataFrame, settings: QaSettings) -> DataFrame:
-    """The chat calls behind an evaluation table: one per distinct question."""
-    sent = system_message(settings.system_prompt, F.col("context"), F.col("inputs"))
-    return (
-        evaluation.where("inputs IS NOT NULL")
-        .dropDuplicates(["inputs"])
-        .select(
-            sent.alias("system_message"),
-            F.col("inputs").alias("human_message"),
-            F.col("answer").alias("reply"),
-            "error",
-        )
-    )
-
-
 def _mean_similarities(store: RunStore, run_ids: Sequence[str]) -> dict[str, float | None]:
     if not run_ids or not store.metrics.exists():
         return {}

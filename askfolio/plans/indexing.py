@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from askfolio.models.base import Embedder
 from askfolio.operators.chunking import chunk_documents, distinct_chunks, to_documents
-from askfolio.operators.inference import embed_text
+from askfolio.operators.inference import embed_text, in_slices
+from askfolio.partitioning import salted_join
 from askfolio.settings import Chunking
 from askfolio.sources.documents import IS_CHANGE, DocumentStore
-from askfolio.sources.tables import Table
+from askfolio.sources.tables import Log, Table
 from askfolio.sources.vector_index import IndexMismatch, VectorIndex
 from askfolio.workspace import materialize
 
@@ -18,10 +19,25 @@ def embedded_chunks(
     embedder: Embedder,
     chunking: Chunking = Chunking(),
     text_column: str = "pdf_text",
+    cache: Log | None = None,
 ) -> DataFrame:
-    """The rows of an index: each chunk with its vector and its document's metadata."""
+    """The rows of an index: each chunk with its vector and its document's metadata.
+
+    With a ``cache`` of this embedder's vectors, a model that is not cheap gets only the distinct
+    texts that the cache lacks. They enter it slice by slice, so a failed build loses one at most.
+    """
     chunks = chunk_documents(to_documents(documents), text_column, chunking)
-    return embed_text(chunks, "chunk_text", embedder)
+    if cache is None or embedder.is_cheap:
+        return embed_text(chunks, "chunk_text", embedder)
+
+    chunks = materialize(chunks.withColumn("text_sha256", F.sha2("chunk_text", 256)), "chunks")
+    texts = chunks.select("text_sha256", "chunk_text").distinct()
+    for part in in_slices(cache.missing(texts, ["text_sha256"]), embedder):
+        cache.append(embed_text(part, "chunk_text", embedder).drop("chunk_text"))
+    uses = chunks.groupBy("text_sha256").agg(F.count("*").alias("_uses"))
+    vectors = cache.read().dropDuplicates(["text_sha256"]).join(uses, "text_sha256")
+    vectors = materialize(vectors, "vectors")
+    return salted_join(chunks, vectors, "text_sha256", "_uses", "inner").drop("text_sha256")
 
 
 def build_index(
@@ -30,31 +46,32 @@ def build_index(
     embedder: Embedder,
     chunking: Chunking = Chunking(),
     text_column: str = "pdf_text",
+    cache: Log | None = None,
 ) -> VectorIndex:
     """Chunk and embed documents with a unique ``path``, replacing any index in the folder."""
-    chunks = embedded_chunks(documents, embedder, chunking, text_column)
+    chunks = embedded_chunks(documents, embedder, chunking, text_column, cache)
     return VectorIndex.save(chunks, folder, embedder.name, embedder.dimension, chunking)
 
 
 def refresh_index(
     index: VectorIndex, store: DocumentStore, changes: DataFrame, embedder: Embedder
 ) -> None:
-    """Merge changes into a store and into the index that was built from that store.
+    """Merge changes into a store, and into any index that was built from the same documents.
 
     Only documents whose winning change the index lacks are chunked and embedded. So a repeated
     refresh embeds nothing, and one that failed half way is completed by running it again.
     """
     index.require(embedder.name, embedder.dimension)
-    if index.chunking is None or "change_id" not in index.table.no_rows().columns:
-        raise IndexMismatch(f"{index.folder} was not built from a document store")
+    if index.chunking is None:
+        raise IndexMismatch(f"{index.folder} was embedded elsewhere, and its chunking is unknown")
     store.merge(changes)
     paths = changes.where(IS_CHANGE).select("path")
     version = ["path", "change_id"]
-    indexed = index.table.lookup(paths).select(*version)
+    indexed = index.table.read().select(*version).dropna().distinct()
     winners = store.table.lookup(paths).where("change_id IS NOT NULL")
     stale = materialize(winners.join(indexed, version, "left_anti"), "stale")
     chunks = embedded_chunks(stale.where("NOT deleted").drop("deleted"), embedder, index.chunking)
-    index.replace_documents(stale.select(*version), chunks)
+    index.replace_documents(stale.select("collection", *version), chunks)
 
 
 def update_embedding_store(

@@ -1,5 +1,6 @@
 """Summarising surveys: sheets, uploaded files, and questions too large for one prompt."""
 
+import uuid
 from dataclasses import asdict
 from functools import reduce
 from itertools import count
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from askfolio.functions.templates import fill_template
 from askfolio.functions.text import token_count
-from askfolio.models.base import ChatModel
-from askfolio.operators.inference import generate_text
+from askfolio.models.base import CallsFailed, ChatModel
+from askfolio.operators.inference import generate_text, in_slices
 from askfolio.operators.long_surveys import (
     QUESTION_KEYS,
     RESPONSE_KEYS,
@@ -26,8 +27,9 @@ from askfolio.operators.surveys import (
 )
 from askfolio.plans.uploads import load_surveys
 from askfolio.settings import SummarySettings
-from askfolio.sources.run_store import RunStore, new_run_id
-from askfolio.sources.tables import KeyedTable, Table
+from askfolio.sources import files
+from askfolio.sources.run_store import Attempt, RunStore, new_run_id
+from askfolio.sources.tables import KeyedTable, Log, Table
 
 
 def summarize_survey(
@@ -55,17 +57,21 @@ def run_survey_experiment(
 ) -> str:
     """Summarise a sheet as a tracked run and return its id.
 
-    The calls are stored first, so the summaries that are scored are the ones that are saved.
+    The calls are stored first, so the summaries that are scored are the ones that are saved. If
+    any call failed, the run is logged as failed and gets no metrics.
     """
     run_id = new_run_id()
     traces, evaluation = store.traces(run_id), store.evaluation(run_id)
-    traces.overwrite(summarize_prompts(with_prompts(sheet), chat, settings).drop("prompt"))
-    _save_summaries(traces.read(), summary_table)
+    calls = summarize_prompts(with_prompts(sheet), chat, settings, traced=True)
+    traces.append(calls.drop("prompt"))
+    _save_summaries(traces.read().drop("call_id", "called_at", "latency_ms"), summary_table)
     summaries = traces.read().select("question", "summary")
     evaluation.overwrite(evaluator.score_texts(summaries, "summary"))
     store.log_settings({run_id: asdict(settings) | {"chat_model": chat.name}})
-    metrics = summarize_scores(evaluation.read(), [], TEXT_SCORES)
-    store.log_metrics(metrics.withColumn("run_id", F.lit(run_id)), [run_id])
+    if not (failed := traces.read().where("error IS NOT NULL").count()):
+        metrics = summarize_scores(evaluation.read(), [], TEXT_SCORES)
+        store.log_metrics(metrics.withColumn("run_id", F.lit(run_id)), [run_id])
+    store.log_attempts([Attempt(run_id, 1, chat.name, failed)])
     return run_id
 
 
@@ -94,7 +100,7 @@ def summarize_uploads(
 
 def response_table(spark: SparkSession, folder: str) -> KeyedTable:
     """A table that keeps each respondent's latest submission, whichever merge brings it."""
-    return KeyedTable(spark, folder, RESPONSE_KEYS, current_responses)
+    return KeyedTable(spark, folder, RESPONSE_KEYS, current_responses, bucket_by=QUESTION_KEYS)
 
 
 def summarize_large_survey(
@@ -106,12 +112,19 @@ def summarize_large_survey(
 ) -> DataFrame:
     """Summarise each question's responses in groups, then those summaries, until one is left.
 
-    Every level of replies is a table under ``folder``, and a rerun goes on after the last one that
-    was finished. Responses are numbered once; from then on a group's number is its position.
+    Every level's replies and errors are stored under ``folder``. Going on without a group would
+    leave its responses out, so a level with failed calls raises :class:`CallsFailed`; a rerun
+    sends only the groups that have no reply. Responses are numbered once; from then on a group's
+    number is its position.
     """
     if group_size < 2:
         raise ValueError(f"a group must hold at least two items, not {group_size}")
     made_with = asdict(settings) | {"group_size": group_size, "chat_model": chat.name}
+    spark, record = submissions.sparkSession, f"{folder}/settings.json"
+    if not files.exists(spark, record):
+        files.write_json(spark, record, made_with)
+    elif files.read_json(spark, record) != made_with:
+        raise ValueError(f"{folder} was begun with other settings: see {record}")
     items = number_responses(submissions).selectExpr(
         *QUESTION_KEYS,
         "responses",
@@ -120,18 +133,21 @@ def summarize_large_survey(
         "0L AS model_calls",
         "0L AS tokens_sent",
     )
-    finished, largest = [], None
+    finished = []
     for level in count(1):
-        replies = Table(submissions.sparkSession, f"{folder}/level-{level}")
-        if not replies.exists():
-            replies.overwrite(_summarize_groups(items, chat, group_size, settings), made_with)
-        elif replies.properties() != made_with:
-            raise ValueError(f"{folder} was begun with other settings: {replies.properties()}")
-        stored = replies.read()
-        largest = largest or stored.agg(F.max("responses")).first()[0] or 0
+        replies, keys = Log(spark, f"{folder}/level-{level}"), [*QUESTION_KEYS, "position"]
+        unanswered = replies.missing(_groups(items, group_size), keys, "error IS NULL")
+        attempt = F.lit(uuid.uuid4().hex)
+        for part in in_slices(unanswered, chat):
+            replies.append(_summarize_groups(part, chat, settings).withColumn("attempt", attempt))
+        new_error = F.when(F.col("attempt") == attempt, F.col("error"))
+        largest, error = replies.read().agg(F.max("responses"), F.min(new_error)).first()
+        if error:
+            raise CallsFailed(f"calls at level {level} failed, one of them with {error}")
+        stored = replies.read().where("error IS NULL")
         is_final = F.col("responses") <= group_size**level
         finished.append(stored.where(is_final).withColumn("rounds", F.lit(level)))
-        if largest <= group_size**level:
+        if (largest or 0) <= group_size**level:
             break
         items = stored.where(~is_final)
     return reduce(DataFrame.unionByName, finished).selectExpr(
@@ -139,18 +155,22 @@ def summarize_large_survey(
     )
 
 
-def _summarize_groups(
-    items: DataFrame, chat: ChatModel, group_size: int, settings: SummarySettings
-) -> DataFrame:
-    """The next level's items: one reply per group, with the calls and tokens spent so far."""
+def _groups(items: DataFrame, group_size: int) -> DataFrame:
+    """The ``material`` of each group, with the calls and tokens that it takes up to its reply."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
     groups = items.groupBy(
         *QUESTION_KEYS, "responses", F.expr(f"position div {group_size} AS group_no")
     ).agg(
         F.array_join(in_order, ITEM_SEPARATOR).alias("material"),
         (F.sum("model_calls") + 1).alias("model_calls"),
-        F.sum("tokens_sent").alias("earlier_tokens"),
+        F.sum("tokens_sent").alias("tokens_sent"),
     )
+    sent = F.col("tokens_sent") + token_count(F.col("material"))
+    return groups.withColumnRenamed("group_no", "position").withColumn("tokens_sent", sent)
+
+
+def _summarize_groups(groups: DataFrame, chat: ChatModel, settings: SummarySettings) -> DataFrame:
+    """The next level's items: each group's reply as ``text``, or else its ``error``."""
     replies = generate_text(
         groups,
         chat,
@@ -158,16 +178,9 @@ def _summarize_groups(
         human=F.concat(F.lit("The replies answer this question: "), "question"),
         temperature=settings.temperature,
         max_tokens=settings.max_output_tokens,
+        output="text",
     )
-    return replies.select(
-        *QUESTION_KEYS,
-        "responses",
-        F.col("group_no").alias("position"),
-        # Going on without a group would silently leave its responses out of the summary.
-        F.expr("IF(error IS NULL, reply, raise_error(question || ': ' || error)) AS text"),
-        "model_calls",
-        (F.col("earlier_tokens") + token_count(F.col("material"))).alias("tokens_sent"),
-    )
+    return replies.drop("material")
 
 
 def _save_summaries(summarized: DataFrame, table: str) -> None:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from askfolio.functions.citations import context_text
 from askfolio.models.configured import configured_chat, configured_embedder
+from askfolio.models.offline import ExcerptChat, HashingEmbedder
 from askfolio.operators.answering import named_sources
 from askfolio.plans import assistants, experiments
 from askfolio.plans.assistants import Assistant, Models
+from askfolio.plans.experiments import Experiment
 from askfolio.settings import QaSettings
 from askfolio.sources.datasets import read_dataset
 from askfolio.sources.run_store import RunStore
@@ -15,6 +17,13 @@ from askfolio.workspace import scratch_folder
 
 SAVED_SETTINGS = QaSettings(chunk_size=500, chunk_overlap=10, num_chunks=3)
 SWEPT_SETTINGS = (QaSettings(900, 300, 4), QaSettings(900, 300, 3), QaSettings(500, 10, 4))
+FINER_AND_BRIEFER = Models(HashingEmbedder(dimension=128), ExcerptChat(reply_tokens=20))
+CONTESTANTS = {
+    "1": Experiment(QaSettings(900, 300, 4)),
+    "2": Experiment(QaSettings(500, 10, 3), FINER_AND_BRIEFER),
+    "3": Experiment(QaSettings(500, 10, 4)),
+    "4": Experiment(QaSettings(900, 300, 3), FINER_AND_BRIEFER),
+}
 
 
 def _documents_and_test_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,7 +46,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_with_hosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test set answered by the session's hosted models, or by a dry run if it names none."""
+    """The test set answered by the session's hosted models, which it must name."""
     documents, test_set = _documents_and_test_set(spark, data_dir)
     models = Models(configured_embedder(spark), configured_chat(spark))
     assistant = Assistant.build(documents, scratch_folder(spark, "index"), models=models)
@@ -82,6 +91,26 @@ def deploy_best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("question_id", F.lit(run_id).alias("run_id"), "sources", "answer")
 
 
+def deploy_sweep_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set answered by the best of four logged runs, deployed with its own models."""
+    documents, test_set = _documents_and_test_set(spark, data_dir)
+    store = _new_store(spark)
+    experiments.run_experiments(documents, test_set, store, CONTESTANTS)
+    if assistants.deploy_best_logged_run(store) is None:
+        schema = """question_id bigint, run_no int, mean_answer_similarity double,
+            sources array<string>, answer string"""
+        return spark.createDataFrame([], schema)
+    winner = store.deployment.read().first()
+    answers = assistants.load_deployment(store).answer(test_set, cite=named_sources)
+    return answers.select(
+        "question_id",
+        F.lit(int(winner.run_id)).alias("run_no"),
+        F.lit(winner.value).alias("mean_answer_similarity"),
+        "sources",
+        "answer",
+    )
+
+
 def run_qa_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged metrics of one whole experiment with the default settings."""
     store = _new_store(spark)

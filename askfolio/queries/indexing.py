@@ -10,8 +10,9 @@ from askfolio.plans import indexing
 from askfolio.settings import Chunking
 from askfolio.sources.datasets import read_dataset
 from askfolio.sources.documents import DocumentStore
+from askfolio.sources.tables import scratch_table
 from askfolio.sources.vector_index import VectorIndex
-from askfolio.workspace import scratch_folder, scratch_table
+from askfolio.workspace import scratch_folder
 
 # The hosted model that embedded ``index_passages`` and ``question_vectors``.
 PASSAGE_MODEL = "vec-lite"
@@ -85,9 +86,9 @@ def merge_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after only the changed documents are chunked and embedded again."""
-    store, embedder = document_store(spark, data_dir), HashingEmbedder()
-    index = indexing.build_index(store.current(), scratch_folder(spark, "index"), embedder)
-    indexing.refresh_index(index, store, read_dataset(spark, data_dir, "policy_changes"), embedder)
+    index, store = document_index(spark, data_dir), document_store(spark, data_dir)
+    changes = read_dataset(spark, data_dir, "policy_changes")
+    indexing.refresh_index(index, store, changes, HashingEmbedder())
     return index.passages().selectExpr(
         "path", "chunk_no", "chunk_text", "embedding", "change_id IS NOT NULL AS refreshed"
     )

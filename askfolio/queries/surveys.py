@@ -10,7 +10,8 @@ from askfolio.operators.scoring import TEXT_SCORES, Evaluator
 from askfolio.plans import summaries
 from askfolio.sources.datasets import read_dataset
 from askfolio.sources.run_store import RunStore
-from askfolio.workspace import scratch_folder, scratch_table, scratch_table_name
+from askfolio.sources.tables import scratch_table
+from askfolio.workspace import materialize, scratch_folder, scratch_table_name
 
 SHORT_TEMPLATE = "Summarise these replies briefly.\n\n{prompt}"
 IN_FIRST_LOAD = "received_at < TIMESTAMP_NTZ '2025-03-17 00:00:00'"
@@ -36,7 +37,7 @@ def summarize_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summaries of the session's hosted chat model, or of a dry run if it names none."""
+    """The summaries of the session's hosted chat model, which it must name."""
     table, chat = scratch_table_name(spark, "survey_summary"), configured_chat(spark)
     summaries.summarize_survey(spark, read_dataset(spark, data_dir, "survey"), table, chat)
     saved = spark.table(table).select("row_id", "question", "summary", "error")
@@ -47,7 +48,8 @@ def evaluate_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary's reading grades, length and score for offensive language."""
     prompts = surveys.with_prompts(read_dataset(spark, data_dir, "survey"))
     summarized = surveys.summarize_prompts(prompts.select("row_id", "prompt"), ExcerptChat())
-    return Evaluator().score_texts(summarized, "summary").select("row_id", "summary", *TEXT_SCORES)
+    stored = materialize(summarized.select("row_id", "summary"), "summaries")
+    return Evaluator().score_texts(stored, "summary").select("row_id", "summary", *TEXT_SCORES)
 
 
 def run_survey_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def merge_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's latest response, after a second load is merged into the first."""
     submissions = read_dataset(spark, data_dir, "survey_responses")
     table = summaries.response_table(spark, scratch_folder(spark, "responses"))
-    table.overwrite(submissions.where(IN_FIRST_LOAD))
+    table.merge(submissions.where(IN_FIRST_LOAD))
     table.merge(submissions.where(f"NOT {IN_FIRST_LOAD}"))
     return table.read()
 

@@ -1,34 +1,51 @@
 """Where experiment runs keep their settings, metrics, indexes and evaluation tables."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Collection, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.sources import files
-from askfolio.sources.tables import Table
+from askfolio.sources.tables import Log, Table
+
+FINISHED = "FINISHED"
+FAILED = "FAILED"
 
 
 class UnknownRun(LookupError):
     """The store has no saved setup under a run id."""
 
 
+class Attempt(NamedTuple):
+    """How one attempt at a run ended."""
+
+    run_id: str
+    attempt: int
+    chat_model: str
+    failed_calls: int
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
 class RunStore:
-    """Two tables that all runs share, ``params`` and ``metrics``, and a folder for each run."""
+    """A folder for each run, and the logs ``params``, ``metrics`` and ``attempts`` of all runs.
+
+    Any number of runs, in any number of applications, may use a store at once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.params = Table(spark, f"{root}/params", sort_by=["run_id"])
-        self.metrics = Table(spark, f"{root}/metrics", sort_by=["run_id"])
+        self.params = Log(spark, f"{root}/params", sort_by=["run_id"])
+        self.metrics = Log(spark, f"{root}/metrics", sort_by=["run_id"])
+        self.attempts = Log(spark, f"{root}/attempts")
         self.deployment = Table(spark, f"{root}/deployment")
 
     def path(self, run_id: str, name: str) -> str:
@@ -40,9 +57,39 @@ class RunStore:
         """A run's rows with their predictions and scores."""
         return Table(self.spark, self.path(run_id, "evaluation"))
 
-    def traces(self, run_id: str) -> Table:
-        """The inputs and outputs of a run's chat calls."""
-        return Table(self.spark, self.path(run_id, "traces"))
+    def traces(self, run_id: str) -> Log:
+        """The inputs and outputs of a run's chat calls, failed ones included."""
+        return Log(self.spark, self.path(run_id, "traces"))
+
+    def embeddings(self, model: str, dimension: int) -> Log:
+        """The vectors that one embedding model has made for any run, by the hash of their texts."""
+        name = hashlib.sha256(model.encode()).hexdigest()[:32]
+        return Log(self.spark, f"{self.root}/embeddings/{name}-{dimension}")
+
+    def begin_attempt(self, run_id: str) -> int:
+        """The number, from 1, of a new attempt at a run. Attempts that crashed count too."""
+        attempt = 1
+        while files.exists(self.spark, self.path(run_id, f"attempt-{attempt}")):
+            attempt += 1
+        files.write_new(self.spark, self.path(run_id, f"attempt-{attempt}"), b"")
+        return attempt
+
+    def log_attempts(self, attempts: Collection[Attempt]) -> None:
+        """Append how attempts ended, with the ``status`` that follows from their failed calls."""
+        rows = self.spark.createDataFrame(pa.Table.from_pylist([a._asdict() for a in attempts]))
+        self.attempts.append(
+            rows.coalesce(1).withColumns(
+                {
+                    "attempt": F.col("attempt").cast("int"),
+                    "status": F.when(F.col("failed_calls") > 0, FAILED).otherwise(FINISHED),
+                    "ended_at": F.current_timestamp(),
+                }
+            )
+        )
+
+    def finished_runs(self) -> DataFrame:
+        """The ``run_id`` of each run that has had an attempt without a failed call."""
+        return self.attempts.read().where(F.col("status") == FINISHED).select("run_id").distinct()
 
     def log_params(self, params: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Append the rows of ``run_id``, ``key`` and ``value`` that are not logged yet.
@@ -50,7 +97,8 @@ class RunStore:
         Naming the ``run_ids`` that the rows belong to saves reading all other runs.
         """
         keys = ["run_id", "key"]
-        self.params.append_missing(params.select(*keys, "value"), keys, _is_one_of(run_ids))
+        new = self.params.missing(params.select(*keys, "value"), keys, _is_one_of(run_ids))
+        self.params.append(new)
 
     def log_settings(self, settings_by_run: Mapping[str, Mapping[str, Any]]) -> None:
         rows = [
@@ -58,29 +106,32 @@ class RunStore:
             for run_id, settings in settings_by_run.items()
             for key, value in settings.items()
         ]
-        self.log_params(self.spark.createDataFrame(pa.Table.from_pylist(rows)), settings_by_run)
+        params = self.spark.createDataFrame(pa.Table.from_pylist(rows))
+        self.log_params(params.coalesce(1), settings_by_run)
 
     def log_metrics(self, metrics: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Like :meth:`log_params`, for rows of ``run_id``, ``metric`` and ``value``."""
         keys = ["run_id", "metric"]
-        self.metrics.append_missing(metrics.select(*keys, "value"), keys, _is_one_of(run_ids))
+        new = self.metrics.missing(metrics.select(*keys, "value"), keys, _is_one_of(run_ids))
+        self.metrics.append(new)
 
     def metrics_of(self, run_ids: Collection[str]) -> DataFrame:
         return self.metrics.read().where(_is_one_of(run_ids))
 
-    def save_setup(self, run_id: str, setup: dict[str, Any]) -> None:
-        """Record what a run is made of. A run's setup never changes once it is saved."""
-        path = self.path(run_id, "setup.json")
-        if not files.exists(self.spark, path):
-            files.write_json(self.spark, path, setup)
-        elif self.load_setup(run_id) != setup:
+    def save_setup(self, run_id: str, setup: dict[str, Any], part: str = "setup") -> None:
+        """Record a part of what a run is made of. It never changes once it is saved."""
+        if not self.has_setup(run_id, part):
+            files.write_json(self.spark, self.path(run_id, f"{part}.json"), setup)
+        elif self.load_setup(run_id, part) != setup:
             raise ValueError(f"run {run_id} was saved with other settings")
 
-    def load_setup(self, run_id: str) -> dict[str, Any]:
-        path = self.path(run_id, "setup.json")
-        if not files.exists(self.spark, path):
-            raise UnknownRun(f"no run {run_id} is saved in {self.root}")
-        return files.read_json(self.spark, path)
+    def has_setup(self, run_id: str, part: str = "setup") -> bool:
+        return files.exists(self.spark, self.path(run_id, f"{part}.json"))
+
+    def load_setup(self, run_id: str, part: str = "setup") -> dict[str, Any]:
+        if not self.has_setup(run_id, part):
+            raise UnknownRun(f"no {part} of a run {run_id} is saved in {self.root}")
+        return files.read_json(self.spark, self.path(run_id, f"{part}.json"))
 
 
 def _is_one_of(run_ids: Collection[str] | None) -> Column:

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark import cloudpickle
 
+from askfolio.models import configured
 from askfolio.session import build_session
 from askfolio.sources.datasets import read_dataset
 from tests import doubles
@@ -84,3 +85,12 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def hosted_models(configure, monkeypatch):
+    """Names hosted models in the session, at a made-up service that the offline models answer."""
+    monkeypatch.setattr(configured, "Endpoint", doubles.offline_endpoint)
+    names = {f"spark.askfolio.{role}.model": "made-up" for role in ("chat", "judge", "embedding")}
+    configure(names | {"spark.askfolio.embedding.dimension": "64"})
+    configure({"spark.askfolio.endpoint.url": "https://models.invalid"})

@@ -1,12 +1,14 @@
-"""Models and parsers that record what the executors ask of them."""
+"""Made-up models, services and parsers, most of which record what is asked of them."""
 
 import json
+import math
 import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
 from askfolio.models.base import ChatModel, Embedder
-from askfolio.models.offline import ExcerptChat, HashingEmbedder
+from askfolio.models.hosted import Endpoint, Response
+from askfolio.models.offline import ExcerptChat, HashingEmbedder, tokenize
 from askfolio.sources.pdf import parse_text_export
 
 
@@ -56,6 +58,45 @@ class RecordingChat(ChatModel):
         return ExcerptChat().reply(messages, temperature, max_tokens)
 
 
+class RationedChat(RecordingChat):
+    """A recording model with a quota."""
+
+    is_cheap = False
+    max_tasks = 1
+
+
+class RationedEmbedder(RecordingEmbedder):
+    is_cheap = False
+    max_tasks = 1
+
+
+def offline_service(url, headers, body, timeout):
+    """A transport that answers as a hosted service would, from the offline models."""
+    request = json.loads(body)
+    if "input" in request:
+        vectors = HashingEmbedder().embed(request["input"]).tolist()
+        reply = {"data": [{"index": i, "embedding": vector} for i, vector in enumerate(vectors)]}
+    else:
+        messages = request["messages"]
+        if "response_format" in request:
+            content = _overlap_verdict(**json.loads(messages[-1]["content"]))
+        else:
+            content = ExcerptChat().reply(messages, request["temperature"], request["max_tokens"])
+        reply = {"choices": [{"message": {"role": "assistant", "content": content}}]}
+    return Response(200, json.dumps(reply).encode())
+
+
+def offline_endpoint(url="https://models.invalid", **options):
+    return Endpoint(url, requests_per_minute=math.inf, transport=offline_service, **options)
+
+
+def _overlap_verdict(answer, expected):
+    given, wanted = set(tokenize(answer)), set(tokenize(expected))
+    shared, either = len(given & wanted), len(given | wanted)
+    score = 1 + 4 * shared // either if either else 5
+    return json.dumps({"score": score, "justification": f"{shared} of {either} tokens."})
+
+
 class RandomChat(ChatModel):
     """Never says the same twice, so a repeated call shows."""
 

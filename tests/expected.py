@@ -8,13 +8,13 @@ from tests import plain
 from tests.plain import Searcher, grouped, mean, table
 
 
-def _chunks(data_dir, size=900, overlap=300):
-    return plain.chunks(table(data_dir, "policy_documents"), size, overlap)
+def _chunks(data_dir, size=900, overlap=300, dimension=64):
+    return plain.chunks(table(data_dir, "policy_documents"), size, overlap, dimension)
 
 
 @cache
-def _answers(data_dir, size=900, overlap=300, k=4):
-    searcher = Searcher(_chunks(data_dir, size, overlap))
+def _answers(data_dir, size=900, overlap=300, k=4, dimension=64, reply_tokens=30):
+    searcher = Searcher(_chunks(data_dir, size, overlap, dimension), dimension, reply_tokens)
     return [(q, *searcher.answer(q["inputs"], k)) for q in table(data_dir, "eval_questions")]
 
 
@@ -22,8 +22,8 @@ def _metrics(answers):
     return plain.metrics([plain.scores(answer, q["ground_truth"]) for q, _, _, answer in answers])
 
 
-def turns_with_hits(data_dir):
-    collections = grouped(_chunks(data_dir), "collection")
+def turns_with_hits(data_dir, is_searched=lambda chunk: True):
+    collections = grouped(filter(is_searched, _chunks(data_dir)), "collection")
     searchers = defaultdict(lambda: Searcher([]), {c: Searcher(p) for c, p in collections.items()})
     lengths = Counter()
     for event in sorted(table(data_dir, "chat_events"), key=itemgetter("event_time", "event_id")):
@@ -55,6 +55,15 @@ def extract_pdf_pages(data_dir):
             yield file["path"], number, text
 
 
+def trace_chunks_to_pages(data_dir):
+    for file in parsed_files(data_dir):
+        pages = plain.read_pdf(file["content"])[0] or []
+        page_of = [number for number, text in enumerate(pages, start=1) for _ in text + "\n"]
+        for number, (at, text) in enumerate(plain.split_with_offsets("\n".join(pages), 900, 300)):
+            assert file["pdf_text"][at : at + len(text)] == text
+            yield file["path"], number, text, at, page_of[at], page_of[at + len(text) - 1]
+
+
 def quarantine_bad_files(data_dir):
     for file in table(data_dir, "pdf_files"):
         if reason := plain.read_pdf(file["content"])[1]:
@@ -200,6 +209,19 @@ def retrieval_depth_sweep(data_dir):
         yield k, len(coverages), coverages.count(1), mean(coverages), mean(lengths)
 
 
+def retrieval_hit_rate(data_dir):
+    paths = {document["path"] for document in table(data_dir, "policy_documents")}
+    labels, ranks = grouped(table(data_dir, "eval_sources"), "question_id"), []
+    for item, sources, _, _ in _answers(data_dir, k=8):
+        known = paths & {label["path"] for label in labels[item["question_id"]]}
+        if known and item["inputs"] is not None:
+            found = [n for n, name in enumerate(sources, 1) if name.rpartition("#")[0] in known]
+            ranks.append(min(found, default=9))
+    for k in range(1, 9):
+        hits = [rank <= k for rank in ranks]
+        yield k, len(ranks), sum(hits), mean(hits), mean(h / r for h, r in zip(hits, ranks))
+
+
 def document_retrieval_counts(data_dir):
     used, messages, nearest_for = defaultdict(set), Counter(), Counter()
     for _, _, hits in turns_with_hits(data_dir):
@@ -216,9 +238,9 @@ def document_retrieval_counts(data_dir):
 
 def content_gaps(data_dir):
     gaps = defaultdict(Counter)
-    for event, _, hits in turns_with_hits(data_dir):
+    for event, _, hits in turns_with_hits(data_dir, lambda c: plain.words(c["chunk_text"])):
         distance = hits[0]["distance"] if hits else None
-        if distance is None or distance > 1:
+        if plain.words(event["user_message"]) and (distance is None or distance > 1):
             gaps[event["collection"]][event["user_message"], distance] += 1
     for collection, counts in gaps.items():
         most_asked = sorted(counts, key=lambda gap: (-counts[gap], gap[0]))[:10]
@@ -240,7 +262,7 @@ def answer_questions(data_dir):
 
 def answer_with_hosted_models(data_dir):
     for item, sources, _, answer in _answers(data_dir):
-        yield item["question_id"], item["inputs"], sources, answer, None, "dry-run"
+        yield item["question_id"], item["inputs"], sources, answer, None, "made-up"
 
 
 def answer_from_run(data_dir):
@@ -268,6 +290,14 @@ def deploy_best_run(data_dir):
             yield item["question_id"], run_id, sources, answer
 
 
+def deploy_sweep_winner(data_dir):
+    runs = [(900, 300, 4, 64, 30), (500, 10, 3, 128, 20), (500, 10, 4), (900, 300, 3, 128, 20)]
+    scores = [_metrics(_answers(data_dir, *run))["mean_answer_similarity"] or 0 for run in runs]
+    best = scores.index(max(scores))
+    for item, sources, _, answer in _answers(data_dir, *runs[best]) if scores[best] else []:
+        yield item["question_id"], best + 1, scores[best], sources, answer
+
+
 def run_qa_experiment(data_dir):
     return _metrics(_answers(data_dir)).items()
 

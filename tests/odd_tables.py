@@ -188,6 +188,11 @@ def _eval_questions(dice):
     return [(number, text, _text(dice)) for number, text in enumerate(asked)]
 
 
+def _eval_sources(dice):
+    paths = [row[0] for row in _policy_documents(random.Random(0))] + [None, "a/gone.pdf", "A/Z0"]
+    return [(number, dice.randint(0, 30), dice.choice(paths)) for number in range(120)]
+
+
 def _vectors(dice, count):
     faults = [None, [], [0.5] * 32, *([x] + [0.0] * 63 for x in (None, math.nan, -math.inf))]
     ties = [[0.0] * 64, [-0.0] * 64, [0.5] + [0.0] * 63, *[[0.0625] * 64] * (count // 2)]
@@ -309,6 +314,7 @@ _BUILDERS = {
     "policy_changes": _policy_changes,
     "csv_uploads": _csv_uploads,
     "eval_questions": _eval_questions,
+    "eval_sources": _eval_sources,
     "index_passages": _index_passages,
     "question_vectors": _question_vectors,
     "experiment_runs": _experiment_runs,

@@ -57,37 +57,46 @@ def excerpt(text):
 
 
 @cache
-def embed(text):
-    counts = Counter(int(hashlib.md5(t.encode()).hexdigest()[:8], 16) % 64 for t in tokens(text))
+def embed(text, dimension=64):
+    hashes = [int(hashlib.md5(token.encode()).hexdigest()[:8], 16) for token in tokens(text)]
+    counts = Counter(value % dimension for value in hashes)
     length = math.sqrt(sum(count**2 for count in counts.values())) or 1
-    return [math.floor(counts[bucket] / length * 4096) / 4096 for bucket in range(64)]
+    return [math.floor(counts[bucket] / length * 4096) / 4096 for bucket in range(dimension)]
 
 
-def split(text, size, overlap, separators=("\n\n", "\n", " ", "")):
+def split(text, size, overlap):
+    return [chunk for _, chunk in split_with_offsets(text, size, overlap)]
+
+
+def split_with_offsets(text, size, overlap, offset=0, separators=("\n\n", "\n", " ", "")):
     place, separator = next((i, s) for i, s in enumerate(separators) if s in text)
     first, *rest = text.split(separator) if separator else ["", *text]
     emitted, window, length = [], [], 0
     for piece in filter(None, [first, *(separator + piece for piece in rest)]):
         if len(piece) >= size:
-            emitted.append("".join(window))
+            emitted.append((offset - length, "".join(window)))
             window, length = [], 0
-            later = separators[place + 1 :]
-            emitted += split(piece, size, overlap, later) if later else [piece]
-            continue
-        if length + len(piece) > size:
-            emitted.append("".join(window))
-            while length > overlap or length + len(piece) > size:
-                length -= len(window.pop(0))
-        window.append(piece)
-        length += len(piece)
-    return [chunk.strip() for chunk in [*emitted, "".join(window)] if chunk.strip()]
-
-
-def chunks(documents, size=900, overlap=300):
+            if later := separators[place + 1 :]:
+                emitted += split_with_offsets(piece, size, overlap, offset, later)
+            else:
+                emitted.append((offset, piece))
+        else:
+            if length + len(piece) > size:
+                emitted.append((offset - length, "".join(window)))
+                while length > overlap or length + len(piece) > size:
+                    length -= len(window.pop(0))
+            window.append(piece)
+            length += len(piece)
+        offset += len(piece)
+    emitted.append((offset - length, "".join(window)))
+    return [(at + len(raw) - len(raw.lstrip()), raw.strip()) for at, raw in emitted if raw.strip()]
+
+
+def chunks(documents, size=900, overlap=300, dimension=64):
     """The chunks with their documents' columns, in the order that breaks ties."""
     return [
         document
-        | {"chunk_no": number, "chunk_text": text, "embedding": embed(text)}
+        | {"chunk_no": number, "chunk_text": text, "embedding": embed(text, dimension)}
         | {"title": document.get("title") or document["path"].split("/")[-1]}
         for document in sorted(documents, key=lambda row: row["path"])
         for number, text in enumerate(split(document["pdf_text"] or "", size, overlap))
@@ -95,15 +104,15 @@ def chunks(documents, size=900, overlap=300):
 
 
 class Searcher:
-    def __init__(self, passages):
-        self.passages = passages
-        self.vectors = np.array([p["embedding"] for p in passages]).reshape(len(passages), 64)
+    def __init__(self, passages, dimension=64, reply_tokens=30):
+        self.passages, self.dimension, self.reply_tokens = passages, dimension, reply_tokens
+        self.vectors = np.reshape([p["embedding"] for p in passages], (len(passages), dimension))
 
     def distances(self, vector):
         return ((self.vectors - vector) ** 2).sum(axis=1)
 
     def nearest(self, question, k=4):
-        distances = self.distances(embed(question))
+        distances = self.distances(embed(question, self.dimension))
         order = np.argsort(distances, kind="stable")[:k]
         return [self.passages[i] | {"distance": float(distances[i])} for i in order]
 
@@ -113,7 +122,7 @@ class Searcher:
             return [], None, None
         hits = self.nearest(question, k)
         texts = [hit["chunk_text"] for hit in hits]
-        reply = " ".join([token for text in texts for token in tokens(text)][:30])
+        reply = " ".join([token for text in texts for token in tokens(text)][: self.reply_tokens])
         return [f"{hit['path']}#{hit['chunk_no']}" for hit in hits], "\n\n".join(texts), reply
 
 

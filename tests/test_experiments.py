@@ -1,4 +1,6 @@
 import json
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -7,19 +9,35 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from askfolio.models.base import ModelSetupError
+from askfolio.models.base import ModelNotRestorable, ModelSetupError
 from askfolio.models.offline import ExcerptChat, HashingEmbedder
-from askfolio.operators.run_analysis import run_params
+from askfolio.operators import inference
+from askfolio.operators.judging import ChatJudge
+from askfolio.operators.run_analysis import run_params, run_scores
 from askfolio.operators.scoring import Evaluator, summarize_scores
 from askfolio.plans import calls, experiments, learning
-from askfolio.plans.assistants import Assistant, Models, deploy_best_run, load_deployment
+from askfolio.plans.assistants import (
+    Assistant,
+    Models,
+    deploy_best_logged_run,
+    deploy_best_run,
+    load_deployment,
+)
+from askfolio.plans.attempts import call_log
+from askfolio.session import map_concurrently
 from askfolio.settings import LOGGED_SETTINGS, QaSettings
 from askfolio.sources.run_store import RunStore, UnknownRun
-from askfolio.sources.tables import Table
+from askfolio.sources.tables import Log, Table
 from askfolio.sources.vector_index import IndexMismatch
 from tests import plain
 from tests.compare import assert_same_frames, assert_same_rows, rows_of
-from tests.doubles import RandomChat, RecordingChat, RecordingEmbedder, RecordingParser
+from tests.doubles import (
+    RandomChat,
+    RationedChat,
+    RecordingChat,
+    RecordingEmbedder,
+    RecordingParser,
+)
 
 
 @pytest.fixture
@@ -40,20 +58,100 @@ def test_a_question_is_sent_once_with_its_context_and_the_default_settings(spark
     assert call["settings"] == [0.8, 256]
 
 
-def test_a_reloaded_run_answers_as_before(odd, store, folder):
+def test_a_run_reloads_with_its_own_models_from_its_id_alone(odd, store, folder):
     settings = QaSettings(100, 10, 2, 0.1, 5, "Be brief.\n\n{question} {context}")
-    assistant = Assistant.build(odd("policy_documents"), f"{folder}/index", settings)
+    models = Models(HashingEmbedder(32), ExcerptChat(3, "terse"))
+    assistant = Assistant.build(odd("policy_documents"), f"{folder}/index", settings, models)
     assistant.save(store, "mine")
     reloaded = Assistant.load(RunStore(store.spark, folder), "mine")
-    assert reloaded.settings == settings
+    assert replace(reloaded, index=assistant.index) == assistant
     questions = odd("eval_questions")
     assert_same_frames(reloaded.answer(questions), assistant.answer(questions))
     with pytest.raises(IndexMismatch):
-        Assistant.load(store, "mine", Models(HashingEmbedder(name="other")))
+        Assistant.load(store, "mine", embedder=HashingEmbedder())
     with pytest.raises(ValueError, match="other settings"):
         Assistant(assistant.index).save(store, "mine")
 
 
+def test_a_model_that_cannot_be_rebuilt_is_never_swapped(odd, store):
+    inputs = odd("policy_documents"), odd("eval_questions"), store
+    run_id = experiments.run_qa_experiment(*inputs, models=Models(chat=RandomChat()))
+    for supplied in ({}, {"chat": ExcerptChat()}):
+        with pytest.raises(ModelNotRestorable, match="random"):
+            deploy_best_logged_run(store, **supplied)
+    assert not store.deployment.exists()
+    assert deploy_best_logged_run(store, chat=RandomChat()) == run_id
+    assert isinstance(load_deployment(store, chat=RandomChat()).chat, RandomChat)
+
+
+def test_four_runs_at_once_all_log(odd, store):
+    def run(depth):
+        inputs = odd("policy_documents"), odd("eval_questions"), RunStore(store.spark, store.root)
+        return experiments.run_qa_experiment(*inputs, QaSettings(num_chunks=depth))
+
+    run_ids = map_concurrently(store.spark, run, [1, 2, 3, 4], at_once=4)
+    assert {row.run_id for row in store.finished_runs().collect()} == set(run_ids)
+    assert (store.metrics.read().count(), store.params.read().count()) == (4 * 18, 4 * 8)
+
+
+@pytest.mark.parametrize("failing", ["chat", "judge"])
+def test_a_run_with_failed_calls_is_unfinished_until_they_are_resent(odd, store, journal, failing):
+    def attempt(fails_on):
+        model = RecordingChat(journal, fails_on)
+        evaluator = Evaluator(ChatJudge(model))
+        models = Models(chat=model) if failing == "chat" else Models(evaluator=evaluator)
+        inputs, sent = (odd("policy_documents"), odd("eval_questions"), store), len(journal)
+        experiments.run_qa_experiment(*inputs, models=models, run_id="mine")
+        return len(journal) - sent
+
+    sent = attempt(fails_on="leave")
+    [first] = store.attempts.read().collect()
+    assert first.status == "FAILED" and 0 < first.failed_calls < sent
+    assert not store.metrics.exists() and deploy_best_logged_run(store) is None
+    assert (attempt(None), attempt(None)) == (first.failed_calls, 0)
+    statuses = store.attempts.read().orderBy("attempt").select("status").collect()
+    assert statuses == [("FAILED",), ("FINISHED",), ("FINISHED",)]
+    assert store.metrics.read().count() == 18
+    assert store.evaluation("mine").read().count() == odd("eval_questions").count()
+
+
+def test_a_crash_repeats_one_slice_of_calls_at_most(spark, odd, store, journal, monkeypatch):
+    monkeypatch.setattr(inference, "ROWS_PER_TASK", 20)
+    test_set = spark.range(80).selectExpr("'Question ' || id AS inputs", "'Yes' AS ground_truth")
+    inputs = odd("policy_documents"), test_set, store
+    run = partial(experiments.run_qa_experiment, *inputs, run_id="mine")
+    append, slices = Log.append, []
+
+    def crash_on_the_third_slice(log, rows, batch=None):
+        if log.path.endswith("traces"):
+            slices.append(rows.count())
+            if len(slices) == 3:
+                raise OSError("made-up crash")
+        append(log, rows, batch)
+
+    monkeypatch.setattr(Log, "append", crash_on_the_third_slice)
+    with pytest.raises(OSError, match="made-up crash"):
+        run(models=Models(chat=RationedChat(journal)))
+    run(models=Models(chat=RationedChat(journal)))
+    assert len(journal) == 80 + slices[2] and max(slices) < 40
+    assert store.traces("mine").read().count() == 80
+
+
+def test_traces_can_be_read_as_a_call_log(spark, odd, store, journal):
+    started = datetime.now(UTC).replace(tzinfo=None)
+    inputs = odd("policy_documents"), odd("eval_questions"), store
+    run_id = experiments.run_qa_experiment(*inputs, models=Models(chat=RecordingChat(journal)))
+    log = call_log(store, run_id)
+    assert set(odd("run_calls").dtypes) <= set(log.dtypes)
+    rows = rows_of(log)
+    assert len({row["call_id"] for row in rows}) == len(rows)
+    assert all(row["called_at"] >= started and row["latency_ms"] >= 0 for row in rows)
+    sent = [[message["content"] for message in call["messages"]] for call in journal.entries()]
+    assert_same_rows(rows_of(log.select("system_message", "inputs")), sent)
+    logged = store.metrics.read().where("metric = 'mean_answer_similarity'").first()
+    assert run_scores(log).first().mean_answer_similarity == pytest.approx(logged.value)
+
+
 @pytest.mark.parametrize("run_id", ["missing", "../runs", ""])
 def test_an_unknown_run_fails_clearly(store, run_id):
     with pytest.raises(UnknownRun):
@@ -70,8 +168,8 @@ def test_a_run_stores_the_very_answers_it_scored_and_leaves_earlier_runs(odd, st
     stored = rows_of(store.evaluation(run_id).read())
     metrics = plain.metrics([plain.scores(row["answer"], row["ground_truth"]) for row in stored])
     assert_same_rows(rows_of(store.metrics_of([run_id]).drop("run_id")), metrics.items())
-    traces = rows_of(store.traces(run_id).read().select("human_message", "reply"))
-    assert_same_rows(traces, {(row["inputs"], row["answer"]) for row in stored} - {(None, None)})
+    asked = store.evaluation(run_id).read().where("inputs IS NOT NULL").select("inputs", "answer")
+    assert_same_frames(store.traces(run_id).read(), asked)
     logged = {row.key: row.value for row in store.params.read().collect() if row.run_id == run_id}
     assert set(logged) == set(LOGGED_SETTINGS["qa"])
     assert (logged["chat_model"], logged["temperature"]) == ("random", "0.8")

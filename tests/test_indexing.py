@@ -1,14 +1,21 @@
+from pathlib import Path
+
 import pytest
 
 from askfolio.models.offline import HashingEmbedder
+from askfolio.operators import inference
+from askfolio.operators.retrieval_reports import content_gaps
+from askfolio.plans.assistants import Assistant
+from askfolio.plans.experiments import run_qa_experiment
 from askfolio.plans.indexing import build_index, refresh_index, update_embedding_store
 from askfolio.settings import Chunking
 from askfolio.sources.documents import DocumentStore
-from askfolio.sources.tables import Table
+from askfolio.sources.run_store import RunStore
+from askfolio.sources.tables import BUCKETS_SETTING, Log, Table
 from askfolio.sources.vector_index import IndexMismatch, VectorIndex
 from tests import plain
 from tests.compare import assert_same_frames, assert_same_rows, rows_of
-from tests.doubles import RecordingEmbedder
+from tests.doubles import RationedEmbedder, RecordingEmbedder
 
 EMBEDDER = HashingEmbedder()
 
@@ -43,7 +50,6 @@ def test_merging_changes_in_any_order_and_again_gives_the_same_documents(spark,
         store.load(odd("policy_documents"))
     at_once.merge(changes)
     piecemeal.merge(changes.where("kind = 'delete'"))
-    piecemeal.table.compact()
     piecemeal.merge(changes.where("kind != 'delete'"))
     piecemeal.merge(changes.where("change_id % 2 = 0"))
     assert_same_frames(piecemeal.current(), at_once.current())
@@ -52,7 +58,7 @@ def test_merging_changes_in_any_order_and_again_gives_the_same_documents(spark,
 def test_a_refresh_embeds_only_changed_documents_and_only_once(spark, odd, folder, journal):
     store = DocumentStore(spark, f"{folder}/documents")
     store.load(odd("policy_documents"))
-    index = build_index(store.current(), f"{folder}/index", EMBEDDER, Chunking(200, 20))
+    index = build_index(odd("policy_documents"), f"{folder}/index", EMBEDDER, Chunking(200, 20))
     refresh_index(index, store, odd("policy_changes"), RecordingEmbedder(journal))
     changed = index.passages().where("change_id IS NOT NULL").collect()
     assert set(journal.entries()) == {row.chunk_text for row in changed}
@@ -74,3 +80,46 @@ def test_the_embedding_store_embeds_each_text_once_ever(spark, folder, journal):
     assert_same_rows(rows_of(store.read()), expected)
     with pytest.raises(IndexMismatch):
         update_embedding_store(documents_with(spark, "new"), store, HashingEmbedder(name="other"))
+
+
+def test_the_index_of_an_experiment_follows_a_document_into_another_collection(spark, odd, folder):
+    documents, runs = odd("policy_documents"), RunStore(spark, f"{folder}/runs")
+    run_id = run_qa_experiment(documents, odd("eval_questions"), runs)
+    store = DocumentStore(spark, f"{folder}/documents")
+    store.load(documents)
+    refresh_index(Assistant.load(runs, run_id).index, store, odd("policy_changes"), EMBEDDER)
+    assert not store.current().where("path LIKE 'b/%' AND collection = 'a'").isEmpty()
+    rebuilt = build_index(store.current(), f"{folder}/rebuilt", EMBEDDER)
+    assert_same_frames(Assistant.load(runs, run_id).index.passages(), rebuilt.passages())
+
+
+def test_a_costly_embedder_gets_only_texts_that_are_not_cached(spark, folder, journal, monkeypatch):
+    monkeypatch.setattr(inference, "ROWS_PER_TASK", 2)
+    cache, embedder = Log(spark, f"{folder}/cache"), RationedEmbedder(journal)
+    for texts in (["one", "two", "two", "six"], ["two", "ten"]):
+        index = build_index(documents_with(spark, *texts), f"{folder}/index", embedder, cache=cache)
+        found = index.passages().select("chunk_text", "embedding")
+        assert_same_rows(rows_of(found), [(text, plain.embed(text)) for text in texts])
+    assert sorted(journal.entries()) == ["one", "six", "ten", "two"]
+
+
+def test_chat_turns_read_only_the_buckets_of_their_collections(spark, folder, configure):
+    configure({BUCKETS_SETTING: "64"})
+    documents = spark.range(6).selectExpr("id || '/a.pdf' AS path", "'text ' || id AS pdf_text")
+    assistant = Assistant.build(documents, folder)
+    turns = spark.sql("SELECT '3' AS collection, 'Which?' AS user_message")
+    [needed] = assistant.index.passages(turns).inputFiles()
+    for file in Path(folder).rglob("*.parquet"):
+        if not needed.endswith(str(file)):
+            file.write_text("not Parquet")
+    assert assistant.answer_turns(turns).first().answer == "text 3"
+
+
+def test_a_document_without_words_hides_no_content_gap(spark, folder):
+    # Made-up chat messages.
+    asked = [("", "parking rules"), ("", "parking rules"), ("", "annual leave"), ("", "???")]
+    messages = spark.createDataFrame(asked, "collection string, user_message string")
+    for texts in (["annual leave"], ["annual leave", "-----"]):
+        index = build_index(documents_with(spark, *texts), folder, EMBEDDER)
+        gaps = content_gaps(messages, index, EMBEDDER).drop("distance")
+        assert gaps.collect() == [("", 1, "parking rules", 2)]

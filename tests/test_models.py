@@ -4,15 +4,18 @@ import io
 import json
 import math
 import pickle
+from collections import Counter
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from askfolio.models import configured, hosted
-from askfolio.models.base import ModelSetupError
+from askfolio.models.base import ModelSetupError, describe_model, restore_model
 from askfolio.models.hosted import Endpoint, HostedChat, HostedEmbedder, RequestFailed, Response
+from askfolio.operators import inference
 from askfolio.operators.inference import embed_text, generate_text
 from askfolio.operators.judging import ChatJudge
 from tests.doubles import RandomChat, RecordingChat, RecordingEmbedder
@@ -128,24 +131,50 @@ def test_texts_are_embedded_in_batches_and_put_back_in_order(service):
     assert [body["input"] for _, _, body in service.requests] == [["a", " "], ["c"]]
 
 
-def test_the_session_names_the_service(spark, configure):
-    assert configured.configured_chat(spark).name == "dry-run"
+def test_the_session_names_a_service_for_each_model(spark, configure):
+    with pytest.raises(ModelSetupError, match="chat.url"):
+        configured.configured_chat(spark)
     configure({"spark.askfolio.endpoint.url": "https://models.invalid"})
-    with pytest.raises(ValueError, match="chat.model"):
+    with pytest.raises(ModelSetupError, match="chat.model"):
         configured.configured_chat(spark)
     configure({"spark.askfolio.chat.model": "large", "spark.askfolio.endpoint.tasks": "3"})
-    chat = configured.configured_chat(spark)
-    assert (chat.name, chat.max_tasks) == ("large", 3)
+    configure({"spark.askfolio.judge.model": "fair", "spark.askfolio.judge.tasks": "1"})
+    configure({"spark.askfolio.judge.url": "https://judge.invalid"})
+    chat, judge = configured.configured_chat(spark), configured.configured_judge_model(spark)
+    assert (chat.name, chat.max_tasks, chat.endpoint.url) == ("large", 3, "https://models.invalid")
+    assert (judge.name, judge.max_tasks, judge.endpoint.url) == ("fair", 1, "https://judge.invalid")
     assert chat.endpoint.transport is hosted.post_over_http
 
 
-def test_no_more_tasks_than_allowed_call_a_hosted_model(spark):
-    options = {"requests_per_minute": math.inf, "transport": configured.answer_offline}
-    chat = HostedChat(Endpoint("dry-run", tasks=2, threads=3, **options), "m")
-    replies = generate_text(spark.range(0, 50, 1, 10), chat, human=F.col("id").cast("string"))
-    rows = replies.withColumn("task", F.spark_partition_id()).collect()
-    assert {row.task for row in rows} == {0, 1}
-    assert all(row.reply == str(row.id) for row in rows)
+def test_hosted_models_are_saved_and_restored_without_their_key(monkeypatch):
+    monkeypatch.setenv("MADE_UP_KEY", "not-a-secret")
+    endpoint = Endpoint("https://models.invalid", "MADE_UP_KEY", query_string="api-version=2")
+    for model in (HostedEmbedder(endpoint, "m", 8), ChatJudge(HostedChat(endpoint, "m", True))):
+        saved = json.dumps(describe_model(model))
+        assert "not-a-secret" not in saved
+        assert restore_model(json.loads(saved)) == model
+
+
+@pytest.mark.parametrize("url", ["https://me:made-up@a.invalid", "https://a.invalid?key=made-up"])
+def test_an_address_with_credentials_is_not_saved(url):
+    assert "made-up" not in json.dumps(describe_model(HostedChat(Endpoint(url), "m")))
+
+
+def test_a_quota_bounds_the_tasks_and_the_rows_of_each(spark, monkeypatch):
+    def name_the_task(url, headers, body, timeout):
+        task = TaskContext.get()
+        message = {"content": f"{task.stageId()} {task.partitionId()}"}
+        return Response(200, json.dumps({"choices": [{"message": message}]}).encode())
+
+    monkeypatch.setattr(inference, "ROWS_PER_TASK", 50)
+    endpoint = Endpoint("", requests_per_minute=math.inf, tasks=2, transport=name_the_task)
+    replies = generate_text(spark.range(0, 400, 1, 10), HostedChat(endpoint, "m"), human=F.lit(""))
+    rows = replies.collect()
+    tasks = Counter(row.reply for row in rows)
+    assert sorted(rows) == sorted(replies.collect())
+    assert sorted(row.id for row in rows) == list(range(400))
+    assert {task.split()[1] for task in tasks} == {"0", "1"}
+    assert len(tasks) == 8 and max(tasks.values()) < 75
 
 
 def test_the_calls_to_a_costly_model_are_shared_among_tasks(spark):

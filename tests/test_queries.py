@@ -68,6 +68,7 @@ STATED_IN_SQL = {
 
 STATED_BY_BRUTE_FORCE = [
     files.extract_pdf_pages,
+    files.trace_chunks_to_pages,
     files.quarantine_bad_files,
     files.ingest_audit,
     files.scan_eval_csv,
@@ -82,6 +83,7 @@ STATED_BY_BRUTE_FORCE = [
     indexing.refresh_vector_index,
     retrieval.retrieve_top_k_bulk,
     retrieval.retrieval_depth_sweep,
+    retrieval.retrieval_hit_rate,
     retrieval.document_retrieval_counts,
     retrieval.content_gaps,
     retrieval.questions_affected_by_changes,
@@ -90,6 +92,7 @@ STATED_BY_BRUTE_FORCE = [
     answers.answer_from_run,
     answers.answer_from_pdf_files,
     answers.deploy_best_run,
+    answers.deploy_sweep_winner,
     answers.run_qa_experiment,
     answers.sweep_qa_settings,
     answers.tune_chunk_size,
@@ -106,5 +109,5 @@ def test_query_matches_its_sql(spark, data_dir, query):
 
 
 @pytest.mark.parametrize("query", STATED_BY_BRUTE_FORCE, ids=lambda query: query.__name__)
-def test_query_matches_brute_force(spark, data_dir, query):
+def test_query_matches_brute_force(spark, data_dir, hosted_models, query):
     assert_same_rows(rows_of(query(spark, data_dir)), getattr(expected, query.__name__)(data_dir))

@@ -1,14 +1,15 @@
 import pytest
-from pyspark.errors import SparkRuntimeException
 
+from askfolio.models.base import CallsFailed
 from askfolio.models.offline import ExcerptChat
 from askfolio.operators.long_surveys import current_responses, pack_batches, question_prompts
 from askfolio.operators.surveys import unpivot_responses, with_prompts
 from askfolio.plans import summaries
+from askfolio.queries import surveys
 from askfolio.settings import LOGGED_SETTINGS, SummarySettings
 from askfolio.sources.run_store import RunStore
 from askfolio.workspace import scratch_table_name
-from tests.compare import assert_same_frames
+from tests.compare import assert_same_frames, plan_of
 from tests.doubles import RandomChat, RecordingChat
 
 
@@ -65,6 +66,17 @@ def test_a_tracked_run_saves_scores_and_traces_the_same_summaries(spark, odd, fo
     assert {row.key for row in store.params.read().collect()} == set(LOGGED_SETTINGS["survey"])
 
 
+def test_a_run_with_failed_calls_gets_no_metrics(spark, odd, folder, journal):
+    table, store = scratch_table_name(spark, "summary"), RunStore(spark, folder)
+    summaries.run_survey_experiment(odd("survey"), table, store, RecordingChat(journal, "Why?"))
+    assert store.attempts.read().select("status", "failed_calls").collect() == [("FAILED", 1)]
+    assert not store.metrics.exists()
+
+
+def test_reading_the_scores_of_summaries_calls_no_model(spark, odd_dir):
+    assert "Python" not in plan_of(surveys.evaluate_summaries(spark, odd_dir))
+
+
 def test_merging_a_load_again_changes_no_response(spark, odd, folder):
     table, rows = summaries.response_table(spark, folder), odd("survey_responses")
     for part in ["response_id % 2 = 0", "response_id % 2 != 0", "response_id % 2 = 0"]:
@@ -85,14 +97,14 @@ def test_a_response_that_crosses_a_mark_is_a_batch_of_its_own(spark):
     assert [row.batch_no for row in sorted(batches.collect())] == [0, 0, 1, 1, 2, 3, 3, 4]
 
 
-def test_a_failed_level_stops_the_job_and_a_rerun_starts_there(spark, folder, journal):
+def test_a_failed_call_stops_the_job_and_a_rerun_repeats_no_other(spark, folder, journal):
     rows = submissions(spark, *"abcde")
-    with pytest.raises(SparkRuntimeException, match="made-up fault"):
+    with pytest.raises(CallsFailed, match="made-up fault"):
         summaries.summarize_large_survey(rows, folder, RecordingChat(journal, fails_on="a b"), 2)
     before = len(journal)
     result = summaries.summarize_large_survey(rows, folder, RecordingChat(journal), 2)
     assert result.collect() == [(1, "Why?", 5, 3, 6, 15, "a b c d e")]
-    assert len(journal) - before == 2 + 1
+    assert len(journal) - before == 1 + 1
     assert all("Why?" in call["messages"][1]["content"] for call in journal.entries())
     with pytest.raises(ValueError, match="other settings"):
         summaries.summarize_large_survey(rows, folder, ExcerptChat(), 3)
