@@ -16,15 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askfolio.llm.batches import batch_portions, portions, utf8_values
+from askfolio.llm.batches import batch_portions, utf8_values
 from askfolio.llm.corpus import row_key, spread_files, text_or_empty
-from askfolio.llm.tokenizing import TOKEN, Codec, Vocabulary
+from askfolio.llm.tokenizing import ENCODING_PORTION_BYTES, TOKEN, Codec, Vocabulary
 
 DEFAULT_LEAF_CHARS = 32_768
 
 # The first window reaches this far to each side, which is more than any special token is long.
 _FIRST_REACH = 64
 _AGREEING_TOKENS = 4
+_LEAVES = "doc_id long, key binary, place int, text string, copies long, ids binary"
 
 
 class Encoded(NamedTuple):
@@ -45,11 +46,13 @@ def encode_documents(
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = vocabulary.codec()
-        encoded = (ids for part in portions(texts) for ids in codec.encode(utf8_values(part)))
-        return pa.array(list(encoded), pa.binary())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in batch_portions(batches, "text", ENCODING_PORTION_BYTES):
+            ids = vocabulary.codec().encode(utf8_values(portion["text"]))
+            yield portion.append_column("ids", pa.array(ids, pa.binary()))
+
+    def encode_without_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.drop_columns("text") for batch in encode(batches))
 
     @F.arrow_udf("array<string>")
     def halve(texts: pa.Array) -> pa.Array:
@@ -60,26 +63,26 @@ def encode_documents(
     def concatenate(trees: pa.Array) -> pa.Array:
         codec, joined = vocabulary.codec(), []
         for tree in (tree.as_py() for tree in trees):
-            leaves = [Encoded(leaf["leaf"], np.frombuffer(leaf["ids"], TOKEN)) for leaf in tree]
+            leaves = [Encoded(leaf["text"], np.frombuffer(leaf["ids"], TOKEN)) for leaf in tree]
             joined.append(join_leaves(leaves, codec).ids.tobytes())
         return pa.array(joined, pa.binary())
 
-    texts = spread_files(docs.select("doc_id", text_or_empty().alias("text")))
+    texts = spread_files(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    short = texts.where(~is_long).select("doc_id", encode("text").alias("ids"))
+    short = texts.where(~is_long).mapInArrow(encode_without_texts, "doc_id long, ids binary")
 
     # Counting repeated rows is also the shuffle that deals the leaves out to the tasks.
     leaves = (
         texts.where(is_long)
         .withColumn("key", row_key())
         .select("doc_id", "key", F.posexplode(halve("text")).alias("place", "leaf"))
-        .groupBy("doc_id", "key", "place", "leaf")
+        .groupBy("doc_id", "key", "place", F.col("leaf").alias("text"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("ids", encode("leaf"))
+        .mapInArrow(encode, _LEAVES)
     )
     long = (
         leaves.groupBy("doc_id", "key", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "leaf", "ids"))).alias("leaves"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves"))
         .select("doc_id", "copies", concatenate("leaves").alias("ids"))
         .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
     )
