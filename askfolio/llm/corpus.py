@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askfolio.llm.skew import with_group_values
-from askfolio.partitioning import spread
+from askfolio.partitioning import is_small, spread
 from askfolio.workspace import materialize
 
 SCHEMAS = {
@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread_files(rows: DataFrame) -> DataFrame:
     """Share a small input among all cores if it has fewer files than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows) if len(rows.inputFiles()) < cores else rows
+    return spread(rows) if is_small(rows) and len(rows.inputFiles()) < cores else rows
 
 
 def text_or_empty() -> Column:
