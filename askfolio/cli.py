@@ -103,8 +103,8 @@ def summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     template = args.template.read_text() if args.template else SummarySettings.prompt_template
     settings = SummarySettings(template, args.temperature, args.max_output_tokens)
     sheet, store = _read(spark, args.survey), RunStore(spark, args.store)
-    run_id = run_survey_experiment(sheet, args.summary_table, store, _models(spark).chat, settings)
-    _preview_run(store, run_id)
+    inputs = sheet, args.summary_table, store, _models(spark).chat, settings
+    _preview_run(store, run_survey_experiment(*inputs, run_id=args.run_id))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,6 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
     command = add(summarize, survey="TABLE", summary_table="NAME", store="PATH")
     add_settings(command, SummarySettings)
+    command.add_argument("--run-id", metavar="ID", help="a run to resume")
 
     known = available_queries()
     command = add(query, data="PATH")

@@ -98,7 +98,7 @@ def with_contexts(
 
 
 def join_by_question(questions: DataFrame, results: DataFrame) -> DataFrame:
-    """Give rows the result, with its key and ``times_asked``, of their ``inputs``, if it has one."""
+    """Join rows to the results of their ``inputs``, which have its key and ``times_asked``."""
     keyed = questions.withColumn(QUESTION_KEY, question_key("inputs"))
     stored = materialize(results, "results")
     return salted_join(keyed, stored, QUESTION_KEY, "times_asked", "inner").drop(QUESTION_KEY)

@@ -22,6 +22,7 @@ from askfolio.sources.tables import Log
 from askfolio.workspace import materialize, scratch_folder
 
 ROWS_PER_TASK = 2000
+TRACE_COLUMNS = ("call_id", "called_at", "latency_ms")
 
 _CALL = pa.struct(
     {
@@ -141,6 +142,6 @@ def generate_text(
     generated = generate.asNondeterministic()(
         F.lit(temperature).cast("double"), F.lit(max_tokens), *texts.values()
     )
-    names = [output, error, *(_CALL.names[2:] if traced else [])]
+    names = [output, error, *(TRACE_COLUMNS if traced else ())]
     columns = {name: F.col("_call")[field] for name, field in zip(names, _CALL.names)}
     return _with_calls(rows, chat, "_call", generated).withColumns(columns).drop("_call")

@@ -30,6 +30,11 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A key that rows share exactly if they are equal in all columns, in any session."""
+    return F.sha2(F.to_json(F.struct(rows["*"]), {"timeZone": "UTC"}), 256)
+
+
 def hash_fraction(*keys: Column | str) -> Column:
     """A number from 0 up to 1 that depends only on the keys, for repeatable training samples."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askfolio.operators.answering import named_sources, system_message, with_contexts
 from askfolio.operators.inference import generate_text, in_slices
-from askfolio.operators.rows import latest_rows
+from askfolio.operators.rows import latest_rows, row_digest
 from askfolio.operators.scoring import Evaluator
 from askfolio.plans.assistants import Assistant
 from askfolio.sources.run_store import Attempt, RunStore
@@ -25,8 +25,7 @@ def attempt_run(
     """
     number = store.begin_attempt(run_id)
     traces, evaluation = store.traces(run_id), store.evaluation(run_id)
-    identity = F.sha2(F.to_json(F.struct(test_set["*"]), {"timeZone": "UTC"}), 256)
-    items = test_set.withColumn(ITEM_KEY, identity).drop(*_OUTCOME)
+    items = test_set.withColumn(ITEM_KEY, row_digest(test_set)).drop(*_OUTCOME)
 
     unanswered = traces.missing(items.dropDuplicates([ITEM_KEY]), [ITEM_KEY], "answer IS NOT NULL")
     depth = assistant.settings.num_chunks

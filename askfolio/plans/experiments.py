@@ -49,7 +49,8 @@ def run_qa_experiment(
 ) -> str:
     """Index the documents, answer and score the test set, and log it all. Returns the run id.
 
-    To resume a run that crashed or had failed calls, give its ``run_id`` and the same settings.
+    To resume a run that crashed or had failed calls, give its ``run_id`` with the same test set
+    and settings. The chat model and the judge may differ.
     """
     run_id = run_id or new_run_id()
     run_experiments(documents, test_set, store, {run_id: Experiment(settings, models)})
@@ -86,18 +87,16 @@ def run_experiments(
         ended = attempt_run(test_set, store, run_id, assistant, evaluator)
         if ended.failed_calls:
             log.warning("%d calls of run %s failed; resume it", ended.failed_calls, run_id)
-            return ended
-        if not store.has_setup(run_id, "models"):
-            assistant.save(store, run_id, judge=evaluator.judge)
-        store.log_settings({run_id: assistant.logged_settings()})
-        metrics = summarize_scores(store.evaluation(run_id).read(), [], evaluator.answer_scores)
-        store.log_metrics(metrics.withColumn("run_id", F.lit(run_id)), [run_id])
+        else:
+            if not store.has_setup(run_id, "models"):
+                assistant.save(store, run_id, judge=evaluator.judge)
+            store.log_settings(run_id, assistant.logged_settings())
+            metrics = summarize_scores(store.evaluation(run_id).read(), [], evaluator.answer_scores)
+            store.log_metrics(metrics.withColumn("run_id", F.lit(run_id)), [run_id])
+        store.log_attempt(ended)
         return ended
 
-    attempts = map_concurrently(store.spark, attempt, runs, at_once)
-    if attempts:
-        store.log_attempts(attempts)
-    return attempts
+    return map_concurrently(store.spark, attempt, runs, at_once)
 
 
 def compare_experiments(store: RunStore, run_ids: Sequence[str]) -> DataFrame:
@@ -189,8 +188,8 @@ def answer_from_files(
     """Go from raw PDF files to scored answers, reusing the stages that the folder holds already.
 
     The stages are the tables ``documents``, which gives each unreadable file a ``parse_error``,
-    ``index`` and ``answers``. A stage is redone if its settings differ; use a new folder for
-    other files or questions.
+    ``index`` and ``answers``. A stage is redone if its settings differ, and failed chat calls are
+    sent again. Use a new folder for other files or questions.
     """
     spark, embedder = files.sparkSession, models.embedder
     documents, answers = Table(spark, f"{folder}/documents"), Table(spark, f"{folder}/answers")
@@ -207,6 +206,9 @@ def answer_from_files(
     made_with = assistant.logged_settings() | {"judge": models.evaluator.judge.name}
     if not answers.exists() or answers.properties() != made_with:
         answers.overwrite(models.evaluator.score_answers(assistant.answer(test_set)), made_with)
+    elif not (failed := answers.read().where("error IS NOT NULL")).isEmpty():
+        resent = models.evaluator.score_answers(assistant.answer(failed.select(*test_set.columns)))
+        answers.overwrite(answers.read().where("error IS NULL").unionByName(resent), made_with)
     return answers.read()
 
 

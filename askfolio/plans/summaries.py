@@ -5,19 +5,20 @@ from dataclasses import asdict
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askfolio.functions.templates import fill_template
 from askfolio.functions.text import token_count
 from askfolio.models.base import CallsFailed, ChatModel
-from askfolio.operators.inference import generate_text, in_slices
+from askfolio.operators.inference import TRACE_COLUMNS, generate_text, in_slices
 from askfolio.operators.long_surveys import (
     QUESTION_KEYS,
     RESPONSE_KEYS,
     current_responses,
     number_responses,
 )
+from askfolio.operators.rows import row_digest
 from askfolio.operators.scoring import TEXT_SCORES, Evaluator, summarize_scores
 from askfolio.operators.surveys import (
     ITEM_SEPARATOR,
@@ -54,24 +55,33 @@ def run_survey_experiment(
     chat: ChatModel,
     settings: SummarySettings = SummarySettings(),
     evaluator: Evaluator = Evaluator(),
+    run_id: str | None = None,
 ) -> str:
     """Summarise a sheet as a tracked run and return its id.
 
-    The calls are stored first, so the summaries that are scored are the ones that are saved. If
-    any call failed, the run is logged as failed and gets no metrics.
+    The calls are stored first, so the summaries that are scored are the ones that are saved. A run
+    with failed calls gets no metrics. Give its ``run_id`` to send only those rows again.
     """
-    run_id = new_run_id()
+    run_id = run_id or new_run_id()
+    made_with = asdict(settings) | {"chat_model": chat.name}
+    store.save_setup(run_id, made_with, "survey")
+    attempt = store.begin_attempt(run_id)
     traces, evaluation = store.traces(run_id), store.evaluation(run_id)
-    calls = summarize_prompts(with_prompts(sheet), chat, settings, traced=True)
-    traces.append(calls.drop("prompt"))
-    _save_summaries(traces.read().drop("call_id", "called_at", "latency_ms"), summary_table)
-    summaries = traces.read().select("question", "summary")
-    evaluation.overwrite(evaluator.score_texts(summaries, "summary"))
-    store.log_settings({run_id: asdict(settings) | {"chat_model": chat.name}})
-    if not (failed := traces.read().where("error IS NOT NULL").count()):
+
+    copy_no = F.row_number().over(Window.partitionBy("item_key").orderBy("item_key"))
+    items = sheet.withColumn("item_key", row_digest(sheet)).withColumn("copy_no", copy_no)
+    for part in in_slices(traces.missing(items, ["item_key", "copy_no"], "error IS NULL"), chat):
+        sent = summarize_prompts(with_prompts(part), chat, settings, traced=True)
+        traces.append(sent.drop("prompt").withColumn("attempt", F.lit(attempt)))
+
+    calls = traces.read().where(F.isnull("error") | (F.col("attempt") == attempt))
+    _save_summaries(calls.drop("item_key", "copy_no", "attempt", *TRACE_COLUMNS), summary_table)
+    evaluation.overwrite(evaluator.score_texts(calls.select("question", "summary"), "summary"))
+    store.log_settings(run_id, made_with)
+    if not (failed := calls.where("error IS NOT NULL").count()):
         metrics = summarize_scores(evaluation.read(), [], TEXT_SCORES)
         store.log_metrics(metrics.withColumn("run_id", F.lit(run_id)), [run_id])
-    store.log_attempts([Attempt(run_id, 1, chat.name, failed)])
+    store.log_attempt(Attempt(run_id, attempt, chat.name, failed))
     return run_id
 
 

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Collection, Mapping
 from typing import Any, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,18 +73,14 @@ class RunStore:
         files.write_new(self.spark, self.path(run_id, f"attempt-{attempt}"), b"")
         return attempt
 
-    def log_attempts(self, attempts: Collection[Attempt]) -> None:
-        """Append how attempts ended, with the ``status`` that follows from their failed calls."""
-        rows = self.spark.createDataFrame(pa.Table.from_pylist([a._asdict() for a in attempts]))
-        self.attempts.append(
-            rows.coalesce(1).withColumns(
-                {
-                    "attempt": F.col("attempt").cast("int"),
-                    "status": F.when(F.col("failed_calls") > 0, FAILED).otherwise(FINISHED),
-                    "ended_at": F.current_timestamp(),
-                }
-            )
-        )
+    def log_attempt(self, attempt: Attempt) -> None:
+        """Append how an attempt ended, with the ``status`` that follows from its failed calls."""
+        columns = {name: F.lit(value) for name, value in attempt._asdict().items()} | {
+            "failed_calls": F.lit(attempt.failed_calls).cast("long"),
+            "status": F.lit(FAILED if attempt.failed_calls else FINISHED),
+            "ended_at": F.current_timestamp(),
+        }
+        self.attempts.append(self._one_row().withColumns(columns))
 
     def finished_runs(self) -> DataFrame:
         """The ``run_id`` of each run that has had an attempt without a failed call."""
@@ -100,14 +95,10 @@ class RunStore:
         new = self.params.missing(params.select(*keys, "value"), keys, _is_one_of(run_ids))
         self.params.append(new)
 
-    def log_settings(self, settings_by_run: Mapping[str, Mapping[str, Any]]) -> None:
-        rows = [
-            {"run_id": run_id, "key": key, "value": str(value)}
-            for run_id, settings in settings_by_run.items()
-            for key, value in settings.items()
-        ]
-        params = self.spark.createDataFrame(pa.Table.from_pylist(rows))
-        self.log_params(params.coalesce(1), settings_by_run)
+    def log_settings(self, run_id: str, settings: Mapping[str, Any]) -> None:
+        texts = F.map_from_arrays(F.lit(list(settings)), F.lit(list(map(str, settings.values()))))
+        params = self._one_row().select(F.lit(run_id).alias("run_id"), F.explode(texts))
+        self.log_params(params, [run_id])
 
     def log_metrics(self, metrics: DataFrame, run_ids: Collection[str] | None = None) -> None:
         """Like :meth:`log_params`, for rows of ``run_id``, ``metric`` and ``value``."""
@@ -133,6 +124,9 @@ class RunStore:
             raise UnknownRun(f"no {part} of a run {run_id} is saved in {self.root}")
         return files.read_json(self.spark, self.path(run_id, f"{part}.json"))
 
+    def _one_row(self) -> DataFrame:
+        return self.spark.range(0, 1, 1, 1).select()
+
 
 def _is_one_of(run_ids: Collection[str] | None) -> Column:
     return F.lit(True) if run_ids is None else F.col("run_id").isin(list(run_ids))

@@ -72,9 +72,8 @@ class Ledger:
         def handle_first_arrivals(rows: DataFrame, batch: Batch) -> None:
             fresh = self._first_arrivals(rows, batch)
             handle(fresh, batch)
-            entries = fresh.select(
-                F.col(self.key).cast("long"), self.day.alias("day"), F.lit(batch.name).alias("batch")
-            )
+            keys = fresh.select(F.col(self.key).cast("long"), self.day.alias("day"))
+            entries = keys.withColumn("batch", F.lit(batch.name))
             entries.hint("rebalance", "day").write.parquet(self.folder, "append", "day")
 
         return handle_first_arrivals

@@ -216,6 +216,8 @@ def test_a_resumed_job_reuses_its_finished_stages(odd, folder, journal):
         return [e for e in journal.entries() if isinstance(e, int) or "leave rule" in e]
 
     done = len(parsed_files_and_chunks())
+    flaky = Models(embedder, RecordingChat(journal, "leave"))
+    assert not job(f"{folder}/a", models=flaky).where("error IS NOT NULL").isEmpty()
     resumed = job(f"{folder}/a", models=Models(embedder), parser=parser)
     assert len(parsed_files_and_chunks()) == done
     assert_same_frames(resumed, job(f"{folder}/b"))

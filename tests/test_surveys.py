@@ -66,12 +66,18 @@ def test_a_tracked_run_saves_scores_and_traces_the_same_summaries(spark, odd, fo
     assert {row.key for row in store.params.read().collect()} == set(LOGGED_SETTINGS["survey"])
 
 
-def test_a_run_with_failed_calls_gets_no_metrics(spark, odd, folder, journal):
+def test_a_run_gets_its_metrics_once_its_failed_calls_are_resent(spark, odd, folder, journal):
+    sheet = odd("survey").drop("row_id")
     table, store = scratch_table_name(spark, "summary"), RunStore(spark, folder)
-    summaries.run_survey_experiment(odd("survey"), table, store, RecordingChat(journal, "Why?"))
+    run_id = summaries.run_survey_experiment(sheet, table, store, RecordingChat(journal, "Why?"))
     assert store.attempts.read().select("status", "failed_calls").collect() == [("FAILED", 1)]
     assert not store.metrics.exists()
 
+    sent = len(journal)
+    summaries.run_survey_experiment(sheet, table, store, RecordingChat(journal), run_id=run_id)
+    assert len(journal) == sent + 1 and store.metrics.exists()
+    assert_same_frames(spark.table(table).where("error IS NULL"), sheet)
+
 
 def test_reading_the_scores_of_summaries_calls_no_model(spark, odd_dir):
     assert "Python" not in plan_of(surveys.evaluate_summaries(spark, odd_dir))
