@@ -7,14 +7,16 @@ on both sides. At worst it grows to cover both halves, so the result is always t
 the text in one go.
 """
 
+import itertools
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from askfolio.llm.batches import batch_portions, utf8_values
 from askfolio.llm.corpus import row_key, spread_files, text_or_empty
@@ -25,7 +27,10 @@ DEFAULT_LEAF_CHARS = 32_768
 # The first window reaches this far to each side, which is more than any special token is long.
 _FIRST_REACH = 64
 _AGREEING_TOKENS = 4
-_LEAVES = "doc_id long, key binary, place int, text string, copies long, ids binary"
+_LEAF = "doc_id long, key binary, place long, text string"
+_ENCODED = "doc_id long, ids binary"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Encoded(NamedTuple):
@@ -34,78 +39,78 @@ class Encoded(NamedTuple):
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = DEFAULT_LEAF_CHARS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    leaf_chars: int = DEFAULT_LEAF_CHARS,
+    *,
+    decode: bool = False,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_tokens`` and binary ``ids``.
+    """One row per document: ``doc_id``, binary ``ids`` and ``n_tokens``.
 
     Texts of up to ``leaf_chars`` characters are encoded where they are read; only longer ones are
     shuffled, as leaves. A null or empty text has no ids. Null and repeated ids are passed on, and a
     repeated row gives a repeated result. Other columns are ignored, and an empty table gives an
     empty result.
+
+    Args:
+        decode: Also add the column of :func:`decode_documents`, which here needs no second Python
+            process beside each task.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for portion in batch_portions(batches, "text", ENCODING_PORTION_BYTES):
             ids = vocabulary.codec().encode(utf8_values(portion["text"]))
             yield portion.append_column("ids", pa.array(ids, pa.binary()))
 
-    def encode_without_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.drop_columns("text") for batch in encode(batches))
+    def halve(batches: Batches) -> Batches:
+        for row in _single_rows(batches):
+            leaves = split_into_leaves(row["text"][0].as_py(), leaf_chars)
+            named = row.select(["doc_id", "key"]).take([0] * len(leaves))
+            placed = named.append_column("place", pa.array(range(len(leaves))))
+            yield placed.append_column("text", pa.array(leaves))
 
-    @F.arrow_udf("array<string>")
-    def halve(texts: pa.Array) -> pa.Array:
-        leaves = [split_into_leaves(text, leaf_chars) for text in texts.to_pylist()]
-        return pa.array(leaves, pa.list_(pa.string()))
-
-    @F.arrow_udf("binary")
-    def concatenate(trees: pa.Array) -> pa.Array:
-        codec, joined = vocabulary.codec(), []
-        for tree in (tree.as_py() for tree in trees):
+    def concatenate(batches: Batches) -> Batches:
+        for row in _single_rows(batches):
+            tree = row["leaves"][0].as_py()
             leaves = [Encoded(leaf["text"], np.frombuffer(leaf["ids"], TOKEN)) for leaf in tree]
-            joined.append(join_leaves(leaves, codec).ids.tobytes())
-        return pa.array(joined, pa.binary())
+            ids = pa.array([join_leaves(leaves, vocabulary.codec()).ids.tobytes()])
+            yield from itertools.repeat(row.append_column("ids", ids), row["copies"][0].as_py())
+
+    def result(rows: DataFrame, step: Callable[[Batches], Batches]) -> DataFrame:
+        def finish(batches: Batches) -> Batches:
+            encoded = (batch.select(["doc_id", "ids"]) for batch in step(batches))
+            return _with_decoded(encoded, vocabulary) if decode else encoded
+
+        return rows.mapInArrow(finish, f"{_ENCODED}, decoded string" if decode else _ENCODED)
 
     texts = spread_files(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    short = texts.where(~is_long).mapInArrow(encode_without_texts, "doc_id long, ids binary")
-
-    # Counting repeated rows is also the shuffle that deals the leaves out to the tasks.
-    leaves = (
+    trees = (
         texts.where(is_long)
         .withColumn("key", row_key())
-        .select("doc_id", "key", F.posexplode(halve("text")).alias("place", "leaf"))
-        .groupBy("doc_id", "key", "place", F.col("leaf").alias("text"))
+        .mapInArrow(halve, _LEAF)
+        # Counting repeated rows is also the shuffle that deals the leaves out to the tasks.
+        .groupBy("doc_id", "key", "place", "text")
         .agg(F.count("*").alias("copies"))
-        .mapInArrow(encode, _LEAVES)
-    )
-    long = (
-        leaves.groupBy("doc_id", "key", "copies")
+        .mapInArrow(encode, f"{_LEAF}, copies long, ids binary")
+        .groupBy("doc_id", "key", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("place", "text", "ids"))).alias("leaves"))
-        .select("doc_id", "copies", concatenate("leaves").alias("ids"))
-        .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    n_tokens = (F.octet_length("ids") / TOKEN.itemsize).cast("long")
-    both = short.unionByName(long.select("doc_id", "ids"))
-    return both.select("doc_id", n_tokens.alias("n_tokens"), "ids")
+    encoded = result(texts.where(~is_long), encode).union(result(trees, concatenate))
+    return encoded.withColumn("n_tokens", (F.octet_length("ids") / TOKEN.itemsize).cast("long"))
 
 
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, output: str = "text") -> DataFrame:
-    """Add or replace a column with the text of each row's ``ids``, special tokens included.
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace ``decoded``, the text of each row's ``ids``, special tokens included.
 
     Null ids give the empty text. Whether the original comes back depends on the tokenizer, which
     may drop case and white space.
     """
-    rows = encoded.withColumn(output, F.lit(None).cast("string"))
-    place = rows.columns.index(output)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in batch_portions(batches, "ids"):
-            texts = vocabulary.codec().decode([ids or b"" for ids in portion["ids"].to_pylist()])
-            yield portion.set_column(place, output, pa.array(texts, pa.string()))
-
-    return rows.mapInArrow(decode, rows.schema)
+    rows = encoded.drop("decoded")
+    schema = StructType([*rows.schema, StructField("decoded", StringType())])
+    return rows.mapInArrow(lambda batches: _with_decoded(batches, vocabulary), schema)
 
 
 def split_into_leaves(text: str, leaf_chars: int) -> list[str]:
@@ -125,6 +130,16 @@ def join_leaves(leaves: Sequence[Encoded], codec: Codec) -> Encoded:
     return _join(join_leaves(leaves[:middle], codec), join_leaves(leaves[middle:], codec), codec)
 
 
+def _single_rows(batches: Batches) -> Batches:
+    return (batch[place : place + 1] for batch in batches for place in range(len(batch)))
+
+
+def _with_decoded(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    for portion in batch_portions(batches, "ids"):
+        texts = vocabulary.codec().decode([ids or b"" for ids in portion["ids"].to_pylist()])
+        yield portion.append_column("decoded", pa.array(texts, pa.string()))
+
+
 def _join(left: Encoded, right: Encoded, codec: Codec) -> Encoded:
     reach = _FIRST_REACH
     while True:

@@ -92,13 +92,12 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded text."""
-    vocabulary = standard_vocabulary(spark)
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode_documents(docs, standard_vocabulary(spark), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,7 +17,7 @@ from tests.plain import table
 
 FRAGMENTS = [
     *["a", "A", "ab", "the", "'s", "'", "!", ".", "7", " ", "  ", "\n", "\xa0", "é", "Σ", "İ", "規"],
-    *["́", "̣", "ᄀ", "ᅡ", "ᆨ", "🙂", "<|endoftext|>", "<|", "J̌"],
+    *["\u0301", "\u0323", "\u1100", "\u1161", "\u11a8", "🙂", "<|endoftext|>", "<|", "J\u030c"],
 ]
 TEXTS = st.lists(
     st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 70, 151])), max_size=40
@@ -84,18 +84,18 @@ def test_truncation_and_padding_of_a_tokenizer_file_are_not_used(ids_of):
 
 @pytest.mark.parametrize("leaf_chars", [200, bpe.DEFAULT_LEAF_CHARS])
 def test_odd_rows(docs, rows, vocabulary, tokenizer, ids_of, leaf_chars):
-    found = bpe.decode_documents(bpe.encode_documents(docs, vocabulary, leaf_chars), vocabulary)
+    found = bpe.encode_documents(docs, vocabulary, leaf_chars, decode=True)
     encoded = [(doc_id, ids_of(text)) for doc_id, text in rows]
     assert_same_rows(
         [row | {"ids": unpacked(row["ids"])} for row in rows_of(found)],
-        [(doc_id, len(ids), ids, tokenizer.decode(ids, False)) for doc_id, ids in encoded],
+        [(doc_id, ids, tokenizer.decode(ids, False), len(ids)) for doc_id, ids in encoded],
     )
 
 
 def test_a_byte_level_vocabulary_gives_the_texts_back(spark):
     vocabulary = Vocabulary(spark, vocabulary_path("byte_bpe_50k.json"))
     encoded = bpe.encode_documents(documents(spark, ODD_ROWS), vocabulary, 5000)
-    decoded = bpe.decode_documents(encoded, vocabulary).select("doc_id", "text")
+    decoded = bpe.decode_documents(encoded, vocabulary).select("doc_id", "decoded")
     assert_same_rows(rows_of(decoded), [(doc_id, text or "") for doc_id, text in ODD_ROWS])
 
 
