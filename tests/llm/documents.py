@@ -1,5 +1,6 @@
 """Small corpora full of edge cases. All texts, names and numbers here are made up."""
 
+import itertools
 import random
 
 import numpy as np
@@ -48,8 +49,8 @@ ODD_ROWS = [
     (7, edited(prose(1, 80), 0, 1).upper()),
     (8, prose(2, 60)),
     (8, prose(3, 60)),
-    (9, "Café café ΟΔΟΣ İstanbul J̌ ǅ 規則 🙂\xa0no break\x85\x1c\0 <|endoftext|>"),
-    (10, "it's O'Neil's!!'s a<b|c>d x<|startoftext|>y. 1,234.50 € é, (a) a̸="),
+    (9, "Café cafe\u0301 ΟΔΟΣ İstanbul J\u030c ǅ 規則 🙂\xa0no break\x85\x1c\0 <|endoftext|>"),
+    (10, "it's O'Neil's!!'s a<b|c>d x<|startoftext|>y. 1,234.50 € é, (a) a\u0338="),
     (11, prose(4, 40_000)),
     (11, prose(4, 40_000)),
     (12, "x" * 70_000),
@@ -62,8 +63,8 @@ def documents(spark, rows):
     """A table of pairs of id and text, with a column for every clashing name."""
     ids, texts = zip(*rows) if rows else ((), ())
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
-    extras = {name: F.lit("mine" if n % 2 else None) for n, name in enumerate(CLASHING_COLUMNS)}
-    return spark.createDataFrame(table).withColumns({n: c.cast("string") for n, c in extras.items()})
+    values = itertools.cycle([F.lit(None).cast("string"), F.lit("mine")])
+    return spark.createDataFrame(table).withColumns(dict(zip(CLASHING_COLUMNS, values)))
 
 
 def numbered(spark, texts):

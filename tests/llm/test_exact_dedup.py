@@ -1,6 +1,5 @@
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from askfolio.llm import queries

@@ -76,7 +76,11 @@ def test_the_query_packs_every_id_once_with_little_padding(spark, sample_dir, id
 def test_odd_rows(docs, rows, vocabulary, ids_of):
     pieces = rows_of(pack_documents(docs, vocabulary, end_id=1))
     sequence_lengths(pieces, 2048)
-    found = [(p["doc_id"], *pair) for p in pieces for pair in enumerate(unpacked(p["ids"]), p["start"])]
+    found = [
+        (piece["doc_id"], *pair)
+        for piece in pieces
+        for pair in enumerate(unpacked(piece["ids"]), piece["start"])
+    ]
     wanted = [(doc_id, *pair) for doc_id, text in rows for pair in enumerate([*ids_of(text), 1])]
     assert Counter(found) == Counter(wanted)
 

@@ -31,7 +31,7 @@ VALUES = {
     "29/02/2024": "date",
     "February 29, 2024": "date",
 }
-INVALID = "4111111111111112, DE88370400440532013000, 666-05-1120, 192.0.2.256, 1.2.3.4.5, 2023-02-29"
+INVALID = "4111111111111112 DE88370400440532013000 666-05-1120 192.0.2.256 1.2.3.4.5 2023-02-29"
 
 
 def rewritten(text, key=KEY, steps=1):
@@ -68,7 +68,8 @@ def test_a_value_is_linked_across_its_notations():
     assert digits("4111111111111111") == digits("4111-1111-1111-1111")
     assert digits("+1 (212) 555-0100") == digits("+12125550100") == "1" + digits("212.555.0100")
     assert rewritten("JO@EXAMPLE.COM").lower() == rewritten("jo@example.com")
-    forms, day = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"], datetime(1990, 5, 17)
+    forms = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"]
+    day = datetime(1990, 5, 17)
     assert len({datetime.strptime(rewritten(day.strftime(form)), form) for form in forms}) == 1
 
 

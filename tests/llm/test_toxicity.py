@@ -24,7 +24,7 @@ DISGUISES = {
     "p 4 t h 3 t 1 c": "pathetic",
     "cl0000wn": "clown",
     "ｔｒ@ｓｈ": "trash",
-    "idi​ot": "idiot",
+    "idi\u200bot": "idiot",
 }
 
 
