@@ -52,7 +52,7 @@ _STATE_BITS = SYMBOL_BITS * (ORDER - 1)
 _COST_UNIT = 100
 _COST_BITS = 24
 _LOOKALIKE_COST = 150
-_DOUBLED_COST = 500
+_DOUBLED_COST = 800
 _STRETCHED_COST = 100
 _SPACED_COST = 0
 _SPACED_BREAK_COST = 300
@@ -120,8 +120,9 @@ class CharacterModel:
 
     def _restore_section(self, line: np.ndarray) -> np.ndarray:
         symbols = _symbols(line)
-        is_lookalike = _lookalike_table()[:, 0].astype(bool).take(line, mode="clip")
-        drop_costs = _drop_costs(line, symbols, is_lookalike)
+        resembled = _lookalike_table()[:, 0].take(line, mode="clip")
+        is_lookalike = resembled > 0
+        drop_costs = _drop_costs(np.where(is_lookalike, resembled, line), symbols, is_lookalike)
         starts, lengths = _stretches(np.flatnonzero(is_lookalike | (drop_costs != NO_ARC)))
         places = ragged_range(starts, lengths)
 
@@ -177,7 +178,10 @@ class CharacterModel:
 
 
 def _drop_costs(line: np.ndarray, symbols: np.ndarray, is_lookalike: np.ndarray) -> np.ndarray:
-    """What it costs to read each character as nothing, where that is possible."""
+    """What it costs to read each character as nothing, where that is possible.
+
+    In this line, lookalikes are already the letters they most resemble, so ``0o0`` is a repetition.
+    """
     in_word = ((symbols != _SPACE) & (symbols != _MARK)) | is_lookalike
     costs = np.full(len(line), NO_ARC, np.int16)
 

@@ -22,7 +22,7 @@ DISGUISES = {
     "l.o.s.e.r": "loser",
     "Stuuuupiddd": "stupid",
     "p 4 t h 3 t 1 c": "pathetic",
-    "cl0000wn": "clown",
+    "cl0o0own": "clown",
     "ｔｒ@ｓｈ": "trash",
     "idi\u200bot": "idiot",
 }
