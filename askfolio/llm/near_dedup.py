@@ -176,10 +176,12 @@ def _components(circles: DataFrame, candidates: DataFrame, settings: NearDedupSe
     if crowded.is_empty:
         return components
 
-    crowds = crowded.join(circles, "node").drop("n_tiles")
-    loners = _loners(candidates.join(crowds, "node", "left_semi"), settings)
-    undecided = with_component(crowds.join(loners, "node", "left_anti"), components, "leader")
-    tiles = _cross_tiles(materialize(undecided, "undecided"), settings)
+    crowds = with_component(crowded.join(circles, "node").drop("n_tiles"), components, "leader")
+    members = candidates.join(crowds.select("node", "component").distinct(), "node")
+    undecided = Lookup(_undecided_components(members, settings), "component", "undecided")
+    if undecided.is_empty:
+        return components
+    tiles = _cross_tiles(materialize(undecided.join(crowds, "node"), "crowds"), settings)
     return merge_components(components, _links(tiles, candidates, settings))
 
 
@@ -191,31 +193,32 @@ def _draw(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("leader", "node"), F.col(n_blocks))
 
 
-def _loners(candidates: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """The nodes that share too few shingles with all others together to be linked with any one.
+def _undecided_components(members: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """The components that share enough shingles with all others together for any link to exist.
 
-    This clears a crowd that has only some boilerplate in common without comparing its pairs.
+    This clears crowds that have only some boilerplate in common, without comparing their pairs.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in batch_portions(batches, "text"):
             sets = Shingles(portion["text"], settings.shingle_words).hashed_sets()
-            owners = np.repeat(portion["node"].to_numpy(), [len(members) for members in sets])
-            yield pa.record_batch({"node": owners, "shingle": np.concatenate(sets).view(np.int64)})
-
+            owners = np.repeat(portion["component"].to_numpy(), [len(own) for own in sets])
+            shingles = np.concatenate(sets).view(np.int64)
+            yield pa.record_batch({"component": owners, "shingle": shingles})
+
+    texts = members.select("component", "text")
+    held = texts.mapInArrow(list_shingles, "component long, shingle long").distinct()
+    owners = held.groupBy("shingle").agg(F.min("component").alias("one"), F.count("*").alias("n"))
+    private = owners.where("n = 1").selectExpr("one AS component", "-1 AS shared")
     numerator, denominator = settings.ratio
-    n_shared = F.col("n_shingles") - F.col("n_private")
     return (
-        candidates.select("node", "text")
-        .mapInArrow(list_shingles, "node long, shingle long")
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("n_owners"))
-        .where("n_owners = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("n_private"))
-        .join(candidates.select("node", "n_shingles"), "node")
-        .where(n_shared * denominator < F.col("n_shingles") * numerator)
-        .select("node")
+        held.selectExpr("component", "1 AS shared")
+        .union(private)
+        .unionByName(members.select("component", "n_shingles"), allowMissingColumns=True)
+        .groupBy("component")
+        .agg((F.sum("shared") * denominator >= F.min("n_shingles") * numerator).alias("may_link"))
+        .where("may_link")
+        .select("component")
     )
 
 

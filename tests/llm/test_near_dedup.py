@@ -28,7 +28,7 @@ def plain_groups(rows, width=5):
     for label in set(labels):
         members = [(rows[n][0], len(sets[n])) for n, own in enumerate(labels) if own == label]
         members.sort(key=lambda member: id_order(member[0]))
-        yield from ((*member, members[0][0], len(members), not n) for n, member in enumerate(members))
+        yield from ((*own, members[0][0], len(members), not n) for n, own in enumerate(members))
 
 
 def random_pairs(n_common, n_own, count):
@@ -101,13 +101,14 @@ def test_near_copies_and_shared_boilerplate_take_linear_work(spark, monkeypatch)
     links, tile_sizes = near_dedup._links, []
 
     def measure_tiles(tiles, *rest):
-        tile_sizes.append([row["count"] for row in tiles.groupBy("leader", "tile").count().collect()])
+        tile_sizes.append([size for *_, size in tiles.groupBy("leader", "tile").count().collect()])
         return links(tiles, *rest)
 
     monkeypatch.setattr(near_dedup, "_links", measure_tiles)
     copies = [edited(prose(0, 200), seed, 1) for seed in range(300)]
-    templated = [prose(1, 160) + prose(2 + seed, 60) for seed in range(300)]
-    found = find_near_duplicates(numbered(spark, copies + templated), SMALL_TILES)
-    assert found.where("kept").count() == 1 + 300
-    first_pass, cross_pass = tile_sizes
-    assert max(first_pass) < 30 and not cross_pass
+    related = [edited(prose(0, 140) + prose(1, 60), 300 + seed, 1) for seed in range(300)]
+    templated = [prose(2, 160) + prose(3 + seed, 60) for seed in range(300)]
+    found = find_near_duplicates(numbered(spark, copies + related + templated), SMALL_TILES)
+    assert found.where("kept").count() == 1 + 1 + 300
+    [only_pass] = tile_sizes
+    assert max(only_pass) < 30
