@@ -108,9 +108,9 @@ def _verdicts(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     nodes = materialize(nodes.withColumnRenamed("row_no", "node"), "nodes")
 
     circles = materialize(_circles(nodes, settings), "circles")
-    wanted = nodes.join(circles.select("node"), "node", "left_semi")
+    wanted = nodes.select("node", "row_key", "n_shingles").join(circles, "node", "left_semi")
     fetched = texts.select("row_key", "text").dropDuplicates(["row_key"]).join(wanted, "row_key")
-    candidates = materialize(fetched.select("node", "n_shingles", "sketch", "text"), "candidates")
+    candidates = materialize(fetched.drop("row_key"), "candidates")
     components = _components(circles, candidates, settings)
 
     linked = nodes.join(components.rows, "node").select("digest", "component")
@@ -142,17 +142,13 @@ def _sketched(texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
     return texts.mapInArrow(sketch, _SKETCHES).withColumn("row_no", F.monotonically_increasing_id())
 
 
-def _registers(sketches: pa.Array) -> np.ndarray:
-    packed = np.frombuffer(b"".join(sketches.to_pylist()), hyperminhash.REGISTER)
-    return packed.reshape(-1, hyperminhash.BUCKETS)
-
-
 def _circles(nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Rows of ``leader``, ``node`` and ``weight``. Two nodes that share a band share a leader."""
 
     @F.arrow_udf("array<long>")
     def band_keys(sketches: pa.Array) -> pa.Array:
-        keys = hyperminhash.band_keys(_registers(sketches), settings.band_rows)
+        registers = np.frombuffer(b"".join(sketches.to_pylist()), hyperminhash.REGISTER)
+        keys = hyperminhash.band_keys(registers.reshape(len(sketches), -1), settings.band_rows)
         offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
         return pa.ListArray.from_arrays(offsets, keys.ravel())
 
@@ -255,8 +251,7 @@ def _links(tiles: DataFrame, candidates: DataFrame, settings: NearDedupSettings)
 
     def link(tile: pa.Table) -> pa.Table:
         before = tile["component"].to_numpy()
-        texts, sketches = tile["text"].combine_chunks(), _registers(tile["sketch"])
-        after = merge_similar(texts, sketches, before, settings)
+        after = merge_similar(tile["text"].combine_chunks(), before, settings)
         moved, places = np.unique(before[before != after], return_index=True)
         return pa.table({"node": moved, "neighbour": after[before != after][places]})
 
@@ -264,15 +259,15 @@ def _links(tiles: DataFrame, candidates: DataFrame, settings: NearDedupSettings)
     return filled.groupBy("leader", "tile").applyInArrow(link, "node long, neighbour long")
 
 
-def merge_similar(
-    texts: pa.Array, sketches: np.ndarray, labels: np.ndarray, settings: NearDedupSettings
-) -> np.ndarray:
+def merge_similar(texts: pa.Array, labels: np.ndarray, settings: NearDedupSettings) -> np.ndarray:
     """Give the texts that are linked, directly or not, the smallest of their labels.
 
     A pair is looked at only while its labels differ. It must share a band, have an estimate near
     the threshold or above, and reach the threshold on its full sets.
     """
-    sets = Shingles(texts, settings.shingle_words).exact_sets()
+    shingles = Shingles(texts, settings.shingle_words)
+    # Sketching the candidates again costs less than fetching their sketches from among all others.
+    sets, sketches = shingles.exact_sets(), hyperminhash.sketch(shingles.hashed_sets())
     sizes = np.array([len(members) for members in sets])
     starts, members = np.cumsum(sizes) - sizes, np.concatenate(sets)
     keys = hyperminhash.band_keys(sketches, settings.band_rows)
