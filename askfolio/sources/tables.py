@@ -43,7 +43,7 @@ class _Marker:
     version: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     buckets: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -73,19 +73,23 @@ class Table:
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         self._commit(rows, replace(self._marker(), folders={}, properties=dict(properties or {})))
 
-    def _commit(self, rows: DataFrame, marker: _Marker) -> None:
+    def _commit(self, rows: DataFrame, marker: _Marker, batch: Batch | None = None) -> None:
         """Write rows, and then a marker that adds their folders to those of the given one."""
-        written = self._write(rows, f"data-{uuid.uuid4().hex}", marker)
-        following = replace(written, version=marker.version + 1, schema=rows.schema.jsonValue())
+        following = replace(
+            self._write(rows, f"data-{uuid.uuid4().hex}", marker),
+            version=marker.version + 1,
+            schema=rows.schema.jsonValue(),
+            last_batches=marker.last_batches | dict([batch] if batch else []),
+        )
         files.write_json(self.spark, self._marker_file(following.version), asdict(following))
 
     def _write(self, rows: DataFrame, folder: str, marker: _Marker) -> _Marker:
         rows.write.parquet(f"{self.path}/{folder}")
-        return replace(marker, folders={"": folder})
+        return replace(marker, folders={"": [folder]})
 
     def _scan(self, marker: _Marker, partitions: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(marker.schema)
-        paths = [f"{self.path}/{marker.folders[name]}/{name}" for name in partitions]
+        paths = [f"{self.path}/{top}/{name}" for name in partitions for top in marker.folders[name]]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -137,7 +141,7 @@ class KeyedTable(Table):
         self.bucket_by = list(bucket_by or keys)
 
     def holds(self, batch: Batch | None) -> bool:
-        """Whether a stream batch has been merged already."""
+        """Whether a stream batch has been written already."""
         return bool(batch) and batch.number <= self._marker().last_batches.get(batch.stream_id, -1)
 
     def buckets_of(self, wanted: DataFrame) -> DataFrame:
@@ -161,8 +165,14 @@ class KeyedTable(Table):
             touched = self._touched(rows, marker)
             rows = self._merged(self._scan(marker, touched), rows).select(*rows.columns)
         untouched = {name: marker.folders[name] for name in marker.folders.keys() - set(touched)}
-        last_batches = marker.last_batches | dict([batch] if batch else [])
-        self._commit(rows, replace(marker, folders=untouched, last_batches=last_batches))
+        self._commit(rows, replace(marker, folders=untouched), batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Like :meth:`merge`, but only add the rows, so that nothing is rewritten."""
+        if not self.holds(batch):
+            marker = self._marker()
+            rows = _conformed(rows, marker.schema, self.path) if marker.version else rows
+            self._commit(rows, marker, batch)
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
         """Replace the content by rows as they are, without applying the rule to them."""
@@ -181,7 +191,8 @@ class KeyedTable(Table):
         buckets = marker.buckets or int(self.spark.conf.get(BUCKETS_SETTING, None) or cores)
         placed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)))
         placed.hint("rebalance", _BUCKET).write.parquet(f"{self.path}/{folder}", None, _BUCKET)
-        written = dict.fromkeys(files.subfolders(self.spark, f"{self.path}/{folder}"), folder)
+        filled = files.subfolders(self.spark, f"{self.path}/{folder}")
+        written = {name: [*marker.folders.get(name, []), folder] for name in filled}
         return replace(marker, buckets=buckets, folders=marker.folders | written)
 
     def _touched(self, rows: DataFrame, marker: _Marker) -> list[str]:

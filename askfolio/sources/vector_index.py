@@ -9,6 +9,7 @@ from askfolio.functions.citations import top_folder
 from askfolio.functions.vectors import is_usable, squared_norm, vector_status
 from askfolio.settings import Chunking
 from askfolio.sources.tables import Batch, KeyedTable
+from askfolio.workspace import materialize
 
 
 class IndexMismatch(ValueError):
@@ -95,16 +96,24 @@ class VectorIndex:
         )
 
     def replace_documents(
-        self, documents: DataFrame, passages: DataFrame, batch: Batch | None = None
+        self,
+        documents: DataFrame,
+        passages: DataFrame,
+        batch: Batch | None = None,
+        *,
+        may_have_moved: bool = True,
     ) -> None:
         """Make ``passages`` the only passages of the paths in ``documents``, in one step.
 
-        The index keeps its columns: metadata that the passages lack is null.
+        The index keeps its columns: metadata that the passages lack is null. If all documents are
+        new, nothing is rewritten. Unless they ``may_have_moved`` to another ``collection``, only
+        their own collections are searched for earlier versions.
         """
-        rows = stored = self.table.no_rows()
-        # A document may have changed its collection, so its earlier place is replaced as well.
-        places = self.table.read().select("collection", "path")
-        earlier = places.join(documents.select("path"), "path", "left_semi").distinct()
+        stored = self.table.read() if may_have_moved else self.table.buckets_of(documents)
+        earlier = stored.join(documents.select("path"), "path", "left_semi")
+        earlier = materialize(earlier.select("collection", "path").distinct(), "replaced")
+        rows = self.table.no_rows()
         for part in (passages, documents, earlier):
             rows = rows.unionByName(part, allowMissingColumns=True)
-        self.table.merge(rows.select(*stored.columns), batch)
+        write = self.table.append if earlier.isEmpty() else self.table.merge
+        write(rows.select(*stored.columns), batch)

@@ -87,13 +87,12 @@ class Verdicts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        filed_by = ["concerns", "event_id"]
-        self.filed = KeyedTable(spark, f"{folder}/events", filed_by, bucket_by=["concerns"])
+        self.filed = KeyedTable(spark, f"{folder}/events", ["concerns"])
         self.table = KeyedTable(spark, f"{folder}/verdicts", ["message_id", "user_name"])
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         def handle(rows: DataFrame, batch: Batch) -> None:
-            self.filed.merge(rows.distinct(), batch)
+            self.filed.append(rows, batch)
             touched = self.filed.lookup(rows.select("concerns"))
             self.table.merge(current_verdicts(touched), batch)
 

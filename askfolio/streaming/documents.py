@@ -63,7 +63,8 @@ def index_arriving_files(
             build_index(documents.limit(0), folder, embedder, chunking)
         index = VectorIndex.open(spark, folder, embedder.name, embedder.dimension)
         chunks = embedded_chunks(documents, embedder, index.chunking or chunking)
-        index.replace_documents(to_documents(documents).select("collection", "path"), chunks, batch)
+        places = to_documents(documents).select("collection", "path")
+        index.replace_documents(places, chunks, batch, may_have_moved=False)
         unreadable.append(parsed.select("path", "reason", "parse_error").dropna(), batch)
 
     path = F.col("path")

@@ -9,11 +9,11 @@ from askfolio.operators.long_surveys import (
     QUESTION_KEYS,
     RESPONSE_KEYS,
     assemble_prompts,
+    current_responses,
     prompt_chars,
     size_changes,
 )
 from askfolio.operators.surveys import summarize_prompts
-from askfolio.plans.summaries import response_table
 from askfolio.settings import SummarySettings
 from askfolio.sources.tables import Batch, KeyedTable, added_up
 from askfolio.streaming.batches import Schedule, for_each_batch
@@ -28,7 +28,7 @@ class LiveSummaries:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.responses = response_table(spark, f"{folder}/responses")
+        self.submissions = KeyedTable(spark, f"{folder}/submissions", QUESTION_KEYS)
         self.sizes = KeyedTable(spark, f"{folder}/sizes", QUESTION_KEYS, added_up)
         self.table = KeyedTable(spark, f"{folder}/summaries", QUESTION_KEYS)
 
@@ -55,13 +55,13 @@ class LiveSummaries:
     def _record(self, rows: DataFrame, batch: Batch) -> None:
         # Sizes go first: they are worked out from the responses as they were before the batch.
         replaced = rows.limit(0)
-        if self.responses.exists():
-            replaced = self.responses.lookup(rows.select(*RESPONSE_KEYS))
+        if self.submissions.exists():
+            replaced = current_responses(self.submissions.lookup(rows.select(*RESPONSE_KEYS)))
         self.sizes.merge(size_changes(replaced, rows), batch)
-        self.responses.merge(rows, batch)
+        self.submissions.append(rows, batch)
 
     def _touched_prompts(self, rows: DataFrame, max_chars: int) -> DataFrame:
         sizes = materialize(self.sizes.lookup(rows.select(*QUESTION_KEYS)), "sizes")
         fitting = sizes.where(prompt_chars() <= max_chars).select(*QUESTION_KEYS)
-        parts = sizes.unionByName(self.responses.lookup(fitting), allowMissingColumns=True)
-        return assemble_prompts(parts, max_chars)
+        responses = current_responses(self.submissions.lookup(fitting))
+        return assemble_prompts(sizes.unionByName(responses, allowMissingColumns=True), max_chars)

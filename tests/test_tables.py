@@ -110,3 +110,15 @@ def test_merges_and_lookups_touch_only_their_buckets(spark, folder, configure):
     assert set(table.lookup(pairs(spark, (0, 0)).select("key")).inputFiles()) == after - before
     assert content(table.read().where("key < 2")) == [(0, 6), (1, 1)]
     assert "Exchange" not in plan_of(table.read())
+
+
+def test_an_append_to_a_keyed_table_rewrites_nothing(spark, folder):
+    table = KeyedTable(spark, folder, ["key"])
+    table.append(pairs(spark, (1, 1), (2, 2)), Batch("stream", 0))
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.append(pairs(spark, (1, 3)), Batch("stream", 1))
+    assert before < set(table.read().inputFiles())
+    assert content(table.lookup(pairs(spark, (1, 0)).select("key"))) == [(1, 1), (1, 3)]
+    table.merge(pairs(spark, (1, 4)))
+    assert content(table.read()) == [(1, 4), (2, 2)]
