@@ -5,13 +5,26 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.session import ship_package
 
 PORTION_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and keep the session's Arrow batches small unless it has chosen a size.
+
+    Spark's own limit lets every task hold several copies of 64 MB of text outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
@@ -65,7 +78,7 @@ def count_items(
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"item": seen.astype(np.int32), "n": counts[seen]})
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     partial = rows.mapInArrow(count, "item int, n long")
     table = partial.groupBy("item").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(n_items, np.int64)

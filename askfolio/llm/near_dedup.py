@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.llm import hyperminhash
-from askfolio.llm.batches import batch_portions, ragged_range
+from askfolio.llm.batches import batch_portions, prepare_workers, ragged_range
 from askfolio.llm.components import connected_components, merge_components, with_component
 from askfolio.llm.corpus import (
     elect_survivors,
@@ -33,7 +33,6 @@ from askfolio.llm.shingles import Shingles
 from askfolio.llm.skew import Lookup
 from askfolio.operators.rows import top_rows
 from askfolio.partitioning import salted_join
-from askfolio.session import ship_package
 from askfolio.workspace import materialize
 
 # A text weighs at least this many bytes, so that the size of a tile also bounds its pairs.
@@ -99,7 +98,7 @@ def drop_near_duplicates(
 
 
 def _verdicts(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = spread_files(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), row_key().alias("row_key"), text_or_empty().alias("text")
     )

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from askfolio.llm.batches import prepare_workers
 from askfolio.llm.corpus import spread_files, with_fields
 from askfolio.llm.feistel import Permutation
 from askfolio.llm.pii_formats import FORMATS, Format
-from askfolio.session import ship_package
 
 # Every value of every format has one of these characters; other texts never leave the JVM.
 _TELLTALE = "[0-9@]"
@@ -86,7 +86,7 @@ def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMAT
     so and have no spans. Other columns pass unchanged, except that one named ``pii_spans`` is
     replaced. An empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return with_fields(spread_files(docs), _rewritten(Pseudonymizer(key, formats)))
 
 
@@ -103,7 +103,7 @@ def restore_text(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMAT
 
 
 def _with_text(docs: DataFrame, pseudonymizer: Pseudonymizer) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return spread_files(docs).withColumn("text", _rewritten(pseudonymizer)["text"])
 
 

@@ -5,11 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askfolio.llm.batches import portions, utf8_values
+from askfolio.llm.batches import portions, prepare_workers, utf8_values
 from askfolio.llm.byte_network import ByteNetwork, train_network
 from askfolio.llm.corpus import spread_files
 from askfolio.llm.examples import labelled_sample
-from askfolio.session import ship_package
 from askfolio.workspace import materialize
 
 DEFAULT_MAX_EXAMPLES = 10_000
@@ -60,6 +59,6 @@ def score_quality(docs: DataFrame, network: ByteNetwork, output: str = "score")
         scores = [network.predict(utf8_values(part)) for part in portions(texts)]
         return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # Marked so that the planner never copies the call into a filter.
     return spread_files(docs).withColumn(output, score.asNondeterministic()("text"))

@@ -26,11 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.llm import varbyte
-from askfolio.llm.batches import batch_portions, byte_lengths, count_items, utf8_values
+from askfolio.llm.batches import (
+    batch_portions,
+    byte_lengths,
+    count_items,
+    prepare_workers,
+    utf8_values,
+)
 from askfolio.llm.tokenizing import ENCODING_PORTION_BYTES, TOKEN, Vocabulary, id_bytes
 from askfolio.operators.running import with_preceding
 from askfolio.partitioning import share_out
-from askfolio.session import default_settings, ship_package
+from askfolio.session import default_settings
 from askfolio.sources import files
 from askfolio.workspace import materialize
 
@@ -94,7 +100,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start``, ``n_tokens`` and binary ``ids``."""
-    ship_package(spark)
+    prepare_workers(spark)
     uri = files.as_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from askfolio.llm.batches import prepare_workers
 from askfolio.llm.word_encoder import TOKEN, WordEncoder, encode_whole, is_wordwise
-from askfolio.session import ship_package
 
 # Each call passes over all known words once, so texts are best encoded in portions of this size.
-ENCODING_PORTION_BYTES = 4 << 20
+ENCODING_PORTION_BYTES = 3 << 20
 
 # The library takes about as long for one byte as that pass does for this many words.
 _KNOWN_WORDS_PER_BYTE = 16
@@ -28,7 +28,7 @@ class Vocabulary:
     """A tokenizer file, broadcast once so that the executors need no copy of their own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        ship_package(spark)
+        prepare_workers(spark)
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
     def codec(self) -> "Codec":
