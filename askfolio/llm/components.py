@@ -13,9 +13,10 @@ def connected_components(edges: DataFrame) -> Lookup:
     The edges have the columns ``node`` and ``neighbour``. Direction, repeats, loops and edges with
     a null end are ignored.
 
-    In each step every node merges into the first of itself and its neighbours, and the graph is
-    rewritten on the merged nodes until no edge is left. The graph shrinks geometrically, so the
-    steps are logarithmic in number even for long chains. Each is stored, which cuts the lineage.
+    In each step every node points to the first of itself and its neighbours, and merges into the
+    node two pointers on. The graph is rewritten on the merged nodes until no edge is left. It
+    shrinks geometrically, so the steps are logarithmic in number even for long chains. Each is
+    stored, which cuts the lineage.
     """
     links = edges.where(F.col("node") != F.col("neighbour")).select("node", "neighbour")
     links = materialize(links, "links")
@@ -45,16 +46,17 @@ def with_component(rows: DataFrame, components: Lookup, spread_by: str) -> DataF
 
 
 def _choose_parents(links: DataFrame, step: int) -> Lookup:
-    """Natural order collapses stars at once and random order shortens chains; they alternate."""
+    """Natural order collapses stars at once. Later, each random order serves for two steps."""
 
     def ranked(column: str) -> Column:
-        draw = F.xxhash64(column, F.lit(step)) if step % 2 else F.lit(0)
+        draw = F.xxhash64(column, F.lit(step // 2)) if step > 1 else F.lit(0)
         return F.struct(draw.alias("draw"), F.col(column).alias("name"))
 
     first = F.least(ranked("node"), ranked("neighbour")).alias("first")
     ends = links.select(F.explode(F.array("node", "neighbour")).alias("end"), first)
     parent = F.min("first")["name"].alias("component")
-    return Lookup(ends.groupBy(F.col("end").alias("node")).agg(parent), "node", "parents")
+    pointers = Lookup(ends.groupBy(F.col("end").alias("node")).agg(parent), "node", "pointers")
+    return Lookup(_renamed(pointers, pointers), "node", "parents")
 
 
 def _contract(links: DataFrame, parents: Lookup) -> DataFrame:

@@ -42,7 +42,7 @@ def test_a_long_ordered_chain_takes_few_steps(spark, monkeypatch):
     contract, steps = components._contract, []
     monkeypatch.setattr(components, "_contract", lambda *step: steps.append(1) or contract(*step))
     assert groups_of(spark, np.arange(999), np.arange(1, 1000)) == [list(range(1000))]
-    assert len(steps) <= 22
+    assert len(steps) <= 12
 
 
 def test_group_values_and_lookups_spread_a_key_with_most_rows(spark, configure, without_broadcasts):
