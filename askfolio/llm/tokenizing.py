@@ -18,7 +18,7 @@ from askfolio.llm.batches import prepare_workers
 from askfolio.llm.word_encoder import TOKEN, WordEncoder, encode_whole, is_wordwise
 
 # Each call passes over all known words once, so texts are best encoded in portions of this size.
-ENCODING_PORTION_BYTES = 3 << 20
+ENCODING_PORTION_BYTES = 5 << 20
 
 # The library takes about as long for one byte as that pass does for this many words.
 _KNOWN_WORDS_PER_BYTE = 16
