@@ -30,7 +30,7 @@ from askfolio.llm.corpus import (
     text_or_empty,
 )
 from askfolio.llm.shingles import Shingles
-from askfolio.llm.skew import Lookup
+from askfolio.llm.skew import Lookup, with_group_values
 from askfolio.operators.rows import top_rows
 from askfolio.partitioning import salted_join
 from askfolio.workspace import materialize
@@ -176,7 +176,10 @@ def _components(circles: DataFrame, candidates: DataFrame, settings: NearDedupSe
     undecided = Lookup(_undecided_components(members, settings), "component", "undecided")
     if undecided.is_empty:
         return components
-    tiles = _cross_tiles(materialize(undecided.join(crowds, "node"), "crowds"), settings)
+    crowds = materialize(_within_reach(undecided.join(crowds, "node"), settings), "crowds")
+    if crowds.isEmpty():
+        return components
+    tiles = _cross_tiles(crowds, settings)
     return merge_components(components, _links(tiles, candidates, settings))
 
 
@@ -192,6 +195,7 @@ def _undecided_components(members: DataFrame, settings: NearDedupSettings) -> Da
     """The components that share enough shingles with all others together for any link to exist.
 
     This clears crowds that have only some boilerplate in common, without comparing their pairs.
+    Each comes with the number of those ``shared`` shingles and the size of its ``smallest`` set.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,9 +215,24 @@ def _undecided_components(members: DataFrame, settings: NearDedupSettings) -> Da
         .union(private)
         .unionByName(members.select("component", "n_shingles"), allowMissingColumns=True)
         .groupBy("component")
-        .agg((F.sum("shared") * denominator >= F.min("n_shingles") * numerator).alias("may_link"))
-        .where("may_link")
-        .select("component")
+        .agg(F.sum("shared").alias("shared"), F.min("n_shingles").alias("smallest"))
+        .where(F.col("shared") * denominator >= F.col("smallest") * numerator)
+    )
+
+
+def _within_reach(crowds: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """The members that may reach the threshold despite the shingles that only a partner has.
+
+    A partner adds at least ``smallest - shared`` of those to the union. This clears pages that
+    are mostly one template, yet differ too much to be near copies of each other.
+    """
+    own = F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
+    least_union = F.col("smallest") + F.col("least_own")
+    numerator, denominator = settings.ratio
+    return (
+        with_group_values(crowds, "leader", "node", least_own=(F.min, own))
+        .where(F.col("shared") * denominator >= least_union * numerator)
+        .select("leader", "node", "weight", "component")
     )
 
 

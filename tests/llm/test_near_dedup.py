@@ -97,14 +97,41 @@ def test_a_crowd_that_fills_many_tiles_loses_no_link(spark, without_broadcasts):
     assert_same_rows(rows_of(find_near_duplicates(documents(spark, rows), SMALL_TILES)), expected)
 
 
-def test_near_copies_and_shared_boilerplate_take_linear_work(spark, monkeypatch):
-    links, tile_sizes = near_dedup._links, []
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """For each pass that compares texts, the number of texts in each of its tiles."""
+    links, passes = near_dedup._links, []
 
     def measure_tiles(tiles, *rest):
-        tile_sizes.append([size for *_, size in tiles.groupBy("leader", "tile").count().collect()])
+        passes.append([size for *_, size in tiles.groupBy("leader", "tile").count().collect()])
         return links(tiles, *rest)
 
     monkeypatch.setattr(near_dedup, "_links", measure_tiles)
+    return passes
+
+
+def filled_template(name, n_own):
+    """A text with 160 shingles that all such texts have, and ``n_own`` that go by its name."""
+    return " ".join([*(f"t{n}" for n in range(164)), *(f"{name}x{n}" for n in range(n_own))])
+
+
+def test_crowds_just_below_the_threshold_take_linear_work(spark, tile_sizes):
+    pages = [filled_template(name, 21) for name in range(200)]
+    groups = [f"{filled_template(name, 21)} {name}y{n}" for name in "ab" for n in range(150)]
+    found = find_near_duplicates(numbered(spark, groups + pages), SMALL_TILES)
+    assert found.where("kept").count() == 2 + 200
+    assert len(tile_sizes) == 1
+
+
+def test_a_pair_on_the_threshold_is_found_in_a_crowd_just_below_it(spark):
+    sizes = [*[23] * 100, 22, *[23] * 100, 18]
+    rows = list(enumerate(filled_template(name, n_own) for name, n_own in enumerate(sizes)))
+    expected = list(plain_groups(rows))
+    assert sorted(row[0] for row in expected if row[3] > 1) == [100, 201]
+    assert_same_rows(rows_of(find_near_duplicates(documents(spark, rows), SMALL_TILES)), expected)
+
+
+def test_near_copies_and_shared_boilerplate_take_linear_work(spark, tile_sizes):
     copies = [edited(prose(0, 200), seed, 1) for seed in range(300)]
     related = [edited(prose(0, 140) + prose(1, 60), 300 + seed, 1) for seed in range(300)]
     templated = [prose(2, 160) + prose(3 + seed, 60) for seed in range(300)]
