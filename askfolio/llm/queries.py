@@ -16,7 +16,8 @@ from askfolio.llm.examples import fold
 from askfolio.llm.quality_classifier import score_quality, train_quality_model
 from askfolio.llm.quality_rules import BASE_RULES, apply_quality_rules
 from askfolio.llm.tokenizing import Vocabulary
-from askfolio.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from askfolio.llm.url_filter import filter_urls
+from askfolio.llm.url_rules import ALLOW, BLOCK, UrlRule
 from askfolio.workspace import scratch_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"

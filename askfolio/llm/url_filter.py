@@ -1,41 +1,19 @@
 """URL rules whose blocks follow redirects and canonical links, in DataFrame operations only."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.llm import urls
 from askfolio.llm.components import connected_components, with_component
 from askfolio.llm.corpus import let, spread_files
 from askfolio.llm.skew import with_group_values
+from askfolio.llm.url_rules import ALLOW, BLOCK, Rules, with_best_rules
 from askfolio.workspace import materialize
 
-ALLOW = "allow"
-BLOCK = "block"
-
-
-@dataclass(frozen=True)
-class UrlRule:
-    """A verdict for a host and all its subdomains, on the paths that start with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self):
-        if self.verdict not in (ALLOW, BLOCK) or not self.host:
-            raise ValueError(f"a rule needs a host and the verdict {ALLOW} or {BLOCK}")
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Rules,
     redirects: DataFrame | None = None,
     *,
     allow_shields_aliases: bool = False,
@@ -55,6 +33,7 @@ def filter_urls(
 
     Args:
         pages: Rows of ``page_id``, ``url`` and ``html``.
+        rules: A list of ``UrlRule``, or a table of any size with the same columns.
         redirects: Rows of ``url`` and ``location``, such as a crawler logs.
         allow_shields_aliases: Whether one explicitly allowed URL also stops blocks from reaching
             its aliases. Any page can make itself such an alias, so this is off by default.
@@ -70,11 +49,7 @@ def filter_urls(
         let(urls.conventional_target(F.col("url")), urls.address).alias("usual"),
         F.monotonically_increasing_id().alias("row_no"),
     )
-    # No rule fits a URL without a path, but it stands for its site's root, which one may fit.
-    host, path = F.col("host"), F.col("path")
-    paths = {"fit": path, "served": F.when(path == "", "/").otherwise(path)}
-    fits = {name: best_rule(host, own_path, rules) for name, own_path in paths.items()}
-    judged = materialize(located.withColumns(fits), "urls")
+    judged = materialize(with_best_rules(located, rules), "urls")
 
     edges = judged.select("node", F.explode(F.array("source", "usual")).alias("neighbour"))
     grouped = with_component(judged, connected_components(edges), "row_no")
@@ -102,25 +77,6 @@ def filter_urls(
     )
 
 
-def best_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, or null. Allow wins a tie.
-
-    The rules are compiled into the plan, which suits up to some thousands of them.
-    """
-
-    def first_fit(dotted_host: Column) -> Column:
-        fits = [
-            F.when(
-                dotted_host.endswith(f".{rule.host.lower()}") & path.startswith(rule.path),
-                F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-            )
-            for rule in sorted(rules, key=lambda r: (-len(r.name), r.verdict != ALLOW, r.name))
-        ]
-        return F.coalesce(*fits, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-    return let(F.concat(F.lit("."), host), first_fit)
-
-
 def _mentions(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
     """One row for each ``url`` that is a page or that the URL ``source`` points to."""
     source = F.col("source")

@@ -20,9 +20,13 @@ _HREF = r"""(?i)\shref\s*=\s*["']?\s*([^\s"'>]+)"""
 _REFRESH_URL = r"""(?i)[;,]\s*url\s*=\s*["']?([^\s"'>]+)"""
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
-    return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(_part(url, 1))
 
 
 def url_path(url: Column) -> Column:
