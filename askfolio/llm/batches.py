@@ -26,6 +26,13 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    # This pool is the C heap, which holds numpy's arrays too.
+    pa.system_memory_pool().release_unused()
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
 
@@ -37,7 +44,9 @@ def utf8_values(texts: pa.Array) -> list[bytes]:
 
 def portions(values: pa.Array, limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of a text or binary array, of ``limit`` bytes at most or of one value."""
-    return (values[part] for part in _runs(byte_lengths(values), limit))
+    for part in _runs(byte_lengths(values), limit):
+        yield values[part]
+    release_memory()
 
 
 def batch_portions(
@@ -47,6 +56,7 @@ def batch_portions(
     for batch in batches:
         for part in _runs(byte_lengths(batch[column]), limit):
             yield batch[part]
+    release_memory()
 
 
 def ragged_range(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -1,7 +1,5 @@
 """Words and their beginnings and ends as *cues* for a label, in a line of restored text."""
 
-from functools import lru_cache
-
 import numpy as np
 
 from askfolio.llm.deobfuscation import is_alphanumeric, text_starts
@@ -12,6 +10,8 @@ N_FEATURES = 5
 _PREFIX_LENGTHS = (5, 7)
 _SUFFIX_LENGTH = 5
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_POWERS_PER_ROW = 1024
 _SLOT_BITS = 20
 _CONFIDENCE = 2.0
 
@@ -28,8 +28,8 @@ class Words:
         self.owners = np.repeat(np.arange(len(gaps)), self.counts)
 
         # Running sums of a polynomial hash give the hash of any span by one subtraction.
-        powers, inverses = _powers(1 << len(line).bit_length())
-        sums = np.cumsum(line * powers[: len(line)])
+        sums = np.cumsum(line * _powers(_BASE, len(line)))
+        inverses = _powers(_INVERSE_BASE, len(line))
         spans = [
             (starts, ends),
             (np.maximum(starts, ends - _SUFFIX_LENGTH), ends),
@@ -89,7 +89,8 @@ def _slots(cues: np.ndarray) -> np.ndarray:
     return (cues >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
-@lru_cache(maxsize=2)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    bases = (_BASE, pow(_BASE, -1, 1 << 64))
-    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a base modulo 2**64. As an outer product they are too cheap to cache."""
+    row = np.cumprod(np.full(_POWERS_PER_ROW, base, np.uint64))
+    factors = row[-1] ** np.arange(count // _POWERS_PER_ROW + 1, dtype=np.uint64)
+    return np.outer(factors, row).ravel()[:count]

@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.llm import hyperminhash
-from askfolio.llm.batches import batch_portions, prepare_workers, ragged_range
+from askfolio.llm.batches import (
+    PORTION_BYTES,
+    batch_portions,
+    prepare_workers,
+    ragged_range,
+    release_memory,
+)
 from askfolio.llm.components import connected_components, merge_components, with_component
 from askfolio.llm.corpus import (
     elect_survivors,
@@ -270,6 +276,8 @@ def _links(tiles: DataFrame, candidates: DataFrame, settings: NearDedupSettings)
     def link(tile: pa.Table) -> pa.Table:
         before = tile["component"].to_numpy()
         after = merge_similar(tile["text"].combine_chunks(), before, settings)
+        if tile.nbytes > PORTION_BYTES:
+            release_memory()
         moved, places = np.unique(before[before != after], return_index=True)
         return pa.table({"node": moved, "neighbour": after[before != after][places]})
 
