@@ -1,10 +1,12 @@
 """Working through Arrow batches in portions of bounded size, and counting over all of them."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,24 @@ def batch_portions(
     release_memory()
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows that are sorted by a non-null key, in tables that never part the rows of one key."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*held, batch])
+        if last_group := pc.index(rows[key], rows[key][-1]).as_py():
+            yield rows[:last_group]
+        held = rows[last_group:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+    release_memory()
+
+
+def locate_file(uri: str) -> tuple[FileSystem, str]:
+    """How a task reaches a file. Hadoop's ``s3a`` scheme is Arrow's ``s3``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def ragged_range(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ranges of ``counts[i]`` numbers from ``starts[i]``, one after another."""
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)

@@ -17,6 +17,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough partitions to use all cores, for work that costs far more than its rows weigh."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     salts = F.lit(shuffle_partitions(rows.sparkSession))
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
