@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from askfolio.llm import bpe, exact_dedup, near_dedup, packing, pii, token_files, toxicity
 from askfolio.llm.corpus import read_table
 from askfolio.llm.examples import fold
+from askfolio.llm.html_extraction import extract_main_text
 from askfolio.llm.quality_classifier import score_quality, train_quality_model
 from askfolio.llm.quality_rules import BASE_RULES, apply_quality_rules
 from askfolio.llm.tokenizing import Vocabulary
@@ -147,3 +148,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own URL or by one of its aliases."""
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without the template of its host and the furniture around it."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
