@@ -1,8 +1,10 @@
 """Words and their beginnings and ends as *cues* for a label, in a line of restored text."""
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 
-from askfolio.llm.deobfuscation import is_alphanumeric, text_starts
+from askfolio.llm.deobfuscation import GAP, in_sections, is_alphanumeric, text_starts
 from askfolio.llm.shingles import scramble
 
 N_FEATURES = 5
@@ -11,8 +13,8 @@ _PREFIX_LENGTHS = (5, 7)
 _SUFFIX_LENGTH = 5
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
-_POWERS_PER_ROW = 1024
-_SLOT_BITS = 20
+_ROW_BITS = 10
+_FILTER_BITS = 20
 _CONFIDENCE = 2.0
 
 
@@ -20,7 +22,7 @@ class Words:
     """The words of a line: the text that each belongs to, and a column of hashed cues each."""
 
     def __init__(self, line: np.ndarray):
-        in_word = is_alphanumeric(line)
+        in_word = np.concatenate([is_alphanumeric(section) for section in in_sections(line)])
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
         gaps = text_starts(line)
@@ -28,15 +30,16 @@ class Words:
         self.owners = np.repeat(np.arange(len(gaps)), self.counts)
 
         # Running sums of a polynomial hash give the hash of any span by one subtraction.
-        sums = np.cumsum(line * _powers(_BASE, len(line)))
-        inverses = _powers(_INVERSE_BASE, len(line))
-        spans = [
-            (starts, ends),
-            (np.maximum(starts, ends - _SUFFIX_LENGTH), ends),
-            *((starts, np.minimum(ends, starts + length)) for length in _PREFIX_LENGTHS),
+        tails = np.maximum(starts, ends - _SUFFIX_LENGTH)
+        heads = [np.minimum(ends, starts + length) for length in _PREFIX_LENGTHS]
+        to_start, to_tail, to_end, *to_heads = _sums_before(line, [starts, tails, ends, *heads])
+        from_start = _powers_at(_INVERSE_BASE, starts)
+        hashes = [
+            (to_end - to_start) * from_start,
+            (to_end - to_tail) * _powers_at(_INVERSE_BASE, tails),
+            *((to_head - to_start) * from_start for to_head in to_heads),
         ]
-        hashes = [(sums[end - 1] - sums[start - 1]) * inverses[start] for start, end in spans]
-        self.cues = scramble(np.stack(hashes) + np.arange(len(spans), dtype=np.uint64)[:, None])
+        self.cues = scramble(np.stack(hashes) + np.arange(len(hashes), dtype=np.uint64)[:, None])
 
     def first_uses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, cue and a hash of the neighbouring words, for each cue's first use in a text."""
@@ -50,15 +53,22 @@ class Words:
 
 
 class CueTable:
-    """Cue strengths in a table of fixed size. Of cues that share a slot, the strongest stays."""
+    """The strengths of all learnt cues. A small filter spares most other cues the search."""
 
     def __init__(self, cues: np.ndarray, hits: np.ndarray, misses: np.ndarray, prior: float):
         strengths = cue_strengths(np.maximum(hits, 0), np.maximum(misses, 0), prior)
-        order = np.lexsort((cues, strengths))
-        self._cues = np.zeros(1 << _SLOT_BITS, np.uint32)
-        self._strengths = np.zeros(1 << _SLOT_BITS, np.float32)
-        self._cues[_slots(cues[order])] = cues[order].astype(np.uint32)
-        self._strengths[_slots(cues[order])] = strengths[order]
+        order = np.argsort(cues)
+        self._cues, self._strengths = cues[order], strengths[order].astype(np.float32)
+        self._filter = np.zeros(1 << _FILTER_BITS, bool)
+        self._filter[_leading_bits(cues[strengths > 0])] = True
+
+    def strengths(self, cues: np.ndarray) -> np.ndarray:
+        """The strength of each cue, which is 0 for an unknown one."""
+        found, may_be_known = np.zeros(cues.shape, np.float32), self._filter[_leading_bits(cues)]
+        wanted = cues[may_be_known]
+        places = np.searchsorted(self._cues[:-1], wanted)
+        found[may_be_known] = self._strengths[places] * (self._cues[places] == wanted)
+        return found
 
     def features(self, line: np.ndarray) -> np.ndarray:
         """For each text: 1, its two greatest different word strengths, and its log length.
@@ -66,15 +76,15 @@ class CueTable:
         The greatest strength also comes squared, so that one sure word can outweigh all the rest.
         """
         words = Words(line)
-        slots = _slots(words.cues)
-        is_known = self._cues.take(slots) == words.cues.astype(np.uint32)
-        strengths = (self._strengths.take(slots) * is_known).max(axis=0)
-        owners, strengths = words.owners[strengths > 0], strengths[strengths > 0]
-        first, second = np.zeros((2, len(words.counts)), np.float32)
-        np.maximum.at(first, owners, strengths)
-        np.maximum.at(second, owners, strengths * (strengths < first[owners]))
-        columns = [np.ones(len(first)), first, first**2, second, np.log1p(words.counts)]
-        return np.stack(columns, axis=1)
+        return _features(words.owners, self.strengths(words.cues).max(axis=0), words.counts)
+
+    def features_of_one(self, pieces: Iterable[np.ndarray]) -> np.ndarray:
+        """The same for the line of a single text, of which only a piece is held at a time."""
+        strongest, count = np.zeros(0, np.float32), 0
+        for words in map(Words, _whole_words(pieces)):
+            strongest = np.union1d(strongest, self.strengths(words.cues).max(axis=0))[-2:]
+            count += words.cues.shape[1]
+        return _features(np.zeros(len(strongest), int), strongest, np.array([count]))
 
 
 def cue_strengths(hits: np.ndarray, misses: np.ndarray, prior: float) -> np.ndarray:
@@ -85,12 +95,48 @@ def cue_strengths(hits: np.ndarray, misses: np.ndarray, prior: float) -> np.ndar
     return np.log(share / (1 - share)) - np.log(prior / (1 - prior))
 
 
-def _slots(cues: np.ndarray) -> np.ndarray:
-    return (cues >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+def _features(owners: np.ndarray, strengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    owners, strengths = owners[strengths > 0], strengths[strengths > 0]
+    first, second = np.zeros((2, len(counts)), np.float32)
+    np.maximum.at(first, owners, strengths)
+    np.maximum.at(second, owners, strengths * (strengths < first[owners]))
+    return np.stack([np.ones(len(first)), first, first**2, second, np.log1p(counts)], axis=1)
+
+
+def _whole_words(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The pieces of one text's line as lines of their own, cut only between words."""
+    gap, held = np.zeros(GAP, np.uint32), []
+    for piece in pieces:
+        if len(breaks := np.flatnonzero(~is_alphanumeric(piece))):
+            yield np.concatenate([gap, *held, np.maximum(piece[: breaks[-1]], ord(" ")), gap])
+            held, piece = [], piece[breaks[-1] + 1 :]
+        held.append(piece)
+
+
+def _leading_bits(cues: np.ndarray) -> np.ndarray:
+    return (cues >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+
+
+def _sums_before(line: np.ndarray, wanted: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The polynomial hash of all that precedes each place, for some arrays of rising places."""
+    found, carried, start = [[] for _ in wanted], np.zeros(1, np.uint64), 0
+    for section in in_sections(line):
+        row, factors = _power_tables(_BASE, len(section))
+        powers = np.outer(factors * np.uint64(pow(_BASE, start, 1 << 64)), row).ravel()
+        sums = np.cumsum(section * powers[: len(section)])
+        for parts, places in zip(found, wanted):
+            first, last = np.searchsorted(places, [start, start + len(section)], side="right")
+            parts.append(sums[places[first:last] - start - 1] + carried)
+        carried, start = carried + sums[-1:], start + len(section)
+    return [np.concatenate(parts) for parts in found]
+
+
+def _powers_at(base: int, places: np.ndarray) -> np.ndarray:
+    row, factors = _power_tables(base, places.max(initial=0))
+    return factors[places >> _ROW_BITS] * row[places & (1 << _ROW_BITS) - 1]
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    """The first powers of a base modulo 2**64. As an outer product they are too cheap to cache."""
-    row = np.cumprod(np.full(_POWERS_PER_ROW, base, np.uint64))
-    factors = row[-1] ** np.arange(count // _POWERS_PER_ROW + 1, dtype=np.uint64)
-    return np.outer(factors, row).ravel()[:count]
+def _power_tables(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables whose outer product has the first powers of a base modulo 2**64."""
+    row = np.cumprod(np.full(1 << _ROW_BITS, base, np.uint64))
+    return row, row[-1] ** np.arange((count >> _ROW_BITS) + 1, dtype=np.uint64)

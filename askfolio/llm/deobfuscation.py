@@ -6,12 +6,15 @@ cost, which is that of its edits plus that of its text under a character 4-gram
 
 Texts are handled as one *line* of code points, with a gap of NUL characters around each. After
 three characters without a choice all paths have met again, so the lattice falls into many short
-stretches, which are decoded side by side.
+stretches, which are decoded side by side. A long stretch is decoded on its own, and carries its
+surviving paths from one section of a long line to the next. So no cut ever changes the result.
 """
 
+import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from itertools import chain
 
 import numpy as np
 
@@ -61,15 +64,38 @@ NO_ARC = -1
 KEEP, DROP = 0, 3
 
 _LONGEST_SPACING = 3
-# Longer stretches are decoded in parts, each in the context of the characters written before it.
-_MAX_STEPS = 96
-_SECTION = 1 << 21
+_NOTHING = 0xFFFFFFFF
+# Stretches that are decoded side by side all take as many steps as the longest of them.
+_SHORT_STRETCH = 96
+SECTION = 1 << 20
+# A character's arcs depend on fewer than this many characters to either side.
+_MARGIN = 24
+# Normalising and lower-casing never look across these places.
+_SAFE_CUT = re.compile(r"\s|(?<=[0-9A-Za-z\u4e00-\u9fff])[0-9A-Za-z\u4e00-\u9fff]")
 
 
 def to_line(texts: Sequence[str | None]) -> np.ndarray:
     """The code points of texts in lower-case compatibility form, with a gap around each."""
-    folded = (unicodedata.normalize("NFKC", t or "").lower().replace("\0", " ") for t in texts)
-    return np.frombuffer(("\0" * GAP).join(["", *folded, ""]).encode("utf-32-le"), "<u4")
+    return _code_points(("\0" * GAP).join(["", *(_folded(text or "") for text in texts), ""]))
+
+
+def to_sections(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+    """The line of some texts. That of a single long one is made in sections of bounded length."""
+    if len(texts) != 1 or len(text := texts[0] or "") <= SECTION:
+        yield to_line(texts)
+        return
+    start = 0
+    yield np.zeros(GAP, np.uint32)
+    while start < len(text):
+        cut = _SAFE_CUT.search(text, start + SECTION // 2)
+        end = cut.start() if cut else len(text)
+        yield from in_sections(_code_points(_folded(text[start:end])))
+        start = end
+    yield np.zeros(GAP, np.uint32)
+
+
+def in_sections(line: np.ndarray) -> list[np.ndarray]:
+    return np.split(line, range(SECTION, len(line), SECTION))
 
 
 def from_line(line: np.ndarray) -> list[str]:
@@ -86,15 +112,52 @@ def is_alphanumeric(line: np.ndarray) -> np.ndarray:
     return (symbols != _SPACE) & (symbols != _MARK)
 
 
-def character_grams(line: np.ndarray) -> np.ndarray:
-    """The number, below ``N_GRAMS``, of each run of four symbols after the first gap."""
-    symbols = _symbols(line[GAP - ORDER + 1 :]).astype(np.int32)
-    grams = symbols[: 1 - ORDER]
+def character_grams(sections: Iterable[np.ndarray]) -> np.ndarray:
+    """The number, below ``N_GRAMS``, of each run of four symbols after a line's first gap."""
+    symbols = np.concatenate([_symbols(section) for section in sections])[GAP - ORDER + 1 :]
+    grams = symbols[: 1 - ORDER].astype(np.int32)
     for place in range(1, ORDER):
-        grams = grams << SYMBOL_BITS | symbols[place : len(grams) + place]
+        grams <<= SYMBOL_BITS
+        grams |= symbols[place : len(grams) + place]
     return grams
 
 
+class Lattice:
+    """The readings of each character of a line that begins and ends outside of any word."""
+
+    def __init__(self, line: np.ndarray):
+        self._line, self._symbols = line, _symbols(line)
+        resembled = _lookalike_table()[:, 0].take(line, mode="clip")
+        is_lookalike = resembled > 0
+        plain = np.where(is_lookalike, resembled, line)
+        self._drop_costs = _drop_costs(plain, self._symbols, is_lookalike)
+        self._choices = np.flatnonzero(is_lookalike | (self._drop_costs != NO_ARC))
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends that cover the places with a choice and the characters that decide it."""
+        if not len(choices := self._choices):
+            return choices, choices
+        apart = np.flatnonzero(np.diff(choices) >= ORDER)
+        return choices[np.append(0, apart + 1)], choices[np.append(apart, -1)] + ORDER
+
+    def arcs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code point and the edit cost of each arc, with a row for each place."""
+        readings = np.zeros((len(places), 4), np.uint32)
+        readings[:, KEEP] = self._line[places]
+        readings[:, 1:DROP] = _lookalike_table().take(self._line[places], axis=0, mode="clip")
+        edit_costs = np.where(readings > 0, np.int16(_LOOKALIKE_COST), np.int16(NO_ARC))
+        edit_costs[:, DROP] = self._drop_costs[places]
+        edit_costs[:, KEEP] = _SPACED_BREAK_COST * (self._drop_costs[places] == _SPACED_COST)
+        return readings, edit_costs
+
+    def contexts(self, starts: np.ndarray) -> np.ndarray:
+        """The state, which is the three settled symbols, before each stretch."""
+        states = np.zeros_like(starts)
+        for back in range(ORDER - 1, 0, -1):
+            states = states << SYMBOL_BITS | self._symbols[starts - back]
+        return states
+
+
 class CharacterModel:
     """A character 4-gram model with Witten-Bell smoothing, from counts of all its grams."""
 
@@ -107,39 +170,46 @@ class CharacterModel:
             probabilities = (seen + kinds * probabilities) / (total + kinds)
         self.costs = np.rint(-np.log(probabilities) * _COST_UNIT).astype(np.int16).ravel()
 
-    def restore(self, line: np.ndarray) -> np.ndarray:
-        """The line as it was most likely meant. Sections bound the memory for very long texts."""
-        restored, start = [], 0
-        while start < len(line):
-            section = line[start : start + _SECTION]
-            if len(section) == _SECTION and len(breaks := np.flatnonzero(section <= ord("\n"))):
-                section = section[: breaks[-1] + 1]
-            restored.append(self._restore_section(np.pad(section, ORDER))[ORDER:-ORDER])
-            start += len(section)
-        return np.concatenate(restored)
-
-    def _restore_section(self, line: np.ndarray) -> np.ndarray:
-        symbols = _symbols(line)
-        resembled = _lookalike_table()[:, 0].take(line, mode="clip")
-        is_lookalike = resembled > 0
-        drop_costs = _drop_costs(np.where(is_lookalike, resembled, line), symbols, is_lookalike)
-        starts, lengths = _stretches(np.flatnonzero(is_lookalike | (drop_costs != NO_ARC)))
-        places = ragged_range(starts, lengths)
-
-        readings = np.zeros((len(places), 4), line.dtype)
-        readings[:, KEEP] = line[places]
-        readings[:, 1:DROP] = _lookalike_table().take(line[places], axis=0, mode="clip")
-        edit_costs = np.where(readings > 0, np.int16(_LOOKALIKE_COST), np.int16(NO_ARC))
-        edit_costs[:, DROP] = drop_costs[places]
-        edit_costs[:, KEEP] = _SPACED_BREAK_COST * (drop_costs[places] == _SPACED_COST)
-
-        contexts = np.zeros(len(starts), np.int64)
-        for back in range(ORDER - 1, 0, -1):
-            contexts = contexts << SYMBOL_BITS | symbols[starts - back]
-        arcs = self.best_arcs(_symbols(readings), edit_costs, lengths, contexts)
-        restored = line.copy()
-        restored[places] = readings[np.arange(len(places)), arcs]
-        return np.delete(restored, places[arcs == DROP])
+    def restore_texts(self, texts: Sequence[str | None]) -> list[str]:
+        """Texts as they were most likely meant, in lower case."""
+        return from_line(np.concatenate(list(self.restore(to_sections(texts)))))
+
+    def restore(self, sections: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """A line as it was most likely meant, in pieces, however it is cut into sections."""
+        held = margin = np.zeros(_MARGIN, np.uint32)
+        for section in chain(sections, [margin]):
+            line = np.concatenate([held, section])
+            held, done, stop = line[-2 * _MARGIN :].copy(), _MARGIN, len(line) - _MARGIN
+            if stop <= done:
+                continue
+            line[[0, -1]] = 0
+            lattice = Lattice(line)
+            starts, ends = lattice.stretches()
+            is_short = (starts >= done) & (ends <= stop) & (ends - starts <= _SHORT_STRETCH)
+            is_long = (starts < stop) & (ends > done) & ~is_short
+
+            restored = line.copy()
+            places, readings = self._best_readings(lattice, starts[is_short], ends[is_short])
+            restored[places] = readings
+            for start, end in zip(starts[is_long], ends[is_long]):
+                if start >= done:
+                    yield _without_dropped(restored[done:start])
+                    paths = _Paths(self.costs, int(lattice.contexts(start)))
+                paths.advance(*lattice.arcs(np.arange(max(start, done), min(end, stop))))
+                if end <= stop:
+                    yield from paths.cheapest()
+                done = min(end, stop)
+            yield _without_dropped(restored[done:stop])
+
+    def _best_readings(
+        self, lattice: Lattice, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places in some whole stretches, and what each is read as."""
+        places, contexts = ragged_range(starts, ends - starts), lattice.contexts(starts)
+        readings, edit_costs = lattice.arcs(places)
+        arcs = self.best_arcs(_symbols(readings), edit_costs, ends - starts, contexts)
+        readings[:, DROP] = _NOTHING
+        return places, readings[np.arange(len(places)), arcs]
 
     def best_arcs(
         self, symbols: np.ndarray, edit_costs: np.ndarray, lengths: np.ndarray, contexts: np.ndarray
@@ -177,6 +247,61 @@ class CharacterModel:
         return chosen
 
 
+class _Paths:
+    """The cheapest path into each state of one stretch. Ties go as in ``best_arcs``.
+
+    A path's text is a chain of short pieces, so the paths share all that they have in common.
+    """
+
+    def __init__(self, gram_costs: np.ndarray, state: int):
+        self._gram_costs = memoryview(gram_costs)
+        self._survivors: dict[int, tuple[int, str, tuple | None]] = {state: (0, "", None)}
+
+    def advance(self, readings: np.ndarray, edit_costs: np.ndarray) -> None:
+        for start in range(0, len(readings), _SHORT_STRETCH):
+            piece = slice(start, start + _SHORT_STRETCH)
+            columns = readings[piece], _symbols(readings[piece]), edit_costs[piece]
+            for row in zip(*(column.tolist() for column in columns)):
+                self._step([arc for arc in zip(range(4), *row) if arc[-1] != NO_ARC])
+            self._survivors = {
+                state: (cost, "", (earlier, text))
+                for state, (cost, text, earlier) in self._survivors.items()
+            }
+
+    def cheapest(self) -> Iterator[np.ndarray]:
+        pieces, (_, _, earlier) = [], min(self._survivors.values())
+        while earlier:
+            earlier, text = earlier
+            pieces.append(text)
+        pieces.reverse()
+        step = SECTION // _SHORT_STRETCH + 1
+        return (_code_points("".join(pieces[at : at + step])) for at in range(0, len(pieces), step))
+
+    def _step(self, arcs: list[tuple[int, int, int, int]]) -> None:
+        following = {}
+        for state, (cost, text, earlier) in sorted(self._survivors.items()):
+            for arc, code, symbol, edit_cost in arcs:
+                reached, total = state, cost + edit_cost
+                if arc != DROP:
+                    gram = state << SYMBOL_BITS | symbol
+                    reached, total = gram & (1 << _STATE_BITS) - 1, total + self._gram_costs[gram]
+                if reached not in following or total < following[reached][0]:
+                    following[reached] = total, text if arc == DROP else text + chr(code), earlier
+        self._survivors = following
+
+
+def _folded(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).lower().replace("\0", " ")
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _without_dropped(readings: np.ndarray) -> np.ndarray:
+    return readings[readings != _NOTHING]
+
+
 def _drop_costs(line: np.ndarray, symbols: np.ndarray, is_lookalike: np.ndarray) -> np.ndarray:
     """What it costs to read each character as nothing, where that is possible.
 
@@ -205,17 +330,6 @@ def _drop_costs(line: np.ndarray, symbols: np.ndarray, is_lookalike: np.ndarray)
     return costs
 
 
-def _stretches(choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths that cover the places with a choice and the characters that decide it."""
-    if not len(choices):
-        return choices, choices
-    apart = np.flatnonzero(np.diff(choices) >= ORDER)
-    starts, ends = choices[np.append(0, apart + 1)], choices[np.append(apart, -1)] + ORDER
-    n_parts = -((starts - ends) // _MAX_STEPS)
-    part_starts = np.repeat(starts, n_parts) + _MAX_STEPS * ragged_range(0 * starts, n_parts)
-    return part_starts, np.minimum(np.repeat(ends, n_parts) - part_starts, _MAX_STEPS)
-
-
 def _symbols(line: np.ndarray) -> np.ndarray:
     return _symbol_table().take(line, mode="clip")
 

@@ -19,7 +19,7 @@ from askfolio.llm import deobfuscation
 from askfolio.llm.batches import batch_portions, count_items, portions
 from askfolio.llm.corpus import spread_files
 from askfolio.llm.cues import N_FEATURES, CueTable, Words
-from askfolio.llm.deobfuscation import CharacterModel, from_line, to_line
+from askfolio.llm.deobfuscation import CharacterModel, to_line, to_sections
 from askfolio.llm.examples import labelled_sample, sigmoid
 from askfolio.workspace import materialize
 
@@ -32,7 +32,7 @@ _NEWTON_STEPS = 40
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Broadcasts of the character model (2 MB) and the cue table (8 MB), and the regression."""
+    """Broadcasts of the character model (2 MB) and of the sample's cues, and the regression."""
 
     characters: Broadcast
     cues: Broadcast
@@ -43,15 +43,20 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            features = [np.zeros((0, N_FEATURES))]
-            for part in portions(texts):
-                line = self.characters.value.restore(to_line(part.to_pylist()))
-                features.append(self.cues.value.features(line))
+            parts = (self.features(part.to_pylist()) for part in portions(texts))
+            features = [np.zeros((0, N_FEATURES)), *parts]
             return pa.array(sigmoid((np.concatenate(features) * self.weights).sum(axis=1)))
 
         # Marked so that the planner never copies the call into a filter.
         return score.asNondeterministic()(text)
 
+    def features(self, texts: list[str | None]) -> np.ndarray:
+        """The inputs of the regression, for some short texts or for one of any length."""
+        restored = self.characters.value.restore(to_sections(texts))
+        if len(texts) == 1:
+            return self.cues.value.features_of_one(restored)
+        return self.cues.value.features(np.concatenate(list(restored)))
+
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = DEFAULT_MAX_EXAMPLES
@@ -95,8 +100,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
     """Add or replace a column with the probability, from 0 to 1, that each text is toxic.
 
     The score depends on the whole text and nothing else, so equal texts and repeated rows score
-    alike, and other columns may hold anything. A null text scores as an empty one. An empty table
-    gives an empty result.
+    alike, and other columns may hold anything. A null text scores as an empty one. A very long text
+    is restored and scored a million characters at a time, with the same result as in one piece. An
+    empty table gives an empty result.
     """
     return spread_files(docs).withColumn(output, model.score("text"))
 
@@ -112,7 +118,7 @@ def train_character_model(docs: DataFrame) -> Broadcast:
     """Count the character grams of all texts, and broadcast their :class:`CharacterModel`."""
 
     def grams(portion: pa.RecordBatch) -> np.ndarray:
-        return deobfuscation.character_grams(to_line(portion["text"].to_pylist()))
+        return deobfuscation.character_grams(to_sections(portion["text"].to_pylist()))
 
     counts = count_items(spread_files(docs.select("text")), "text", grams, deobfuscation.N_GRAMS)
     return docs.sparkSession.sparkContext.broadcast(CharacterModel(counts))
@@ -123,8 +129,8 @@ def restored_text(text: Column | str, characters: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def restore(texts: pa.Array) -> pa.Array:
-        lines = (characters.value.restore(to_line(part.to_pylist())) for part in portions(texts))
-        return pa.array([text for line in lines for text in from_line(line)], pa.string())
+        parts = (characters.value.restore_texts(part.to_pylist()) for part in portions(texts))
+        return pa.array([text for part in parts for text in part], pa.string())
 
     return restore(text)
 

@@ -1,5 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
+import random
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from askfolio.llm import deobfuscation, queries
 from askfolio.llm.corpus import read_table
-from askfolio.llm.deobfuscation import DROP, N_GRAMS, NO_ARC, CharacterModel, from_line, to_line
+from askfolio.llm.cues import CueTable
+from askfolio.llm.deobfuscation import DROP, N_GRAMS, NO_ARC, CharacterModel, Lattice, to_line
 from askfolio.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.compare import assert_same_frames, assert_same_rows, rows_of
 from tests.llm.documents import numbered, prose
@@ -34,7 +37,7 @@ def model(spark, sample_dir):
 
 
 def restored(model, *texts):
-    return from_line(model.characters.value.restore(to_line(texts)))
+    return model.characters.value.restore_texts(texts)
 
 
 def scores(spark, model, texts):
@@ -75,10 +78,64 @@ def test_plain_text_and_numbers_stay(model):
 
 
 def test_texts_longer_than_a_section_are_restored_whole(model, monkeypatch):
-    monkeypatch.setattr(deobfuscation, "_SECTION", 1000)
+    monkeypatch.setattr(deobfuscation, "SECTION", 1000)
     assert restored(model, "the 1d10t\n" * 500) == ["the idiot\n" * 500]
 
 
+def plain_viterbi(model, text):
+    """The cheapest reading of a whole text, without stretches, sections or any other cut."""
+    line, costs = to_line([text]), model.characters.value.costs
+    readings, edit_costs = Lattice(line).arcs(np.arange(len(line)))
+    paths = {0: (0, "")}
+    for row in zip(*(a.tolist() for a in (readings, deobfuscation._symbols(readings), edit_costs))):
+        options = []
+        for state, (cost, read) in sorted(paths.items()):
+            for arc, (code, symbol, edit_cost) in enumerate(zip(*row)):
+                gram = state * 32 + symbol
+                kept = gram % 32**3, cost + edit_cost + int(costs[gram]), read + chr(code)
+                if edit_cost != NO_ARC:
+                    options.append((state, cost + edit_cost, read) if arc == DROP else kept)
+        options.sort(key=lambda option: option[1])
+        paths = {state: path for state, *path in reversed(options)}
+    return min(paths.values())[1].strip("\0")
+
+
+@pytest.mark.parametrize("section", [deobfuscation.SECTION, 101, 14])
+def test_long_disguised_passages_equal_an_uncut_viterbi(model, monkeypatch, section):
+    dice, plain = random.Random(0), prose(0, 300)
+    leet = plain.translate(str.maketrans("aeiost", "431057"))
+    noise = "".join(dice.choices(["i ", "d.", "1", "0", "oo", "t", "ΟΔΟΣ", "e\u0301", "\n"], k=900))
+    texts = [leet, " ".join(plain), ".".join(leet), noise, "x" * 3000 + " 1d10t"]
+    expected = model.features(texts)
+    monkeypatch.setattr(deobfuscation, "SECTION", section)
+    for text, features in zip(texts, expected):
+        assert restored(model, text) == [plain_viterbi(model, text)]
+        assert model.features([text])[0].tolist() == features.tolist()
+
+
+def test_an_insult_is_found_at_every_offset_in_a_disguised_passage(spark, model):
+    texts = [f"{('7h3 ' * 51)[:offset]} 1d10t and" for offset in range(201)]
+    assert all("idiot" in text for text in restored(model, *texts))
+    assert min(scores(spark, model, texts)) > 0.5
+
+
+@pytest.mark.parametrize("filler", ["the word and ", "abcdefghijklm"])
+def test_a_huge_text_is_scored_in_little_memory(model, filler):
+    text = filler * 1_000_000 + " 1d10t"
+    tracemalloc.start()
+    features = model.features([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert features[0, 1] == model.features(["idiot"])[0, 1] > 0
+    assert peak < 200 << 20
+
+
+def test_no_cue_is_dropped():
+    cues = np.arange(5000, dtype=np.uint64) * 2
+    table = CueTable(cues, np.full(5000, 9), np.zeros(5000), prior=0.1)
+    assert table.strengths(cues).all() and not table.strengths(cues + 1).any()
+
+
 def test_one_disguised_insult_counts_anywhere_in_a_long_clean_text(spark, model):
     clean = prose(0, 3000)
     texts = [clean, *(f"{clean}you {disguise}, and" for disguise in DISGUISES), f"1d10t {clean}"]
