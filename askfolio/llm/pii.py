@@ -7,9 +7,11 @@ pseudonymisation, not anonymisation.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +23,9 @@ from askfolio.llm.corpus import spread_files, with_fields
 from askfolio.llm.feistel import Permutation
 from askfolio.llm.pii_formats import FORMATS, Format
 
-# Every value of every format has one of these characters; other texts never leave the JVM.
-_TELLTALE = "[0-9@]"
+# Every value of every format has one of these; other texts never leave the JVM.
+_TELLTALE = "[0-9@]|:[a-fA-F]"
+_SEPARATOR = re.compile(r"\W")
 # A value does not start or end inside a word or number, but a time of day may follow a date.
 _BEFORE, _AFTER = r"(?<![A-Za-z0-9])", r"(?:(?![A-Za-z0-9])|(?=T[0-9]{2}:))"
 
@@ -30,6 +33,16 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "length": pa.int64(
 _RESULT = pa.struct({"text": pa.string(), "pii_spans": pa.list_(_SPAN)})
 
 
+class _Candidate(NamedTuple):
+    start: int
+    value: str
+    form: Format
+
+    @property
+    def end(self) -> int:
+        return self.start + len(self.value)
+
+
 @dataclass(frozen=True)
 class Pseudonymizer:
     """Rewrites the valid values of some formats in a text; ``steps=-1`` undoes ``steps=1``."""
@@ -45,22 +58,24 @@ class Pseudonymizer:
     def rewrite(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
         """The new text, and the kind, start and length of each replacement in it."""
         parts, spans, done, growth = [], [], 0, 0
-        for kind, start, end, value in self._replacements(text):
-            parts += text[done:start], value
-            spans.append((kind, start + growth, len(value)))
-            done, growth = end, growth + len(value) - (end - start)
+        for found in _best_cover(list(self._candidates(text))):
+            if (value := found.form.rewrite(found.value, self._permute)) != found.value:
+                parts += text[done : found.start], value
+                spans.append((found.form.kind, found.start + growth, len(value)))
+                done, growth = found.end, growth + len(value) - len(found.value)
         return "".join([*parts, text[done:]]), spans
 
-    def _replacements(self, text: str) -> Iterator[tuple[str, int, int, str]]:
+    def _candidates(self, text: str) -> Iterator[_Candidate]:
+        """All valid values by their start, overlapping or not, with every end they could have."""
         position = 0
         while found := self._any_format.search(text, position):
             position = found.start() + 1
             for form, pattern in self._patterns:
-                match = pattern.match(text, found.start())
-                if match and (value := form.rewrite(match[0], self._permute)):
-                    yield form.kind, match.start(), match.end(), value
-                    position = match.end()
-                    break
+                if match := pattern.match(text, found.start()):
+                    heads = (match[0][: cut.start()] for cut in _SEPARATOR.finditer(match[0]))
+                    for value in (match[0], *filter(pattern.fullmatch, heads)):
+                        if form.rewrite(value, lambda number, size, tweak: number):
+                            yield _Candidate(found.start(), value, form)
 
     def _permute(self, number: int, size: int, tweak: str) -> int:
         return Permutation(self.key, tweak, size).shift(number, self.steps)
@@ -77,10 +92,10 @@ class Pseudonymizer:
 def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pii_spans`` of kind, start and length.
 
-    Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates and e-mail
-    addresses become other valid values with the same layout; no value stays as it was. Text that
-    fails validation, such as a wrong check digit, is left alone. Spans count code points from 0 in
-    the new text.
+    Card numbers, IBANs, social security numbers, phone numbers, IP addresses, dates and e-mail
+    addresses in any script become other valid values with the same layout; no value stays as it
+    was. Month names are known in English, German, French and Spanish. Text that fails validation,
+    such as a wrong check digit, is left alone. Spans count code points from 0 in the new text.
 
     Each whole text is handled on its own, so repeated rows stay equal. Null and empty texts stay
     so and have no spans. Other columns pass unchanged, except that one named ``pii_spans`` is
@@ -120,5 +135,26 @@ def _rewritten(pseudonymizer: Pseudonymizer) -> Column:
     )
 
 
+def _best_cover(candidates: Sequence[_Candidate]) -> Iterator[_Candidate]:
+    """The values that hide the most characters without overlapping.
+
+    Ties go to validated formats, then to fewer values, and then to earlier ones. So a phone number,
+    whose length is open, ends where the next value begins.
+    """
+    starts = [candidate.start for candidate in candidates]
+    following = [bisect_left(starts, candidate.end) for candidate in candidates]
+    best, is_taken = [(0, 0, 0)] * (len(starts) + 1), [False] * len(starts)
+    for place, candidate in reversed(list(enumerate(candidates))):
+        hidden = sum(map(str.isalnum, candidate.value))
+        gain = hidden, hidden * candidate.form.is_validated, -1
+        taken = tuple(map(sum, zip(gain, best[following[place]])))
+        best[place], is_taken[place] = max((taken, True), (best[place + 1], False))
+    place = 0
+    while place < len(starts):
+        if is_taken[place]:
+            yield candidates[place]
+        place = following[place] if is_taken[place] else place + 1
+
+
 def _whole_value(pattern: str) -> re.Pattern:
     return re.compile(f"{_BEFORE}(?:{pattern}){_AFTER}")

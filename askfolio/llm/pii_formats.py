@@ -4,35 +4,57 @@ A format's function gets the matched text and a ``permute(number, size, tweak)``
 another valid value with the same layout, or None if the text is not a valid value.
 """
 
+import ipaddress
 import math
 import re
 import string
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache, partial
 
 Permute = Callable[[int, int, str], int]
 
 FIRST_DAY = date(1900, 1, 1)
 LAST_DAY = date(2099, 12, 31)
 
-# The English names of the months.
-MONTHS = (
-    "January February March April May June July August September October November December".split()
+# The names of the months in English, German, French and Spanish.
+MONTHS = {
+    "en": "January February March April May June July August September October November December",
+    "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "es": """enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre
+        diciembre""",
+}
+# How each of those languages writes a date with the month's name.
+_NAMED_DATES = (
+    ("en", "{month} {day},? {year}"),
+    ("en", "{day} {month} {year}"),
+    ("de", r"{day}\.? {month} {year}"),
+    ("fr", "(?:1er|{day}) {month} {year}"),
+    ("es", "{day} de {month} de {year}"),
 )
 
-_MONTH = "|".join(MONTHS)
+_DATE_FIELD = r"1er|[0-9]+|[^\W0-9]{3,}"
+_LAST_LETTER = 0x323AF
+_MARKS = "".join(c for c in map(chr, range(0x3100)) if unicodedata.category(c).startswith("M"))
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 
 
 @dataclass(frozen=True)
 class Format:
-    """One kind of personal data, whose values all hold a digit or ``@``."""
+    """One kind of personal data, whose values all hold a digit, an ``@`` or an inner colon.
+
+    Where values overlap, those of a format that ``is_validated`` are believed first.
+    """
 
     kind: str
     pattern: str
     rewrite: Callable[[str, Permute], str | None]
+    is_validated: bool = True
 
 
 def _permuted(values: Sequence, choices: Sequence[Sequence], permute: Permute, tweak: str) -> list:
@@ -49,13 +71,44 @@ def _permuted(values: Sequence, choices: Sequence[Sequence], permute: Permute, t
 
 
 def _permuted_characters(text: str, permute: Permute, tweak: str) -> str:
-    """Turn ASCII digits into digits and letters into letters, keeping case and all the rest."""
-    folded = [c.lower() if c.isascii() else c for c in text]
-    classes = (string.digits, string.ascii_lowercase)
-    choices = [next((kind for kind in classes if c in kind), c) for c in folded]
+    """Turn digits and letters into others of their own script, keeping case and all the rest."""
+    folded = [_lower(character) for character in text]
+    choices = [_alphabet(character) for character in folded]
     shape = "".join(options[0] for options in choices)
     permuted = _permuted(folded, choices, permute, f"{tweak}:{shape}")
-    return "".join(new.upper() if "A" <= old <= "Z" else new for old, new in zip(text, permuted))
+    return "".join(new if old == _lower(old) else new.upper() for old, new in zip(text, permuted))
+
+
+def _lower(character: str) -> str:
+    """The lower case of a character, if upper-casing that gives it back."""
+    return character.lower() if character.lower().upper() == character else character
+
+
+def _alphabet(character: str) -> str:
+    """The characters that may stand in place of one that is not upper case."""
+    if not character.isascii():
+        return _other_alphabets().get(character, character)
+    kinds = (string.digits, string.ascii_lowercase)
+    return next((kind for kind in kinds if character in kind), character)
+
+
+@cache
+def _other_alphabets() -> dict[str, str]:
+    """Letters, digits and marks by script, which is the first word of their names, and category.
+
+    Those newer than Unicode 3.2 are kept apart, so that no update changes the others' pseudonyms.
+    """
+    scripts, alphabets = defaultdict(list), defaultdict(list)
+    for character in map(chr, range(0x80, _LAST_LETTER + 1)):
+        if (character.isalnum() or character in _MARKS) and _lower(character) == character:
+            is_old = bool(unicodedata.ucd_3_2_0.name(character, ""))
+            capital = character.upper()
+            has_capital = capital != character == _lower(capital)
+            kind = unicodedata.category(character), has_capital, is_old, character > "\uffff"
+            scripts[unicodedata.name(character, "").partition(" ")[0], kind].append(character)
+    for (script, kind), members in scripts.items():
+        alphabets[script if len(members) > 1 else "", kind] += members
+    return {member: each for each in map("".join, alphabets.values()) for member in each}
 
 
 def _digits(text: str) -> str:
@@ -98,9 +151,11 @@ def _card(text: str, permute: Permute) -> str | None:
 def _iban(text: str, permute: Permute) -> str | None:
     compact = text.replace(" ", "")
     country, check, account = compact[:2], compact[2:4], compact[4:]
-    if len(account) < 11 or iban_check_digits(country, account) != check:
+    # In lower case, one hexadecimal digest in 97 would pass the check.
+    is_plausible = text.isupper() or (text.islower() and not re.fullmatch("[0-9a-f]{32}", text))
+    if len(account) < 11 or not is_plausible or iban_check_digits(country, account) != check:
         return None
-    account = _permuted_characters(account, permute, f"iban:{country}")
+    account = _permuted_characters(account, permute, f"iban:{country.upper()}")
     return _laid_out(text, country + iban_check_digits(country, account) + account, "[^ ]")
 
 
@@ -136,13 +191,28 @@ def _ipv4(text: str, permute: Permute) -> str | None:
     return ".".join(map(str, _permuted(values, choices, permute, tweak)))
 
 
-def _date(text: str, permute: Permute) -> str | None:
-    """A day has the same pseudonym in every notation, with one exception.
+def _ipv6(text: str, permute: Permute) -> str | None:
+    """The first group stays, and each other keeps its number of significant digits."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    first, rest, group = text[:4], text[4:], "[1-9a-fA-F][0-9a-fA-F]*"
+    groups = re.findall(group, rest)
+    choices = [range(16 ** (len(digits) - 1), 16 ** len(digits)) for digits in groups]
+    tweak = f"ipv6:{first.lower()}:{[len(digits) for digits in groups]}"
+    values = _permuted([int(digits, 16) for digits in groups], choices, permute, tweak)
+    style = "X" if text.isupper() else "x"
+    return first + _laid_out(rest, (format(value, style) for value in values), group)
+
+
+def _date(text: str, permute: Permute, months: Sequence[str] = ()) -> str | None:
+    """A day has the same pseudonym in every notation and language, with one exception.
 
     Slashes mean month first, unless the first number is above 12. Such a date is permuted among
     the days above 12, so that its pseudonym reads day first too.
     """
-    fields = re.findall(r"\w+", text)
+    fields = re.findall(_DATE_FIELD, text)
     is_named = not all(field.isdigit() for field in fields)
     late_days_only = "/" in text and len(fields[0]) == 2 and int(fields[0]) > 12
     if fields[0].isalpha() or ("/" in text and len(fields[0]) <= 2 and not late_days_only):
@@ -152,8 +222,8 @@ def _date(text: str, permute: Permute) -> str | None:
 
     old = dict(zip(order, fields))
     try:
-        month = MONTHS.index(old["m"]) + 1 if is_named else int(old["m"])
-        day = date(int(old["y"]), month, int(old["d"]))
+        month = months.index(old["m"]) + 1 if is_named else int(old["m"])
+        day = date(int(old["y"]), month, int(old["d"].removesuffix("er")))
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
@@ -165,28 +235,44 @@ def _date(text: str, permute: Permute) -> str | None:
         if day.day > 12 or not late_days_only:
             break
     width = 1 if is_named else min(len(old["m"]), len(old["d"]))
-    month_text = MONTHS[day.month - 1] if is_named else f"{day.month:0{width}d}"
+    month_text = months[day.month - 1] if is_named else f"{day.month:0{width}d}"
     new = {"y": str(day.year), "m": month_text, "d": f"{day.day:0{width}d}"}
-    return _laid_out(text, (new[field] for field in order), r"\w+")
+    return _laid_out(text, (new[field] for field in order), _DATE_FIELD)
+
 
+def _named_date(language: str, layout: str) -> Format:
+    months = MONTHS[language].split()
+    pattern = layout.format(day="[0-9]{1,2}", month=f"(?:{'|'.join(months)})", year="[0-9]{4}")
+    return Format("date", pattern, partial(_date, months=months))
+
+
+_MAILBOX = rf"\w[\w{_MARKS}.%+-]{{0,63}}+"
+_DOMAIN = rf"(?:[\w{_MARKS}-]{{1,63}}\.){{1,8}}(?:[A-Za-z]{{2,24}}|[^\W\d_]{{2,24}})"
+_IBAN_START, _IBAN_CHARACTER = "[A-Za-z]{2}[0-9]{2}", "[A-Za-z0-9]"
+_IBAN_GROUP = f"(?: {_IBAN_CHARACTER}{{4}})"
+_PHONE_DIGIT = "(?:[ .()-]{0,2}[0-9])"
 
 FORMATS = (
-    Format("email", r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", _iban),
-    Format("iban", r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,3}", _iban),
-    Format("iban", r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){3,7}", _iban),
+    Format("email", f"{_MAILBOX}@{_DOMAIN}", _email),
+    Format("iban", f"{_IBAN_START}{_IBAN_CHARACTER}{{11,30}}", _iban),
+    Format("iban", f"{_IBAN_START}{_IBAN_GROUP}{{2,7}}(?: {_IBAN_CHARACTER}{{1,3}})?", _iban),
     Format("card", r"[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}", _card),
     Format("card", r"3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
     Format("ipv4", r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", _ipv4),
+    Format("ipv6", r"[0-9a-fA-F]{4}(?:::?[0-9a-fA-F]{1,4}){1,7}", _ipv6),
     Format(
         "phone",
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1 ?[0-9]{10}",
         _north_american_phone,
     ),
-    Format("phone", r"\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}", _international_phone),
+    Format(
+        "phone",
+        rf"\+(?:1{_PHONE_DIGIT}{{7,10}}|[2-9]{_PHONE_DIGIT}{{7,14}})",
+        _international_phone,
+        is_validated=False,
+    ),
     Format("date", r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}", _date),
     Format("date", r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", _date),
-    Format("date", rf"(?:{_MONTH}) [0-9]{{1,2}},? [0-9]{{4}}", _date),
-    Format("date", rf"[0-9]{{1,2}} (?:{_MONTH}) [0-9]{{4}}", _date),
+    *(_named_date(language, layout) for language, layout in _NAMED_DATES),
 )

@@ -1,7 +1,10 @@
 """All personal data and keys here are made up, or are well-known test values."""
 
+import ipaddress
 import re
+import unicodedata
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -30,7 +33,13 @@ VALUES = {
     "02/29/2024": "date",
     "29/02/2024": "date",
     "February 29, 2024": "date",
+    "+49 30 123456": "phone",
+    "+33 1 23 45 67 89": "phone",
+    "ES91 2100 0418 4502 0005 1332": "iban",
+    "de89 3704 0044 0532 0130 00": "iban",
 }
+FOREIGN_ADDRESSES = "иван.Петров@почта.рф θοδωρής@example.gr 張偉@example.cn राम@example.in".split()
+OTHER_VALUES = ["17. Mai 1990", "1er août 1990", "17 de mayo de 1990", "2001:db8::8a2e:370:7334"]
 INVALID = "4111111111111112 DE88370400440532013000 666-05-1120 192.0.2.256 1.2.3.4.5 2023-02-29"
 
 
@@ -82,6 +91,35 @@ def test_neighbouring_values_are_all_found():
     assert [text[start : start + length] for _, start, length in spans] == [*map(rewritten, VALUES)]
 
 
+def test_two_values_with_one_blank_between_them_get_the_pseudonyms_that_each_gets_alone():
+    rewrite = Pseudonymizer(KEY).rewrite
+    alone = {value: rewritten(value) for value in [*VALUES, *FOREIGN_ADDRESSES, *OTHER_VALUES]}
+    assert all(value != pseudonym for value, pseudonym in alone.items())
+    for first, second in product(alone, repeat=2):
+        assert rewrite(f"{first} {second}")[0] == f"{alone[first]} {alone[second]}"
+
+
+@pytest.mark.parametrize("address", FOREIGN_ADDRESSES)
+def test_a_name_in_any_script_becomes_other_letters_of_that_script(address):
+    def scripts(text):
+        return [(unicodedata.name(c).split()[0], unicodedata.category(c)) for c in text]
+
+    pseudonym = rewritten(address)
+    assert pseudonym.split("@")[0] != address.split("@")[0]
+    assert scripts(pseudonym) == scripts(address)
+    assert rewritten(pseudonym, steps=-1) == address
+
+
+def test_days_accounts_and_hosts_are_linked_across_languages_and_spellings():
+    days = ["17. Mai 1990", "17 mai 1990", "17 de mayo de 1990", "17 May 1990"]
+    assert len({tuple(re.findall("[0-9]+", rewritten(day))) for day in days}) == 1
+    assert [rewritten(rewritten(day), steps=-1) for day in days] == days
+    assert rewritten("gb82west12345698765432").upper() == rewritten("GB82WEST12345698765432")
+    host = ipaddress.ip_address("2001:db8::8a2e:370:7334")
+    [hidden] = {ipaddress.ip_address(rewritten(form)) for form in (str(host), host.exploded)}
+    assert hidden != host
+
+
 def test_the_key_is_required_and_never_shown():
     assert "made-up" not in repr(Pseudonymizer(KEY))
     with pytest.raises(ValueError, match="key"):
@@ -112,3 +150,28 @@ def test_the_query_hides_every_address_and_can_be_undone(spark, sample_dir, conf
         assert not any(value in row["text"] for value in values)
         assert rewritten(row["text"], steps=-1) == original
     assert seen > 20 and not originals
+
+
+def plain_values(text):
+    """The valid addresses and numbers among a text's words, found without the library's help."""
+    for place, word in enumerate(words := text.split()):
+        value = word.strip(".,;:!?")
+        digits = [int(digit) for digit in reversed(value) if digit in "0123456789"]
+        luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        if re.fullmatch(r"[\w.]+@[\w.]+\.[a-z]+", value):
+            yield "email", value
+        elif value.isdigit() and len(value) == 16 and value[0] in "23456" and luhn_sum % 10 == 0:
+            yield "card", value
+        elif phone := re.match(r"\+1 \(\d{3}\) \d{3}-\d{4}", " ".join(words[place : place + 3])):
+            yield "phone", phone[0]
+        elif value.count(".") == 3 and value.replace(".", "").isdigit():
+            yield "ipv4", str(ipaddress.IPv4Address(value))
+
+
+def test_the_query_maps_what_a_plain_finder_finds_one_to_one_onto_valid_values(spark, sample_dir):
+    originals, mapping = {r["doc_id"]: r["text"] for r in table(sample_dir, "documents")}, set()
+    for row in rows_of(queries.pseudonymized_documents(spark, sample_dir)):
+        before, after = originals[row["doc_id"]], row["text"]
+        mapping.update(zip(plain_values(before), plain_values(after), strict=True))
+    assert all(old[0] == new[0] and old != new for old, new in mapping)
+    assert len(mapping) == len(dict(mapping)) == len({new for _, new in mapping}) > 20
