@@ -84,11 +84,18 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per ``sequence_id``: its padded binary ``ids``, and the ``lengths`` of its pieces."""
+    """One row per ``sequence_id``: its padded binary ``ids``, and the ``lengths`` of its pieces.
+
+    A sequence is padded to the capacity, unless its length is a power of two. Every piece counts,
+    whatever its ``doc_id`` and even if it repeats another. Other columns are ignored, and an empty
+    table gives an empty result.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(joined, capacity * TOKEN.itemsize, F.lit(id_bytes(pad_id)))
+    length = F.aggregate("pieces.length", F.lit(0), lambda total, n: total + n.cast("int"))
+    places = F.when(F.bit_count(length) == 1, length).otherwise(capacity)
+    padded = F.rpad(joined, places * TOKEN.itemsize, F.lit(id_bytes(pad_id)))
     lengths = F.col("pieces.length").alias("lengths")
     return sequences.select("sequence_id", padded.alias("ids"), lengths)
 

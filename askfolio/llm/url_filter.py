@@ -17,6 +17,7 @@ def filter_urls(
     redirects: DataFrame | None = None,
     *,
     allow_shields_aliases: bool = False,
+    guess_redirects: bool = True,
 ) -> DataFrame:
     """Judge each page by its own URL and by its aliases.
 
@@ -37,6 +38,8 @@ def filter_urls(
         redirects: Rows of ``url`` and ``location``, such as a crawler logs.
         allow_shields_aliases: Whether one explicitly allowed URL also stops blocks from reaching
             its aliases. Any page can make itself such an alias, so this is off by default.
+        guess_redirects: Whether :func:`urls.conventional_target` counts. Without it, a block
+            reaches only the URLs that a link or a logged redirect names.
     """
     mentions = _mentions(spread_files(pages.select("page_id", "url", "html")), redirects)
     located = mentions.select(
@@ -51,7 +54,8 @@ def filter_urls(
     )
     judged = materialize(with_best_rules(located, rules), "urls")
 
-    edges = judged.select("node", F.explode(F.array("source", "usual")).alias("neighbour"))
+    neighbours = F.array("source", "usual") if guess_redirects else F.array("source")
+    edges = judged.select("node", F.explode(neighbours).alias("neighbour"))
     grouped = with_component(judged, connected_components(edges), "row_no")
     own_verdict = F.col("fit.verdict")
     grouped = with_group_values(

@@ -99,8 +99,19 @@ def test_sequences_are_padded_and_do_not_depend_on_partitioning(spark, vocabular
     members = grouped(rows_of(pieces.orderBy("offset")), "sequence_id")
     for sequence in rows_of(assemble_sequences(pieces, 64, pad_id=258)):
         ids = unpacked(b"".join(piece["ids"] for piece in members.pop(sequence["sequence_id"])))
-        assert unpacked(sequence["ids"]) == ids + [258] * (64 - sum(sequence["lengths"]))
+        padding = 0 if len(ids).bit_count() == 1 else 64 - sum(sequence["lengths"])
+        assert unpacked(sequence["ids"]) == ids + [258] * padding
     assert not members
     configure({"spark.sql.shuffle.partitions": "3"})
     again = pack_documents(docs.repartition(5, "text"), vocabulary, 1, PackingSettings(capacity=64))
     assert_same_frames(again, pieces)
+
+
+def test_odd_pieces_are_assembled_and_a_power_of_two_is_not_padded(spark):
+    two = bytes([7, 0, 0, 0] * 2)
+    rows = [(None, 0, 0, 2, two)] * 2 + [(5, 1, offset, 2, two) for offset in (4, 0, 2)]
+    schema = "pieces long, sequence_id long, offset long, length long, ids binary"
+    pieces = spark.createDataFrame(rows, schema)
+    found = sorted(assemble_sequences(pieces, 8, 0).collect())
+    assert [unpacked(row.ids) for row in found] == [[7] * 4, [7] * 6 + [0] * 2]
+    assert assemble_sequences(pieces.limit(0), 8, 0).isEmpty()
