@@ -5,7 +5,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return those documents' own columns, whatever their names. Null
 texts count as empty but stay null, ids may be null or repeated, and an empty table passes through
-every stage as an empty table.
+every stage as an empty table. Very long texts are judged, compared and rewritten whole, and then
+cut into as many pieces as they need.
 """
 
 import argparse
@@ -65,7 +66,10 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    spark = build_session()
+    if not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, None):
+        parser.error(f"set {queries.PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms")
+    run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
