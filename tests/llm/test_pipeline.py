@@ -56,3 +56,10 @@ def test_the_whole_run_keeps_one_of_each_clean_text(spark, sample_dir):
     clean, toxic = ([texts[row["doc_id"]] in kept_texts for row in labelled[n]] for n in (0, 1))
     assert sum(clean) / len(clean) == pytest.approx(1, abs=0.04)
     assert sum(toxic) / len(toxic) < 0.4
+
+
+def test_the_command_refuses_to_run_without_a_key(spark, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "corpus", "packed"])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert "pseudonym.secret" in capsys.readouterr().err
