@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from askfolio.llm.key_filter import KeyFilter
 from askfolio.llm.skew import with_group_values
 from askfolio.partitioning import is_small, spread
 from askfolio.workspace import materialize
@@ -85,8 +86,8 @@ def elect_survivors(rows: DataFrame, group: str) -> DataFrame:
 def keep_survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict, one per row with ``row_key`` and ``kept``, lets them stay.
 
-    All columns pass unchanged. Rows that share both id and text are told apart in a second pass,
-    which is left out if there are none.
+    All columns pass unchanged, and rows that are surely untouched are not shuffled. Rows that share
+    both id and text are told apart in a further pass, which is left out if there are none.
     """
     key, turn = unused_name(), unused_name()
     touched = materialize(
@@ -95,16 +96,18 @@ def keep_survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where("NOT all_stay"),
         "dropped-documents",
     )
-    keyed = docs.withColumn(key, row_key())
-    untouched = keyed.join(touched.select(key), key, "left_anti")
+    keyed, suspects = docs.withColumn(key, row_key()), KeyFilter(touched, key)
+    doubtful = suspects.maybe_in(keyed)
+    cleared = doubtful.join(touched.select(key), key, "left_anti")
+    untouched = suspects.surely_not_in(keyed).drop(key).union(cleared.drop(key))
     repeated = touched.where("one_stays").select(key)
     if repeated.isEmpty():
-        return untouched.drop(key)
+        return untouched
     copies = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(docs["*"]))))
     firsts = (
-        keyed.join(repeated, key, "left_semi")
+        doubtful.join(repeated, key, "left_semi")
         .withColumn(turn, F.row_number().over(copies))
         .where(F.col(turn) == 1)
         .drop(turn)
     )
-    return untouched.union(firsts).drop(key)
+    return untouched.union(firsts.drop(key))

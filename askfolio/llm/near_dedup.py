@@ -6,13 +6,15 @@
 3. A circle is cut into *tiles* of bounded size. Within a tile, pairs that share a band are
    estimated from their sketches and then verified. Only a spanning forest leaves the task.
 4. For circles of several tiles, the pairs that are still in different components are compared in
-   further tiles. No candidate is left out, and a large group of near copies takes linear work.
+   further tiles, after a prefix filter has broken up the large crowds among them. No candidate is
+   left out, and neither a large group of near copies nor pages from a template take square work.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ from askfolio.llm.corpus import (
     spread_files,
     text_or_empty,
 )
+from askfolio.llm.key_filter import KeyFilter
+from askfolio.llm.prefix_filter import by_rare_passages, shingle_rows
 from askfolio.llm.shingles import Shingles
 from askfolio.llm.skew import Lookup, with_group_values
 from askfolio.operators.rows import top_rows
@@ -45,6 +49,9 @@ from askfolio.workspace import materialize
 _LEAST_WEIGHT = 2048
 # A pair is verified unless its estimate is this many standard errors below the threshold.
 _ESTIMATE_MARGIN = 5.5
+# A crowd of more blocks than this is broken up, if that leaves at most this share of its pairs.
+_DIRECT_BLOCKS = 4
+_PAIRS_LEFT = 0.75
 _DIGEST_BYTES = 16
 _SKETCHES = """
     doc_id long, row_key binary, digest binary, weight long, n_shingles long, sketch binary"""
@@ -114,7 +121,9 @@ def _verdicts(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
 
     circles = materialize(_circles(nodes, settings), "circles")
     wanted = nodes.select("node", "row_key", "n_shingles").join(circles, "node", "left_semi")
-    fetched = texts.select("row_key", "text").dropDuplicates(["row_key"]).join(wanted, "row_key")
+    wanted = materialize(wanted, "wanted")
+    likely = KeyFilter(wanted, "row_key").maybe_in(texts.select("row_key", "text"))
+    fetched = likely.dropDuplicates(["row_key"]).join(wanted, "row_key")
     candidates = materialize(fetched.drop("row_key"), "candidates")
     components = _components(circles, candidates, settings)
 
@@ -185,6 +194,7 @@ def _components(circles: DataFrame, candidates: DataFrame, settings: NearDedupSe
     crowds = materialize(_within_reach(undecided.join(crowds, "node"), settings), "crowds")
     if crowds.isEmpty():
         return components
+    crowds = reduce(DataFrame.unionByName, _broken_up(crowds, candidates, settings))
     tiles = _cross_tiles(crowds, settings)
     return merge_components(components, _links(tiles, candidates, settings))
 
@@ -203,16 +213,7 @@ def _undecided_components(members: DataFrame, settings: NearDedupSettings) -> Da
     This clears crowds that have only some boilerplate in common, without comparing their pairs.
     Each comes with the number of those ``shared`` shingles and the size of its ``smallest`` set.
     """
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in batch_portions(batches, "text"):
-            sets = Shingles(portion["text"], settings.shingle_words).hashed_sets()
-            owners = np.repeat(portion["component"].to_numpy(), [len(own) for own in sets])
-            shingles = np.concatenate(sets).view(np.int64)
-            yield pa.record_batch({"component": owners, "shingle": shingles})
-
-    texts = members.select("component", "text")
-    held = texts.mapInArrow(list_shingles, "component long, shingle long").distinct()
+    held = shingle_rows(members.select("component", "text"), settings.shingle_words).distinct()
     owners = held.groupBy("shingle").agg(F.min("component").alias("one"), F.count("*").alias("n"))
     private = owners.where("n = 1").selectExpr("one AS component", "-1 AS shared")
     numerator, denominator = settings.ratio
@@ -242,19 +243,55 @@ def _within_reach(crowds: DataFrame, settings: NearDedupSettings) -> DataFrame:
     )
 
 
-def _cross_tiles(members: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Tiles in which any two nodes of a circle meet, unless both are in its largest component."""
-    parts = members.groupBy("leader", "component").agg(
+def _layouts(members: DataFrame, settings: NearDedupSettings, *further: str) -> DataFrame:
+    """For each crowd: its ``main`` component, the blocks of that and of the rest, and its pairs."""
+    parts = members.groupBy("leader", *further, "component").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("size")
     )
     main = F.max(F.struct("weight", "size", "component"))
     rest_weight, rest_size = F.sum("weight") - main["weight"], F.sum("size") - main["size"]
-    layouts = parts.groupBy("leader").agg(
+    return parts.groupBy("leader", *further).agg(
         main["component"].alias("main"),
         _blocks(main["weight"], main["size"], settings).alias("main_blocks"),
         _blocks(rest_weight, rest_size, settings).alias("rest_blocks"),
+        (rest_size.cast("double") * F.sum("size")).alias("pairs"),
     )
-    layouts = Lookup(layouts.where("rest_blocks > 0"), "leader", "layouts")
+
+
+def _broken_up(
+    crowds: DataFrame, candidates: DataFrame, settings: NearDedupSettings
+) -> Iterator[DataFrame]:
+    """Crowds in which all the same links can be found, split for as long as that saves pairs.
+
+    Circles overlap, so at first they are filtered as one ``pool``. After that each crowd is its own
+    pool, in which other passages are the rare ones.
+    """
+    columns, crowds = crowds.columns, crowds.withColumn("pool", F.lit(0).cast("long"))
+    while True:
+        pools = _layouts(crowds, settings, "pool").groupBy("pool")
+        pools = pools.agg(F.sum("pairs").alias("before"), F.max("rest_blocks").alias("blocks"))
+        large = Lookup(pools.where(F.col("blocks") > _DIRECT_BLOCKS), "pool", "large-pools")
+        if large.is_empty:
+            yield crowds.select(*columns)
+            return
+        members = large.join(crowds, "node").withColumn("leader", F.col("pool")).distinct()
+        texts = members.join(candidates, "node")
+        passages = by_rare_passages(texts, settings.shingle_words, settings.ratio)
+        parts = members.join(passages, ["leader", "node"]).withColumn("leader", F.col("passage"))
+        parts = materialize(parts, "crowds")
+
+        after = _layouts(parts, settings, "pool", "before").groupBy("pool", "before").sum("pairs")
+        stuck = after.where(F.col("sum(pairs)") > _PAIRS_LEFT * F.col("before"))
+        stuck = Lookup(stuck.selectExpr("pool", "true AS is_stuck"), "pool", "stuck-pools")
+        marked = stuck.join(large.join(crowds, "node", "left"), "node", "left")
+        yield marked.where("before IS NULL OR is_stuck").select(*columns)
+        split = stuck.join(parts, "node", "left").where("is_stuck IS NULL")
+        crowds = split.select(*columns, F.col("leader").alias("pool"))
+
+
+def _cross_tiles(members: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Tiles in which any two nodes of a circle meet, unless both are in its largest component."""
+    layouts = Lookup(_layouts(members, settings).where("rest_blocks > 0"), "leader", "layouts")
 
     # The blocks of the rest are numbered first. Each of them pairs with every other block.
     in_main, rest_blocks = F.col("component") == F.col("main"), F.col("rest_blocks")

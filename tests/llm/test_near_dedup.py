@@ -1,12 +1,15 @@
+import random
 import re
 import string
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from askfolio.llm import hyperminhash, near_dedup, queries
+from askfolio.llm.key_filter import KeyFilter
 from askfolio.llm.near_dedup import NearDedupSettings, drop_near_duplicates, find_near_duplicates
+from askfolio.llm.prefix_filter import by_rare_passages
 from askfolio.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.documents import documents, edited, id_order, numbered, prose
@@ -139,3 +142,40 @@ def test_near_copies_and_shared_boilerplate_take_linear_work(spark, tile_sizes):
     assert found.where("kept").count() == 1 + 1 + 300
     [only_pass] = tile_sizes
     assert max(only_pass) < 30
+
+
+def test_pages_from_one_template_take_far_less_than_square_work(spark, tile_sizes, record_property):
+    fillings = random.Random(0).sample(list(product(range(40), repeat=2)), 800)
+    texts = [f"{prose(f'a{a}', 25)} {prose(0, 150)} {prose(f'b{b}', 25)}" for a, b in fillings]
+    texts[1], in_tiles = edited(texts[0], 0, 2), []
+    for count in (400, 800):
+        tile_sizes.clear()
+        found = find_near_duplicates(numbered(spark, texts[:count]), SMALL_TILES)
+        assert_same_rows(rows_of(found), plain_groups(list(enumerate(texts[:count]))))
+        in_tiles.append(sum(map(sum, tile_sizes)))
+    record_property("rows in tiles", in_tiles)
+    assert in_tiles[1] <= 3 * in_tiles[0]
+
+
+def test_the_prefix_filter_parts_no_similar_texts(spark):
+    dice = random.Random(0)
+    sets = [set(dice.sample(range(14), dice.randint(5, 12))) for _ in range(120)]
+    rows = [(0, node, node // 2, " ".join(map(str, words))) for node, words in enumerate(sets)]
+    members = spark.createDataFrame(rows, "leader long, node long, component long, text string")
+    passages = [set() for _ in sets]
+    for row in by_rare_passages(members, 1, (4, 5)).collect():
+        passages[row.node].add(row.passage)
+    similar = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if a // 2 != b // 2 and 5 * len(one & other) >= 4 * len(one | other)
+    ]
+    assert len(similar) > 50 and all(passages[a] & passages[b] for a, b in similar)
+
+
+def test_a_key_filter_passes_all_of_its_keys_and_few_others(spark):
+    rows = spark.range(20_000)
+    known = KeyFilter(rows.where("id < 2000"), "id")
+    maybe, never = known.maybe_in(rows).collect(), known.surely_not_in(rows).collect()
+    assert sorted(maybe + never) == rows.collect()
+    assert min(never).id >= 2000 and len(maybe) < 2400
