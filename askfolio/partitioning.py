@@ -34,22 +34,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def share_out(rows: DataFrame) -> DataFrame:
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows of any number evenly over all cores, for work that costs far more than that."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
 def measured_bytes(rows: DataFrame) -> int:
     """The size of rows in memory. A job counts it, since estimates go by compressed file sizes."""
-    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.schema))
-    size = sum(map(_variable_bytes, rows.schema), fixed)
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return measured_bytes(rows) <= MAX_BROADCAST_BYTES
+def row_bytes(columns: T.StructType) -> Column:
+    """About how much memory a row with these columns takes."""
+    return sum(map(_variable_bytes, columns), F.lit(_ROW_BYTES + _FIELD_BYTES * len(columns)))
 
 
 def salted_join(rows: DataFrame, results: DataFrame, key: str, uses: str, how: str) -> DataFrame:
@@ -76,13 +75,14 @@ def salted_join(rows: DataFrame, results: DataFrame, key: str, uses: str, how: s
 
 
 def _variable_bytes(column: T.StructField) -> Column:
+    value = F.col(f"`{column.name.replace('`', '``')}`")
     match column.dataType:
-        case T.NumericType():
+        case T.NumericType() | T.BooleanType() | T.TimestampNTZType():
             return F.lit(0)
         case T.ArrayType(elementType=T.FloatType()):
-            size = 4 * F.array_size(column.name)
+            size = 4 * F.array_size(value)
         case T.StringType() | T.BinaryType():
-            size = F.octet_length(column.name)
+            size = F.octet_length(value)
         case _:
-            size = F.octet_length(F.col(column.name).cast("string"))
+            size = F.octet_length(value.cast("string"))
     return F.zeroifnull(size).cast("long")

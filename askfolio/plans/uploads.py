@@ -11,19 +11,23 @@ from askfolio.sources.tables import Table
 from askfolio.workspace import materialize
 
 
-def _parse_and_report(uploads: DataFrame, kind: str, rejects: Table) -> DataFrame:
-    parsed = materialize(csv_uploads.parse_uploads(uploads.where(F.col("kind") == kind)), "records")
+def _parse_and_report(uploads: DataFrame | str, kind: str, rejects: Table) -> DataFrame:
+    if isinstance(uploads, str):
+        parsed = csv_uploads.parse_folder(rejects.spark, uploads, kind)
+    else:
+        parsed = csv_uploads.parse_uploads(uploads.where(F.col("kind") == kind))
+    parsed = materialize(parsed, "records")
     rejects.overwrite(csv_uploads.rejections(parsed))
     return parsed
 
 
-def load_test_sets(uploads: DataFrame, rejects: Table) -> DataFrame:
-    """The records of the uploaded test sets. What is rejected is listed in ``rejects``."""
+def load_test_sets(uploads: DataFrame | str, rejects: Table) -> DataFrame:
+    """The records of a table or folder of test sets. What is rejected is listed in ``rejects``."""
     return csv_uploads.eval_records(_parse_and_report(uploads, "eval", rejects))
 
 
-def load_surveys(uploads: DataFrame, rejects: Table) -> DataFrame:
-    """The records of the uploaded surveys. What is rejected is listed in ``rejects``."""
+def load_surveys(uploads: DataFrame | str, rejects: Table) -> DataFrame:
+    """The records of a table or folder of surveys. What is rejected is listed in ``rejects``."""
     return csv_uploads.survey_records(_parse_and_report(uploads, "survey", rejects))
 
 
@@ -51,8 +55,8 @@ def export_liked_answers(events: DataFrame, folder: str) -> DataFrame:
     """Write the best-liked chat answers to a new folder of test sets, and load those again."""
     answers = liked_answers(events)
     csv_uploads.write_test_set(answers, folder)
-    written = csv_uploads.read_uploads(events.sparkSession, folder, "eval")
-    return csv_uploads.eval_records(csv_uploads.parse_uploads(written), answers.columns).selectExpr(
+    written = csv_uploads.parse_folder(events.sparkSession, folder, "eval")
+    return csv_uploads.eval_records(written, answers.columns).selectExpr(
         "coalesce(collection, '') AS collection",
         "inputs",
         "ground_truth",

@@ -50,13 +50,34 @@ def stream_folder(
     return _relative_to(reader.options(**_WITHOUT_CHECKSUMS).load(folder), folder)
 
 
+def read_lines(spark: SparkSession, folder: str, glob: str, larger_than: int = 0) -> DataFrame:
+    """Each ``line`` of the larger files of :func:`read_folder`, read by byte ranges in many tasks.
+
+    ``split`` and then ``line_no`` order a file's lines. Their bytes are not checked or changed.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=glob, lineSep="\n")
+    lines = reader.options(**_WITHOUT_CHECKSUMS).text(folder)
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = _relative(spark, F.regexp_replace(address, "^file:/+", "file:/"), folder)
+    return lines.where((F.col("_metadata.file_size") > larger_than) & ~is_hidden(path)).select(
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def _relative(spark: SparkSession, path: Column, folder: str) -> Column:
+    prefix = files.qualified(spark, folder).rstrip("/") + "/"
+    relative = F.substr(path, F.lit(len(prefix) + 1))
+    # Nothing is left of the path if a single file was given in place of a folder.
+    return F.when(relative != "", relative).otherwise(file_name(path))
+
+
 def _relative_to(listed: DataFrame, folder: str) -> DataFrame:
-    prefix = files.qualified(listed.sparkSession, folder).rstrip("/") + "/"
     utc_time = "timestampadd(SECOND, unix_seconds(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    relative = F.substr("path", F.lit(len(prefix) + 1))
     return listed.select(
-        # Nothing is left of the path if a single file was given in place of a folder.
-        F.when(relative != "", relative).otherwise(file_name(F.col("path"))).alias("path"),
+        _relative(listed.sparkSession, F.col("path"), folder).alias("path"),
         F.expr(utc_time).alias("modification_time"),
         "length",
         "content",

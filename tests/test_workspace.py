@@ -45,5 +45,5 @@ def test_only_small_inputs_are_shuffled_to_spread_them(spark):
 
 def test_broadcasts_go_by_the_size_in_memory(spark):
     compressible = materialize(spark.range(100).selectExpr("repeat('x', 1000000) AS text"), "text")
-    assert not partitioning.fits_broadcast(compressible)
-    assert partitioning.fits_broadcast(compressible.limit(1))
+    one, everything = map(partitioning.measured_bytes, (compressible.limit(1), compressible))
+    assert one <= partitioning.MAX_BROADCAST_BYTES < everything
