@@ -40,8 +40,9 @@ def append_votes(
     votes: DataFrame, table: str, user: str | None = None, time: datetime | None = None
 ) -> None:
     """Append a plain table of votes to a catalog table; see :func:`feedback.vote_rows`."""
-    create_feedback_table(votes.sparkSession, table)
-    vote_rows(votes, user, time).write.insertInto(table)
+    spark = votes.sparkSession
+    create_feedback_table(spark, table)
+    vote_rows(votes, user, time).to(spark.table(table).schema).write.insertInto(table)
 
 
 def append_feedback(events: DataFrame, table: str) -> None:

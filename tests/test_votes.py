@@ -39,3 +39,10 @@ def test_a_vote_needs_a_time_or_an_id(spark, table):
     votes = spark.createDataFrame([(None, "Why?", "So.", True)], BARE).drop("vote_id")
     with pytest.raises(SparkRuntimeException, match="vote_id"):
         append_votes(votes, table)
+
+
+def test_an_existing_table_is_filled_by_the_names_of_its_columns(spark, table):
+    texts = ", ".join(f"{name} string" for name in ("bot_message", "user_message", "user", "id"))
+    spark.sql(f"CREATE TABLE {table} (liked boolean, date date, {texts})")
+    append_votes(spark.createDataFrame([(1, "Why?", "So.", True)], BARE), table, "ana")
+    assert spark.table(table).drop("date", "id").collect() == [(True, "So.", "Why?", "ana")]
