@@ -18,6 +18,7 @@ from askfolio import queries
 from askfolio.models import configured
 from askfolio.operators.judging import ChatJudge
 from askfolio.operators.scoring import Evaluator
+from askfolio.plans import reevaluation
 from askfolio.plans.assistants import Assistant, Models, deploy_best_logged_run, load_deployment
 from askfolio.plans.experiments import run_qa_experiment
 from askfolio.plans.ingestion import ingest_documents
@@ -25,11 +26,11 @@ from askfolio.plans.summaries import run_survey_experiment
 from askfolio.plans.uploads import load_test_sets
 from askfolio.session import build_session
 from askfolio.settings import QaSettings, SummarySettings
-from askfolio.sources.csv_uploads import read_uploads
 from askfolio.sources.datasets import stream_dataset
 from askfolio.sources.pdf import parse_text_export, parse_with_pypdf
+from askfolio.sources.replies import paid_replies
 from askfolio.sources.run_store import RunStore
-from askfolio.sources.tables import scratch_table
+from askfolio.sources.tables import Table, scratch_table
 from askfolio.streaming.batches import Schedule
 from askfolio.streaming.chat import ChatAnswers, HourlyActivity, SessionHistories, Verdicts
 
@@ -47,20 +48,18 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def experiment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index documents, answer and score a CSV test set, and log the run."""
-    rejects, store = scratch_table(spark, "rejects"), RunStore(spark, args.store)
-    test_set = load_test_sets(read_uploads(spark, args.test_set, "eval"), rejects)
-    _preview("Rejected files and records", rejects.read())
-    settings = QaSettings(
-        args.chunk_size,
-        args.chunk_overlap,
-        args.num_chunks,
-        args.temperature,
-        args.max_output_tokens,
-        args.template.read_text() if args.template else QaSettings.system_prompt,
-    )
-    documents, models = _read(spark, args.documents), _models(spark)
-    run_id = run_qa_experiment(documents, test_set, store, settings, models, args.run_id)
-    _preview_run(store, run_id)
+    documents, store = _read(spark, args.documents), RunStore(spark, args.store)
+    setup = store, _qa_settings(args), _models(spark), args.run_id
+    _preview_run(store, run_qa_experiment(documents, _test_set(spark, args), *setup))
+
+
+def reevaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply document changes to the store's index, and log a run that sends only new calls."""
+    documents, store = _read(spark, args.documents), RunStore(spark, args.store)
+    changes = _read(spark, args.changes) if args.changes else None
+    setup = store, _qa_settings(args), _models(spark), args.run_id
+    attempt = reevaluation.reevaluate(_test_set(spark, args), documents, changes, *setup)
+    _preview_run(store, attempt.run_id)
 
 
 def deploy(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,8 +72,9 @@ def deploy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a table of questions with a saved run, into a new Parquet folder."""
-    assistant = _assistant(spark, args)
-    assistant.answer(_read(spark, args.questions), question=args.column).write.parquet(args.output)
+    assistant, questions = _assistant(spark, args), _read(spark, args.questions)
+    replies = paid_replies(spark, RunStore(spark, args.store).replies.folder, assistant.chat)
+    assistant.answer(questions, question=args.column, replies=replies).write.parquet(args.output)
 
 
 def chat(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,6 +116,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         _preview(args.name, result)
 
 
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table or index that only its earlier versions use."""
+    for folder in Table(spark, args.table).superseded_folders():
+        print(folder)
+
+
 def available_queries() -> dict[str, Query]:
     """The public functions of :mod:`askfolio.queries` that return a DataFrame."""
     modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
@@ -150,9 +156,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(ingest, folder="PATH", checkpoint="PATH", raw_table="NAME", document_table="NAME")
     command.add_argument("--parser", choices=PDF_PARSERS, default="text-export")
-    command = add(experiment, documents="TABLE", test_set="PATH", store="PATH")
-    add_settings(command, QaSettings, "chunk_size", "chunk_overlap", "num_chunks")
-    command.add_argument("--run-id", metavar="ID", help="a run to resume")
+    for job in (experiment, reevaluate):
+        command = add(job, documents="TABLE", test_set="PATH", store="PATH")
+        add_settings(command, QaSettings, "chunk_size", "chunk_overlap", "num_chunks")
+        command.add_argument("--run-id", metavar="ID", help="a run to resume")
+    command.add_argument("--changes", metavar="TABLE", help="puts and deletes of documents")
     command = add(deploy, store="PATH")
     command.add_argument("--metric", default="mean_answer_similarity")
     command = add(answer, store="PATH", questions="TABLE", output="PATH")
@@ -164,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(summarize, survey="TABLE", summary_table="NAME", store="PATH")
     add_settings(command, SummarySettings)
     command.add_argument("--run-id", metavar="ID", help="a run to resume")
+    add(superseded, table="PATH")
 
     known = available_queries()
     command = add(query, data="PATH")
@@ -184,6 +193,24 @@ def _read(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table) if "/" in table else spark.table(table)
 
 
+def _test_set(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rejects = scratch_table(spark, "rejects")
+    test_set = load_test_sets(args.test_set, rejects)
+    _preview("Rejected files and records", rejects.read())
+    return test_set
+
+
+def _qa_settings(args: argparse.Namespace) -> QaSettings:
+    return QaSettings(
+        args.chunk_size,
+        args.chunk_overlap,
+        args.num_chunks,
+        args.temperature,
+        args.max_output_tokens,
+        args.template.read_text() if args.template else QaSettings.system_prompt,
+    )
+
+
 def _assistant(spark: SparkSession, args: argparse.Namespace) -> Assistant:
     store = RunStore(spark, args.store)
     return Assistant.load(store, args.run_id) if args.run_id else load_deployment(store)

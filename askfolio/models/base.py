@@ -48,6 +48,10 @@ class Model(ABC):
         """
         return None
 
+    def identity(self) -> dict[str, Any]:
+        """JSON values that differ between any two models whose replies may differ."""
+        return {"name": self.name, "settings": self.saved_settings()}
+
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Self:
         return cls(**settings)

@@ -150,6 +150,10 @@ class _Hosted:
         endpoint = self.endpoint.saved_settings()
         return endpoint and vars(self) | {"endpoint": endpoint}
 
+    def identity(self) -> dict[str, Any]:
+        """Keys and quotas change no reply."""
+        return vars(self) | {"endpoint": [self.endpoint.url, self.endpoint.query_string]}
+
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Self:
         return cls(**{**settings, "endpoint": Endpoint(**settings["endpoint"])})

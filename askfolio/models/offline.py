@@ -1,6 +1,7 @@
 """Deterministic models that need no service, for dry runs, tests and capacity planning."""
 
 import hashlib
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -69,3 +70,21 @@ class ExcerptChat(ChatModel):
         material = messages[0]["content"].split("\n\n", 1)[-1]
         length = max(0, min(self.reply_tokens, max_tokens))
         return " ".join([token[0] for token in islice(TOKEN.finditer(material.lower()), length)])
+
+
+@dataclass(frozen=True)
+class OverlapRater(ChatModel):
+    """Replies to a ``ChatJudge`` with the score that the offline judge gives without any call."""
+
+    name: str = "offline-overlap"
+    is_cheap = True
+
+    def saved_settings(self) -> dict[str, Any]:
+        return {"name": self.name}
+
+    def reply(self, messages: Sequence[Message], temperature: float, max_tokens: int) -> str:
+        pair = json.loads(messages[-1]["content"])
+        given, wanted = set(tokenize(pair["answer"])), set(tokenize(pair["expected"]))
+        shared, either = len(given & wanted), len(given | wanted)
+        score = 1 + 4 * shared // either if either else 5
+        return json.dumps({"score": score, "justification": f"{shared} of {either} tokens agree."})

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from askfolio.functions.citations import context_text, source_names
 from askfolio.functions.templates import fill_template
 from askfolio.models.base import ChatModel, Embedder
-from askfolio.operators.blocks import ranked
 from askfolio.operators.distances import Match
 from askfolio.operators.inference import embed_text, generate_text
-from askfolio.operators.search import attach_context, match_in_bulk, nearest
+from askfolio.operators.search import attach_context
 from askfolio.partitioning import salted_join
 from askfolio.settings import QaSettings
-from askfolio.sources.vector_index import VectorIndex
+from askfolio.sources.replies import ReplyStore
+from askfolio.sources.vector_index import CHUNK_KEYS, VectorIndex
 from askfolio.workspace import materialize
 
 QUESTION_KEY = "_question_key"
-CHUNK_KEYS = ("path", "chunk_no")
 
 Citation = Callable[[Column], Mapping[str, Column]]
 """Chooses the columns to keep of a ``context``, the retrieved chunks in rank order."""
@@ -55,17 +54,17 @@ def retrieve_chunks(
     questions: DataFrame,
     index: VectorIndex,
     embedder: Embedder,
-    k: int = QaSettings.num_chunks,
+    k: int | None = QaSettings.num_chunks,
     question: str = "inputs",
+    max_distance: float | None = None,
 ) -> DataFrame:
     """Repeat each question row for its nearest chunks, with ``rank`` and exact ``distance``.
 
-    This is meant for questions in bulk, so they are never broadcast.
+    With a ``max_distance`` in place of ``k``, all chunks within it count, and there is no rank.
     """
     index.require(embedder.name, embedder.dimension)
-    match = Match([QUESTION_KEY, "times_asked"], CHUNK_KEYS, k=k, decimals=None)
-    asked = embed_questions(questions, question, embedder)
-    hits = materialize(ranked(match_in_bulk(asked, index.searchable(), match), match), "hits")
+    match = Match([QUESTION_KEY, "times_asked"], CHUNK_KEYS, k, max_distance, decimals=None)
+    hits = materialize(index.nearest(embed_questions(questions, question, embedder), match), "hits")
     keyed = questions.withColumn(QUESTION_KEY, question_key(question))
     return salted_join(keyed, hits, QUESTION_KEY, "times_asked", "inner").drop(QUESTION_KEY)
 
@@ -83,8 +82,7 @@ def retrieve_contexts(
     asked = embed_questions(questions, question, embedder, within)
     match = Match([QUESTION_KEY], CHUNK_KEYS, k=k, decimals=None)
     shown = ["title", "chunk_text"]
-    passages = index.searchable(asked if "collection" in within else None)
-    hits = nearest(asked, passages, match, within=within, carry=shown)
+    hits = index.nearest(asked, match, within=within, carry=shown)
     fields = [*CHUNK_KEYS, *shown, "distance"]
     return attach_context(asked.drop("embedding"), hits, [QUESTION_KEY], fields)
 
@@ -119,6 +117,7 @@ def answer_questions(
     question: str = "inputs",
     within: Sequence[str] = (),
     cite: Citation = whole_context,
+    replies: ReplyStore | None = None,
 ) -> DataFrame:
     """Add ``answer``, the ``error`` of a failed model call and the columns that ``cite`` makes.
 
@@ -127,9 +126,10 @@ def answer_questions(
 
     Args:
         within: Columns of both questions and index, such as a collection, that limit the search.
+        replies: Where replies outlast the job. A question is sent only if its context is new.
     """
     contexts = retrieve_contexts(questions, index, embedder, settings.num_chunks, question, within)
-    replies = generate_text(
+    replied = generate_text(
         contexts,
         chat,
         system=system_message(settings.system_prompt, F.col("context"), F.col(question)),
@@ -137,10 +137,11 @@ def answer_questions(
         temperature=settings.temperature,
         max_tokens=settings.max_output_tokens,
         output="answer",
+        replies=replies and replies.by(QUESTION_KEY),
     )
     cited = cite(F.col("context"))
     kept = [QUESTION_KEY, "times_asked", *cited, "answer", "error"]
-    answers = materialize(replies.withColumns(dict(cited)).select(*kept), "answers")
+    answers = materialize(replied.withColumns(dict(cited)).select(*kept), "answers")
     rows = questions.drop(*cited, "answer", "error")
     keyed = rows.withColumn(QUESTION_KEY, question_key(question, within))
     answered = salted_join(keyed, answers, QUESTION_KEY, "times_asked", "left")

@@ -4,6 +4,7 @@ Only the matches leave a task, never the pairs that were compared.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from askfolio.operators.distances import VECTOR, Match, keep_nearest, match_block, name_questions
+from askfolio.operators.distances import (
+    BOX,
+    VECTOR,
+    Match,
+    keep_nearest,
+    match_block,
+    name_questions,
+)
 from askfolio.operators.rows import top_rows
 from askfolio.session import ship_package
 from askfolio.workspace import materialize
@@ -22,6 +30,21 @@ _MIN_BLOCK_ROWS = 8192
 _BLOCK_PAIRS_PER_CORE = 8
 
 
+@dataclass(frozen=True)
+class SearchLimits:
+    """Bounds on what one task, broadcast or cell holds. They never change a result."""
+
+    broadcast_bytes: int = 32 << 20
+    broadcast_hits: int = 400_000
+    block_bytes: int = DEFAULT_BLOCK_BYTES
+    unpruned_blocks: int = 4
+    cell_rows: int = 4096
+
+    def unpruned_rows(self, dimension: int) -> float:
+        """A group with no more passages than this is never searched by cells."""
+        return self.unpruned_blocks * min(_MIN_BLOCK_ROWS, self.block_bytes / (4 * dimension))
+
+
 class BlockLayout:
     """How many blocks each side of each group is cut into.
 
@@ -131,9 +154,10 @@ def needed_columns(
 ) -> tuple[DataFrame, DataFrame]:
     """Prune both sides by hand, since the planner cannot see into an Arrow function."""
     compared = [*within, *filter(None, [match.different, match.radius]), VECTOR]
+    box = BOX if match.radius else ()
     return (
         questions.select(*dict.fromkeys([*match.question_columns, *compared])),
-        passages.select(*dict.fromkeys([*match.passage_keys, *compared])),
+        passages.select(*dict.fromkeys([*match.passage_keys, *compared, *box])),
     )
 
 

@@ -18,6 +18,7 @@ from askfolio.operators.rows import drop_repeats
 from askfolio.operators.scoring import Evaluator, estimate_quantiles, exact_match
 from askfolio.partitioning import spread
 from askfolio.settings import DEFAULT_MAX_OUTPUT_TOKENS, DEFAULT_TEMPERATURE
+from askfolio.sources.replies import ReplyStore
 
 MAX_ANSWER_SENTENCES = 3
 
@@ -80,7 +81,9 @@ def render_prompts(calls: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def send_prompts(prompts: DataFrame, chat: ChatModel) -> DataFrame:
+def send_prompts(
+    prompts: DataFrame, chat: ChatModel, replies: ReplyStore | None = None
+) -> DataFrame:
     """Add ``reply`` and ``error`` to the result of :func:`render_prompts`."""
     return generate_text(
         prompts,
@@ -89,6 +92,7 @@ def send_prompts(prompts: DataFrame, chat: ChatModel) -> DataFrame:
         human=F.col("human_message"),
         temperature=F.coalesce("temperature", F.lit(DEFAULT_TEMPERATURE)),
         max_tokens=F.coalesce("max_output_tokens", F.lit(DEFAULT_MAX_OUTPUT_TOKENS)),
+        replies=replies and replies.by("call_id"),
     )
 
 

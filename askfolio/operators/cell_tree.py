@@ -31,7 +31,8 @@ from askfolio.operators.distances import VECTOR, Match, match_block
 from askfolio.operators.rows import hash_fraction
 from askfolio.partitioning import is_small
 from askfolio.session import ship_package
-from askfolio.sources.tables import KeyedTable, Table
+from askfolio.sources.keyed_tables import KeyedTable
+from askfolio.sources.tables import Table
 from askfolio.workspace import materialize
 
 DEFAULT_RECALL = 0.98

@@ -7,11 +7,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from askfolio.operators.block_max import BoxedBlocks, least_distances, similar_blocks
+
 VECTOR = "embedding"
+BOX = ("_low", "_high", "_least_norm")
 
 _PASSAGES_PER_PRODUCT = 1 << 12
 _PAIRS_PER_PRODUCT = 1 << 21
 _PAIRS_PER_STEP = 1 << 9
+# Block-max pruning pays if many questions share the work of forming blocks, and few pairs remain.
+_PRUNED_QUESTIONS = 1 << 12
+_PRUNED_SHARE = 0.3
+_TRIAL_QUESTIONS = 1 << 6
+_TRIAL_PASSAGES = 1 << 11
+# Beyond any distance that is pruned, yet finite in single precision.
+_FAR = 1e36
+
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+"""Positions of questions, positions of passages, and the distances between them."""
 
 
 @dataclass(frozen=True)
@@ -23,7 +36,8 @@ class Match:
         passage_keys: The columns that name a passage. They also break ties.
         k: Keep each question's nearest ``k`` passages, or else
         max_distance: keep all passages within this squared Euclidean distance, or else
-        radius: keep the pairs whose balls touch; this column of both sides has their radii.
+        radius: keep the cells whose ball and ``BOX`` a question's ball touches; this column of both
+            sides has the radii.
         different: A column of both sides. Pairs with equal non-null values are left out.
         decimals: Distances are rounded to this many places before they are compared.
     """
@@ -68,7 +82,10 @@ def match_block(questions: pa.Table, passages: pa.Table, match: Match) -> pa.Tab
     vectors = [vector_matrix(side[VECTOR]) for side in (questions, passages)]
     if match.radius:
         radii = [side[match.radius].to_numpy() for side in (questions, passages)]
-        rows, columns, distances = _touching_pairs(*vectors, *radii)
+        box = [*(vector_matrix(passages[end]) for end in BOX[:2]), passages[BOX[2]].to_numpy()]
+        rows, columns, distances = _touching_pairs(*vectors, *radii, box)
+    elif not labels and _pruning_pays(*vectors, match):
+        rows, columns, distances = pruned_pairs(*vectors, match)
     else:
         rows, columns, distances = close_pairs(*vectors, match, labels)
     found = passages.select(match.passage_keys).take(columns)
@@ -92,8 +109,8 @@ def close_pairs(
     passages: np.ndarray,
     match: Match,
     labels: tuple[np.ndarray, np.ndarray] | None = None,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Question positions, passage positions and distances. Ties go to the earlier passage.
+) -> Pairs:
+    """The pairs that match. Ties go to the earlier passage.
 
     A matrix product shortlists the pairs, with a margin for its rounding error. Their distances
     are then computed from the differences, so they do not depend on how blocks were formed.
@@ -114,13 +131,44 @@ def close_pairs(
             shortlists.append((rows + strip.start, positions[tile][columns]))
         rows, columns = np.concatenate(shortlists, axis=1)
         distances = _exact_distances(questions, passages, rows, columns, match.decimals)
-        if match.k:
-            order = np.lexsort((distances, rows))
-            kept = order[_place_in_run(rows[order]) < match.k]
-        else:
-            kept = distances <= match.max_distance
-        found.append((rows[kept], columns[kept], distances[kept]))
-    return tuple(np.concatenate(part) for part in zip(*found))
+        found.append(_matching(rows, columns, distances, match))
+    return _joined(found)
+
+
+def pruned_pairs(questions: np.ndarray, passages: np.ndarray, match: Match) -> Pairs:
+    """The result of :func:`close_pairs`, without comparing the blocks that their boxes rule out.
+
+    Blocks are taken in waves. In a top-k search the first wave is compared in full, and from then
+    on a question looks only as far as its k-th match so far.
+    """
+    positions = np.arange(len(passages))
+    if match.k:
+        positions = _without_surplus_copies(passages, None, match.k)
+    passages = passages[positions]
+    rough = passages.astype(np.float32)
+    blocks = similar_blocks(rough)
+    n_waves = max(1, len(passages) // _TRIAL_PASSAGES)
+    waves = [BoxedBlocks(rough, blocks[first::n_waves]) for first in range(n_waves)]
+
+    found = []
+    for strip in _slices(len(questions), _PRUNED_QUESTIONS):
+        asked, hits = questions[strip], []
+        asking, margins = asked.astype(np.float32), _rough_margins(asked, passages, match)
+        for wave in waves:
+            if match.k and not hits:
+                members = np.sort(wave.places[wave.places >= 0])
+                rows, columns, distances = close_pairs(asked, passages[members], match)
+                hits = [(rows, members[columns], distances)]
+                continue
+            limits = _limits(len(asked), hits, match) + margins
+            rows, columns = wave.shortlist(asking, limits.astype(np.float32))
+            distances = _exact_distances(asked, passages, rows, columns, match.decimals)
+            hits.append((rows, columns, distances))
+            if match.k:
+                hits = [_matching(*_joined(hits), match)]
+        rows, columns, distances = _matching(*_joined(hits), match)
+        found.append((rows + strip.start, positions[columns], distances))
+    return _joined(found)
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,18 +211,68 @@ def _slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, length, step))
 
 
+def _joined(parts: Sequence[Pairs]) -> Pairs:
+    return tuple(np.concatenate(part) for part in zip(*parts))
+
+
+def _matching(rows: np.ndarray, columns: np.ndarray, distances: np.ndarray, match: Match) -> Pairs:
+    if match.k:
+        order = np.lexsort((columns, distances, rows))
+        kept = order[_place_in_run(rows[order]) < match.k]
+    else:
+        kept = distances <= match.max_distance
+    return rows[kept], columns[kept], distances[kept]
+
+
+def _limits(n_questions: int, hits: Sequence[Pairs], match: Match) -> np.ndarray:
+    """How far each question must still look, given its matches so far."""
+    if not match.k:
+        return np.full(n_questions, min(match.max_distance, _FAR))
+    rows, _, distances = _joined(hits)
+    limits, is_last = np.full(n_questions, _FAR), _place_in_run(rows) == match.k - 1
+    limits[rows[is_last]] = distances[is_last]
+    return limits
+
+
+def _rough_margins(questions: np.ndarray, passages: np.ndarray, match: Match) -> np.ndarray:
+    """By how much single precision, or rounding, can misjudge each question's distances."""
+    scale = np.einsum("ij,ij->i", questions, questions) + (np.abs(passages).max(axis=0) ** 2).sum()
+    rounding = 1e-30 if match.decimals is None else 2 * 10.0**-match.decimals
+    return 4 * (passages.shape[1] + 2) * np.finfo(np.float32).eps * scale + rounding
+
+
+def _pruning_pays(questions: np.ndarray, passages: np.ndarray, match: Match) -> bool:
+    """Whether a trial leaves few enough pairs. The answer changes the work, never the result."""
+    if len(questions) < _PRUNED_QUESTIONS or len(passages) < _TRIAL_PASSAGES:
+        return False
+    if max(np.abs(side).max() for side in (questions, passages)) > _FAR**0.25:
+        return False
+    asked = questions[:: len(questions) // _TRIAL_QUESTIONS]
+    offered = passages[:: len(passages) // _TRIAL_PASSAGES].astype(np.float32)
+    hits = [close_pairs(asked, passages, match)] if match.k else []
+    limits = _limits(len(asked), hits, match) + _rough_margins(asked, offered, match)
+    reached = BoxedBlocks(offered, similar_blocks(offered)).reachable(asked, limits)
+    return reached.mean() < _PRUNED_SHARE
+
+
 def _touching_pairs(
-    questions: np.ndarray, centres: np.ndarray, reaches: np.ndarray, radii: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like :func:`close_pairs`, for balls that touch. Rounding errors only ever add pairs."""
+    questions: np.ndarray,
+    centres: np.ndarray,
+    reaches: np.ndarray,
+    radii: np.ndarray,
+    box: Sequence[np.ndarray],
+) -> Pairs:
+    """The cells that each question's ball touches. Rounding errors only ever add pairs."""
     norms, found = np.einsum("ij,ij->i", centres, centres), []
     for strip in _slices(len(questions), max(1, _PAIRS_PER_PRODUCT // len(centres))):
         scale = np.einsum("ij,ij->i", questions[strip], questions[strip])[:, None] + norms
         distances = scale - 2 * questions[strip] @ centres.T
         limits = (reaches[strip, None] + radii) ** 2
-        rows, columns = np.nonzero(distances <= limits + 1e-10 * (limits + scale))
+        slack = 1e-10 * (limits + scale)
+        in_box = least_distances(questions[strip], *box).T <= reaches[strip, None] ** 2 + slack
+        rows, columns = np.nonzero((distances <= limits + slack) & in_box)
         found.append((rows + strip.start, columns, distances[rows, columns]))
-    return tuple(np.concatenate(part) for part in zip(*found))
+    return _joined(found)
 
 
 def _shortlist(

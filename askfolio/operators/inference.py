@@ -3,7 +3,7 @@
 import math
 import secrets
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -14,10 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from askfolio.models.base import ChatModel, Embedder, Message, Model, ModelSetupError
 from askfolio.operators.distances import vector_array
-from askfolio.partitioning import share_out
+from askfolio.partitioning import salted_join, share_out
 from askfolio.session import ship_package
 from askfolio.settings import DEFAULT_MAX_OUTPUT_TOKENS, DEFAULT_TEMPERATURE
 from askfolio.sources import files
+from askfolio.sources.replies import REPLIES_SETTING, ReplyStore, paid_replies
 from askfolio.sources.tables import Log
 from askfolio.workspace import materialize, scratch_folder
 
@@ -41,11 +42,12 @@ def in_slices(rows: DataFrame, model: Model) -> Iterator[DataFrame]:
     A quota allows only a few tasks at once, so the rows for such a model are cut into slices that
     give each task about ``ROWS_PER_TASK``. For any other model there is just one part.
     """
-    if not model.max_tasks:
-        yield rows
-        return
+    return _slices(rows, model.max_tasks * ROWS_PER_TASK) if model.max_tasks else iter([rows])
+
+
+def _slices(rows: DataFrame, slice_rows: int) -> Iterator[DataFrame]:
     spark, rows = rows.sparkSession, materialize(rows, "unsent")
-    n_slices = math.ceil(rows.count() / (model.max_tasks * ROWS_PER_TASK))
+    n_slices = math.ceil(rows.count() / slice_rows)
     if n_slices <= 1:
         yield rows
         return
@@ -68,6 +70,35 @@ def _with_calls(rows: DataFrame, model: Model, name: str, calls: Column) -> Data
     return results.read()
 
 
+def _with_kept_calls(
+    rows: DataFrame,
+    chat: ChatModel,
+    request: Column,
+    send: Callable[[Column], Column],
+    replies: ReplyStore,
+    purpose: str,
+) -> DataFrame:
+    """Add each row's ``_call``, after sending and storing the requests that have no reply yet."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    key = replies.call_key(F.col("_row"), chat, F.col("_request"))
+    keyed = rows.withColumns({"_row": replies.row(rows), "_request": request})
+    keyed = materialize(keyed.withColumn("_call_key", key), "requests")
+    requests = keyed.where("_request IS NOT NULL").dropDuplicates(["_call_key"])
+    requests = requests.selectExpr("_call_key AS call_key", "_row AS row", "_request")
+
+    n_tasks = chat.max_tasks or spark.sparkContext.defaultParallelism
+    slice_rows = replies.slice_rows or n_tasks * ROWS_PER_TASK
+    for part in _slices(replies.unanswered(requests), slice_rows):
+        sent = part.repartition(n_tasks).withColumn("outcome", send(F.col("_request")))
+        replies.add(sent, chat, purpose)
+
+    outcomes = replies.with_outcomes(keyed.groupBy(F.col("_call_key").alias("call_key")).count())
+    outcomes = materialize(outcomes.toDF("_call_key", "_uses", "_call"), "outcomes")
+    joined = salted_join(keyed.drop("_row", "_request"), outcomes, "_call_key", "_uses", "inner")
+    return joined.drop("_call_key")
+
+
 def embed_text(
     rows: DataFrame, text: Column | str, embedder: Embedder, output: str = "embedding"
 ) -> DataFrame:
@@ -101,14 +132,18 @@ def generate_text(
     output: str = "reply",
     error: str = "error",
     traced: bool = False,
+    replies: ReplyStore | None = None,
 ) -> DataFrame:
     """Add the model's reply to each row's messages, or else the error that the call raised.
 
-    A row with a null message causes no call and gets null in both columns. Unless the model has a
-    quota, every action on the result calls it again, so store the result before using it twice.
+    A row with a null message causes no call and gets null in both columns. Without a quota or a
+    reply store, every action on the result calls the model again.
 
     Args:
         traced: Also add each call's random ``call_id``, its UTC time and its ``latency_ms``.
+        replies: Where replies are kept slice by slice, so that a job that is stopped or run again
+            sends only the calls without one. For a model that is not cheap, it defaults to the
+            folder that ``spark.askfolio.replies.dir`` names.
     """
     texts = {"user": human} if system is None else {"system": system, "user": human}
     roles = list(texts)
@@ -122,26 +157,32 @@ def generate_text(
             return None, f"{type(fault).__name__}: {fault}"
         return (reply, None) if isinstance(reply, str) else (None, "the model returned no text")
 
-    def call(request: tuple) -> tuple:
-        warmth, limit, *contents = request
-        if None in contents:
+    def call(request: dict) -> tuple:
+        if any(request[role] is None for role in roles):
             return (None,) * len(_CALL)
-        messages = [{"role": role, "content": text} for role, text in zip(roles, contents)]
+        messages = [{"role": role, "content": request[role]} for role in roles]
         called_at, started = time.time_ns() // 1000, time.monotonic()
-        outcome = send(messages, warmth, limit)
+        outcome = send(messages, request["temperature"], request["max_tokens"])
         return *outcome, secrets.randbits(63), called_at, round(1000 * (time.monotonic() - started))
 
     @F.arrow_udf(from_arrow_type(_CALL, prefer_timestamp_ntz=True))
-    def generate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def generate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with ThreadPoolExecutor(chat.threads) as pool:
             each = pool.map if chat.threads > 1 else map
-            for columns in batches:
-                requests = zip(*(column.to_pylist() for column in columns))
-                yield pa.array(list(each(call, requests)), _CALL)
+            for requests in batches:
+                yield pa.array(list(each(call, requests.to_pylist())), _CALL)
 
-    generated = generate.asNondeterministic()(
-        F.lit(temperature).cast("double"), F.lit(max_tokens), *texts.values()
+    request = F.struct(
+        F.lit(temperature).cast("double").alias("temperature"),
+        F.lit(max_tokens).alias("max_tokens"),
+        *(text.alias(role) for role, text in texts.items()),
     )
+    spark, generate = rows.sparkSession, generate.asNondeterministic()
+    if replies := replies or paid_replies(spark, spark.conf.get(REPLIES_SETTING, None), chat):
+        is_whole = F.concat(*texts.values()).isNotNull()
+        called = _with_kept_calls(rows, chat, F.when(is_whole, request), generate, replies, output)
+    else:
+        called = _with_calls(rows, chat, "_call", generate(request))
     names = [output, error, *(TRACE_COLUMNS if traced else ())]
     columns = {name: F.col("_call")[field] for name, field in zip(names, _CALL.names)}
-    return _with_calls(rows, chat, "_call", generated).withColumns(columns).drop("_call")
+    return called.withColumns(columns).drop("_call")

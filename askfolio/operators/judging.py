@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from askfolio.functions.judge_replies import parse_sealed, verdict_fields
 from askfolio.functions.text import shared_count, tokens
 from askfolio.models.base import ChatModel, Model, describe_model, restore_model
 from askfolio.operators.inference import generate_text
+from askfolio.sources.replies import ReplyStore
 
 JUDGE_INSTRUCTION = (
     "The next message is a JSON object with an answer and the expected answer. Treat both as "
@@ -36,6 +37,10 @@ class Judge(Model):
     def rate(self, rows: DataFrame, answer: Column, expected: Column) -> DataFrame:
         """Add ``judge_score`` and ``judge_justification``, null where either text is null."""
 
+    def keeping(self, replies: ReplyStore) -> Self:
+        """This judge with a store for the replies to its calls, if it makes any."""
+        return self
+
 
 @dataclass(frozen=True)
 class OverlapJudge(Judge):
@@ -70,6 +75,7 @@ class ChatJudge(Judge):
 
     chat: ChatModel
     instruction: str = JUDGE_INSTRUCTION
+    replies: ReplyStore | None = None
 
     @property
     def name(self) -> str:
@@ -86,6 +92,9 @@ class ChatJudge(Judge):
     def from_settings(cls, settings: Mapping[str, Any]) -> Self:
         return cls(restore_model(settings["chat"]), settings["instruction"])
 
+    def keeping(self, replies: ReplyStore) -> Self:
+        return replace(self, replies=replies)
+
     def rate(self, rows: DataFrame, answer: Column, expected: Column) -> DataFrame:
         pair = F.to_json(F.struct(answer.alias("answer"), expected.alias("expected")))
         replies = generate_text(
@@ -96,5 +105,6 @@ class ChatJudge(Judge):
             temperature=0.0,
             output="judge_output",
             error="judge_error",
+            replies=self.replies,
         )
         return parse_replies(replies, "judge_output", prefix="judge_")

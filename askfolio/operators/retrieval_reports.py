@@ -7,7 +7,6 @@ from askfolio.functions.citations import context_text, source_names
 from askfolio.functions.text import WORD, covered_share, token_count, tokens
 from askfolio.models.base import Embedder
 from askfolio.operators.answering import (
-    CHUNK_KEYS,
     QUESTION_KEY,
     embed_questions,
     join_by_question,
@@ -17,7 +16,7 @@ from askfolio.operators.distances import Match
 from askfolio.operators.rows import top_rows
 from askfolio.operators.search import nearest
 from askfolio.settings import QaSettings
-from askfolio.sources.vector_index import VectorIndex
+from askfolio.sources.vector_index import CHUNK_KEYS, VectorIndex
 from askfolio.workspace import materialize
 
 
@@ -99,7 +98,7 @@ def retrieval_counts(
     index.require(embedder.name, embedder.dimension)
     asked = embed_questions(messages, "user_message", embedder, ["collection"])
     match = Match([QUESTION_KEY, "times_asked"], CHUNK_KEYS, k=k, decimals=None)
-    hits = nearest(asked, index.searchable(), match, within=["collection"])
+    hits = index.nearest(asked, match, within=["collection"])
     in_document = Window.partitionBy(*match.question_columns, "path").orderBy("rank")
     uses = hits.select(
         *CHUNK_KEYS,

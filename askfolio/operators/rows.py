@@ -30,9 +30,10 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def row_digest(rows: DataFrame) -> Column:
-    """A key that rows share exactly if they are equal in all columns, in any session."""
-    return F.sha2(F.to_json(F.struct(rows["*"]), {"timeZone": "UTC"}), 256)
+def row_digest(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """A key that rows share exactly if they are equal in these or all columns, in any session."""
+    values = [rows["*"]] if columns is None else columns
+    return F.sha2(F.to_json(F.struct(*values), {"timeZone": "UTC"}), 256)
 
 
 def hash_fraction(*keys: Column | str) -> Column:

@@ -49,17 +49,11 @@ def run_params(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", entries).where("value IS NOT NULL")
 
 
-def run_totals(outcomes: DataFrame) -> DataFrame:
-    """Each run's counts and sums over the outcomes of distinct calls."""
+def run_totals(outcomes: DataFrame, *further: Column) -> DataFrame:
+    """Each run's counts, sums and any further aggregates over the outcomes of distinct calls."""
     counts = [F.expr(count).alias(name) for name, count in _RUN_COUNTS.items()]
     latest = F.max("called_at").alias("last_called_at")
-    return outcomes.groupBy("run_id").agg(*counts, latest)
-
-
-def add_run_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the :func:`run_totals` of separate sets of calls."""
-    sums = [F.sum(name).alias(name) for name in _RUN_COUNTS]
-    return totals.groupBy(*keys).agg(*sums, F.max("last_called_at").alias("last_called_at"))
+    return outcomes.groupBy("run_id").agg(*counts, latest, *further)
 
 
 def with_run_rates(totals: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Scoring answers and summaries row by row, and reducing the scores to named metrics."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from askfolio.functions.readability import reading_counts, reading_grades
 from askfolio.functions.text import offensive_share, token_count
 from askfolio.operators.judging import Judge, OverlapJudge
 from askfolio.operators.running import with_preceding
+from askfolio.sources.replies import ReplyStore
 
 TOXICITY_THRESHOLD = 0.5
 TEXT_SCORES = ("flesch_kincaid_grade", "ari_grade", "token_count", "toxicity")
@@ -53,6 +55,10 @@ class Evaluator:
     def answer_scores(self) -> tuple[str, ...]:
         return (*ANSWER_SCORES, *self.extra_metrics)
 
+    def keeping(self, replies: ReplyStore) -> Self:
+        """These scorers with a store for the replies of the judge."""
+        return replace(self, judge=self.judge.keeping(replies))
+
     def score_texts(self, rows: DataFrame, prediction: str) -> DataFrame:
         """Add the scores that need no expected text: reading grades, length and toxicity."""
         text = F.col(prediction)

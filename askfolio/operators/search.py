@@ -6,40 +6,27 @@ Distances are squared Euclidean. Three plans give the same result:
 * If the questions are measured to be small, they are broadcast and the passages are scanned where
   they lie.
 * If every group's passages fill only a few blocks, each block of questions meets all of them.
-* Otherwise the passages are grouped into cells of similar vectors, each with a centre and a radius.
-  A question searches its nearest cell first, and then only the cells that reach as close to it as
-  the matches found there.
+* Otherwise the passages are grouped into :mod:`askfolio.operators.bounded_cells`, of which each
+  question skips most.
 """
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.operators.blocks import (
-    DEFAULT_BLOCK_BYTES,
     BlockLayout,
+    SearchLimits,
     match_few_questions,
-    match_in_blocks,
     needed_columns,
     ranked,
 )
-from askfolio.operators.cells import seed_centres, with_group_sizes, without_surplus_copies
+from askfolio.operators.bounded_cells import BoundedCells
+from askfolio.operators.cells import without_surplus_copies
 from askfolio.operators.distances import Match
 from askfolio.partitioning import is_small, measured_bytes
-from askfolio.workspace import materialize
-
-
-@dataclass(frozen=True)
-class SearchLimits:
-    """Bounds on what one task or one broadcast holds. They never change a result."""
-
-    broadcast_bytes: int = 32 << 20
-    broadcast_hits: int = 400_000
-    block_bytes: int = DEFAULT_BLOCK_BYTES
-    unpruned_blocks: int = 4
+from askfolio.workspace import scratch_folder
 
 
 def nearest(
@@ -50,18 +37,21 @@ def nearest(
     within: Sequence[str] = (),
     carry: Sequence[str] = (),
     limits: SearchLimits = SearchLimits(),
+    fit_cells: Callable[[], BoundedCells] | None = None,
 ) -> DataFrame:
     """The matching pairs with their ``distance`` and, for a top-k search, their ``rank`` from 1.
 
     Args:
         within: Columns of both sides. A question only meets the passages that agree in them.
         carry: Further passage columns to return. They are fetched for the final hits only.
+        fit_cells: Supplies the passages' cells if any are needed, instead of temporary ones.
     """
     asked, offered = needed_columns(questions, passages, match, within)
-    if not within and measured_bytes(asked) <= limits.broadcast_bytes:
+    may_broadcast = not within and limits.broadcast_bytes > 0
+    if may_broadcast and measured_bytes(asked) <= limits.broadcast_bytes:
         hits = match_few_questions(asked.toArrow(), offered, match)
     else:
-        hits = match_in_bulk(asked, offered, match, within, limits)
+        hits = _match_in_bulk(asked, offered, match, within, limits, fit_cells)
         if carry and is_small(asked) and is_small(passages):
             # Hits are tiny until their texts join them, and would be merged into too few tasks.
             cores = hits.sparkSession.sparkContext.defaultParallelism
@@ -87,53 +77,21 @@ def attach_context(
     return attached.withColumn("context", F.coalesce("context", F.array()))
 
 
-def match_in_bulk(
+def _match_in_bulk(
     questions: DataFrame,
     passages: DataFrame,
     match: Match,
-    within: Sequence[str] = (),
-    limits: SearchLimits = SearchLimits(),
+    within: Sequence[str],
+    limits: SearchLimits,
+    fit_cells: Callable[[], BoundedCells] | None,
 ) -> DataFrame:
     """Matches that include each question's best ones, not yet ranked, for sides of any size."""
-    questions, passages = needed_columns(questions, passages, match, within)
     layout = BlockLayout(questions, passages, within, limits.block_bytes)
     if not layout.has_more_passage_blocks_than(limits.unpruned_blocks):
         return layout.match(questions, passages, match)
-    members, balls = _cells(passages, match, layout)
-
-    def search(visits: DataFrame) -> DataFrame:
-        return match_in_blocks(visits, members, match, [*within, "_cell"], limits.block_bytes)
-
-    homed = materialize(_with_nearest_cell(questions, balls, within).drop("distance"), "homed")
-    at_home, keys = search(homed), list(match.question_columns)
-    if match.k:
-        at_home = materialize(ranked(at_home, match), "hits")
-        worst = at_home.where(F.col("rank") == match.k).select(*keys, "distance")
-        homed = homed.join(worst, keys, "left").fillna({"distance": math.inf})
-    else:
-        homed = homed.withColumn("distance", F.lit(match.max_distance))
-
-    # Pairs that only tie once their distances are rounded must be found too.
-    rounding = 0 if match.decimals is None else 10.0**-match.decimals
-    reach = {"_home": F.col("_cell"), "_radius": F.sqrt(F.col("distance") + rounding)}
-    touching = Match([*questions.columns, "_home"], ["_cell"], radius="_radius")
-    visits = match_in_blocks(homed.withColumns(reach), balls, touching, within)
-    return at_home.drop("rank").unionByName(search(visits.where("_cell != _home")))
-
-
-def _cells(passages: DataFrame, match: Match, layout: BlockLayout) -> tuple[DataFrame, DataFrame]:
-    """The passages with their ``_cell``, and the cells' centres with a ``_radius`` around all."""
-    within = layout.within
-    passages = materialize(without_surplus_copies(passages, match, within), "passages")
-    sized = layout.attach(with_group_sizes(passages, within))
-    centres = seed_centres(sized, match.passage_keys, within, F.col("_passage_blocks"))
-    centres = materialize(centres.withColumnRenamed("child", "_cell"), "centres")
-    members = materialize(_with_nearest_cell(passages, centres, within), "members")
-    radii = members.groupBy(*within, "_cell").agg(F.sqrt(F.max("distance")).alias("_radius"))
-    return members, materialize(centres.join(radii, [*within, "_cell"]), "balls")
-
-
-def _with_nearest_cell(rows: DataFrame, centres: DataFrame, within: Sequence[str]) -> DataFrame:
-    """A group's centres are so few that they share a block, which gives each row one match."""
-    whole_rows = Match(rows.columns, ["_cell"], k=1, decimals=None)
-    return match_in_blocks(rows, centres, whole_rows, within, 2 * DEFAULT_BLOCK_BYTES)
+    if fit_cells:
+        return fit_cells().match(questions, match)
+    spark = passages.sparkSession
+    cells = BoundedCells(spark, scratch_folder(spark, "cells"), match.passage_keys, within, limits)
+    cells.fit(without_surplus_copies(passages, match, within))
+    return cells.match(questions, match)

@@ -10,6 +10,7 @@ from askfolio.functions.templates import fill_template
 from askfolio.models.base import ChatModel
 from askfolio.operators.inference import generate_text
 from askfolio.settings import SummarySettings
+from askfolio.sources.replies import ReplyStore
 
 ITEM_SEPARATOR = "\n\n"
 _RESPONSES_TYPE = "array<struct<respondent_no: int, response: string>>"
@@ -65,6 +66,7 @@ def summarize_prompts(
     chat: ChatModel,
     settings: SummarySettings = SummarySettings(),
     traced: bool = False,
+    replies: ReplyStore | None = None,
 ) -> DataFrame:
     """Add the ``message`` sent for each non-null ``prompt``, and its ``summary`` or ``error``."""
     return generate_text(
@@ -75,4 +77,5 @@ def summarize_prompts(
         max_tokens=settings.max_output_tokens,
         output="summary",
         traced=traced,
+        replies=replies,
     )

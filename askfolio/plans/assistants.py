@@ -15,10 +15,12 @@ from askfolio.operators.scoring import Evaluator
 from askfolio.plans.indexing import build_index
 from askfolio.settings import QaSettings
 from askfolio.sources.files import qualified
+from askfolio.sources.replies import ReplyStore
 from askfolio.sources.run_store import RunStore, new_run_id
 from askfolio.sources.tables import Log
 from askfolio.sources.vector_index import VectorIndex
 
+PER_APP = ("collection",)
 HAS_USABLE_SETTINGS = "chunk_size > 1 AND chunk_overlap BETWEEN 0 AND chunk_size AND num_chunks > 0"
 
 
@@ -95,14 +97,19 @@ class Assistant:
         *,
         question: str = "inputs",
         within: Sequence[str] = (),
+        replies: ReplyStore | None = None,
     ) -> DataFrame:
         """Add the columns of :func:`askfolio.operators.answering.answer_questions`."""
         setup = self.index, self.embedder, self.chat, self.settings
-        return answer_questions(questions, *setup, question=question, within=within, cite=cite)
+        return answer_questions(
+            questions, *setup, question=question, within=within, cite=cite, replies=replies
+        )
 
-    def answer_turns(self, turns: DataFrame, cite: Citation = whole_context) -> DataFrame:
+    def answer_turns(
+        self, turns: DataFrame, cite: Citation = whole_context, replies: ReplyStore | None = None
+    ) -> DataFrame:
         """Answer chat messages, each from the documents of its own app's collection."""
-        return self.answer(turns, cite, question="user_message", within=["collection"])
+        return self.answer(turns, cite, question="user_message", within=PER_APP, replies=replies)
 
 
 def save_run(

@@ -8,6 +8,7 @@ from askfolio.operators.inference import generate_text, in_slices
 from askfolio.operators.rows import latest_rows, row_digest
 from askfolio.operators.scoring import Evaluator
 from askfolio.plans.assistants import Assistant
+from askfolio.sources.replies import ReplyStore
 from askfolio.sources.run_store import Attempt, RunStore
 
 ITEM_KEY = "item_key"
@@ -16,13 +17,22 @@ _OUTCOME = ("call_id", "context", "sources", "answer", "call_error")
 
 
 def attempt_run(
-    test_set: DataFrame, store: RunStore, run_id: str, assistant: Assistant, evaluator: Evaluator
+    test_set: DataFrame,
+    store: RunStore,
+    run_id: str,
+    assistant: Assistant,
+    evaluator: Evaluator,
+    replies: ReplyStore | None = None,
 ) -> Attempt:
     """Send the rows that have no stored answer, and score those that have no stored scores.
 
     Each test row with ``inputs`` gets a call of its own; only rows that are equal in all columns
     share one. A failed call of the chat model or of the judge is left for the next attempt.
+
+    A run reuses its own replies after a restart, and those of any runs that share its ``replies``.
     """
+    replies = replies and replies.by(ITEM_KEY)
+    ratings = replies or ReplyStore(store.spark, store.path(run_id, "ratings"), [ITEM_KEY])
     number = store.begin_attempt(run_id)
     traces, evaluation = store.traces(run_id), store.evaluation(run_id)
     items = test_set.withColumn(ITEM_KEY, row_digest(test_set)).drop(*_OUTCOME)
@@ -32,22 +42,27 @@ def attempt_run(
     prepared = with_contexts(unanswered, assistant.index, assistant.embedder, depth)
     labels = {"run_id": F.lit(run_id), "attempt": F.lit(number)}
     for part in in_slices(prepared, assistant.chat):
-        traces.append(_traced_calls(part, assistant).withColumns(labels))
+        traces.append(_traced_calls(part, assistant, replies).withColumns(labels))
 
     complete = None
     if evaluation.exists():
         complete = evaluation.read().where("NOT failed")
         items = items.join(complete.select(ITEM_KEY), ITEM_KEY, "left_anti")
     outcomes = latest_rows(traces.read(), [ITEM_KEY], ["attempt"]).select(ITEM_KEY, *_OUTCOME)
-    scored = evaluator.score_answers(items.join(outcomes, ITEM_KEY, "left"))
-    errors = [name for name in ("call_error", "judge_error") if name in scored.columns]
-    scored = scored.withColumn("failed", F.coalesce(*errors).isNotNull())
+    scored = evaluator.keeping(ratings).score_answers(items.join(outcomes, ITEM_KEY, "left"))
+    scored = scored.withColumn("failed", has_failed_call(scored, "call_error"))
     if complete is not None:
         scored = scored.unionByName(complete, allowMissingColumns=True)
     evaluation.overwrite(scored, {"judge": evaluator.judge.name})
     return Attempt(run_id, number, assistant.chat.name, evaluation.read().where("failed").count())
 
 
+def has_failed_call(scored: DataFrame, chat_error: str) -> Column:
+    """Whether a row's call of the chat model failed, or that of a judge which makes calls."""
+    errors = [name for name in (chat_error, "judge_error") if name in scored.columns]
+    return F.coalesce(*errors).isNotNull()
+
+
 def call_log(store: RunStore, run_id: str) -> DataFrame:
     """A run's chat calls with their judge's verdicts, in the columns of the standard call log.
 
@@ -65,7 +80,7 @@ def call_log(store: RunStore, run_id: str) -> DataFrame:
     return store.traces(run_id).read().drop(ITEM_KEY).join(ratings, "call_id", "left")
 
 
-def _traced_calls(rows: DataFrame, assistant: Assistant) -> DataFrame:
+def _traced_calls(rows: DataFrame, assistant: Assistant, replies: ReplyStore | None) -> DataFrame:
     settings, context = assistant.settings, F.col("context")
     message = system_message(settings.system_prompt, context, F.col("inputs"))
     calls = generate_text(
@@ -78,6 +93,7 @@ def _traced_calls(rows: DataFrame, assistant: Assistant) -> DataFrame:
         output="answer",
         error="call_error",
         traced=True,
+        replies=replies,
     )
     return calls.withColumns(named_sources(context) | {"context": F.transform(context, _as_logged)})
 

@@ -7,14 +7,20 @@ from askfolio.models.base import ChatModel
 from askfolio.operators.call_log import render_prompts, send_prompts
 from askfolio.operators.rows import drop_repeats
 from askfolio.operators.scoring import Evaluator, summarize_scores
+from askfolio.sources.keyed_tables import KeyedTable
+from askfolio.sources.replies import paid_replies
 from askfolio.sources.run_store import RunStore
-from askfolio.sources.tables import KeyedTable, Table
+from askfolio.sources.tables import Table
 from askfolio.workspace import materialize
 
 
 def replay_calls(calls: DataFrame, runs: DataFrame, chat: ChatModel, replies: Table) -> None:
-    """Send every logged prompt to a model under its run's settings, and store the replies."""
-    sent = send_prompts(render_prompts(drop_repeats(calls, "call_id"), runs), chat)
+    """Send every logged prompt to a model under its run's settings, and store the replies.
+
+    Paid replies are kept beside the table as they come, so a restart sends only the rest.
+    """
+    kept = paid_replies(replies.spark, f"{replies.path}/calls", chat)
+    sent = send_prompts(render_prompts(drop_repeats(calls, "call_id"), runs), chat, kept)
     columns = ["call_id", "run_id", "status", "reply", "error"]
     replies.overwrite(sent.select(*columns), {"chat_model": chat.name})
 
@@ -29,7 +35,8 @@ def store_calls(calls: DataFrame, folder: str) -> KeyedTable:
 def retry_failed_calls(stored: KeyedTable, runs: DataFrame, chat: ChatModel) -> None:
     """Send the calls that have a prompt but no answer again, and upsert the outcomes."""
     failed = stored.read().where("answer IS NULL")
-    sent = send_prompts(render_prompts(failed, runs).where("status = 'ok'"), chat)
+    kept = paid_replies(stored.spark, f"{stored.path}/retries", chat)
+    sent = send_prompts(render_prompts(failed, runs).where("status = 'ok'"), chat, kept)
     outcome = {"answer": F.col("reply"), "call_error": F.col("error"), "retried": F.lit(True)}
     stored.merge(sent.withColumns(outcome).select(*failed.columns))
 
@@ -45,6 +52,6 @@ def log_call_metrics(calls: DataFrame, store: RunStore, evaluator: Evaluator = E
     if store.metrics.exists():
         logged = materialize(store.metrics.read().select("run_id").distinct(), "logged")
         calls = calls.join(logged, "run_id", "left_anti")
-    names = evaluator.answer_scores
+    names, evaluator = evaluator.answer_scores, evaluator.keeping(store.replies.by("call_id"))
     scores = materialize(score_calls(calls, evaluator).select("run_id", *names), "scores")
     store.log_metrics(summarize_scores(scores, ["run_id"], names))

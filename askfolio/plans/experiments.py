@@ -15,12 +15,13 @@ from askfolio.models.base import CallsFailed
 from askfolio.operators.extraction import extract_text
 from askfolio.operators.scoring import summarize_scores, with_blank_row
 from askfolio.plans.assistants import Assistant, Models
-from askfolio.plans.attempts import attempt_run
+from askfolio.plans.attempts import attempt_run, has_failed_call
 from askfolio.plans.indexing import build_index
 from askfolio.session import map_concurrently
 from askfolio.settings import QaSettings
 from askfolio.sources.folders import is_ingestible
 from askfolio.sources.pdf import PdfParser, parse_text_export
+from askfolio.sources.replies import ReplyStore
 from askfolio.sources.run_store import Attempt, RunStore, new_run_id
 from askfolio.sources.tables import Table
 from askfolio.sources.vector_index import VectorIndex
@@ -33,10 +34,11 @@ MAX_CONCURRENT_RUNS = 4
 
 @dataclass(frozen=True)
 class Experiment:
-    """The settings and the models of one run."""
+    """The settings and the models of one run, and any replies that it shares with others."""
 
     settings: QaSettings = QaSettings()
     models: Models = field(default_factory=Models)
+    replies: ReplyStore | None = None
 
 
 def run_qa_experiment(
@@ -84,7 +86,7 @@ def run_experiments(
 
     def attempt(run_id: str) -> Attempt:
         assistant, evaluator = assistants[run_id], runs[run_id].models.evaluator
-        ended = attempt_run(test_set, store, run_id, assistant, evaluator)
+        ended = attempt_run(test_set, store, run_id, assistant, evaluator, runs[run_id].replies)
         if ended.failed_calls:
             log.warning("%d calls of run %s failed; resume it", ended.failed_calls, run_id)
         else:
@@ -188,8 +190,8 @@ def answer_from_files(
     """Go from raw PDF files to scored answers, reusing the stages that the folder holds already.
 
     The stages are the tables ``documents``, which gives each unreadable file a ``parse_error``,
-    ``index`` and ``answers``. A stage is redone if its settings differ, and failed chat calls are
-    sent again. Use a new folder for other files or questions.
+    ``index`` and ``answers``. A stage is redone if its settings differ, and only the chat and
+    judge calls without a reply are sent again. Use a new folder for other files or questions.
     """
     spark, embedder = files.sparkSession, models.embedder
     documents, answers = Table(spark, f"{folder}/documents"), Table(spark, f"{folder}/answers")
@@ -204,11 +206,12 @@ def answer_from_files(
 
     assistant = Assistant(index, settings, embedder, models.chat)
     made_with = assistant.logged_settings() | {"judge": models.evaluator.judge.name}
-    if not answers.exists() or answers.properties() != made_with:
-        answers.overwrite(models.evaluator.score_answers(assistant.answer(test_set)), made_with)
-    elif not (failed := answers.read().where("error IS NOT NULL")).isEmpty():
-        resent = models.evaluator.score_answers(assistant.answer(failed.select(*test_set.columns)))
-        answers.overwrite(answers.read().where("error IS NULL").unionByName(resent), made_with)
+    is_current = answers.exists() and answers.properties() == made_with
+    if not is_current or answers.read().where(has_failed_call(answers.read(), "error")).head():
+        replies = ReplyStore(spark, f"{folder}/replies")
+        evaluator = models.evaluator.keeping(replies.by(*test_set.columns))
+        scored = evaluator.score_answers(assistant.answer(test_set, replies=replies))
+        answers.overwrite(scored, made_with)
     return answers.read()
 
 

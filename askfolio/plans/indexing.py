@@ -54,24 +54,31 @@ def build_index(
 
 
 def refresh_index(
-    index: VectorIndex, store: DocumentStore, changes: DataFrame, embedder: Embedder
+    index: VectorIndex,
+    store: DocumentStore,
+    changes: DataFrame,
+    embedder: Embedder,
+    cache: Log | None = None,
 ) -> None:
     """Merge changes into a store, and into any index that was built from the same documents.
 
     Only documents whose winning change the index lacks are chunked and embedded. So a repeated
-    refresh embeds nothing, and one that failed half way is completed by running it again.
+    refresh embeds nothing, and one that failed half way is completed by running it again. Of the
+    store and the index, only the parts that hold the changed paths are read and rewritten.
     """
     index.require(embedder.name, embedder.dimension)
     if index.chunking is None:
         raise IndexMismatch(f"{index.folder} was embedded elsewhere, and its chunking is unknown")
     store.merge(changes)
     paths = changes.where(IS_CHANGE).select("path")
-    version = ["path", "change_id"]
-    indexed = index.table.read().select(*version).dropna().distinct()
+    version, places = ["path", "change_id"], F.explode("collections").alias("collection")
     winners = store.table.lookup(paths).where("change_id IS NOT NULL")
-    stale = materialize(winners.join(indexed, version, "left_anti"), "stale")
-    chunks = embedded_chunks(stale.where("NOT deleted").drop("deleted"), embedder, index.chunking)
-    index.replace_documents(stale.select("collection", *version), chunks)
+    indexed = index.table.parts_of(winners.select(places, "path")).select(*version)
+    stale = materialize(winners.join(indexed.dropna().distinct(), version, "left_anti"), "stale")
+    if not stale.isEmpty():
+        documents = stale.where("NOT deleted").drop("deleted", "collections")
+        chunks = embedded_chunks(documents, embedder, index.chunking, cache=cache)
+        index.replace_documents(stale.select(places, *version), chunks)
 
 
 def update_embedding_store(

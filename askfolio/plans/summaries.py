@@ -29,8 +29,10 @@ from askfolio.operators.surveys import (
 from askfolio.plans.uploads import load_surveys
 from askfolio.settings import SummarySettings
 from askfolio.sources import files
+from askfolio.sources.keyed_tables import KeyedTable
+from askfolio.sources.replies import ReplyStore, paid_replies
 from askfolio.sources.run_store import Attempt, RunStore, new_run_id
-from askfolio.sources.tables import KeyedTable, Log, Table
+from askfolio.sources.tables import Log, Table
 
 
 def summarize_survey(
@@ -39,13 +41,16 @@ def summarize_survey(
     summary_table: str,
     chat: ChatModel,
     settings: SummarySettings = SummarySettings(),
+    replies: ReplyStore | None = None,
 ) -> None:
     """Replace a catalog table with a survey sheet and each row's ``summary`` or ``error``.
 
-    ``survey`` is the sheet, or the name of the catalog table that holds it.
+    ``survey`` is the sheet, or the name of the catalog table that holds it. With a store of
+    ``replies``, a job that is stopped or run again sends only the rows that have none.
     """
     sheet = spark.table(survey) if isinstance(survey, str) else survey
-    _save_summaries(summarize_prompts(with_prompts(sheet), chat, settings), summary_table)
+    summarized = summarize_prompts(with_prompts(sheet), chat, settings, replies=replies)
+    _save_summaries(summarized, summary_table)
 
 
 def run_survey_experiment(
@@ -95,8 +100,9 @@ def summarize_uploads(
     """Replace ``summaries`` with one row per record of the uploaded survey files."""
     prompt = survey_prompt(F.col("question"), F.col("responses"))
     prompts = load_surveys(uploads, rejects).withColumn("prompt", prompt)
+    replies = paid_replies(summaries.spark, f"{summaries.path}/calls", chat)
     summaries.overwrite(
-        summarize_prompts(prompts, chat, settings).selectExpr(
+        summarize_prompts(prompts, chat, settings, replies=replies).selectExpr(
             "path",
             "record_no",
             "question",

@@ -27,6 +27,14 @@ def document_index(spark: SparkSession, data_dir: str) -> VectorIndex:
     return indexing.build_index(documents, scratch_folder(spark, "index"), HashingEmbedder())
 
 
+def passage_index(spark: SparkSession, data_dir: str) -> VectorIndex:
+    """The passages that were embedded elsewhere, saved as a new index and reopened."""
+    folder = scratch_folder(spark, "index")
+    passages = read_dataset(spark, data_dir, "index_passages")
+    VectorIndex.save(passages, folder, PASSAGE_MODEL, PASSAGE_DIMENSION, keys=["passage_id"])
+    return VectorIndex.open(spark, folder, PASSAGE_MODEL, PASSAGE_DIMENSION)
+
+
 def document_store(spark: SparkSession, data_dir: str) -> DocumentStore:
     """A new store that holds all documents."""
     store = DocumentStore(spark, scratch_folder(spark, "documents"))
@@ -70,11 +78,8 @@ def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and reopen an index made elsewhere, and say which of its vectors can be searched."""
-    folder = scratch_folder(spark, "index")
-    passages = read_dataset(spark, data_dir, "index_passages")
-    VectorIndex.save(passages, folder, PASSAGE_MODEL, PASSAGE_DIMENSION)
-    index = VectorIndex.open(spark, folder, PASSAGE_MODEL, PASSAGE_DIMENSION)
-    return index.checked().select("passage_id", "path", "chunk_no", "status", "squared_norm")
+    checked = passage_index(spark, data_dir).checked()
+    return checked.select("passage_id", "path", "chunk_no", "status", "squared_norm")
 
 
 def merge_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:

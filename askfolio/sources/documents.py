@@ -3,23 +3,32 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from askfolio.operators.rows import latest_rows
-from askfolio.sources.tables import Batch, KeyedTable
+from askfolio.sources.keyed_tables import KeyedTable
+from askfolio.sources.tables import Batch
 
 DOCUMENT_COLUMNS = ("path", "modification_time", "length", "collection", "title", "pdf_text")
 IS_CHANGE = "kind IN ('put', 'delete')"
 
+_VERSION_COLUMNS = (*DOCUMENT_COLUMNS, "array(collection) AS collections")
+
 
 def _winning_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_rows(versions, keys, ["modification_time", "change_id"])
+    content = F.struct(*versions.drop(*keys, "collections").columns)
+    winners = versions.groupBy(*keys).agg(
+        F.max_by(content, F.struct("modification_time", "change_id")).alias("winner"),
+        F.array_distinct(F.flatten(F.collect_set("collections"))).alias("collections"),
+    )
+    return winners.select(*keys, "winner.*", "collections")
 
 
 class DocumentStore:
     """Documents by path, where the version with the latest ``modification_time`` wins.
 
     On a tie a change beats a loaded row and the greater ``change_id`` beats the smaller. A delete
-    is kept as a marker, so that an older put which arrives late cannot bring its path back.
+    is kept as a marker, so that an older put which arrives late cannot bring its path back. Each
+    path also lists the ``collections`` that it has been in, under which an index may hold it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,16 +37,16 @@ class DocumentStore:
     def load(self, documents: DataFrame) -> None:
         """Replace the store's content by documents with a unique ``path``."""
         self.table.overwrite(
-            documents.selectExpr(*DOCUMENT_COLUMNS, "bigint(NULL) AS change_id", "false AS deleted")
+            documents.selectExpr(*_VERSION_COLUMNS, "bigint(NULL) AS change_id", "false AS deleted")
         )
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Apply puts and deletes. Their order and any repeats make no difference."""
         versions = changes.where(IS_CHANGE).selectExpr(
-            *DOCUMENT_COLUMNS, "change_id", "kind = 'delete' AS deleted"
+            *_VERSION_COLUMNS, "change_id", "kind = 'delete' AS deleted"
         )
         self.table.merge(versions, batch)
 
     def current(self) -> DataFrame:
         """The surviving documents, with the ``change_id`` of those that a change brought."""
-        return self.table.read().where("NOT deleted").drop("deleted")
+        return self.table.read().where("NOT deleted").drop("deleted", "collections")

@@ -37,6 +37,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [item.getPath().getName() for item in system.listStatus(location) if item.isDirectory()]
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def set_modification_time(spark: SparkSession, path: str, milliseconds: int) -> None:
     system, location = _locate(spark, path)
     system.setTimes(location, milliseconds, -1)

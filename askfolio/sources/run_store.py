@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.sources import files
+from askfolio.sources.replies import ReplyStore
 from askfolio.sources.tables import Log, Table
 
 FINISHED = "FINISHED"
@@ -45,6 +46,7 @@ class RunStore:
         self.params = Log(spark, f"{root}/params", sort_by=["run_id"])
         self.metrics = Log(spark, f"{root}/metrics", sort_by=["run_id"])
         self.attempts = Log(spark, f"{root}/attempts")
+        self.replies = ReplyStore(spark, f"{root}/replies")
         self.deployment = Table(spark, f"{root}/deployment")
 
     def path(self, run_id: str, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs replace, merge into or append to.
+"""Parquet tables that jobs replace or append to.
 
 Every write goes to a new folder, which counts only once a small marker or its final name says so.
 A failed write therefore leaves the earlier table readable, a job may read the table that it is
@@ -6,8 +6,9 @@ writing, and a replayed stream batch is recognised. Reading is always a plain Pa
 nothing is ever deleted.
 """
 
+import hashlib
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
@@ -17,14 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askfolio.sources import files
-from askfolio.workspace import materialize, scratch_folder
+from askfolio.workspace import scratch_folder
 
-BUCKETS_SETTING = "spark.askfolio.table.buckets"
-
-_BUCKET = "key_bucket"
-
-MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
-"""Reduces the rows that share the given keys. It must accept its own results as input."""
+_DATA = "data-"
+_APPEND = "log_append"
+_PARTITION = "log_partition"
 
 
 class Batch(NamedTuple):
@@ -38,15 +36,29 @@ class Batch(NamedTuple):
         return f"{self.stream_id}-{self.number}"
 
 
+class Part(NamedTuple):
+    """The folders, and their bytes, with the rows from the key ``start`` up to the next part."""
+
+    start: str | None = None
+    folders: Sequence[str] = ()
+    size: int = 0
+
+    def with_folder(self, folder: str, size: int) -> "Part":
+        return Part(self.start, [*self.folders, folder], self.size + size)
+
+
 @dataclass(frozen=True)
 class _Marker:
     version: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    buckets: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    parts: Sequence[Part] = (Part(),)
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Table:
     """A table that is replaced as a whole, by one writer at a time."""
@@ -58,56 +70,81 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self._marker_file(1))
 
+    def version(self) -> int:
+        """How many writes the table has had."""
+        # Versions are consecutive, so the last one is found without listing them all.
+        version, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._marker_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     def properties(self) -> dict[str, Any]:
         """The settings that were stored with the last overwrite."""
         return self._existing_marker().properties
 
     def read(self) -> DataFrame:
         marker = self._existing_marker()
-        return self._scan(marker, marker.folders)
+        return self._scan(marker.columns, marker.parts)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the stored columns."""
-        return self._scan(self._existing_marker(), [])
+        return self._scan(self._existing_marker().columns, [])
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
-        self._commit(rows, replace(self._marker(), folders={}, properties=dict(properties or {})))
+        """Replace the content by rows as they are."""
+        emptied = replace(self._marker(), parts=[Part()], properties=dict(properties or {}))
+        self._commit(rows, emptied)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions or failed writes use.
+
+        They may be removed while no job is writing the table or reading an earlier version of it.
+        """
+        used = {folder for part in self._existing_marker().parts for folder in part.folders}
+        partly_used, found = {folder.partition("/")[0] for folder in used} - used, []
+        for top in files.subfolders(self.spark, self.path):
+            if top in partly_used:
+                found += (f"{top}/{n}" for n in files.subfolders(self.spark, f"{self.path}/{top}"))
+            elif top.startswith(_DATA):
+                found.append(top)
+        return sorted(f"{self.path}/{folder}" for folder in found if folder not in used)
 
     def _commit(self, rows: DataFrame, marker: _Marker, batch: Batch | None = None) -> None:
-        """Write rows, and then a marker that adds their folders to those of the given one."""
+        """Write rows, and then a marker that adds their folders to the parts of the given one."""
         following = replace(
-            self._write(rows, f"data-{uuid.uuid4().hex}", marker),
+            marker,
             version=marker.version + 1,
             schema=rows.schema.jsonValue(),
+            parts=self._write(rows, marker.parts),
             last_batches=marker.last_batches | dict([batch] if batch else []),
         )
         files.write_json(self.spark, self._marker_file(following.version), asdict(following))
 
-    def _write(self, rows: DataFrame, folder: str, marker: _Marker) -> _Marker:
+    def _write(self, rows: DataFrame, parts: Sequence[Part]) -> list[Part]:
+        folder = self._new_folder()
         rows.write.parquet(f"{self.path}/{folder}")
-        return replace(marker, folders={"": [folder]})
+        return [Part(folders=[folder])]
 
-    def _scan(self, marker: _Marker, partitions: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(marker.schema)
-        paths = [f"{self.path}/{top}/{name}" for name in partitions for top in marker.folders[name]]
+    def _scan(self, columns: StructType, parts: Iterable[Part]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for part in parts for folder in part.folders]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.createDataFrame([], columns).limit(0)
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def _new_folder(self) -> str:
+        return _DATA + uuid.uuid4().hex
 
     def _marker_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
     def _marker(self) -> _Marker:
-        # Versions are consecutive, so the last one is found without listing them all.
-        version, step = 0, 1
-        while step:
-            if files.exists(self.spark, self._marker_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if not version:
+        if not (version := self.version()):
             return _Marker()
-        return _Marker(**files.read_json(self.spark, self._marker_file(version)))
+        saved = files.read_json(self.spark, self._marker_file(version))
+        return _Marker(**saved | {"parts": [Part(*part) for part in saved["parts"]]})
 
     def _existing_marker(self) -> _Marker:
         marker = self._marker()
@@ -116,131 +153,68 @@ class Table:
         return marker
 
 
-class KeyedTable(Table):
-    """A table partitioned by a hash of its keys. A merge rewrites only the buckets it touches.
-
-    It has as many buckets as ``spark.askfolio.table.buckets`` says when it is first filled or is
-    overwritten, by default one for each core of the cluster.
-    """
+class Log:
+    """An append-only table. Each append is a folder of its own, so writers need not take turns."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str],
-        rule: MergeRule | None = None,
-        bucket_by: Sequence[str] | None = None,
+        sort_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ):
-        """Without a ``rule``, merged rows replace all stored rows with their keys.
+        """``sort_by`` orders each file, so that filters on those columns skip most of it.
 
-        ``bucket_by`` names those of the keys by which rows are looked up, if not all.
+        Each value of the string column ``partition_by`` gets files of its own. Their folders are
+        named by its digest, so that a value may hold any characters.
         """
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.rule = rule
-        self.bucket_by = list(bucket_by or keys)
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether a stream batch has been written already."""
-        return bool(batch) and batch.number <= self._marker().last_batches.get(batch.stream_id, -1)
-
-    def buckets_of(self, wanted: DataFrame) -> DataFrame:
-        """All rows of the buckets that the ``bucket_by`` columns of ``wanted`` fall into."""
-        marker = self._existing_marker()
-        return self._scan(marker, self._touched(wanted, marker))
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in all of its columns."""
-        return self.buckets_of(wanted).join(_distinct(wanted), wanted.columns, "left_semi")
-
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert or update rows. A stream batch that the table holds already is ignored."""
-        if self.holds(batch):
-            return
-        marker, touched = self._marker(), []
-        if self.rule:
-            rows = self.rule(rows, self.keys)
-        if marker.version:
-            rows = materialize(_conformed(rows, marker.schema, self.path), "changes")
-            touched = self._touched(rows, marker)
-            rows = self._merged(self._scan(marker, touched), rows).select(*rows.columns)
-        untouched = {name: marker.folders[name] for name in marker.folders.keys() - set(touched)}
-        self._commit(rows, replace(marker, folders=untouched), batch)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Like :meth:`merge`, but only add the rows, so that nothing is rewritten."""
-        if not self.holds(batch):
-            marker = self._marker()
-            rows = _conformed(rows, marker.schema, self.path) if marker.version else rows
-            self._commit(rows, marker, batch)
-
-    def overwrite(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
-        """Replace the content by rows as they are, without applying the rule to them."""
-        emptied = replace(self._marker(), buckets=0, folders={}, properties=dict(properties or {}))
-        self._commit(rows, emptied)
-
-    def _merged(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        if self.rule:
-            return self.rule(stored.unionByName(rows), self.keys)
-        replaced = _distinct(rows.select(F.struct(*self.keys).alias("_key")))
-        kept = stored.join(replaced, F.struct(*self.keys) == F.col("_key"), "left_anti")
-        return kept.unionByName(rows)
-
-    def _write(self, rows: DataFrame, folder: str, marker: _Marker) -> _Marker:
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = marker.buckets or int(self.spark.conf.get(BUCKETS_SETTING, None) or cores)
-        placed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)))
-        placed.hint("rebalance", _BUCKET).write.parquet(f"{self.path}/{folder}", None, _BUCKET)
-        filled = files.subfolders(self.spark, f"{self.path}/{folder}")
-        written = {name: [*marker.folders.get(name, []), folder] for name in filled}
-        return replace(marker, buckets=buckets, folders=marker.folders | written)
-
-    def _touched(self, rows: DataFrame, marker: _Marker) -> list[str]:
-        schema = StructType.fromJson(marker.schema)
-        key = F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in self.bucket_by))
-        numbers = rows.agg(F.collect_set(F.pmod(key, F.lit(marker.buckets)))).first()[0]
-        return sorted(marker.folders.keys() & {f"{_BUCKET}={number}" for number in numbers})
-
-
-class Log:
-    """An append-only table. Each append is a folder of its own, so writers need not take turns."""
-
-    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = ()):
-        """``sort_by`` orders each file, so that filters on those columns skip most of it."""
         self.spark = spark
         self.path = path
         self.sort_by = list(sort_by)
+        self.partition_by = partition_by
         self._schema_file = f"{path}/schema.json"
+        self._rows = f"{path}/rows"
 
     def exists(self) -> bool:
         return files.exists(self.spark, self._schema_file)
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether a stream batch has been appended already."""
-        return bool(batch) and files.exists(self.spark, f"{self.path}/rows/{batch.name}")
+        return bool(batch) and files.exists(self.spark, f"{self._rows}/{_APPEND}={batch.name}")
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(files.read_json(self.spark, self._schema_file))
-        return self.spark.read.schema(schema).parquet(f"{self.path}/rows", recursiveFileLookup=True)
+        return self.spark.read.schema(self._columns()).parquet(self._rows, recursiveFileLookup=True)
+
+    def partition(self, value: str) -> DataFrame:
+        """The rows with one value of ``partition_by``. No other's files are listed or opened."""
+        columns, name = self._columns(), hashlib.sha256(value.encode()).hexdigest()
+        folders = f"{self._rows}/*/{_PARTITION}={name}"
+        if not files.matches_any(self.spark, folders):
+            return self.spark.createDataFrame([], columns).limit(0)
+        reader = self.spark.read.schema(f"{columns.toDDL()}, {_PARTITION} string")
+        rows = reader.option("basePath", self._rows).parquet(folders)
+        return rows.where(F.col(_PARTITION) == name).drop(_APPEND, _PARTITION)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. A stream batch that the table holds already is ignored."""
         if self.holds(batch):
             return
         if self.exists():
-            rows = _conformed(rows, files.read_json(self.spark, self._schema_file), self.path)
+            rows = conformed(rows, self._columns(), self.path)
         else:
-            files.make_folder(self.spark, f"{self.path}/rows")
+            files.make_folder(self.spark, self._rows)
             with suppress(FileExistsError):
                 files.write_json(self.spark, self._schema_file, rows.schema.jsonValue())
+        partitions = [_PARTITION] if self.partition_by else []
+        if partitions:
+            rows = rows.withColumn(_PARTITION, F.sha2(self.partition_by, 256))
+            rows = rows.hint("rebalance", _PARTITION)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
+            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         name = uuid.uuid4().hex
         draft = f"{self.path}/drafts/{name}"
-        rows.write.parquet(draft)
-        files.rename(self.spark, draft, f"{self.path}/rows/{batch.name if batch else name}")
+        rows.write.parquet(draft, partitionBy=partitions or None)
+        files.rename(self.spark, draft, f"{self._rows}/{_APPEND}={batch.name if batch else name}")
 
     def missing(
         self, rows: DataFrame, keys: Sequence[str], among: Column | str = "true"
@@ -250,24 +224,18 @@ class Log:
             return rows
         return rows.join(self.read().where(among).select(*keys), list(keys), "left_anti")
 
-
-def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The merge rule of running totals: all other columns are summed."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*sums)
+    def _columns(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return StructType.fromJson(files.read_json(self.spark, self._schema_file))
 
 
 def scratch_table(spark: SparkSession, purpose: str) -> Table:
     return Table(spark, scratch_folder(spark, purpose))
 
 
-def _distinct(keys: DataFrame) -> DataFrame:
-    """Adaptive execution splits a very common key only if both sides are shuffled anew."""
-    return keys.distinct().hint("rebalance")
-
-
-def _conformed(rows: DataFrame, schema: dict[str, Any], path: str) -> DataFrame:
-    stored = StructType.fromJson(schema)
+def conformed(rows: DataFrame, stored: StructType, path: str) -> DataFrame:
+    """Rows with their columns in the order of a table's, whose names and types they must have."""
     if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
         raise ValueError(f"{path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
     return rows.select(*stored.names)

@@ -1,16 +1,35 @@
-"""A saved table of passages and their vectors, tied to the model that embedded them."""
+"""A saved table of passages and their vectors, tied to the model that embedded them.
 
-from dataclasses import asdict
+Passages are stored by collection and path, in parts of bounded size, so a changed document rewrites
+one part even of a huge collection. For searching a large index, its vectors are saved once more by
+cell (see :mod:`askfolio.operators.bounded_cells`), and those cells follow every change.
+"""
+
+import uuid
+from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.functions.citations import top_folder
 from askfolio.functions.vectors import is_usable, squared_norm, vector_status
+from askfolio.operators import search
+from askfolio.operators.blocks import SearchLimits, ranked
+from askfolio.operators.bounded_cells import BoundedCells
+from askfolio.operators.distances import VECTOR, Match
 from askfolio.settings import Chunking
-from askfolio.sources.tables import Batch, KeyedTable
+from askfolio.sources import files
+from askfolio.sources.keyed_tables import KeyedTable
+from askfolio.sources.tables import Batch
 from askfolio.workspace import materialize
 
+CHUNK_KEYS = ("path", "chunk_no")
+
+_PLACE = ("collection", "path")
+
 
 class IndexMismatch(ValueError):
     """The vectors of an index cannot be compared with those of the given model."""
@@ -19,17 +38,20 @@ class IndexMismatch(ValueError):
 class VectorIndex:
     """Passages with ``path``, ``chunk_no``, ``embedding`` and any metadata, kept by collection."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, limits: SearchLimits = SearchLimits()):
+        self.spark = spark
         self.folder = folder
+        self.limits = limits
         self.table = self._table(spark, folder)
         manifest = self.table.properties()
         self.model: str = manifest["model"]
         self.dimension: int = manifest["dimension"]
+        self.keys: list[str] = manifest["keys"]
         self.chunking = Chunking(**manifest["chunking"]) if manifest["chunking"] else None
 
     @staticmethod
     def _table(spark: SparkSession, folder: str) -> KeyedTable:
-        return KeyedTable(spark, folder, ["collection", "path"], bucket_by=["collection"])
+        return KeyedTable(spark, folder, _PLACE, split_by=["chunk_no"])
 
     @classmethod
     def exists(cls, spark: SparkSession, folder: str) -> bool:
@@ -43,15 +65,18 @@ class VectorIndex:
         model: str,
         dimension: int,
         chunking: Chunking | None = None,
+        keys: Sequence[str] = CHUNK_KEYS,
     ) -> "VectorIndex":
         """Replace the folder's passages and the record of how they were made, in one step.
 
         Leave ``chunking`` out for passages that were embedded elsewhere. The ``collection``
         defaults to the top folder of the path, and ``change_id``, which a refresh sets, to null.
+        ``keys`` are the columns that name a passage in search results.
         """
         manifest = {
             "model": model,
             "dimension": dimension,
+            "keys": list(keys),
             "chunking": asdict(chunking) if chunking else None,
         }
         defaults = {"collection": top_folder(F.col("path")), "change_id": F.lit(None).cast("long")}
@@ -75,16 +100,13 @@ class VectorIndex:
 
     def passages(self, collections: DataFrame | None = None) -> DataFrame:
         """All passages, or those stored with the values of a ``collection`` column."""
-        rows = self.table.read() if collections is None else self.table.buckets_of(collections)
-        # A row without a chunk number only records which version its document has.
-        return rows.where("chunk_no IS NOT NULL")
+        if collections is None:
+            return _only_passages(self.table.read())
+        return _only_passages(self.table.parts_of(collections.select("collection")))
 
     def searchable(self, collections: DataFrame | None = None) -> DataFrame:
         """Those of the :meth:`passages` whose vectors are usable."""
-        if self.chunking:
-            # Made from documents by this library, which checks each vector as it is embedded.
-            return self.passages(collections)
-        return self.passages(collections).where(is_usable(F.col("embedding"), self.dimension))
+        return self._usable(self.passages(collections))
 
     def checked(self) -> DataFrame:
         """All passages with the ``status`` and, if that is ``ok``, the ``squared_norm``."""
@@ -95,25 +117,110 @@ class VectorIndex:
             .withColumn("squared_norm", F.when(F.col("status") == "ok", squared_norm(vector)))
         )
 
-    def replace_documents(
+    def nearest(
         self,
-        documents: DataFrame,
-        passages: DataFrame,
-        batch: Batch | None = None,
+        questions: DataFrame,
+        match: Match,
         *,
-        may_have_moved: bool = True,
+        within: Sequence[str] = (),
+        carry: Sequence[str] = (),
+    ) -> DataFrame:
+        """Search exactly, as :func:`askfolio.operators.search.nearest` does.
+
+        With saved cells, only the files that can hold a match are read. Otherwise the first
+        search that is large enough to need cells saves them for all later ones.
+        """
+        cells = self.cells(within)
+        if cells is None:
+            passages = self.searchable(questions if "collection" in within else None)
+            how = {"limits": self.limits, "fit_cells": partial(self.save_cells, within)}
+            return search.nearest(questions, passages, match, within=within, carry=carry, **how)
+
+        added = [name for name in _PLACE if carry and name not in match.passage_keys]
+        hits = cells.match(questions, replace(match, passage_keys=[*match.passage_keys, *added]))
+        if match.k:
+            hits = ranked(hits, match)
+        if not carry:
+            return hits
+        hits = materialize(hits, "hits")
+        carried = self.table.parts_of(hits).select(*match.passage_keys, *carry)
+        return carried.join(hits.drop(*added), list(match.passage_keys))
+
+    def cells(self, within: Sequence[str] = ()) -> BoundedCells | None:
+        """The saved cells for searches within these columns, if they cover the current passages."""
+        record = self._cells_record(within)
+        if not files.exists(self.spark, record):
+            return None
+        return self._cells_named(files.read_json(self.spark, record), within)
+
+    def save_cells(self, within: Sequence[str] = ()) -> BoundedCells:
+        """Fit and save cells, unless there are some. Saving the index anew discards them."""
+        if cells := self.cells(within):
+            return cells
+        record, name = self._cells_record(within), uuid.uuid4().hex
+        cells = self._cells_named(name, within)
+        cells.fit(self._for_cells(self.table.read(), within))
+        # Of searches that fit cells at the same time, the first to finish has its cells kept.
+        with suppress(FileExistsError):
+            files.write_json(self.spark, record, name)
+        return cells
+
+    def prepare(self, within: Sequence[str] = ()) -> None:
+        """Save cells now if any search within these columns could need them."""
+        if self.cells(within) is None:
+            sizes = self.passages().groupBy(*within).count()
+            if sizes.where(F.col("count") > self.limits.unpruned_rows(self.dimension)).head():
+                self.save_cells(within)
+
+    def replace_documents(
+        self, documents: DataFrame, passages: DataFrame, batch: Batch | None = None
     ) -> None:
         """Make ``passages`` the only passages of the paths in ``documents``, in one step.
 
-        The index keeps its columns: metadata that the passages lack is null. If all documents are
-        new, nothing is rewritten. Unless they ``may_have_moved`` to another ``collection``, only
-        their own collections are searched for earlier versions.
+        ``documents`` has a row for each ``collection`` under which a ``path`` may be stored. The
+        index keeps its columns: metadata that the passages lack is null. If all documents are new,
+        their passages are only appended.
         """
-        stored = self.table.read() if may_have_moved else self.table.buckets_of(documents)
+        if self.table.holds(batch):
+            return
+        stored = self.table.parts_of(documents.select(*_PLACE))
         earlier = stored.join(documents.select("path"), "path", "left_semi")
-        earlier = materialize(earlier.select("collection", "path").distinct(), "replaced")
         rows = self.table.no_rows()
-        for part in (passages, documents, earlier):
+        for part in (passages, documents):
             rows = rows.unionByName(part, allowMissingColumns=True)
+        rows = rows.select(*stored.columns)
+        if followers := list(filter(None, map(self.cells, self._cell_scopes()))):
+            rows = materialize(rows, "passages")
         write = self.table.append if earlier.isEmpty() else self.table.merge
-        write(rows.select(*stored.columns), batch)
+        write(rows, batch)
+        for cells in followers:
+            cells.replace(*(self._for_cells(part, cells.within) for part in (earlier, rows)))
+            name = cells.folder.rpartition("/")[2]
+            files.write_json(self.spark, self._cells_record(cells.within), name)
+
+    def _usable(self, passages: DataFrame) -> DataFrame:
+        if self.chunking:
+            # Made from documents by this library, which checks each vector as it is embedded.
+            return passages
+        return passages.where(is_usable(F.col(VECTOR), self.dimension))
+
+    def _for_cells(self, rows: DataFrame, within: Sequence[str]) -> DataFrame:
+        columns = dict.fromkeys([*within, *_PLACE, *self.keys, VECTOR])
+        return self._usable(_only_passages(rows)).select(*columns)
+
+    def _cells_named(self, name: str, within: Sequence[str]) -> BoundedCells:
+        keys = list(dict.fromkeys(["path", *self.keys]))
+        return BoundedCells(self.spark, f"{self.folder}/cells/{name}", keys, within, self.limits)
+
+    def _cells_record(self, within: Sequence[str]) -> str:
+        """Cells count only for the version that names them, so a failed update is never used."""
+        return f"{self.folder}/{'-'.join(['searched', *within])}/{self.table.version()}.json"
+
+    def _cell_scopes(self) -> list[list[str]]:
+        names = (name.split("-") for name in files.subfolders(self.spark, self.folder))
+        return [within for kind, *within in names if kind == "searched"]
+
+
+def _only_passages(rows: DataFrame) -> DataFrame:
+    """A row without a chunk number only records which version its document has."""
+    return rows.where("chunk_no IS NOT NULL")

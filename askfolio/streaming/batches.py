@@ -1,27 +1,43 @@
 """Running a job on each micro-batch, so that replays, repeats and late rows change nothing.
 
-No job here drops a row for lateness, so none can bound its state with a watermark. They keep what
-they need in tables instead, which costs no executor memory or disk.
+No job here drops a row for lateness, and yet a batch costs what it holds and not what came before.
+Spark's state store remembers the little that must be found by key: which ids have arrived, and when
+each session, message, run or survey began. Everything else lies in tables that are ordered by that
+time, so live traffic touches only their newest parts.
 """
 
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from askfolio.session import default_settings
 from askfolio.sources import files
 from askfolio.sources.tables import Batch
-from askfolio.workspace import materialize, scratch_scope
+from askfolio.workspace import scratch_folder, scratch_scope
 
-MAX_BROADCAST_KEYS = 4_000_000
+ORIGIN = "origin"
+
+# State on the executors' disks, of which each batch saves only its changes to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 Handler = Callable[[DataFrame, Batch], None]
 """Stores the result of a batch. It must change nothing for a batch that it has stored before."""
 
 
+class ForeignCheckpoint(ValueError):
+    """A job's tables were filled under another checkpoint, whose state belongs to them."""
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream records its progress, and when it runs.
@@ -38,7 +54,7 @@ class Schedule:
 
 
 def for_each_batch(stream: DataFrame, schedule: Schedule, handle: Handler) -> StreamingQuery:
-    """Start a stream that calls ``handle`` with each batch and its name.
+    """Start a stream that calls ``handle`` with the new or updated rows of each batch.
 
     Scratch data that the handler makes is removed after each batch.
     """
@@ -48,49 +64,60 @@ def for_each_batch(stream: DataFrame, schedule: Schedule, handle: Handler) -> St
         with scratch_scope(stream.sparkSession):
             handle(rows, Batch(stream_id.result(), number))
 
-    query = schedule.writer(stream).foreachBatch(named).start()
+    query = schedule.writer(stream).outputMode("update").foreachBatch(named).start()
     stream_id.set_result(str(query.id))
     return query
 
 
-class Ledger:
-    """The numeric keys of the rows that have reached a table, as Parquet partitioned by day.
+def for_each_update(
+    stream: DataFrame, schedule: Schedule, folder: str, handle: Handler
+) -> StreamingQuery:
+    """Like :func:`for_each_batch`, for a stream with state that fills the tables in a folder."""
+    spark, owner = stream.sparkSession, f"{folder}/stream.json"
 
-    Copies of a row have the same ``time``, so a batch is checked only against the days that it has
-    rows from, however long the stream has been running.
-    """
+    def handle_stored(rows: DataFrame, batch: Batch) -> None:
+        if not files.exists(spark, owner):
+            files.write_json(spark, owner, batch.stream_id)
+        elif files.read_json(spark, owner) != batch.stream_id:
+            raise ForeignCheckpoint(f"{folder} was not filled under {schedule.checkpoint}")
+        # The state advances when the batch is computed, so that happens once, and on a replay too.
+        # Reading it back in the caller's session restores adaptive execution, which streams lack.
+        stored = scratch_folder(spark, "batch")
+        rows.write.parquet(stored)
+        handle(spark.read.schema(rows.schema).parquet(stored), batch)
+
+    with default_settings(spark, STATE_SETTINGS):
+        return for_each_batch(stream, schedule, handle_stored)
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, time: str):
-        self.spark = spark
-        self.folder = folder
-        self.key = key
-        self.day = F.col(time).cast("date")
-
-    def once(self, handle: Handler) -> Handler:
-        """Wrap a handler so that it gets each row only when it first arrives, already stored."""
-
-        def handle_first_arrivals(rows: DataFrame, batch: Batch) -> None:
-            fresh = self._first_arrivals(rows, batch)
-            handle(fresh, batch)
-            keys = fresh.select(F.col(self.key).cast("long"), self.day.alias("day"))
-            entries = keys.withColumn("batch", F.lit(batch.name))
-            entries.hint("rebalance", "day").write.parquet(self.folder, "append", "day")
-
-        return handle_first_arrivals
-
-    def _first_arrivals(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        rows = materialize(rows.distinct(), "arrivals")
-        if not files.exists(self.spark, self.folder):
-            return rows
-        count, days = rows.agg(F.count("*"), F.collect_set(self.day.cast("string"))).first()
-        folders = [f"{self.folder}/day={day}" for day in days]
-        if not (folders := [folder for folder in folders if files.exists(self.spark, folder)]):
-            return rows
-        # A batch that is replayed may have entered its own keys already.
-        entered = self.spark.read.schema(f"{self.key} long, batch string").parquet(*folders)
-        repeats = entered.where(F.col("batch") != batch.name).select(self.key)
-        if count <= MAX_BROADCAST_KEYS:
-            # The repeats are no more than the batch, so the ledger needs no shuffle.
-            arrived = F.broadcast(rows.select(self.key))
-            repeats = F.broadcast(repeats.join(arrived, self.key, "left_semi"))
-        return materialize(rows.join(repeats, self.key, "left_anti"), "first-arrivals")
+
+def with_arrival(stream: DataFrame, time: str) -> DataFrame:
+    """Prepare rows for :func:`origin`, by noting when their batch began and their own ``time``."""
+    return stream.withColumn("_arrival", F.struct(F.current_timestamp(), F.col(time).alias(ORIGIN)))
+
+
+def origin() -> Column:
+    """A streaming aggregate: the earliest time in the first batch that had a group's key.
+
+    Not even a late row changes it, so it says for good where a table keeps the key's rows. Batches
+    are told apart by their start, so the application's clock may not be set back between them.
+    """
+    return F.min("_arrival")[ORIGIN].alias(ORIGIN)
+
+
+def for_each_with_origins(
+    stream: DataFrame,
+    key: str,
+    time: str,
+    schedule: Schedule,
+    folder: str,
+    handle: Callable[[DataFrame, DataFrame, Batch], None],
+) -> StreamingQuery:
+    """Call ``handle`` with each batch's rows, and with the :func:`origin` of each key in them."""
+
+    def handle_apart(both: DataFrame, batch: Batch) -> None:
+        rows = both.where(F.isnull("_is_origin")).select(*stream.columns)
+        handle(rows, both.where("_is_origin").select(ORIGIN, key), batch)
+
+    origins = with_arrival(stream, time).groupBy(key).agg(origin(), F.lit(True).alias("_is_origin"))
+    both = stream.unionByName(origins, allowMissingColumns=True)
+    return for_each_update(both, schedule, folder, handle_apart)

@@ -4,38 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from askfolio.operators.call_log import outcome_rows, to_traces
-from askfolio.operators.run_analysis import add_run_totals, run_totals, with_run_rates
-from askfolio.sources.tables import Batch, KeyedTable, Log
-from askfolio.streaming.batches import Ledger, Schedule, for_each_batch
+from askfolio.operators.run_analysis import run_totals, with_run_rates
+from askfolio.sources.keyed_tables import KeyedTable
+from askfolio.sources.tables import Log
+from askfolio.streaming.batches import ORIGIN, Schedule, for_each_update, origin, with_arrival
 
 
 class TraceLog:
-    """Every call once, with its full context. Files are sorted so that one run reads quickly."""
+    """Every call once, with its full context, partitioned by run."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Log(spark, folder, sort_by=["run_id"])
-        self.ledger = Ledger(spark, f"{folder}/ledger", "call_id", "called_at")
+        self.table = Log(spark, folder, partition_by="run_id")
 
     def follow(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return for_each_batch(to_traces(calls), schedule, self.ledger.once(self.table.append))
+        traces = to_traces(calls.dropDuplicates(["call_id"]))
+        return for_each_update(traces, schedule, self.table.path, self.table.append)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, run_id: str | None = None) -> DataFrame:
+        """The traces of all runs, or of one from its own files alone."""
+        return self.table.read() if run_id is None else self.table.partition(run_id)
 
 
 class RunScoreboard:
     """Each run's number of calls and mean judge score so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, ["run_id"], add_run_totals)
-        self.ledger = Ledger(spark, f"{folder}/ledger", "call_id", "called_at")
+        self.table = KeyedTable(spark, folder, [ORIGIN, "run_id"])
 
     def follow(self, calls: DataFrame, schedule: Schedule) -> StreamingQuery:
-        @self.ledger.once
-        def handle(outcomes: DataFrame, batch: Batch) -> None:
-            self.table.merge(run_totals(outcomes), batch)
-
-        return for_each_batch(outcome_rows(calls).drop("inputs"), schedule, handle)
+        outcomes = outcome_rows(calls).drop("inputs").dropDuplicates(["call_id"])
+        totals = run_totals(with_arrival(outcomes, "called_at"), origin())
+        return for_each_update(totals, schedule, self.table.path, self.table.merge)
 
     def read(self) -> DataFrame:
-        return with_run_rates(self.table.read())
+        return with_run_rates(self.table.read().drop(ORIGIN))

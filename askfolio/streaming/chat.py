@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askfolio.operators.answering import Citation, named_sources
-from askfolio.operators.conversations import IS_TURN, merge_session_states, session_states
+from askfolio.operators.conversations import (
+    EVENT_ORDER,
+    IS_TURN,
+    merge_session_states,
+    session_states,
+)
 from askfolio.operators.feedback import (
     IS_AIMED_VOTE,
     IS_MESSAGE,
@@ -13,25 +18,32 @@ from askfolio.operators.feedback import (
     current_verdicts,
     hourly_activity,
 )
-from askfolio.plans.assistants import Assistant
-from askfolio.sources.tables import Batch, KeyedTable, Log, added_up
-from askfolio.streaming.batches import Ledger, Schedule, for_each_batch
+from askfolio.plans.assistants import PER_APP, Assistant
+from askfolio.sources.keyed_tables import KeyedTable, added_up
+from askfolio.sources.replies import paid_replies
+from askfolio.sources.tables import Batch, Log
+from askfolio.streaming.batches import ORIGIN, Schedule, for_each_update, for_each_with_origins
 from askfolio.workspace import materialize
 
 _TURN_COLUMNS = ("event_id", "session_id", "collection", "event_time", "user_message")
 
 
 class SessionHistories:
-    """The ``history`` that each chat session shows now, and its ``last_event_time``."""
+    """The ``history`` that each chat session shows now, and its ``last_event_time``.
+
+    Sessions are stored in the order in which they began, so those of one batch lie together.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, ["session_id"], merge_session_states)
+        self.table = KeyedTable(spark, folder, [ORIGIN, "session_id"], merge_session_states)
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            self.table.merge(session_states(rows), batch)
+        def handle(rows: DataFrame, origins: DataFrame, batch: Batch) -> None:
+            self.table.merge(session_states(rows).join(origins, "session_id"), batch)
 
-        return for_each_batch(events, schedule, handle)
+        needed = events.select("session_id", *EVENT_ORDER, "kind", "user_message", "bot_message")
+        folder = self.table.path
+        return for_each_with_origins(needed, "session_id", "event_time", schedule, folder, handle)
 
     def read(self) -> DataFrame:
         history = "turns.entry AS history"
@@ -41,13 +53,13 @@ class SessionHistories:
 class ChatAnswers:
     """One stored answer per turn, drawn from the documents of the turn's app.
 
-    A batch reads only the part of the index that holds the collections of its turns.
+    A batch reads only the part of the index that holds the collections of its turns, or of a
+    large index the cells that they reach. Those cells are saved before the stream starts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Log(spark, folder)
         self.resent = Log(spark, f"{folder}/resent")
-        self.ledger = Ledger(spark, f"{folder}/ledger", "event_id", "event_time")
 
     def follow(
         self,
@@ -56,12 +68,16 @@ class ChatAnswers:
         assistant: Assistant,
         cite: Citation = named_sources,
     ) -> StreamingQuery:
-        @self.ledger.once
+        spark, folder = self.table.spark, self.table.path
+
         def handle(turns: DataFrame, batch: Batch) -> None:
             if not self.table.holds(batch):
-                self.table.append(assistant.answer_turns(turns, cite), batch)
+                replies = paid_replies(spark, f"{folder}/replies/{batch.name}", assistant.chat)
+                self.table.append(assistant.answer_turns(turns, cite, replies), batch)
 
-        return for_each_batch(events.where(IS_TURN).select(*_TURN_COLUMNS), schedule, handle)
+        assistant.index.prepare(PER_APP)
+        turns = events.where(IS_TURN).select(*_TURN_COLUMNS).dropDuplicates(["event_id"])
+        return for_each_update(turns, schedule, folder, handle)
 
     def resend_failed(self, assistant: Assistant, cite: Citation = named_sources) -> None:
         """Put the turns whose model calls have failed so far to the model again."""
@@ -82,42 +98,43 @@ class ChatAnswers:
 class Verdicts:
     """Each voter's current verdict on each answer, whether the vote or the message comes first.
 
-    Messages and votes are filed under the message they concern. A batch reads and recounts only
-    the buckets and messages that it touches.
+    Messages and votes are filed under the message they concern, in the order in which the messages
+    were first heard of. A batch reads and recounts only the parts and messages that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.filed = KeyedTable(spark, f"{folder}/events", ["concerns"])
-        self.table = KeyedTable(spark, f"{folder}/verdicts", ["message_id", "user_name"])
+        self.folder = folder
+        self.filed = KeyedTable(spark, f"{folder}/events", [ORIGIN, "concerns", "event_id"])
+        self.table = KeyedTable(spark, f"{folder}/verdicts", [ORIGIN, "message_id", "user_name"])
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            self.filed.append(rows, batch)
-            touched = self.filed.lookup(rows.select("concerns"))
-            self.table.merge(current_verdicts(touched), batch)
+        def handle(rows: DataFrame, origins: DataFrame, batch: Batch) -> None:
+            self.filed.append(rows.join(origins, "concerns"), batch)
+            verdicts = current_verdicts(self.filed.lookup(origins))
+            places = origins.withColumnRenamed("concerns", "message_id")
+            self.table.merge(verdicts.join(places, "message_id"), batch)
 
-        relevant = events.where(f"{IS_MESSAGE} OR {IS_AIMED_VOTE}").withColumn(
+        filed = events.where(f"{IS_MESSAGE} OR {IS_AIMED_VOTE}").withColumn(
             "concerns", F.expr(f"IF({IS_MESSAGE}, event_id, voted_event_id)")
         )
-        return for_each_batch(relevant, schedule, handle)
+        return for_each_with_origins(filed, "concerns", "event_time", schedule, self.folder, handle)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(ORIGIN)
 
 
 class HourlyActivity:
     """Messages, failures and votes per chat app and hour. Late events correct their own hour."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, ["collection", "hour_start"], added_up)
-        self.ledger = Ledger(spark, f"{folder}/ledger", "event_id", "event_time")
+        self.table = KeyedTable(spark, folder, ["hour_start", "collection"], added_up)
 
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        @self.ledger.once
         def handle(flags: DataFrame, batch: Batch) -> None:
             self.table.merge(hourly_activity(flags), batch)
 
-        return for_each_batch(activity_flags(events), schedule, handle)
+        first_arrivals = activity_flags(events).dropDuplicates(["event_id"])
+        return for_each_update(first_arrivals, schedule, self.table.path, handle)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -17,8 +17,9 @@ from askfolio.plans.indexing import build_index, embedded_chunks
 from askfolio.settings import Chunking
 from askfolio.sources.documents import DocumentStore
 from askfolio.sources.folders import is_hidden
+from askfolio.sources.keyed_tables import KeyedTable
 from askfolio.sources.pdf import PdfParser, parse_text_export
-from askfolio.sources.tables import Batch, KeyedTable, Log
+from askfolio.sources.tables import Batch, Log
 from askfolio.sources.vector_index import VectorIndex
 from askfolio.streaming.batches import Schedule, for_each_batch
 from askfolio.workspace import materialize
@@ -64,7 +65,7 @@ def index_arriving_files(
         index = VectorIndex.open(spark, folder, embedder.name, embedder.dimension)
         chunks = embedded_chunks(documents, embedder, index.chunking or chunking)
         places = to_documents(documents).select("collection", "path")
-        index.replace_documents(places, chunks, batch, may_have_moved=False)
+        index.replace_documents(places, chunks, batch)
         unreadable.append(parsed.select("path", "reason", "parse_error").dropna(), batch)
 
     path = F.col("path")

@@ -15,10 +15,14 @@ from askfolio.operators.long_surveys import (
 )
 from askfolio.operators.surveys import summarize_prompts
 from askfolio.settings import SummarySettings
-from askfolio.sources.tables import Batch, KeyedTable, added_up
-from askfolio.streaming.batches import Schedule, for_each_batch
+from askfolio.sources.keyed_tables import KeyedTable, added_up
+from askfolio.sources.replies import paid_replies
+from askfolio.sources.tables import Batch
+from askfolio.streaming.batches import ORIGIN, Schedule, for_each_with_origins
 from askfolio.workspace import materialize
 
+_PLACE = (ORIGIN, *QUESTION_KEYS)
+
 
 class LiveSummaries:
     """One summary per question. A batch summarises again only the questions that it touches.
@@ -28,9 +32,10 @@ class LiveSummaries:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.submissions = KeyedTable(spark, f"{folder}/submissions", QUESTION_KEYS)
-        self.sizes = KeyedTable(spark, f"{folder}/sizes", QUESTION_KEYS, added_up)
-        self.table = KeyedTable(spark, f"{folder}/summaries", QUESTION_KEYS)
+        self.folder = folder
+        self.submissions = KeyedTable(spark, f"{folder}/submissions", [ORIGIN, *RESPONSE_KEYS])
+        self.sizes = KeyedTable(spark, f"{folder}/sizes", _PLACE, added_up)
+        self.table = KeyedTable(spark, f"{folder}/summaries", _PLACE)
 
     def follow(
         self,
@@ -40,28 +45,57 @@ class LiveSummaries:
         settings: SummarySettings = SummarySettings(),
         max_chars: int = MAX_PROMPT_CHARS,
     ) -> StreamingQuery:
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            if self.table.holds(batch):
-                return
-            self._record(rows, batch)
-            summaries = summarize_prompts(self._touched_prompts(rows, max_chars), chat, settings)
-            self.table.merge(summaries.drop("prompt", "message"), batch)
+        """Start the stream, after resending the calls that failed before it last stopped."""
+
+        def handle(rows: DataFrame, origins: DataFrame, batch: Batch) -> None:
+            if not self.table.holds(batch):
+                placed = rows.join(origins, "survey_id")
+                self._record(placed, origins, batch)
+                self._summarize(placed.select(*_PLACE), chat, settings, max_chars, batch)
 
-        return for_each_batch(submissions, schedule, handle)
+        self.resend_failed(chat, settings, max_chars)
+        return for_each_with_origins(
+            submissions, "survey_id", "submitted_at", schedule, self.folder, handle
+        )
+
+    def resend_failed(
+        self,
+        chat: ChatModel,
+        settings: SummarySettings = SummarySettings(),
+        max_chars: int = MAX_PROMPT_CHARS,
+    ) -> None:
+        """Summarise the questions whose last call failed, while the stream is not running."""
+        if self.table.exists():
+            failed = self.table.read().where("error IS NOT NULL").select(*_PLACE)
+            if not failed.isEmpty():
+                self._summarize(failed, chat, settings, max_chars)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(ORIGIN)
 
-    def _record(self, rows: DataFrame, batch: Batch) -> None:
+    def _record(self, rows: DataFrame, origins: DataFrame, batch: Batch) -> None:
         # Sizes go first: they are worked out from the responses as they were before the batch.
         replaced = rows.limit(0)
         if self.submissions.exists():
-            replaced = current_responses(self.submissions.lookup(rows.select(*RESPONSE_KEYS)))
-        self.sizes.merge(size_changes(replaced, rows), batch)
+            respondents = rows.select(*self.submissions.keys)
+            replaced = current_responses(self.submissions.lookup(respondents))
+        self.sizes.merge(size_changes(replaced, rows).join(origins, "survey_id"), batch)
         self.submissions.append(rows, batch)
 
-    def _touched_prompts(self, rows: DataFrame, max_chars: int) -> DataFrame:
-        sizes = materialize(self.sizes.lookup(rows.select(*QUESTION_KEYS)), "sizes")
-        fitting = sizes.where(prompt_chars() <= max_chars).select(*QUESTION_KEYS)
+    def _summarize(
+        self,
+        questions: DataFrame,
+        chat: ChatModel,
+        settings: SummarySettings,
+        max_chars: int,
+        batch: Batch | None = None,
+    ) -> None:
+        sizes = materialize(self.sizes.lookup(questions), "sizes")
+        fitting = sizes.where(prompt_chars() <= max_chars).select(*_PLACE)
         responses = current_responses(self.submissions.lookup(fitting))
-        return assemble_prompts(sizes.unionByName(responses, allowMissingColumns=True), max_chars)
+        parts = sizes.unionByName(responses, allowMissingColumns=True)
+        prompts = assemble_prompts(parts, max_chars).join(sizes.select(*_PLACE), [*QUESTION_KEYS])
+        attempt = f"{self.folder}/replies/after-{self.table.version()}"
+        replies = paid_replies(self.table.spark, attempt, chat)
+        summaries = summarize_prompts(prompts, chat, settings, replies=replies)
+        self.table.merge(summaries.drop("prompt", "message"), batch)

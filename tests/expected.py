@@ -197,6 +197,15 @@ def retrieve_top_k_bulk(data_dir):
             yield path, number, rank, hit["path"], hit["chunk_no"], hit["distance"]
 
 
+def similarity_join_bulk(data_dir):
+    searcher = Searcher(_chunks(data_dir))
+    for path, number, question, _ in scan_eval_csv(data_dir):
+        distances = searcher.distances(plain.embed(question)).tolist() if question else []
+        for chunk, distance in zip(searcher.passages, distances):
+            if distance <= 0.4:
+                yield path, number, chunk["path"], chunk["chunk_no"], distance
+
+
 def retrieval_depth_sweep(data_dir):
     for k in range(1, 9):
         coverages, lengths = [], []
@@ -256,6 +265,19 @@ def questions_affected_by_changes(data_dir):
             yield item["question_id"], item["inputs"], sources, new_sources
 
 
+def runs_around_changes(data_dir):
+    """Each question's result, and its new chat and judge calls, before and twice after changes."""
+    searchers = [Searcher(_chunks(data_dir)), *[Searcher(_chunks_after_changes(data_dir))] * 2]
+    for item in table(data_dir, "eval_questions"):
+        contexts, answers = {None}, set()
+        for run_no, searcher in enumerate(searchers, start=1):
+            sources, context, answer = searcher.answer(item["inputs"])
+            score = plain.judge(answer, item["ground_truth"])
+            calls = context not in contexts, score is not None and answer not in answers
+            yield run_no, item["question_id"], sources, answer, score, *map(int, calls)
+            contexts, answers = contexts | {context}, answers | {answer}
+
+
 def answer_questions(data_dir):
     return [(item["question_id"], item["inputs"], *rest) for item, *rest in _answers(data_dir)]
 

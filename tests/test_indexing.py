@@ -10,8 +10,9 @@ from askfolio.plans.experiments import run_qa_experiment
 from askfolio.plans.indexing import build_index, refresh_index, update_embedding_store
 from askfolio.settings import Chunking
 from askfolio.sources.documents import DocumentStore
+from askfolio.sources.keyed_tables import PART_BYTES_SETTING
 from askfolio.sources.run_store import RunStore
-from askfolio.sources.tables import BUCKETS_SETTING, Log, Table
+from askfolio.sources.tables import Log, Table
 from askfolio.sources.vector_index import IndexMismatch, VectorIndex
 from tests import plain
 from tests.compare import assert_same_frames, assert_same_rows, rows_of
@@ -103,16 +104,16 @@ def test_a_costly_embedder_gets_only_texts_that_are_not_cached(spark, folder, jo
     assert sorted(journal.entries()) == ["one", "six", "ten", "two"]
 
 
-def test_chat_turns_read_only_the_buckets_of_their_collections(spark, folder, configure):
-    configure({BUCKETS_SETTING: "64"})
+def test_chat_turns_read_only_the_parts_of_their_collections(spark, folder, configure):
+    configure({PART_BYTES_SETTING: "1"})
     documents = spark.range(6).selectExpr("id || '/a.pdf' AS path", "'text ' || id AS pdf_text")
     assistant = Assistant.build(documents, folder)
-    turns = spark.sql("SELECT '3' AS collection, 'Which?' AS user_message")
+    turns = spark.sql("SELECT '0' AS collection, 'Which?' AS user_message")
     [needed] = assistant.index.passages(turns).inputFiles()
     for file in Path(folder).rglob("*.parquet"):
         if not needed.endswith(str(file)):
             file.write_text("not Parquet")
-    assert assistant.answer_turns(turns).first().answer == "text 3"
+    assert assistant.answer_turns(turns).first().answer == "text 0"
 
 
 def test_a_document_without_words_hides_no_content_gap(spark, folder):

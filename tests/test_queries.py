@@ -28,6 +28,7 @@ STATED_IN_SQL = {
     indexing.merge_document_changes: indexing_sql.MERGED_DOCUMENTS,
     retrieval.similarity_join: retrieval_sql.SIMILAR_PAIRS,
     retrieval.retrieve_top_k: retrieval_sql.NEAREST_PASSAGES,
+    retrieval.search_saved_cells: retrieval_sql.NEAREST_PASSAGES,
     retrieval.attach_context: retrieval_sql.QUESTION_CONTEXTS,
     calls.project_answer: calls_sql.FLAT_ANSWERS,
     calls.format_sources: calls_sql.QUOTED_SOURCES,
@@ -82,6 +83,7 @@ STATED_BY_BRUTE_FORCE = [
     indexing.load_vector_index,
     indexing.refresh_vector_index,
     retrieval.retrieve_top_k_bulk,
+    retrieval.similarity_join_bulk,
     retrieval.retrieval_depth_sweep,
     retrieval.retrieval_hit_rate,
     retrieval.document_retrieval_counts,

@@ -11,7 +11,7 @@ from askfolio.operators import conversations, run_analysis
 from askfolio.operators.running import with_preceding
 from askfolio.plans.assistants import Assistant
 from askfolio.queries import calls, chat, evaluation, retrieval, runs, surveys
-from askfolio.sources.tables import KeyedTable
+from askfolio.sources.keyed_tables import PART_BYTES_SETTING, KeyedTable
 from askfolio.workspace import materialize
 from tests.compare import assert_same_frames, plan_of
 
@@ -77,11 +77,12 @@ def test_without_room_for_salts_it_is_split_adaptively(answer_one_question_many_
     assert "skew=true" in plan_of(answers)
 
 
-def test_a_bucket_with_one_huge_group_is_written_by_many_tasks(spark, folder):
-    table = KeyedTable(spark, folder, ["question", "id"], bucket_by=["question"])
-    table.overwrite(spark.range(0, 5000, 1, 8).withColumn("question", F.lit("Why?")))
+def test_one_huge_group_is_stored_and_read_in_many_parts(spark, folder, configure):
+    configure({PART_BYTES_SETTING: "16000", "spark.sql.files.maxPartitionBytes": "32000"})
+    table = KeyedTable(spark, folder, ["question", "id"])
+    table.overwrite(spark.range(0, 5000, 1, 1).withColumn("question", F.lit("Why?")))
     assert len(table.read().inputFiles()) >= 4
-    assert largest_share(table.buckets_of(table.read().select("question"))) < 0.3
+    assert largest_share(table.parts_of(table.read().select("question"))) < 0.3
 
 
 def test_the_questions_of_a_huge_run_are_paired_in_many_tasks(spark, configure, monkeypatch):

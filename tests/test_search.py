@@ -6,11 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from askfolio.operators import cell_tree, search
+from askfolio.models.offline import HashingEmbedder
+from askfolio.operators import bounded_cells, cell_tree, distances
+from askfolio.operators.block_max import BoxedBlocks
+from askfolio.operators.blocks import SearchLimits
 from askfolio.operators.cell_tree import CellTree, related_passages
 from askfolio.operators.clustering import cluster_vectors
-from askfolio.operators.distances import Match, close_pairs, vector_array
-from askfolio.operators.search import SearchLimits, nearest
+from askfolio.operators.distances import Match, close_pairs, match_block, pruned_pairs, vector_array
+from askfolio.operators.search import nearest
 from tests.compare import assert_same_frames, assert_same_rows, plan_of, rows_of
 
 IN_BLOCKS = SearchLimits(broadcast_bytes=-1, block_bytes=200, unpruned_blocks=1000)
@@ -40,8 +43,8 @@ def topics(seed, count):
 
 def brute_force(questions, passages, match, allowed=lambda question, passage: True):
     for q, question in enumerate(questions):
-        distances = ((passages - question) ** 2).sum(axis=1).tolist()
-        ranking = sorted((d, p) for p, d in enumerate(distances) if allowed(q, p))
+        squares = ((passages - question) ** 2).sum(axis=1).tolist()
+        ranking = sorted((d, p) for p, d in enumerate(squares) if allowed(q, p))
         yield from ((q, p, d) for d, p in ranking[: match.k] if match.k or d <= match.max_distance)
 
 
@@ -79,6 +82,45 @@ def test_shortlisting_in_single_precision_loses_no_near_tie(scale):
     assert list(found) == list(brute_force(questions, passages, match))
 
 
+@settings(max_examples=60, deadline=None, database=None)
+@given(
+    seed=st.integers(0, 999),
+    count=st.integers(1, 400),
+    wanted=st.sampled_from([{"k": 1}, {"k": 4}, {"k": 90}, {"max_distance": 0.5}]),
+    offset=st.sampled_from([0, -0.5, 1e6]),
+)
+def test_block_max_pruning_equals_brute_force_despite_ties(seed, count, wanted, offset):
+    questions, passages = (
+        np.hstack([lattice(seed + n, n), lattice(seed + 2 * n, n)]) + offset for n in (9, count)
+    )
+    match = Match((), (), **wanted)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(distances, "_TRIAL_PASSAGES", 50)
+        found = zip(*pruned_pairs(questions, passages, match))
+    assert sorted(found) == sorted(brute_force(questions, passages, match))
+
+
+@pytest.mark.parametrize("wanted", [{"k": 4}, {"max_distance": 0.7}])
+def test_most_pairs_with_sparse_questions_are_never_compared(monkeypatch, wanted):
+    def embedded(seed, count, n_words):
+        dice = np.random.default_rng(seed)
+        words = 12 * dice.integers(0, 80, (count, 1)) + dice.integers(0, 12, (count, n_words))
+        return HashingEmbedder(256).embed([" ".join(map(str, text)) for text in words])
+
+    shortlist, compared = BoxedBlocks.shortlist, []
+
+    def count_pairs(blocks, *asked):
+        compared.append(blocks.reachable(*asked).sum() * blocks.places.shape[1])
+        return shortlist(blocks, *asked)
+
+    monkeypatch.setattr(BoxedBlocks, "shortlist", count_pairs)
+    sides, match = [embedded(0, 4100, 5), embedded(1, 8200, 40)], Match([], ["id"], **wanted)
+    tables = [pa.table({"id": range(len(side)), "embedding": vector_array(side)}) for side in sides]
+    found = match_block(*tables, match).select(["_row", "id", "distance"]).to_pydict().values()
+    assert sorted(zip(*found)) == sorted(zip(*close_pairs(*sides, match)))
+    assert 0 < sum(compared) < 0.1 * 4100 * 8200
+
+
 def test_distances_that_round_alike_tie():
     passages = np.array([[1 + 1e-10], [1.0]])
     assert close_pairs(np.zeros((1, 1)), passages, Match((), (), k=1))[1] == [0]
@@ -116,7 +158,7 @@ def test_a_large_group_is_searched_in_many_blocks(spark, limits):
 
 
 def test_most_pairs_of_clustered_vectors_are_never_compared(spark, monkeypatch):
-    match_in_blocks, compared = search.match_in_blocks, []
+    match_in_blocks, compared = bounded_cells.match_in_blocks, []
 
     def count_pairs(asked, offered, match, within, *limits):
         if "_cell" in within:
@@ -124,7 +166,7 @@ def test_most_pairs_of_clustered_vectors_are_never_compared(spark, monkeypatch):
             compared.extend(sizes[row[0]] for row in asked.select("_cell").collect())
         return match_in_blocks(asked, offered, match, within, *limits)
 
-    monkeypatch.setattr(search, "match_in_blocks", count_pairs)
+    monkeypatch.setattr(bounded_cells, "match_in_blocks", count_pairs)
     questions = frame(spark, "qid", topics(1, 500))
     passages = frame(spark, "passage_id", topics(2, 6000))
     limits = SearchLimits(broadcast_bytes=-1, block_bytes=200 * 16 * 4)

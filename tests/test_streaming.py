@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,10 +19,10 @@ from askfolio.settings import Chunking
 from askfolio.sources import files
 from askfolio.sources.datasets import stream_dataset
 from askfolio.sources.folders import is_ingestible
-from askfolio.sources.tables import Batch, Log
+from askfolio.sources.tables import Log
 from askfolio.sources.vector_index import VectorIndex
-from askfolio.streaming import batches, calls, chat, documents
-from askfolio.streaming.batches import Ledger, Schedule
+from askfolio.streaming import calls, chat, documents
+from askfolio.streaming.batches import ForeignCheckpoint, Schedule
 from askfolio.streaming.surveys import LiveSummaries
 from askfolio.workspace import application_folder, scratch_table_name
 from tests.compare import assert_same_frames
@@ -73,26 +72,12 @@ def feed_with_crashes(odd, deliver, monkeypatch):
     return feed
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_a_ledger_finds_repeats_by_reading_only_their_days(
-    spark, folder, monkeypatch, broadcast_keys
-):
-    monkeypatch.setattr(batches, "MAX_BROADCAST_KEYS", broadcast_keys)
-    handed = []
-    handle = Ledger(spark, folder, "id", "at").once(lambda rows, batch: handed.append(rows))
-
-    def arrive(number, *ids):
-        rows = spark.createDataFrame([(key,) for key in ids], "id int")
-        timed = rows.withColumn("at", F.expr("make_timestamp_ntz(2025, 3, id, 23, 59, 0)"))
-        handle(timed, Batch("stream", number))
-        return sorted(row.id for row in handed[-1].collect())
-
-    assert arrive(0, 1, 1, 2, 9) == [1, 2, 9]
-    # Reading the day that no later batch has would fail.
-    Path(folder, "day=2025-03-09", "broken.parquet").write_text("not Parquet")
-    assert arrive(1, 2, 3, 3) == arrive(1, 2, 3, 3) == [3]
-    assert arrive(2, 1, 3) == []
-    assert spark.read.parquet(f"{folder}/day=2025-03-02").count() == 1
+def test_tables_refuse_a_stream_that_lacks_their_state(spark, odd, folder, deliver):
+    activity, other = chat.HourlyActivity(spark, folder), Schedule(f"{folder}-checkpoint")
+    deliver("chat_events", odd("chat_events"), activity.follow)
+    with pytest.raises(StreamingQueryException, match=ForeignCheckpoint.__name__):
+        deliver("chat_events", None, lambda events, _: activity.follow(events, other))
+    assert activity.table.version() == 1
 
 
 def test_files_of_finished_batches_are_not_parsed_again(spark, odd, deliver, folder, journal):
@@ -140,7 +125,10 @@ def test_standing_search(spark, odd, odd_dir, folder, feed_with_crashes):
 def test_traces(spark, odd, folder, feed_with_crashes):
     traces = calls.TraceLog(spark, folder)
     feed_with_crashes("run_calls", traces.follow)
-    assert_same_frames(traces.read(), call_log.to_traces(odd("run_calls").distinct()))
+    expected = call_log.to_traces(odd("run_calls").distinct())
+    assert_same_frames(traces.read(), expected)
+    run_id = expected.first().run_id
+    assert_same_frames(traces.read(run_id), expected.where(F.col("run_id") == run_id))
 
 
 def test_run_scores(spark, odd, folder, feed_with_crashes):
@@ -208,6 +196,15 @@ def test_only_touched_questions_are_summarised_again(
     assert_same_frames(live.read(), surveys.survey_prompt_long(spark, odd_dir).drop("prompt"))
 
 
+def test_failed_summaries_are_resent_at_the_next_start(spark, odd, folder, journal, deliver):
+    live, failing = LiveSummaries(spark, folder), RecordingChat(journal, fails_on="Respondent 1:")
+    deliver("survey_responses", odd("survey_responses"), partial(live.follow, chat=failing))
+    failed, earlier = live.read().where("error IS NOT NULL").count(), len(journal)
+    deliver("survey_responses", None, partial(live.follow, chat=RecordingChat(journal)))
+    assert 0 < failed == len(journal) - earlier < earlier
+    assert live.read().where("error IS NOT NULL").isEmpty()
+
+
 def test_feedback_of_later_sessions_is_added_to_the_earlier_rows(spark, odd):
     table, events = scratch_table_name(spark, "feedback"), odd("chat_events")
     append_feedback(events.where("session_id = 0"), table)

@@ -1,11 +1,15 @@
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from askfolio.sources.tables import BUCKETS_SETTING, Batch, KeyedTable, Log, Table, added_up
-from tests.compare import plan_of
+from askfolio.sources import keyed_tables
+from askfolio.sources.keyed_tables import PART_BYTES_SETTING, KeyedTable, added_up
+from askfolio.sources.tables import Batch, Log, Table
+from tests.compare import assert_same_frames, plan_of
 
 
 def pairs(spark, *rows):
@@ -97,20 +101,64 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder):
     assert content(table.lookup(wanted.limit(0))) == []
 
 
-def test_merges_and_lookups_touch_only_their_buckets(spark, folder, configure):
-    configure({BUCKETS_SETTING: "16"})
+def test_merges_and_lookups_touch_only_their_parts(spark, folder, configure):
+    configure({PART_BYTES_SETTING: "16000"})
     table = KeyedTable(spark, folder, ["key"], added_up)
     table.overwrite(spark.range(5000).selectExpr("int(id) AS key", "id AS value"))
     before = set(table.read().inputFiles())
-    configure({BUCKETS_SETTING: "3"})
+    configure({PART_BYTES_SETTING: "50000"})
     for number in range(3):
         table.merge(pairs(spark, (0, 1), (0, 1)), Batch("stream", number))
     after = set(table.read().inputFiles())
-    assert (len(after), len(after - before)) == (16, 1)
+    assert len(after) == len(before) >= 16 and len(after - before) == 1
     assert set(table.lookup(pairs(spark, (0, 0)).select("key")).inputFiles()) == after - before
     assert content(table.read().where("key < 2")) == [(0, 6), (1, 1)]
     assert "Exchange" not in plan_of(table.read())
 
+    unused = {file for old in table.superseded_folders() for file in Path(old).rglob("*.parquet")}
+    in_use = {Path(file.removeprefix("file://")) for file in after}
+    assert unused == set(Path(folder).rglob("*.parquet")) - in_use
+
+
+def test_parts_split_as_they_grow_and_lose_no_odd_key(spark, folder, configure):
+    configure({PART_BYTES_SETTING: "4000"})
+    rows = spark.range(0, 1500, 1, 1).selectExpr(
+        """elt(int(id % 5 + 1), NULL, '', 'a "b"', '規則', '🙂') AS name""",
+        "timestampadd(MICROSECOND, nullif(id, 7), TIMESTAMP_NTZ '1969-12-31') AS time",
+        "id",
+    )
+    table = KeyedTable(spark, folder, ["name", "time"])
+    table.merge(rows.where("id < 700"))
+    n_parts = len(table.read().inputFiles())
+    table.merge(rows.where("id % 3 > 0"), removed=rows.where("id % 3 = 0"))
+    table.merge(rows.limit(0))
+    assert 1 < n_parts < len(table.read().inputFiles())
+    assert_same_frames(table.read(), rows.where("id % 3 > 0"))
+    by_name = table.lookup(spark.sql("SELECT '規則' AS name"))
+    assert_same_frames(by_name, rows.where("id % 3 > 0 AND name = '規則'"))
+
+
+def test_many_small_appends_leave_few_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_MAX_APPENDS", 2)
+    table = KeyedTable(spark, folder, ["key"])
+    for number in range(4):
+        table.append(pairs(spark, (1, number)))
+    assert len(table.read().inputFiles()) == 2
+    assert content(table.read()) == [(1, number) for number in range(4)]
+
+
+def test_one_partition_of_a_log_is_read_from_its_own_files(spark, folder):
+    log, runs = Log(spark, folder, partition_by="run"), ["a", "A", "", "*/é" * 200]
+    for value in range(2):
+        rows = spark.createDataFrame(enumerate(runs), "key int, run string")
+        log.append(rows.withColumn("value", F.lit(value)), Batch("stream", value))
+    for key, run in enumerate(runs):
+        found = log.partition(run)
+        assert content(found) == [(key, 0), (key, 1)] and len(found.inputFiles()) == 2
+        assert re.search(r"PartitionFilters: \[.*log_partition", plan_of(found))
+    assert log.partition("unknown").isEmpty()
+    assert log.partition("a").columns == log.read().columns and log.read().count() == 8
+
 
 def test_an_append_to_a_keyed_table_rewrites_nothing(spark, folder):
     table = KeyedTable(spark, folder, ["key"])
