@@ -13,7 +13,6 @@ one byte in :mod:`askfolio.llm.varbyte` coding. All numbers are little-endian. A
 """
 
 import itertools
-import re
 import struct
 import uuid
 import zlib
@@ -21,7 +20,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +28,7 @@ from askfolio.llm.batches import (
     batch_portions,
     byte_lengths,
     count_items,
+    locate_file,
     prepare_workers,
     utf8_values,
 )
@@ -104,7 +103,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = files.as_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(uri)
+        system, root = locate_file(uri)
         with system.open_input_stream(f"{root}/ranking.bin") as stream:
             ranking = np.frombuffer(stream.read(), TOKEN)
         for block in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -186,7 +185,7 @@ def _consecutive(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Rec
 def _write_shard(
     uri: str, name: str, blocks: Iterable[pa.RecordBatch], ranks: np.ndarray
 ) -> pa.RecordBatch:
-    system, root = _locate(uri)
+    system, root = locate_file(uri)
     draft, index = f"{root}/shards/.{name}.{uuid.uuid4().hex}", []
     with system.open_output_stream(draft) as stream:
         for block in blocks:
@@ -203,8 +202,3 @@ def _write_shard(
             stream.write(content)
     system.move(draft, f"{root}/shards/{name}")
     return pa.RecordBatch.from_pylist(index)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop's ``s3a`` scheme is Arrow's ``s3``."""
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

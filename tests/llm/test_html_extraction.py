@@ -93,7 +93,7 @@ def test_an_inserted_element_moves_no_other_to_a_new_slot():
         ('<script>"</p>"</SCRIPT ><style>p{}</style>a<!-- <p>b --> < c', ["a < c"]),
         ('<p title="a>b">c<span hidden><span>d</span>e</span><svg/>f<button>g</p>h', ["cf", "h"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e", list("abcde")),
-        (f"<![if x]>a&#{'9' * 5000};</i></div><!-- open", ["a�"]),
+        (f"<![if x]>a&#{'9' * 5000};</i></div><!-- open", ["a\ufffd"]),
     ],
     ids=range(6),
 )
