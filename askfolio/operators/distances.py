@@ -17,7 +17,7 @@ _PAIRS_PER_PRODUCT = 1 << 21
 _PAIRS_PER_STEP = 1 << 9
 # Block-max pruning pays if many questions share the work of forming blocks, and few pairs remain.
 _PRUNED_QUESTIONS = 1 << 12
-_PRUNED_SHARE = 0.3
+_PRUNED_SHARE = 0.15
 _TRIAL_QUESTIONS = 1 << 6
 _TRIAL_PASSAGES = 1 << 11
 # Beyond any distance that is pruned, yet finite in single precision.

@@ -157,12 +157,9 @@ class VectorIndex:
         """Fit and save cells, unless there are some. Saving the index anew discards them."""
         if cells := self.cells(within):
             return cells
-        record, name = self._cells_record(within), uuid.uuid4().hex
-        cells = self._cells_named(name, within)
+        record, cells = self._cells_record(within), self._cells_named(uuid.uuid4().hex, within)
         cells.fit(self._for_cells(self.table.read(), within))
-        # Of searches that fit cells at the same time, the first to finish has its cells kept.
-        with suppress(FileExistsError):
-            files.write_json(self.spark, record, name)
+        self._publish(cells, record)
         return cells
 
     def prepare(self, within: Sequence[str] = ()) -> None:
@@ -195,8 +192,12 @@ class VectorIndex:
         write(rows, batch)
         for cells in followers:
             cells.replace(*(self._for_cells(part, cells.within) for part in (earlier, rows)))
-            name = cells.folder.rpartition("/")[2]
-            files.write_json(self.spark, self._cells_record(cells.within), name)
+            self._publish(cells, self._cells_record(cells.within))
+
+    def _publish(self, cells: BoundedCells, record: str) -> None:
+        """Of jobs that make cells for one version at the same time, the first to finish wins."""
+        with suppress(FileExistsError):
+            files.write_json(self.spark, record, cells.folder.rpartition("/")[2])
 
     def _usable(self, passages: DataFrame) -> DataFrame:
         if self.chunking:
