@@ -1,9 +1,9 @@
 """Splitting documents into overlapping chunks at paragraph, line or word boundaries."""
 
-import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,31 +54,56 @@ def locate_chunks(text: str, chunking: Chunking) -> Iterator[tuple[int, str]]:
 def _windows(
     text: str, start: int, end: int, separators: Sequence[str], chunking: Chunking
 ) -> Iterator[tuple[int, int]]:
-    if end - start <= chunking.size:
-        yield start, end
-    elif not separators:
-        yield from _slide(range(start, end + 1), chunking)
-    else:
-        found = re.compile(separators[0]).finditer(text, start, end)
-        cuts = [start]
-        for cut in [*(match.start() for match in found if match.start() > start), end]:
-            if cut - cuts[-1] >= chunking.size:
-                yield from _slide(cuts, chunking)
-                yield from _windows(text, cuts[-1], cut, separators[1:], chunking)
-                cuts = []
-            cuts.append(cut)
-        yield from _slide(cuts, chunking)
-
-
-def _slide(cuts: Sequence[int], chunking: Chunking) -> Iterator[tuple[int, int]]:
-    """Cover the stretch from the first cut to the last with the longest windows that fit."""
-    start = cuts[0]
-    while cuts[-1] - start > chunking.size:
-        beyond = bisect_right(cuts, start + chunking.size)
-        end = cuts[beyond - 1]
+    """Cover a stretch with the longest windows of whole pieces that fit.
+
+    Only the cuts near a window's ends are looked up, so time goes by the number of windows and not
+    of pieces, and memory is constant.
+    """
+    size, overlap = chunking.size, chunking.overlap
+    if end - start <= size or not separators:
+        while end - start > size:
+            yield start, start + size
+            start += max(size - overlap, 1)
         yield start, end
-        start = cuts[bisect_left(cuts, max(end - chunking.overlap, cuts[beyond] - chunking.size))]
-    yield start, cuts[-1]
+        return
+
+    cuts = _Cuts(text, separators[0], end)
+    covered = start
+    while covered < end:
+        piece_end = cuts.after(covered)
+        if piece_end - covered >= size:
+            yield from _windows(text, covered, piece_end, separators[1:], chunking)
+            start = covered = piece_end
+            continue
+        if (earliest := max(covered - overlap, piece_end - size)) > start:
+            start = cuts.after(cuts.last_between(start, earliest - 1))
+        covered = cuts.last_between(start, start + size)
+        yield start, covered
+
+
+class _Cuts(NamedTuple):
+    """Where pieces meet: before each separator, found left to right, and at the ``end``."""
+
+    text: str
+    separator: str
+    end: int
+
+    def after(self, cut: int) -> int:
+        """The cut that follows a known one."""
+        text, separator, end = self
+        skipped = len(separator) if text.startswith(separator, cut) else 0
+        found = text.find(separator, cut + skipped, end)
+        return end if found < 0 else found
+
+    def last_between(self, cut: int, limit: int) -> int:
+        """The last cut from a known one up to a position."""
+        text, separator, end = self
+        if limit >= end:
+            return end
+        found = max(cut, text.rfind(separator, cut, min(limit + len(separator), end)))
+        # A search from the right may pair up the line feeds of a run in another way.
+        run_start = cut + len(text[cut:found].rstrip(separator))
+        return found - (found - run_start) % len(separator)
 
 
 def paged_chunks(pages: Column | str, chunking: Chunking) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from askfolio.models.base import Embedder
 from askfolio.operators.chunking import chunk_documents, distinct_chunks, to_documents
 from askfolio.operators.inference import embed_text, in_slices
+from askfolio.operators.long_documents import chunk_long_documents, configured_section_chars
 from askfolio.partitioning import salted_join
 from askfolio.settings import Chunking
 from askfolio.sources.documents import IS_CHANGE, DocumentStore
@@ -25,8 +26,12 @@ def embedded_chunks(
 
     With a ``cache`` of this embedder's vectors, a model that is not cheap gets only the distinct
     texts that the cache lacks. They enter it slice by slice, so a failed build loses one at most.
+    Texts longer than ``spark.askfolio.chunking.sectionChars``, if set, are shared among tasks.
     """
-    chunks = chunk_documents(to_documents(documents), text_column, chunking)
+    if section_chars := configured_section_chars(documents.sparkSession):
+        chunks = chunk_long_documents(to_documents(documents), text_column, chunking, section_chars)
+    else:
+        chunks = chunk_documents(to_documents(documents), text_column, chunking)
     if cache is None or embedder.is_cheap:
         return embed_text(chunks, "chunk_text", embedder)
 

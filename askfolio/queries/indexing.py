@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from askfolio.models.offline import HashingEmbedder
-from askfolio.operators import chunking, inference
+from askfolio.operators import chunking, inference, long_documents
 from askfolio.operators.feedback import IS_MESSAGE
 from askfolio.operators.rows import drop_repeats
 from askfolio.plans import indexing
@@ -48,6 +48,12 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.chunk_documents(documents.select("path", "pdf_text"))
 
 
+def chunk_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as overlapping chunks, with each very long text shared among many tasks."""
+    documents = read_dataset(spark, data_dir, "policy_documents")
+    return long_documents.chunk_long_documents(documents.select("path", "pdf_text"))
+
+
 def chunk_settings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index size and embedding volume that each chunk setting would cause, per collection."""
     documents = read_dataset(spark, data_dir, "policy_documents")

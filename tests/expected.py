@@ -143,6 +143,10 @@ def chunk_documents(data_dir):
     return map(itemgetter("path", "chunk_no", "chunk_text"), _chunks(data_dir))
 
 
+def chunk_long_documents(data_dir):
+    return chunk_documents(data_dir)
+
+
 def chunk_settings_profile(data_dir):
     for setting in [(900, 300), (900, 0), (500, 10)]:
         for name, documents in grouped(table(data_dir, "policy_documents"), "collection").items():

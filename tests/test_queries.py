@@ -77,6 +77,7 @@ STATED_BY_BRUTE_FORCE = [
     files.validate_csv_uploads,
     files.upload_rejections,
     indexing.chunk_documents,
+    indexing.chunk_long_documents,
     indexing.chunk_settings_profile,
     indexing.embed_distinct_chunks,
     indexing.build_vector_index,
