@@ -35,7 +35,6 @@ class SearchLimits:
     """Bounds on what one task, broadcast or cell holds. They never change a result."""
 
     broadcast_bytes: int = 32 << 20
-    broadcast_hits: int = 400_000
     block_bytes: int = DEFAULT_BLOCK_BYTES
     unpruned_blocks: int = 4
     cell_rows: int = 4096

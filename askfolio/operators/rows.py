@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askfolio.partitioning import spread
+from askfolio.partitioning import share_out, spread
+
+_COPIES_PER_BLOCK = 2000
 
 
 def drop_repeats(rows: DataFrame, key: str) -> DataFrame:
@@ -36,6 +38,20 @@ def row_digest(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return F.sha2(F.to_json(F.struct(*values), {"timeZone": "UTC"}), 256)
 
 
+def number_copies(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """Number the rows of each key from 1, where rows with the same key are copies.
+
+    Copies are counted within each task and made again from the count, so no task receives them all.
+    Those beyond a key's first block are dealt out block by block.
+    """
+    counted = rows.groupBy(key).agg(F.first(F.struct("*")).alias("_row"), F.count("*").alias("_n"))
+    later = F.expr(f"explode(sequence({_COPIES_PER_BLOCK + 1}L, _n, {_COPIES_PER_BLOCK}L))")
+    common = counted.where(F.col("_n") > _COPIES_PER_BLOCK).withColumn("_from", later)
+    blocks = counted.withColumn("_from", F.lit(1)).union(share_out(common, key, "_from"))
+    numbers = F.expr(f"sequence(_from, least(_from + {_COPIES_PER_BLOCK - 1}, _n))")
+    return blocks.select("_row.*", F.explode(numbers).alias(number))
+
+
 def hash_fraction(*keys: Column | str) -> Column:
     """A number from 0 up to 1 that depends only on the keys, for repeatable training samples."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

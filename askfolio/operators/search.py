@@ -26,7 +26,7 @@ from askfolio.operators.bounded_cells import BoundedCells
 from askfolio.operators.cells import without_surplus_copies
 from askfolio.operators.distances import Match
 from askfolio.partitioning import is_small, measured_bytes
-from askfolio.workspace import scratch_folder
+from askfolio.workspace import materialize, scratch_folder
 
 
 def nearest(
@@ -62,8 +62,10 @@ def nearest(
         return hits
     carried = passages.select(*match.passage_keys, *carry)
     # Few hits are sent to the passages, so that the texts of a large index are not shuffled.
-    if match.k and not is_small(passages) and asked.count() * match.k <= limits.broadcast_hits:
-        hits = F.broadcast(hits)
+    if not is_small(passages):
+        hits = materialize(hits, "hits")
+        if measured_bytes(hits) <= limits.broadcast_bytes:
+            hits = F.broadcast(hits)
     return carried.join(hits, list(match.passage_keys))
 
 

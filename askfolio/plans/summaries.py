@@ -5,7 +5,7 @@ from dataclasses import asdict
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.functions.templates import fill_template
@@ -18,7 +18,7 @@ from askfolio.operators.long_surveys import (
     current_responses,
     number_responses,
 )
-from askfolio.operators.rows import row_digest
+from askfolio.operators.rows import number_copies, row_digest
 from askfolio.operators.scoring import TEXT_SCORES, Evaluator, summarize_scores
 from askfolio.operators.surveys import (
     ITEM_SEPARATOR,
@@ -73,8 +73,7 @@ def run_survey_experiment(
     attempt = store.begin_attempt(run_id)
     traces, evaluation = store.traces(run_id), store.evaluation(run_id)
 
-    copy_no = F.row_number().over(Window.partitionBy("item_key").orderBy("item_key"))
-    items = sheet.withColumn("item_key", row_digest(sheet)).withColumn("copy_no", copy_no)
+    items = number_copies(sheet.withColumn("item_key", row_digest(sheet)), "item_key", "copy_no")
     for part in in_slices(traces.missing(items, ["item_key", "copy_no"], "error IS NULL"), chat):
         sent = summarize_prompts(with_prompts(part), chat, settings, traced=True)
         traces.append(sent.drop("prompt").withColumn("attempt", F.lit(attempt)))

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from askfolio import partitioning
 from askfolio.operators import conversations, run_analysis
+from askfolio.operators.blocks import SearchLimits
+from askfolio.operators.distances import Match
+from askfolio.operators.rows import number_copies
 from askfolio.operators.running import with_preceding
+from askfolio.operators.search import nearest
 from askfolio.plans.assistants import Assistant
 from askfolio.queries import calls, chat, evaluation, retrieval, runs, surveys
 from askfolio.sources.keyed_tables import PART_BYTES_SETTING, KeyedTable
@@ -56,6 +60,27 @@ def test_running_aggregates_equal_a_window_but_split_the_hot_group(spark, widths
     assert largest_share(found) < 0.3
 
 
+def test_copies_are_numbered_as_by_a_window_but_in_many_tasks(spark):
+    key = "CASE WHEN id < 5 THEN id WHEN id < 2005 THEN 5 WHEN id < 4006 THEN 6 END AS key"
+    rows = spark.range(0, 100_000, 1, 8).selectExpr(key).selectExpr("key", "string(key) AS `a.b`")
+    found = number_copies(rows, "key", "copy_no")
+    position = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    assert found.exceptAll(rows.withColumn("copy_no", position)).isEmpty()
+    assert found.count() == 100_000 and found.columns == ["key", "a.b", "copy_no"]
+    assert largest_share(found) < 0.3
+
+
+@pytest.mark.parametrize(("key_chars", "is_broadcast"), [(10, True), (2000, False)])
+def test_hits_are_broadcast_only_if_their_bytes_fit(spark, key_chars, is_broadcast):
+    vector = "array(float(id)) AS embedding"
+    questions = spark.range(0, 3, 1, 1).selectExpr("id AS qid", vector)
+    passages = spark.range(0, 20, 1, 2).selectExpr(f"lpad(id, {key_chars}) AS path", "id", vector)
+    match, limits = Match(["qid"], ["path"], k=1), SearchLimits(broadcast_bytes=1000)
+    hits = nearest(questions, passages, match, carry=["id"], limits=limits)
+    assert ("BroadcastHashJoin" in plan_of(hits)) == is_broadcast
+    assert sorted(hits.select("qid", "id").collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
 @pytest.fixture
 def answer_one_question_many_times(spark, odd, folder):
     asked = spark.range(0, 40_000, 1, 8).selectExpr("id", "'leave' AS inputs")
