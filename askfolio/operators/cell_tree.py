@@ -39,6 +39,7 @@ DEFAULT_RECALL = 0.98
 DEFAULT_HELD_OUT = 512
 
 _MEASURED_NEIGHBOURS = 4
+_TRIALS_PER_DESCENT = 6
 
 
 class CellTree:
@@ -114,16 +115,19 @@ class CellTree:
         if not 0 <= recall <= 1:
             raise ValueError(f"recall must be from 0 to 1, not {recall}")
         vectors, probes = self.held_out.read(), at_least
-        reached = F.filter("true_cells", lambda cell: F.array_contains("cells", cell))
-        share = F.size(reached) / F.size("true_cells")
+        # On one level, the cells of few probes are the first of many, so trials share a descent.
+        n_trials = _TRIALS_PER_DESCENT if self.centres.properties()["depth"] == 1 else 1
         while True:
-            routed = self._route(vectors, ["digest"], probes)
-            shares = routed.select(share).toArrow().column(0).to_numpy()
-            if not len(shares):
+            trials = [probes << doublings for doublings in range(n_trials)]
+            routed = self._route(vectors, ["digest"], trials[-1])
+            reached = routed.select(*map(_reached_share, trials)).toArrow()
+            if not len(reached):
                 return max(probes, self.centres.read().count())
-            if shares.mean() - 2 * shares.std() / len(shares) ** 0.5 >= recall:
-                return probes
-            probes *= 2
+            for trial, column in zip(trials, reached.columns):
+                shares = column.to_numpy()
+                if shares.mean() - 2 * shares.std() / len(shares) ** 0.5 >= recall:
+                    return trial
+            probes = 2 * trials[-1]
 
     def search(
         self, questions: DataFrame, keys: Sequence[str], k: int, probes: int | None = None
@@ -171,6 +175,13 @@ def _digest() -> Column:
     return F.xxhash64(VECTOR)
 
 
+def _reached_share(probes: int) -> Column:
+    """The share of a vector's ``true_cells`` that lie among the first of its ``cells``."""
+    probed = F.slice("cells", 1, probes)
+    reached = F.filter("true_cells", lambda cell: F.array_contains(probed, cell))
+    return (F.size(reached) / F.size("true_cells")).alias(f"with_{probes}")
+
+
 def _search_columns(keys: Sequence[str], different: str | None) -> list[str]:
     return list(dict.fromkeys([*keys, *filter(None, [different]), VECTOR]))
 

@@ -230,6 +230,15 @@ def test_vectors_without_topics_get_more_probes(spark, folder):
     assert recall(tree.search(questions, ["qid"], k=4), exact) >= 0.9
 
 
+def test_trials_that_share_a_descent_choose_the_same_probes(spark, folder, monkeypatch):
+    passages = frame(spark, "passage_id", np.random.default_rng(0).normal(size=(3000, 16)))
+    tree = CellTree.build(passages, ["passage_id"], folder, cell_size=15)
+    shared = [tree.probes_for(wanted) for wanted in (0.5, 0.995)]
+    monkeypatch.setattr(cell_tree, "_TRIALS_PER_DESCENT", 1)
+    assert shared == [tree.probes_for(wanted) for wanted in (0.5, 0.995)]
+    assert 1 < shared[0] <= 32 < shared[1]
+
+
 def test_related_passages_reach_beyond_a_huge_document_and_a_huge_group_of_copies(spark, folder):
     vectors = topics(1, 4500)
     vectors[:1500] += 9
