@@ -14,9 +14,8 @@ from askfolio.operators.answering import (
 )
 from askfolio.operators.distances import Match
 from askfolio.operators.rows import top_rows
-from askfolio.operators.search import nearest
 from askfolio.settings import QaSettings
-from askfolio.sources.vector_index import CHUNK_KEYS, VectorIndex
+from askfolio.sources.vector_index import CHUNK_KEYS, HAS_WORDS, VectorIndex
 from askfolio.workspace import materialize
 
 
@@ -133,9 +132,9 @@ def content_gaps(
     index.require(embedder.name, embedder.dimension)
     worded = messages.where(F.col("user_message").rlike(WORD))
     asked = embed_questions(worded, "user_message", embedder, ["collection"])
-    chunks = index.searchable().where(F.col("chunk_text").rlike(WORD))
+    asked = asked.withColumn(HAS_WORDS, F.lit(True))
     match = Match([QUESTION_KEY], CHUNK_KEYS, k=1, decimals=None)
-    hits = nearest(asked, chunks, match, within=["collection"])
+    hits = index.nearest(asked, match, within=["collection", HAS_WORDS])
     gaps = asked.join(hits.select(QUESTION_KEY, "distance"), QUESTION_KEY, "left").where(
         F.isnull("distance") | (F.col("distance") > max_distance)
     )

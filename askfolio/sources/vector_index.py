@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askfolio.functions.citations import top_folder
+from askfolio.functions.text import WORD
 from askfolio.functions.vectors import is_usable, squared_norm, vector_status
 from askfolio.operators import search
 from askfolio.operators.blocks import SearchLimits, ranked
@@ -28,6 +29,9 @@ from askfolio.workspace import materialize
 
 CHUNK_KEYS = ("path", "chunk_no")
 
+HAS_WORDS = "has_words"
+"""A column that is not stored, but within which chunks can be searched as within any other."""
+
 _PLACE = ("collection", "path")
 
 
@@ -132,7 +136,8 @@ class VectorIndex:
         """
         cells = self.cells(within)
         if cells is None:
-            passages = self.searchable(questions if "collection" in within else None)
+            stored = self.searchable(questions if "collection" in within else None)
+            passages = _with_scope(stored, within)
             how = {"limits": self.limits, "fit_cells": partial(self.save_cells, within)}
             return search.nearest(questions, passages, match, within=within, carry=carry, **how)
 
@@ -207,7 +212,7 @@ class VectorIndex:
 
     def _for_cells(self, rows: DataFrame, within: Sequence[str]) -> DataFrame:
         columns = dict.fromkeys([*within, *_PLACE, *self.keys, VECTOR])
-        return self._usable(_only_passages(rows)).select(*columns)
+        return _with_scope(self._usable(_only_passages(rows)), within).select(*columns)
 
     def _cells_named(self, name: str, within: Sequence[str]) -> BoundedCells:
         keys = list(dict.fromkeys(["path", *self.keys]))
@@ -222,6 +227,12 @@ class VectorIndex:
         return [within for kind, *within in names if kind == "searched"]
 
 
+def _with_scope(passages: DataFrame, within: Sequence[str]) -> DataFrame:
+    if HAS_WORDS not in within:
+        return passages
+    return passages.withColumn(HAS_WORDS, F.col("chunk_text").rlike(WORD))
+
+
 def _only_passages(rows: DataFrame) -> DataFrame:
     """A row without a chunk number only records which version its document has."""
     return rows.where("chunk_no IS NOT NULL")

@@ -10,6 +10,7 @@ from askfolio.operators.answering import named_sources
 from askfolio.operators.blocks import SearchLimits
 from askfolio.operators.conversations import IS_TURN
 from askfolio.operators.distances import Match
+from askfolio.operators.retrieval_reports import content_gaps
 from askfolio.plans.assistants import PER_APP, Assistant
 from askfolio.plans.indexing import build_index, refresh_index
 from askfolio.sources.datasets import stream_dataset
@@ -20,6 +21,7 @@ from askfolio.sources.vector_index import VectorIndex
 from askfolio.streaming.batches import Schedule
 from askfolio.streaming.chat import ChatAnswers
 from tests.compare import assert_same_frames, assert_same_rows, rows_of
+from tests.expected import content_gaps as expected_gaps
 from tests.test_search import brute_force, frame, topics
 
 
@@ -63,6 +65,14 @@ def cut_into_cells(spark, odd, folder):
     return VectorIndex(spark, f"{folder}/index", SearchLimits(unpruned_blocks=0, cell_rows=3))
 
 
+def test_reports_of_content_gaps_share_saved_cells(odd, odd_dir, cut_into_cells, monkeypatch):
+    turns = odd("chat_events").where(IS_TURN).distinct()
+    content_gaps(turns, cut_into_cells, HashingEmbedder())
+    forbid_fitting(monkeypatch)
+    gaps = content_gaps(turns, cut_into_cells, HashingEmbedder())
+    assert_same_rows(rows_of(gaps), expected_gaps(odd_dir))
+
+
 def test_cells_follow_a_refresh_and_serve_a_stream(
     spark, odd, folder, cut_into_cells, monkeypatch
 ):
