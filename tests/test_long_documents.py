@@ -36,7 +36,10 @@ def prose(n_words, breaks):
 
 @settings(max_examples=1500, deadline=None, database=None)
 @given(
-    st.text("ab🙂 \n\xa0", max_size=120), st.integers(1, 14), st.integers(0, 14), st.integers(1, 40)
+    text=st.text("ab🙂 \n\xa0", max_size=120),
+    size=st.integers(1, 14),
+    overlap=st.integers(0, 14),
+    limit=st.integers(1, 40),
 )
 def test_sections_are_bounded_and_hold_every_chunk_once(text, size, overlap, limit):
     overlap = min(size, overlap)
