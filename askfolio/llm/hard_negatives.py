@@ -4,6 +4,9 @@ All rows are laid out as :mod:`askfolio.llm.hilbert_blocks`. Positives and negat
 the best rows within a *window* of scores. A task gets a group of anchors that are neighbours on the
 curve and the zone maps of some blocks. It reads a block only if its bounds reach into a window, and
 scores it only for those anchors. The candidates are never shuffled again, and results are exact.
+
+Copies of one vector lie together in the order of their ids. However many blocks they fill, a window
+reads only the first ones, since the others could at best tie with it and lose.
 """
 
 import math
@@ -26,6 +29,8 @@ _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _MAX_SQUARED_NORM = 2.0**62
 _PAIRS_PER_PRODUCT = 1 << 18
 _BLOCKS_PER_TASK = 1 << 13
+# Beyond this share of a product, comparing all of it again is cheaper than picking out the pairs.
+_DENSE_SHARE = 1 / 64
 _ANCHORS = "place long, vec_id long, label long, vector array<long>, floor long"
 _HITS = "place long, window long, vec_id long, score long"
 
@@ -182,7 +187,8 @@ def search_windows(
         if vectors is None:
             vectors = padded_matrix(anchors["vector"], len(block.low)).astype(float)
         least, most = (bound[:, None] for bound in block.score_bounds(vectors))
-        is_reached = (np.maximum(least, best.lows) <= np.minimum(most, best.highs)).any(axis=1)
+        lows = best.lows_from(block.least_id)
+        is_reached = (np.maximum(least, lows) <= np.minimum(most, best.highs)).any(axis=1)
         n_own = np.isin(own_labels, block.labels)
         asking = np.flatnonzero(is_reached & (n_own if same_label else len(block.labels) > n_own))
         if not len(asking):
@@ -191,19 +197,51 @@ def search_windows(
         rows = block.read()
         ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
         members = padded_matrix(rows["vector"], len(block.low))
-        for strip in np.array_split(asking, math.ceil(len(asking) * len(ids) / _PAIRS_PER_PRODUCT)):
-            scores = block.scores(vectors[strip], members)
-            # Rounding is monotonic, so the ends lose no score by taking on its type.
-            low = best.lows[strip].min(axis=1, keepdims=True).astype(scores.dtype)
-            high = best.highs[strip].max(axis=1, keepdims=True).astype(scores.dtype)
-            across, down = np.divmod(np.flatnonzero((scores >= low) & (scores <= high)), len(ids))
-            owners = strip[across]
-            is_alike = own_labels[owners] == labels[down]
-            fits = is_alike & (own_ids[owners] != ids[down]) if same_label else ~is_alike
-            best.offer(owners[fits], ids[down[fits]], scores[across, down][fits].astype(np.int64))
+        for strip, offered in _products(asking, own_labels[asking], labels, same_label):
+            scores = block.scores(vectors[strip], members[offered])
+            across, down = _shortlist(scores, lows[strip], best.highs[strip])
+            owners, others = strip[across], offered[down]
+            is_alike = own_labels[owners] == labels[others]
+            fits = is_alike & (own_ids[owners] != ids[others]) if same_label else ~is_alike
+            best.offer(owners[fits], ids[others[fits]], scores[across, down][fits].astype(np.int64))
     return best.table(anchors["place"].to_numpy())
 
 
+def _products(
+    asking: np.ndarray, own_labels: np.ndarray, labels: np.ndarray, same_label: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The anchors and the rows of a block to multiply, in portions of bounded size.
+
+    Anchors that look for their own label meet only its rows, if that takes no more products.
+    """
+    meetings = [(asking, np.arange(len(labels)))]
+    if same_label and len(kinds := np.unique(labels)) <= _n_products(*meetings[0]):
+        meetings = [(asking[own_labels == kind], np.flatnonzero(labels == kind)) for kind in kinds]
+    for anchors, rows in meetings:
+        if len(anchors):
+            strips = np.array_split(anchors, _n_products(anchors, rows))
+            yield from ((strip, rows) for strip in strips)
+
+
+def _n_products(anchors: np.ndarray, rows: np.ndarray) -> int:
+    return math.ceil(len(anchors) * len(rows) / _PAIRS_PER_PRODUCT)
+
+
+def _shortlist(
+    scores: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all scores that lie in a window of their row, and of few others."""
+    # Rounding is monotonic, so the ends lose no score by taking on its type.
+    lows, highs = (ends.T[:, :, None].astype(scores.dtype) for ends in (lows, highs))
+    inside = (scores >= lows.min(axis=0)) & (scores <= highs.max(axis=0))
+    # The positives of a rare label lie far apart, with most other rows between their windows.
+    if len(lows) > 1 and np.count_nonzero(inside) > _DENSE_SHARE * inside.size:
+        inside[:] = False
+        for low, high in zip(lows, highs):
+            inside |= (scores >= low) & (scores <= high)
+    return np.divmod(np.flatnonzero(inside), scores.shape[1])
+
+
 class _BestRows:
     """The best rows so far in each window of each anchor."""
 
@@ -214,6 +252,11 @@ class _BestRows:
         self._scores = np.full((self.lows.size, count), _LOWEST)
         self._ids = np.zeros_like(self._scores)
 
+    def lows_from(self, least_id: int) -> np.ndarray:
+        """The scores that rows with this id or greater ones need to enter each window."""
+        wins_ties = (self._scores[:, -1] > _LOWEST) & (self._ids[:, -1] <= least_id)
+        return self.lows + wins_ties.reshape(self.lows.shape)
+
     def offer(self, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         inside = (scores[:, None] >= self.lows[owners]) & (scores[:, None] <= self.highs[owners])
         offers, numbers = np.nonzero(inside)

@@ -27,7 +27,7 @@ _KEY_BYTES = 32
 _FILE_VALUES = 1 << 24
 _PLACE_BITS = 40
 _ZONES = """
-    file string, row_group int, first_place long,
+    file string, row_group int, first_place long, least_id long,
     low array<long>, high array<long>, labels array<long>"""
 
 
@@ -58,8 +58,9 @@ def write_blocks(points: DataFrame, folder: str, block_rows: int) -> DataFrame:
     """Write rows with ``vec_id``, ``label`` and ``vector`` as blocks, and return their zone maps.
 
     A block is a row group of a ``file``. Its zone map has the ``low`` and ``high`` end of each
-    dimension, its distinct ``labels`` and the ``first_place`` of its rows, which rise along the
-    curve. Each attempt at a task writes a file of its own, and only those in the zone maps count.
+    dimension, its distinct ``labels``, its ``least_id`` and the ``first_place`` of its rows, which
+    rise along the curve. Each attempt at a task writes a file of its own, and only those in the
+    zone maps count.
     """
     spark, vector = points.sparkSession, F.col("vector")
     prepare_workers(spark)
@@ -91,8 +92,9 @@ def write_blocks(points: DataFrame, folder: str, block_rows: int) -> DataFrame:
                 vectors = padded_matrix(block["vector"], width)
                 place = (block["part"][0].as_py() << _PLACE_BITS) + number * block_rows
                 where = {"file": file, "row_group": np.int32(number), "first_place": place}
+                ids = {"least_id": pc.min(block["vec_id"]).as_py()}
                 box = {"low": vectors.min(axis=0), "high": vectors.max(axis=0)}
-                zones.append(where | box | {"labels": np.unique(block["label"].to_numpy())})
+                zones.append(where | ids | box | {"labels": np.unique(block["label"].to_numpy())})
         yield pa.RecordBatch.from_pylist(zones)
 
     n_files = max(min(task_count(spark), n_rows // block_rows), n_rows * width // _FILE_VALUES, 1)
@@ -110,6 +112,7 @@ class Block:
 
     def __init__(self, zone: dict, opened: dict[str, pq.ParquetFile]):
         self.first_place: int = zone["first_place"]
+        self.least_id: int = zone["least_id"]
         self.low, self.high, self.labels = (np.array(zone[n]) for n in ("low", "high", "labels"))
         self._zone = zone
         self._opened = opened
