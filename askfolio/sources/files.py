@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -68,16 +68,34 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+class OwnFolder:
+    """A new, uniquely named folder for this run to fill, and therefore to remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.name = prefix + uuid.uuid4().hex
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def remove(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+    def remove_subfolders_except(self, kept: Container[str]) -> None:
+        system, location = _locate(self._spark, self.path)
+        for item in system.listStatus(location) if system.exists(location) else ():
+            if item.isDirectory() and item.getPath().getName() not in kept:
+                system.delete(item.getPath(), True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a uniquely named folder. That folder alone is removed when the block ends."""
-    path = f"{parent.rstrip('/')}/askfolio-{uuid.uuid4().hex}"
-    make_folder(spark, path)
+    folder = OwnFolder(spark, parent, "askfolio-")
+    make_folder(spark, folder.path)
     try:
-        yield path
+        yield folder.path
     finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+        folder.remove()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -58,9 +58,9 @@ class KeyedTable(Table):
         """Whether a stream batch has been written already."""
         return bool(batch) and batch.number <= self._marker().last_batches.get(batch.stream_id, -1)
 
-    def parts_of(self, wanted: DataFrame) -> DataFrame:
+    def parts_of(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """All rows of the parts that the leading key columns of ``wanted`` fall into."""
-        marker = self._existing_marker()
+        marker = self._existing_marker(version)
         touched = self._ranges(marker.columns, marker.parts).touched_by(wanted)
         return self._scan(marker.columns, [marker.parts[number] for number in touched])
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder, which counts only once a small marker or its final name says so.
 A failed write therefore leaves the earlier table readable, a job may read the table that it is
-writing, and a replayed stream batch is recognised. Reading is always a plain Parquet scan, and
-nothing is ever deleted.
+writing, and a replayed stream batch is recognised. Reading is always a plain Parquet scan. Nothing
+is deleted unless the session asks for :mod:`askfolio.sources.retention`.
 """
 
 import hashlib
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askfolio.sources import files
+from askfolio.sources.retention import retention_of
 from askfolio.workspace import scratch_folder
 
 _DATA = "data-"
@@ -59,6 +60,10 @@ class _Marker:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def folders(self) -> set[str]:
+        return {folder for part in self.parts for folder in part.folders}
+
 
 class Table:
     """A table that is replaced as a whole, by one writer at a time."""
@@ -66,6 +71,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._written: list[files.OwnFolder] = []
 
     def exists(self) -> bool:
         return files.exists(self.spark, self._marker_file(1))
@@ -103,7 +109,7 @@ class Table:
 
         They may be removed while no job is writing the table or reading an earlier version of it.
         """
-        used = {folder for part in self._existing_marker().parts for folder in part.folders}
+        used = self._existing_marker().folders
         partly_used, found = {folder.partition("/")[0] for folder in used} - used, []
         for top in files.subfolders(self.spark, self.path):
             if top in partly_used:
@@ -114,6 +120,7 @@ class Table:
 
     def _commit(self, rows: DataFrame, marker: _Marker, batch: Batch | None = None) -> None:
         """Write rows, and then a marker that adds their folders to the parts of the given one."""
+        retention = retention_of(self.spark, self.path)
         following = replace(
             marker,
             version=marker.version + 1,
@@ -122,6 +129,9 @@ class Table:
             last_batches=marker.last_batches | dict([batch] if batch else []),
         )
         files.write_json(self.spark, self._marker_file(following.version), asdict(following))
+        written, self._written = self._written, []
+        if retention:
+            retention.after_commit(written, following.folders)
 
     def _write(self, rows: DataFrame, parts: Sequence[Part]) -> list[Part]:
         folder = self._new_folder()
@@ -135,19 +145,20 @@ class Table:
         return self.spark.read.schema(columns).parquet(*paths)
 
     def _new_folder(self) -> str:
-        return _DATA + uuid.uuid4().hex
+        self._written.append(folder := files.OwnFolder(self.spark, self.path, _DATA))
+        return folder.name
 
     def _marker_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
-    def _marker(self) -> _Marker:
-        if not (version := self.version()):
+    def _marker(self, version: int | None = None) -> _Marker:
+        if not (version := version or self.version()):
             return _Marker()
         saved = files.read_json(self.spark, self._marker_file(version))
         return _Marker(**saved | {"parts": [Part(*part) for part in saved["parts"]]})
 
-    def _existing_marker(self) -> _Marker:
-        marker = self._marker()
+    def _existing_marker(self, version: int | None = None) -> _Marker:
+        marker = self._marker(version)
         if not marker.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return marker
