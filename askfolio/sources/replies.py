@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from askfolio.models.base import Model
 from askfolio.operators.rows import row_digest, top_rows
+from askfolio.sources.lookups import stored_keys_for, stored_rows_for
 from askfolio.sources.tables import Log
 
 REPLIES_SETTING = "spark.askfolio.replies.dir"
@@ -20,7 +21,8 @@ class ReplyStore:
     """Every call that was sent, under a digest of its row, model, settings and messages.
 
     A reply is reused wherever all of those agree, in any job and session. A failed call is on
-    record too, but is sent again. Any number of jobs may use a store at once.
+    record too, but is sent again. Any number of jobs may use a store at once. A job of up to some
+    millions of calls shuffles only its own replies, however many others the store holds.
 
     Attributes:
         row_key: The columns that tell rows apart, by default all. With none, all rows with the
@@ -54,7 +56,11 @@ class ReplyStore:
 
     def unanswered(self, requests: DataFrame) -> DataFrame:
         """The rows whose ``call_key`` has no reply yet."""
-        return self.calls.missing(requests, ["call_key"], "outcome.error IS NULL")
+        if not self.calls.exists():
+            return requests
+        replied = self.calls.read().where("outcome.error IS NULL")
+        answered = stored_keys_for(replied, requests, "call_key")
+        return requests.join(answered, "call_key", "left_anti")
 
     def add(self, sent: DataFrame, model: Model, purpose: str) -> None:
         """Record the ``outcome`` of some calls, all or none of them."""
@@ -64,7 +70,7 @@ class ReplyStore:
 
     def with_outcomes(self, keys: DataFrame) -> DataFrame:
         """Add each distinct ``call_key``'s first reply, or else its last error, as ``outcome``."""
-        calls = self.calls.read().select("call_key", "outcome")
+        calls = stored_rows_for(self.calls.read(), keys, "call_key").select("call_key", "outcome")
         time = F.col("outcome.called_at")
         replied_at = F.when(F.isnull("outcome.error"), time)
         order = [replied_at.asc_nulls_last(), time.desc(), "outcome.call_id"]
