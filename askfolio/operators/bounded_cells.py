@@ -4,10 +4,15 @@ Every passage belongs to the cell with the nearest centre. A cell has two bounds
 passages: a ball, which suits dense vectors, and a box, which suits sparse ones. A question searches
 its nearest cell first, and then only the cells whose ball and box both reach as close to it as the
 matches found there.
+
+Changes only ever fill cells and widen their bounds. A group that has taken in more passages than it
+was fitted to is therefore *outgrown*, and can be fitted again alone. As that happens at most once
+per doubling, all refits together handle at most twice as many passages as were added.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +26,13 @@ from askfolio.sources.keyed_tables import KeyedTable
 from askfolio.workspace import materialize
 
 
+class Versions(NamedTuple):
+    """The versions of the two tables that belong together. None stands for the latest."""
+
+    bounds: int | None = None
+    members: int | None = None
+
+
 class BoundedCells:
     """The passages of each group by ``_cell``, and each cell's centre and bounds, in a folder."""
 
@@ -31,11 +43,16 @@ class BoundedCells:
         keys: Sequence[str],
         within: Sequence[str] = (),
         limits: SearchLimits = SearchLimits(),
+        versions: Versions = Versions(),
     ):
-        """Passages that agree in the first of their ``keys`` are always replaced together."""
+        """Passages that agree in the first of their ``keys`` are always replaced together.
+
+        A search reads the given ``versions``, so another job's changes never show in it by halves.
+        """
         self.folder = folder
         self.within = list(within)
         self.limits = limits
+        self.versions = versions
         self._cell = [*within, "_cell"]
         self.bounds = KeyedTable(spark, f"{folder}/bounds", self._cell)
         self.members = KeyedTable(
@@ -45,13 +62,29 @@ class BoundedCells:
     def fit(self, passages: DataFrame) -> None:
         """Place centres by a sample of each group, and store all passages with their bounds."""
         passages = materialize(passages, "passages")
-        fitting = self.limits.block_bytes / (4 * F.array_size(VECTOR))
-        count = F.ceil(F.col("count") / F.least(F.lit(self.limits.cell_rows), fitting))
-        keys = self.members.order[len(self._cell) :]
-        centres = seed_centres(with_group_sizes(passages, self.within), keys, self.within, count)
-        centres = materialize(centres.withColumnRenamed("child", "_cell"), "centres")
+        centres = self._fit_centres(passages)
         self.members.overwrite(self._with_nearest_cell(passages, centres))
-        self.bounds.overwrite(self._enclose(_as_bounds(self.members.read()), centres))
+        self.bounds.overwrite(self._enclose(_as_bounds(self.members.read(), room=1), centres))
+        self._note_versions()
+
+    def outgrown_groups(self) -> DataFrame:
+        """The groups that have taken in over a cell's worth more than they were fitted to."""
+        groups = self.bounds.read().groupBy(*self.within).agg(F.sum("_room").alias("_room"))
+        return groups.where(F.col("_room") < -self.limits.cell_rows)
+
+    def refit_outgrown(self) -> None:
+        """Give the outgrown groups new cells. Only the parts that hold them are rewritten."""
+        groups = materialize(self.outgrown_groups(), "outgrown").select(*self.within)
+        old_bounds, old_members = (
+            table.lookup(groups) if self.within else table.read()
+            for table in (self.bounds, self.members)
+        )
+        passages = old_members.drop("_cell", "distance")
+        centres = self._fit_centres(passages)
+        placed = materialize(self._with_nearest_cell(passages, centres), "placed")
+        self.members.merge(placed, removed=old_members)
+        self.bounds.merge(self._enclose(_as_bounds(placed, room=1), centres), removed=old_bounds)
+        self._note_versions()
 
     def replace(self, removed: DataFrame, added: DataFrame) -> None:
         """Take passages out and put others in. Centres stay, and bounds only ever widen.
@@ -71,22 +104,23 @@ class BoundedCells:
         marked = marked.unionByName(added.withColumn("_added", F.lit(True)))
         placed = materialize(self._with_nearest_cell(marked, centres), "placed")
         joined = placed.where("_added").drop("_added")
-        # Bounds go first, so that a search in between finds no passage outside of them.
-        self.bounds.merge(self._enclose(saved.unionByName(_as_bounds(joined), True), centres))
+        widened = saved.unionByName(_as_bounds(joined, room=-1), allowMissingColumns=True)
+        self.bounds.merge(self._enclose(widened, centres))
         self.members.merge(joined, removed=placed.where("NOT _added"))
+        self._note_versions()
 
     def match(self, questions: DataFrame, match: Match) -> DataFrame:
         """Matches that include each question's best ones, not yet ranked."""
         block_bytes, keys = self.limits.block_bytes, list(match.question_columns)
 
         def search(visits: DataFrame) -> DataFrame:
-            members = self.members.parts_of(visits.select(*self._cell))
+            members = self.members.parts_of(visits.select(*self._cell), self.versions.members)
             if not is_small(members):
                 members = without_surplus_copies(members, match, self.within)
             return match_in_blocks(visits, members, match, self._cell, block_bytes)
 
         asked = list(dict.fromkeys([*keys, *self.within, *filter(None, [match.different]), VECTOR]))
-        bounds = self.bounds.parts_of(questions.select(*self.within))
+        bounds = self.bounds.parts_of(questions.select(*self.within), self.versions.bounds)
         homed = self._with_nearest_cell(questions.select(*asked), bounds).drop("distance")
         homed = materialize(homed, "homed")
         at_home = search(homed)
@@ -105,6 +139,16 @@ class BoundedCells:
         elsewhere = search(materialize(visits.where("_cell != _home"), "visits"))
         return at_home.drop("rank").unionByName(elsewhere)
 
+    def _note_versions(self) -> None:
+        self.versions = Versions(self.bounds.version(), self.members.version())
+
+    def _fit_centres(self, passages: DataFrame) -> DataFrame:
+        fitting = self.limits.block_bytes / (4 * F.array_size(VECTOR))
+        count = F.ceil(F.col("count") / F.least(F.lit(self.limits.cell_rows), fitting))
+        keys = self.members.order[len(self._cell) :]
+        centres = seed_centres(with_group_sizes(passages, self.within), keys, self.within, count)
+        return materialize(centres.withColumnRenamed("child", "_cell"), "centres")
+
     def _with_nearest_cell(self, rows: DataFrame, centres: DataFrame) -> DataFrame:
         """A group's centres are so few that they share a block, which gives each row one match."""
         whole_rows = Match(rows.columns, ["_cell"], k=1, decimals=None)
@@ -113,19 +157,24 @@ class BoundedCells:
     def _enclose(self, bounds: DataFrame, centres: DataFrame) -> DataFrame:
         """Each cell's centre, with the ball and the box around all the given bounds in it."""
         scalars = [F.max("_radius").alias("_radius"), F.min("_least_norm").alias("_least_norm")]
+        interval = [F.min("_ends._low").alias("_low"), F.max("_ends._high").alias("_high")]
         ends = F.sort_array(F.collect_list(F.struct("pos", "_low", "_high")))
+        box = [ends["_low"].alias("_low"), ends["_high"].alias("_high")]
         return (
             bounds.select("*", F.posexplode(F.arrays_zip("_low", "_high")).alias("pos", "_ends"))
             .groupBy(*self._cell, "pos")
-            .agg(*scalars, F.min("_ends._low").alias("_low"), F.max("_ends._high").alias("_high"))
+            .agg(*scalars, *interval, F.sum("_room").alias("_room"))
             .groupBy(*self._cell)
-            .agg(*scalars, ends["_low"].alias("_low"), ends["_high"].alias("_high"))
+            .agg(*scalars, *box, F.max("_room").alias("_room"))
             .join(centres, self._cell)
         )
 
 
-def _as_bounds(members: DataFrame) -> DataFrame:
-    """Each passage as the bounds of a cell that holds nothing else."""
+def _as_bounds(members: DataFrame, room: int) -> DataFrame:
+    """Each passage as the bounds of a cell that holds nothing else.
+
+    A passage that the centres were fitted to makes ``room`` for one more, which a later one takes.
+    """
     vector = F.col(VECTOR)
     own = dict(zip(BOX, [vector, vector, squared_norm(vector)]))
-    return members.withColumns(own | {"_radius": F.sqrt("distance")})
+    return members.withColumns(own | {"_radius": F.sqrt("distance"), "_room": F.lit(room)})

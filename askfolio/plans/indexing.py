@@ -10,6 +10,7 @@ from askfolio.operators.long_documents import chunk_long_documents, configured_s
 from askfolio.partitioning import salted_join
 from askfolio.settings import Chunking
 from askfolio.sources.documents import IS_CHANGE, DocumentStore
+from askfolio.sources.lookups import stored_keys_for, stored_rows_for
 from askfolio.sources.tables import Log, Table
 from askfolio.sources.vector_index import IndexMismatch, VectorIndex
 from askfolio.workspace import materialize
@@ -37,11 +38,14 @@ def embedded_chunks(
 
     chunks = materialize(chunks.withColumn("text_sha256", F.sha2("chunk_text", 256)), "chunks")
     texts = chunks.select("text_sha256", "chunk_text").distinct()
-    for part in in_slices(cache.missing(texts, ["text_sha256"]), embedder):
+    if cache.exists():
+        known = stored_keys_for(cache.read(), chunks, "text_sha256")
+        texts = texts.join(known, "text_sha256", "left_anti")
+    for part in in_slices(texts, embedder):
         cache.append(embed_text(part, "chunk_text", embedder).drop("chunk_text"))
     uses = chunks.groupBy("text_sha256").agg(F.count("*").alias("_uses"))
-    vectors = cache.read().dropDuplicates(["text_sha256"]).join(uses, "text_sha256")
-    vectors = materialize(vectors, "vectors")
+    vectors = stored_rows_for(cache.read(), chunks, "text_sha256").dropDuplicates(["text_sha256"])
+    vectors = materialize(vectors.join(uses, "text_sha256"), "vectors")
     return salted_join(chunks, vectors, "text_sha256", "_uses", "inner").drop("text_sha256")
 
 
@@ -69,7 +73,8 @@ def refresh_index(
 
     Only documents whose winning change the index lacks are chunked and embedded. So a repeated
     refresh embeds nothing, and one that failed half way is completed by running it again. Of the
-    store and the index, only the parts that hold the changed paths are read and rewritten.
+    store and the index, only the parts that hold the changed paths are read and rewritten. Saved
+    search cells follow, and are fitted again where they have been outgrown.
     """
     index.require(embedder.name, embedder.dimension)
     if index.chunking is None:
@@ -84,6 +89,7 @@ def refresh_index(
         documents = stale.where("NOT deleted").drop("deleted", "collections")
         chunks = embedded_chunks(documents, embedder, index.chunking, cache=cache)
         index.replace_documents(stale.select(places, *version), chunks)
+    index.refit_cells()
 
 
 def update_embedding_store(

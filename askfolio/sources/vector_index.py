@@ -19,7 +19,7 @@ from askfolio.functions.text import WORD
 from askfolio.functions.vectors import is_usable, squared_norm, vector_status
 from askfolio.operators import search
 from askfolio.operators.blocks import SearchLimits, ranked
-from askfolio.operators.bounded_cells import BoundedCells
+from askfolio.operators.bounded_cells import BoundedCells, Versions
 from askfolio.operators.distances import VECTOR, Match
 from askfolio.settings import Chunking
 from askfolio.sources import files
@@ -156,7 +156,8 @@ class VectorIndex:
         record = self._cells_record(within)
         if not files.exists(self.spark, record):
             return None
-        return self._cells_named(files.read_json(self.spark, record), within)
+        saved = files.read_json(self.spark, record)
+        return self._cells_named(saved["name"], within, Versions(*saved["versions"]))
 
     def save_cells(self, within: Sequence[str] = ()) -> BoundedCells:
         """Fit and save cells, unless there are some. Saving the index anew discards them."""
@@ -174,6 +175,19 @@ class VectorIndex:
             if sizes.where(F.col("count") > self.limits.unpruned_rows(self.dimension)).head():
                 self.save_cells(within)
 
+    def refit_cells(self) -> None:
+        """Fit the saved cells of outgrown groups again. Only the index's one writer may do so."""
+        saved = self._saved_cells()
+        outgrown = [cells for cells in saved if not cells.outgrown_groups().isEmpty()]
+        if not outgrown:
+            return
+        # The refit gets a version of the index to itself, so that a failed one is never used.
+        self.table.append(self.table.no_rows())
+        for cells in saved:
+            if cells in outgrown:
+                cells.refit_outgrown()
+            self._publish(cells, self._cells_record(cells.within))
+
     def replace_documents(
         self, documents: DataFrame, passages: DataFrame, batch: Batch | None = None
     ) -> None:
@@ -191,7 +205,7 @@ class VectorIndex:
         for part in (passages, documents):
             rows = rows.unionByName(part, allowMissingColumns=True)
         rows = rows.select(*stored.columns)
-        if followers := list(filter(None, map(self.cells, self._cell_scopes()))):
+        if followers := self._saved_cells():
             rows = materialize(rows, "passages")
         write = self.table.append if earlier.isEmpty() else self.table.merge
         write(rows, batch)
@@ -201,8 +215,9 @@ class VectorIndex:
 
     def _publish(self, cells: BoundedCells, record: str) -> None:
         """Of jobs that make cells for one version at the same time, the first to finish wins."""
+        saved = {"name": cells.folder.rpartition("/")[2], "versions": cells.versions}
         with suppress(FileExistsError):
-            files.write_json(self.spark, record, cells.folder.rpartition("/")[2])
+            files.write_json(self.spark, record, saved)
 
     def _usable(self, passages: DataFrame) -> DataFrame:
         if self.chunking:
@@ -214,17 +229,20 @@ class VectorIndex:
         columns = dict.fromkeys([*within, *_PLACE, *self.keys, VECTOR])
         return _with_scope(self._usable(_only_passages(rows)), within).select(*columns)
 
-    def _cells_named(self, name: str, within: Sequence[str]) -> BoundedCells:
-        keys = list(dict.fromkeys(["path", *self.keys]))
-        return BoundedCells(self.spark, f"{self.folder}/cells/{name}", keys, within, self.limits)
+    def _cells_named(
+        self, name: str, within: Sequence[str], versions: Versions = Versions()
+    ) -> BoundedCells:
+        folder, keys = f"{self.folder}/cells/{name}", list(dict.fromkeys(["path", *self.keys]))
+        return BoundedCells(self.spark, folder, keys, within, self.limits, versions)
 
     def _cells_record(self, within: Sequence[str]) -> str:
         """Cells count only for the version that names them, so a failed update is never used."""
         return f"{self.folder}/{'-'.join(['searched', *within])}/{self.table.version()}.json"
 
-    def _cell_scopes(self) -> list[list[str]]:
+    def _saved_cells(self) -> list[BoundedCells]:
         names = (name.split("-") for name in files.subfolders(self.spark, self.folder))
-        return [within for kind, *within in names if kind == "searched"]
+        scopes = [within for kind, *within in names if kind == "searched"]
+        return list(filter(None, map(self.cells, scopes)))
 
 
 def _with_scope(passages: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -51,9 +51,12 @@ def index_arriving_files(
 ) -> StreamingQuery:
     """Add arriving PDFs to the index in ``folder`` and list those that cannot be read.
 
-    If there is no index yet, one is begun with ``chunking``. An existing one keeps its own.
+    If there is no index yet, one is begun with ``chunking``. An existing one keeps its own. Saved
+    search cells follow each batch. Outgrown ones are fitted again at the start, never in a batch.
     """
     spark = files.sparkSession
+    if VectorIndex.exists(spark, folder):
+        VectorIndex(spark, folder).refit_cells()
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         if unreadable.holds(batch):

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from askfolio.models.offline import HashingEmbedder
 from askfolio.operators import bounded_cells
 from askfolio.operators.answering import named_sources
-from askfolio.operators.blocks import SearchLimits
+from askfolio.operators.blocks import SearchLimits, ranked
 from askfolio.operators.conversations import IS_TURN
 from askfolio.operators.distances import Match
 from askfolio.operators.retrieval_reports import content_gaps
@@ -92,3 +93,35 @@ def test_cells_follow_a_refresh_and_serve_a_stream(
     turns = odd("chat_events").where(IS_TURN).distinct()
     expected = rebuilt.answer_turns(turns, named_sources).select("event_id", "sources", "answer")
     assert_same_frames(answers.read(), expected)
+
+
+@pytest.mark.parametrize("within", [[], ["collection"]])
+def test_outgrown_cells_are_fitted_again_while_a_search_goes_on(spark, folder, monkeypatch, within):
+    vectors, asked = topics(2, 900).astype("f4").astype(float), topics(1, 20).astype("f4")
+    apps = ["old"] * 200 + ["new"] * 700
+    places = {"collection": apps, "path": [f"{app}/{n}" for n, app in enumerate(apps)]}
+    passages = frame(spark, "passage_id", vectors, chunk_no=[0] * 900, **places)
+    old, new = (passages.where(passages.collection == app) for app in ("old", "new"))
+    VectorIndex.save(old, folder, "made-up", 16, keys=["passage_id"])
+    index = VectorIndex(spark, folder, SearchLimits(cell_rows=100))
+    fitted = rows_of(index.save_cells(within).bounds.read())
+    index.replace_documents(new.select(*places), new)
+    crowded = index.cells(within)
+    assert crowded.bounds.read().count() <= 3
+
+    index.refit_cells()
+    refitted = index.cells(within)
+    assert (refitted.bounds.read().count(), refitted.members.read().count()) == (9, 900)
+    if within:
+        assert_same_rows(rows_of(refitted.bounds.read().where("collection = 'old'")), fitted)
+        # Out of reach, as the questions are put to the new collection alone.
+        vectors = np.vstack([vectors[:200] + 1000, vectors[200:]])
+    questions = frame(spark, "qid", asked, collection=["new"] * 20)
+    match = Match(["qid"], ["passage_id"], k=4, decimals=None)
+    for cells in (crowded, refitted):
+        hits = ranked(cells.match(questions, match), match).drop("rank")
+        assert_same_rows(rows_of(hits), brute_force(asked, vectors, match))
+
+    forbid_fitting(monkeypatch)
+    index.refit_cells()
+    assert index.cells(within).versions == refitted.versions
