@@ -2,7 +2,8 @@
 
 1. Every page is read as a folded tree. The pages of a host with the same tree share a *layout*.
 2. Each layout is aligned with its host's most common one by simple tree matching. Aligned nodes
-   share a *slot*, and the others get theirs from their parent's slot and their own label.
+   share a *slot*, and the others get theirs from their parent's slot and their own label. Layouts
+   that hardly match come from another template, and are aligned with the most common of their own.
 3. The texts in each slot are counted over all the host's pages, with copies of a page as one. A
    slot that stays constant, or that only rotates through a few values, is template. So is a block
    that stays constant within a varying slot.
@@ -14,6 +15,7 @@ Only layouts are aligned and only digests are counted, so a host may have any sh
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,12 +61,20 @@ class WrapperSettings:
         rotation_uses: A slot rotates if its values are each on this many pages on average.
         trust_markup: Whether tags and classes such as ``article``, ``nav`` and ``comments`` help
             to choose among the varying slots. On a host with one page, all slots vary.
+        matched_share: Two layouts come from one template if this share of either one matches.
+        templates_per_host: How many templates are told apart. The last takes all layouts left.
     """
 
     constant_share: float = 0.5
     block_share: float = 0.9
     rotation_uses: float = 8
     trust_markup: bool = True
+    matched_share: float = 0.45
+    templates_per_host: int = 4
+
+    def __post_init__(self):
+        if self.templates_per_host < 1:
+            raise ValueError(f"a host needs at least one template, not {self.templates_per_host}")
 
 
 def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSettings()) -> DataFrame:
@@ -78,7 +88,7 @@ def extract_main_text(pages: DataFrame, settings: WrapperSettings = WrapperSetti
     """
     prepare_workers(pages.sparkSession)
     parsed = materialize(_parsed(pages, settings), "pages", compression="zstd")
-    layouts = materialize(_aligned_layouts(parsed), "layouts")
+    layouts = reduce(DataFrame.union, _aligned_layouts(parsed, settings))
     slots = Lookup(_slot_roles(parsed, layouts, settings), "slot", "slots")
     wrappers = Lookup(_wrappers(layouts, slots, settings), "layout", "wrappers")
 
@@ -126,33 +136,53 @@ def _describe(page: str, settings: WrapperSettings) -> tuple:
     return (labels, parents), [block[:2] for block in blocks], fillings, fingerprint
 
 
-def _aligned_layouts(parsed: DataFrame) -> DataFrame:
-    """Each ``layout`` with its ``tree`` and the ``slots`` of its nodes."""
+def _aligned_layouts(parsed: DataFrame, settings: WrapperSettings) -> Iterator[DataFrame]:
+    """Each ``layout`` with its ``tree`` and the ``slots`` of its nodes, template by template."""
+    layouts = parsed.groupBy("layout", "site", "tree").count()
+    for number in range(1, settings.templates_per_host + 1):
+        least_share = settings.matched_share if number < settings.templates_per_host else 0
+        aligned = materialize(_with_slots(layouts, number, least_share), "layouts")
+        yield aligned.where("slots IS NOT NULL").select("layout", "tree", "slots")
+        layouts = aligned.where("slots IS NULL").drop("slots")
+        if layouts.isEmpty():
+            return
+
+
+def _with_slots(layouts: DataFrame, number: int, least_share: float) -> DataFrame:
+    """Align layouts with the most common one of their host. Unlike ones get null ``slots``."""
 
     @F.arrow_udf("array<long>")
     def align(sites: pa.Array, trees: pa.Array, pivots: pa.Array) -> pa.Array:
-        def slots() -> Iterator[list[int]]:
+        def slots() -> Iterator[list[int] | None]:
             for site, tree, pivot in zip(sites, trees, pivots):
-                yield assign_slots(site.as_py(), Tree(**tree.as_py()), Tree(**pivot.as_py()))
+                pair = Tree(**tree.as_py()), Tree(**pivot.as_py())
+                yield assign_slots(f"{site.as_py()}#{number}", *pair, least_share)
 
         return pa.array(list(slots()), pa.list_(pa.int64()))
 
-    layouts = parsed.groupBy("layout", "site", "tree").count()
     pivots = top_rows(layouts, ["site"], [F.desc("count"), "layout"], 1)
     pivots = Lookup(pivots.selectExpr("site", "tree AS pivot"), "site", "pivots")
     aligned = align("site", "tree", "pivot").alias("slots")
-    return pivots.join(layouts, "layout").select("layout", "tree", aligned)
+    return pivots.join(layouts, "layout").select(*layouts.columns, aligned)
+
 
+def assign_slots(
+    template: str, tree: Tree, pivot: Tree, least_share: float = 0
+) -> list[int] | None:
+    """A number for each node, which the nodes in the same place on a template's pages share.
 
-def assign_slots(site: str, tree: Tree, pivot: Tree) -> list[int]:
-    """A number for each node, which the nodes in the same place on a site's pages share."""
+    The result is None if less than ``least_share`` of each of the two trees matches.
+    """
     is_pivot = (tree.labels, tree.parents) == (pivot.labels, pivot.parents)
     nodes = range(len(tree.labels))
     matched = dict(zip(nodes, nodes)) if is_pivot else match_trees(tree, pivot)
+    share = max(tree.share_of(matched), pivot.share_of(matched.values()))
+    if share < least_share and not is_pivot:
+        return None
     slots, seen = [], defaultdict(int)
     for node in nodes:
         if node in matched:
-            slots.append(_hash(f"{site}/{matched[node]}"))
+            slots.append(_hash(f"{template}/{matched[node]}"))
         else:
             place = f"{slots[tree.parents[node]]}/{tree.labels[node]}"
             seen[place] += 1

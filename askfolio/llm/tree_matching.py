@@ -4,7 +4,12 @@ Two nodes can match if their parents do, if they have the same tag, and if their
 further word or neither has one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+
+import numpy as np
+
+# From this many siblings on, computing a whole row at once is faster than cell by cell.
+_WIDE_ROW = 32
 
 
 class Tree:
@@ -35,6 +40,17 @@ class Tree:
             sums[self.parents[node]] += sums[node]
         return sums
 
+    def share_of(self, nodes: Collection[int]) -> float:
+        """How much of the structure below the root some nodes make up, from 0 to 1.
+
+        Each node shares its weight equally with its children, so that a long article counts no
+        more than the menu beside it.
+        """
+        weights = [1 / max(len(self.children[0]), 1)]
+        for node in range(1, len(self.labels)):
+            weights.append(weights[self.parents[node]] / (1 + len(self.children[node])))
+        return sum(weights[node] for node in nodes if node)
+
     def inherited(self, flags: Sequence[bool]) -> list[bool]:
         """Whether each node or any of its ancestors is flagged."""
         found = list(flags)
@@ -87,9 +103,23 @@ class _Matcher:
 
     def _last_row(self, lefts: list[int], rights: list[int]) -> list[int]:
         """The size of the best match of all ``lefts`` with each prefix of ``rights``."""
+        if len(rights) >= _WIDE_ROW:
+            return self._last_wide_row(lefts, rights)
         row = [0] * (len(rights) + 1)
         for left in lefts:
             above, row = row, [0]
             for place, right in enumerate(rights):
                 row.append(max(row[-1], above[place + 1], above[place] + self._size(left, right)))
         return row
+
+    def _last_wide_row(self, lefts: list[int], rights: list[int]) -> list[int]:
+        """The same for a long list, whose siblings have few shapes. Each pair is matched once."""
+        shapes = [self._shapes[1][right] for right in rights]
+        _, examples, kinds = np.unique(shapes, return_index=True, return_inverse=True)
+        row, sizes = np.zeros(len(rights) + 1, np.int32), {}
+        for left in lefts:
+            if (shape := self._shapes[0][left]) not in sizes:
+                sizes[shape] = np.array([self._size(left, rights[n]) for n in examples], np.int32)
+            gains = np.maximum(row[1:], row[:-1] + sizes[shape].take(kinds))
+            np.maximum.accumulate(gains, out=row[1:])
+        return row.tolist()

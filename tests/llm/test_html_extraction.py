@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from askfolio.llm import queries
+from askfolio.llm import queries, tree_matching
 from askfolio.llm.corpus import read_table
 from askfolio.llm.html_extraction import WrapperSettings, assign_slots, extract_main_text
 from askfolio.llm.page_trees import parse_page
@@ -55,8 +55,10 @@ def random_tree(dice):
     return Tree(["body", *dice.choices(["div", "p"], k=len(parents) - 1)], parents)
 
 
+@pytest.mark.parametrize("wide_row", [1, 32])
 @pytest.mark.parametrize("seed", range(3))
-def test_tree_matching_finds_the_largest_ordered_match(seed):
+def test_tree_matching_finds_the_largest_ordered_match(seed, wide_row, monkeypatch):
+    monkeypatch.setattr(tree_matching, "_WIDE_ROW", wide_row)
     dice = random.Random(seed)
     for one, other in ((random_tree(dice), random_tree(dice)) for _ in range(100)):
 
@@ -78,6 +80,12 @@ def test_tree_matching_finds_the_largest_ordered_match(seed):
             assert not left or matched[one.parents[left]] == other.parents[right]
 
 
+def test_articles_of_thousands_of_unlike_siblings_are_aligned():
+    section = "<p>Text<ul><li>Item</ul><blockquote>Quote</blockquote>"
+    one, other = tree_of(section * 1000), tree_of(f"<h1></h1>{section * 1100}")
+    assert len(match_trees(one, other)) == len(one.labels) == 4001
+
+
 def test_an_inserted_element_moves_no_other_to_a_new_slot():
     pivot = tree_of("<div><ul><li></ul></div><div><h1></h1><p><p></div>")
     page = tree_of("<div></div><div><ul><li><li></ul></div><div><h1></h1><p></div>")
@@ -126,6 +134,20 @@ def test_templates_without_any_telling_markup_are_induced(spark, without_broadca
     assert_extracts(spark, pages, trust_markup=False)
 
 
+def test_each_template_of_a_host_gets_a_wrapper_of_its_own(spark):
+    def news(seed):
+        return f"<div>{LEGAL}</div><ul><li>Home</ul><section>{marked_up(article(seed))}</section>"
+
+    # The posting stands where the news pages have their constant notice.
+    def forum(seed):
+        return f"<div>{line(seed)}</div><table><tr><td>{LEGAL * 3}</table><center>Log in</center>"
+
+    pages = [(f"http://two.example/news/{n}", news(n), article(n)) for n in range(8)]
+    pages += [(f"http://two.example/forum/{n}", forum(n), [line(n)]) for n in range(3)]
+    pages += [("http://two.example/gone", None, [])] * 9
+    assert_extracts(spark, pages, templates_per_host=3)
+
+
 def test_furniture_that_varies_goes_and_copied_articles_stay(spark):
     def page(seed, blocks, wrapper="article"):
         side = (line(f"{kind} {seed}") for kind in range(6))
