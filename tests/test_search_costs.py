@@ -4,8 +4,35 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from askfolio.operators import bounded_cells
+from askfolio.operators.blocks import SearchLimits
 from askfolio.operators.distances import Match, stream_matches, vector_array
+from askfolio.operators.search import nearest
+from tests.compare import assert_same_rows, rows_of
+from tests.test_search import brute_force, frame
+
+IN_SMALL_CELLS = SearchLimits(broadcast_bytes=0, unpruned_blocks=0, cell_rows=5)
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """How many rows of questions each step of a search by cells sends to its tasks."""
+    match_in_blocks, counts = bounded_cells.match_in_blocks, []
+
+    def count_questions(asked, *arguments):
+        if "qid" in asked.columns:
+            counts.append(asked.count())
+        return match_in_blocks(asked, *arguments)
+
+    monkeypatch.setattr(bounded_cells, "match_in_blocks", count_questions)
+    return counts
+
+
+def scattered(seed, count):
+    """Points that no bounds tell apart, with many equal distances."""
+    return np.random.default_rng(seed).integers(0, 2, (count, 24)).astype(float)
 
 
 def test_a_block_in_which_every_pair_matches_is_never_held_whole():
@@ -21,3 +48,13 @@ def test_a_block_in_which_every_pair_matches_is_never_held_whole():
             tracemalloc.stop()
 
     assert peak_bytes(3500) < 1.2 * peak_bytes(2500)
+
+
+@pytest.mark.parametrize("wanted", [{"k": 4}, {"max_distance": 8}])
+def test_a_question_is_not_copied_for_every_cell_that_it_visits(spark, sent, wanted):
+    questions, passages = scattered(1, 30), scattered(2, 400)
+    match = Match(["qid"], ["passage_id"], **wanted)
+    sides = frame(spark, "qid", questions), frame(spark, "passage_id", passages)
+    hits = nearest(*sides, match, limits=IN_SMALL_CELLS).drop("rank")
+    assert_same_rows(rows_of(hits), brute_force(questions, passages, match))
+    assert max(sent) <= 2 * len(questions)
