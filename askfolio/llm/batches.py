@@ -7,36 +7,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askfolio.session import ship_package
-
-PORTION_BYTES = 1 << 20
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Ship this package, and keep the session's Arrow batches small unless it has chosen a size.
-
-    Spark's own limit lets every task hold several copies of 64 MB of text outside the heap.
-    """
-    ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-
-
-def release_memory() -> None:
-    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
-    pa.default_memory_pool().release_unused()
-    # This pool is the C heap, which holds numpy's arrays too.
-    pa.system_memory_pool().release_unused()
-
-
-def byte_lengths(values: pa.Array) -> np.ndarray:
-    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+from askfolio.workers import (
+    PORTION_BYTES,
+    batch_portions,
+    byte_lengths,
+    portions,
+    prepare_workers,
+    release_memory,
+)
+
+__all__ = [
+    "PORTION_BYTES",
+    "batch_portions",
+    "byte_lengths",
+    "count_items",
+    "locate_file",
+    "portions",
+    "prepare_workers",
+    "ragged_range",
+    "release_memory",
+    "sorted_distinct",
+    "utf8_values",
+    "whole_groups",
+]
 
 
 def utf8_values(texts: pa.Array) -> list[bytes]:
@@ -44,23 +40,6 @@ def utf8_values(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def portions(values: pa.Array, limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
-    """Consecutive parts of a text or binary array, of ``limit`` bytes at most or of one value."""
-    for part in _runs(byte_lengths(values), limit):
-        yield values[part]
-    release_memory()
-
-
-def batch_portions(
-    batches: Iterable[pa.RecordBatch], column: str, limit: int = PORTION_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Like :func:`portions`, for whole rows by the bytes of one column."""
-    for batch in batches:
-        for part in _runs(byte_lengths(batch[column]), limit):
-            yield batch[part]
-    release_memory()
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rows that are sorted by a non-null key, in tables that never part the rows of one key."""
     held = []
@@ -114,13 +93,3 @@ def count_items(
     totals = np.zeros(n_items, np.int64)
     totals[table["item"].to_numpy()] = table["n"].to_numpy()
     return totals
-
-
-def _runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    ends = np.cumsum(sizes)
-    start = 0
-    while start < len(ends):
-        room = ends[start] - sizes[start] + limit
-        stop = max(start + 1, int(np.searchsorted(ends, room, side="right")))
-        yield slice(start, stop)
-        start = stop

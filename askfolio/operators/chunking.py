@@ -14,8 +14,8 @@ from pyspark.sql.types import BinaryType
 from askfolio.functions.citations import display_title, top_folder
 from askfolio.functions.text import token_count
 from askfolio.partitioning import spread
-from askfolio.session import ship_package
 from askfolio.settings import Chunking
+from askfolio.workers import map_values, prepare_workers
 
 # Where a text may be cut, best first. Failing these it is cut between characters.
 SEPARATORS = ("\n\n", "\n", " ")
@@ -26,6 +26,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_CHUNKS = pa.list_(pa.string())
 _PAGED_CHUNKS = pa.list_(
     pa.struct(
         {
@@ -126,8 +127,7 @@ def paged_chunks(pages: Column | str, chunking: Chunking) -> Column:
 def _chunks(text_column: str, chunking: Chunking) -> Column:
     @F.arrow_udf("array<string>")
     def split_into_chunks(texts: pa.Array) -> pa.Array:
-        chunks = [split_text(text or "", chunking) for text in texts.to_pylist()]
-        return pa.array(chunks, pa.list_(pa.string()))
+        return map_values(texts, lambda text: split_text(text or "", chunking), _CHUNKS)
 
     return split_into_chunks(text_column)
 
@@ -154,7 +154,7 @@ def chunk_documents(
 
     A null or blank text gives no rows.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     chunks = F.posexplode(_chunks(text_column, chunking)).alias("chunk_no", "chunk_text")
     return spread(documents).select("*", chunks).drop(text_column)
 
@@ -163,7 +163,7 @@ def distinct_chunks(
     documents: DataFrame, text_column: str = "pdf_text", chunking: Chunking = Chunking()
 ) -> DataFrame:
     """Each distinct ``chunk_text`` with the number of its ``uses`` and of its ``documents``."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     # A document lists its distinct chunks and then all of them. Counting the two parts apart
     # needs one shuffle of the texts, where counting distinct paths would need two.
     return (
@@ -187,7 +187,7 @@ def profile_chunkings(
     text_column: str = "pdf_text",
 ) -> DataFrame:
     """The index size and embedding volume of each setting per group, from one scan."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     alternatives = [
         F.struct(
             F.lit(chunking.size).alias("chunk_size"),

@@ -15,11 +15,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from askfolio.models.base import ChatModel, Embedder, Message, Model, ModelSetupError
 from askfolio.operators.distances import vector_array
 from askfolio.partitioning import salted_join, share_out
-from askfolio.session import ship_package
 from askfolio.settings import DEFAULT_MAX_OUTPUT_TOKENS, DEFAULT_TEMPERATURE
 from askfolio.sources import files
 from askfolio.sources.replies import REPLIES_SETTING, ReplyStore, paid_replies
 from askfolio.sources.tables import Log
+from askfolio.workers import portions, prepare_workers
 from askfolio.workspace import materialize, scratch_folder
 
 ROWS_PER_TASK = 2000
@@ -61,7 +61,7 @@ def _slices(rows: DataFrame, slice_rows: int) -> Iterator[DataFrame]:
 def _with_calls(rows: DataFrame, model: Model, name: str, calls: Column) -> DataFrame:
     """Add a column that calls a model. Under a quota it is computed and stored slice by slice."""
     spark = rows.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     if not model.max_tasks:
         return (rows if model.is_cheap else share_out(rows)).withColumn(name, calls)
     results = Log(spark, scratch_folder(spark, "replies"))
@@ -80,7 +80,7 @@ def _with_kept_calls(
 ) -> DataFrame:
     """Add each row's ``_call``, after sending and storing the requests that have no reply yet."""
     spark = rows.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     key = replies.call_key(F.col("_row"), chat, F.col("_request"))
     keyed = rows.withColumns({"_row": replies.row(rows), "_request": request})
     keyed = materialize(keyed.withColumn("_call_key", key), "requests")
@@ -104,17 +104,20 @@ def embed_text(
 ) -> DataFrame:
     """Add each text's vector. Null texts are not sent, and equal texts once per batch."""
 
+    def vectors_of(texts: pa.Array) -> np.ndarray:
+        vectors = np.asarray(embedder.embed(texts.to_pylist()), dtype=np.float32)
+        if vectors.shape != (len(texts), embedder.dimension) or not np.isfinite(vectors).all():
+            raise ModelSetupError(
+                f"{embedder.name} must return {embedder.dimension} finite values per text"
+            )
+        return vectors
+
     @F.arrow_udf("array<float>")
     def embed(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
-        if not distinct:
+        if not len(encoded.dictionary):
             return pa.nulls(len(texts), pa.list_(pa.float32()))
-        vectors = np.asarray(embedder.embed(distinct), dtype=np.float32)
-        if vectors.shape != (len(distinct), embedder.dimension) or not np.isfinite(vectors).all():
-            raise ModelSetupError(
-                f"{embedder.name} must return {embedder.dimension} finite values per text"
-            )
+        vectors = np.concatenate(list(map(vectors_of, portions(encoded.dictionary))))
         return vector_array(vectors).take(encoded.indices)
 
     # Marked so that the planner never copies the call into a filter.
