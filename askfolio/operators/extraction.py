@@ -8,10 +8,10 @@ from askfolio.functions.citations import top_folder
 from askfolio.functions.text import is_blank
 from askfolio.operators.chunking import paged_chunks
 from askfolio.partitioning import spread
-from askfolio.session import ship_package
 from askfolio.settings import Chunking
 from askfolio.sources.folders import is_ingestible
 from askfolio.sources.pdf import PdfParser, UnreadablePdf, parse_text_export
+from askfolio.workers import map_values, prepare_workers
 
 _PARSED = pa.struct({"pages": pa.list_(pa.string()), "reason": pa.string(), "error": pa.string()})
 
@@ -30,11 +30,11 @@ def _parse_one(parser: PdfParser, content: bytes | None) -> dict:
 
 
 def _with_parsed(files: DataFrame, parser: PdfParser) -> DataFrame:
-    ship_package(files.sparkSession)
+    prepare_workers(files.sparkSession)
 
     @F.arrow_udf("struct<pages: array<string>, reason: string, error: string>")
     def parse_pdf(contents: pa.Array) -> pa.Array:
-        return pa.array([_parse_one(parser, content.as_py()) for content in contents], _PARSED)
+        return map_values(contents, lambda content: _parse_one(parser, content), _PARSED)
 
     # Marked so that a filter on the result does not make the planner parse every file twice.
     return spread(files).withColumn("_parsed", parse_pdf.asNondeterministic()("content"))
