@@ -115,10 +115,26 @@ class BoundedCells:
 
     def match(self, questions: DataFrame, match: Match) -> DataFrame:
         """Matches that include each question's best ones, not yet ranked."""
-        block_bytes, keys = self.limits.block_bytes, list(match.question_columns)
-        asked = list(dict.fromkeys([*keys, *self.within, *filter(None, [match.different]), VECTOR]))
+        asked = [*match.question_columns, *self.within, *filter(None, [match.different]), VECTOR]
+        questions = questions.select(*dict.fromkeys(asked))
         bounds = self.bounds.parts_of(questions.select(*self.within), self.versions.bounds)
-        homed = self._with_nearest_cell(questions.select(*asked), bounds).drop("distance")
+        if not self.within:
+            return self._match_by_bounds(questions, bounds, match)
+
+        # Most groups are small, and in a group of one cell there is nothing to skip.
+        only_cell = F.expr("IF(count(*) = 1, min(_cell), NULL) AS _cell")
+        sole = materialize(bounds.groupBy(*self.within).agg(only_cell).dropna(), "sole")
+        if sole.isEmpty():
+            return self._match_by_bounds(questions, bounds, match)
+        members = self.members.parts_of(sole, self.versions.members)
+        placed = questions.join(sole, self.within)
+        direct = match_in_blocks(placed, members, match, self._cell, self.limits.block_bytes)
+        others = (side.join(sole, self.within, "left_anti") for side in (questions, bounds))
+        return direct.unionByName(self._match_by_bounds(*others, match))
+
+    def _match_by_bounds(self, questions: DataFrame, bounds: DataFrame, match: Match) -> DataFrame:
+        block_bytes, keys = self.limits.block_bytes, list(match.question_columns)
+        homed = self._with_nearest_cell(questions, bounds).drop("distance")
         homed = materialize(homed, "homed")
         members = self._members_of(homed, match)
         at_home = match_in_blocks(homed, members, match, self._cell, block_bytes)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askfolio.partitioning import MAX_BROADCAST_BYTES, measured_bytes
+from askfolio.workspace import materialize
 
 _FILE = "_metadata.file_name"
 _MAX_NAMED_FILES = 1000
@@ -34,6 +35,14 @@ def stored_rows_for(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     return _among(stored, key, hashes)
 
 
+def rows_among(stored: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Those rows that may agree with a wanted one in the ``key``, which may be wanted often."""
+    hashes = materialize(wanted.select(F.xxhash64(*key).alias("_wanted")).distinct(), "wanted")
+    if measured_bytes(hashes) > MAX_BROADCAST_BYTES:
+        return stored
+    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
 def _few_hashes(wanted: DataFrame, key: str) -> DataFrame | None:
     """Short hashes of the wanted keys, if they are measured to fit a broadcast."""
     hashes = wanted.select(F.xxhash64(key).alias("_wanted"))

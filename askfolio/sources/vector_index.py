@@ -21,9 +21,11 @@ from askfolio.operators import search
 from askfolio.operators.blocks import SearchLimits, ranked
 from askfolio.operators.bounded_cells import BoundedCells, Versions
 from askfolio.operators.distances import VECTOR, Match
+from askfolio.partitioning import is_small
 from askfolio.settings import Chunking
 from askfolio.sources import files
 from askfolio.sources.keyed_tables import KeyedTable
+from askfolio.sources.lookups import rows_among
 from askfolio.sources.tables import Batch
 from askfolio.workspace import materialize
 
@@ -149,6 +151,8 @@ class VectorIndex:
             return hits
         hits = materialize(hits, "hits")
         carried = self.table.parts_of(hits).select(*match.passage_keys, *carry)
+        if not is_small(carried):
+            carried = rows_among(carried, hits, *match.passage_keys)
         return carried.join(hits.drop(*added), list(match.passage_keys))
 
     def cells(self, within: Sequence[str] = ()) -> BoundedCells | None:

@@ -10,7 +10,8 @@ from askfolio.operators import bounded_cells
 from askfolio.operators.blocks import SearchLimits
 from askfolio.operators.distances import Match, stream_matches, vector_array
 from askfolio.operators.search import nearest
-from tests.compare import assert_same_rows, rows_of
+from askfolio.sources import vector_index
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.test_search import brute_force, frame
 
 IN_SMALL_CELLS = SearchLimits(broadcast_bytes=0, unpruned_blocks=0, cell_rows=5)
@@ -58,3 +59,21 @@ def test_a_question_is_not_copied_for_every_cell_that_it_visits(spark, sent, wan
     hits = nearest(*sides, match, limits=IN_SMALL_CELLS).drop("rank")
     assert_same_rows(rows_of(hits), brute_force(questions, passages, match))
     assert max(sent) <= 2 * len(questions)
+
+
+def test_a_small_collection_is_searched_in_one_step(spark, folder, sent, monkeypatch):
+    monkeypatch.setattr(vector_index, "is_small", lambda rows: False)
+    questions, passages = scattered(1, 30), scattered(2, 40)
+    asking, offering = ["small"] * 28 + ["large"] * 2, ["small"] * 5 + ["large"] * 35
+    paths = [f"{app}/{number}" for number, app in enumerate(offering)]
+    stored = frame(spark, "passage_id", passages, path=paths, chunk_no=[0] * 40)
+    vector_index.VectorIndex.save(stored, folder, "made-up", 24, keys=["passage_id"])
+    index = vector_index.VectorIndex(spark, folder, IN_SMALL_CELLS)
+    index.save_cells(["collection"])
+
+    match = Match(["qid"], ["passage_id"], k=2)
+    asked = frame(spark, "qid", questions, collection=asking)
+    hits = index.nearest(asked, match, within=["collection"], carry=["chunk_no"])
+    expected = brute_force(questions, passages, match, lambda q, p: asking[q] == offering[p])
+    assert_same_rows(rows_of(hits.select("qid", "passage_id", "distance")), expected)
+    assert sum(sent) <= 28 + 4 * 2 and "LeftSemi" in plan_of(hits)
