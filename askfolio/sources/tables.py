@@ -24,6 +24,7 @@ from askfolio.workspace import scratch_folder
 _DATA = "data-"
 _APPEND = "log_append"
 _PARTITION = "log_partition"
+_PARTITION_DIGITS = 2
 
 
 class Batch(NamedTuple):
@@ -176,8 +177,8 @@ class Log:
     ):
         """``sort_by`` orders each file, so that filters on those columns skip most of it.
 
-        Each value of the string column ``partition_by`` gets files of its own. Their folders are
-        named by its digest, so that a value may hold any characters.
+        The values of the string column ``partition_by`` are dealt out among 256 folders by their
+        digest, and sorted there. So the files of an append go by its bytes, not by its values.
         """
         self.spark = spark
         self.path = path
@@ -197,14 +198,17 @@ class Log:
         return self.spark.read.schema(self._columns()).parquet(self._rows, recursiveFileLookup=True)
 
     def partition(self, value: str) -> DataFrame:
-        """The rows with one value of ``partition_by``. No other's files are listed or opened."""
-        columns, name = self._columns(), hashlib.sha256(value.encode()).hexdigest()
-        folders = f"{self._rows}/*/{_PARTITION}={name}"
+        """The rows with one value of ``partition_by``. Only the files of its folder are read."""
+        columns, digest = self._columns(), hashlib.sha256(value.encode()).hexdigest()
+        # Earlier versions named a folder by the whole digest.
+        names = [digest[:_PARTITION_DIGITS], digest]
+        folders = f"{self._rows}/*/{_PARTITION}={{{','.join(names)}}}"
         if not files.matches_any(self.spark, folders):
             return self.spark.createDataFrame([], columns).limit(0)
         reader = self.spark.read.schema(f"{columns.toDDL()}, {_PARTITION} string")
         rows = reader.option("basePath", self._rows).parquet(folders)
-        return rows.where(F.col(_PARTITION) == name).drop(_APPEND, _PARTITION)
+        is_wanted = F.col(_PARTITION).isin(names) & (F.col(self.partition_by) == value)
+        return rows.where(is_wanted).drop(_APPEND, _PARTITION)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. A stream batch that the table holds already is ignored."""
@@ -216,15 +220,16 @@ class Log:
             files.make_folder(self.spark, self._rows)
             with suppress(FileExistsError):
                 files.write_json(self.spark, self._schema_file, rows.schema.jsonValue())
-        partitions = [_PARTITION] if self.partition_by else []
-        if partitions:
-            rows = rows.withColumn(_PARTITION, F.sha2(self.partition_by, 256))
-            rows = rows.hint("rebalance", _PARTITION)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
+        order = self.sort_by
+        if self.partition_by:
+            prefix = F.sha2(self.partition_by, 256).substr(1, _PARTITION_DIGITS)
+            rows = rows.withColumn(_PARTITION, prefix).hint("rebalance", _PARTITION)
+            order = [_PARTITION, self.partition_by, *order]
+        if order:
+            rows = rows.sortWithinPartitions(*order)
         name = uuid.uuid4().hex
         draft = f"{self.path}/drafts/{name}"
-        rows.write.parquet(draft, partitionBy=partitions or None)
+        rows.write.parquet(draft, partitionBy=_PARTITION if self.partition_by else None)
         files.rename(self.spark, draft, f"{self._rows}/{_APPEND}={batch.name if batch else name}")
 
     def missing(

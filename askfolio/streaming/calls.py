@@ -21,7 +21,7 @@ class TraceLog:
         return for_each_update(traces, schedule, self.table.path, self.table.append)
 
     def read(self, run_id: str | None = None) -> DataFrame:
-        """The traces of all runs, or of one from its own files alone."""
+        """The traces of all runs, or of one from the few files that can hold it."""
         return self.table.read() if run_id is None else self.table.partition(run_id)
 
 

@@ -170,3 +170,12 @@ def test_an_append_to_a_keyed_table_rewrites_nothing(spark, folder):
     assert content(table.lookup(pairs(spark, (1, 0)).select("key"))) == [(1, 1), (1, 3)]
     table.merge(pairs(spark, (1, 4)))
     assert content(table.read()) == [(1, 4), (2, 2)]
+
+
+def test_an_append_does_not_write_a_file_for_every_partition_value(spark, folder):
+    log = Log(spark, folder, partition_by="run")
+    log.append(spark.range(0, 600, 1, 1).selectExpr("id AS key", "1 value", "string(id % 300) run"))
+    assert len(log.read().inputFiles()) <= 256
+    # Their digests begin with 03, 00 and 1d, which could be taken for numbers.
+    for run in (51, 286, 91):
+        assert content(log.partition(str(run))) == [(run, 1), (run + 300, 1)]
