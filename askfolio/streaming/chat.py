@@ -20,6 +20,7 @@ from askfolio.operators.feedback import (
 )
 from askfolio.plans.assistants import PER_APP, Assistant
 from askfolio.sources.keyed_tables import KeyedTable, added_up
+from askfolio.sources.lookups import rows_among
 from askfolio.sources.replies import paid_replies
 from askfolio.sources.tables import Batch, Log
 from askfolio.streaming.batches import ORIGIN, Schedule, for_each_update, for_each_with_origins
@@ -110,7 +111,7 @@ class Verdicts:
     def follow(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         def handle(rows: DataFrame, origins: DataFrame, batch: Batch) -> None:
             self.filed.append(rows.join(origins, "concerns"), batch)
-            verdicts = current_verdicts(self.filed.lookup(origins))
+            verdicts = current_verdicts(self._voted_on(origins))
             places = origins.withColumnRenamed("concerns", "message_id")
             self.table.merge(verdicts.join(places, "message_id"), batch)
 
@@ -122,6 +123,14 @@ class Verdicts:
     def read(self) -> DataFrame:
         return self.table.read().drop(ORIGIN)
 
+    def _voted_on(self, origins: DataFrame) -> DataFrame:
+        """The votes on some messages, and those messages. Most have none, and are not shuffled."""
+        stored = self.filed.parts_of(origins)
+        votes = stored.where(IS_AIMED_VOTE).drop("collection", "user_message", "bot_message")
+        votes = materialize(votes.join(origins, origins.columns, "left_semi"), "votes")
+        messages = rows_among(stored.where(IS_MESSAGE), votes, "concerns")
+        return messages.unionByName(votes, allowMissingColumns=True)
+
 
 class HourlyActivity:
     """Messages, failures and votes per chat app and hour. Late events correct their own hour."""
