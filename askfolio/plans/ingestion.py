@@ -41,6 +41,8 @@ def ingest_files(
     many_files = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
         "spark.sql.files.openCostInBytes": "512k",
+        # Every listing would also look up and return the hosts of each file's blocks.
+        "spark.sql.sources.ignoreDataLocality": "true",
     }
     with default_settings(spark, many_files):
         arrivals = stream_folder(spark, folder, glob)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from askfolio.operators.extraction import extract_pages, extract_text
+from askfolio.plans import ingestion
 from askfolio.plans.ingestion import ingest_documents, ingest_files, triage_files
 from askfolio.sources import csv_uploads
 from askfolio.sources.folders import read_folder
@@ -64,6 +65,20 @@ def test_text_that_the_parser_cannot_decode_is_an_error(shown):
         parse_text_export(SOUND.replace(b"(alpha) Tj", shown))
 
 
+def test_an_ingest_lists_files_without_their_block_hosts(spark, landing, folder, monkeypatch):
+    setting = "spark.sql.sources.ignoreDataLocality"
+    stream_folder, seen = ingestion.stream_folder, []
+
+    def note_setting(*arguments):
+        seen.append(spark.conf.get(setting))
+        return stream_folder(*arguments)
+
+    monkeypatch.setattr(ingestion, "stream_folder", note_setting)
+    deliver(landing, "a/leave.pdf")
+    ingest_files(spark, str(landing), folder, raw := scratch_table_name(spark, "raw"))
+    assert (seen, spark.conf.get(setting), spark.table(raw).count()) == (["true"], "false", 1)
+
+
 def test_a_colon_in_a_name_does_not_stop_the_ingest(spark, landing, folder):
     names = ["a/Policy: leave.pdf", "b: c/plain.pdf"]
     for name in names:
