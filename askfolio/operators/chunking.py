@@ -1,10 +1,12 @@
 """Splitting documents into overlapping chunks at paragraph, line or word boundaries."""
 
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from askfolio.functions.citations import display_title, top_folder
 from askfolio.functions.text import token_count
 from askfolio.partitioning import spread
 from askfolio.settings import Chunking
-from askfolio.workers import map_values, prepare_workers
+from askfolio.workers import byte_views, prepare_workers, release_memory
 
 # Where a text may be cut, best first. Failing these it is cut between characters.
 SEPARATORS = ("\n\n", "\n", " ")
@@ -26,7 +28,13 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_CHUNKS = pa.list_(pa.string())
+_ENCODED_SEPARATORS = tuple(separator.encode() for separator in SEPARATORS)
+_ASCII_BYTES = bytes(range(0x80))
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+# For each first byte of a character in UTF-8, how many more follow.
+_FOLLOWING_BYTES = bytes((byte >= 0xC0) + (byte >= 0xE0) + (byte >= 0xF0) for byte in range(256))
+_OUTLINE_STEP_BYTES = 1 << 16
+
 _PAGED_CHUNKS = pa.list_(
     pa.struct(
         {
@@ -52,8 +60,37 @@ def locate_chunks(text: str, chunking: Chunking) -> Iterator[tuple[int, str]]:
             yield end - len(rest), rest.rstrip(WHITE_SPACE)
 
 
+def byte_spans(content: memoryview, chunking: Chunking) -> Iterator[tuple[int, int]]:
+    """Where the chunks of :func:`split_text` lie in UTF-8 text, as offsets and lengths in bytes.
+
+    One emoji makes a whole string take four bytes per character. So windows are found in an outline
+    of each character's first byte, and are decoded one at a time.
+    """
+    outline = bytearray()
+    for at in range(0, len(content), _OUTLINE_STEP_BYTES):
+        step = bytes(content[at : at + _OUTLINE_STEP_BYTES])
+        outline += step.translate(None, _CONTINUATION_BYTES)
+
+    def bytes_between(start: int, end: int) -> int:
+        return end - start + sum(outline[start:end].translate(_FOLLOWING_BYTES, _ASCII_BYTES))
+
+    passed = offset = 0
+    for start, end in _windows(outline, 0, len(outline), _ENCODED_SEPARATORS, chunking):
+        passed, offset = start, offset + bytes_between(passed, start)
+        length = bytes_between(start, end)
+        window = str(content[offset : offset + length], "utf-8")
+        if rest := window.lstrip(WHITE_SPACE):
+            leading = len(window[: -len(rest)].encode())
+            trailing = len(rest[len(rest.rstrip(WHITE_SPACE)) :].encode())
+            yield offset + leading, length - leading - trailing
+
+
 def _windows(
-    text: str, start: int, end: int, separators: Sequence[str], chunking: Chunking
+    text: str | bytearray,
+    start: int,
+    end: int,
+    separators: Sequence[str | bytes],
+    chunking: Chunking,
 ) -> Iterator[tuple[int, int]]:
     """Cover a stretch with the longest windows of whole pieces that fit.
 
@@ -85,8 +122,8 @@ def _windows(
 class _Cuts(NamedTuple):
     """Where pieces meet: before each separator, found left to right, and at the ``end``."""
 
-    text: str
-    separator: str
+    text: str | bytearray
+    separator: str | bytes
     end: int
 
     def after(self, cut: int) -> int:
@@ -124,12 +161,37 @@ def paged_chunks(pages: Column | str, chunking: Chunking) -> Column:
     return split_pages(pages)
 
 
-def _chunks(text_column: str, chunking: Chunking) -> Column:
-    @F.arrow_udf("array<string>")
-    def split_into_chunks(texts: pa.Array) -> pa.Array:
-        return map_values(texts, lambda text: split_text(text or "", chunking), _CHUNKS)
+def _spans(text_column: str, chunking: Chunking) -> Column:
+    @F.arrow_udf("array<struct<start: int, length: int>>")
+    def find_spans(texts: pa.Array) -> pa.Array:
+        texts.validate(full=True)
+        starts, lengths, counts = array("i"), array("i"), [0]
+        for content in byte_views(texts):
+            for start, length in byte_spans(content, chunking):
+                starts.append(start)
+                lengths.append(length)
+            counts.append(len(starts))
+        release_memory()
+        fields = [np.asarray(starts), np.asarray(lengths)]
+        spans = pa.StructArray.from_arrays(fields, ["start", "length"])
+        return pa.ListArray.from_arrays(counts, spans)
+
+    return find_spans(text_column)
+
+
+def _cut(text_column: str, spans: Column) -> Column:
+    def pieces(content: Column, places: Column) -> Column:
+        return F.transform(
+            places, lambda span: content.substr(span["start"] + 1, span["length"]).cast("string")
+        )
 
-    return split_into_chunks(text_column)
+    # As a lambda's argument, the text is turned into bytes once and not again for every span.
+    return F.zip_with(F.array(F.col(text_column).cast("binary")), F.array(spans), pieces)[0]
+
+
+def _chunks(text_column: str, chunking: Chunking) -> Column:
+    """Python only finds the chunks and Spark cuts them out, so no worker holds their texts."""
+    return _cut(text_column, _spans(text_column, chunking))
 
 
 def to_documents(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from askfolio.models.offline import HashingEmbedder
-from askfolio.operators.chunking import chunk_documents, split_text, to_documents
+from askfolio.operators.chunking import byte_spans, chunk_documents, split_text, to_documents
 from askfolio.settings import Chunking
 from tests import plain
 
@@ -30,6 +30,15 @@ def test_chunks_equal_those_of_a_piece_by_piece_window(text, size, overlap):
     assert split_text(text, Chunking(size, overlap)) == plain.split(text, size, overlap)
 
 
+@settings(max_examples=3000, deadline=None, database=None)
+@given(st.text("aé€🙂 \n\xa0\u3000\ufeff", max_size=80), st.integers(1, 14), st.integers(0, 14))
+def test_byte_spans_mark_exactly_the_chunks(text, size, overlap):
+    content, overlap = text.encode(), min(size, overlap)
+    spans = byte_spans(memoryview(content), Chunking(size, overlap))
+    chunks = [content[start : start + length].decode() for start, length in spans]
+    assert chunks == plain.split(text, size, overlap)
+
+
 @pytest.mark.parametrize(("size", "overlap"), [(4, 5), (0, 0), (4, -1)])
 def test_impossible_settings_are_rejected(size, overlap):
     with pytest.raises(ValueError):
