@@ -254,14 +254,16 @@ def profile_chunkings(
         F.struct(
             F.lit(chunking.size).alias("chunk_size"),
             F.lit(chunking.overlap).alias("chunk_overlap"),
-            _chunks(text_column, chunking).alias("texts"),
+            _spans(text_column, chunking).alias("_spans"),
         )
         for chunking in dict.fromkeys(chunkings)
     ]
+    # Cut after the settings have become rows, so that a task holds the chunks of one at a time.
+    texts = _cut(text_column, F.col("_spans"))
     return (
         spread(documents.select(by, text_column))
-        .select(by, F.inline(F.array(*alternatives)))
-        .select("*", F.posexplode_outer("texts").alias("chunk_no", "chunk_text"))
+        .select(by, text_column, F.inline(F.array(*alternatives)))
+        .select("*", F.posexplode_outer(texts).alias("chunk_no", "chunk_text"))
         .groupBy("chunk_size", "chunk_overlap", by)
         .agg(
             F.expr("count_if(chunk_no IS NULL OR chunk_no = 0) AS documents"),

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from askfolio.operators import chunking
 from askfolio.plans import experiments
+from askfolio.settings import Chunking
 from askfolio.sources.run_store import RunStore
 
 MOST_COPIES = 1.5
@@ -57,3 +59,10 @@ def copies_held(monkeypatch):
 def test_tuning_holds_no_chunk_texts(documents, odd, store, copies_held):
     arguments = documents, odd("eval_questions"), store, "size"
     assert copies_held(experiments.tune_chunk_size, *arguments) < MOST_COPIES
+
+
+def test_profiling_holds_no_chunk_texts(documents, copies_held):
+    def job():
+        chunking.profile_chunkings(documents, [Chunking(900, 300), Chunking(500, 10)]).collect()
+
+    assert copies_held(job) < MOST_COPIES
