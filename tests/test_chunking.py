@@ -45,6 +45,16 @@ def test_impossible_settings_are_rejected(size, overlap):
         Chunking(size, overlap)
 
 
+def test_long_texts_of_wide_characters_are_cut_exactly(spark):
+    texts = [None, "é€ 🙂a\u3000\n" * 20_000, "", " \xa0", "𠮟€" * 30_000, "\xa0one\n\ntwo "]
+    rows = spark.createDataFrame(enumerate(texts), "id int, pdf_text string")
+    assert sorted(chunk_documents(rows).collect()) == [
+        (place, number, chunk)
+        for place, text in enumerate(texts)
+        for number, chunk in enumerate(plain.split(text or "", 900, 300))
+    ]
+
+
 def test_chunks_carry_metadata_but_no_bytes(spark):
     schema = "path string, body string, owner string, content binary"
     rows = spark.createDataFrame([("a/b.pdf", "one two", "hr", b"%PDF")], schema)

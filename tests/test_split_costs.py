@@ -66,3 +66,9 @@ def test_profiling_holds_no_chunk_texts(documents, copies_held):
         chunking.profile_chunkings(documents, [Chunking(900, 300), Chunking(500, 10)]).collect()
 
     assert copies_held(job) < MOST_COPIES
+
+
+@pytest.mark.parametrize("separator", ["\n\n", "\n", ""])
+def test_texts_of_any_layout_are_split_without_holding_chunks(documents, copies_held, separator):
+    texts = documents.withColumn("pdf_text", F.replace("pdf_text", F.lit(" "), F.lit(separator)))
+    assert copies_held(lambda: chunking.chunk_documents(texts).count()) < MOST_COPIES
