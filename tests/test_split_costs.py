@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from askfolio.operators import chunking
 from askfolio.plans import experiments
-from askfolio.settings import Chunking
+from askfolio.settings import Chunking, QaSettings
 from askfolio.sources.run_store import RunStore
 
 MOST_COPIES = 1.5
@@ -72,3 +72,8 @@ def test_profiling_holds_no_chunk_texts(documents, copies_held):
 def test_texts_of_any_layout_are_split_without_holding_chunks(documents, copies_held, separator):
     texts = documents.withColumn("pdf_text", F.replace("pdf_text", F.lit(" "), F.lit(separator)))
     assert copies_held(lambda: chunking.chunk_documents(texts).count()) < MOST_COPIES
+
+
+def test_a_sweep_holds_no_chunk_texts(documents, odd, store, copies_held):
+    arguments = documents, odd("eval_questions"), store, [QaSettings(), QaSettings(500, 10)]
+    assert copies_held(experiments.sweep_settings, *arguments) < MOST_COPIES
