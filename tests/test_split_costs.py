@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from askfolio.operators import chunking
-from askfolio.plans import experiments
+from askfolio.plans import assistants, experiments
 from askfolio.settings import Chunking, QaSettings
 from askfolio.sources.run_store import RunStore
 
@@ -77,3 +77,7 @@ def test_texts_of_any_layout_are_split_without_holding_chunks(documents, copies_
 def test_a_sweep_holds_no_chunk_texts(documents, odd, store, copies_held):
     arguments = documents, odd("eval_questions"), store, [QaSettings(), QaSettings(500, 10)]
     assert copies_held(experiments.sweep_settings, *arguments) < MOST_COPIES
+
+
+def test_saving_a_run_holds_no_chunk_texts(documents, store, copies_held):
+    assert copies_held(assistants.save_run, documents, store, QaSettings(500, 10)) < MOST_COPIES
