@@ -81,3 +81,9 @@ def test_a_sweep_holds_no_chunk_texts(documents, odd, store, copies_held):
 
 def test_saving_a_run_holds_no_chunk_texts(documents, store, copies_held):
     assert copies_held(assistants.save_run, documents, store, QaSettings(500, 10)) < MOST_COPIES
+
+
+def test_deploying_a_wide_overlap_holds_no_chunk_texts(documents, odd, store, copies_held):
+    wide = {"chunk_size": F.lit(900), "chunk_overlap": F.lit(700)}
+    history = odd("experiment_runs").withColumns(wide), odd("run_calls")
+    assert copies_held(assistants.deploy_best_run, *history, documents, store) < MOST_COPIES
