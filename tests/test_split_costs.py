@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from askfolio.operators import chunking
 from askfolio.plans import assistants, experiments
+from askfolio.queries import indexing, retrieval
 from askfolio.settings import Chunking, QaSettings
 from askfolio.sources.run_store import RunStore
 
@@ -87,3 +88,8 @@ def test_deploying_a_wide_overlap_holds_no_chunk_texts(documents, odd, store, co
     wide = {"chunk_size": F.lit(900), "chunk_overlap": F.lit(700)}
     history = odd("experiment_runs").withColumns(wide), odd("run_calls")
     assert copies_held(assistants.deploy_best_run, *history, documents, store) < MOST_COPIES
+
+
+def test_a_depth_sweep_holds_no_chunk_texts(spark, odd_dir, documents, copies_held, monkeypatch):
+    monkeypatch.setattr(indexing, "read_dataset", lambda *place: documents)
+    assert copies_held(retrieval.retrieval_depth_sweep, spark, odd_dir) < MOST_COPIES
