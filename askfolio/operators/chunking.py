@@ -1,8 +1,9 @@
 """Splitting documents into overlapping chunks at paragraph, line or word boundaries."""
 
+import codecs
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -28,13 +29,11 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_ENCODED_SEPARATORS = tuple(separator.encode() for separator in SEPARATORS)
-_ASCII_BYTES = bytes(range(0x80))
-_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-# For each first byte of a character in UTF-8, how many more follow.
-_FOLLOWING_BYTES = bytes((byte >= 0xC0) + (byte >= 0xE0) + (byte >= 0xF0) for byte in range(256))
-_OUTLINE_STEP_BYTES = 1 << 16
+_SLICE_STEP_BYTES = 1 << 18
+# No text in Spark is this long.
+_MAX_SLICE_BYTES = (1 << 31) - 2
 
+_SPAN = pa.struct({"chunk_no": pa.int32(), "start": pa.int32(), "length": pa.int32()})
 _PAGED_CHUNKS = pa.list_(
     pa.struct(
         {
@@ -55,7 +54,7 @@ def split_text(text: str, chunking: Chunking) -> list[str]:
 
 def locate_chunks(text: str, chunking: Chunking) -> Iterator[tuple[int, str]]:
     """The chunks of :func:`split_text`, each after the number of code points before it."""
-    for start, end in _windows(text, 0, len(text), SEPARATORS, chunking):
+    for start, end, _ in _windows(text, 0, (len(text),), chunking):
         if rest := text[start:end].lstrip(WHITE_SPACE):
             yield end - len(rest), rest.rstrip(WHITE_SPACE)
 
@@ -63,46 +62,114 @@ def locate_chunks(text: str, chunking: Chunking) -> Iterator[tuple[int, str]]:
 def byte_spans(content: memoryview, chunking: Chunking) -> Iterator[tuple[int, int]]:
     """Where the chunks of :func:`split_text` lie in UTF-8 text, as offsets and lengths in bytes.
 
-    One emoji makes a whole string take four bytes per character. So windows are found in an outline
-    of each character's first byte, and are decoded one at a time.
+    One emoji makes a whole string take four bytes per character, so it is decoded slice by slice.
     """
-    outline = bytearray()
-    for at in range(0, len(content), _OUTLINE_STEP_BYTES):
-        step = bytes(content[at : at + _OUTLINE_STEP_BYTES])
-        outline += step.translate(None, _CONTINUATION_BYTES)
+    slicing = _Slicing.fitting(chunking)
+    walk = _SliceWalk(chunking, slicing)
+    for origin in range(0, max(len(content) - slicing.repeated, 0) + 1, slicing.step):
+        for _, start, length in walk.spans(content[origin : origin + slicing.length]):
+            yield origin + start, length
 
-    def bytes_between(start: int, end: int) -> int:
-        return end - start + sum(outline[start:end].translate(_FOLLOWING_BYTES, _ASCII_BYTES))
 
-    passed = offset = 0
-    for start, end in _windows(outline, 0, len(outline), _ENCODED_SEPARATORS, chunking):
-        passed, offset = start, offset + bytes_between(passed, start)
-        length = bytes_between(start, end)
-        window = str(content[offset : offset + length], "utf-8")
-        if rest := window.lstrip(WHITE_SPACE):
-            leading = len(window[: -len(rest)].encode())
-            trailing = len(rest[len(rest.rstrip(WHITE_SPACE)) :].encode())
-            yield offset + leading, length - leading - trailing
+class _Slicing(NamedTuple):
+    """Slices of a text's bytes that start ``step`` apart and have ``repeated`` ones in common.
+
+    The last slice of a text, and no other, is shorter than ``length``.
+    """
+
+    step: int
+    repeated: int
+
+    @classmethod
+    def fitting(cls, *chunkings: Chunking) -> "_Slicing":
+        """Slices that repeat two windows and a separator, even of the widest characters."""
+        size = max(chunking.size for chunking in chunkings)
+        repeated = min(4 * (2 * size + len(SEPARATORS[0])), _MAX_SLICE_BYTES // 2)
+        return cls(max(_SLICE_STEP_BYTES, repeated), repeated)
+
+    @property
+    def length(self) -> int:
+        return self.step + self.repeated
+
+    def slices(self, text_column: str) -> Column:
+        """The slices of each text in order. A null text has one, which is null."""
+
+        def of(content: Column) -> Column:
+            last = F.greatest(F.length(content) - self.repeated, F.lit(0))
+            origins = F.sequence(F.lit(0), last, F.lit(self.step))
+            return F.transform(origins, lambda at: content.substr(at + 1, F.lit(self.length)))
+
+        # As a lambda's argument, the text is turned into bytes once and not again for every slice.
+        return F.transform(F.array(F.col(text_column).cast("binary")), of)[0]
+
+
+class _SliceWalk:
+    """Finds the chunks of texts from their slices, which must come in order.
+
+    Near the end of a slice, windows depend on what follows. So the walk stops at the last one that
+    is certain, and takes it up again in the next slice.
+    """
+
+    def __init__(self, chunking: Chunking, slicing: _Slicing):
+        self.chunking = chunking
+        self.slicing = slicing
+        self._begin_text()
+
+    def _begin_text(self) -> None:
+        self.chunk_no, self.offset, self.searched, self.repeated = 0, 0, [], b""
+
+    def spans(self, content: memoryview) -> Iterator[tuple[int, int, int]]:
+        """The number of each chunk that a slice settles, and its offset and length in bytes."""
+        if bytes(content[: len(self.repeated)]) != self.repeated:
+            raise RuntimeError("the slices of a text did not arrive in order")
+        is_last = len(content) < self.slicing.length
+        text, _ = codecs.utf_8_decode(content[self.offset :], "strict", is_last)
+        horizon = len(text) if is_last else len(text) - self.chunking.size - len(SEPARATORS[0])
+        windows = _windows(text, 0, (len(text),), self.chunking, self.searched)
+        passed, offset, piece_ends = 0, self.offset, ()
+        if self.repeated:
+            _, _, piece_ends = next(windows)
+        for start, end, ends in windows:
+            if start > horizon:
+                break
+            passed, offset, piece_ends = start, offset + len(text[passed:start].encode()), ends
+            if rest := text[start:end].lstrip(WHITE_SPACE):
+                leading = len(text[start : end - len(rest)].encode())
+                yield self.chunk_no, offset + leading, len(rest.rstrip(WHITE_SPACE).encode())
+                self.chunk_no += 1
+        if is_last:
+            self._begin_text()
+        else:
+            # The last character may be the first half of a separator.
+            self.searched = [min(end, len(text) - 1) - passed for end in piece_ends[1:]]
+            self.offset = offset - self.slicing.step
+            self.repeated = bytes(content[self.slicing.step :])
 
 
 def _windows(
-    text: str | bytearray,
-    start: int,
-    end: int,
-    separators: Sequence[str | bytes],
-    chunking: Chunking,
-) -> Iterator[tuple[int, int]]:
-    """Cover a stretch with the longest windows of whole pieces that fit.
+    text: str, start: int, ends: tuple[int, ...], chunking: Chunking, searched: Sequence[int] = ()
+) -> Iterator[tuple[int, int, tuple[int, ...]]]:
+    """Cover a stretch with the longest windows of whole pieces that fit, each with its ``ends``.
 
     Only the cuts near a window's ends are looked up, so time goes by the number of windows and not
     of pieces, and memory is constant.
+
+    Args:
+        ends: Where the text ends, and each long piece around the stretch, the outermost first.
+        searched: For each further long piece that ``start`` lies in, where to look for its end.
     """
     size, overlap = chunking.size, chunking.overlap
+    end, separators = ends[-1], SEPARATORS[len(ends) - 1 :]
+    if searched:
+        found = text.find(separators[0], searched[0], end)
+        piece_end = end if found < 0 else found
+        yield from _windows(text, start, (*ends, piece_end), chunking, searched[1:])
+        start = piece_end
     if end - start <= size or not separators:
         while end - start > size:
-            yield start, start + size
+            yield start, start + size, ends
             start += max(size - overlap, 1)
-        yield start, end
+        yield start, end, ends
         return
 
     cuts = _Cuts(text, separators[0], end)
@@ -110,20 +177,20 @@ def _windows(
     while covered < end:
         piece_end = cuts.after(covered)
         if piece_end - covered >= size:
-            yield from _windows(text, covered, piece_end, separators[1:], chunking)
+            yield from _windows(text, covered, (*ends, piece_end), chunking)
             start = covered = piece_end
             continue
         if (earliest := max(covered - overlap, piece_end - size)) > start:
             start = cuts.after(cuts.last_between(start, earliest - 1))
         covered = cuts.last_between(start, start + size)
-        yield start, covered
+        yield start, covered, ends
 
 
 class _Cuts(NamedTuple):
     """Where pieces meet: before each separator, found left to right, and at the ``end``."""
 
-    text: str | bytearray
-    separator: str | bytes
+    text: str
+    separator: str
     end: int
 
     def after(self, cut: int) -> int:
@@ -161,28 +228,37 @@ def paged_chunks(pages: Column | str, chunking: Chunking) -> Column:
     return split_pages(pages)
 
 
-def _spans(text_column: str, chunking: Chunking) -> Column:
-    @F.arrow_udf("array<struct<start: int, length: int>>")
+def _spans(text_column: str, find: Callable[[memoryview], Iterable[tuple[int, ...]]]) -> Column:
+    """Python only finds the chunks and Spark cuts them out, so no worker holds their texts."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
     def find_spans(texts: pa.Array) -> pa.Array:
-        texts.validate(full=True)
-        starts, lengths, counts = array("i"), array("i"), [0]
+        numbers, starts, lengths, counts = array("i"), array("i"), array("i"), [0]
         for content in byte_views(texts):
-            for start, length in byte_spans(content, chunking):
+            for number, start, length in find(content):
+                numbers.append(number)
                 starts.append(start)
                 lengths.append(length)
             counts.append(len(starts))
         release_memory()
-        fields = [np.asarray(starts), np.asarray(lengths)]
-        spans = pa.StructArray.from_arrays(fields, ["start", "length"])
-        return pa.ListArray.from_arrays(counts, spans)
+        fields = [np.asarray(values) for values in (numbers, starts, lengths)]
+        return pa.ListArray.from_arrays(counts, pa.StructArray.from_arrays(fields, _SPAN.names))
+
+    # Marked so that the planner neither copies the call nor moves a filter ahead of it.
+    return find_spans.asNondeterministic()(text_column)
+
 
-    return find_spans(text_column)
+def _cut(content: Column, span: Column) -> Column:
+    return content.substr(span["start"] + 1, span["length"]).cast("string")
 
 
-def _cut(text_column: str, spans: Column) -> Column:
+def _numbered_chunks(text_column: str, spans: Column) -> Column:
     def pieces(content: Column, places: Column) -> Column:
         return F.transform(
-            places, lambda span: content.substr(span["start"] + 1, span["length"]).cast("string")
+            places,
+            lambda span: F.struct(
+                span["chunk_no"].alias("chunk_no"), _cut(content, span).alias("chunk_text")
+            ),
         )
 
     # As a lambda's argument, the text is turned into bytes once and not again for every span.
@@ -190,8 +266,12 @@ def _cut(text_column: str, spans: Column) -> Column:
 
 
 def _chunks(text_column: str, chunking: Chunking) -> Column:
-    """Python only finds the chunks and Spark cuts them out, so no worker holds their texts."""
-    return _cut(text_column, _spans(text_column, chunking))
+    """All chunk texts of a document in one array. For this, a worker gets its text whole."""
+
+    def find(content: memoryview) -> Iterator[tuple[int, ...]]:
+        return ((number, *span) for number, span in enumerate(byte_spans(content, chunking)))
+
+    return _numbered_chunks(text_column, _spans(text_column, find))["chunk_text"]
 
 
 def to_documents(rows: DataFrame) -> DataFrame:
@@ -214,11 +294,19 @@ def chunk_documents(
 ) -> DataFrame:
     """One row per chunk: the document's other columns, ``chunk_no`` (from 0) and ``chunk_text``.
 
-    A null or blank text gives no rows.
+    A null or blank text gives no rows. The task that reads a text passes it to Python in slices, so
+    a worker's memory does not depend on how long texts are. Filters on the result do not reach the
+    scan, so pick the documents first.
     """
     prepare_workers(documents.sparkSession)
-    chunks = F.posexplode(_chunks(text_column, chunking)).alias("chunk_no", "chunk_text")
-    return spread(documents).select("*", chunks).drop(text_column)
+    slicing = _Slicing.fitting(chunking)
+    spans = _spans(text_column, _SliceWalk(chunking, slicing).spans)
+    return (
+        spread(documents)
+        .withColumn(text_column, F.explode(slicing.slices(text_column)))
+        .select("*", F.inline(_numbered_chunks(text_column, spans)))
+        .drop(text_column)
+    )
 
 
 def distinct_chunks(
@@ -250,24 +338,28 @@ def profile_chunkings(
 ) -> DataFrame:
     """The index size and embedding volume of each setting per group, from one scan."""
     prepare_workers(documents.sparkSession)
+    slicing = _Slicing.fitting(*chunkings)
     alternatives = [
         F.struct(
             F.lit(chunking.size).alias("chunk_size"),
             F.lit(chunking.overlap).alias("chunk_overlap"),
-            _spans(text_column, chunking).alias("_spans"),
+            _spans("_slice", _SliceWalk(chunking, slicing).spans).alias("_spans"),
         )
         for chunking in dict.fromkeys(chunkings)
     ]
     # Cut after the settings have become rows, so that a task holds the chunks of one at a time.
-    texts = _cut(text_column, F.col("_spans"))
+    chunks = _numbered_chunks("_slice", F.col("_spans"))
+    n_documents = F.expr("count_if(_slice_no = 0 AND zeroifnull(_place) = 0)")
     return (
         spread(documents.select(by, text_column))
-        .select(by, text_column, F.inline(F.array(*alternatives)))
-        .select("*", F.posexplode_outer(texts).alias("chunk_no", "chunk_text"))
+        .select(by, F.posexplode(slicing.slices(text_column)).alias("_slice_no", "_slice"))
+        .select("*", F.inline(F.array(*alternatives)))
+        .select("*", F.posexplode_outer(chunks).alias("_place", "_chunk"))
+        .select("*", "_chunk.*")
         .groupBy("chunk_size", "chunk_overlap", by)
         .agg(
-            F.expr("count_if(chunk_no IS NULL OR chunk_no = 0) AS documents"),
-            F.expr("count_if(chunk_no IS NULL) AS empty_documents"),
+            n_documents.alias("documents"),
+            (n_documents - F.expr("count_if(chunk_no = 0)")).alias("empty_documents"),
             F.expr("count(chunk_no) AS chunks"),
             F.expr("coalesce(sum(length(chunk_text)), 0) AS chunk_chars"),
             F.zeroifnull(F.sum(token_count(F.col("chunk_text")))).alias("tokens"),
