@@ -16,19 +16,22 @@ from askfolio.operators.distances import (
     BOX,
     VECTOR,
     Match,
-    keep_nearest,
     match_block,
     name_questions,
+    nearest_matches,
     stream_matches,
 )
 from askfolio.operators.rows import top_rows
 from askfolio.session import ship_package
+from askfolio.workers import release_memory
 from askfolio.workspace import materialize
 
 DEFAULT_BLOCK_BYTES = 32 << 20
 
 _MIN_BLOCK_ROWS = 8192
 _BLOCK_PAIRS_PER_CORE = 8
+_STRIP_ROWS = 1 << 14
+_STRIP_HITS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -151,22 +154,25 @@ def match_in_blocks(
 
 
 def match_few_questions(questions: pa.Table, passages: DataFrame, match: Match) -> DataFrame:
-    """The matches of questions of bounded size in each partition of passages, not yet ranked."""
+    """The matches of questions of bounded size in each partition of passages, not yet ranked.
+
+    Comparing and merging take several copies of vectors and hits, so questions go strip by strip.
+    """
     ship_package(passages.sparkSession)
     shared = passages.sparkSession.sparkContext.broadcast(questions.combine_chunks())
+    strip_rows = min(_STRIP_ROWS, max(1, _STRIP_HITS // (match.k or 1)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, best = shared.value, None
-        for batch in batches:
-            if not len(batch) or not len(asked):
-                continue
-            if match.k is None:
-                yield from stream_matches(asked, pa.table(batch), match)
-            else:
-                hits = match_block(asked, pa.table(batch), match)
-                best = hits if best is None else keep_nearest(pa.concat_tables([best, hits]), match)
-        if best is not None:
-            yield from name_questions(best, asked, match).to_batches()
+        asked = shared.value
+        strips = [asked.slice(start, strip_rows) for start in range(0, len(asked), strip_rows)]
+        blocks = map(pa.table, filter(len, batches))
+        if match.k:
+            yield from nearest_matches(strips, blocks, match)
+        else:
+            for block in blocks:
+                for strip in strips:
+                    yield from stream_matches(strip, block, match)
+        release_memory()
 
     schema = _hit_schema(from_arrow_schema(questions.schema), passages.schema, match)
     return passages.mapInArrow(search, schema)

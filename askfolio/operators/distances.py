@@ -100,6 +100,21 @@ def stream_matches(
             yield from name_questions(hits, names, match).to_batches()
 
 
+def nearest_matches(
+    strips: Sequence[pa.Table], blocks: Iterable[pa.Table], match: Match
+) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` named matches among all blocks of passages, for each strip of questions."""
+    best: dict[int, pa.Table] = {}
+    for block in blocks:
+        for number, strip in enumerate(strips):
+            hits = match_block(strip, block, match)
+            if number in best:
+                hits = keep_nearest(pa.concat_tables([best[number], hits]), match)
+            best[number] = hits
+    for number, hits in best.items():
+        yield from name_questions(hits, strips[number], match).to_batches()
+
+
 def keep_nearest(hits: pa.Table, match: Match) -> pa.Table:
     """Reduce the matches of several passage blocks to the best ``k`` per question."""
     hits = hits.sort_by([(key, "ascending") for key in ("_row", "distance", *match.passage_keys)])
