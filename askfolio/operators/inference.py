@@ -19,7 +19,7 @@ from askfolio.settings import DEFAULT_MAX_OUTPUT_TOKENS, DEFAULT_TEMPERATURE
 from askfolio.sources import files
 from askfolio.sources.replies import REPLIES_SETTING, ReplyStore, paid_replies
 from askfolio.sources.tables import Log
-from askfolio.workers import portions, prepare_workers
+from askfolio.workers import portions, prepare_workers, record_portions
 from askfolio.workspace import materialize, scratch_folder
 
 ROWS_PER_TASK = 2000
@@ -173,7 +173,9 @@ def generate_text(
         with ThreadPoolExecutor(chat.threads) as pool:
             each = pool.map if chat.threads > 1 else map
             for requests in batches:
-                yield pa.array(list(each(call, requests.to_pylist())), _CALL)
+                parts = record_portions(requests, roles)
+                calls = [pa.array(list(each(call, part.to_pylist())), _CALL) for part in parts]
+                yield pa.chunked_array(calls, _CALL).combine_chunks()
 
     request = F.struct(
         F.lit(temperature).cast("double").alias("temperature"),
