@@ -30,6 +30,7 @@ WHITE_SPACE = (
 )
 
 _SLICE_STEP_BYTES = 1 << 18
+_CHUNK_BYTES_PER_SLICE = 1 << 20
 # No text in Spark is this long.
 _MAX_SLICE_BYTES = (1 << 31) - 2
 
@@ -82,10 +83,15 @@ class _Slicing(NamedTuple):
 
     @classmethod
     def fitting(cls, *chunkings: Chunking) -> "_Slicing":
-        """Slices that repeat two windows and a separator, even of the widest characters."""
+        """Slices that repeat two windows and a separator, even of the widest characters.
+
+        A wide overlap puts each character into many chunks, so it makes the slices shorter.
+        """
         size = max(chunking.size for chunking in chunkings)
         repeated = min(4 * (2 * size + len(SEPARATORS[0])), _MAX_SLICE_BYTES // 2)
-        return cls(max(_SLICE_STEP_BYTES, repeated), repeated)
+        copies = max(each.size // max(each.size - each.overlap, 1) for each in chunkings)
+        step = min(_SLICE_STEP_BYTES, _CHUNK_BYTES_PER_SLICE // copies)
+        return cls(max(step, repeated), repeated)
 
     @property
     def length(self) -> int:

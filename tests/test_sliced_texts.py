@@ -104,6 +104,20 @@ def test_the_largest_chunk_size_keeps_a_text_whole(documents):
     assert [row.chunk_text for row in chunks.collect()] == [documents.first().pdf_text]
 
 
+@pytest.mark.parametrize("overlap", [300, 800, 890, 900])
+def test_a_wide_overlap_gives_no_huge_row_of_chunks(overlap):
+    setting = Chunking(900, overlap)
+    slicing = chunking._Slicing.fitting(setting)
+    spans = chunking._SliceWalk(setting, slicing).spans(memoryview(b"x" * slicing.length))
+    assert sum(length for _, _, length in spans) < 16 << 20
+
+
+def test_the_widest_overlap_is_cut_exactly(documents):
+    texts = documents.selectExpr("left(pdf_text, 40000) AS pdf_text")
+    chunks = chunking.chunk_documents(texts, chunking=Chunking(900, 900))
+    assert sorted(chunks.collect()) == list(enumerate(plain.split(texts.first()[0], 900, 900)))
+
+
 def test_a_whole_text_is_walked_without_a_copy():
     content = memoryview(b"Leave is granted. " * 500_000)
     tracemalloc.start()
