@@ -103,22 +103,28 @@ def stream_matches(
 def nearest_matches(
     strips: Sequence[pa.Table], blocks: Iterable[pa.Table], match: Match
 ) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` named matches among all blocks of passages, for each strip of questions."""
-    best: dict[int, pa.Table] = {}
+    """The best ``k`` named matches among all blocks of passages, for each strip of questions.
+
+    Until the end, a hit has only its passage's position among the sorted keys of all that were hit.
+    So a key is held once, however many questions find it.
+    """
+    order = [(key, "ascending") for key in match.passage_keys]
+    best, held = [(np.empty(0, int), np.empty(0, int), np.empty(0))] * len(strips), []
     for block in blocks:
+        block = block.sort_by(order)
+        keys = pa.concat_tables([*held, block.select(match.passage_keys)])
+        ranking = pc.sort_indices(keys, order).to_numpy()
+        earlier, added = np.split(np.argsort(ranking), [len(keys) - len(block)])
+        is_hit = np.zeros(len(keys), bool)
         for number, strip in enumerate(strips):
-            hits = match_block(strip, block, match)
-            if number in best:
-                hits = keep_nearest(pa.concat_tables([best[number], hits]), match)
-            best[number] = hits
-    for number, hits in best.items():
-        yield from name_questions(hits, strips[number], match).to_batches()
-
-
-def keep_nearest(hits: pa.Table, match: Match) -> pa.Table:
-    """Reduce the matches of several passage blocks to the best ``k`` per question."""
-    hits = hits.sort_by([(key, "ascending") for key in ("_row", "distance", *match.passage_keys)])
-    return hits.filter(_place_in_run(hits["_row"].to_numpy()) < match.k)
+            found = _moved(_joined(_block_steps(strip, block, match)), added)
+            best[number] = _matching(*_joined([_moved(best[number], earlier), found]), match)
+            is_hit[best[number][1]] = True
+        held, places = [keys.take(ranking[is_hit])], np.cumsum(is_hit) - 1
+        best = [_moved(pairs, places) for pairs in best]
+    for keys in held:
+        for strip, pairs in zip(strips, best):
+            yield from name_questions(_as_hits(pairs, keys, match), strip, match).to_batches()
 
 
 def name_questions(hits: pa.Table, questions: pa.Table, match: Match) -> pa.Table:
@@ -315,6 +321,11 @@ def _joined(parts: Iterable[Pairs]) -> Pairs:
     return tuple(np.concatenate(part) for part in zip(*parts))
 
 
+def _moved(pairs: Pairs, places: np.ndarray) -> Pairs:
+    rows, columns, distances = pairs
+    return rows, places[columns], distances
+
+
 def _matching(rows: np.ndarray, columns: np.ndarray, distances: np.ndarray, match: Match) -> Pairs:
     if match.k:
         order = np.lexsort((columns, distances, rows))

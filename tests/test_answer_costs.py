@@ -39,3 +39,25 @@ def test_a_large_test_set_is_searched_in_strips(search_task, monkeypatch, wanted
     found = list(search_task(questions, match)(iter(passages.to_batches(10))))
     assert max(widened) < 20_000 and max(map(len, found)) < 70_000
     assert_hits_of_one_block(found, questions, passages, match)
+
+
+def test_a_deep_search_holds_each_path_once(search_task):
+    questions, match = points("qid", range(5000)), Match(["qid"], ["path"], k=8)
+    passages = points("path", [f"{'app/' * 25}{number * 7 % 60}" for number in range(60)], seed=1)
+    task, held = search_task(questions, match), []
+
+    def batches():
+        before = pa.total_allocated_bytes()
+        for batch in passages.to_batches(7):
+            yield batch
+            held.append(pa.total_allocated_bytes() - before)
+
+    assert_hits_of_one_block(list(task(batches())), questions, passages, match)
+    assert max(held) < 10 * passages.nbytes
+
+
+def test_a_task_without_passages_or_questions_finds_nothing(search_task):
+    questions, passages = points("qid", [1]), points("path", ["app/a"])
+    match = Match(["qid"], ["path"], k=8)
+    assert not list(search_task(questions, match)(iter([])))
+    assert not list(search_task(questions[:0], match)(iter(passages.to_batches() * 2)))
